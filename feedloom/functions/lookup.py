@@ -1,0 +1,13 @@
+"""Small constant tables as expressions."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def lookup(table: Mapping[str, str | int], key: Column | str) -> Column:
+    """The value of ``key`` in ``table``; null if it has none."""
+    if not table:
+        return F.lit(None)
+    return F.try_element_at(F.create_map(*(F.lit(part) for entry in table.items() for part in entry)), key)

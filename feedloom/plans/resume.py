@@ -1,0 +1,91 @@
+"""The main job's per-feed work in durable batches, so that a stopped run picks up where it was.
+
+Spark survives the loss of executors by itself. This is for the loss of the whole application, in a run too
+long to start over.
+"""
+
+import math
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedloom.operators.ingest import unpack
+from feedloom.operators.raw_tables import raw_table
+from feedloom.operators.service_day import FeedResults
+from feedloom.operators.summary import network_summary
+from feedloom.plans import outputs
+from feedloom.plans.daily import process_archives, save_national_table
+from feedloom.rules import DEFAULT_RULES, Rules
+from feedloom.schemas import FEED, FEED_TABLES
+from feedloom.session import spread, together
+from feedloom.sources.batch_log import BatchLog
+from feedloom.sources.folder import DataFolder
+from feedloom.sources.landing import discover_archives
+from feedloom.sources.scratch import materialize_measured
+
+# Zipped bytes per batch: the most work that a stop can lose.
+BATCH_BYTES = 200 << 30
+
+
+def progress_log(folder: DataFolder, run_date: date) -> BatchLog:
+    """Where the finished feeds of a date are kept: their raw tables, summary, rows and status."""
+    return BatchLog(folder.spark, folder.path(outputs.PROGRESS, run_date))
+
+
+def finish_feeds(log: BatchLog, archives: DataFrame, run_date: date, rules: Rules = DEFAULT_RULES) -> None:
+    """Process some archives and commit all that they give as one batch."""
+    unpacked = unpack(archives)
+    batch = log.next_batch()
+
+    def stage_results() -> None:
+        results = process_archives(unpacked, run_date, rules)
+        log.stage_all({outputs.FEED_STATUS: results.status, outputs.STATION_ROUTES: results.station_routes}, batch)
+
+    def stage_raw() -> None:
+        raw = {f"{outputs.RAW}/{name}": raw_table(unpacked.table(name), run_date) for name in FEED_TABLES}
+        summary = network_summary(unpacked.feeds(), run_date)
+        log.stage_all({**raw, outputs.RAW_HEADERS: unpacked.headers(), outputs.NETWORK_SUMMARY: summary}, batch)
+
+    together(log.spark, stage_results, stage_raw)
+    log.commit(batch)
+
+
+def resume_run(
+    folder: DataFolder, run_date: date, rules: Rules = DEFAULT_RULES, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Finish the landed feeds that no earlier attempt finished, then save status, summary and national table.
+
+    Returns the saved state of each feed; ``reused`` marks those that were finished before this call.
+    """
+    log = progress_log(folder, run_date)
+    first_new_batch = log.next_batch()
+    pending = discover_archives(folder, run_date)
+    if first_new_batch:
+        pending = pending.join(log.rows(outputs.FEED_STATUS), FEED, "left_anti")
+    pending, size = materialize_measured(pending, "pending", n_feeds=F.count("*"), n_bytes=F.sum("n_bytes"))
+
+    if size["n_feeds"] or not first_new_batch:
+        n_batches = max(1, min(size["n_feeds"], math.ceil((size["n_bytes"] or 0) / batch_bytes)))
+        for batch in range(n_batches):
+            share = pending.where(F.pmod(F.xxhash64(FEED), F.lit(n_batches)) == batch)
+            finish_feeds(log, spread(share.select(FEED, "path"), FEED), run_date, rules)
+
+    status, station_routes = log.rows(outputs.FEED_STATUS), log.rows(outputs.STATION_ROUTES)
+    results = FeedResults(status.drop("batch"), station_routes.drop("batch"))
+    together(
+        folder.spark,
+        lambda: save_national_table(folder, run_date, results, rules),
+        lambda: folder.write(outputs.NETWORK_SUMMARY, run_date, log.rows(outputs.NETWORK_SUMMARY).drop("batch")),
+    )
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(FEED).agg(F.count("*").alias(name))
+
+    return (
+        status.join(counted(log.rows(f"{outputs.RAW}/stop_times"), "n_stop_times"), FEED, "left")
+        .join(counted(station_routes, "n_station_routes"), FEED, "left")
+        .fillna(0, ["n_stop_times", "n_station_routes"])
+        .withColumn("reused", F.col("batch") < first_new_batch)
+        .drop("batch")
+    )
