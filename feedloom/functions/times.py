@@ -39,6 +39,12 @@ def service_seconds(time: Column | str) -> Column:
     return _if_matches(time, r"\A *[0-9]{1,3}:[0-5][0-9]:[0-5][0-9] *\z", hours * 3600 + minutes * 60 + seconds)
 
 
+def clock_text(seconds: Column) -> Column:
+    """Seconds from the start of the service day as HH:MM:SS."""
+    parts = [F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60]
+    return F.when(seconds.isNotNull(), F.format_string("%02d:%02d:%02d", *parts))
+
+
 def sequence_number(text: Column) -> Column:
     """A ``stop_sequence`` as a number, if it is nothing but digits."""
     return _if_matches(text, r"\A[0-9]{1,9}\z", text.cast("int"))

@@ -73,6 +73,12 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
+def ties_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Edges that connect the nodes of each group: from each ``node`` to the lowest, not from all to all."""
+    lowest = rows.groupBy(*keys).agg(F.min("node").alias("to_node"))
+    return rows.join(lowest, list(keys)).where("node != to_node").select("node", "to_node").distinct()
+
+
 def page_rank(
     nodes: DataFrame,
     transitions: Sequence[DataFrame],

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.validation import ACCEPTED, schema_result
 from feedloom.schemas import FEED, FEED_COLUMNS, FEED_TABLES, LINE, ORDERED_TABLES, FeedTables
-from feedloom.sources.archives import parse_records, scan_archives
+from feedloom.sources.archives import BLOCK_COLUMNS, parse_records, scan_archives
 from feedloom.sources.scratch import materialize
 
 _INVENTORY = "inventory"
@@ -22,7 +22,7 @@ def last_tries(archives: DataFrame) -> DataFrame:
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
     """The inventory of each archive (see ``scan_archives``) and the ``result`` of its validation."""
-    return scan_archives(archives).drop("table_name", "first_line", "records").withColumn("result", schema_result())
+    return scan_archives(archives).drop(*BLOCK_COLUMNS).withColumn("result", schema_result())
 
 
 def member_rows(table: str) -> Column:
@@ -58,9 +58,9 @@ class Unpacked:
     inventory: DataFrame
     blocks: DataFrame
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, *also: str) -> DataFrame:
         """One table of all accepted feeds, as ``parse_records`` gives it."""
-        return parse_records(self.blocks.where(F.col("table_name") == name), FEED_COLUMNS[name])
+        return parse_records(self.blocks.where(F.col("table_name") == name), FEED_COLUMNS[name], also)
 
     def headers(self) -> DataFrame:
         """The ``feed_headers`` of the accepted feeds."""
@@ -107,7 +107,7 @@ def unpack(archives: DataFrame) -> Unpacked:
     A zip cannot be split, but that table can: however large one feed is, its records are parsed by many tasks.
     """
     staged = materialize(_scan_accepted(archives, FEED_TABLES), "unpacked", partition_by=["table_name"])
-    block_columns = ["table_name", "column_names", "first_line", "records"]
+    block_columns = [*BLOCK_COLUMNS, "column_names"]
     return Unpacked(
         inventory=staged.where(F.col("table_name") == _INVENTORY).drop(*block_columns),
         blocks=staged.select(FEED, *block_columns),

@@ -4,6 +4,8 @@ A *run* is a trip under one route: one journey of one vehicle. Windows over a ru
 sequence number, because repeated and conflicting rows are thinned out before the shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -26,22 +28,23 @@ def in_run_order(*columns: Column | str) -> Column:
     return F.sort_array(F.collect_list(F.struct("position", *columns)))
 
 
-def day_timetable(stop_times: DataFrame, runs: DataFrame, stops: DataFrame) -> DataFrame:
+def day_timetable(stop_times: DataFrame, runs: DataFrame, stops: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Each run's calls at known stops, once each, with their ``position`` from 1 and arrival in ``seconds``.
 
     ``stops`` has one row per stop with its ``station_id``; its other columns come along, which is cheaper
-    than joining them to the result. Calls without a numeric sequence are left out, and of several calls with
-    one number the earliest counts.
+    than joining them to the result, and so do the columns of ``stop_times`` named in ``also``. Calls without
+    a numeric sequence are left out, and of several calls with one number the earliest counts.
     """
     numbered = stop_times.select(
         *TRIP,
         "stop_id",
         sequence_number(F.col("stop_sequence")).alias("sequence_no"),
         service_seconds("arrival_time").alias("seconds"),
+        *also,
     ).where("sequence_no IS NOT NULL")
     # Runs are joined last: the windows below work in the partitions that this join leaves.
     calls = numbered.join(stops, STOP).join(runs, TRIP)
-    once = first_per_key(calls, [*RUN, "sequence_no"], [F.asc_nulls_last("seconds"), "stop_id"])
+    once = first_per_key(calls, [*RUN, "sequence_no"], [F.asc_nulls_last("seconds"), "stop_id", *also])
     carried = [name for name in calls.columns if name not in TIMETABLE_COLUMNS]
     return once.withColumn("position", F.row_number().over(along_run())).select(*TIMETABLE_COLUMNS, *carried)
 

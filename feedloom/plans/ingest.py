@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.functions.text import non_empty
 from feedloom.operators.ingest import Unpacked, ingest_status, read_errors, unpack
 from feedloom.operators.raw_tables import column_usage, raw_table, widen
 from feedloom.operators.validation import accepted_feeds
@@ -21,6 +22,9 @@ from feedloom.sources.scratch import materialize
 # Publishers invent columns freely. Beyond this many per table, the rarest stay in the map of other values.
 WIDEST_TABLE = 200
 
+# The ``feed`` partition of the raw tables that are too small for a folder of their own.
+SHARED_FOLDER = "small-feeds"
+
 
 def unpack_landed(folder: DataFolder, run_date: date) -> Unpacked:
     """Open and validate whatever has landed for the date."""
@@ -34,8 +38,10 @@ def save_raw_tables(folder: DataFolder, run_date: date, unpacked: Unpacked) -> D
     """
 
     def save(name: str) -> None:
-        rows = raw_table(unpacked.table(name), run_date).withColumn("feed", F.col(FEED))
-        folder.write(f"{outputs.RAW}/{name}", run_date, rows, ["feed"] if folder.feed_folders else [])
+        home = F.when(F.col("n_rows") >= folder.own_folder_rows, non_empty(FEED))
+        rows = raw_table(unpacked.table(name, "n_rows"), run_date)
+        rows = rows.withColumn("feed", F.coalesce(home, F.lit(SHARED_FOLDER))).drop("n_rows")
+        folder.write(f"{outputs.RAW}/{name}", run_date, rows.sortWithinPartitions("feed", FEED, LINE), ["feed"])
 
     status, *_ = together(
         folder.spark,
@@ -53,10 +59,12 @@ def ingest_feeds(folder: DataFolder, run_date: date) -> DataFrame:
 
 
 def read_raw_table(folder: DataFolder, run_date: date, name: str, feed: str | None = None) -> DataFrame:
-    """A saved raw table, of all feeds or of one. The schema is declared, or feed "007" would be read as 7."""
+    """A saved raw table, of all feeds or of one. Folders and statistics skip the other feeds' rows."""
     text = ", ".join(f"{column} string" for column in [FEED, *FEED_COLUMNS[name], "date_extraction", "feed"])
     rows = folder.read(f"{outputs.RAW}/{name}", run_date, f"{text}, {LINE} bigint, {EXTRA} map<string, string>")
-    return (rows if feed is None else rows.where(F.col("feed") == feed)).drop("feed")
+    if feed is not None:
+        rows = rows.where(F.col("feed").isin(feed, SHARED_FOLDER) & (F.col(FEED) == feed))
+    return rows.drop("feed")
 
 
 def save_consolidated(

@@ -55,8 +55,9 @@ def legacy_rules() -> Rules:
 class LegacyUnpacked(Unpacked):
     """Opened archives whose values are read as the original job read them."""
 
-    def table(self, name: str) -> DataFrame:
-        rows = super().table(name).withColumns({column: non_empty(column) for column in FEED_COLUMNS[name]})
+    def table(self, name: str, *also: str) -> DataFrame:
+        rows = super().table(name, *also)
+        rows = rows.withColumns({column: non_empty(column) for column in FEED_COLUMNS[name]})
         if name == "calendar":
             bounds = [F.col("start_date"), F.col("end_date")]
             real = [F.when(parse_date_key(bound).isNotNull(), bound) for bound in bounds]

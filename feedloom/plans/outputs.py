@@ -36,3 +36,8 @@ REGISTRY_CSV = "authorities_csv"
 AGGREGATES = "aggregates"
 MISSING_AUTHORITIES_CSV = "missing_authorities_csv"
 MISSING_BY_REGION = "missing_authorities_by_region"
+
+ROUTE_MODE_SCORES = "route_mode_scores"
+HOP_SECONDS_SCORES = "hop_seconds_scores"
+SCHOOL_FEED_SCORES = "school_feed_scores"
+STATION_TYPE_CENTRES = "station_type_centres"

@@ -1 +1,51 @@
-"""Models."""
+"""The models, trained on the stored tables. Each also saves a table that says how well it does."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedloom.models import hop_seconds, route_mode, school_feeds, station_profiles
+from feedloom.operators.catalog import by_feed
+from feedloom.plans import outputs
+from feedloom.queries.inputs import RUN_DATE, data_folder, stored_catalog, stored_day
+
+
+def predict_route_mode(
+    spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE, data_dir: str | None = None
+) -> DataFrame:
+    """A mode for every running route, learnt from how routes run, for those whose type code is unknown."""
+    day = stored_day(spark, tables_dir, run_date)
+    predictions = route_mode.predict_route_mode(day.hops, day.modes)
+    data_folder(spark, data_dir).write(outputs.ROUTE_MODE_SCORES, run_date, route_mode.held_out_scores(predictions))
+    return predictions
+
+
+def predict_hop_seconds(
+    spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE, data_dir: str | None = None
+) -> DataFrame:
+    """A running time for every hop between located stations, for those whose timetable gives none."""
+    day = stored_day(spark, tables_dir, run_date)
+    predictions = hop_seconds.predict_hop_seconds(day.hops, day.modes)
+    data_folder(spark, data_dir).write(outputs.HOP_SECONDS_SCORES, run_date, hop_seconds.held_out_scores(predictions))
+    return predictions.drop("baseline_seconds")
+
+
+def predict_school_feeds(
+    spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE, data_dir: str | None = None
+) -> DataFrame:
+    """How much each feed's timetable looks like a school network's, beside the catalogue's tag."""
+    features = school_feeds.feed_features(stored_day(spark, tables_dir, run_date))
+    tags = by_feed(stored_catalog(spark, tables_dir, run_date), "is_scolaire")
+    predictions = school_feeds.predict_school_feeds(features, tags)
+    data_folder(spark, data_dir).write(outputs.SCHOOL_FEED_SCORES, run_date, school_feeds.held_out_scores(predictions))
+    return predictions
+
+
+def station_profile_clusters(
+    spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE, data_dir: str | None = None
+) -> DataFrame:
+    """Stations in five types by the shape of their service over the day."""
+    profiles = station_profiles.station_profiles(stored_day(spark, tables_dir, run_date).calls)
+    types = station_profiles.cluster_profiles(profiles)
+    data_folder(spark, data_dir).write(outputs.STATION_TYPE_CENTRES, run_date, types.centres)
+    return types.stations

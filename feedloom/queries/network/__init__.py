@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom.operators import connectivity, journeys, station_map
 from feedloom.operators.service_day import ServiceDay
 from feedloom.operators.station_map import StationMap, served_stations
-from feedloom.queries.inputs import RUN_DATE, stored_day
+from feedloom.plans.publish import export_merged_feed
+from feedloom.queries.inputs import RUN_DATE, data_folder, stored_catalog, stored_day, stored_feeds
 from feedloom.session import together
 from feedloom.sources.scratch import materialize
 
@@ -99,3 +100,12 @@ def travel_time_matrix(
     day = stored_day(spark, tables_dir, run_date)
     network, stretches = _map_and(day, lambda calls: journeys.timed_stretches(calls, *period))
     return journeys.travel_time_matrix(network, stretches, departures, reach_seconds)
+
+
+def merged_feed_export(
+    spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE, data_dir: str | None = None
+) -> DataFrame:
+    """Publish one national feed without repeated stations, lines and trips, and return its timetable."""
+    feeds, catalog = stored_feeds(spark, tables_dir), stored_catalog(spark, tables_dir, run_date)
+    files = export_merged_feed(data_folder(spark, data_dir), run_date, feeds, catalog)
+    return files["trips"].join(files["stop_times"], "trip_id")

@@ -14,7 +14,8 @@ _SCAN_COLUMNS = """
     members array<struct<table_name: string, member_path: string, column_names: array<string>, n_rows: bigint,
                          digest: string, error: string>>,
     headers map<string, array<string>>,
-    table_name string, first_line bigint, records array<string>"""
+    table_name string, n_rows bigint, first_line bigint, records array<string>"""
+BLOCK_COLUMNS = ["table_name", "n_rows", "first_line", "records"]
 
 
 def scan_archives(
@@ -24,17 +25,17 @@ def scan_archives(
 
     Each gives one inventory row, with a null ``table_name``: either an ``error``, or its ``members`` named
     ``<wanted>.txt`` (any name if ``wanted`` is None) and the ``headers`` of the readable ones. The files of
-    ``tables`` also give rows of ``records``, the first of which is number ``first_line``.
+    ``tables`` also give blocks: ``records``, from number ``first_line`` of the file's ``n_rows``.
     """
     return flat_map_rows(archives, unzip.unpack, _SCAN_COLUMNS, PAYLOAD_COLUMNS, wanted=wanted, tables=tables)
 
 
-def parse_records(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
+def parse_records(blocks: DataFrame, columns: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
     """One row per record of blocks that have their file's ``column_names``.
 
     The result has the record's number, ``columns``, and a map of the file's other non-null values. A bare
     empty field or a missing one is null, a quoted empty field is the empty string, surplus fields are cut,
-    and no double quote is left in a value.
+    and no double quote is left in a value. ``also`` names further columns of the blocks to keep.
     """
 
     def value(place: str) -> str:
@@ -58,6 +59,7 @@ def parse_records(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
         .withColumn("fields", F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ",")))
         .selectExpr(
             FEED,
+            *also,
             f"first_line + offset AS {LINE}",
             *(f"{value(f'places[{index}]')} AS `{name}`" for index, name in enumerate(columns)),
             f"map_filter({others}, (name, text) -> text IS NOT NULL) AS {EXTRA}",

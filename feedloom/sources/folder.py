@@ -4,7 +4,7 @@
 
     <root>/<date>/<dataset_id>/gtfs.zip            landed archives
     <root>/<table>/run_date=<date>/                one snapshot of a result, Parquet or CSV
-    <root>/raw/<table>/run_date=<date>/feed=<id>/  one feed's raw table
+    <root>/raw/<table>/run_date=<date>/feed=<id>/  raw rows, by feed
 """
 
 from collections.abc import Sequence
@@ -20,13 +20,14 @@ from feedloom.sources.csv_files import export_csv
 class DataFolder:
     """Dated snapshots under one root. Writing a date replaces that date and touches no other.
 
-    With ``feed_folders`` each feed's raw tables get folders of their own. Turn it off where feeds are so many
-    and so small that this would flood the file system; feeds then share files, each in one stretch.
+    Raw tables are kept per date, table and feed. A feed's table of at least ``own_folder_rows`` rows has its
+    own folder; smaller ones lie feed after feed in shared files. So the number of files grows with the data,
+    not with the number of one-row agency tables. With 0, every feed has its folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str, feed_folders: bool = True):
+    def __init__(self, spark: SparkSession, root: str, own_folder_rows: int = 10_000):
         self.spark = spark
-        self.feed_folders = feed_folders
+        self.own_folder_rows = own_folder_rows
         self.root = filesystem.qualify(spark, str(root))
 
     def path(self, table: str, run_date: date) -> str:

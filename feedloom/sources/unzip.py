@@ -118,9 +118,10 @@ def unpack(row: dict, wanted: Collection[str] | None, tables: Collection[str]) -
         headers = [(table, member["column_names"]) for table, member in readable.items()]
         yield {"members": members, "headers": headers}
         for table in filter(readable.__contains__, tables):
+            origin = {"headers": headers, "table_name": table, "n_rows": readable[table]["n_rows"]}
             with archive.open(readable[table]["entry"]) as stream:
                 records = islice(chain.from_iterable(read_records(stream)), 1, None)
                 for first_line in count(1, RECORDS_PER_BLOCK):
                     if not (block := list(islice(records, RECORDS_PER_BLOCK))):
                         break
-                    yield {"headers": headers, "table_name": table, "first_line": first_line, "records": block}
+                    yield {**origin, "first_line": first_line, "records": block}

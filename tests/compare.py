@@ -14,7 +14,7 @@ from feedloom.schemas import STORED_SCHEMAS
 
 def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each stored table of a folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""})
     for name in STORED_SCHEMAS:
         path = Path(tables_dir, f"{name}.parquet")
         if path.exists():
