@@ -43,15 +43,33 @@ def run_stop_times(stop_times: DataFrame, runs: DataFrame) -> DataFrame:
     return stop_times.select(CALL_IDENTITY).join(runs, TRIP)
 
 
+def _distinct_calls(stop_times: DataFrame) -> DataFrame:
+    """Boarding codes get their default only after repeats are removed, so null and "0" make two calls."""
+    defaults = {code: F.coalesce(code, F.lit("0")) for code in ["pickup_type", "drop_off_type"]}
+    regular = F.expr("pickup_type = '0' OR drop_off_type = '0'")
+    calls = stop_times.distinct().withColumns(defaults)
+    return calls.withColumns({"regular": regular, "hour": service_hour("arrival_time")})
+
+
 def run_calls(stop_times: DataFrame, runs: DataFrame) -> DataFrame:
     """The distinct calls of ``runs``, with their ``hour`` and whether they are ``regular``.
 
-    Boarding codes get their default only after repeats are removed, so null and "0" make two calls.
     ``stop_times`` may be a stream.
     """
-    defaults = {code: F.coalesce(code, F.lit("0")) for code in ["pickup_type", "drop_off_type"]}
-    derived = {"regular": F.expr("pickup_type = '0' OR drop_off_type = '0'"), "hour": service_hour("arrival_time")}
-    return run_stop_times(stop_times, runs).distinct().withColumns(defaults).withColumns(derived)
+    return _distinct_calls(run_stop_times(stop_times, runs))
+
+
+def condensed_calls(stop_times: DataFrame, runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``run_calls`` in the peak hours; outside them, one untimed row per stop, route and drop-off code.
+
+    Peak frequencies and on-demand flags come out the same, though not the numbers of calls. Most calls are off
+    the peak, and these collapse in the tasks that read them instead of being deduplicated one by one.
+    """
+    details = ["stop_sequence", "arrival_time", "pickup_type"]
+    timed = stop_times.withColumn("in_peak_hours", service_hour("arrival_time").between(*rules.peak_hours))
+    blanked = timed.withColumns({name: F.expr(f"if(in_peak_hours, {name}, NULL)") for name in details})
+    anonymous = F.expr("if(arrival_time IS NULL, NULL, trip_id)")
+    return _distinct_calls(run_stop_times(blanked, runs).withColumn("trip_id", anonymous))
 
 
 def at_stations(rows: DataFrame, stops: DataFrame) -> DataFrame:

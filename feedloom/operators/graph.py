@@ -62,15 +62,14 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 2_000_000) ->
 
     components = levels.pop()
     for level in reversed(levels):
-        merged = level.join(components.toDF("component", "merged_into"), "component", "left")
-        components = merged.selectExpr("node", "coalesce(merged_into, component) AS component")
+        components = with_component(level, "component", components).select("node", "component")
     return components
 
 
-def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add the ``component`` of each row's ``node`` column. A node without edges is a component of its own."""
-    labelled = rows.join(connected_components(edges).withColumnRenamed("node", node), node, "left")
-    return labelled.withColumn("component", F.coalesce("component", node))
+def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
+    """Add the ``component`` of each row's ``node`` column. A node that has none is a component of its own."""
+    labelled = rows.join(components.toDF(node, "_label"), node, "left")
+    return labelled.withColumn("component", F.coalesce("_label", node)).drop("_label")
 
 
 def ties_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedloom.operators.validation import ACCEPTED, schema_result
 from feedloom.schemas import FEED, FEED_COLUMNS, FEED_TABLES, LINE, ORDERED_TABLES, FeedTables
 from feedloom.sources.archives import BLOCK_COLUMNS, parse_records, scan_archives
-from feedloom.sources.scratch import materialize
+from feedloom.sources.scratch import materialize_split
 
 _INVENTORY = "inventory"
 
@@ -53,14 +53,14 @@ def ingest_status(inventory: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Unpacked:
-    """Opened archives, at most one per feed: the ``inventory`` of all and the text ``blocks`` of the accepted."""
+    """Opened archives, at most one per feed: the ``inventory`` of all and the accepted ones' ``blocks`` by table."""
 
     inventory: DataFrame
-    blocks: DataFrame
+    blocks: dict[str, DataFrame]
 
     def table(self, name: str, *also: str) -> DataFrame:
         """One table of all accepted feeds, as ``parse_records`` gives it."""
-        return parse_records(self.blocks.where(F.col("table_name") == name), FEED_COLUMNS[name], also)
+        return parse_records(self.blocks[name], FEED_COLUMNS[name], also)
 
     def headers(self) -> DataFrame:
         """The ``feed_headers`` of the accepted feeds."""
@@ -106,9 +106,5 @@ def unpack(archives: DataFrame) -> Unpacked:
 
     A zip cannot be split, but that table can: however large one feed is, its records are parsed by many tasks.
     """
-    staged = materialize(_scan_accepted(archives, FEED_TABLES), "unpacked", partition_by=["table_name"])
-    block_columns = [*BLOCK_COLUMNS, "column_names"]
-    return Unpacked(
-        inventory=staged.where(F.col("table_name") == _INVENTORY).drop(*block_columns),
-        blocks=staged.select(FEED, *block_columns),
-    )
+    staged = materialize_split(_scan_accepted(archives, FEED_TABLES), "unpacked", "table_name", [_INVENTORY, *FEED_TABLES])
+    return Unpacked(inventory=staged.pop(_INVENTORY).drop(*BLOCK_COLUMNS, "column_names"), blocks=staged)

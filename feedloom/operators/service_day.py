@@ -10,8 +10,7 @@ from feedloom.operators import calls, routes, services, stops, timetable, valida
 from feedloom.operators.station_routes import station_routes
 from feedloom.rules import DEFAULT_RULES, Rules
 from feedloom.schemas import FEED, FeedTables
-from feedloom.session import together
-from feedloom.sources.scratch import materialize
+from feedloom.sources.scratch import materialize_all
 
 
 @dataclass(frozen=True)
@@ -24,7 +23,10 @@ class FeedResults:
 
 @dataclass(frozen=True)
 class ServiceDay:
-    """The tables that derive from ``feeds`` on ``run_date``. The properties are plans and run nothing."""
+    """The tables that derive from ``feeds`` on ``run_date``.
+
+    The properties are plans and run nothing. The methods may run jobs, to save what several steps read.
+    """
 
     feeds: FeedTables
     run_date: date
@@ -49,48 +51,49 @@ class ServiceDay:
 
     @cached_property
     def platforms(self) -> DataFrame:
-        return self._platforms(self.runs)
+        return self._count(calls.run_calls(self.feeds.stop_times, self.runs))
 
     @cached_property
     def timetable(self) -> DataFrame:
-        return self.timetable_with(stops.station_ids(self.feeds.stops))
-
-    @cached_property
-    def hops(self) -> DataFrame:
-        return timetable.trip_hops(self.timetable_with(stops.stop_stations(self.feeds.stops)))
+        return timetable.day_timetable(self.feeds.stop_times, self.runs, stops.station_ids(self.feeds.stops))
 
     def timetable_with(self, stop_columns: DataFrame) -> DataFrame:
         """The timetable with the columns of a table that has one row per stop, ``station_id`` among them."""
-        return timetable.day_timetable(self.feeds.stop_times, self.runs, stop_columns)
+        # Spark overestimates the size of a join, to the point of taking stop_times for the smaller side.
+        return timetable.day_timetable(self.feeds.stop_times, *materialize_all(runs=self.runs, stops=stop_columns))
+
+    def hops(self) -> DataFrame:
+        return timetable.trip_hops(self.timetable_with(stops.stop_stations(self.feeds.stops)))
 
     def status(self) -> DataFrame:
         """The feeds' statuses alone, counting calls only in the few feeds whose status depends on them."""
         doubtful = self.services.join(validation.unsequenced_feeds(self.feeds.feed_headers), FEED, "left_semi")
-        platforms = self._platforms(calls.running_trips(self.feeds.trips, self.feeds.routes, doubtful))
-        return validation.feed_status(self.feeds, self.services, calls.peak_frequency(platforms))
+        frequency = self._frequency(calls.running_trips(self.feeds.trips, self.feeds.routes, doubtful))
+        return validation.feed_status(self.feeds, self.services, frequency)
 
     def lines(self) -> DataFrame:
-        """The routes that run, described and flagged. This runs the pass over the calls."""
-        return self._reduced[1]
+        """The routes that run, described and flagged."""
+        _, lines = self._frequency_and_lines()
+        return lines
 
     def results(self) -> FeedResults:
-        """Statuses and station-by-line rows. This runs the pass over the calls."""
-        frequency, lines = self._reduced
-        status = validation.feed_status(self.feeds, self.services, frequency)
-        kept = routes.main_mode_lines(lines, self.rules)
-        kept = kept.join(validation.successful_feeds(status), FEED, "left_semi")
-        return FeedResults(status, station_routes(frequency, kept, self.feeds.stops, self.run_date, self.rules))
+        """Statuses and station-by-line rows, from one pass over the calls."""
+        frequency, lines = self._frequency_and_lines()
+        status, lines = materialize_all(
+            status=validation.feed_status(self.feeds, self.services, frequency),
+            lines=routes.main_mode_lines(lines, self.rules),
+        )
+        lines = lines.join(validation.successful_feeds(status), FEED, "left_semi")
+        return FeedResults(status, station_routes(frequency, lines, self.feeds.stops, self.run_date, self.rules))
 
-    def _platforms(self, runs: DataFrame) -> DataFrame:
-        counts = calls.platform_counts(calls.run_calls(self.feeds.stop_times, runs), self.rules)
-        return calls.at_stations(counts, self.feeds.stops)
+    def _count(self, run_calls: DataFrame) -> DataFrame:
+        return calls.at_stations(calls.platform_counts(run_calls, self.rules), self.feeds.stops)
 
-    @cached_property
-    def _reduced(self) -> tuple[DataFrame, DataFrame]:
-        """Peak frequency and running lines. Several steps read them, so they rest on scratch tables."""
-        frequency, described = together(
-            self.feeds.stops.sparkSession,
-            lambda: materialize(calls.peak_frequency(self.platforms), "frequency"),
-            lambda: materialize(routes.describe_routes(self.feeds, self.rules), "routes"),
+    def _frequency(self, runs: DataFrame) -> DataFrame:
+        return calls.peak_frequency(self._count(calls.condensed_calls(self.feeds.stop_times, runs, self.rules)))
+
+    def _frequency_and_lines(self) -> tuple[DataFrame, DataFrame]:
+        frequency, described = materialize_all(
+            frequency=self._frequency(self.runs), routes=routes.describe_routes(self.feeds, self.rules)
         )
         return frequency, routes.running_lines(described, calls.on_demand_routes(frequency), self.rules)

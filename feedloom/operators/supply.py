@@ -10,7 +10,7 @@ from feedloom.operators.calls import PLATFORM, at_stations, in_peak, run_calls,
 from feedloom.operators.catalog import by_feed
 from feedloom.operators.ranking import with_rank
 from feedloom.operators.services import mask_columns, runs_on, service_masks
-from feedloom.operators.timetable import in_run_order
+from feedloom.operators.timetable import in_run_order, with_next_call
 from feedloom.rules import DEFAULT_RULES, UNKNOWN_MODE, Rules
 from feedloom.schemas import FEED, ROUTE, RUN, STATION, STATION_ROUTE, STOP, FeedTables
 from feedloom.sources.scratch import materialize
@@ -60,20 +60,25 @@ def hourly_station_calls(feeds: FeedTables, day: date) -> DataFrame:
     )
 
 
-def departure_gaps(hops: DataFrame) -> DataFrame:
+def departure_gaps(timetable: DataFrame) -> DataFrame:
     """The ``gap`` from each departure to the next of its route in its direction. Simultaneous ones are one.
 
     The window sees distinct seconds, so its size is bounded by the length of a day, not by the traffic.
     """
-    departures = hops.select(*DIRECTION, "from_seconds").dropna().distinct()
-    following = F.lead("from_seconds").over(Window.partitionBy(DIRECTION).orderBy("from_seconds"))
-    return departures.withColumn("gap", following - F.col("from_seconds")).where("gap IS NOT NULL")
+    departures = (
+        with_next_call(timetable, "station_id")
+        .where("seconds IS NOT NULL")
+        .selectExpr(*ROUTE, "station_id AS from_station", "to_station_id AS to_station", "seconds")
+        .distinct()
+    )
+    following = F.lead("seconds").over(Window.partitionBy(DIRECTION).orderBy("seconds"))
+    return departures.withColumn("gap", following - F.col("seconds")).where("gap IS NOT NULL")
 
 
-def route_headways(hops: DataFrame) -> DataFrame:
+def route_headways(timetable: DataFrame) -> DataFrame:
     """Per route, station and direction: the gaps between departures, and the wait of who comes at random."""
     return (
-        departure_gaps(hops)
+        departure_gaps(timetable)
         .groupBy(DIRECTION)
         .agg(
             F.expr("count(*) + 1 AS n_departures"),
@@ -85,12 +90,12 @@ def route_headways(hops: DataFrame) -> DataFrame:
     )
 
 
-def headway_quantiles(hops: DataFrame, modes: DataFrame, accuracy: int = 1000) -> DataFrame:
+def headway_quantiles(timetable: DataFrame, modes: DataFrame, accuracy: int = 1000) -> DataFrame:
     """National quantiles of the gaps by mode and hour, from sketches whose rank error is 1 / ``accuracy``."""
     return (
-        departure_gaps(hops)
+        departure_gaps(timetable)
         .join(modes, ROUTE)
-        .groupBy("mode", F.expr("int(from_seconds div 3600) AS hour"))
+        .groupBy("mode", F.expr("int(seconds div 3600) AS hour"))
         .agg(F.count("*").alias("n_gaps"), F.percentile_approx("gap", [0.5, 0.9, 0.99], accuracy).alias("at"))
         .selectExpr("mode", "hour", "n_gaps", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
     )

@@ -15,7 +15,7 @@ def predict_route_mode(
 ) -> DataFrame:
     """A mode for every running route, learnt from how routes run, for those whose type code is unknown."""
     day = stored_day(spark, tables_dir, run_date)
-    predictions = route_mode.predict_route_mode(day.hops, day.modes)
+    predictions = route_mode.predict_route_mode(day.hops(), day.modes)
     data_folder(spark, data_dir).write(outputs.ROUTE_MODE_SCORES, run_date, route_mode.held_out_scores(predictions))
     return predictions
 
@@ -25,7 +25,7 @@ def predict_hop_seconds(
 ) -> DataFrame:
     """A running time for every hop between located stations, for those whose timetable gives none."""
     day = stored_day(spark, tables_dir, run_date)
-    predictions = hop_seconds.predict_hop_seconds(day.hops, day.modes)
+    predictions = hop_seconds.predict_hop_seconds(day.hops(), day.modes)
     data_folder(spark, data_dir).write(outputs.HOP_SECONDS_SCORES, run_date, hop_seconds.held_out_scores(predictions))
     return predictions.drop("baseline_seconds")
 

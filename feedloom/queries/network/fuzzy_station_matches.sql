@@ -6,4 +6,5 @@ SELECT * EXCLUDE (node, to_node, metres, alphabet),
            AS edits,
        metres
 FROM (SELECT *, list_distinct(string_split(name_a || name_b, '')) AS alphabet FROM named_walks)
-WHERE dataset_id_a < dataset_id_b AND length(name_a) >= 5 AND length(name_b) >= 5 AND edits IN (1, 2)
+WHERE to_node - node > 0 AND dataset_id_a != dataset_id_b
+  AND length(name_a) >= 5 AND length(name_b) >= 5 AND edits IN (1, 2)

@@ -30,7 +30,7 @@ def station_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trip_time_issues(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The day's trips whose times run backwards or imply an impossible speed."""
-    return quality.trip_time_issues(stored_day(spark, tables_dir, run_date).hops)
+    return quality.trip_time_issues(stored_day(spark, tables_dir, run_date).hops())
 
 
 def duplicate_trips(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:

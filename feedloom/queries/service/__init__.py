@@ -16,7 +16,7 @@ def day_timetable(spark: SparkSession, tables_dir: str, run_date: date = RUN_DAT
 
 def trip_hops(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Every move of a vehicle from one station to the next, with its duration and length."""
-    return stored_day(spark, tables_dir, run_date).hops
+    return stored_day(spark, tables_dir, run_date).hops()
 
 
 def interpolated_times(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -55,13 +55,13 @@ def hourly_station_calls(spark: SparkSession, tables_dir: str, run_date: date =
 
 def route_headways(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The time between a route's departures from each station in each direction, and the wait to expect."""
-    return supply.route_headways(stored_day(spark, tables_dir, run_date).hops)
+    return supply.route_headways(stored_day(spark, tables_dir, run_date).timetable)
 
 
 def approx_headway_quantiles(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The national distribution of the time between departures, by mode and hour."""
     day = stored_day(spark, tables_dir, run_date)
-    return supply.headway_quantiles(day.hops, day.modes)
+    return supply.headway_quantiles(day.timetable, day.modes)
 
 
 def approx_mode_reach(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -79,7 +79,7 @@ def station_service_levels(spark: SparkSession, tables_dir: str, run_date: date
 def route_supply(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Vehicle kilometres, vehicle hours and commercial speed of each route."""
     day = stored_day(spark, tables_dir, run_date)
-    return supply.route_supply(day.hops, day.modes)
+    return supply.route_supply(day.hops(), day.modes)
 
 
 def supply_by_level_and_mode(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:

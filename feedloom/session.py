@@ -13,6 +13,13 @@ TUNING = {
     # Calls are deduplicated in the partitions that the join with trips leaves them in, which saves a shuffle
     # of the largest table. This lets Spark pay for that shuffle after all when a key turns out to be hot.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting both sides, when every partition of one side is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The calls that a stream has seen would not fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Timetables compress so well that a few megabytes of Parquet are worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

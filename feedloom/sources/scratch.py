@@ -8,10 +8,12 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.session import together
 from feedloom.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -52,6 +54,22 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(**tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` several tables side by side, each labelled by its keyword."""
+    spark = next(iter(tables.values())).sparkSession
+    return together(spark, *(partial(materialize, rows, label) for label, rows in tables.items()))
+
+
+def materialize_split(rows: DataFrame, label: str, column: str, values: Sequence[str]) -> dict[str, DataFrame]:
+    """Compute ``rows`` once, into one scratch table per value of ``column``, each with its own true size."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    rows.write.partitionBy(column).parquet(path)
+    written = set(filesystem.child_names(spark, path))
+    reader = spark.read.schema(rows.drop(column).schema)
+    return {value: reader.parquet(*(f"{path}/{name}" for name in written & {f"{column}={value}"})) for value in values}
+
+
 def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
     """Like ``materialize``, also returning aggregates taken during the write rather than by another job."""
     observation = Observation()

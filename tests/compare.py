@@ -54,6 +54,7 @@ def assert_rows(actual: DataFrame | pa.Table, wanted: list[tuple]) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows, not {len(wanted)}: {found[-1:]}, {wanted[-1:]}"
 
 
-def assert_same_table(actual: DataFrame, wanted: pa.Table) -> None:
-    assert actual.schema.simpleString() == from_arrow_schema(wanted.schema).simpleString()
-    assert_rows(actual, tuples(wanted))
+def assert_same_table(actual: DataFrame | pa.Table, wanted: pa.Table) -> None:
+    arrow = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    assert from_arrow_schema(arrow.schema).simpleString() == from_arrow_schema(wanted.schema).simpleString()
+    assert_rows(arrow, tuples(wanted))
