@@ -21,9 +21,10 @@ SCHEMA = """
 COLUMNS = [field.split()[0] for field in SCHEMA.split(",")]
 
 
-def collapse_variants(served: DataFrame) -> DataFrame:
-    """Of the routes that serve a station under one short name, keep the most frequent."""
-    return first_per_key(served, [*STATION, "route_short_name"], [F.desc("freq_ppm_max"), "route_id"])
+def collapse_variants(served: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Of the routes that serve a station under one short name, keep one."""
+    preference = [F.desc("freq_ppm_max")] if rules.busiest_variant else []
+    return first_per_key(served, [*STATION, "route_short_name"], [*preference, "route_id"])
 
 
 def station_routes(
@@ -34,7 +35,7 @@ def station_routes(
     In the result ``stop_id`` is the station, and ids carry their feed's prefix.
     """
     shown = lines.withColumn("route_long_name", display_name("route_long_name", rules.names))
-    served = collapse_variants(frequency.select(*STATION, "route_id", "freq_ppm_max").join(shown, ROUTE))
+    served = collapse_variants(frequency.select(*STATION, "route_id", "freq_ppm_max").join(shown, ROUTE), rules)
     national_forms = {
         "stop_id": with_feed_prefix("station_id"),
         "route_id": with_feed_prefix("route_id"),

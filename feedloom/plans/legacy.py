@@ -6,6 +6,7 @@ Compared with the current job:
 - calendar bounds must be real dates, and a column ``exception_date`` stands for ``exception_type``;
 - an empty value is missing whether it is quoted or not, and ``shape_id`` gets the feed's prefix too;
 - modes compete for a line name within an agency rather than within a feed;
+- of a line's routes at a station, the one with the lowest id stays, not the most frequent;
 - reduced names are spelt in ASCII and lose the Snowball French stopwords, and display names lose inner spaces;
 - copies in one grid cell go before those with equal ids;
 - the table has the mode's priority and the grid coordinates, and no ``ligne_ad``.
@@ -48,6 +49,7 @@ def legacy_rules() -> Rules:
         ),
         additions_win=True,
         main_mode_per_agency=True,
+        busiest_variant=False,
         dedup_steps=("same place", "same cell", "same ids"),
     )
 
