@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedloom.functions.lookup import lookup
+from feedloom.functions.basic import lookup
 from feedloom.functions.text import non_empty, strip, unaccent
 from feedloom.rules import GEO_RANKS, REGION_CODES, UNKNOWN_GEO_RANK
 

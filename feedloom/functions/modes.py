@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedloom.functions.lookup import lookup
+from feedloom.functions.basic import lookup
 from feedloom.functions.text import strip
 from feedloom.rules import DEFAULT_RULES, LAST_PRIORITY, ON_DEMAND_SUFFIX, UNKNOWN_MODE, Rules
 

@@ -42,7 +42,8 @@ def service_seconds(time: Column | str) -> Column:
 def clock_text(seconds: Column) -> Column:
     """Seconds from the start of the service day as HH:MM:SS."""
     parts = [F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60]
-    return F.when(seconds.isNotNull(), F.format_string("%02d:%02d:%02d", *parts))
+    hours, minutes, rest = (F.concat(F.when(part < 10, "0").otherwise(""), part) for part in parts)
+    return F.concat(hours, F.lit(":"), minutes, F.lit(":"), rest)
 
 
 def sequence_number(text: Column) -> Column:

@@ -68,4 +68,5 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = 5) -> StationTypes:
         # k-means left a cluster empty: it goes to the profile that fits its own cluster worst.
         worst = measured.where("is_mixed").orderBy(F.desc(F.bround("distance", 9)), "profile").first()["profile"]
         empty = min(set(range(n_clusters)) - set(is_mixed))
-        assigned = assigned.withColumn("cluster", F.when(F.col("profile") == F.lit(worst), empty).otherwise(F.col("cluster")))
+        moved = F.when(F.col("profile") == F.lit(worst), empty).otherwise(F.col("cluster"))
+        assigned = assigned.withColumn("cluster", moved)

@@ -6,7 +6,7 @@ counts before any name, position or agency is attached.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feedloom.functions.times import service_hour
@@ -92,18 +92,23 @@ def day_calls(calls: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
-def in_peak(rules: Rules = DEFAULT_RULES) -> Column:
-    """Whether a call is a regular one in the morning peak. Hours do not wrap: 31:00 is the next morning's."""
-    first, last = rules.peak_hours
-    return F.expr(f"regular AND hour BETWEEN {first:d} AND {last:d}")
+def by_platform(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> GroupedData:
+    """Group calls by ``PLATFORM``, with ``in_peak`` marking the regular ones of the morning peak.
+
+    Hours do not wrap: 31:00 is not in this day's peak. Only peak calls are counted by direction, so the others
+    lose their sequence and make fewer groups.
+    """
+    peak = F.col("regular") & F.col("hour").between(*rules.peak_hours)
+    marked = calls.withColumn("in_peak", peak.eqNullSafe(True))
+    return marked.withColumn("stop_sequence", F.expr("if(in_peak, stop_sequence, NULL)")).groupBy(PLATFORM)
 
 
 def platform_counts(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per ``PLATFORM``: the number of calls, of on-demand calls and of peak calls. All three add up."""
-    return calls.groupBy(PLATFORM).agg(
+    return by_platform(calls, rules).agg(
         F.expr("count(*) AS n_calls"),
         F.expr("count_if(drop_off_type = '2') AS n_on_demand"),
-        F.count_if(in_peak(rules)).alias("n_peak"),
+        F.expr("count_if(in_peak) AS n_peak"),
     )
 
 

@@ -97,7 +97,8 @@ def page_rank(
 
     def flow(ranks: DataFrame, edges: DataFrame, factor: float) -> DataFrame:
         passed = [f"{factor!r}D * share * {name} AS {name}" for name in ["score", "gain"]]
-        return ranks.join(edges, "node").selectExpr("to_node AS node", *passed)
+        # The scores are partitioned by node already and the edges' shuffle is reused: one shuffle per step.
+        return ranks.hint("shuffle_hash").join(edges, "node").selectExpr("to_node AS node", *passed)
 
     ranks = nodes.selectExpr("node", "1D AS score", "1D AS gain")
     while True:

@@ -48,7 +48,8 @@ def ingest_status(inventory: DataFrame) -> DataFrame:
     sizes = {f"n_{table}": member_rows(table) for table in ["stops", "routes", "trips", "stop_times"]}
     counts = {"n_tables": F.size("headers"), **sizes}
     accepted = F.col("result") == ACCEPTED
-    return inventory.select(FEED, "result", *(F.when(accepted, n).otherwise(0).alias(name) for name, n in counts.items()))
+    saved = [F.when(accepted, count).otherwise(0).alias(name) for name, count in counts.items()]
+    return inventory.select(FEED, "result", *saved)
 
 
 @dataclass(frozen=True)
@@ -106,5 +107,6 @@ def unpack(archives: DataFrame) -> Unpacked:
 
     A zip cannot be split, but that table can: however large one feed is, its records are parsed by many tasks.
     """
-    staged = materialize_split(_scan_accepted(archives, FEED_TABLES), "unpacked", "table_name", [_INVENTORY, *FEED_TABLES])
+    scanned = _scan_accepted(archives, FEED_TABLES)
+    staged = materialize_split(scanned, "unpacked", "table_name", [_INVENTORY, *FEED_TABLES])
     return Unpacked(inventory=staged.pop(_INVENTORY).drop(*BLOCK_COLUMNS, "column_names"), blocks=staged)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.times import weekday_name
-from feedloom.operators.calls import PLATFORM, at_stations, in_peak, run_calls, running_trips
+from feedloom.operators.calls import at_stations, by_platform, run_calls, running_trips
 from feedloom.operators.catalog import by_feed
 from feedloom.operators.ranking import with_rank
 from feedloom.operators.services import mask_columns, runs_on, service_masks
@@ -31,10 +31,10 @@ def weekly_peak_frequency(feeds: FeedTables, first_day: date, rules: Rules = DEF
     A day's column is 0 if the route only calls outside the peak, and null if it does not call at all.
     """
     days = [f"freq_{weekday_name(first_day + timedelta(days=offset))[:3]}" for offset in range(7)]
-    peak_calls = [F.sum(F.when(runs_on(F.lit(no), 7), F.col("peak"))).alias(day) for no, day in enumerate(days)]
-    calls = _calls_of_days(feeds, first_day, 7).withColumn("peak", F.zeroifnull(in_peak(rules).cast("int")))
+    peak = F.col("in_peak").cast("int")
+    peak_calls = [F.sum(F.when(runs_on(F.lit(no), 7), peak)).alias(day) for no, day in enumerate(days)]
     return (
-        at_stations(calls.groupBy(PLATFORM).agg(*peak_calls), feeds.stops)
+        at_stations(by_platform(_calls_of_days(feeds, first_day, 7), rules).agg(*peak_calls), feeds.stops)
         .groupBy(STATION_ROUTE)
         .agg(*(F.expr(f"max({day}) AS {day}") for day in days))
         .withColumn("n_days", F.size(F.array_compact(F.array(*days))))

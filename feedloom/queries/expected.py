@@ -27,4 +27,5 @@ def expected_sql(name: str) -> str:
             parts[part] = text
 
     include(name)
-    return "WITH " + ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items()) + f"\nSELECT * FROM {name}"
+    tables = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
+    return f"WITH {tables}\nSELECT * FROM {name}"

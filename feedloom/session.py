@@ -20,7 +20,11 @@ TUNING = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Timetables compress so well that a few megabytes of Parquet are worth several tasks.
+    # Timetables compress more than tenfold. Taken at its file size, stop_times would look smaller than the
+    # stops that Spark has measured in memory, and be the side that is broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # For the same reason, a few megabytes of Parquet are worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }

@@ -5,6 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions.basic import evaluate_once
 from feedloom.schemas import EXTRA, FEED, FEED_TABLES, LINE
 from feedloom.sources import unzip
 from feedloom.sources.tasks import PAYLOAD_COLUMNS, flat_map_rows
@@ -53,15 +54,16 @@ def parse_records(blocks: DataFrame, columns: Sequence[str], also: Sequence[str]
     )
     record = F.col("record")
     quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({unzip.FIELD}),"))
+    fields = F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ","))
     others = f"map_from_arrays(others, transform(others, name -> {value(place('name'))}))"
     return (
         located.select("*", F.posexplode("records").alias("offset", "record"))
-        .withColumn("fields", F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ",")))
+        .withColumn("fields", evaluate_once(fields))
         .selectExpr(
             FEED,
             *also,
             f"first_line + offset AS {LINE}",
             *(f"{value(f'places[{index}]')} AS `{name}`" for index, name in enumerate(columns)),
-            f"map_filter({others}, (name, text) -> text IS NOT NULL) AS {EXTRA}",
+            f"if(size(others) = 0, map(), map_filter({others}, (name, text) -> text IS NOT NULL)) AS {EXTRA}",
         )
     )

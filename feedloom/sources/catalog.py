@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedloom.functions.basic import evaluate_once
+
 # ``is_available`` is a variant because a missing flag and a null one mean different things.
 DOCUMENT_SCHEMA = """struct<
     id: string, datagouv_id: string, title: string, slug: string, type: string, licence: string,
@@ -49,11 +51,10 @@ def parse_documents(catalog_docs: DataFrame) -> DataFrame:
     # one whole value with nothing behind it.
     framed = F.concat(F.lit('{"document":'), "body", F.lit(',"whole":true}'))
     parsed = F.from_json(framed, f"document {DOCUMENT_SCHEMA}, whole boolean", _STRICT_JSON)
-    # Behind a generator the text is parsed once; a plain projection is parsed again for each pushed filter.
     return (
-        catalog_docs.select("doc_no", "date_extraction", F.inline(F.array(parsed)))
-        .where("whole AND document IS NOT NULL")
-        .select("doc_no", "date_extraction", "document.*")
+        catalog_docs.select("doc_no", "date_extraction", evaluate_once(parsed).alias("frame"))
+        .where("frame.whole AND frame.document IS NOT NULL")
+        .select("doc_no", "date_extraction", "frame.document.*")
     )
 
 

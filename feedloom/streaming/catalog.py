@@ -31,7 +31,8 @@ class CurrentResources(RunningTable):
         return (
             listed_resources(stream)
             .where(is_gtfs("resource.format") & F.isnotnull("resource.id"))
-            .select(F.expr("resource.id AS resources_id"), F.expr("date_extraction AS first_seen"), sighting.alias("last"))
+            .withColumn("last", sighting)
+            .selectExpr("resource.id AS resources_id", "date_extraction AS first_seen", "last")
         )
 
     def partials(self, rows: DataFrame) -> DataFrame:

@@ -32,7 +32,9 @@ class DownloadWindows(RunningTable):
         # Cut as text: date_trunc and date_format would pass through the session's time zone.
         hour = F.expr("concat(substring_index(string(fetched_at), ':', 1), ':00:00') AS window_start")
         return rows.groupBy(hour, FEED).agg(
-            F.expr("count(*) AS n_downloads"), F.expr("sum(size) AS n_bytes"), F.expr("count_if(NOT is_zip) AS n_not_zip")
+            F.expr("count(*) AS n_downloads"),
+            F.expr("sum(size) AS n_bytes"),
+            F.expr("count_if(NOT is_zip) AS n_not_zip"),
         )
 
     def totals(self, partials: DataFrame) -> DataFrame:

@@ -17,7 +17,10 @@ VALUES = {
     "agency_lang": (["fr", "fr-FR"], ["", "fr-fr-x"]),
     "stop_id": (IDS, []),
     "stop_name": (NAMES, []),
-    "stop_lat": (["48.0005", "48.001", "48.0015", " 4.8003e1", "48.01", "48.06"], ["0", "-0.0", "95", "48,5", "NaN", ""]),
+    "stop_lat": (
+        ["48.0005", "48.001", "48.0015", " 4.8003e1", "48.01", "48.06"],
+        ["0", "-0.0", "95", "48,5", "NaN", ""],
+    ),
     "stop_lon": (["-.0004", "+0.0004", "0.002"], ["0", "0.", "181", " ", "2d"]),
     "parent_station": ([None, ""], [*IDS, "ghost"]),
     "route_id": (IDS[:5], IDS),
@@ -66,7 +69,8 @@ def _document(chance: random.Random) -> dict:
         return chance.choices(values, k=chance.randrange(4))
 
     def thinned(fields: dict) -> dict:
-        return {name: value if chance.random() > 0.1 else None for name, value in fields.items() if chance.random() > 0.1}
+        present = (field for field in fields.items() if chance.random() > 0.1)
+        return {name: value if chance.random() > 0.1 else None for name, value in present}
 
     def resource() -> dict:
         dates = ["2026-01-01", "2026-06-01", "2026-12-31", "2026-02-31", "20260101"]
@@ -79,14 +83,16 @@ def _document(chance: random.Random) -> dict:
                 "url": f"https://example.org/{chance.randrange(8)}",
                 "original_url": f"https://example.org/{chance.randrange(8)}",
                 "modes": some(["bus", "a,b", None]),
-                "metadata": thinned({"start_date": chance.choice(dates), "end_date": chance.choice(dates), "stops_count": 9}),
+                "metadata": thinned(
+                    {"start_date": chance.choice(dates), "end_date": chance.choice(dates), "stops_count": 9}
+                ),
             }
         )
 
-    titles = ["Agrégat de Bretagne", "AGREGAT du Grand-Est", "Agrégat d'Auvergne_Rhône-Alpes", "agregat/de ", ' "Bus",\r\n ']
+    titles = ["Agrégat de Bretagne", "AGREGAT du Grand-Est", "Agrégat d'Auvergne_Rhône-Alpes", "agregat/de "]
     fields = {
         "id": chance.choice("xy"),
-        "title": chance.choice([*titles, ""]),
+        "title": chance.choice([*titles, ' "Bus",\r\n ', ""]),
         "tags": some(["agrégat_region", "bus", "bus", None]),
         "sub_types": some(["school", "seasonal", None]),
         "covered_area": some([None, *({"type": level, "nom": 'L"Île'} for level in ["commune", "region", "Pays"])]),
@@ -104,7 +110,9 @@ def dirty_tables(seed: int) -> dict[str, list[dict]]:
     days = [MONDAY, MONDAY, MONDAY, MONDAY, WEDNESDAY, MONDAY.replace(day=7)]
     return {
         **_feed_tables(chance),
-        "catalog_docs": [document_row(no, body, chance.choice(days) if no > 6 else MONDAY) for no, body in enumerate(bodies)],
+        "catalog_docs": [
+            document_row(no, body, chance.choice(days) if no > 6 else MONDAY) for no, body in enumerate(bodies)
+        ],
         "feed_archives": [
             archive_row(no, "1", b"PK\x03\x04"[: no % 5], chance.choice(days), url=f"https://example.org/{no % 4}")
             for no in range(12)

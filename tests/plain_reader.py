@@ -89,6 +89,11 @@ def newest(archives: list[dict], **having) -> dict[str, dict]:
     return {row["dataset_id"]: row for row in archives if having.items() <= row.items()}
 
 
+def tables_of(contents: dict[str, bytes]) -> dict[str, list[dict]]:
+    """The stored tables of valid archives, given by feed."""
+    return as_tables({feed: {"result": "accepted", "members": read_archive(contents[feed])} for feed in contents})
+
+
 def as_tables(archives: dict[str, dict]) -> dict[str, list[dict]]:
     """The accepted archives as rows of the stored tables."""
     tables = defaultdict(list)

@@ -140,8 +140,10 @@ def edited(name: str, old: str, new: str) -> bytes:
 
 def test_every_fault_has_its_status_and_spares_other_feeds(spark):
     # Each archive is the town's feed, deliberately damaged in one way.
-    untidy = {f"export/{name}".replace("calendar.", "calendars."): text.replace("\n", "\r\n\r\n") for name, text in TOWN.items()}
-    untidy["export/stops.txt"] = TOWN["stops.txt"].replace("stop_id", '"Stop ID"').replace("GHOST", "GHOST,x").encode("utf-8-sig")
+    untidy = {f"export/{name}": text.replace("\n", "\r\n\r\n") for name, text in TOWN.items()}
+    untidy["export/calendars.txt"] = untidy.pop("export/calendar.txt")
+    ragged_stops = TOWN["stops.txt"].replace("stop_id", '"Stop ID"').replace("GHOST", "GHOST,x")
+    untidy["export/stops.txt"] = ragged_stops.encode("utf-8-sig")
     variants = {
         "page": (b"<html>", "failed extract"),
         "nested": (zipped({"inner.zip": zipped(TOWN)}), "failed extract"),

@@ -61,7 +61,8 @@ def test_the_catalogue_cannot_name_local_files_by_default(spark, publish):
 
 def test_feed_names_cannot_leave_their_folder(spark, folder):
     names = ["..", ".", "", "../x", "a%2Fb", "_é :?#", "007", "%"]
-    land_received(folder, MONDAY, stored(spark, "feed_archives", [archive_row(*entry, b"") for entry in enumerate(names)]))
+    archives = [archive_row(number, name, b"") for number, name in enumerate(names)]
+    land_received(folder, MONDAY, stored(spark, "feed_archives", archives))
     assert all(name.count("/") == 2 and name.startswith(f"{MONDAY}/") for name in files_under(folder.root))
     assert_rows(discover_archives(folder, MONDAY).drop("path"), [(name, 0) for name in names])
 

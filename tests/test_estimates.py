@@ -40,7 +40,8 @@ def test_mode_reach_is_within_five_percent(spark, tables_dir, modes):
     found = tuples(service.approx_mode_reach(spark, tables_dir))
     assert sorted(row[:3] for row in found) == sorted((*group, len(members)) for group, members in calls.items())
     for mode, hour, _, *estimates in found:
-        exact = [len({(call["dataset_id"], call[key]) for call in calls[mode, hour]}) for key in ["station_id", "trip_id"]]
+        group = calls[mode, hour]
+        exact = [len({(call["dataset_id"], call[key]) for call in group}) for key in ["station_id", "trip_id"]]
         assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 
@@ -87,17 +88,20 @@ def test_running_times_beat_the_median(hops_and_modes):
 def test_models_without_training_rows_predict_null(hops_and_modes):
     hops, known_modes = hops_and_modes
     held_out = hops.where("md5(dataset_id) < '04'")
-    for predictions in [route_mode.predict_route_mode(held_out, known_modes), hop_seconds.predict_hop_seconds(held_out, known_modes)]:
+    for predict in [route_mode.predict_route_mode, hop_seconds.predict_hop_seconds]:
+        predictions = predict(held_out, known_modes)
         assert_rows(predictions.select(predictions.colRegex("`predicted_.*`")).distinct(), [(None,)])
 
 
 def test_school_feeds_outscore_the_others(spark, large_dir, folder):
     feeds = tuples(models.predict_school_feeds(spark, large_dir, data_dir=folder.root))
-    school, other = ([score for _, tag, held_out, score in feeds if held_out and tag is wanted] for wanted in (True, False))
+    school = [score for _, tag, held_out, score in feeds if held_out and tag is True]
+    other = [score for _, tag, held_out, score in feeds if held_out and tag is False]
     wins = (np.sign(np.subtract.outer(school, other)).mean() + 1) / 2
     assert all(0 <= score <= 1 for *_, score in feeds)
     assert wins >= 0.75
-    assert tuples(folder.read(outputs.SCHOOL_FEED_SCORES, MONDAY)) == [(len(school), len(other), pytest.approx(wins, abs=0.01))]
+    reported = tuples(folder.read(outputs.SCHOOL_FEED_SCORES, MONDAY))
+    assert reported == [(len(school), len(other), pytest.approx(wins, abs=0.01))]
 
 
 def test_school_scores_are_equal_without_both_classes(spark):

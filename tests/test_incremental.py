@@ -19,7 +19,7 @@ from feedloom.streaming.downloads import DownloadWindows
 from feedloom.streaming.frequency import RunningPeakFrequency
 from feedloom.streaming.inbox import drain, read_inbox
 from tests.compare import assert_rows, assert_same_table, expected
-from tests.plain_reader import as_tables, read_archive
+from tests.plain_reader import tables_of
 from tests.samples import (
     COPY,
     MONDAY,
@@ -35,7 +35,7 @@ from tests.samples import (
 )
 
 SUNDAY = date(2026, 6, 7)
-TOWN_TABLES = as_tables({"1": {"result": "accepted", "members": read_archive(zipped(TOWN))}})
+TOWN_TABLES = tables_of({"1": zipped(TOWN)})
 
 
 @pytest.fixture
@@ -122,6 +122,7 @@ def test_history_takes_snapshots_in_any_order_and_again(spark, folder):
     ends = [document_row(1, document(1, 2), MONDAY), document_row(2, document(1, {"id": 2, "url": "new"}), SUNDAY)]
     assert_rows(merge(*ends), [(1, MONDAY, None, "new"), (2, MONDAY, SUNDAY, "new"), (2, SUNDAY, None, "changed")])
 
-    interrupted = [(no, *version) for no in (1, 2) for version in [(MONDAY, WEDNESDAY, "new"), (SUNDAY, None, "returned")]]
+    versions = [(MONDAY, WEDNESDAY, "new"), (SUNDAY, None, "returned")]
+    interrupted = [(resource, *version) for resource in (1, 2) for version in versions]
     assert_rows(merge(document_row(3, document(), WEDNESDAY)), interrupted)
     assert_rows(merge(ends[0]), interrupted)

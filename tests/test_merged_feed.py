@@ -3,7 +3,7 @@ from feedloom.plans.publish import export_merged_feed
 from feedloom.queries.network import merged_feed_export
 from feedloom.sources.tables import read_feeds
 from tests.compare import assert_rows, run_sql, tuples
-from tests.plain_reader import as_tables, read_archive
+from tests.plain_reader import tables_of
 from tests.samples import MONDAY, document, document_row, stored, write_tables, zipped
 
 OWN = {
@@ -38,13 +38,14 @@ T3,D,2,07:05:00
 
 
 def test_copies_merge_under_the_publishers_own_ids(spark, folder, tmp_path):
-    archives = {feed: {"result": "accepted", "members": read_archive(zipped(files))} for feed, files in [("1", AGGREGATE), ("2", OWN)]}
-    feeds = read_feeds(spark, write_tables(tmp_path / "tables", as_tables(archives)))
+    tables = tables_of({"1": zipped(AGGREGATE), "2": zipped(OWN)})
+    feeds = read_feeds(spark, write_tables(tmp_path / "tables", tables))
     documents = [document_row(1, document(1, tags=["agrégat_region"])), document_row(2, document(2))]
     files = export_merged_feed(folder, MONDAY, feeds, flat_catalog(stored(spark, "catalog_docs", documents)))
 
     assert_rows(files["stops"].select("stop_id"), [("2:a",), ("2:b",), ("1:C",), ("1:D",)])
-    assert_rows(files["routes"].join(files["agency"], "agency_id").select("route_id", "agency_url"), [("2:r", "https://example.org"), ("1:FAR", None)])
+    operators = files["routes"].join(files["agency"], "agency_id").select("route_id", "agency_url")
+    assert_rows(operators, [("2:r", "https://example.org"), ("1:FAR", None)])
     assert_rows(
         files["trips"].join(files["calendar_dates"], "service_id").select("trip_id", "route_id", "date"),
         [

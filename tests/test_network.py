@@ -26,10 +26,9 @@ def scattered(chance: random.Random, n_points: int, centre: tuple[float, float],
     """Points around a centre, folded back over the poles and the 180th meridian."""
     east_west = min(180, degrees / math.cos(math.radians(centre[0])))
     latitudes = [centre[0] + chance.uniform(-degrees, degrees) for _ in range(n_points)]
-    return [
-        (math.copysign(90 - abs(90 - abs(lat)), lat), (centre[1] + chance.uniform(-east_west, east_west) + 180) % 360 - 180)
-        for lat in latitudes
-    ]
+    longitudes = [centre[1] + chance.uniform(-east_west, east_west) for _ in range(n_points)]
+    folded = [math.copysign(90 - abs(90 - abs(latitude)), latitude) for latitude in latitudes]
+    return list(zip(folded, [(longitude + 180) % 360 - 180 for longitude in longitudes]))
 
 
 def numbered(spark, positions):
@@ -101,7 +100,10 @@ def test_deep_broken_and_circular_parent_chains(spark):
     parents = {f"deep{no}": f"deep{no - 1}" for no in range(1, 140)} | {"deep0": "deep0"}
     parents |= {f"lost{no}": f"lost{no - 1}" for no in range(40)}
     parents |= {f"ring{no}": f"ring{(no + 1) % 8}" for no in range(8)} | {"tail": "ring3"}
-    rows = [{"row_no": no, "dataset_id": "f", "stop_id": stop, "parent_station": parents[stop]} for no, stop in enumerate(parents)]
+    rows = [
+        {"row_no": number, "dataset_id": "f", "stop_id": stop, "parent_station": parent}
+        for number, (stop, parent) in enumerate(parents.items())
+    ]
     outcomes = {"lost": ("dangling", None, None), "ring": ("cycle", None, None), "tail": ("cycle", None, None)}
     wanted = [("f", stop, *(outcomes.get(stop[:4]) or ("root", "deep0", int(stop[4:])))) for stop in parents]
     assert_rows(station_roots(stored(spark, "stops", rows)), wanted)

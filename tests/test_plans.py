@@ -5,7 +5,7 @@ import re
 import pytest
 
 from feedloom.operators import calls, national, routes, validation
-from feedloom.operators.station_routes import station_routes
+from feedloom.operators.station_routes import COLUMNS, station_routes
 from feedloom.queries.inputs import stored_catalog, stored_day
 from tests.samples import MONDAY
 
@@ -56,8 +56,7 @@ def test_the_timetable_is_ordered_in_the_partitions_of_its_join(day, plan):
 
 
 def test_copies_are_thinned_out_before_each_shuffle(large, plan):
-    columns = "dataset_id stop_id route_id stop_name_red route_short_name route_type agency_id freq_ppm_max latitude longitude"
-    rows = large.range(9).selectExpr(*(f"hash(id, '{name}') AS {name}" for name in columns.split()))
+    rows = large.range(9).selectExpr(*(f"hash(id, '{name}') AS {name}" for name in COLUMNS))
     text = plan(national.deduplicate(rows))
     assert len(re.findall(r"Exchange.*\n.*WindowGroupLimit.*Partial", text)) == text.count("Exchange") == 3
 
