@@ -190,17 +190,21 @@ def trip_patterns(timetable: DataFrame) -> DataFrame:
 
 def supply_by_level_and_mode(national: DataFrame, catalog: DataFrame) -> DataFrame:
     """The national table counted by the publisher's geographic level and by mode, with all subtotals."""
+    # A cube of no rows has no total. One blank row, which no measure counts, makes sure of it.
+    blank = national.sparkSession.range(1).select()
     return (
         national.join(by_feed(catalog, F.expr("categorie_geo AS geo_level")), FEED, "left")
         .fillna({"geo_level": "unknown"})
+        .unionByName(blank, allowMissingColumns=True)
         .cube("geo_level", "route_type")
         .agg(
             F.expr("elt(grouping_id() + 1, 'both', 'level', 'mode', 'total') AS scope"),
-            F.expr("count(*) AS n_rows"),
+            F.expr("count(dataset_id) AS n_rows"),
             F.expr("count(DISTINCT dataset_id, stop_id) AS n_stations"),
             F.expr("count(DISTINCT dataset_id, route_id) AS n_routes"),
             F.expr("sum(freq_ppm_max) AS peak_calls"),
-            F.expr("count_if(freq_ppm_max = 0) / count(*) AS share_without_peak"),
+            F.expr("avg(int(freq_ppm_max = 0)) AS share_without_peak"),
         )
+        .where("n_rows > 0 OR scope = 'total'")
         .selectExpr("scope", "* EXCEPT (scope)")
     )

@@ -1,7 +1,9 @@
 -- uses: feed_status national_stops aggregate_matches download_feeds
 SELECT coalesce(result, 'total') AS result, count(*) AS n_feeds,
-       sum((SELECT count(*) FROM station_routes r WHERE r.dataset_id = s.dataset_id))::BIGINT AS n_station_routes,
-       sum((SELECT count(*) FROM national_stops n WHERE n.dataset_id = s.dataset_id))::BIGINT AS n_national_rows,
+       coalesce(sum((SELECT count(*) FROM station_routes r WHERE r.dataset_id = s.dataset_id)), 0)::BIGINT
+           AS n_station_routes,
+       coalesce(sum((SELECT count(*) FROM national_stops n WHERE n.dataset_id = s.dataset_id)), 0)::BIGINT
+           AS n_national_rows,
        count(*) FILTER (dataset_id IN (SELECT resources_id::VARCHAR FROM aggregate_matches
                                        WHERE agregat_resources_id IS NOT NULL)) AS n_matched,
        count(*) FILTER (dataset_id IN (SELECT resources_id::VARCHAR FROM download_feeds

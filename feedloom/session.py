@@ -6,7 +6,6 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Runtime settings that the plans are designed for. None of them changes a result.
 TUNING = {
@@ -59,7 +58,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows over the whole cluster, when their size says nothing about the work that each one causes."""
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, F.xxhash64(*keys))
+    return rows.repartition(tasks, *keys)
 
 
 def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -56,7 +56,7 @@ def test_radius_is_true_everywhere_also_in_sliced_cubes(spark):
     centres = [(48.8, 2.3), (0, 180), (90, 0), (-89.995, 40), (78, -179.99), (0, 0)]
     positions = [point for centre in centres for point in scattered(chance, 60, centre, 0.008)]
     points = numbered(spark, positions)
-    with mock.patch.object(spatial, "TARGETS_PER_SLICE", 4):
+    with mock.patch.object(spatial, "ROWS_PER_SLICE", 4):
         found = spatial.within_radius(points, spatial.as_targets(points), 300).select("node", "to_node", "metres")
     pairs = [(a, b, metres(here, there)) for (a, here), (b, there) in product(enumerate(positions), repeat=2)]
     assert_rows(found, [pair for pair in pairs if pair[2] <= 300])
