@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,7 +15,7 @@ from feedloom.plans.daily import backfill, close_run, gather_inputs, run_daily
 from feedloom.plans.editions import FeedStore
 from feedloom.plans.legacy import run_legacy
 from feedloom.plans.report import run_network_report
-from feedloom.plans.resume import resume_run
+from feedloom.plans.resume import consolidate_finished, resume_run
 from feedloom.queries.directory import TOPICS, all_queries, queries_of
 from feedloom.schemas import STORED_SCHEMAS
 from feedloom.session import build_session
@@ -55,6 +56,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.resumable:
         gather_inputs(folder, options.date, **inputs)
         resume_run(folder, options.date)
+        consolidate_finished(folder, options.date)
         close_run(folder, options.date)
     else:
         (run_legacy if options.legacy else run_daily)(folder, options.date, **inputs)
@@ -174,6 +176,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return list_queries()
     if options.action is stream and options.job == "frequency" and not options.tables:
         parser.error("the frequency job needs --tables")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("feedloom").setLevel(logging.INFO)
     try:
         options.action(build_session(options.master), options)
     except FileNotFoundError as error:

@@ -38,6 +38,9 @@ def predict_route_mode(hops: DataFrame, modes: DataFrame) -> DataFrame:
         return routes.select(*known, F.get(labels, 0).alias("predicted_mode"))
 
     training = routes.withColumn("label", F.array_position(labels, taught) - 1).where("label IS NOT NULL")
+    # A forest of exactly two classes keeps the session in its summary, and then cannot be sent to executors.
+    n_classes = max(len(seen["modes"]), 3)
+    training = training.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
     learner = RandomForestClassifier(seed=SEED, numTrees=20, maxDepth=7, maxBins=64)
     forest = fit(learner, in_stable_order(training, ROUTE, seen["n"]), FEATURES)
     return forest.transform(routes).select(*known, F.get(labels, F.expr("int(prediction)")).alias("predicted_mode"))

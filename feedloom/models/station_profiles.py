@@ -53,7 +53,8 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = 5) -> StationTypes:
     assigned, n_stations = materialize_counted(profiles, "profiles")
     if n_stations:
         vectors = assigned.withColumn("features", array_to_vector("profile"))
-        k_means = KMeans(k=n_clusters, seed=SEED, maxIter=100, tol=1e-3, predictionCol="cluster")
+        # The block solver fails when the seeding finds fewer centres than asked for.
+        k_means = KMeans(k=n_clusters, seed=SEED, maxIter=100, tol=1e-3, solver="row", predictionCol="cluster")
         model = k_means.fit(in_stable_order(vectors, STATION, n_stations))
         assigned = materialize(model.transform(vectors).drop("features"), "assigned")
     else:

@@ -1,7 +1,8 @@
 """Calls of running trips at known stops, and how often they come in the morning peak.
 
 ``stop_times`` dwarfs every other table. It is read once, carries nothing but ids and codes, and is reduced to
-counts before any name, position or agency is attached.
+counts before any name, position or agency is attached. Repeats are removed right after the join with trips, in
+its partitions; if one trip is hot, adaptive execution splits it (see ``feedloom.session.TUNING``).
 """
 
 from collections.abc import Sequence

@@ -1,6 +1,5 @@
 """From archives to validated tables."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -84,9 +83,9 @@ class Unpacked:
         return FeedTables.build(stored)
 
 
-def _scan_accepted(archives: DataFrame, tables: Collection[str]) -> DataFrame:
-    """``scan_archives`` without the blocks of rejected archives, each block with its file's ``column_names``."""
-    scanned = scan_archives(archives, tables).withColumn("result", schema_result())
+def _validated(scanned: DataFrame) -> DataFrame:
+    """A scan without the blocks of rejected archives, each block with its file's ``column_names``."""
+    scanned = scanned.withColumn("result", schema_result())
     is_inventory = F.isnull("table_name")
     return scanned.where(is_inventory | (F.col("result") == ACCEPTED)).withColumns(
         {
@@ -99,14 +98,14 @@ def _scan_accepted(archives: DataFrame, tables: Collection[str]) -> DataFrame:
 
 def read_one_table(archives: DataFrame, name: str) -> DataFrame:
     """One table of the accepted archives, as a plain plan without any scratch table."""
-    return parse_records(_scan_accepted(archives, [name]), FEED_COLUMNS[name])
+    return parse_records(_validated(scan_archives(archives, [name])), FEED_COLUMNS[name])
 
 
-def unpack(archives: DataFrame) -> Unpacked:
+def unpack(archives: DataFrame, retry_unquoted: bool = False) -> Unpacked:
     """Inflate and validate archives, now, into a scratch table.
 
     A zip cannot be split, but that table can: however large one feed is, its records are parsed by many tasks.
     """
-    scanned = _scan_accepted(archives, FEED_TABLES)
+    scanned = _validated(scan_archives(archives, FEED_TABLES, retry_unquoted=retry_unquoted))
     staged = materialize_split(scanned, "unpacked", "table_name", [_INVENTORY, *FEED_TABLES])
     return Unpacked(inventory=staged.pop(_INVENTORY).drop(*BLOCK_COLUMNS, "column_names"), blocks=staged)

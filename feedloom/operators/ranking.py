@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.sources.scratch import materialize
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each group in the given order. Nulls group together.
@@ -16,6 +18,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add ``name``: each row's place in its group, from 1, without bringing any group into one task.
+
+    A global sort cuts large groups into consecutive ranges. Rows are numbered within their range, after the
+    rows of the ranges before it. The cuts come from a sample, so the ranges are saved before they are used.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, "ranges")
+    through = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range"))
+    sizes = ranged.groupBy(*keys, "_range").count()
+    offsets = sizes.select(*keys, "_range", (through - F.col("count")).alias("_start"))
+    place = F.col("_start") + F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
+    return ranged.join(offsets, [*keys, "_range"]).select(*rows.columns, place.cast("int").alias(name))
+
+
 def with_rank(rows: DataFrame, keys: Sequence[str], count: str, name: str) -> DataFrame:
     """Add ``name``: one plus the number of rows of the group with a higher ``count``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.times import weekday_name
 from feedloom.operators.calls import at_stations, by_platform, run_calls, running_trips
 from feedloom.operators.catalog import by_feed
-from feedloom.operators.ranking import with_rank
+from feedloom.operators.ranking import with_rank, with_row_number
 from feedloom.operators.services import mask_columns, runs_on, service_masks
 from feedloom.operators.timetable import in_run_order, with_next_call
 from feedloom.rules import DEFAULT_RULES, UNKNOWN_MODE, Rules
@@ -128,24 +128,23 @@ def mode_reach(calls: DataFrame, modes: DataFrame, precision: int = 15) -> DataF
 def station_service_levels(timetable: DataFrame, modes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per station: calls, lines, best mode, span of service, and its rank by calls within its feed."""
     best_first = F.lit([*rules.mode_codes, UNKNOWN_MODE])
-    per_route = timetable.groupBy(STATION_ROUTE).agg(
+    per_hour = timetable.groupBy(*STATION_ROUTE, F.expr("seconds div 3600 AS hour")).agg(
         F.count("*").alias("n_calls"),
         F.count_if(F.col("seconds").between(*rules.peak_seconds)).alias("n_peak_calls"),
         F.expr("min(seconds) AS first_seconds"),
         F.expr("max(seconds) AS last_seconds"),
-        F.expr("collect_set(seconds div 3600) AS hours"),
     )
     levels = (
-        per_route.join(modes, ROUTE)
+        per_hour.join(modes, ROUTE)
         .groupBy(STATION)
         .agg(
             F.expr("sum(n_calls) AS n_calls"),
             F.expr("sum(n_peak_calls) AS n_peak_calls"),
-            F.expr("count(*) AS n_routes"),
+            F.expr("count(DISTINCT route_id) AS n_routes"),
             F.min_by("mode", F.array_position(best_first, F.col("mode"))).alias("best_mode"),
             F.expr("min(first_seconds) AS first_seconds"),
             F.expr("max(last_seconds) AS last_seconds"),
-            F.expr("size(array_distinct(flatten(collect_set(hours)))) AS n_hours"),
+            F.expr("size(collect_set(hour)) AS n_hours"),  # A time has at most three hour digits.
         )
     )
     return with_rank(materialize(levels, "service-levels"), [FEED], "n_calls", "rank_in_feed")
@@ -177,14 +176,10 @@ def trip_patterns(timetable: DataFrame) -> DataFrame:
         .groupBy(*ROUTE, "stations")
         .agg(F.expr("count(*) AS n_trips"), F.expr("min(trip_id) AS first_trip_id"))
     )
-    of_route = Window.partitionBy(ROUTE)
-    return patterns.select(
-        *ROUTE,
-        F.row_number().over(of_route.orderBy(F.desc("n_trips"), "first_trip_id")).alias("pattern_no"),
-        "stations",
-        "n_trips",
-        (F.col("n_trips") / F.sum("n_trips").over(of_route)).alias("share"),
-        "first_trip_id",
+    numbered = with_row_number(patterns, ROUTE, [F.desc("n_trips"), "first_trip_id"], "pattern_no")
+    totals = numbered.groupBy(ROUTE).agg(F.expr("sum(n_trips) AS n_all"))
+    return numbered.join(totals, ROUTE).selectExpr(
+        *ROUTE, "pattern_no", "stations", "n_trips", "n_trips / n_all AS share", "first_trip_id"
     )
 
 

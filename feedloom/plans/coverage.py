@@ -89,5 +89,5 @@ def run_coverage_audit(
     missing = missing_authorities(listings.join(regions, "dataset"), registry, excluded_sirens)
     saved = folder.write_csv(outputs.MISSING_AUTHORITIES_CSV, run_date, missing.withColumnRenamed("region", "région"))
     saved = saved.withColumnRenamed("région", "region")
-    folder.write(outputs.MISSING_BY_REGION, run_date, missing_by_region(saved))
+    folder.report(outputs.MISSING_BY_REGION, run_date, missing_by_region(saved))
     return saved

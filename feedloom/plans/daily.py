@@ -22,6 +22,7 @@ from feedloom.rules import DEFAULT_RULES, Rules
 from feedloom.schemas import FEED, FeedTables
 from feedloom.session import together
 from feedloom.sources.folder import DataFolder
+from feedloom.sources.scratch import scratch_scope
 from feedloom.sources.transports import Transport
 
 
@@ -76,7 +77,7 @@ def close_run(folder: DataFolder, run_date: date) -> DataFrame:
         downloads=folder.read_if_saved(outputs.DOWNLOAD_STATUS, run_date),
     )
     counts = folder.write(outputs.FEED_COUNTS, run_date, counts)
-    return folder.write(outputs.RUN_SUMMARY, run_date, run_summary(counts))
+    return folder.report(outputs.RUN_SUMMARY, run_date, run_summary(counts))
 
 
 def gather_inputs(
@@ -113,8 +114,9 @@ def run_daily(
     The feeds are whatever lies in the date's folder after ``gather_inputs``, so the run goes on without a
     catalogue and includes archives placed by hand. A faulty feed gets a status and stops nothing.
     """
-    gather_inputs(folder, run_date, catalog_docs, transport, received, redownload)
-    national = save_feed_outputs(folder, run_date, unpack_landed(folder, run_date), rules)
+    with scratch_scope(folder.spark):
+        gather_inputs(folder, run_date, catalog_docs, transport, received, redownload)
+        national = save_feed_outputs(folder, run_date, unpack_landed(folder, run_date), rules)
     close_run(folder, run_date)
     return national
 
@@ -131,7 +133,8 @@ def backfill(
 
     def rebuild(day: date) -> None:
         own = last_tries(archives.where(F.col("date_extraction") == day)).select(FEED, "content")
-        save_national_table(folder, day, process_archives(unpack(own), day, rules), rules)
+        with scratch_scope(folder.spark):
+            save_national_table(folder, day, process_archives(unpack(own), day, rules), rules)
 
     together(folder.spark, *(partial(rebuild, day) for day in sorted(set(dates))))
     return folder.read_all(outputs.NATIONAL_STOPS, SCHEMA)

@@ -45,7 +45,7 @@ def download_feeds(
         .selectExpr("resources_id", "slug", "source IS NOT NULL AS downloaded", "source", "destfile", "n_bytes")
     )
     status = folder.write(outputs.DOWNLOAD_STATUS, run_date, status)
-    folder.write(outputs.FAILED_DOWNLOADS, run_date, status.where("NOT downloaded").select("resources_id", "slug"))
+    folder.report(outputs.FAILED_DOWNLOADS, run_date, status.where("NOT downloaded").select("resources_id", "slug"))
     return status
 
 

@@ -18,7 +18,7 @@ from feedloom.schemas import FEED, STORED_SCHEMAS, FeedTables
 from feedloom.session import together
 from feedloom.sources.batch_log import BatchLog
 from feedloom.sources.folder import DataFolder
-from feedloom.sources.scratch import materialize, materialize_counted
+from feedloom.sources.scratch import materialize, materialize_counted, scratch_scope
 
 # An archive is newer than another by its date, then by its arrival. Late arrivals of old dates stay old.
 AGE = ["date_extraction", "archive_id"]
@@ -88,6 +88,10 @@ class FeedStore:
 
     def merge(self, archives: DataFrame) -> None:
         """Check the archives not seen before, and serve those that are their feed's newest valid one."""
+        with scratch_scope(self.log.spark):
+            self._merge(archives)
+
+    def _merge(self, archives: DataFrame) -> None:
         known = self._rows("checked").drop("batch")
         unseen = archives.join(known, "archive_id", "left_anti")
         checked, n_unseen = materialize_counted(check_archives(unseen), "checked")
@@ -104,6 +108,14 @@ class FeedStore:
         self.log.stage_all({**unpacked.feeds().by_name(), "editions": editions, "checked": checked}, batch)
         self.log.commit(batch)
 
+    def compact(self) -> None:
+        """Restate what is served as one batch, so that readers no longer scan superseded editions."""
+        batch = self.log.next_batch()
+        checked = self._rows("checked").drop("batch")
+        records = {"editions": self._editions(), "checked": checked, "status": self.status()}
+        self.log.stage_all({**self.feeds().by_name(), **records}, batch)
+        self.log.commit(batch, restates=True)
+
     def feeds(self) -> FeedTables:
         """The served edition of every feed."""
         replaced = self._rows("editions").where("batch > 0").groupBy(F.col(FEED).alias("replaced_feed"))
@@ -121,10 +133,12 @@ class FeedStore:
 
     def contents(self) -> DataFrame:
         """The rows served per feed and table, with the archive they come from and what it did to the feed."""
-        editions = self.log.latest("editions", [FEED], _SCHEMAS["editions"])
-        sizes = table_sizes(self.feeds()).join(editions, FEED, "left").fillna({"action": "kept"})
+        sizes = table_sizes(self.feeds()).join(self._editions(), FEED, "left").fillna({"action": "kept"})
         return sizes.select(FEED, "table_name", "action", "archive_id", "n_rows")
 
+    def _editions(self) -> DataFrame:
+        return self.log.latest("editions", [FEED], _SCHEMAS["editions"])
+
     def _rows(self, table: str) -> DataFrame:
         return self.log.rows(table, _SCHEMAS[table])
 

@@ -26,9 +26,9 @@ WIDEST_TABLE = 200
 SHARED_FOLDER = "small-feeds"
 
 
-def unpack_landed(folder: DataFolder, run_date: date) -> Unpacked:
+def unpack_landed(folder: DataFolder, run_date: date, retry_unquoted: bool = False) -> Unpacked:
     """Open and validate whatever has landed for the date."""
-    return unpack(discover_archives(folder, run_date).select(FEED, "path"))
+    return unpack(discover_archives(folder, run_date).select(FEED, "path"), retry_unquoted)
 
 
 def save_raw_tables(folder: DataFolder, run_date: date, unpacked: Unpacked) -> DataFrame:

@@ -4,6 +4,7 @@ Compared with the current job:
 
 - an added service runs even if it is also removed, and any other exception cancels a scheduled one;
 - calendar bounds must be real dates, and a column ``exception_date`` stands for ``exception_type``;
+- a file with an unclosed quote is read without quoting, and bytes that are not UTF-8 are dropped;
 - an empty value is missing whether it is quoted or not, and ``shape_id`` gets the feed's prefix too;
 - modes compete for a line name within an agency rather than within a feed;
 - of a line's routes at a station, the one with the lowest id stays, not the most frequent;
@@ -28,11 +29,14 @@ from feedloom.plans import outputs
 from feedloom.plans.daily import close_run, gather_inputs, save_feed_outputs
 from feedloom.plans.ingest import unpack_landed
 from feedloom.plans.report import run_wide_report
-from feedloom.rules import PLATFORM_WORDS, NameRules, Rules
+from feedloom.rules import NameRules, Rules
 from feedloom.schemas import EXTRA, FEED_COLUMNS
 from feedloom.sources.folder import DataFolder
 from feedloom.sources.transports import Transport
 
+# Words for parts of a station, left out of reduced names along with the Snowball list.
+PLATFORM_WORDS = ["arrivee", "depart", "hall", "rer", "terminus"]
+
 # Latin letters that have no accent to remove, and their usual spelling in ASCII.
 ASCII_SPELLINGS = {"æ": "ae", "ð": "d", "đ": "d", "ł": "l", "ø": "o", "œ": "oe", "ß": "ss", "þ": "th"}
 
@@ -59,7 +63,8 @@ class LegacyUnpacked(Unpacked):
 
     def table(self, name: str, *also: str) -> DataFrame:
         rows = super().table(name, *also)
-        rows = rows.withColumns({column: non_empty(column) for column in FEED_COLUMNS[name]})
+        bad_byte = F.lit("\N{REPLACEMENT CHARACTER}")
+        rows = rows.withColumns({column: non_empty(F.replace(column, bad_byte)) for column in FEED_COLUMNS[name]})
         if name == "calendar":
             bounds = [F.col("start_date"), F.col("end_date")]
             real = [F.when(parse_date_key(bound).isNotNull(), bound) for bound in bounds]
@@ -103,7 +108,7 @@ def run_legacy(
     """Like ``run_daily``, whose tables it replaces, plus the wide report and the table in its legacy layout."""
     rules = legacy_rules()
     gather_inputs(folder, run_date, catalog_docs, transport, received, redownload)
-    unpacked = unpack_landed(folder, run_date)
+    unpacked = unpack_landed(folder, run_date, retry_unquoted=True)
     national = save_feed_outputs(folder, run_date, LegacyUnpacked(unpacked.inventory, unpacked.blocks), rules)
     if catalog_docs is not None:
         run_wide_report(folder, run_date, catalog_docs)

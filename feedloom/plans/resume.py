@@ -16,13 +16,14 @@ from feedloom.operators.service_day import FeedResults
 from feedloom.operators.summary import network_summary
 from feedloom.plans import outputs
 from feedloom.plans.daily import process_archives, save_national_table
+from feedloom.plans.ingest import save_consolidated
 from feedloom.rules import DEFAULT_RULES, Rules
 from feedloom.schemas import FEED, FEED_TABLES
 from feedloom.session import spread, together
 from feedloom.sources.batch_log import BatchLog
 from feedloom.sources.folder import DataFolder
 from feedloom.sources.landing import discover_archives
-from feedloom.sources.scratch import materialize_measured
+from feedloom.sources.scratch import materialize_measured, scratch_scope
 
 # Zipped bytes per batch: the most work that a stop can lose.
 BATCH_BYTES = 200 << 30
@@ -69,7 +70,8 @@ def resume_run(
         n_batches = max(1, min(size["n_feeds"], math.ceil((size["n_bytes"] or 0) / batch_bytes)))
         for batch in range(n_batches):
             share = pending.where(F.pmod(F.xxhash64(FEED), F.lit(n_batches)) == batch)
-            finish_feeds(log, spread(share.select(FEED, "path"), FEED), run_date, rules)
+            with scratch_scope(folder.spark):
+                finish_feeds(log, spread(share.select(FEED, "path"), FEED), run_date, rules)
 
     status, station_routes = log.rows(outputs.FEED_STATUS), log.rows(outputs.STATION_ROUTES)
     results = FeedResults(status.drop("batch"), station_routes.drop("batch"))
@@ -89,3 +91,10 @@ def resume_run(
         .withColumn("reused", F.col("batch") < first_new_batch)
         .drop("batch")
     )
+
+
+def consolidate_finished(folder: DataFolder, run_date: date) -> dict[str, DataFrame]:
+    """Merge the raw tables that ``resume_run`` saved into national ones, and return those by name."""
+    log = progress_log(folder, run_date)
+    headers = log.rows(outputs.RAW_HEADERS)
+    return save_consolidated(folder, run_date, lambda name: log.rows(f"{outputs.RAW}/{name}"), headers)

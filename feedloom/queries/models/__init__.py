@@ -16,7 +16,7 @@ def predict_route_mode(
     """A mode for every running route, learnt from how routes run, for those whose type code is unknown."""
     day = stored_day(spark, tables_dir, run_date)
     predictions = route_mode.predict_route_mode(day.hops(), day.modes)
-    data_folder(spark, data_dir).write(outputs.ROUTE_MODE_SCORES, run_date, route_mode.held_out_scores(predictions))
+    data_folder(spark, data_dir).report(outputs.ROUTE_MODE_SCORES, run_date, route_mode.held_out_scores(predictions))
     return predictions
 
 
@@ -26,7 +26,7 @@ def predict_hop_seconds(
     """A running time for every hop between located stations, for those whose timetable gives none."""
     day = stored_day(spark, tables_dir, run_date)
     predictions = hop_seconds.predict_hop_seconds(day.hops(), day.modes)
-    data_folder(spark, data_dir).write(outputs.HOP_SECONDS_SCORES, run_date, hop_seconds.held_out_scores(predictions))
+    data_folder(spark, data_dir).report(outputs.HOP_SECONDS_SCORES, run_date, hop_seconds.held_out_scores(predictions))
     return predictions.drop("baseline_seconds")
 
 
@@ -37,7 +37,8 @@ def predict_school_feeds(
     features = school_feeds.feed_features(stored_day(spark, tables_dir, run_date))
     tags = by_feed(stored_catalog(spark, tables_dir, run_date), "is_scolaire")
     predictions = school_feeds.predict_school_feeds(features, tags)
-    data_folder(spark, data_dir).write(outputs.SCHOOL_FEED_SCORES, run_date, school_feeds.held_out_scores(predictions))
+    scores = school_feeds.held_out_scores(predictions)
+    data_folder(spark, data_dir).report(outputs.SCHOOL_FEED_SCORES, run_date, scores)
     return predictions
 
 
@@ -47,5 +48,5 @@ def station_profile_clusters(
     """Stations in five types by the shape of their service over the day."""
     profiles = station_profiles.station_profiles(stored_day(spark, tables_dir, run_date).calls)
     types = station_profiles.cluster_profiles(profiles)
-    data_folder(spark, data_dir).write(outputs.STATION_TYPE_CENTRES, run_date, types.centres)
+    data_folder(spark, data_dir).report(outputs.STATION_TYPE_CENTRES, run_date, types.centres)
     return types.stations

@@ -22,14 +22,11 @@ MODE_CODES = {
 MODE_PRIORITY = {"train": 1, "métro": 2, "tramway": 3, "bus": 4, "bus TAD": 4}
 LAST_PRIORITY = 999
 
-# French function words left out of reduced stop names. "est" is not one: in a stop name it means east.
-FUNCTION_WORDS = (
-    "au aux ce dans de des du elle elles en et il ils je la le les mon ne nous ou par pas plus pour que qui "
-    "sa se ses son sous sur ton tu un une vous"
-).split()
-
-# Words that name a part of a station rather than the place, also left out of reduced stop names.
-PLATFORM_WORDS = "arrivee depart hall rer terminus".split()
+# Words left out of reduced stop names. "est" is not one of them: in a stop name it means east.
+STOPWORDS = tuple(
+    "arrivee au aux ce dans de depart des du elle elles en et hall il ils je la le les mon ne nous ou par pas "
+    "plus pour que qui rer sa se ses son sous sur terminus ton tu un une vous".split()
+)
 
 # Whole words shortened in reduced stop names.
 ABBREVIATIONS = {
@@ -67,7 +64,7 @@ EXCLUDED_SIRENS = tuple(
 class NameRules:
     """How stop names are reduced for matching and cased for display."""
 
-    stopwords: tuple[str, ...] = (*FUNCTION_WORDS, *PLATFORM_WORDS)
+    stopwords: tuple[str, ...] = STOPWORDS
     abbreviations: Mapping[str, str] = field(default_factory=ABBREVIATIONS.copy)
     #: Letters to spell out, such as "œ" as "oe". Accents are always removed.
     spellings: Mapping[str, str] = field(default_factory=dict)

@@ -20,15 +20,20 @@ BLOCK_COLUMNS = ["table_name", "n_rows", "first_line", "records"]
 
 
 def scan_archives(
-    archives: DataFrame, tables: Collection[str] = (), wanted: Collection[str] | None = tuple(FEED_TABLES)
+    archives: DataFrame,
+    tables: Collection[str] = (),
+    wanted: Collection[str] | None = tuple(FEED_TABLES),
+    retry_unquoted: bool = False,
 ) -> DataFrame:
     """Open each archive, given as ``content`` or ``path``; its other columns are kept.
 
     Each gives one inventory row, with a null ``table_name``: either an ``error``, or its ``members`` named
     ``<wanted>.txt`` (any name if ``wanted`` is None) and the ``headers`` of the readable ones. The files of
-    ``tables`` also give blocks: ``records``, from number ``first_line`` of the file's ``n_rows``.
+    ``tables`` also give blocks: ``records``, from number ``first_line`` of the file's ``n_rows``. With
+    ``retry_unquoted``, a file with an unclosed quote is read as if it had no quotes at all.
     """
-    return flat_map_rows(archives, unzip.unpack, _SCAN_COLUMNS, PAYLOAD_COLUMNS, wanted=wanted, tables=tables)
+    options = {"wanted": wanted, "tables": tables, "retry_unquoted": retry_unquoted}
+    return flat_map_rows(archives, unzip.unpack, _SCAN_COLUMNS, PAYLOAD_COLUMNS, **options)
 
 
 def parse_records(blocks: DataFrame, columns: Sequence[str], also: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,9 @@
 """Folder metadata through Hadoop, so that a path means the same here as in ``spark.read``."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -31,13 +35,31 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hadoop_path, False).close()
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends."""
+def _make_new_folder(spark: SparkSession, path: str):
     fs, hadoop_path = _locate(spark, path)
     if fs.exists(hadoop_path):
         raise FileExistsError(path)
     fs.mkdirs(hadoop_path)
-    fs.deleteOnExit(hadoop_path)
+    return fs, hadoop_path
+
+
+def make_application_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new folder under ``parent``, to be removed when the application ends, and return its path."""
+    path = qualify(spark, f"{parent}/feedloom-{uuid.uuid4().hex}")
+    fs, made = _make_new_folder(spark, path)
+    fs.deleteOnExit(made)
+    return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under ``parent``, removed at the end of the block."""
+    path = f"{parent}/job-{uuid.uuid4().hex}"
+    fs, made = _make_new_folder(spark, path)
+    try:
+        yield path
+    finally:
+        fs.delete(made, True)
 
 
 def move(spark: SparkSession, path: str, destination: str) -> None:

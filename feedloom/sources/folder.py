@@ -7,6 +7,7 @@
     <root>/raw/<table>/run_date=<date>/feed=<id>/  raw rows, by feed
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -16,6 +17,10 @@ from pyspark.sql.types import StructType
 from feedloom.sources import filesystem
 from feedloom.sources.csv_files import export_csv
 
+log = logging.getLogger(__name__)
+
+LOGGED_ROWS = 20
+
 
 class DataFolder:
     """Dated snapshots under one root. Writing a date replaces that date and touches no other.
@@ -46,11 +51,20 @@ class DataFolder:
         # Static overwriting also clears the subfolders that the new rows no longer have.
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(self.path(table, run_date))
+        log.info("Saved %s", self.path(table, run_date))
         return self.read(table, run_date, rows.schema)
 
+    def report(self, table: str, run_date: date, rows: DataFrame) -> DataFrame:
+        """``write`` a table that whoever runs the job should see, and log its first rows."""
+        saved = self.write(table, run_date, rows)
+        if log.isEnabledFor(logging.INFO):
+            for row in saved.take(LOGGED_ROWS):
+                log.info("%s: %s", table, row.asDict())
+        return saved
+
     def write_csv(self, table: str, run_date: date, rows: DataFrame) -> DataFrame:
         """Save one date of a table as CSV, nested columns as text, and return it as read back."""
-        return export_csv(rows, self.path(table, run_date))
+        return export_csv(rows, self.path(table, run_date), mode="overwrite")
 
     def read(self, table: str, run_date: date, schema: StructType | str | None = None) -> DataFrame:
         """One date of a table."""

@@ -7,7 +7,9 @@ its true size. Each application works in a subfolder of its own making, which go
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +20,10 @@ from feedloom.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Small row groups, so that what one task wrote can be read by many.
+ROW_GROUP_BYTES = 8 << 20
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _folders: dict[tuple[str, str], str] = {}
 _folders_lock = threading.Lock()
 
@@ -34,24 +40,42 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in this application's scratch folder that nothing has used yet."""
+def _scratch_folder(spark: SparkSession) -> str:
+    if folder := _scope.get():
+        return folder
     with _folders_lock:
         shared = shared_folder(spark)
         key = (spark.sparkContext.applicationId, shared)
         if key not in _folders:
-            folder = filesystem.qualify(spark, f"{shared}/feedloom-{uuid.uuid4().hex}")
-            filesystem.make_transient_folder(spark, folder)
-            _folders[key] = folder
-    return f"{_folders[key]}/{label}-{uuid.uuid4().hex}"
+            _folders[key] = filesystem.make_application_folder(spark, shared)
+        return _folders[key]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path in this application's scratch folder that nothing has used yet."""
+    return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made in a block at its end. For work whose results are saved elsewhere."""
+    with filesystem.temporary_folder(spark, _scratch_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+def _write(rows: DataFrame, label: str, partition_by: Sequence[str]) -> str:
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(*partition_by).parquet(path)
+    return path
 
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that table."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(_write(rows, label, partition_by))
 
 
 def materialize_all(**tables: DataFrame) -> list[DataFrame]:
@@ -62,12 +86,13 @@ def materialize_all(**tables: DataFrame) -> list[DataFrame]:
 
 def materialize_split(rows: DataFrame, label: str, column: str, values: Sequence[str]) -> dict[str, DataFrame]:
     """Compute ``rows`` once, into one scratch table per value of ``column``, each with its own true size."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.partitionBy(column).parquet(path)
-    written = set(filesystem.child_names(spark, path))
-    reader = spark.read.schema(rows.drop(column).schema)
-    return {value: reader.parquet(*(f"{path}/{name}" for name in written & {f"{column}={value}"})) for value in values}
+    path = _write(rows, label, [column])
+    reader = rows.sparkSession.read.schema(rows.drop(column).schema)
+
+    def table(folder: str) -> DataFrame:
+        return reader.parquet(folder) if filesystem.exists(rows.sparkSession, folder) else reader.parquet()
+
+    return {value: table(f"{path}/{column}={value}") for value in values}
 
 
 def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:

@@ -10,7 +10,7 @@ import re
 import unicodedata
 import zipfile
 from collections.abc import Collection, Iterator
-from itertools import chain, count, islice
+from itertools import chain, islice
 from typing import BinaryIO
 
 from feedloom.sources.transfer import ReadFailure, open_payload
@@ -28,78 +28,85 @@ FIELD = r'(?:"[^"]*+")*+(?!")[^,\r\n]*+'
 _RECORD_OR_REST = re.compile(rf"({FIELD}(?:,{FIELD})*+)[\r\n]+|(.+)", re.DOTALL)
 
 
-class UnreadableMember(Exception):
-    """The member is intact but is no CSV table."""
+class UnclosedQuote(Exception):
+    """A CSV file ends inside a quoted field."""
 
 
 def clean_header(name: str) -> str:
     """A column name in unaccented snake case: " Libellé (fr)" gives "libelle_fr"."""
-    plain = "".join(char for char in unicodedata.normalize("NFKD", name) if not unicodedata.combining(char))
-    return "_".join(re.findall("[a-z0-9]+", plain.lower())) or "col"
+    letters = [char for char in unicodedata.normalize("NFKD", name) if unicodedata.category(char)[0] != "M"]
+    return "_".join(re.findall("[a-z0-9]+", "".join(letters).lower())) or "col"
 
 
-def _cut(text: str) -> tuple[list[str], str]:
+def _cut(text: str, quoting: bool) -> tuple[list[str], str]:
     """The whole, non-empty records at the start of ``text``, and what is left."""
-    if '"' in text:
+    if quoting and '"' in text:
         found = _RECORD_OR_REST.findall(text)
         return [record for record, _ in found if record], found[-1][1]
-    *lines, rest = text.replace("\r", "\n").split("\n")
+    *lines, rest = text.replace('"', "").replace("\r", "\n").split("\n")
     return list(filter(None, lines)), rest
 
 
-def read_records(stream: BinaryIO, digest=None) -> Iterator[list[str]]:
+def read_records(stream: BinaryIO, quoting: bool = True, digest=None) -> Iterator[list[str]]:
     """Lists of a CSV file's records, header first. Bytes that are not UTF-8 become U+FFFD."""
     decoder = codecs.getincrementaldecoder("utf-8-sig")("replace")
     rest = ""
     while len(rest) < LONGEST_RECORD and (data := stream.read(max(READ_BYTES, len(rest)))):
         if digest:
             digest.update(data)
-        records, rest = _cut(rest + decoder.decode(data))
+        records, rest = _cut(rest + decoder.decode(data), quoting)
         yield records
-    records, rest = _cut(rest + decoder.decode(b"", final=True) + "\n")
+    records, rest = _cut(rest + decoder.decode(b"", final=True) + "\n", quoting)
     if rest or stream.read(1):
-        raise UnreadableMember("unclosed quote")
+        raise UnclosedQuote
     yield records
 
 
-def _describe(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> dict:
+def _describe(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, quoting: bool) -> dict:
     """Read a member to its end, which verifies its checksum, and say what it holds."""
     digest, header, n_records = hashlib.sha256(), None, 0
-    try:
-        with archive.open(entry) as stream:
-            for records in filter(None, read_records(stream, digest)):
-                header = header or records[0]
-                n_records += len(records)
-        if header is None:
-            raise UnreadableMember("no header")
-        names = [clean_header(name) for name in re.findall(f"({FIELD}),", header + ",")]
-        if len(set(names)) < len(names):
-            raise UnreadableMember("repeated column name")
-    except UnreadableMember as fault:
-        return {"error": str(fault)}
-    return {"column_names": names, "n_rows": n_records - 1, "digest": digest.hexdigest(), "error": None}
-
-
-def _take_inventory(archive: zipfile.ZipFile, wanted: Collection[str] | None) -> list[dict]:
-    entries = {}
+    with archive.open(entry) as stream:
+        for records in filter(None, read_records(stream, quoting, digest)):
+            header = header or records[0]
+            n_records += len(records)
+    if header is None:
+        return {"error": "no header"}
+    names = [clean_header(name) for name in re.findall(f"({FIELD}),", header + ",")]
+    if len(set(names)) < len(names):
+        return {"error": "repeated column name"}
+    return {"column_names": names, "n_rows": n_records - 1, "digest": digest.hexdigest(), "quoting": quoting}
+
+
+def _take_inventory(archive: zipfile.ZipFile, wanted: Collection[str] | None, retry_unquoted: bool) -> list[dict]:
+    members = {}
     for entry in archive.infolist():
         table, _, extension = entry.filename.rpartition("/")[2].rpartition(".")
-        if extension == "txt" and (wanted is None or TABLE_ALIASES.get(table, table) in wanted):
-            entries.setdefault(table, entry)
-    if not entries:
+        is_wanted = wanted is None or TABLE_ALIASES.get(table, table) in wanted
+        if is_wanted and extension == "txt" and table not in members:
+            try:
+                content = _describe(archive, entry, quoting=True)
+            except UnclosedQuote:
+                content = _describe(archive, entry, quoting=False) if retry_unquoted else {"error": "unclosed quote"}
+            members[table] = {"table_name": table, "member_path": entry.filename, "entry": entry, **content}
+    if not members:
         raise zipfile.BadZipFile("no timetable file")
-    members = {
-        table: {"table_name": table, "member_path": entry.filename, "entry": entry, **_describe(archive, entry)}
-        for table, entry in entries.items()
-    }
-    readable = {table for table, member in members.items() if not member["error"]}
+    readable = {table for table, member in members.items() if "error" not in member}
     for alias in readable & TABLE_ALIASES.keys():
         table = TABLE_ALIASES[alias]
         members[alias] |= {"error": f"ignored for {table}.txt"} if table in readable else {"table_name": table}
     return list(members.values())
 
 
-def unpack(row: dict, wanted: Collection[str] | None, tables: Collection[str]) -> Iterator[dict]:
+def _blocks(archive: zipfile.ZipFile, member: dict) -> Iterator[dict]:
+    with archive.open(member["entry"]) as stream:
+        records = islice(chain.from_iterable(read_records(stream, member["quoting"])), 1, None)
+        for first_line in range(1, member["n_rows"] + 1, RECORDS_PER_BLOCK):
+            yield {"first_line": first_line, "records": list(islice(records, RECORDS_PER_BLOCK))}
+
+
+def unpack(
+    row: dict, wanted: Collection[str] | None, tables: Collection[str], retry_unquoted: bool = False
+) -> Iterator[dict]:
     """An archive's inventory row, then the blocks of those of its readable files that are in ``tables``.
 
     The inventory is complete before the first block leaves, so a file that turns out to be damaged near its
@@ -108,20 +115,16 @@ def unpack(row: dict, wanted: Collection[str] | None, tables: Collection[str]) -
     with open_payload(row) as source:
         try:
             archive = zipfile.ZipFile(source)
-            members = _take_inventory(archive, wanted)
+            members = _take_inventory(archive, wanted, retry_unquoted)
         except (ReadFailure, MemoryError):
             raise
         except Exception as fault:  # Damaged bytes surface as almost any type, depending on the codec.
             yield {"error": f"{type(fault).__name__}: {fault}"}
             return
-        readable = {member["table_name"]: member for member in members if not member["error"]}
-        headers = [(table, member["column_names"]) for table, member in readable.items()]
+        readable = [member for member in members if "error" not in member]
+        headers = [(member["table_name"], member["column_names"]) for member in readable]
         yield {"members": members, "headers": headers}
-        for table in filter(readable.__contains__, tables):
-            origin = {"headers": headers, "table_name": table, "n_rows": readable[table]["n_rows"]}
-            with archive.open(readable[table]["entry"]) as stream:
-                records = islice(chain.from_iterable(read_records(stream)), 1, None)
-                for first_line in count(1, RECORDS_PER_BLOCK):
-                    if not (block := list(islice(records, RECORDS_PER_BLOCK))):
-                        break
-                    yield {**origin, "first_line": first_line, "records": block}
+        for member in readable:
+            if member["table_name"] in tables:
+                origin = {"headers": headers, "table_name": member["table_name"], "n_rows": member["n_rows"]}
+                yield from (origin | block for block in _blocks(archive, member))

@@ -5,6 +5,8 @@ import pytest
 
 from feedloom.session import build_session
 from feedloom.sources.folder import DataFolder
+from tests.dirty_tables import dirty_tables
+from tests.samples import write_tables
 
 
 def pytest_addoption(parser):
@@ -34,6 +36,17 @@ def tables_dir(request, data_root) -> str:
     return str(data_root / request.config.getoption("--tables", "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def dirty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("dirty"), dirty_tables(seed=1))
+
+
+@pytest.fixture(scope="module", params=["stored", "dirty"])
+def each_dir(request, tables_dir, dirty_dir) -> str:
+    """The stored tables, then the small dirty ones."""
+    return tables_dir if request.param == "stored" else dirty_dir
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> DataFolder:
     return DataFolder(spark, str(tmp_path / "data folder"))

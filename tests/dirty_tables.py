@@ -3,9 +3,11 @@
 import random
 
 from feedloom.schemas import FEED_COLUMNS, WEEKDAYS
-from tests.samples import MONDAY, WEDNESDAY, archive_row, document, document_row
+from tests.samples import MONDAY, WEDNESDAY, archive_row, document, document_row, zipped
 
 FEEDS = ["1", "01", "1_2", "2", "3", "4", "5", "6", "7", " é ", ""]
+COPIES = {"2": "8", "3": "9"}
+DAYS = [MONDAY, MONDAY, WEDNESDAY, MONDAY.replace(day=7)]
 IDS = ["a", "2_a", "N:é1", "x:", "", " a", "😀", "Ａ", "b", "c", "d", "e"]
 DATES = ["20260101", "20260531", "20260601", "20260601", "20260607", "20261231", "2026-06-01", "20260231", ""]
 NAMES = ["Gare de l'Est", "GARE EST", "Gare Ouest", "gare oest", "Église", "Cœur 2", " Terminus ", "12", "", "青葉"]
@@ -59,9 +61,43 @@ def _feed_tables(chance: random.Random) -> dict[str, list[dict]]:
             columns = [name for name in standard if chance.random() > (0.3 if name in optional else 0.015)]
             tables["feed_headers"].append({"dataset_id": feed, "table_name": table, "column_names": columns})
             rows = [{"dataset_id": feed, **{name: value(name) for name in columns}} for _ in range(SIZES[table])]
-            for row in rows + chance.sample(rows, 2):
-                tables[table].append({**row, "row_no": len(tables[table])})
-    return tables
+            tables[table] += rows + chance.sample(rows, 2)
+    for rows in tables.values():
+        rows += [row | {"dataset_id": COPIES[row["dataset_id"]]} for row in rows if row["dataset_id"] in COPIES]
+    return {name: [row | {"row_no": no} for no, row in enumerate(rows)] for name, rows in tables.items()}
+
+
+def _csv(chance: random.Random, columns: list[str], rows: list[dict]) -> bytes:
+    def field(value: str | None) -> str:
+        plain = value is None or (value.isalnum() and chance.random() < 0.8)
+        return (value or "") if plain else '"' + value.replace('"', '""') + '"'
+
+    extras = chance.sample(["Libellé (abri)", "", "value", "feed", "dataset_id", "2e"], chance.randrange(3))
+    names = chance.sample(columns, len(columns)) + extras
+    records = [[chance.choice([name, f" {name.upper()}"]) for name in names]]
+    for row in rows:
+        record = [row[name] if name in columns else chance.choice([None, "", 'a "b",\nc']) for name in names]
+        records.append(chance.choice([record[:-1], [*record, "surplus"], *[record] * 20]))
+    text = chance.choice(["\n", "\r\n", "\n\n"]).join(",".join(map(field, record)) for record in records)
+    text += chance.choice(["", '\n"unclosed', *["\n"] * 40])
+    return text.encode(chance.choice(["utf-8", "utf-8", "utf-8-sig", "latin-1"]), "replace")
+
+
+def _archives(chance: random.Random) -> list[dict]:
+    """Other editions of the feeds as zips, some repacked, cut off or delivered again."""
+    tables, archives = _feed_tables(chance), []
+    for feed in FEEDS[1:]:
+        files = {}
+        for header in (header for header in tables["feed_headers"] if header["dataset_id"] == feed):
+            rows = [row for row in tables[header["table_name"]] if row["dataset_id"] == feed]
+            files[f"{header['table_name']}.txt"] = _csv(chance, header["column_names"], rows)
+        repacked = {f"gtfs/{name}".replace("calendar.", "calendars."): files[name] for name in reversed(files)}
+        editions = [zipped(files), zipped(repacked), zipped(files | {"agency.txt": None, "calendar.txt": b""})]
+        for day in [MONDAY, *chance.choices(DAYS, k=3)]:
+            content = chance.choice([*editions * 3, editions[0][:-30], b""])
+            url = chance.choice([None, f"https://example.org/{chance.randrange(4)}"])
+            archives.append(archive_row(len(archives), feed.replace("7", "new"), content, day, url=url))
+    return archives
 
 
 def _document(chance: random.Random) -> dict:
@@ -107,16 +143,12 @@ def dirty_tables(seed: int) -> dict[str, list[dict]]:
     whole = '{"resources": [{"id": 1, "format": "GTFS"}]}'
     broken = ["", "null", f"[{whole}]", whole[:-1], whole + " x", whole.replace('"', "'")]
     bodies = [*broken, *(_document(chance) for _ in range(70))]
-    days = [MONDAY, MONDAY, MONDAY, MONDAY, WEDNESDAY, MONDAY.replace(day=7)]
     return {
         **_feed_tables(chance),
         "catalog_docs": [
-            document_row(no, body, chance.choice(days) if no > 6 else MONDAY) for no, body in enumerate(bodies)
-        ],
-        "feed_archives": [
-            archive_row(no, "1", b"PK\x03\x04"[: no % 5], chance.choice(days), url=f"https://example.org/{no % 4}")
-            for no in range(12)
+            document_row(no, body, chance.choice(DAYS) if no > 6 else MONDAY) for no, body in enumerate(bodies)
         ],
+        "feed_archives": _archives(chance),
         "authorities": [
             {"siren": siren, "aom_name": name, "region_name": chance.choice(["Nord", "", None]), "region_code": code}
             for siren in ["001", "002", "002", "200052264", "", None]

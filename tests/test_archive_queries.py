@@ -16,8 +16,8 @@ from tests.samples import MONDAY, write_tables
 
 
 @pytest.fixture(scope="module")
-def archives(tables_dir):
-    return read_archives(tables_dir)
+def archives(each_dir):
+    return read_archives(each_dir)
 
 
 @pytest.fixture(scope="module")
@@ -31,12 +31,12 @@ def accepted(landed):
 
 
 @pytest.fixture(scope="module")
-def upserted(tables_dir, archives):
+def upserted(each_dir, archives):
     """The stored tables after each feed's newest accepted archive has replaced it."""
     updates = newest(archives, result="accepted")
     tables = as_tables(updates)
     for name in [*FEED_TABLES, "feed_headers"]:
-        stored = pq.read_table(f"{tables_dir}/{name}.parquet").to_pylist()
+        stored = pq.read_table(f"{each_dir}/{name}.parquet").to_pylist()
         tables[name] += [row for row in stored if row["dataset_id"] not in updates]
     return tables
 
@@ -46,30 +46,30 @@ def national_value(feed: str, table: str, column: str, value: str | None) -> str
     return f"{feed}_{value}" if (is_id and value is not None) or (column == "parent_station" and value) else value
 
 
-def test_archive_manifest(spark, tables_dir, archives):
+def test_archive_manifest(spark, each_dir, archives):
     wanted = [
         (archive["archive_id"], table, archive["dataset_id"], member.path, member.columns, len(member.rows))
         for archive in archives
         for table, member in (archive["members"] or {}).items()
     ]
-    assert_rows(ingest.archive_manifest(spark, tables_dir), wanted)
+    assert_rows(ingest.archive_manifest(spark, each_dir), wanted)
 
 
-def test_archive_read_errors(spark, tables_dir, archives):
-    unopened = ingest.archive_read_errors(spark, tables_dir).where("member_path IS NULL").select("archive_id")
+def test_archive_read_errors(spark, each_dir, archives):
+    unopened = ingest.archive_read_errors(spark, each_dir).where("member_path IS NULL").select("archive_id")
     assert_rows(unopened, [(archive["archive_id"],) for archive in archives if archive["members"] is None])
 
 
-def test_ingest_feeds(spark, tables_dir, landed, accepted):
+def test_ingest_feeds(spark, each_dir, landed, accepted):
     def sizes(members):
         counted = ["stops", "routes", "trips", "stop_times"]
         return [len(members), *(len(members[table].rows) for table in counted)] if members else [0] * 5
 
     wanted = [(feed, row["archive_id"], row["result"], *sizes(accepted.get(feed))) for feed, row in landed.items()]
-    assert_rows(ingest.ingest_feeds(spark, tables_dir), wanted)
+    assert_rows(ingest.ingest_feeds(spark, each_dir), wanted)
 
 
-def test_consolidated_stops(spark, tables_dir, accepted):
+def test_consolidated_stops(spark, each_dir, accepted):
     core = ["stop_id", "stop_name", "stop_lat", "stop_lon", "location_type", "parent_station"]
     wanted = [
         (
@@ -82,15 +82,15 @@ def test_consolidated_stops(spark, tables_dir, accepted):
         for feed, members in accepted.items()
         for line_no, row in enumerate(members["stops"].rows, 1)
     ]
-    assert_rows(ingest.consolidated_stops(spark, tables_dir), wanted)
+    assert_rows(ingest.consolidated_stops(spark, each_dir), wanted)
 
 
-def test_consolidate_feed_tables(spark, tables_dir, accepted):
+def test_consolidate_feed_tables(spark, each_dir, accepted):
     n_rows, n_feeds, values = Counter(), Counter(), defaultdict(list)
     for feed, members in accepted.items():
         for table, member in members.items():
             n_rows[table] += len(member.rows)
-            for column in member.columns:
+            for column in set(member.columns) - {"dataset_id", "date_extraction"}:
                 n_feeds[table, column] += 1
                 filled = [row[column] for row in member.rows if row.get(column) is not None]
                 values[table, column] += [national_value(feed, table, column, value) for value in filled]
@@ -98,16 +98,16 @@ def test_consolidate_feed_tables(spark, tables_dir, accepted):
         (*key, n_feeds[key], n_rows[key[0]], len(seen), len(set(seen)), min(seen or [None]), max(seen or [None]))
         for key, seen in values.items()
     ]
-    assert_rows(ingest.consolidate_feed_tables(spark, tables_dir), wanted)
+    assert_rows(ingest.consolidate_feed_tables(spark, each_dir), wanted)
 
 
-def test_daily_national_run(spark, tables_dir, landed, tmp_path):
+def test_daily_national_run(spark, each_dir, landed, tmp_path):
     wanted = expected(write_tables(tmp_path, as_tables(landed)), "national_stops")
-    assert_same_table(ingest.daily_national_run(spark, tables_dir), wanted)
+    assert_same_table(ingest.daily_national_run(spark, each_dir), wanted)
 
 
-def test_backfill_snapshots(spark, tables_dir, archives, tmp_path):
-    snapshots = ingest.backfill_snapshots(spark, tables_dir)
+def test_backfill_snapshots(spark, each_dir, archives, tmp_path):
+    snapshots = ingest.backfill_snapshots(spark, each_dir)
     wanted = []
     for day in {archive["date_extraction"] for archive in archives}:
         sql = expected_sql("national_stops").replace("monday", weekday_name(day))
@@ -117,7 +117,7 @@ def test_backfill_snapshots(spark, tables_dir, archives, tmp_path):
     assert_rows(snapshots, wanted)
 
 
-def test_archive_changes(spark, tables_dir, archives):
+def test_archive_changes(spark, each_dir, archives):
     wanted, last_readable = [], {}
     for (feed, day), archive in {(row["dataset_id"], row["date_extraction"]): row for row in archives}.items():
         last, tables = last_readable.get(feed), None
@@ -131,17 +131,17 @@ def test_archive_changes(spark, tables_dir, archives):
             change = "changed" if tables else "same tables"
         wanted.append((feed, day, archive["archive_id"], last and last["date_extraction"], change, tables))
         last_readable[feed] = last if change == "unreadable" else archive
-    assert_rows(editions.archive_changes(spark, tables_dir), wanted)
+    assert_rows(editions.archive_changes(spark, each_dir), wanted)
 
 
-def test_stop_changes(spark, tables_dir, landed, tmp_path):
+def test_stop_changes(spark, each_dir, landed, tmp_path):
     def side(folder):
         reduced = dict(tuples(expected(folder, "stop_name_dictionary").select([0, 1])))
         stops = expected(folder, "first_stops").to_pylist()
         feeds = {feed for (feed,) in tuples(run_sql(folder, "SELECT dataset_id FROM stops"))}
         return feeds, {(s["dataset_id"], s["stop_id"]): s | {"reduced": reduced.get(s["stop_name"])} for s in stops}
 
-    (old_feeds, old), (new_feeds, new) = side(tables_dir), side(write_tables(tmp_path, as_tables(landed)))
+    (old_feeds, old), (new_feeds, new) = side(each_dir), side(write_tables(tmp_path, as_tables(landed)))
     wanted = [(*key, "removed", old[key]["stop_name"], None, None) for key in old.keys() - new.keys()]
     wanted += [(*key, "added", None, new[key]["stop_name"], None) for key in new.keys() - old.keys()]
     for key in old.keys() & new.keys():
@@ -151,25 +151,25 @@ def test_stop_changes(spark, tables_dir, landed, tmp_path):
         changes = ["renamed"] * (both[0]["reduced"] != both[1]["reduced"]) + ["moved"] * ((distance or 0) > 50)
         if changes:
             wanted.append((*key, " and ".join(changes), *(stop["stop_name"] for stop in both), distance))
-    assert_rows(editions.stop_changes(spark, tables_dir), [row for row in wanted if row[0] in old_feeds & new_feeds])
+    assert_rows(editions.stop_changes(spark, each_dir), [row for row in wanted if row[0] in old_feeds & new_feeds])
 
 
-def test_upsert_feed_tables(spark, tables_dir, archives, upserted):
-    before = set(pq.read_table(f"{tables_dir}/feed_headers.parquet")["dataset_id"].to_pylist())
+def test_upsert_feed_tables(spark, each_dir, archives, upserted):
+    before = set(pq.read_table(f"{each_dir}/feed_headers.parquet")["dataset_id"].to_pylist())
     origins = {
         feed: ("replaced" if feed in before else "inserted", archive["archive_id"])
         for feed, archive in newest(archives, result="accepted").items()
     }
     sizes = Counter((row["dataset_id"], table) for table in FEED_TABLES for row in upserted[table])
     wanted = [(feed, table, *origins.get(feed, ("kept", None)), size) for (feed, table), size in sizes.items()]
-    assert_rows(editions.upsert_feed_tables(spark, tables_dir), wanted)
+    assert_rows(editions.upsert_feed_tables(spark, each_dir), wanted)
 
 
-def test_refresh_national_stops(spark, tables_dir, upserted, tmp_path):
+def test_refresh_national_stops(spark, each_dir, upserted, tmp_path):
     rebuilt = expected(write_tables(tmp_path / "tables", upserted), "national_stops")
     old, new = (
         {row[:3]: row[3:] for row in tuples(table.select([0, 1, 2, 5, 11]))}
-        for table in (expected(tables_dir, "national_stops"), rebuilt)
+        for table in (expected(each_dir, "national_stops"), rebuilt)
     )
     wanted = []
     for key in old.keys() | new.keys():
@@ -177,11 +177,11 @@ def test_refresh_national_stops(spark, tables_dir, upserted, tmp_path):
         if old.get(key) != new.get(key):
             change = "added" if key not in old else "removed" if key not in new else "changed"
             wanted.append((*key, change, *types, *frequencies))
-    assert_rows(editions.refresh_national_stops(spark, tables_dir, data_dir=str(tmp_path / "data")), wanted)
+    assert_rows(editions.refresh_national_stops(spark, each_dir, data_dir=str(tmp_path / "data")), wanted)
     assert_same_table(spark.read.parquet(f"{tmp_path}/data/national_stops/run_date={MONDAY}"), rebuilt)
 
 
-def test_stream_archive_ingest(spark, tables_dir, archives):
+def test_stream_archive_ingest(spark, each_dir, archives):
     served = {
         feed: (archive["archive_id"], *(len(archive["members"][table].rows) for table in ["stops", "stop_times"]))
         for feed, archive in newest(archives, result="accepted").items()
@@ -192,4 +192,4 @@ def test_stream_archive_ingest(spark, tables_dir, archives):
         (feed, received[feed], rejected[feed], latest["archive_id"], latest["result"], *served.get(feed, [None] * 3))
         for feed, latest in newest(archives).items()
     ]
-    assert_rows(streams.stream_archive_ingest(spark, tables_dir), wanted)
+    assert_rows(streams.stream_archive_ingest(spark, each_dir), wanted)

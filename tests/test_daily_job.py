@@ -200,7 +200,7 @@ def test_a_run_that_dies_before_its_commit_resumes_without_doubling(folder, rece
 def test_legacy_rules(spark, folder):
     files = {
         **TOWN,
-        "routes.txt": TOWN["routes.txt"].replace("BA,AG", "BA,OTHER"),
+        "routes.txt": TOWN["routes.txt"].replace("BA,AG", 'BA,"OTHER'),
         "stops.txt": TOWN["stops.txt"].replace("avenue saint-rémy", "notre  cœur avec l'est"),
         "stop_times.txt": TOWN["stop_times.txt"].replace("09:00:00", "08:00:00"),
         "calendar_dates.txt": TOWN["calendar_dates.txt"].replace("exception_type", "exception_date"),

@@ -16,8 +16,8 @@ from tests.samples import MONDAY, frame
 
 
 @pytest.fixture(scope="module")
-def modes(tables_dir):
-    return {row[:2]: row[-1] for row in tuples(expected(tables_dir, "route_directory"))}
+def modes(each_dir):
+    return {row[:2]: row[-1] for row in tuples(expected(each_dir, "route_directory"))}
 
 
 @pytest.fixture(scope="module")
@@ -32,12 +32,12 @@ def hops_and_modes(spark, large_dir):
     return materialize_all(hops=day.hops(), modes=day.modes)
 
 
-def test_mode_reach_is_within_five_percent(spark, tables_dir, modes):
+def test_mode_reach_is_within_five_percent(spark, each_dir, modes):
     calls = defaultdict(list)
-    for call in expected(tables_dir, "day_calls").to_pylist():
+    for call in expected(each_dir, "day_calls").to_pylist():
         for hour in [] if call["hour"] is None else [call["hour"], -1]:
             calls[modes[call["dataset_id"], call["route_id"]], hour].append(call)
-    found = tuples(service.approx_mode_reach(spark, tables_dir))
+    found = tuples(service.approx_mode_reach(spark, each_dir))
     assert sorted(row[:3] for row in found) == sorted((*group, len(members)) for group, members in calls.items())
     for mode, hour, _, *estimates in found:
         group = calls[mode, hour]
@@ -45,11 +45,11 @@ def test_mode_reach_is_within_five_percent(spark, tables_dir, modes):
         assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_headway_quantiles_are_within_one_percent_of_their_rank(spark, tables_dir, modes):
+def test_headway_quantiles_are_within_one_percent_of_their_rank(spark, each_dir, modes):
     gaps = defaultdict(list)
-    for feed, route, _, _, seconds, gap in tuples(expected(tables_dir, "departure_gaps").drop_null().sort_by("gap")):
+    for feed, route, _, _, seconds, gap in tuples(expected(each_dir, "departure_gaps").drop_null().sort_by("gap")):
         gaps[modes[feed, route], seconds // 3600].append(gap)
-    found = tuples(service.approx_headway_quantiles(spark, tables_dir))
+    found = tuples(service.approx_headway_quantiles(spark, each_dir))
     assert sorted(row[:3] for row in found) == sorted((*group, len(members)) for group, members in gaps.items())
     for mode, hour, n_gaps, *quantiles in found:
         for share, value in zip([0.5, 0.9, 0.99], quantiles):
@@ -72,6 +72,17 @@ def test_route_modes_are_learnt_whatever_the_partitioning(hops_and_modes):
     assert_rows(route_mode.predict_route_mode(hops.repartition(3), known_modes.repartition(5)), tuples(predictions))
 
 
+def test_two_modes_are_told_apart_and_given_to_unknown_routes(spark):
+    lines = {f"{mode}{no}": (mode, metres) for mode, metres in [("bus", 400), ("train", 9000)] for no in range(20)}
+    lines |= {"short": ("non renseigné", 450), "long": ("non renseigné", 8000), "lost": ("non renseigné", None)}
+    schema = "dataset_id string, route_id string, position int, from_seconds int, duration int, metres double"
+    hops = frame(spark, schema, [("1", route, 1, None, 0, metres) for route, (_, metres) in lines.items()])
+    known = [("1", route, mode) for route, (mode, _) in lines.items()]
+    found = route_mode.predict_route_mode(hops, frame(spark, "dataset_id string, route_id string, mode string", known))
+    predicted = dict(tuples(found.select("route_id", "predicted_mode")))
+    assert (predicted["short"], predicted["long"]) == ("bus", "train") and predicted["lost"] in ("bus", "train")
+
+
 def test_running_times_beat_the_median(hops_and_modes):
     predictions = hop_seconds.predict_hop_seconds(*hops_and_modes)
     hops = predictions.select("known_seconds", "held_out", "predicted_seconds").toArrow().to_pandas()
@@ -110,17 +121,19 @@ def test_school_scores_are_equal_without_both_classes(spark):
     assert_rows(school_feeds.predict_school_feeds(features, tags).select("score"), [(0.5,), (0.5,)])
 
 
-def test_station_types_are_compact_and_settled(spark, tables_dir, folder):
+def test_station_types_are_compact_and_settled(spark, each_dir, folder):
     counts = defaultdict(lambda: np.zeros(24))
-    for call in expected(tables_dir, "day_calls").to_pylist():
+    for call in expected(each_dir, "day_calls").to_pylist():
         if call["regular"] and call["hour"] is not None:
             counts[call["dataset_id"], call["station_id"]][call["hour"] % 24] += 1
-    found = tuples(models.station_profile_clusters(spark, tables_dir, data_dir=folder.root))
+    found = tuples(models.station_profile_clusters(spark, each_dir, data_dir=folder.root))
     assert sorted(row[:3] for row in found) == sorted((*key, n.sum()) for key, n in counts.items() if n.sum() >= 10)
 
     profiles = np.array([counts[row[:2]] / row[2] for row in found])
     clusters = np.array([row[3] for row in found])
-    centres = np.array([profiles[clusters == cluster].mean(axis=0) for cluster in range(5)])
+    n_clusters = min(5, len(np.unique(profiles, axis=0)))
+    assert set(clusters) == set(range(n_clusters))
+    centres = np.array([profiles[clusters == cluster].mean(axis=0) for cluster in range(n_clusters)])
     distances = np.linalg.norm(profiles[:, None] - centres, axis=2)
     own = distances[np.arange(len(found)), clusters]
     assert [row[4] for row in found] == pytest.approx(own)

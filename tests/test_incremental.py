@@ -56,11 +56,12 @@ def deliver(spark, tmp_path):
 def test_calls_count_once_across_batches_and_restarts(spark, tmp_path, deliver, committed):
     tables_dir = write_tables(tmp_path / "tables", TOWN_TABLES)
     frequency = RunningPeakFrequency(ServiceDay(read_feeds(spark, tables_dir), MONDAY), str(tmp_path / "saved"))
+    frequency.restate_every = 2
     calls, commit = TOWN_TABLES["stop_times"], BatchLog.commit
 
-    def die(log, batch):
+    def die(*arguments):
         if committed:
-            commit(log, batch)
+            commit(*arguments)
         raise RuntimeError("stopped by the test")
 
     deliver(frequency.job, "stop_times", calls[:4])
@@ -109,7 +110,12 @@ def test_only_a_newer_valid_archive_replaces_a_feed(spark, tmp_path, deliver):
 
     assert store.log.batches() == batches
     sizes = {"stops": 1, "routes": 1, "trips": 2, "stop_times": 2, "calendar_dates": 1}
-    assert_rows(store.contents(), [("1", table, "replaced", 1, size) for table, size in sizes.items()])
+    contents = [("1", table, "replaced", 1, size) for table, size in sizes.items()]
+    assert_rows(store.contents(), contents)
+
+    store.compact()
+    assert len(store.log.batches()) == 1
+    assert_rows(store.contents(), contents)
     assert_rows(store.status(), [("1", 3, 1, 3, "failed extract", 1, 1, 2)])
     assert_rows(store.rejected().select("archive_id", "error"), [(3, "BadZipFile: File is not a zip file")])
 

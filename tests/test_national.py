@@ -1,7 +1,7 @@
 import pytest
 
 from feedloom.operators.national import deduplicate, fold_rare_unknown
-from feedloom.operators.ranking import with_rank
+from feedloom.operators.ranking import with_rank, with_row_number
 from tests.compare import assert_rows, tuples
 from tests.samples import frame
 
@@ -32,3 +32,11 @@ def test_each_step_removes_its_copies_and_a_second_pass_nothing(spark):
 def test_ties_share_a_rank(spark):
     rows = frame(spark, "feed string, n bigint", [("a", 5), ("a", 5), ("a", 2), ("b", 1)])
     assert_rows(with_rank(rows, ["feed"], "n", "rank"), [("a", 5, 1), ("a", 5, 1), ("a", 2, 3), ("b", 1, 1)])
+
+
+def test_rows_of_a_group_are_numbered_across_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(1000).selectExpr("if(id < 990, 'hot', 'cold') AS feed", "id")
+    wanted = [("hot", no, no + 1) if no < 990 else ("cold", no, no - 989) for no in range(1000)]
+    assert_rows(with_row_number(rows, ["feed"], ["id"], "place"), wanted)

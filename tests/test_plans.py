@@ -7,6 +7,7 @@ import pytest
 from feedloom.operators import calls, national, routes, validation
 from feedloom.operators.station_routes import COLUMNS, station_routes
 from feedloom.queries.inputs import stored_catalog, stored_day
+from feedloom.session import tune
 from tests.samples import MONDAY
 
 
@@ -50,6 +51,22 @@ def test_calls_are_deduplicated_in_the_partitions_of_their_join(day, plan):
     assert not re.search(r"Exchange hashpartitioning\([^)]*arrival_time", plan(day.platforms))
 
 
+def test_a_hot_trip_is_split_over_tasks(spark, plan):
+    session = tune(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for size in ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]:
+        session.conf.set(f"spark.sql.adaptive.{size}", "64k")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    details = [f"string(hash(id, '{name}')) AS {name}" for name in calls.CALL_IDENTITY[2:]]
+    one_feed, hot_third = "string(sign(id + 1)) AS dataset_id", "string(if(id % 3 = 0, 0, id)) AS trip_id"
+    stop_times = session.range(60_000, numPartitions=8).selectExpr(one_feed, hot_third, *details)
+    runs = session.range(60_000).selectExpr(one_feed, "string(id) AS trip_id")
+
+    found = calls.run_calls(stop_times, runs)
+    assert found.toArrow().num_rows == 60_000
+    assert "skew=true" in plan(found)
+
+
 def test_the_timetable_is_ordered_in_the_partitions_of_its_join(day, plan):
     above_join = plan(day.timetable).partition("SortMergeJoin")[0]
     assert "Window" in above_join and "Exchange" not in above_join

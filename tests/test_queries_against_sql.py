@@ -8,32 +8,25 @@ import pytest
 import feedloom.queries
 from feedloom.queries.directory import all_queries
 from tests.compare import assert_same_table, expected
-from tests.dirty_tables import dirty_tables
-from tests.samples import write_tables
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if any(Path(feedloom.queries.__file__).parent.glob(f"*/{name}.sql"))]
 
 
 @pytest.fixture(scope="module")
-def folders(spark, tables_dir, tmp_path_factory):
-    return {"stored": tables_dir, "dirty": write_tables(tmp_path_factory.mktemp("dirty"), dirty_tables(seed=1))}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, folders):
+def results(request, spark, each_dir):
     """The selected queries, run a few at a time: on small tables each one mostly waits for the scheduler."""
-    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_query_matches_sql"]
+    tests = [item for item in request.session.items if item.originalname == "test_query_matches_sql"]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
 
-    def run(name: str, tables: str):
-        return QUERIES[name](spark, folders[tables]).toArrow()
+    def run(name: str):
+        return QUERIES[name](spark, each_dir).toArrow()
 
     pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["stored", "dirty"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_sql(results, folders, name, tables):
-    assert_same_table(results[name, tables].result(), expected(folders[tables], name))
+def test_query_matches_sql(results, each_dir, name):
+    assert_same_table(results[name].result(), expected(each_dir, name))

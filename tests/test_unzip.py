@@ -30,7 +30,7 @@ def test_records_do_not_depend_on_where_reads_end(text, read_bytes):
     with mock.patch.object(unzip, "READ_BYTES", read_bytes):
         try:
             blocks = list(unzip.read_records(io.BytesIO(text.encode("utf-8-sig"))))
-        except unzip.UnreadableMember:
+        except unzip.UnclosedQuote:
             assert split_csv(text) is None
         else:
             assert [split_csv(record) for block in blocks for record in block] == [[row] for row in split_csv(text)]
