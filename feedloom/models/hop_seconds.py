@@ -14,53 +14,60 @@ from feedloom.sources.scratch import materialize
 LONGEST_SECONDS = 7200
 FEWEST_EXAMPLES = 30
 
-# What makes hops comparable, from most to least alike. A band spans about a tenth more than the one below.
-_BAND = "int(10 * ln(metres + 50))"
-_RUSH_HOUR = "coalesce(from_seconds div 3600 % 24 IN (7, 8, 16, 17, 18), false)"
-_ANY_HOP = "any"
-CLASSES = [f"concat_ws('|', {_BAND}, mode, {_RUSH_HOUR})", f"concat_ws('|', {_BAND}, mode)", f"string({_BAND})"]
+# What the model knows about a hop. A band of length reaches about a tenth further than the one below.
+TRAITS = {
+    "band": "int(10 * ln(metres + 50))",
+    "mode": "mode",
+    "rush_hour": "coalesce(from_seconds div 3600 % 24 IN (7, 8, 16, 17, 18), false)",
+}
+
+# What comparable hops have in common, from the narrowest class to that of all hops.
+CLASSES = ["band, mode, rush_hour", "band, mode", "band div 5, mode", "band div 5", "band div 15", "'any'"]
 
 
 def hop_examples(hops: DataFrame, modes: DataFrame) -> DataFrame:
-    """The hops that have a length, with their credible ``known_seconds`` and their ``classes``."""
-    examples = hops.where("metres IS NOT NULL").join(modes, ROUTE)
-    return materialize(
-        examples.select(
+    """The hops that have a length, with their credible ``known_seconds`` and their ``TRAITS``."""
+    return (
+        hops.where("metres IS NOT NULL")
+        .join(modes, ROUTE)
+        .select(
             *RUN,
             "position",
             F.expr(f"if(duration BETWEEN 0 AND {LONGEST_SECONDS}, duration, NULL) AS known_seconds"),
             is_held_out().alias("held_out"),
-            F.expr(f"array({', '.join(CLASSES)}, '{_ANY_HOP}') AS classes"),
-        ),
-        "hop-examples",
+            *(F.expr(f"{trait} AS {name}") for name, trait in TRAITS.items()),
+        )
     )
 
 
 def fit(examples: DataFrame) -> DataFrame:
-    """For each narrowest class that occurs: ``predicted_seconds`` and the overall median, ``baseline_seconds``.
+    """For all ``TRAITS`` that occur: ``predicted_seconds``, and the overall median as ``baseline_seconds``.
 
-    The prediction is the training median of the narrowest class around it that has enough examples.
+    The prediction is the training median of the narrowest class that has enough examples.
     """
-    histogram = examples.groupBy("classes", F.expr("if(held_out, NULL, known_seconds) AS seconds")).count()
+    classes = F.array(*(F.expr(f"concat_ws('|', {shared})") for shared in CLASSES))
+    histogram = (
+        examples.groupBy(*TRAITS, F.expr("if(held_out, NULL, known_seconds) AS seconds"))
+        .count()
+        .select("*", F.posexplode(classes).alias("width", "class"))
+    )
     medians = (
-        histogram.withColumn("class", F.explode("classes"))
-        .groupBy("class")
+        histogram.groupBy("width", "class")
         .agg(F.expr("percentile(seconds, 0.5, count) AS median"), F.expr("sum(if(seconds >= 0, count, 0)) AS n"))
-        .where(f"n >= {FEWEST_EXAMPLES} OR class = '{_ANY_HOP}'")
+        .where(f"n >= {FEWEST_EXAMPLES} OR width = {len(CLASSES) - 1}")
     )
-    model = (
-        histogram.select(F.expr("classes[0] AS narrowest"), F.posexplode("classes").alias("width", "class"))
-        .join(medians, "class")
-        .groupBy("narrowest")
-        .agg(F.expr("min_by(median, width) AS predicted_seconds"), F.expr("max_by(median, width) AS baseline_seconds"))
+    narrowest, widest = F.min_by("median", "width"), F.max_by("median", "width")
+    return (
+        histogram.join(medians, ["width", "class"])
+        .groupBy(*TRAITS)
+        .agg(narrowest.alias("predicted_seconds"), widest.alias("baseline_seconds"))
     )
-    return materialize(model, "hop-model")
 
 
 def predict_hop_seconds(hops: DataFrame, modes: DataFrame) -> DataFrame:
     """Every hop that has a length, with ``predicted_seconds`` and, to compare with, ``baseline_seconds``."""
-    examples = hop_examples(hops, modes)
-    return examples.join(fit(examples), F.expr("classes[0] = narrowest")).drop("classes", "narrowest")
+    examples = materialize(hop_examples(hops, modes), "hop-examples")
+    return examples.join(materialize(fit(examples), "hop-model"), list(TRAITS)).drop(*TRAITS)
 
 
 def held_out_scores(predictions: DataFrame) -> DataFrame:

@@ -32,9 +32,15 @@ TUNING = {
 MOST_JOBS_AT_ONCE = 12
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the ``TUNING`` settings that the session does not set itself."""
-    for key, value in TUNING.items():
+    # A stream keeps one state store per shuffle partition, and the default of 200 is meant for a cluster.
+    local = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    for key, value in (TUNING | local).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

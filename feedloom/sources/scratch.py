@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.session import together
+from feedloom.session import is_local, together
 from feedloom.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -34,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(f"file://{tempfile.mkdtemp(prefix='feedloom-')}")
     return context.getCheckpointDir()

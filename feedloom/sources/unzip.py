@@ -13,6 +13,8 @@ from collections.abc import Collection, Iterator
 from itertools import chain, islice
 from typing import BinaryIO
 
+import pyarrow.compute as pc
+
 from feedloom.sources.transfer import ReadFailure, open_payload
 
 # Misspelt file names, and the table that each stands for when the right one is absent.
@@ -24,8 +26,10 @@ READ_BYTES = 1 << 22
 LONGEST_RECORD = 1 << 28
 
 # A field is any quoted stretches, then plain text. A quote in plain text is an ordinary character.
-FIELD = r'(?:"[^"]*+")*+(?!")[^,\r\n]*+'
-_RECORD_OR_REST = re.compile(rf"({FIELD}(?:,{FIELD})*+)[\r\n]+|(.+)", re.DOTALL)
+FIELD = r'(?:"[^"]*+")*+(?:[^",\r\n][^,\r\n]*+)?'
+_RECORD = f"{FIELD}(?:,{FIELD})*+"
+_RECORD_OR_REST = re.compile(rf"({_RECORD})[\r\n]+|(.+)", re.DOTALL)
+_WHOLE_RECORD = f"^{_RECORD}$".replace("*+", "*")  # For Arrow, whose matcher never backtracks anyway.
 
 
 class UnclosedQuote(Exception):
@@ -40,10 +44,12 @@ def clean_header(name: str) -> str:
 
 def _cut(text: str, quoting: bool) -> tuple[list[str], str]:
     """The whole, non-empty records at the start of ``text``, and what is left."""
-    if quoting and '"' in text:
+    text = text if quoting else text.replace('"', "")
+    *lines, rest = text.replace("\r", "\n").split("\n")
+    # Lines are records unless a value holds a line break, which is rare and much quicker to rule out than to find.
+    if '"' in text and lines and not pc.all(pc.match_substring_regex(lines, _WHOLE_RECORD)).as_py():
         found = _RECORD_OR_REST.findall(text)
-        return [record for record, _ in found if record], found[-1][1]
-    *lines, rest = text.replace('"', "").replace("\r", "\n").split("\n")
+        lines, rest = [record for record, _ in found], found[-1][1]
     return list(filter(None, lines)), rest
 
 

@@ -59,6 +59,18 @@ def test_copies_merge_under_the_publishers_own_ids(spark, folder, tmp_path):
     assert_rows(late, [(1, "2:a", "25:00:00"), (2, "2:b", "25:05:00")])
 
 
+def test_a_trip_shows_that_misplaced_or_mistyped_stations_are_the_same(spark, folder, tmp_path):
+    def feed(terminus: str) -> bytes:
+        stops = f"{OWN['stops.txt']}c,{terminus}\n"
+        return zipped(OWN | {"stops.txt": stops, "stop_times.txt": OWN["stop_times.txt"] + "t,c,10,7:09:00\n"})
+
+    ends = {"1": "Mairie,,", "2": "Mairie,48.02,2", "3": "Mairie,2,48.02", "4": "Marie,48.0201,2", "5": "Port,48.03,2"}
+    feeds = read_feeds(spark, write_tables(tmp_path / "tables", tables_of({no: feed(ends[no]) for no in ends})))
+    files = export_merged_feed(folder, MONDAY, feeds, flat_catalog(stored(spark, "catalog_docs", [])))
+    termini = files["stop_times"].where("stop_sequence = 3").select("trip_id", "stop_id")
+    assert_rows(termini, [("1:r:t", "2:c"), ("5:r:t", "5:c")])
+
+
 def test_every_id_of_the_export_is_defined_once_and_used(spark, tables_dir, tmp_path):
     n_calls = merged_feed_export(spark, tables_dir, data_dir=str(tmp_path)).count()
 
