@@ -90,6 +90,7 @@ class ServiceDay:
         return calls.at_stations(calls.platform_counts(run_calls, self.rules), self.feeds.stops)
 
     def _frequency(self, runs: DataFrame) -> DataFrame:
+        """``peak_frequency`` of ``condensed_calls``: its numbers of calls are only good for on-demand flags."""
         return calls.peak_frequency(self._count(calls.condensed_calls(self.feeds.stop_times, runs, self.rules)))
 
     def _frequency_and_lines(self) -> tuple[DataFrame, DataFrame]:

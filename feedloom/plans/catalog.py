@@ -11,6 +11,7 @@ from feedloom.operators.catalog import duplicate_resources, first_listings, flat
 from feedloom.operators.changes import TRACKED_COLUMNS, resource_versions
 from feedloom.plans import outputs
 from feedloom.session import together
+from feedloom.sources import filesystem
 from feedloom.sources.catalog import read_catalog_pages
 from feedloom.sources.folder import DataFolder
 from feedloom.sources.landing import land_files
@@ -24,7 +25,7 @@ def fetch_catalog(folder: DataFolder, run_date: date, urls: Sequence[str], trans
     requests = folder.spark.createDataFrame(pages, "url string, destfile string")
     path = folder.path(outputs.CATALOG_PAGES, run_date)
     land_files(transport.payloads(transport.ask(requests).where("answer IS NOT NULL")), path)
-    return read_catalog_pages(folder.spark, path, run_date) if folder.has(outputs.CATALOG_PAGES, run_date) else None
+    return read_catalog_pages(folder.spark, path, run_date) if filesystem.exists(folder.spark, path) else None
 
 
 def save_catalog(folder: DataFolder, run_date: date, catalog_docs: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Jobs that save the feeds' own tables: raw, per feed, and consolidated, nationally."""
 
-from collections import defaultdict
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -67,23 +66,33 @@ def read_raw_table(folder: DataFolder, run_date: date, name: str, feed: str | No
     return rows.drop("feed")
 
 
-def save_consolidated(
-    folder: DataFolder, run_date: date, raw: Callable[[str], DataFrame], feed_headers: DataFrame
-) -> dict[str, DataFrame]:
-    """Save one national table per ``raw`` table that some feed has, with the columns of all feeds' headers."""
-    by_use = Window.partitionBy("table_name").orderBy(F.desc("n_feeds"), "column_name")
+def _national_columns(feed_headers: DataFrame) -> dict[str, set[str]]:
+    """Per table, the standard columns in use and the ``WIDEST_TABLE`` commonest. That bounds what is collected."""
     usage = column_usage(feed_headers)
-    standard = sorted({column for columns in FEED_COLUMNS.values() for column in columns})
+    by_use = Window.partitionBy("table_name").orderBy(F.desc("n_feeds"), "column_name")
     commonest = usage.withColumn("place", F.row_number().over(by_use)).where(F.col("place") <= WIDEST_TABLE)
-    columns = defaultdict(set)
-    for table, column, _ in commonest.drop("place").union(usage.where(F.col("column_name").isin(standard))).collect():
+    standard = usage.where(F.col("column_name").isin(sorted(set().union(*FEED_COLUMNS.values()))))
+    columns = {name: set() for name in FEED_TABLES}
+    for table, column, _ in commonest.drop("place").union(standard).collect():
         columns[table].add(column)
+    return columns
+
+
+def save_consolidated(
+    folder: DataFolder, run_date: date, raw: Callable[[str], DataFrame], feed_headers: DataFrame
+) -> dict[str, DataFrame]:
+    """Save one national table per ``raw`` table, with the columns of all feeds' headers.
+
+    A table that no feed has is skipped, or emptied if an earlier run of the date saved it.
+    """
+    columns = _national_columns(feed_headers)
+    tables = {name: f"{outputs.CONSOLIDATED}/{name}" for name in FEED_TABLES}
 
     def save(name: str) -> DataFrame:
-        return folder.write(f"{outputs.CONSOLIDATED}/{name}", run_date, widen(raw(name), name, columns[name]))
+        return folder.write(tables[name], run_date, widen(raw(name), name, columns[name]))
 
-    present = [name for name in FEED_TABLES if name in columns]
-    return dict(zip(present, together(folder.spark, *(partial(save, name) for name in present))))
+    due = [name for name in FEED_TABLES if columns[name] or folder.has(tables[name], run_date)]
+    return dict(zip(due, together(folder.spark, *(partial(save, name) for name in due))))
 
 
 def consolidate(folder: DataFolder, run_date: date) -> dict[str, DataFrame]:

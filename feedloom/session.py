@@ -20,6 +20,7 @@ TUNING = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Timetables compress more than tenfold. Taken at its file size, stop_times would look smaller than the
     # stops that Spark has measured in memory, and be the side that is broadcast.
     "spark.sql.sources.fileCompressionFactor": "10",

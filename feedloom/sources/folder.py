@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 
 LOGGED_ROWS = 20
 
+# Whatever the session says: clear the subfolders that the new rows no longer have, and mark a finished write.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class DataFolder:
     """Dated snapshots under one root. Writing a date replaces that date and touches no other.
@@ -39,17 +42,18 @@ class DataFolder:
         return f"{self.root}/{table}/run_date={run_date}"
 
     def has(self, table: str, run_date: date) -> bool:
-        return filesystem.exists(self.spark, self.path(table, run_date))
+        """Whether a date of a table was written to the end, which Spark's ``_SUCCESS`` marker attests."""
+        return filesystem.exists(self.spark, f"{self.path(table, run_date)}/_SUCCESS")
 
     def dates(self, table: str) -> list[date]:
         """The dates for which a table is saved, oldest first."""
         folders = [name.partition("=") for name in filesystem.child_names(self.spark, f"{self.root}/{table}")]
-        return sorted(date.fromisoformat(value) for key, _, value in folders if key == "run_date")
+        begun = [date.fromisoformat(value) for key, _, value in folders if key == "run_date"]
+        return sorted(day for day in begun if self.has(table, day))
 
     def write(self, table: str, run_date: date, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Save one date of a table as Parquet and return it as read back."""
-        # Static overwriting also clears the subfolders that the new rows no longer have.
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
         writer.partitionBy(*partition_by).parquet(self.path(table, run_date))
         log.info("Saved %s", self.path(table, run_date))
         return self.read(table, run_date, rows.schema)
@@ -67,7 +71,9 @@ class DataFolder:
         return export_csv(rows, self.path(table, run_date), mode="overwrite")
 
     def read(self, table: str, run_date: date, schema: StructType | str | None = None) -> DataFrame:
-        """One date of a table."""
+        """One date of a table. A write that was cut short counts as absent, not as empty."""
+        if not self.has(table, run_date):
+            raise FileNotFoundError(f"There is no complete table at {self.path(table, run_date)}.")
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(table, run_date))
 

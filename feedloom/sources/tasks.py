@@ -27,9 +27,14 @@ def flat_map_rows(
     schema = StructType([*kept, *StructType.fromDDL(adds)])
     arrow_schema = to_arrow_schema(schema)
 
+    def results(row: dict) -> Iterator[dict]:
+        # Without the dropped columns, or a batch of results would keep all its archives in memory.
+        carried = {field.name: row[field.name] for field in kept}
+        return (carried | added for added in helper(row, **options))
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (row | added for batch in batches for row in batch.to_pylist() for added in helper(row, **options))
-        while some := list(islice(results, ROWS_PER_BATCH)):
+        pending = (result for batch in batches for row in batch.to_pylist() for result in results(row))
+        while some := list(islice(pending, ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     return rows.mapInArrow(apply, schema)

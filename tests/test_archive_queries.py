@@ -6,15 +6,29 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedloom.functions.times import date_key, weekday_name
-from feedloom.queries import editions, ingest, streams
+from feedloom.queries import editions
 from feedloom.queries.expected import expected_sql
 from feedloom.schemas import FEED_COLUMNS, FEED_TABLES
+from tests.ahead import running
 from tests.compare import assert_rows, assert_same_table, expected, run_sql, tuples
 from tests.plain_network import metres
 from tests.plain_reader import as_tables, newest, read_archives
 from tests.samples import MONDAY, write_tables
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, each_dir):
+    selected = [item for item in request.session.items if "result" in item.fixturenames]
+    with running(spark, [test.originalname.removeprefix("test_") for test in selected], each_dir) as futures:
+        yield futures
+
+
+@pytest.fixture
+def result(request, results):
+    """What the query that a test is named after returns."""
+    return results[request.node.originalname.removeprefix("test_")].result()
+
+
 @pytest.fixture(scope="module")
 def archives(each_dir):
     return read_archives(each_dir)
@@ -46,30 +60,31 @@ def national_value(feed: str, table: str, column: str, value: str | None) -> str
     return f"{feed}_{value}" if (is_id and value is not None) or (column == "parent_station" and value) else value
 
 
-def test_archive_manifest(spark, each_dir, archives):
+def test_archive_manifest(result, archives):
     wanted = [
         (archive["archive_id"], table, archive["dataset_id"], member.path, member.columns, len(member.rows))
         for archive in archives
         for table, member in (archive["members"] or {}).items()
     ]
-    assert_rows(ingest.archive_manifest(spark, each_dir), wanted)
+    assert_rows(result, wanted)
 
 
-def test_archive_read_errors(spark, each_dir, archives):
-    unopened = ingest.archive_read_errors(spark, each_dir).where("member_path IS NULL").select("archive_id")
+def test_archive_read_errors(result, archives):
+    errors = result
+    unopened = errors.filter(errors["member_path"].is_null()).select(["archive_id"])
     assert_rows(unopened, [(archive["archive_id"],) for archive in archives if archive["members"] is None])
 
 
-def test_ingest_feeds(spark, each_dir, landed, accepted):
+def test_ingest_feeds(result, landed, accepted):
     def sizes(members):
         counted = ["stops", "routes", "trips", "stop_times"]
         return [len(members), *(len(members[table].rows) for table in counted)] if members else [0] * 5
 
     wanted = [(feed, row["archive_id"], row["result"], *sizes(accepted.get(feed))) for feed, row in landed.items()]
-    assert_rows(ingest.ingest_feeds(spark, each_dir), wanted)
+    assert_rows(result, wanted)
 
 
-def test_consolidated_stops(spark, each_dir, accepted):
+def test_consolidated_stops(result, accepted):
     core = ["stop_id", "stop_name", "stop_lat", "stop_lon", "location_type", "parent_station"]
     wanted = [
         (
@@ -82,10 +97,10 @@ def test_consolidated_stops(spark, each_dir, accepted):
         for feed, members in accepted.items()
         for line_no, row in enumerate(members["stops"].rows, 1)
     ]
-    assert_rows(ingest.consolidated_stops(spark, each_dir), wanted)
+    assert_rows(result, wanted)
 
 
-def test_consolidate_feed_tables(spark, each_dir, accepted):
+def test_consolidate_feed_tables(result, accepted):
     n_rows, n_feeds, values = Counter(), Counter(), defaultdict(list)
     for feed, members in accepted.items():
         for table, member in members.items():
@@ -98,26 +113,26 @@ def test_consolidate_feed_tables(spark, each_dir, accepted):
         (*key, n_feeds[key], n_rows[key[0]], len(seen), len(set(seen)), min(seen or [None]), max(seen or [None]))
         for key, seen in values.items()
     ]
-    assert_rows(ingest.consolidate_feed_tables(spark, each_dir), wanted)
+    assert_rows(result, wanted)
 
 
-def test_daily_national_run(spark, each_dir, landed, tmp_path):
+def test_daily_national_run(result, landed, tmp_path):
     wanted = expected(write_tables(tmp_path, as_tables(landed)), "national_stops")
-    assert_same_table(ingest.daily_national_run(spark, each_dir), wanted)
+    assert_same_table(result, wanted)
 
 
-def test_backfill_snapshots(spark, each_dir, archives, tmp_path):
-    snapshots = ingest.backfill_snapshots(spark, each_dir)
+def test_backfill_snapshots(result, archives, tmp_path):
+    snapshots = result
     wanted = []
     for day in {archive["date_extraction"] for archive in archives}:
         sql = expected_sql("national_stops").replace("monday", weekday_name(day))
         sql = sql.replace("20260601", date_key(day)).replace("2026-06-01", str(day))
         that_day = write_tables(tmp_path / str(day), as_tables(newest(archives, date_extraction=day)))
-        wanted += tuples(run_sql(that_day, sql).select(snapshots.columns))
+        wanted += tuples(run_sql(that_day, sql).select(snapshots.column_names))
     assert_rows(snapshots, wanted)
 
 
-def test_archive_changes(spark, each_dir, archives):
+def test_archive_changes(result, archives):
     wanted, last_readable = [], {}
     for (feed, day), archive in {(row["dataset_id"], row["date_extraction"]): row for row in archives}.items():
         last, tables = last_readable.get(feed), None
@@ -131,10 +146,10 @@ def test_archive_changes(spark, each_dir, archives):
             change = "changed" if tables else "same tables"
         wanted.append((feed, day, archive["archive_id"], last and last["date_extraction"], change, tables))
         last_readable[feed] = last if change == "unreadable" else archive
-    assert_rows(editions.archive_changes(spark, each_dir), wanted)
+    assert_rows(result, wanted)
 
 
-def test_stop_changes(spark, each_dir, landed, tmp_path):
+def test_stop_changes(result, each_dir, landed, tmp_path):
     def side(folder):
         reduced = dict(tuples(expected(folder, "stop_name_dictionary").select([0, 1])))
         stops = expected(folder, "first_stops").to_pylist()
@@ -151,10 +166,10 @@ def test_stop_changes(spark, each_dir, landed, tmp_path):
         changes = ["renamed"] * (both[0]["reduced"] != both[1]["reduced"]) + ["moved"] * ((distance or 0) > 50)
         if changes:
             wanted.append((*key, " and ".join(changes), *(stop["stop_name"] for stop in both), distance))
-    assert_rows(editions.stop_changes(spark, each_dir), [row for row in wanted if row[0] in old_feeds & new_feeds])
+    assert_rows(result, [row for row in wanted if row[0] in old_feeds & new_feeds])
 
 
-def test_upsert_feed_tables(spark, each_dir, archives, upserted):
+def test_upsert_feed_tables(result, each_dir, archives, upserted):
     before = set(pq.read_table(f"{each_dir}/feed_headers.parquet")["dataset_id"].to_pylist())
     origins = {
         feed: ("replaced" if feed in before else "inserted", archive["archive_id"])
@@ -162,7 +177,7 @@ def test_upsert_feed_tables(spark, each_dir, archives, upserted):
     }
     sizes = Counter((row["dataset_id"], table) for table in FEED_TABLES for row in upserted[table])
     wanted = [(feed, table, *origins.get(feed, ("kept", None)), size) for (feed, table), size in sizes.items()]
-    assert_rows(editions.upsert_feed_tables(spark, each_dir), wanted)
+    assert_rows(result, wanted)
 
 
 def test_refresh_national_stops(spark, each_dir, upserted, tmp_path):
@@ -181,7 +196,7 @@ def test_refresh_national_stops(spark, each_dir, upserted, tmp_path):
     assert_same_table(spark.read.parquet(f"{tmp_path}/data/national_stops/run_date={MONDAY}"), rebuilt)
 
 
-def test_stream_archive_ingest(spark, each_dir, archives):
+def test_stream_archive_ingest(result, archives):
     served = {
         feed: (archive["archive_id"], *(len(archive["members"][table].rows) for table in ["stops", "stop_times"]))
         for feed, archive in newest(archives, result="accepted").items()
@@ -192,4 +207,4 @@ def test_stream_archive_ingest(spark, each_dir, archives):
         (feed, received[feed], rejected[feed], latest["archive_id"], latest["result"], *served.get(feed, [None] * 3))
         for feed, latest in newest(archives).items()
     ]
-    assert_rows(streams.stream_archive_ingest(spark, each_dir), wanted)
+    assert_rows(result, wanted)

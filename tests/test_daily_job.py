@@ -114,6 +114,15 @@ def test_columns_beyond_the_widest_table_stay_in_the_map(spark, folder):
     assert_rows(tables["stops"].select("stop_id", "_extra.reseau_zone"), [("0102_X", "3")])
 
 
+def test_a_rerun_leaves_no_rows_of_the_previous_edition(spark, folder):
+    for edition in [TOWN, COPY]:
+        received = stored(spark, "feed_archives", [archive_row(1, "101", zipped(edition))])
+        land_received(folder, MONDAY, received, redownload=True)
+        ingest_feeds(folder, MONDAY)
+        tables = consolidate(folder, MONDAY)
+    assert (tables["stops"].count(), tables["agency"].count()) == (1, 0)
+
+
 def test_report(finished):
     observed = ["resource_transport_id", "agency_name", "start_date", "end_date", "service_dates_valid"]
     assert_rows(

@@ -1,30 +1,22 @@
 """Every query that has a DuckDB statement returns exactly what that statement does."""
 
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 import feedloom.queries
 from feedloom.queries.directory import all_queries
+from tests.ahead import running
 from tests.compare import assert_same_table, expected
 
-QUERIES = all_queries()
-STATED = [name for name in QUERIES if any(Path(feedloom.queries.__file__).parent.glob(f"*/{name}.sql"))]
+STATED = [name for name in all_queries() if any(Path(feedloom.queries.__file__).parent.glob(f"*/{name}.sql"))]
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, each_dir):
-    """The selected queries, run a few at a time: on small tables each one mostly waits for the scheduler."""
-    tests = [item for item in request.session.items if item.originalname == "test_query_matches_sql"]
-    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
-
-    def run(name: str):
-        return QUERIES[name](spark, each_dir).toArrow()
-
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    selected = [item for item in request.session.items if item.originalname == "test_query_matches_sql"]
+    with running(spark, [test.callspec.params["name"] for test in selected], each_dir) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("name", STATED)
