@@ -5,6 +5,7 @@ for the last pass is measured while that table is written. No algorithm has a li
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -89,23 +90,33 @@ def page_rank(
 
     A step applies the tables of (``node``, ``to_node``, ``share``) in ``transitions`` one after the other; one
     table is the usual case. Nodes without edges spread their score evenly. That only rescales the result, so
-    it is left to the final scaling and a step needs no global sum. Scores grow towards the solution, and the
-    largest ``gain`` of a step bounds the relative error that is left in every one of them.
+    it is left to the final scaling and a step needs no global sum. ``gain`` is what a step adds to a score: the
+    largest bounds the relative error left in any score, and the mean bounds the error of the scale.
     """
     restart = nodes.selectExpr("node", "1D AS score", "0D AS gain")
     totals = [F.expr("sum(score) AS score"), F.expr("sum(gain) AS gain")]
 
+    def scaled(ranks: DataFrame, factor: float | str, node: str = "node") -> DataFrame:
+        return ranks.selectExpr(f"{node} AS node", f"{factor} * score AS score", f"{factor} * gain AS gain")
+
     def flow(ranks: DataFrame, edges: DataFrame, factor: float) -> DataFrame:
-        passed = [f"{factor!r}D * share * {name} AS {name}" for name in ["score", "gain"]]
         # The scores are partitioned by node already and the edges' shuffle is reused: one shuffle per step.
-        return ranks.hint("shuffle_hash").join(edges, "node").selectExpr("to_node AS node", *passed)
+        return scaled(ranks.hint("shuffle_hash").join(edges, "node"), f"{factor} * share", "to_node")
 
     ranks = nodes.selectExpr("node", "1D AS score", "1D AS gain")
-    while True:
+    for n_pass in count(1):
+        before = ranks
         for _ in range(steps_per_pass):
             for edges in transitions[:-1]:
                 ranks = flow(ranks, edges, 1.0).groupBy("node").agg(*totals)
             ranks = flow(ranks, transitions[-1], damping).union(restart).groupBy("node").agg(*totals)
-        ranks, measured = materialize_measured(ranks, "ranks", gain=F.max("gain"), mean=F.avg("score"))
-        if (measured["gain"] or 0) <= tolerance / (1 + tolerance):
+        scale_error = damping / (1 - damping) * F.sum(F.abs("gain")) / F.sum("score")
+        error = F.zeroifnull(F.max(F.abs("gain")) + scale_error)
+        ranks, measured = materialize_measured(ranks, "ranks", error=error, mean=F.avg("score"))
+        if measured["error"] <= tolerance / (1 + tolerance):
             return ranks.select("node", (F.col("score") / measured["mean"]).alias("score"))
+        if n_pass == 3:
+            # By now most of the error fades at the damping rate, so its limit can be taken in one stride
+            # (Haveliwala et al., "Computing PageRank using power extrapolation", 2003).
+            fading = damping**steps_per_pass
+            ranks = scaled(ranks, 1 / (1 - fading)).union(scaled(before, -fading / (1 - fading)))
