@@ -26,9 +26,9 @@ def grid_cell(degrees: Column, decimals: int) -> Column:
 
 def metres_between(lat_a: Column | str, lon_a: Column | str, lat_b: Column | str, lon_b: Column | str) -> Column:
     """Great-circle distance by the haversine formula; null if a coordinate is."""
-    phi_a, phi_b = F.radians(lat_a), F.radians(lat_b)
-    north = F.sin((phi_b - phi_a) / 2)
-    east = F.sin((F.radians(lon_b) - F.radians(lon_a)) / 2)
-    half_chord = F.sqrt(F.pow(north, 2) + F.cos(phi_a) * F.cos(phi_b) * F.pow(east, 2))
+    # Nearby degrees subtract exactly. Converting them first would add an error that can decide a tie.
+    north = F.sin(F.radians(F.try_subtract(lat_b, lat_a)) / 2)
+    east = F.sin(F.radians(F.try_subtract(lon_b, lon_a)) / 2)
+    half_chord = F.sqrt(F.pow(north, 2) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(east, 2))
     # At the antipodes the half chord can exceed 1 by a last digit, where asin is not a number.
     return F.nanvl(F.asin(half_chord), F.asin(F.lit(1.0))) * (2 * EARTH_RADIUS_METRES)

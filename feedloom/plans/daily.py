@@ -129,7 +129,7 @@ def backfill(
     Each date uses its own archives only. Returns the national rows of every date that the folder then holds.
     """
     if dates is None:
-        dates = [day for (day,) in archives.select("date_extraction").distinct().collect()]
+        dates = [day for (day,) in archives.select("date_extraction").distinct().collect()]  # One row per run.
 
     def rebuild(day: date) -> None:
         own = last_tries(archives.where(F.col("date_extraction") == day)).select(FEED, "content")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.basic import evaluate_once
+from feedloom.session import spread
 
 # ``is_available`` is a variant because a missing flag and a null one mean different things.
 DOCUMENT_SCHEMA = """struct<
@@ -38,7 +39,8 @@ def read_catalog_pages(spark: SparkSession, path: str, run_date: date) -> DataFr
     in_order = Window.orderBy(F.length("page"), "page")
     numbers = pages.select("page").withColumn("page_no", F.row_number().over(in_order).cast("long"))
     documents = pages.select("page", F.posexplode(F.from_json("value", "array<string>")).alias("place", "body"))
-    return documents.join(numbers, "page").select(
+    # A page is cut up by one task, but its documents are parsed by many.
+    return spread(documents, "page", "place").join(numbers, "page").select(
         (F.shiftleft("page_no", 32) + F.col("place")).alias("doc_no"),
         F.lit(run_date).alias("date_extraction"),
         "body",

@@ -131,3 +131,10 @@ def test_distances(spark):
     assert across == pytest.approx(111.195, abs=1e-3)
     assert antipodes == pytest.approx(20_015_087, abs=1)
     assert unknown is None
+
+
+def test_equal_steps_north_and_south_are_exactly_as_long(spark):
+    rows = frame(spark, "here double", [(48 + step / 1024,) for step in range(50)])
+    ends = [F.col("here") + 1 / 2048, F.col("here") - 1 / 2048]
+    lengths = rows.select(*(geo.metres_between("here", F.lit(2.0), end, F.lit(2.0)) for end in ends))
+    assert all(north == south for north, south in tuples(lengths))
