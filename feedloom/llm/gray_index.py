@@ -49,23 +49,24 @@ class GrayIndex:
         left, right = content.toDF(*_TREE, "left", "members"), content.toDF(*_TREE, "right", "others")
         paired = self._page_pairs(pages).join(left, [*_TREE, "left"]).join(right, [*_TREE, "right"])
         work = spread(paired, *_TREE, "left", "right").select(*alone.columns).union(alone)
-        search = partial(search_pages, shifts=self._shifts, prefixes=self._prefixes)
+        search = partial(search_pages, shifts=self.shifts, prefixes=self.prefixes)
         return work.mapInArrow(search, "node bigint, to_node bigint")
 
     @property
-    def _shifts(self) -> list[int]:
+    def shifts(self) -> list[int]:
+        """How far each rotation turns a fingerprint to the left."""
         return [0, *accumulate(block_widths(self.radius + 1)[:-1])]
 
     @property
-    def _prefixes(self) -> list[int]:
+    def prefixes(self) -> list[int]:
         """Mask k covers leading bits in which k differences are allowed, whatever the rotation."""
         return [(1 << BITS) - (1 << (BITS - width)) for width in accumulate(sorted(block_widths(self.radius + 1)))]
 
     def _pages(self, fingerprints: DataFrame) -> DataFrame:
         """Runs of at most ``page_size`` rotated fingerprints, consecutive in the Gray order of one tree."""
-        rotations = F.array(*(_rotate_left(F.col("fingerprint"), shift) for shift in self._shifts))
+        rotations = F.array(*(_rotate_left(F.col("fingerprint"), shift) for shift in self.shifts))
         entries = fingerprints.select("fingerprint").distinct().select(F.posexplode(rotations).alias("rotation", "code"))
-        head = F.col("code").bitwiseAND(bit_pattern(self._prefixes[0]))
+        head = F.col("code").bitwiseAND(bit_pattern(self.prefixes[0]))
         ranked = entries.withColumns({"head": head, "rank": gray_rank(F.col("code"))})
         ordered = ranked.repartitionByRange("rotation", "rank").sortWithinPartitions("rotation", "rank")
         return ordered.mapInArrow(partial(cut_pages, page_size=self.page_size), PAGE_COLUMNS)
@@ -83,7 +84,7 @@ class GrayIndex:
 
         pairs = levels[-1].where("node = 0").selectExpr(*_TREE, "0L AS left_node", "0L AS right_node")
         differing = F.expr("(left_pattern ^ right_pattern) & left_mask & right_mask")
-        allowed = [F.bit_count(differing.bitwiseAND(bit_pattern(mask))) <= k for k, mask in enumerate(self._prefixes)]
+        allowed = [F.bit_count(differing.bitwiseAND(bit_pattern(mask))) <= k for k, mask in enumerate(self.prefixes)]
         for level in reversed(levels):
             pairs = pairs.selectExpr(*_TREE, "left_node AS left_parent", "right_node AS right_parent")
             for side in ("left", "right"):
