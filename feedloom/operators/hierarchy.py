@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.stops import station_ids
 from feedloom.schemas import FEED, STOP
-from feedloom.sources.scratch import materialize_measured
+from feedloom.sources.scratch import materialize_measured, release
 
 
 def station_roots(stops: DataFrame) -> DataFrame:
@@ -21,9 +21,11 @@ def station_roots(stops: DataFrame) -> DataFrame:
         "bigint(station_id != stop_id) AS depth",
         "if(station_id = stop_id, 'root', NULL) AS outcome",
     )
-    n_before = None
+    n_before, previous = None, chains
     while True:
         chains, measured = materialize_measured(chains, "chains", n_open=F.count_if(F.isnull("outcome")))
+        release(previous)
+        previous = chains
         if measured["n_open"] in (0, n_before):
             break
         n_before = measured["n_open"]

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedloom.functions.geo import metres_between
+from feedloom.functions.sets import set_fingerprint
 from feedloom.functions.times import sequence_number, service_seconds
 from feedloom.operators.ranking import first_per_key
 from feedloom.rules import DEFAULT_RULES, Rules
-from feedloom.schemas import RUN, STOP, TRIP
+from feedloom.schemas import RUN, STATION, STOP, TRIP
 
 TIMETABLE_COLUMNS = [*RUN, "position", "sequence_no", "stop_id", "station_id", "seconds"]
 
@@ -28,6 +29,16 @@ def in_run_order(*columns: Column | str) -> Column:
     return F.sort_array(F.collect_list(F.struct("position", *columns)))
 
 
+def distinct_rides(timetable: DataFrame, columns: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """The calls (``position``, station and ``columns``) of each distinct run, under a ``ride`` that equal runs share.
+
+    ``within`` names columns that cut runs into parts. No run is gathered into a list.
+    """
+    call = ["position", *STATION, *columns]
+    ride = set_fingerprint(*call, over=Window.partitionBy(*RUN, *within))
+    return timetable.select(ride.alias("ride"), *call).distinct()
+
+
 def day_timetable(stop_times: DataFrame, runs: DataFrame, stops: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Each run's calls at known stops, once each, with their ``position`` from 1 and arrival in ``seconds``.
 

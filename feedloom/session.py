@@ -39,8 +39,10 @@ def is_local(spark: SparkSession) -> bool:
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the ``TUNING`` settings that the session does not set itself."""
-    # A stream keeps one state store per shuffle partition, and the default of 200 is meant for a cluster.
-    local = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    # A stream keeps one state store per shuffle partition, and a listing has a task per folder. Both defaults are
+    # meant for a cluster.
+    per_core = ["spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism"]
+    local = dict.fromkeys(per_core, str(spark.sparkContext.defaultParallelism)) if is_local(spark) else {}
     for key, value in (TUNING | local).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -62,11 +64,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows over the whole cluster, when their size says nothing about the work that each one causes."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows)), *keys)
 
 
 def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

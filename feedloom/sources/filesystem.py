@@ -51,15 +51,21 @@ def make_application_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Only for one that this run has made under a name of its own."""
+    fs, made = _locate(spark, path)
+    fs.delete(made, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder under ``parent``, removed at the end of the block."""
     path = f"{parent}/job-{uuid.uuid4().hex}"
-    fs, made = _make_new_folder(spark, path)
+    _make_new_folder(spark, path)
     try:
         yield path
     finally:
-        fs.delete(made, True)
+        remove(spark, path)
 
 
 def move(spark: SparkSession, path: str, destination: str) -> None:

@@ -4,6 +4,8 @@ A written table survives the loss of any executor, ends the lineage of iterative
 its true size. Each application works in a subfolder of its own making, which goes when the application ends.
 """
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -11,6 +13,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,7 @@ ROW_GROUP_BYTES = 8 << 20
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _folders: dict[tuple[str, str], str] = {}
 _folders_lock = threading.Lock()
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +40,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(f"file://{tempfile.mkdtemp(prefix='feedloom-')}")
+    made = tempfile.mkdtemp(prefix="feedloom-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    context.setCheckpointDir(f"file://{made}")
     return context.getCheckpointDir()
 
 
@@ -75,7 +81,16 @@ def _write(rows: DataFrame, label: str, partition_by: Sequence[str]) -> str:
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that table."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(_write(rows, label, partition_by))
+    path = _write(rows, label, partition_by)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Free a table that ``materialize`` returned and that nothing will read again. Any other is left alone."""
+    if path := _table_paths.pop(table, None):
+        filesystem.remove(table.sparkSession, path)
 
 
 def materialize_all(**tables: DataFrame) -> list[DataFrame]:
@@ -84,9 +99,11 @@ def materialize_all(**tables: DataFrame) -> list[DataFrame]:
     return together(spark, *(partial(materialize, rows, label) for label, rows in tables.items()))
 
 
-def materialize_split(rows: DataFrame, label: str, column: str, values: Sequence[str]) -> dict[str, DataFrame]:
+def materialize_split(
+    rows: DataFrame, label: str, column: str, values: Sequence[str], partition_by: Sequence[str] = ()
+) -> dict[str, DataFrame]:
     """Compute ``rows`` once, into one scratch table per value of ``column``, each with its own true size."""
-    path = _write(rows, label, [column])
+    path = _write(rows, label, [column, *partition_by])
     reader = rows.sparkSession.read.schema(rows.drop(column).schema)
 
     def table(folder: str) -> DataFrame:
