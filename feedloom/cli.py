@@ -9,13 +9,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.operators.service_day import ServiceDay
-from feedloom.plans import coverage, outputs
+from feedloom.plans import coverage, legacy, outputs
 from feedloom.plans.catalog import fetch_catalog
-from feedloom.plans.daily import backfill, close_run, gather_inputs, run_daily
+from feedloom.plans.daily import backfill, run_daily
 from feedloom.plans.editions import FeedStore
-from feedloom.plans.legacy import run_legacy
+from feedloom.plans.progress import BATCHES
 from feedloom.plans.report import run_network_report
-from feedloom.plans.resume import consolidate_finished, resume_run
 from feedloom.queries.directory import TOPICS, all_queries, queries_of
 from feedloom.schemas import STORED_SCHEMAS
 from feedloom.session import build_session
@@ -46,20 +45,16 @@ def _catalog(folder: DataFolder, options: argparse.Namespace) -> DataFrame | Non
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Download and process a date's feeds into the national table."""
-    folder = DataFolder(spark, options.data_dir)
-    inputs = {
-        "catalog_docs": _catalog(folder, options),
-        "transport": None if options.offline else Web(),
-        "redownload": options.redownload,
-    }
-    if options.resumable:
-        gather_inputs(folder, options.date, **inputs)
-        resume_run(folder, options.date)
-        consolidate_finished(folder, options.date)
-        close_run(folder, options.date)
-    else:
-        (run_legacy if options.legacy else run_daily)(folder, options.date, **inputs)
+    """Download and process a date's feeds into the national table. Started again, it skips finished feeds."""
+    folder = DataFolder(spark, options.data_dir, legacy.SECTION if options.legacy else None)
+    (legacy.run_legacy if options.legacy else run_daily)(
+        folder,
+        options.date,
+        catalog_docs=_catalog(folder, options),
+        transport=None if options.offline else Web(),
+        redownload=options.redownload,
+        batches=options.batches,
+    )
     folder.read(outputs.RUN_SUMMARY, options.date).orderBy("n_feeds").show(50, truncate=False)
 
 
@@ -151,9 +146,8 @@ def build_parser() -> argparse.ArgumentParser:
         on[action].add_argument("--tables", required=action is not stream, help="folder of stored Parquet tables")
 
     on[run].add_argument("--redownload", action="store_true", help="fetch archives that have landed already")
-    variant = on[run].add_mutually_exclusive_group()
-    variant.add_argument("--resumable", action="store_true", help="skip feeds that an earlier attempt finished")
-    variant.add_argument("--legacy", action="store_true", help="apply the original rules")
+    on[run].add_argument("--batches", type=int, default=BATCHES, help="commit the feeds in this many steps")
+    on[run].add_argument("--legacy", action="store_true", help="apply the original rules, in the subfolder legacy")
 
     on[audit].add_argument("--registry", required=True, help="the registry of transport authorities, as CSV")
 

@@ -7,7 +7,7 @@ its partitions; if one trip is hot, adaptive execution splits it (see ``feedloom
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feedloom.functions.times import service_hour
@@ -44,12 +44,25 @@ def run_stop_times(stop_times: DataFrame, runs: DataFrame) -> DataFrame:
     return stop_times.select(CALL_IDENTITY).join(runs, TRIP)
 
 
-def _distinct_calls(stop_times: DataFrame) -> DataFrame:
-    """Boarding codes get their default only after repeats are removed, so null and "0" make two calls."""
+def _classified(stop_times: DataFrame) -> DataFrame:
+    """Give boarding codes their default, and add the ``hour`` and whether the call is ``regular``."""
     defaults = {code: F.coalesce(code, F.lit("0")) for code in ["pickup_type", "drop_off_type"]}
     regular = F.expr("pickup_type = '0' OR drop_off_type = '0'")
-    calls = stop_times.distinct().withColumns(defaults)
-    return calls.withColumns({"regular": regular, "hour": service_hour("arrival_time")})
+    return stop_times.withColumns(defaults).withColumns({"regular": regular, "hour": service_hour("arrival_time")})
+
+
+def _distinct_calls(stop_times: DataFrame) -> DataFrame:
+    """Boarding codes get their default only after repeats are removed, so null and "0" make two calls."""
+    return _classified(stop_times.distinct())
+
+
+def _in_peak(rules: Rules) -> Column:
+    return F.col("regular") & F.col("hour").between(*rules.peak_hours)
+
+
+def peak_stop_times(stop_times: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The regular stop times of the morning peak, repeats included, whether their trips run or not."""
+    return _classified(stop_times).where(_in_peak(rules))
 
 
 def run_calls(stop_times: DataFrame, runs: DataFrame) -> DataFrame:
@@ -99,8 +112,7 @@ def by_platform(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> GroupedData:
     Hours do not wrap: 31:00 is not in this day's peak. Only peak calls are counted by direction, so the others
     lose their sequence and make fewer groups.
     """
-    peak = F.col("regular") & F.col("hour").between(*rules.peak_hours)
-    marked = calls.withColumn("in_peak", peak.eqNullSafe(True))
+    marked = calls.withColumn("in_peak", _in_peak(rules).eqNullSafe(True))
     return marked.withColumn("stop_sequence", F.expr("if(in_peak, stop_sequence, NULL)")).groupBy(PLATFORM)
 
 

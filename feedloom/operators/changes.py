@@ -52,7 +52,7 @@ def archive_changes(archives: DataFrame) -> DataFrame:
     Archives and members are reduced to SHA-256 digests where they are read; only those are shuffled.
     """
     chosen = last_tries(archives).select(FEED, "date_extraction", "archive_id", "content")
-    inventory = inspect_archives(chosen.withColumn("digest", F.sha2("content", 256)))
+    inventory = inspect_archives(chosen.withColumn("digest", F.sha2("content", 256)), digests=True)
     files = "transform(filter(members, m -> m.error IS NULL), m -> struct(m.table_name AS name, m.digest))"
     edition = F.expr(f"if(error IS NULL, struct(date_extraction, digest, {files} AS files), NULL)")
     earlier = Window.partitionBy(FEED).orderBy("date_extraction").rowsBetween(Window.unboundedPreceding, -1)

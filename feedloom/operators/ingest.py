@@ -1,5 +1,6 @@
 """From archives to validated tables."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +20,9 @@ def last_tries(archives: DataFrame) -> DataFrame:
     return archives.join(chosen, "archive_id", "left_semi")
 
 
-def inspect_archives(archives: DataFrame) -> DataFrame:
+def inspect_archives(archives: DataFrame, digests: bool = False) -> DataFrame:
     """The inventory of each archive (see ``scan_archives``) and the ``result`` of its validation."""
-    return scan_archives(archives).drop(*BLOCK_COLUMNS).withColumn("result", schema_result())
+    return scan_archives(archives, digests=digests).drop(*BLOCK_COLUMNS).withColumn("result", schema_result())
 
 
 def member_rows(table: str) -> Column:
@@ -53,14 +54,17 @@ def ingest_status(inventory: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Unpacked:
-    """Opened archives, at most one per feed: the ``inventory`` of all and the accepted ones' ``blocks`` by table."""
+    """Opened archives: the ``inventory`` of all, and the accepted ones' ``tables`` as ``parse_records`` gives them.
+
+    The methods that go by feed expect at most one archive of each.
+    """
 
     inventory: DataFrame
-    blocks: dict[str, DataFrame]
+    tables: dict[str, DataFrame]
 
-    def table(self, name: str, *also: str) -> DataFrame:
-        """One table of all accepted feeds, as ``parse_records`` gives it."""
-        return parse_records(self.blocks[name], FEED_COLUMNS[name], also)
+    def narrowed(self, choose: Callable[[DataFrame], DataFrame]) -> "Unpacked":
+        """The archives that ``choose`` keeps, by columns that the inventory and the tables share."""
+        return Unpacked(choose(self.inventory), {name: choose(rows) for name, rows in self.tables.items()})
 
     def headers(self) -> DataFrame:
         """The ``feed_headers`` of the accepted feeds."""
@@ -78,34 +82,38 @@ class Unpacked:
             if name == "feed_headers":
                 return self.headers()
             order = [F.col(LINE).alias("row_no")] if name in ORDERED_TABLES else []
-            return self.table(name).select(*order, FEED, *FEED_COLUMNS[name])
+            return self.tables[name].select(*order, FEED, *FEED_COLUMNS[name])
 
         return FeedTables.build(stored)
 
 
-def _validated(scanned: DataFrame) -> DataFrame:
-    """A scan without the blocks of rejected archives, each block with its file's ``column_names``."""
-    scanned = scanned.withColumn("result", schema_result())
-    is_inventory = F.isnull("table_name")
-    return scanned.where(is_inventory | (F.col("result") == ACCEPTED)).withColumns(
-        {
-            "column_names": F.try_element_at("headers", "table_name"),
-            "headers": F.when(is_inventory, F.col("headers")),
-            "table_name": F.coalesce("table_name", F.lit(_INVENTORY)),
-        }
-    )
-
-
 def read_one_table(archives: DataFrame, name: str) -> DataFrame:
-    """One table of the accepted archives, as a plain plan without any scratch table."""
-    return parse_records(_validated(scan_archives(archives, [name])), FEED_COLUMNS[name])
+    """One table of the accepted archives."""
+    return unpack(archives, [name]).tables[name]
 
 
-def unpack(archives: DataFrame, retry_unquoted: bool = False) -> Unpacked:
-    """Inflate and validate archives, now, into a scratch table.
+def unpack(
+    archives: DataFrame,
+    tables: Sequence[str] = tuple(FEED_TABLES),
+    also: Sequence[str] = (),
+    partition_by: Sequence[str] = (),
+    retry_unquoted: bool = False,
+    result: Callable[[], Column] = schema_result,
+) -> Unpacked:
+    """Inflate each archive once, now, into a scratch table of blocks, and validate it by ``result``.
 
     A zip cannot be split, but that table can: however large one feed is, its records are parsed by many tasks.
+    Rows keep the columns of their archive or block that are named in ``also`` or ``partition_by``; a filter on the
+    latter reads no other block.
     """
-    scanned = _validated(scan_archives(archives, FEED_TABLES, retry_unquoted=retry_unquoted))
-    staged = materialize_split(scanned, "unpacked", "table_name", [_INVENTORY, *FEED_TABLES])
-    return Unpacked(inventory=staged.pop(_INVENTORY).drop(*BLOCK_COLUMNS, "column_names"), blocks=staged)
+    scanned = scan_archives(archives, tables, retry_unquoted=retry_unquoted).fillna({"table_name": _INVENTORY})
+    staged = materialize_split(scanned, "unpacked", "table_name", [_INVENTORY, *tables], partition_by)
+    inventory = staged.pop(_INVENTORY).drop(*BLOCK_COLUMNS).withColumn("result", result())
+    counting = F.expr(f"if(result = '{ACCEPTED}', filter(members, member -> member.error IS NULL).reading, array())")
+    discarded = inventory.select(F.explode(F.array_except("readings", counting)).alias("reading"))
+
+    def parsed(name: str) -> DataFrame:
+        blocks = staged[name].join(discarded, "reading", "left_anti")
+        return parse_records(blocks, FEED_COLUMNS[name], [*also, *partition_by])
+
+    return Unpacked(inventory, {name: parsed(name) for name in tables})

@@ -40,16 +40,11 @@ def column_usage(feed_headers: DataFrame) -> DataFrame:
 
 
 def widen(raw: DataFrame, table: str, columns: Collection[str]) -> DataFrame:
-    """A raw table with exactly ``columns``, standard ones first. Any other values stay in its map."""
+    """A raw table with exactly ``columns``, standard ones first."""
     standard = [name for name in FEED_COLUMNS[table] if name in columns]
     promoted = sorted(set(columns) - set(standard))
-    return raw.select(
-        *standard,
-        *(F.try_element_at(EXTRA, F.lit(name)).alias(name) for name in promoted),
-        *LINEAGE,
-        LINE,
-        F.map_filter(EXTRA, lambda name, _: ~name.isin(*promoted, *LINEAGE)).alias(EXTRA),
-    )
+    others = [F.try_element_at(EXTRA, F.lit(name)).alias(name) for name in promoted]
+    return raw.select(*standard, *others, *LINEAGE, LINE)
 
 
 def stops_with_extras(raw_stops: DataFrame) -> DataFrame:
@@ -66,10 +61,10 @@ def profile_columns(consolidated: dict[str, DataFrame], usage: DataFrame) -> Dat
 
     def cells(name: str, table: DataFrame) -> DataFrame:
         # The cell without a column name occurs once per row, and so counts the rows.
-        columns = [column for column in table.columns if column not in (*LINEAGE, LINE, EXTRA)]
+        columns = [column for column in table.columns if column not in (*LINEAGE, LINE)]
         pairs = ", ".join(["string(NULL), string(NULL)", *(f"'{column}', `{column}`" for column in columns)])
         wide = table.selectExpr(f"stack({len(columns) + 1}, {pairs}) AS (column_name, value)")
-        return wide.union(table.select(F.explode(EXTRA))).withColumn("table_name", F.lit(name))
+        return wide.withColumn("table_name", F.lit(name))
 
     nothing = usage.where("false").selectExpr("column_name", "string(NULL) AS value", "table_name")
     stats = (

@@ -40,19 +40,25 @@ def _omitted_columns(feed_headers: DataFrame) -> DataFrame:
 
 def _fill_names(routes: DataFrame, rules: Rules) -> DataFrame:
     long_name = F.expr("if(no_long_names, route_short_name, route_long_name)")
-    return routes.withColumns(
-        {
-            "route_short_name": F.coalesce(non_empty("route_short_name"), long_name),
-            "route_long_name": long_name,
-            "mode": route_mode("route_type", rules),
-        }
-    )
+    short_name = non_empty("route_short_name")
+    short_name = short_name if rules.nameless_routes else F.coalesce(short_name, long_name)
+    names = {"route_short_name": short_name, "route_long_name": long_name}
+    return routes.withColumns({**names, "mode": route_mode("route_type", rules)})
+
+
+def _with_national_id(agency: DataFrame, omitted: DataFrame) -> DataFrame:
+    national_id = F.when(F.col("no_agency_ids"), "").otherwise(with_feed_prefix("agency_id"))
+    return agency.join(omitted, FEED, "left").select(*agency.columns, national_id.alias("national_id"))
+
+
+def agency_ids(agency: DataFrame, feed_headers: DataFrame) -> DataFrame:
+    """Add to each agency row the ``national_id`` under which ``route_agencies`` knows it."""
+    return _with_national_id(agency, _omitted_columns(feed_headers))
 
 
 def _attach_agencies(routes: DataFrame, agency: DataFrame, omitted: DataFrame) -> DataFrame:
     own_id = with_feed_prefix("agency_id")
-    agencies = agency.join(omitted, FEED, "left")
-    agencies = agencies.withColumn("agency_id", F.when(F.col("no_agency_ids"), "").otherwise(own_id))
+    agencies = _with_national_id(agency, omitted).withColumn("agency_id", F.col("national_id"))
     described = first_per_key(agencies, [FEED, "agency_id"], ["row_no"]).select(FEED, *AGENCY_COLUMNS)
     first = agencies.groupBy(FEED).agg(F.expr("struct(min_by(agency_id, row_no) AS id) AS first_agency"))
     default_id = F.expr("if(first_agency IS NULL, '', first_agency.id)")
@@ -92,9 +98,9 @@ def describe_routes(feeds: FeedTables, rules: Rules = DEFAULT_RULES) -> DataFram
 
 def running_lines(described: DataFrame, on_demand: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The named routes that run, with their mode label as ``route_type`` and that label's ``priority``."""
+    named = described if rules.nameless_routes else described.where("route_short_name IS NOT NULL")
     return (
-        described.where("route_short_name IS NOT NULL")
-        .join(on_demand, ROUTE)
+        named.join(on_demand, ROUTE)
         .withColumn("route_type", label_on_demand("mode", F.col("ligne_ad")))
         .withColumn("priority", mode_priority("route_type", rules))
     )

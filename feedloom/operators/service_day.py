@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from feedloom.operators import calls, routes, services, stops, timetable, validation
 from feedloom.operators.station_routes import station_routes
 from feedloom.rules import DEFAULT_RULES, Rules
-from feedloom.schemas import FEED, FeedTables
+from feedloom.schemas import FEED, STOP, TRIP, FeedTables
 from feedloom.sources.scratch import materialize_all
 
 
@@ -51,7 +51,8 @@ class ServiceDay:
 
     @cached_property
     def platforms(self) -> DataFrame:
-        return self._count(calls.run_calls(self.feeds.stop_times, self.runs))
+        counts = calls.platform_counts(calls.run_calls(self.feeds.stop_times, self.runs), self.rules)
+        return calls.at_stations(counts, self.feeds.stops)
 
     @cached_property
     def timetable(self) -> DataFrame:
@@ -66,35 +67,34 @@ class ServiceDay:
         return timetable.trip_hops(self.timetable_with(stops.stop_stations(self.feeds.stops)))
 
     def status(self) -> DataFrame:
-        """The feeds' statuses alone, counting calls only in the few feeds whose status depends on them."""
-        doubtful = self.services.join(validation.unsequenced_feeds(self.feeds.feed_headers), FEED, "left_semi")
-        frequency = self._frequency(calls.running_trips(self.feeds.trips, self.feeds.routes, doubtful))
-        return validation.feed_status(self.feeds, self.services, frequency)
+        """The feeds' statuses alone, looking at calls only in the few feeds whose status depends on them."""
+        doubtful = self.feeds.only(validation.unsequenced_feeds(self.feeds.feed_headers))
+        runs = calls.running_trips(doubtful.trips, doubtful.routes, self.services)
+        peak = calls.peak_stop_times(doubtful.stop_times, self.rules)
+        called = peak.join(runs, TRIP, "left_semi").join(doubtful.stops, STOP, "left_semi")
+        return validation.feed_status(self.feeds, self.services, called)
 
     def lines(self) -> DataFrame:
         """The routes that run, described and flagged."""
-        _, lines = self._frequency_and_lines()
+        _, lines = self._frequency_and_lines(self.runs, stops.station_ids(self.feeds.stops))
         return lines
 
     def results(self) -> FeedResults:
-        """Statuses and station-by-line rows, from one pass over the calls."""
-        frequency, lines = self._frequency_and_lines()
+        """Statuses and station-by-line rows, from one pass over the calls and one choice among repeated stops."""
+        runs, named = materialize_all(runs=self.runs, stops=stops.named_stops(self.feeds.stops, self.rules.names))
+        frequency, lines = self._frequency_and_lines(runs, named.select(*STOP, "station_id"))
         status, lines = materialize_all(
-            status=validation.feed_status(self.feeds, self.services, frequency),
+            status=validation.feed_status(self.feeds, self.services, frequency.where("freq_ppm_max > 0")),
             lines=routes.main_mode_lines(lines, self.rules),
         )
         lines = lines.join(validation.successful_feeds(status), FEED, "left_semi")
-        return FeedResults(status, station_routes(frequency, lines, self.feeds.stops, self.run_date, self.rules))
+        return FeedResults(status, station_routes(frequency, lines, named, self.run_date, self.rules))
 
-    def _count(self, run_calls: DataFrame) -> DataFrame:
-        return calls.at_stations(calls.platform_counts(run_calls, self.rules), self.feeds.stops)
-
-    def _frequency(self, runs: DataFrame) -> DataFrame:
-        """``peak_frequency`` of ``condensed_calls``: its numbers of calls are only good for on-demand flags."""
-        return calls.peak_frequency(self._count(calls.condensed_calls(self.feeds.stop_times, runs, self.rules)))
-
-    def _frequency_and_lines(self) -> tuple[DataFrame, DataFrame]:
+    def _frequency_and_lines(self, runs: DataFrame, station_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``peak_frequency`` of ``condensed_calls``, whose numbers of calls are only good for on-demand flags."""
+        counts = calls.platform_counts(calls.condensed_calls(self.feeds.stop_times, runs, self.rules), self.rules)
         frequency, described = materialize_all(
-            frequency=self._frequency(self.runs), routes=routes.describe_routes(self.feeds, self.rules)
+            frequency=calls.peak_frequency(counts.join(station_ids, STOP)),
+            routes=routes.describe_routes(self.feeds, self.rules),
         )
         return frequency, routes.running_lines(described, calls.on_demand_routes(frequency), self.rules)

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.ids import short_id, with_feed_prefix
-from feedloom.functions.text import display_name, reduce_name
+from feedloom.functions.text import display_name
 from feedloom.operators.ranking import first_per_key
-from feedloom.operators.stops import with_station_details
 from feedloom.rules import DEFAULT_RULES, Rules
-from feedloom.schemas import ROUTE, STATION
+from feedloom.schemas import FEED, ROUTE, STATION
 
 SCHEMA = """
     dataset_id string, stop_id string, route_id string, stop_name string, stop_name_red string,
@@ -28,7 +27,7 @@ def collapse_variants(served: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 
 def station_routes(
-    frequency: DataFrame, lines: DataFrame, stops: DataFrame, run_date: date, rules: Rules = DEFAULT_RULES
+    frequency: DataFrame, lines: DataFrame, named_stops: DataFrame, run_date: date, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """One row per station and line name, from the ``peak_frequency`` of the given ``running_lines``.
 
@@ -39,12 +38,12 @@ def station_routes(
     national_forms = {
         "stop_id": with_feed_prefix("station_id"),
         "route_id": with_feed_prefix("route_id"),
-        "stop_name": display_name("station_name", rules.names),
-        "stop_name_red": reduce_name("station_name", rules.names),
         "date_extraction": F.lit(run_date.isoformat()),
     }
     short_ids = {
         "stop_id_red": short_id("stop_id", "stop_name_red"),
         "route_id_red": short_id("route_id", "route_short_name"),
     }
-    return with_station_details(served, stops).withColumns(national_forms).withColumns(short_ids).select(COLUMNS)
+    details = ["display_name AS stop_name", "stop_name_red", "latitude", "longitude"]
+    stations = named_stops.selectExpr(FEED, "stop_id AS station_id", *details)
+    return served.join(stations, STATION, "left").withColumns(national_forms).withColumns(short_ids).select(COLUMNS)

@@ -60,3 +60,10 @@ def name_dictionary(stops: DataFrame, rules: NameRules = DEFAULT_RULES.names) ->
         display_name("stop_name", rules).alias("display_name"),
         "n_stops",
     )
+
+
+def named_stops(stops: DataFrame, rules: NameRules = DEFAULT_RULES.names) -> DataFrame:
+    """Each stop with its ``station_id``, its own position, and its own name in the forms of ``name_dictionary``."""
+    placed = with_position(with_station_id(unique_stops(stops)))
+    described = placed.join(name_dictionary(stops, rules), "stop_name", "left")
+    return described.select(*STOP, "station_id", "latitude", "longitude", "stop_name_red", "display_name")

@@ -79,17 +79,17 @@ def unsequenced_feeds(feed_headers: DataFrame) -> DataFrame:
     return feed_headers.where(unsequenced).select(FEED)
 
 
-def feed_status(feeds: FeedTables, services: DataFrame, frequency: DataFrame) -> DataFrame:
+def feed_status(feeds: FeedTables, services: DataFrame, peak_calls: DataFrame) -> DataFrame:
     """One ``result`` per feed that has headers: the first fault that applies, or ``success``.
 
-    ``services`` are those of the run date. ``frequency`` is its peak frequency, which may be limited to
-    ``unsequenced_feeds``: without sequences, peak calls cannot be told apart by direction.
+    ``services`` are those of the run date. ``peak_calls`` has rows for the feeds that call in its morning peak,
+    at least among ``unsequenced_feeds``: without sequences, peak calls cannot be told apart by direction.
     """
     evidence = (
         feeds.stops.where("stop_id IS NOT NULL")
         .selectExpr(FEED, "'stop' AS seen")
         .unionByName(services.selectExpr(FEED, "'service' AS seen"))
-        .unionByName(frequency.where("freq_ppm_max > 0").selectExpr(FEED, "'peak' AS seen"))
+        .unionByName(peak_calls.selectExpr(FEED, "'peak' AS seen"))
         .groupBy(FEED)
         .agg(*(F.expr(f"bool_or(seen = '{seen}') AS has_{seen}") for seen in ["stop", "service", "peak"]))
     )

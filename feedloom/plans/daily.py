@@ -1,23 +1,27 @@
 """The main job: a date's catalogue and archives become the national table and its side tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions.ids import feed_of_resource
 from feedloom.operators.aggregates import aggregate_matches
 from feedloom.operators.ingest import Unpacked, last_tries, unpack
 from feedloom.operators.national import national_stops
 from feedloom.operators.raw_tables import raw_table
-from feedloom.operators.service_day import FeedResults, ServiceDay
+from feedloom.operators.service_day import FeedResults
 from feedloom.operators.station_routes import SCHEMA
 from feedloom.operators.summary import feed_counts, network_summary, run_summary
+from feedloom.operators.validation import with_expected_feeds
 from feedloom.plans import outputs
 from feedloom.plans.catalog import save_catalog
 from feedloom.plans.download import download_feeds, land_received
-from feedloom.plans.ingest import save_consolidated, save_raw_tables, unpack_landed
+from feedloom.plans.ingest import save_consolidated, save_raw_tables
+from feedloom.plans.progress import BATCHES, FinishedFeeds, finish_landed, process_archives
 from feedloom.rules import DEFAULT_RULES, Rules
 from feedloom.schemas import FEED, FeedTables
 from feedloom.session import together
@@ -26,46 +30,41 @@ from feedloom.sources.scratch import scratch_scope
 from feedloom.sources.transports import Transport
 
 
-def process_archives(unpacked: Unpacked, run_date: date, rules: Rules = DEFAULT_RULES) -> FeedResults:
-    """A status for every opened archive, and the station-by-line rows of those that succeed."""
-    results = ServiceDay(unpacked.feeds(), run_date, rules).results()
-    return FeedResults(results.status.unionByName(unpacked.rejected()), results.station_routes)
+@dataclass(frozen=True)
+class DailyRun:
+    """What a run saved: the ``national`` table, and the work on each of its ``feeds``."""
+
+    national: DataFrame
+    feeds: FinishedFeeds
 
 
 def save_national_table(
     folder: DataFolder, run_date: date, results: FeedResults, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Save the feeds' statuses and rows, then deduplicate the saved rows into the national table."""
-    station_routes, _ = together(
-        folder.spark,
-        partial(folder.write, outputs.STATION_ROUTES, run_date, results.station_routes),
-        partial(folder.write, outputs.FEED_STATUS, run_date, results.status),
-    )
-    return folder.write(outputs.NATIONAL_STOPS, run_date, national_stops(station_routes, rules))
+    """Save the feeds' statuses and rows, then deduplicate the saved rows into the national table.
+
+    A feed that the date's saved catalogue lists, but that has no status, is saved as ``not found``.
+    """
+    status = results.status
+    if (catalog := folder.read_if_saved(outputs.CATALOG, run_date)) is not None:
+        status = with_expected_feeds(status, catalog.select(feed_of_resource()))
+    with folder.drafting() as drafts:
+        if (refreshed := folder.read_if_saved(outputs.REFRESHED_ARCHIVES, run_date)) is not None:
+            # What earlier refreshes brought in is replaced here, so the next one has to start over.
+            drafts.save(outputs.REFRESHED_ARCHIVES, run_date, refreshed.limit(0))
+        station_routes, _ = together(
+            folder.spark,
+            partial(drafts.write, outputs.STATION_ROUTES, run_date, results.station_routes),
+            partial(drafts.save, outputs.FEED_STATUS, run_date, status),
+        )
+        drafts.save(outputs.NATIONAL_STOPS, run_date, national_stops(station_routes, rules))
+    return folder.read(outputs.NATIONAL_STOPS, run_date, SCHEMA)
 
 
 def save_network_summary(folder: DataFolder, run_date: date, feeds: FeedTables) -> DataFrame:
     return folder.write(outputs.NETWORK_SUMMARY, run_date, network_summary(feeds, run_date))
 
 
-def save_feed_outputs(
-    folder: DataFolder, run_date: date, unpacked: Unpacked, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Save everything that derives from the archives, and return the national table."""
-
-    def raw(name: str) -> DataFrame:
-        return raw_table(unpacked.table(name), run_date)
-
-    national, *_ = together(
-        folder.spark,
-        lambda: save_national_table(folder, run_date, process_archives(unpacked, run_date, rules), rules),
-        lambda: save_network_summary(folder, run_date, unpacked.feeds()),
-        lambda: save_consolidated(folder, run_date, raw, unpacked.headers()),
-        lambda: save_raw_tables(folder, run_date, unpacked),
-    )
-    return national
-
-
 def close_run(folder: DataFolder, run_date: date) -> DataFrame:
     """Save each feed's counts and the totals per status from a date's saved tables, and return the totals."""
     catalog = folder.read_if_saved(outputs.CATALOG, run_date)
@@ -99,6 +98,25 @@ def gather_inputs(
         download_feeds(folder, run_date, done["catalog"], transport, redownload)
 
 
+def _publish(folder: DataFolder, run_date: date, feeds: FinishedFeeds, rules: Rules) -> None:
+    """Save everything that derives from the archives. The date's old tables stay until all new ones are complete."""
+    unpacked = feeds.unpacked
+    raw = {name: raw_table(rows, run_date) for name, rows in unpacked.tables.items()}
+
+    def save_results(drafts: DataFolder) -> None:
+        save_national_table(drafts, run_date, feeds.results, rules)
+        close_run(drafts, run_date)
+
+    with scratch_scope(folder.spark), folder.drafting() as drafts:
+        together(
+            folder.spark,
+            partial(save_results, drafts),
+            lambda: save_network_summary(drafts, run_date, unpacked.feeds()),
+            lambda: save_consolidated(drafts, run_date, raw.get, unpacked.headers()),
+            partial(save_raw_tables, drafts, run_date, unpacked),
+        )
+
+
 def run_daily(
     folder: DataFolder,
     run_date: date,
@@ -108,17 +126,20 @@ def run_daily(
     received: DataFrame | None = None,
     redownload: bool = False,
     rules: Rules = DEFAULT_RULES,
-) -> DataFrame:
-    """Run one date from end to end and return its national table. A rerun replaces that date only.
+    batches: int = BATCHES,
+    open_archives: Callable[[DataFrame], Unpacked] = unpack,
+) -> DailyRun:
+    """Run one date from end to end. A rerun replaces that date only, and skips the feeds that are finished.
 
     The feeds are whatever lies in the date's folder after ``gather_inputs``, so the run goes on without a
-    catalogue and includes archives placed by hand. A faulty feed gets a status and stops nothing.
+    catalogue and includes archives placed by hand. A faulty feed gets a status and stops nothing. The work on the
+    feeds is committed in ``batches``, so a run that is stopped loses one of them at most.
     """
     with scratch_scope(folder.spark):
         gather_inputs(folder, run_date, catalog_docs, transport, received, redownload)
-        national = save_feed_outputs(folder, run_date, unpack_landed(folder, run_date), rules)
-    close_run(folder, run_date)
-    return national
+    feeds = finish_landed(folder, run_date, rules, batches, open_archives)
+    _publish(folder, run_date, feeds, rules)
+    return DailyRun(folder.read(outputs.NATIONAL_STOPS, run_date, SCHEMA), feeds)
 
 
 def backfill(
@@ -126,15 +147,19 @@ def backfill(
 ) -> DataFrame:
     """Rebuild the national and status tables of ``dates``, by default all those of a ``feed_archives`` table.
 
-    Each date uses its own archives only. Returns the national rows of every date that the folder then holds.
+    All archives are opened by one job, and each date uses its own only. Returns the national rows of every date
+    that the folder then holds.
     """
     if dates is None:
         dates = [day for (day,) in archives.select("date_extraction").distinct().collect()]  # One row per run.
+    chosen = last_tries(archives.where(F.col("date_extraction").isin(*dates)))
 
-    def rebuild(day: date) -> None:
-        own = last_tries(archives.where(F.col("date_extraction") == day)).select(FEED, "content")
+    def rebuild(unpacked: Unpacked, day: date) -> None:
+        own = unpacked.narrowed(lambda rows: rows.where(F.col("date_extraction") == day))
         with scratch_scope(folder.spark):
-            save_national_table(folder, day, process_archives(unpack(own), day, rules), rules)
+            save_national_table(folder, day, process_archives(own, day, rules), rules)
 
-    together(folder.spark, *(partial(rebuild, day) for day in sorted(set(dates))))
+    with scratch_scope(folder.spark):
+        opened = unpack(chosen.select(FEED, "date_extraction", "content"), partition_by=["date_extraction"])
+        together(folder.spark, *(partial(rebuild, opened, day) for day in sorted(set(dates))))
     return folder.read_all(outputs.NATIONAL_STOPS, SCHEMA)

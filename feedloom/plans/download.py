@@ -10,7 +10,7 @@ from feedloom.operators.ingest import last_tries
 from feedloom.plans import outputs
 from feedloom.schemas import FEED
 from feedloom.sources.folder import DataFolder
-from feedloom.sources.landing import archive_file, discover_archives, has_archives, land_files
+from feedloom.sources.landing import archive_file, find_archives, has_archives, land_files
 from feedloom.sources.scratch import materialize
 from feedloom.sources.transports import Transport
 
@@ -25,7 +25,7 @@ def download_feeds(
     """
     wanted = by_feed(catalog, "resources_id", "slug", "resources_url", "resources_original_url")
     if not redownload and has_archives(folder, run_date):
-        wanted = wanted.join(discover_archives(folder, run_date).select(FEED, "n_bytes"), FEED, "left")
+        wanted = wanted.join(find_archives(folder, run_date, wanted).select(FEED, "n_bytes"), FEED, "left")
     else:
         wanted = wanted.withColumn("n_bytes", F.lit(None).cast("long"))
     wanted = materialize(wanted.withColumn("destfile", archive_file(run_date)), "wanted")
@@ -56,7 +56,7 @@ def land_received(folder: DataFolder, run_date: date, archives: DataFrame, redow
     """
     received = archives.where(F.col("date_extraction") == run_date)
     if not redownload and has_archives(folder, run_date):
-        landed = materialize(discover_archives(folder, run_date).select(FEED), "landed-before")
+        landed = materialize(find_archives(folder, run_date, received.select(FEED).distinct()), "landed-before")
         received = received.join(landed, FEED, "left_anti")
     files = last_tries(received).select(FEED, "archive_id", archive_file(run_date).alias("destfile"), "content")
     return land_files(files, folder.root)

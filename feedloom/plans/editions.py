@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.operators.ingest import inspect_archives, member_rows, unpack
+from feedloom.operators.ingest import Unpacked, member_rows, unpack
 from feedloom.operators.national import national_changes, national_stops
 from feedloom.operators.ranking import first_per_key
 from feedloom.operators.station_routes import SCHEMA
 from feedloom.operators.summary import table_sizes
 from feedloom.operators.validation import ACCEPTED
 from feedloom.plans import outputs
-from feedloom.plans.daily import process_archives
+from feedloom.plans.progress import process_archives
 from feedloom.rules import DEFAULT_RULES, Rules
 from feedloom.schemas import FEED, STORED_SCHEMAS, FeedTables
 from feedloom.session import together
@@ -33,10 +33,19 @@ _SCHEMAS = {
 }
 
 
-def check_archives(archives: DataFrame) -> DataFrame:
-    """The ``result`` of each archive's validation, the ``error`` that made it unreadable, and its size."""
+def _open_unseen(archives: DataFrame, known: DataFrame) -> tuple[Unpacked, DataFrame]:
+    """Inflate the archives that are not ``known``, once, and check them.
+
+    A check is the ``result`` of an archive's validation, the ``error`` that made it unreadable, and its size.
+    """
+    unseen = archives.select(FEED, *AGE, "content").join(known, "archive_id", "left_anti")
+    unpacked = unpack(unseen, also=["archive_id"])
     sizes = [member_rows(table).alias(f"n_{table}") for table in ["stops", "stop_times"]]
-    return inspect_archives(archives.select(FEED, *AGE, "content")).select(FEED, *AGE, "result", "error", *sizes)
+    return unpacked, unpacked.inventory.select(FEED, *AGE, "result", "error", *sizes)
+
+
+def _only(unpacked: Unpacked, chosen: DataFrame) -> Unpacked:
+    return unpacked.narrowed(lambda rows: rows.join(chosen, "archive_id", "left_semi"))
 
 
 def newest_accepted(checked: DataFrame) -> DataFrame:
@@ -75,6 +84,9 @@ class FeedStore:
     A new edition is appended and hides the older ones, so a merge writes only the feeds that change.
     """
 
+    #: The store compacts itself when it has more batches than this, which bounds the folders that a reader opens.
+    most_batches = 30
+
     def __init__(self, spark: SparkSession, root: str):
         self.log = BatchLog(spark, root)
 
@@ -90,11 +102,13 @@ class FeedStore:
         """Check the archives not seen before, and serve those that are their feed's newest valid one."""
         with scratch_scope(self.log.spark):
             self._merge(archives)
+        if len(self.log.batches()) > self.most_batches:
+            self.compact()
 
     def _merge(self, archives: DataFrame) -> None:
         known = self._rows("checked").drop("batch")
-        unseen = archives.join(known, "archive_id", "left_anti")
-        checked, n_unseen = materialize_counted(check_archives(unseen), "checked")
+        unpacked, checked = _open_unseen(archives, known)
+        checked, n_unseen = materialize_counted(checked, "checked")
         if not n_unseen:
             return
         history = known.join(checked.select(FEED).distinct(), FEED, "left_semi").unionByName(checked)
@@ -104,8 +118,8 @@ class FeedStore:
         updates = status.selectExpr(FEED, "served_archive_id AS archive_id").join(checked, "archive_id", "left_semi")
         present = self._rows("editions").selectExpr(FEED, "'replaced' AS action").distinct()
         editions = updates.join(present, FEED, "left").fillna({"action": "inserted"})
-        unpacked = unpack(archives.join(updates, "archive_id", "left_semi").select(FEED, "content"))
-        self.log.stage_all({**unpacked.feeds().by_name(), "editions": editions, "checked": checked}, batch)
+        served = _only(unpacked, updates).feeds()
+        self.log.stage_all({**served.by_name(), "editions": editions, "checked": checked}, batch)
         self.log.commit(batch)
 
     def compact(self) -> None:
@@ -148,24 +162,29 @@ def refresh_national_stops(
 ) -> DataFrame:
     """Bring a date's saved national table up to date with the newest valid archives; return what changed.
 
-    Only the updated feeds are processed. Deduplication is redone over the saved rows of all feeds, because a
-    row that an updated feed used to hide may come back.
+    Archives that an earlier refresh has seen are not opened, and only the updated feeds are processed.
+    Deduplication is redone over the saved rows of all feeds, because a row that an updated feed used to hide may come
+    back. The saved tables are replaced together at the end, so a refresh that fails leaves them as they were.
     """
-    updates = materialize(newest_accepted(check_archives(archives)).select(FEED, "archive_id"), "updates")
-    unpacked = unpack(archives.join(updates, "archive_id", "left_semi").select(FEED, "content"))
-    fresh = process_archives(unpacked, run_date, rules)
-
-    def replace_feeds(table: str, rows: DataFrame) -> DataFrame:
-        kept = folder.read(table, run_date, rows.schema).join(updates, FEED, "left_anti")
-        return folder.write(table, run_date, materialize(kept.unionByName(rows), table))
-
-    station_routes, _ = together(
-        folder.spark,
-        lambda: replace_feeds(outputs.STATION_ROUTES, fresh.station_routes),
-        lambda: replace_feeds(outputs.FEED_STATUS, fresh.status),
-    )
-    old = folder.read(outputs.NATIONAL_STOPS, run_date, SCHEMA)
-    new = materialize(national_stops(station_routes, rules), "national")
-    changes = folder.write(outputs.NATIONAL_CHANGES, run_date, national_changes(old, new))
-    folder.write(outputs.NATIONAL_STOPS, run_date, new)
-    return changes
+    known = folder.read_if_saved(outputs.REFRESHED_ARCHIVES, run_date)
+    known = folder.spark.read.schema(_SCHEMAS["checked"]).parquet() if known is None else known
+    with scratch_scope(folder.spark), folder.drafting() as drafts:
+        unpacked, checked = _open_unseen(archives, known)
+        newest = newest_accepted(known.unionByName(checked)).select(FEED, "archive_id")
+        updates = materialize(newest.join(checked, "archive_id", "left_semi"), "updates")
+        fresh = process_archives(_only(unpacked, updates), run_date, rules)
+
+        def replace_feeds(table: str, rows: DataFrame) -> DataFrame:
+            kept = folder.read(table, run_date, rows.schema).join(updates, FEED, "left_anti")
+            return drafts.write(table, run_date, kept.unionByName(rows))
+
+        station_routes, _ = together(
+            folder.spark,
+            lambda: replace_feeds(outputs.STATION_ROUTES, fresh.station_routes),
+            lambda: replace_feeds(outputs.FEED_STATUS, fresh.status),
+        )
+        new = drafts.write(outputs.NATIONAL_STOPS, run_date, national_stops(station_routes, rules))
+        changes = national_changes(folder.read(outputs.NATIONAL_STOPS, run_date, SCHEMA), new)
+        drafts.save(outputs.NATIONAL_CHANGES, run_date, changes)
+        drafts.save(outputs.REFRESHED_ARCHIVES, run_date, known.unionByName(checked))
+    return folder.read(outputs.NATIONAL_CHANGES, run_date, changes.schema)

@@ -4,10 +4,9 @@ from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.text import non_empty
 from feedloom.operators.ingest import Unpacked, ingest_status, read_errors, unpack
 from feedloom.operators.raw_tables import column_usage, raw_table, widen
 from feedloom.operators.validation import accepted_feeds
@@ -15,38 +14,25 @@ from feedloom.plans import outputs
 from feedloom.schemas import EXTRA, FEED, FEED_COLUMNS, FEED_TABLES, LINE, FeedTables
 from feedloom.session import together
 from feedloom.sources.folder import DataFolder
-from feedloom.sources.landing import discover_archives
+from feedloom.sources.landing import discover_archives, escape_name
 from feedloom.sources.scratch import materialize
 
-# Publishers invent columns freely. Beyond this many per table, the rarest stay in the map of other values.
-WIDEST_TABLE = 200
-
-# The ``feed`` partition of the raw tables that are too small for a folder of their own.
-SHARED_FOLDER = "small-feeds"
-
-
-def unpack_landed(folder: DataFolder, run_date: date, retry_unquoted: bool = False) -> Unpacked:
-    """Open and validate whatever has landed for the date."""
-    return unpack(discover_archives(folder, run_date).select(FEED, "path"), retry_unquoted)
-
 
 def save_raw_tables(folder: DataFolder, run_date: date, unpacked: Unpacked) -> DataFrame:
     """Save the accepted feeds' tables and headers, every feed's status and all read errors; return the statuses.
 
-    A feed's rows are still together as they left its archive, so they are laid out by feed without a shuffle.
+    Each table has a folder per feed. A feed's rows are still together as they left its archive, so nothing is shuffled.
     """
 
     def save(name: str) -> None:
-        home = F.when(F.col("n_rows") >= folder.own_folder_rows, non_empty(FEED))
-        rows = raw_table(unpacked.table(name, "n_rows"), run_date)
-        rows = rows.withColumn("feed", F.coalesce(home, F.lit(SHARED_FOLDER))).drop("n_rows")
-        folder.write(f"{outputs.RAW}/{name}", run_date, rows.sortWithinPartitions("feed", FEED, LINE), ["feed"])
+        rows = raw_table(unpacked.tables[name], run_date).withColumn("feed", escape_name(FEED))
+        folder.save(f"{outputs.RAW}/{name}", run_date, rows.sortWithinPartitions("feed", LINE), partition_by=["feed"])
 
     status, *_ = together(
         folder.spark,
         partial(folder.write, outputs.INGEST_STATUS, run_date, ingest_status(unpacked.inventory)),
-        partial(folder.write, outputs.READ_ERRORS, run_date, read_errors(unpacked.inventory, FEED)),
-        partial(folder.write, outputs.RAW_HEADERS, run_date, unpacked.headers()),
+        partial(folder.save, outputs.READ_ERRORS, run_date, read_errors(unpacked.inventory, FEED)),
+        partial(folder.save, outputs.RAW_HEADERS, run_date, unpacked.headers()),
         *(partial(save, name) for name in FEED_TABLES),
     )
     return status
@@ -54,26 +40,20 @@ def save_raw_tables(folder: DataFolder, run_date: date, unpacked: Unpacked) -> D
 
 def ingest_feeds(folder: DataFolder, run_date: date) -> DataFrame:
     """Turn a date's landed archives into raw tables, and return one status per feed."""
-    return save_raw_tables(folder, run_date, unpack_landed(folder, run_date))
+    return save_raw_tables(folder, run_date, unpack(discover_archives(folder, run_date)))
 
 
 def read_raw_table(folder: DataFolder, run_date: date, name: str, feed: str | None = None) -> DataFrame:
-    """A saved raw table, of all feeds or of one. Folders and statistics skip the other feeds' rows."""
+    """A saved raw table, of all feeds or of one, whose folder alone is then read."""
     text = ", ".join(f"{column} string" for column in [FEED, *FEED_COLUMNS[name], "date_extraction", "feed"])
     rows = folder.read(f"{outputs.RAW}/{name}", run_date, f"{text}, {LINE} bigint, {EXTRA} map<string, string>")
-    if feed is not None:
-        rows = rows.where(F.col("feed").isin(feed, SHARED_FOLDER) & (F.col(FEED) == feed))
-    return rows.drop("feed")
+    return (rows if feed is None else rows.where(F.col("feed") == escape_name(F.lit(feed)))).drop("feed")
 
 
 def _national_columns(feed_headers: DataFrame) -> dict[str, set[str]]:
-    """Per table, the standard columns in use and the ``WIDEST_TABLE`` commonest. That bounds what is collected."""
-    usage = column_usage(feed_headers)
-    by_use = Window.partitionBy("table_name").orderBy(F.desc("n_feeds"), "column_name")
-    commonest = usage.withColumn("place", F.row_number().over(by_use)).where(F.col("place") <= WIDEST_TABLE)
-    standard = usage.where(F.col("column_name").isin(sorted(set().union(*FEED_COLUMNS.values()))))
+    """Per table, every column that some feed has: the schema of the national table."""
     columns = {name: set() for name in FEED_TABLES}
-    for table, column, _ in commonest.drop("place").union(standard).collect():
+    for table, column, _ in column_usage(feed_headers).collect():
         columns[table].add(column)
     return columns
 

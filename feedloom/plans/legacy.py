@@ -5,18 +5,23 @@ Compared with the current job:
 - an added service runs even if it is also removed, and any other exception cancels a scheduled one;
 - calendar bounds must be real dates, and a column ``exception_date`` stands for ``exception_type``;
 - a file with an unclosed quote is read without quoting, and bytes that are not UTF-8 are dropped;
+- a file that names a column twice fails its whole feed, with the status ``read error``;
 - an empty value is missing whether it is quoted or not, and ``shape_id`` gets the feed's prefix too;
+- a missing id is the id "NA", so that a route and an agency whose ids are both blank belong together;
+- a route without a short name stays, and does not take its long name;
 - modes compete for a line name within an agency rather than within a feed;
 - of a line's routes at a station, the one with the lowest id stays, not the most frequent;
 - reduced names are spelt in ASCII and lose the Snowball French stopwords, and display names lose inner spaces;
 - copies in one grid cell go before those with equal ids;
 - the table has the mode's priority and the grid coordinates, and no ``ligne_ad``.
+
+Its tables lie in the subfolder ``legacy`` of the data folder. Only the landed archives are shared with the current job.
 """
 
 from datetime import date
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.geo import grid_cell
@@ -24,15 +29,20 @@ from feedloom.functions.ids import with_feed_prefix
 from feedloom.functions.modes import mode_priority
 from feedloom.functions.text import non_empty
 from feedloom.functions.times import parse_date_key
-from feedloom.operators.ingest import Unpacked
+from feedloom.operators.ingest import Unpacked, unpack
+from feedloom.operators.raw_tables import ID_COLUMNS
+from feedloom.operators.validation import schema_result
 from feedloom.plans import outputs
-from feedloom.plans.daily import close_run, gather_inputs, save_feed_outputs
-from feedloom.plans.ingest import unpack_landed
+from feedloom.plans.daily import run_daily
 from feedloom.plans.report import run_wide_report
 from feedloom.rules import NameRules, Rules
 from feedloom.schemas import EXTRA, FEED_COLUMNS
 from feedloom.sources.folder import DataFolder
-from feedloom.sources.transports import Transport
+from feedloom.sources.unzip import REPEATED_COLUMN
+
+SECTION = "legacy"
+READ_ERROR = "read error"
+MISSING_ID = "NA"
 
 # Words for parts of a station, left out of reduced names along with the Snowball list.
 PLATFORM_WORDS = ["arrivee", "depart", "hall", "rer", "terminus"]
@@ -53,35 +63,44 @@ def legacy_rules() -> Rules:
         ),
         additions_win=True,
         main_mode_per_agency=True,
+        nameless_routes=True,
         busiest_variant=False,
         dedup_steps=("same place", "same cell", "same ids"),
     )
 
 
-class LegacyUnpacked(Unpacked):
-    """Opened archives whose values are read as the original job read them."""
-
-    def table(self, name: str, *also: str) -> DataFrame:
-        rows = super().table(name, *also)
-        bad_byte = F.lit("\N{REPLACEMENT CHARACTER}")
-        rows = rows.withColumns({column: non_empty(F.replace(column, bad_byte)) for column in FEED_COLUMNS[name]})
-        if name == "calendar":
-            bounds = [F.col("start_date"), F.col("end_date")]
-            real = [F.when(parse_date_key(bound).isNotNull(), bound) for bound in bounds]
-            return rows.withColumns(dict(zip(["start_date", "end_date"], real)))
-        if name == "calendar_dates":
-            return rows.withColumn("exception_type", F.coalesce(f"{EXTRA}.exception_date", "exception_type"))
-        if name == "trips":
-            prefixed = F.transform_values(
-                EXTRA, lambda column, text: F.when(column == "shape_id", with_feed_prefix(text)).otherwise(text)
-            )
-            return rows.withColumn(EXTRA, prefixed)
-        return rows
-
-    def headers(self) -> DataFrame:
-        misnamed = "table_name = 'calendar_dates' AND array_contains(column_names, 'exception_date')"
-        names = F.expr(f"if({misnamed}, array_union(column_names, array('exception_type')), column_names)")
-        return super().headers().withColumn("column_names", names)
+def _legacy_result() -> Column:
+    return F.when(F.array_contains("members.error", REPEATED_COLUMN), READ_ERROR).otherwise(schema_result())
+
+
+def _legacy_values(rows: DataFrame, table: str) -> DataFrame:
+    def value(column: str) -> Column:
+        text = non_empty(F.replace(column, F.lit("\N{REPLACEMENT CHARACTER}")))
+        blank_id = F.when(F.array_contains("column_names", column), MISSING_ID)
+        return F.coalesce(text, blank_id) if column in ID_COLUMNS else text
+
+    rows = rows.withColumns({column: value(column) for column in FEED_COLUMNS[table]}).drop("column_names")
+    if table == "calendar":
+        bounds = ["start_date", "end_date"]
+        return rows.withColumns({name: F.when(parse_date_key(name).isNotNull(), F.col(name)) for name in bounds})
+    if table == "calendar_dates":
+        return rows.withColumn("exception_type", F.coalesce(f"{EXTRA}.exception_date", "exception_type"))
+    if table == "trips":
+        prefixed = F.transform_values(
+            EXTRA, lambda column, text: F.when(column == "shape_id", with_feed_prefix(text)).otherwise(text)
+        )
+        return rows.withColumn(EXTRA, prefixed)
+    return rows
+
+
+def unpack_legacy(archives: DataFrame) -> Unpacked:
+    """Open archives and read their values as the original job did."""
+    unpacked = unpack(archives, also=["column_names"], retry_unquoted=True, result=_legacy_result)
+    misnamed = "name = 'calendar_dates' AND array_contains(columns, 'exception_date')"
+    columns = f"if({misnamed}, array_union(columns, array('exception_type')), columns)"
+    headers = F.expr(f"transform_values(headers, (name, columns) -> {columns})")
+    inventory = unpacked.inventory.withColumn("headers", headers)
+    return Unpacked(inventory, {name: _legacy_values(rows, name) for name, rows in unpacked.tables.items()})
 
 
 def legacy_layout(national: DataFrame, rules: Rules) -> DataFrame:
@@ -96,21 +115,10 @@ def legacy_layout(national: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def run_legacy(
-    folder: DataFolder,
-    run_date: date,
-    *,
-    catalog_docs: DataFrame | None = None,
-    transport: Transport | None = None,
-    received: DataFrame | None = None,
-    redownload: bool = False,
-) -> DataFrame:
-    """Like ``run_daily``, whose tables it replaces, plus the wide report and the table in its legacy layout."""
-    rules = legacy_rules()
-    gather_inputs(folder, run_date, catalog_docs, transport, received, redownload)
-    unpacked = unpack_landed(folder, run_date, retry_unquoted=True)
-    national = save_feed_outputs(folder, run_date, LegacyUnpacked(unpacked.inventory, unpacked.blocks), rules)
+def run_legacy(folder: DataFolder, run_date: date, *, catalog_docs: DataFrame | None = None, **options) -> DataFrame:
+    """``run_daily`` with its ``options`` under the original rules, plus the wide report and the legacy layout."""
+    rules, own = legacy_rules(), DataFolder(folder.spark, folder.root, SECTION)
+    run = run_daily(own, run_date, catalog_docs=catalog_docs, rules=rules, open_archives=unpack_legacy, **options)
     if catalog_docs is not None:
-        run_wide_report(folder, run_date, catalog_docs)
-    close_run(folder, run_date)
-    return folder.write(outputs.LEGACY_NATIONAL_STOPS, run_date, legacy_layout(national, rules))
+        run_wide_report(own, run_date, catalog_docs)
+    return own.write(outputs.LEGACY_NATIONAL_STOPS, run_date, legacy_layout(run.national, rules))

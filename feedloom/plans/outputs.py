@@ -23,9 +23,14 @@ STATION_ROUTES = "station_routes"
 NATIONAL_STOPS = "national_stops"
 LEGACY_NATIONAL_STOPS = "legacy_national_stops"
 NATIONAL_CHANGES = "national_changes"
+REFRESHED_ARCHIVES = "refreshed_archives"
 FEED_COUNTS = "feed_counts"
 RUN_SUMMARY = "run_summary"
 MERGED_FEED = "merged_feed"
+MERGED_TRIP_SOURCES = "merged_trip_sources"
+MERGED_REJECTED_CALLS = "merged_rejected_calls"
+OPERATOR_FEEDS = "operator_feeds"
+ACCESSIBILITY = "accessibility_indicators"
 
 NETWORK_REPORT = "network_report"
 NETWORK_REPORT_CSV = "network_report_csv"
@@ -36,6 +41,7 @@ REGISTRY_CSV = "authorities_csv"
 AGGREGATES = "aggregates"
 MISSING_AUTHORITIES_CSV = "missing_authorities_csv"
 MISSING_BY_REGION = "missing_authorities_by_region"
+AUTHORITY_REPORT = "authority_service_report"
 
 ROUTE_MODE_SCORES = "route_mode_scores"
 HOP_SECONDS_SCORES = "hop_seconds_scores"

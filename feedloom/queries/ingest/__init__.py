@@ -30,7 +30,7 @@ def daily_national_run(
         catalog_docs=table(spark, tables_dir, "catalog_docs"),
         received=table(spark, tables_dir, "feed_archives"),
         redownload=redownload,
-    )
+    ).national
 
 
 def legacy_national_run(

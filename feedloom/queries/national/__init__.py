@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.functions.ids import feed_of_resource
 from feedloom.operators import calls, national, routes, services, stops, validation
-from feedloom.operators.service_day import FeedResults
 from feedloom.plans import outputs
 from feedloom.plans.daily import close_run, gather_inputs, save_national_table
 from feedloom.queries.inputs import RUN_DATE, data_folder, stored_catalog, stored_day, table
@@ -100,12 +99,10 @@ def run_summary(
     """The totals of a run, per status: feeds, rows produced and kept, aggregate matches, failed downloads."""
     folder = data_folder(spark, data_dir)
     mirror = Mirror.of_date(table(spark, tables_dir, "feed_archives"), run_date)
-    expected = stored_catalog(spark, tables_dir, run_date).select(feed_of_resource())
-
-    def process() -> None:
-        results = stored_day(spark, tables_dir, run_date).results()
-        status = validation.with_expected_feeds(results.status, expected)
-        save_national_table(folder, run_date, FeedResults(status, results.station_routes))
-
-    together(spark, process, lambda: gather_inputs(folder, run_date, table(spark, tables_dir, "catalog_docs"), mirror))
+    results, _ = together(
+        spark,
+        stored_day(spark, tables_dir, run_date).results,
+        lambda: gather_inputs(folder, run_date, table(spark, tables_dir, "catalog_docs"), mirror),
+    )
+    save_national_table(folder, run_date, results)
     return close_run(folder, run_date)

@@ -87,6 +87,8 @@ class Rules:
     additions_win: bool = False
     #: Whether modes compete for a line name within each agency, rather than within the whole feed.
     main_mode_per_agency: bool = False
+    #: Whether a route without a short name stays as it is, rather than taking its long name or being left out.
+    nameless_routes: bool = False
     #: Whether the most frequent of a line's routes stands for it at a station, rather than the lowest id.
     busiest_variant: bool = True
     #: Unknown modes become "autres" when they are strictly under this share of the national rows.

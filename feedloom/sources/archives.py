@@ -13,10 +13,10 @@ from feedloom.sources.tasks import PAYLOAD_COLUMNS, flat_map_rows
 _SCAN_COLUMNS = """
     error string,
     members array<struct<table_name: string, member_path: string, column_names: array<string>, n_rows: bigint,
-                         digest: string, error: string>>,
-    headers map<string, array<string>>,
-    table_name string, n_rows bigint, first_line bigint, records array<string>"""
-BLOCK_COLUMNS = ["table_name", "n_rows", "first_line", "records"]
+                         digest: string, error: string, reading: string>>,
+    headers map<string, array<string>>, readings array<string>,
+    table_name string, reading string, column_names array<string>, first_line bigint, records array<string>"""
+BLOCK_COLUMNS = ["table_name", "reading", "column_names", "first_line", "records"]
 
 
 def scan_archives(
@@ -24,15 +24,17 @@ def scan_archives(
     tables: Collection[str] = (),
     wanted: Collection[str] | None = tuple(FEED_TABLES),
     retry_unquoted: bool = False,
+    digests: bool = False,
 ) -> DataFrame:
     """Open each archive, given as ``content`` or ``path``; its other columns are kept.
 
     Each gives one inventory row, with a null ``table_name``: either an ``error``, or its ``members`` named
     ``<wanted>.txt`` (any name if ``wanted`` is None) and the ``headers`` of the readable ones. The files of
-    ``tables`` also give blocks: ``records``, from number ``first_line`` of the file's ``n_rows``. With
-    ``retry_unquoted``, a file with an unclosed quote is read as if it had no quotes at all.
+    ``tables`` also give blocks: ``records`` from number ``first_line``, which count if a readable member has their
+    ``reading``. With ``retry_unquoted``, a file with an unclosed quote is read as if it had no quotes at all. With
+    ``digests``, members have their SHA-256.
     """
-    options = {"wanted": wanted, "tables": tables, "retry_unquoted": retry_unquoted}
+    options = {"wanted": wanted, "tables": tables, "retry_unquoted": retry_unquoted, "digests": digests}
     return flat_map_rows(archives, unzip.unpack, _SCAN_COLUMNS, PAYLOAD_COLUMNS, **options)
 
 

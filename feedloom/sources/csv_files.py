@@ -42,10 +42,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.csv(path, schema, lineSep="\n", multiLine=True, nullValue=_NULL_MARK, **_DIALECT)
 
 
-def export_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write ``rows`` as a folder of CSV part files, and return them as read back."""
+def export_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new folder of CSV part files, and return them as read back."""
     flat = flatten_nested(rows)
-    flat.write.csv(path, mode=mode, lineSep="\n", **_DIALECT)
+    flat.write.csv(path, lineSep="\n", **_DIALECT)
     return read_csv(rows.sparkSession, path, flat.schema)
 
 

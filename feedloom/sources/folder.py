@@ -5,41 +5,43 @@
     <root>/<date>/<dataset_id>/gtfs.zip            landed archives
     <root>/<table>/run_date=<date>/                one snapshot of a result, Parquet or CSV
     <root>/raw/<table>/run_date=<date>/feed=<id>/  raw rows, by feed
+    <root>/_drafts/                                snapshots that are being written
+    <root>/_replaced/<time>/                       snapshots that a rerun replaced, for their owner to expire
 """
 
 import logging
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedloom.sources import filesystem
-from feedloom.sources.csv_files import export_csv
+from feedloom.sources.csv_files import export_csv, flatten_nested, read_csv
 
 log = logging.getLogger(__name__)
 
 LOGGED_ROWS = 20
 
-# Whatever the session says: clear the subfolders that the new rows no longer have, and mark a finished write.
+# Whatever the session says: mark a finished write.
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class DataFolder:
     """Dated snapshots under one root. Writing a date replaces that date and touches no other.
 
-    Raw tables are kept per date, table and feed. A feed's table of at least ``own_folder_rows`` rows has its
-    own folder; smaller ones lie feed after feed in shared files. So the number of files grows with the data,
-    not with the number of one-row agency tables. With 0, every feed has its folder.
+    A snapshot is written beside the one it replaces, and takes its place only when it is complete. So a failed
+    write leaves the old one readable. With a ``section``, tables lie in that subfolder but archives are shared.
     """
 
-    def __init__(self, spark: SparkSession, root: str, own_folder_rows: int = 10_000):
+    def __init__(self, spark: SparkSession, root: str, section: str | None = None):
         self.spark = spark
-        self.own_folder_rows = own_folder_rows
         self.root = filesystem.qualify(spark, str(root))
+        self.section = section
 
     def path(self, table: str, run_date: date) -> str:
-        return f"{self.root}/{table}/run_date={run_date}"
+        return f"{self.root}/{self._name(table, run_date)}"
 
     def has(self, table: str, run_date: date) -> bool:
         """Whether a date of a table was written to the end, which Spark's ``_SUCCESS`` marker attests."""
@@ -47,15 +49,34 @@ class DataFolder:
 
     def dates(self, table: str) -> list[date]:
         """The dates for which a table is saved, oldest first."""
-        folders = [name.partition("=") for name in filesystem.child_names(self.spark, f"{self.root}/{table}")]
+        parent = self.path(table, date.min).rpartition("/")[0]
+        folders = [name.partition("=") for name in filesystem.child_names(self.spark, parent)]
         begun = [date.fromisoformat(value) for key, _, value in folders if key == "run_date"]
         return sorted(day for day in begun if self.has(table, day))
 
-    def write(self, table: str, run_date: date, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Save one date of a table as Parquet and return it as read back."""
-        writer = rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
-        writer.partitionBy(*partition_by).parquet(self.path(table, run_date))
-        log.info("Saved %s", self.path(table, run_date))
+    @contextmanager
+    def drafting(self) -> Iterator["DataFolder"]:
+        """A view of this folder whose writes take effect together, in their order, if the block ends well.
+
+        The view reads its own writes. Tables read through it are only valid inside the block.
+        """
+        with filesystem.temporary_folder(self.spark, f"{self.root}/_drafts") as drafts:
+            view = _Drafts(self, drafts)
+            yield view
+            replaced = f"{self.root}/_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+            for name in view.written:
+                if filesystem.exists(self.spark, f"{self.root}/{name}"):
+                    filesystem.move(self.spark, f"{self.root}/{name}", f"{replaced}/{name}")
+                filesystem.move(self.spark, f"{drafts}/{name}", f"{self.root}/{name}")
+                log.info("Saved %s/%s", self.root, name)
+
+    def save(self, table: str, run_date: date, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Save one date of a table as Parquet."""
+        self._put(table, run_date, rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet)
+
+    def write(self, table: str, run_date: date, rows: DataFrame) -> DataFrame:
+        """``save`` a table and return it as read back."""
+        self.save(table, run_date, rows)
         return self.read(table, run_date, rows.schema)
 
     def report(self, table: str, run_date: date, rows: DataFrame) -> DataFrame:
@@ -68,7 +89,8 @@ class DataFolder:
 
     def write_csv(self, table: str, run_date: date, rows: DataFrame) -> DataFrame:
         """Save one date of a table as CSV, nested columns as text, and return it as read back."""
-        return export_csv(rows, self.path(table, run_date), mode="overwrite")
+        self._put(table, run_date, lambda path: export_csv(rows, path))
+        return read_csv(self.spark, self.path(table, run_date), flatten_nested(rows).schema)
 
     def read(self, table: str, run_date: date, schema: StructType | str | None = None) -> DataFrame:
         """One date of a table. A write that was cut short counts as absent, not as empty."""
@@ -83,3 +105,29 @@ class DataFolder:
     def read_all(self, table: str, schema: StructType | str) -> DataFrame:
         """The rows of every saved date of a table."""
         return self.spark.read.schema(schema).parquet(*(self.path(table, day) for day in self.dates(table)))
+
+    def _name(self, table: str, run_date: date) -> str:
+        return "/".join(filter(None, [self.section, table, f"run_date={run_date}"]))
+
+    def _put(self, table: str, run_date: date, write_to: Callable[[str], object]) -> None:
+        with self.drafting() as drafts:
+            drafts._put(table, run_date, write_to)
+
+
+class _Drafts(DataFolder):
+    def __init__(self, folder: DataFolder, drafts: str):
+        super().__init__(folder.spark, folder.root, folder.section)
+        self._drafts = drafts
+        self.written: list[str] = []
+
+    def path(self, table: str, run_date: date) -> str:
+        name = self._name(table, run_date)
+        return f"{self._drafts if name in self.written else self.root}/{name}"
+
+    @contextmanager
+    def drafting(self) -> Iterator[DataFolder]:
+        yield self
+
+    def _put(self, table: str, run_date: date, write_to: Callable[[str], object]) -> None:
+        write_to(f"{self._drafts}/{self._name(table, run_date)}")
+        self.written.append(self._name(table, run_date))

@@ -112,9 +112,9 @@ def subfolders(row: dict) -> Iterator[dict]:
     return ({"name": entry.base_name} for entry in entries if entry.type == fs.FileType.Directory)
 
 
-def file_size(row: dict) -> Iterator[dict]:
-    """The size of the file at ``path``; no row if there is none."""
+def file_status(row: dict) -> Iterator[dict]:
+    """The size and time of change of the file at ``path``; no row if there is none."""
     filesystem, path = locate(row["path"])
     entry = filesystem.get_file_info(path)
     if entry.type == fs.FileType.File:
-        yield {"n_bytes": entry.size}
+        yield {"n_bytes": entry.size, "modified_ns": entry.mtime_ns}

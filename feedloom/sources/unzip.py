@@ -1,15 +1,17 @@
 """Task-side helper that inflates an archive and cuts its CSV files into blocks of records.
 
 Inflating is the only sequential part of reading a feed. Fields are split, named and cleaned by Spark, from
-blocks that any task can take. Members are streamed, so memory does not grow with their size.
+blocks that any task can take. Each member is streamed once, so memory does not grow with its size.
 """
 
 import codecs
 import hashlib
 import re
 import unicodedata
+import uuid
 import zipfile
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Generator, Iterator
+from functools import partial
 from itertools import chain, islice
 from typing import BinaryIO
 
@@ -20,14 +22,17 @@ from feedloom.sources.transfer import ReadFailure, open_payload
 # Misspelt file names, and the table that each stands for when the right one is absent.
 TABLE_ALIASES = {"calendars": "calendar"}
 
+REPEATED_COLUMN = "repeated column name"
+
 RECORDS_PER_BLOCK = 500
 READ_BYTES = 1 << 22
-# A quote that is still open after this many characters is taken to be one that never closes.
-LONGEST_RECORD = 1 << 28
+# Before more than this many characters of one record are held, a look ahead makes sure that it ever ends.
+LOOK_AHEAD_FROM = 1 << 24
 
 # A field is any quoted stretches, then plain text. A quote in plain text is an ordinary character.
 FIELD = r'(?:"[^"]*+")*+(?:[^",\r\n][^,\r\n]*+)?'
 _RECORD = f"{FIELD}(?:,{FIELD})*+"
+_ONE_RECORD = re.compile(_RECORD)
 _RECORD_OR_REST = re.compile(rf"({_RECORD})[\r\n]+|(.+)", re.DOTALL)
 _WHOLE_RECORD = f"^{_RECORD}$".replace("*+", "*")  # For Arrow, whose matcher never backtracks anyway.
 
@@ -53,84 +58,116 @@ def _cut(text: str, quoting: bool) -> tuple[list[str], str]:
     return list(filter(None, lines)), rest
 
 
-def read_records(stream: BinaryIO, quoting: bool = True, digest=None) -> Iterator[list[str]]:
-    """Lists of a CSV file's records, header first. Bytes that are not UTF-8 become U+FFFD."""
+def _record_ends(text: str, stream: BinaryIO) -> bool:
+    """Whether the record that begins with ``text`` and goes on in ``stream`` closes all its quotes.
+
+    Nothing is kept but a stand-in for where the text leaves off: in quotes, in plain text, or where a quote may open.
+    """
+    while True:
+        end = _ONE_RECORD.match(text).end()
+        in_quotes = text[end : end + 1] == '"'
+        if end < len(text) and not in_quotes:
+            return True
+        if not (data := stream.read(READ_BYTES)):
+            return not in_quotes
+        stand_in = '"' if in_quotes else "x" if _ONE_RECORD.fullmatch(text + '"') else ""
+        text = stand_in + data.decode("latin-1")
+
+
+def read_records(open_file: Callable[[], BinaryIO], quoting: bool = True, digest=None) -> Iterator[list[str]]:
+    """Lists of a CSV file's records, of any length, header first. Bytes that are not UTF-8 become U+FFFD.
+
+    The file is always read to its end, which is where a zip verifies its checksum.
+    """
     decoder = codecs.getincrementaldecoder("utf-8-sig")("replace")
-    rest = ""
-    while len(rest) < LONGEST_RECORD and (data := stream.read(max(READ_BYTES, len(rest)))):
-        if digest:
-            digest.update(data)
-        records, rest = _cut(rest + decoder.decode(data), quoting)
-        yield records
+    rest, endless, looked_to = "", False, 0
+    with open_file() as stream:
+        while data := stream.read(READ_BYTES if endless else max(READ_BYTES, len(rest))):
+            if endless:
+                continue
+            if digest:
+                digest.update(data)
+            records, rest = _cut(rest + decoder.decode(data), quoting)
+            yield records
+            if len(rest) >= LOOK_AHEAD_FROM and stream.tell() > looked_to:
+                with open_file() as ahead:
+                    ahead.seek(stream.tell() - len(decoder.getstate()[0]))
+                    endless, looked_to = not _record_ends(rest, ahead), ahead.tell()
     records, rest = _cut(rest + decoder.decode(b"", final=True) + "\n", quoting)
-    if rest or stream.read(1):
+    if rest or endless:
         raise UnclosedQuote
     yield records
 
 
-def _describe(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, quoting: bool) -> dict:
-    """Read a member to its end, which verifies its checksum, and say what it holds."""
-    digest, header, n_records = hashlib.sha256(), None, 0
-    with archive.open(entry) as stream:
-        for records in filter(None, read_records(stream, quoting, digest)):
-            header = header or records[0]
-            n_records += len(records)
-    if header is None:
-        return {"error": "no header"}
-    names = [clean_header(name) for name in re.findall(f"({FIELD}),", header + ",")]
-    if len(set(names)) < len(names):
-        return {"error": "repeated column name"}
-    return {"column_names": names, "n_rows": n_records - 1, "digest": digest.hexdigest(), "quoting": quoting}
-
-
-def _take_inventory(archive: zipfile.ZipFile, wanted: Collection[str] | None, retry_unquoted: bool) -> list[dict]:
-    members = {}
-    for entry in archive.infolist():
-        table, _, extension = entry.filename.rpartition("/")[2].rpartition(".")
-        is_wanted = wanted is None or TABLE_ALIASES.get(table, table) in wanted
-        if is_wanted and extension == "txt" and table not in members:
-            try:
-                content = _describe(archive, entry, quoting=True)
-            except UnclosedQuote:
-                content = _describe(archive, entry, quoting=False) if retry_unquoted else {"error": "unclosed quote"}
-            members[table] = {"table_name": table, "member_path": entry.filename, "entry": entry, **content}
-    if not members:
-        raise zipfile.BadZipFile("no timetable file")
-    readable = {table for table, member in members.items() if "error" not in member}
-    for alias in readable & TABLE_ALIASES.keys():
-        table = TABLE_ALIASES[alias]
-        members[alias] |= {"error": f"ignored for {table}.txt"} if table in readable else {"table_name": table}
-    return list(members.values())
-
-
-def _blocks(archive: zipfile.ZipFile, member: dict) -> Iterator[dict]:
-    with archive.open(member["entry"]) as stream:
-        records = islice(chain.from_iterable(read_records(stream, member["quoting"])), 1, None)
-        for first_line in range(1, member["n_rows"] + 1, RECORDS_PER_BLOCK):
-            yield {"first_line": first_line, "records": list(islice(records, RECORDS_PER_BLOCK))}
+class _Archive:
+    """One pass over an archive. Its methods yield blocks of records as they go, and return what they found."""
+
+    def __init__(self, tables: Collection[str], retry_unquoted: bool, digests: bool):
+        self._tables, self._retry_unquoted, self._digests = tables, retry_unquoted, digests
+        self.readings: list[str] = []
+
+    def members(self, archive: zipfile.ZipFile, wanted: Collection[str] | None) -> Generator[dict, None, list[dict]]:
+        members = {}
+        for entry in archive.infolist():
+            name, _, extension = entry.filename.rpartition("/")[2].rpartition(".")
+            table = TABLE_ALIASES.get(name, name)
+            if (wanted is None or table in wanted) and extension == "txt" and name not in members:
+                content = yield from self._member(partial(archive.open, entry), table)
+                members[name] = {"table_name": name, "member_path": entry.filename, **content}
+        if not members:
+            raise zipfile.BadZipFile("no timetable file")
+        readable = {name for name, member in members.items() if "error" not in member}
+        for alias in readable & TABLE_ALIASES.keys():
+            table = TABLE_ALIASES[alias]
+            members[alias] |= {"error": f"ignored for {table}.txt"} if table in readable else {"table_name": table}
+        return list(members.values())
+
+    def _member(self, open_file: Callable[[], BinaryIO], table: str) -> Generator[dict, None, dict]:
+        try:
+            return (yield from self._reading(open_file, table, quoting=True))
+        except UnclosedQuote:
+            if not self._retry_unquoted:
+                return {"error": "unclosed quote"}
+        return (yield from self._reading(open_file, table, quoting=False))
+
+    def _reading(self, open_file: Callable[[], BinaryIO], table: str, quoting: bool) -> Generator[dict, None, dict]:
+        digest = hashlib.sha256() if self._digests else None
+        records = chain.from_iterable(read_records(open_file, quoting, digest))
+        if (header := next(records, None)) is None:
+            return {"error": "no header"}
+        names = [clean_header(name) for name in re.findall(f"({FIELD}),", header + ",")]
+        origin = {"reading": uuid.uuid4().hex, "column_names": names}
+        self.readings.append(origin["reading"])
+        ambiguous, n_rows = len(set(names)) < len(names), 0
+        while block := list(islice(records, RECORDS_PER_BLOCK)):
+            if table in self._tables and not ambiguous:
+                yield origin | {"table_name": table, "first_line": n_rows + 1, "records": block}
+            n_rows += len(block)
+        if ambiguous:
+            return {"error": REPEATED_COLUMN}
+        return origin | {"n_rows": n_rows, "digest": digest and digest.hexdigest()}
 
 
 def unpack(
-    row: dict, wanted: Collection[str] | None, tables: Collection[str], retry_unquoted: bool = False
+    row: dict,
+    wanted: Collection[str] | None,
+    tables: Collection[str],
+    retry_unquoted: bool = False,
+    digests: bool = False,
 ) -> Iterator[dict]:
-    """An archive's inventory row, then the blocks of those of its readable files that are in ``tables``.
+    """The blocks of an archive's files that are in ``tables``, then its inventory row.
 
-    The inventory is complete before the first block leaves, so a file that turns out to be damaged near its
-    end has given no rows that would have to be withdrawn by a join.
+    A file may turn out to be damaged after some of its blocks have left. So each block names the ``reading`` that
+    it comes from, and the inventory lists all ``readings`` and the one that counts for each readable member.
     """
+    archive = _Archive(tables, retry_unquoted, digests)
     with open_payload(row) as source:
         try:
-            archive = zipfile.ZipFile(source)
-            members = _take_inventory(archive, wanted, retry_unquoted)
+            members = yield from archive.members(zipfile.ZipFile(source), wanted)
         except (ReadFailure, MemoryError):
             raise
         except Exception as fault:  # Damaged bytes surface as almost any type, depending on the codec.
-            yield {"error": f"{type(fault).__name__}: {fault}"}
+            yield {"error": f"{type(fault).__name__}: {fault}", "readings": archive.readings}
             return
-        readable = [member for member in members if "error" not in member]
-        headers = [(member["table_name"], member["column_names"]) for member in readable]
-        yield {"members": members, "headers": headers}
-        for member in readable:
-            if member["table_name"] in tables:
-                origin = {"headers": headers, "table_name": member["table_name"], "n_rows": member["n_rows"]}
-                yield from (origin | block for block in _blocks(archive, member))
+    headers = [(member["table_name"], member["column_names"]) for member in members if "error" not in member]
+    yield {"members": members, "headers": headers, "readings": archive.readings}

@@ -44,8 +44,7 @@ class Member:
     rows: list[dict]
 
 
-def read_archive(content: bytes) -> dict[str, Member] | None:
-    """The readable tables of an archive; None if it fails extraction."""
+def _files(content: bytes) -> dict[str, tuple[str, bytes]]:
     found = {}
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
@@ -54,8 +53,27 @@ def read_archive(content: bytes) -> dict[str, Member] | None:
                     if entry.filename.split("/")[-1] == f"{table}.txt" and table not in found:
                         found[table] = entry.filename, archive.read(entry)
     except Exception:
-        return None
-    members = {}
+        return {}
+    return found
+
+
+def unreadable_members(content: bytes) -> list[tuple[str, str]]:
+    """The path of each timetable file that ``read_archive`` leaves out, and why."""
+    readable, reasons = {member.path for member in read_archive(content).values()}, []
+    for path, data in (file for file in _files(content).values() if file[0] not in readable):
+        records = split_csv(data.decode("utf-8-sig", "replace"))
+        if not records:
+            reasons.append((path, "unclosed quote" if records is None else "no header"))
+        elif len(set(map(_clean, records[0]))) < len(records[0]):
+            reasons.append((path, "repeated column name"))
+        else:
+            reasons.append((path, "ignored for calendar.txt"))
+    return reasons
+
+
+def read_archive(content: bytes) -> dict[str, Member] | None:
+    """The readable tables of an archive; None if it fails extraction."""
+    found, members = _files(content), {}
     for table, (path, data) in found.items():
         header, *records = split_csv(data.decode("utf-8-sig", "replace")) or [[]]
         columns = [_clean(name) for name in header]

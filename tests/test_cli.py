@@ -26,7 +26,7 @@ def test_run_on_an_archive_placed_by_hand_then_report(tmp_path, dated, offline_c
         main(["report", *dated])
     (tmp_path / "2026-06-01/101").mkdir(parents=True)
     (tmp_path / "2026-06-01/101/gtfs.zip").write_bytes(zipped(TOWN))
-    main(["run", "--resumable", *dated, *offline_catalog])
+    main(["run", "--batches", "2", *dated, *offline_catalog])
     main(["report", *dated])
     printed = capsys.readouterr().out.replace(" ", "")
     assert "|success|1|6|5|" in printed and "1resources" in printed

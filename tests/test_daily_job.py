@@ -2,19 +2,22 @@
 
 from pathlib import Path
 from unittest import mock
+from zipfile import ZIP_STORED
 
 import pytest
 
 from feedloom.operators.ingest import unpack
 from feedloom.plans import outputs
-from feedloom.plans.daily import backfill, process_archives, run_daily
+from feedloom.plans.daily import backfill, run_daily
 from feedloom.plans.download import land_received
+from feedloom.plans.editions import refresh_national_stops
 from feedloom.plans.ingest import consolidate, ingest_feeds, read_raw_table
-from feedloom.plans.legacy import run_legacy
+from feedloom.plans.legacy import SECTION, run_legacy
+from feedloom.plans.progress import process_archives, progress_log
 from feedloom.plans.report import run_network_report
-from feedloom.plans.resume import progress_log, resume_run
 from feedloom.sources.batch_log import BatchLog
 from feedloom.sources.folder import DataFolder
+from feedloom.sources.transports import Mirror
 from tests.compare import assert_rows, tuples
 from tests.samples import COPY, MONDAY, TOWN, WEDNESDAY, archive_row, document, document_row, stored, zipped
 
@@ -67,9 +70,9 @@ def received(spark):
 
 @pytest.fixture(scope="module")
 def finished(spark, received, tmp_path_factory):
-    folder = DataFolder(spark, str(tmp_path_factory.mktemp("run")), own_folder_rows=3)
+    folder = DataFolder(spark, str(tmp_path_factory.mktemp("run")))
     documents = stored(spark, "catalog_docs", [document_row(1, document(101, 102, 999))])
-    run_daily(folder, MONDAY, catalog_docs=documents, received=received)
+    run_daily(folder, MONDAY, catalog_docs=documents, received=received, transport=Mirror.of_date(received, MONDAY))
     return folder
 
 
@@ -78,7 +81,7 @@ def test_national_table(finished):
 
 
 def test_side_tables(finished):
-    assert_rows(finished.read(outputs.FEED_STATUS, MONDAY), STATUSES)
+    assert_rows(finished.read(outputs.FEED_STATUS, MONDAY), [*STATUSES, ("102", "not found"), ("999", "not found")])
     assert_rows(finished.read(outputs.READ_ERRORS, MONDAY).select("dataset_id"), [("empty",)])
     assert_rows(
         finished.read(outputs.NETWORK_SUMMARY, MONDAY),
@@ -87,12 +90,16 @@ def test_side_tables(finished):
             ("0102", 102, None, "20260601", "20260601", False, 1, 1),
         ],
     )
-    assert ("total", 4, 7, 5, 0, 0) in tuples(finished.read(outputs.RUN_SUMMARY, MONDAY))
+
+
+def test_the_summary_counts_the_downloads_that_failed(finished):
+    totals = tuples(finished.read(outputs.RUN_SUMMARY, MONDAY))
+    assert {("not found", 2, 0, 0, 0, 2), ("total", 6, 7, 5, 0, 2)} <= set(totals)
 
 
 def test_raw_tables_can_be_read_by_feed(finished):
     folders = local(finished.path("raw/stops", MONDAY)).glob("feed=*")
-    assert {path.name for path in folders} == {"feed=101", "feed=small-feeds"}
+    assert {path.name for path in folders} == {"feed=101", "feed=0102"}
     assert read_raw_table(finished, MONDAY, "stop_times", "101").count() == 12
     assert read_raw_table(finished, MONDAY, "stops", "partial").count() == 0
     copy = read_raw_table(finished, MONDAY, "stops", "0102")
@@ -105,13 +112,16 @@ def test_consolidated_tables_have_the_columns_of_all_feeds(finished):
     assert_rows(stops.select("stop_id", "parent_station", "reseau_zone"), wanted)
 
 
-def test_columns_beyond_the_widest_table_stay_in_the_map(spark, folder):
-    land_received(folder, MONDAY, stored(spark, "feed_archives", RECEIVED[2:3]))
+def test_every_column_of_a_very_wide_feed_becomes_a_national_one(spark, folder):
+    invented = [f"extra_{number}" for number in range(250)]
+    stops = f"stop_id,zone_id,{','.join(invented)}\nX,Z{',value' * 250}\n"
+    archive = archive_row(1, "", zipped(COPY | {"stops.txt": stops}))
+    land_received(folder, MONDAY, stored(spark, "feed_archives", [archive]))
     ingest_feeds(folder, MONDAY)
-    with mock.patch("feedloom.plans.ingest.WIDEST_TABLE", 0):
-        tables = consolidate(folder, MONDAY)
+    tables = consolidate(folder, MONDAY)
     assert set(tables) == {"stops", "routes", "trips", "stop_times", "calendar_dates"}
-    assert_rows(tables["stops"].select("stop_id", "_extra.reseau_zone"), [("0102_X", "3")])
+    assert_rows(tables["stops"].select("stop_id", "zone_id", *invented), [("_X", "Z", *["value"] * 250)])
+    assert read_raw_table(folder, MONDAY, "stops", "").count() == 1
 
 
 def test_a_rerun_leaves_no_rows_of_the_previous_edition(spark, folder):
@@ -165,6 +175,7 @@ def test_every_fault_has_its_status_and_spares_other_feeds(spark):
         "latitude": (edited("stops.txt", "stop_lat", "y"), "processing error"),
         "sequence": (edited("stop_times.txt", "stop_sequence", "rang"), "processing error"),
         "untimed": (edited("stop_times.txt", "stop_sequence,arrival_time", "rang,heure"), "success"),
+        "damaged": (zipped(TOWN, ZIP_STORED).replace(b"31:00:00", b"32:00:00"), "failed extract"),
         "101": (zipped(untidy), "success"),
     }
     rows = [archive_row(no, feed, content) for no, (feed, (content, _)) in enumerate(variants.items())]
@@ -174,8 +185,17 @@ def test_every_fault_has_its_status_and_spares_other_feeds(spark):
     assert_rows(totals.select("dataset_id", "count(1)", "sum(freq_ppm_max)"), [("101", 6, 5), ("untimed", 6, 0)])
 
 
+def test_rows_read_before_a_file_proved_faulty_do_not_count(spark):
+    faulty = "agency_id\n" + "A\n" * 1200 + '"never closed'
+    files = TOWN | {"agency.txt": faulty, "calendars.txt": "service_id\nIGNORED\n"}
+    archives = stored(spark, "feed_archives", [archive_row(1, "1", zipped(files))]).select("dataset_id", "content")
+    tables = unpack(archives).tables
+    assert (tables["agency"].count(), tables["calendar"].count()) == (0, 2)
+    assert unpack(archives, retry_unquoted=True).tables["agency"].count() == 1201
+
+
 def test_a_run_without_any_input_gives_empty_tables(folder):
-    assert run_daily(folder, MONDAY).count() == 0
+    assert run_daily(folder, MONDAY).national.count() == 0
     assert_rows(folder.read(outputs.RUN_SUMMARY, MONDAY), [("total", 0, 0, 0, 0, 0)])
 
 
@@ -188,22 +208,44 @@ def test_rerunning_a_date_replaces_it_and_no_other(folder, received):
     assert_rows(sizes(again), [("2026-06-01", 1), ("2026-06-03", 1)])
 
 
-def test_a_run_that_dies_before_its_commit_resumes_without_doubling(folder, received):
-    land_received(folder, MONDAY, received.where("dataset_id IN ('101', 'empty')"))
-    resume_run(folder, MONDAY)
-    land_received(folder, MONDAY, received)
-    with mock.patch.object(BatchLog, "commit", side_effect=InterruptedError), pytest.raises(InterruptedError):
-        resume_run(folder, MONDAY)
-    assert progress_log(folder, MONDAY).rows("raw/stop_times").count() == 12
-
-    # A finished feed is not opened again, so spoiling its archive must change nothing.
-    local(f"{folder.root}/{MONDAY}/101/gtfs.zip").write_bytes(b"spoilt")
-    counts = [(12, 6, True), (2, 1, False), (0, 0, True), (0, 0, False)]
-    state = [(*status, *count) for status, count in zip(STATUSES, counts)]
-    assert_rows(resume_run(folder, MONDAY, batch_bytes=1), state)
-    assert_rows(resume_run(folder, MONDAY), [(*row[:-1], True) for row in state])
+def test_a_run_that_dies_before_a_commit_resumes_without_doubling(spark, folder, received):
+    commit = BatchLog.commit
+
+    def commit_only_the_first(log: BatchLog, batch: int) -> None:
+        if batch:
+            raise InterruptedError
+        commit(log, batch)
+
+    with mock.patch.object(BatchLog, "commit", commit_only_the_first), pytest.raises(InterruptedError):
+        run_daily(folder, MONDAY, received=received, batches=2)
+    finished = {feed for feed, *_ in tuples(progress_log(folder, MONDAY).rows(outputs.FEED_STATUS))}
+    assert 0 < len(finished) < len(STATUSES) and not folder.has(outputs.NATIONAL_STOPS, MONDAY)
+
+    state = [(*status, *count) for status, count in zip(STATUSES, [(12, 6), (2, 1), (0, 0), (0, 0)])]
+    resumed = run_daily(folder, MONDAY, received=received, batches=1)
+    assert_rows(resumed.feeds.state(), [(*row, row[0] in finished) for row in state])
+    assert_rows(resumed.national, NATIONAL)
+
+    # Only a feed whose archive has changed is done again, and its earlier rows no longer count.
+    local(f"{folder.root}/{MONDAY}/101/gtfs.zip").write_bytes(zipped(COPY))
+    again = [("101", "success", 2, 1, False), *((*row, True) for row in state[1:])]
+    assert_rows(run_daily(folder, MONDAY).feeds.state(), again)
+    assert read_raw_table(folder, MONDAY, "stop_times", "101").count() == 2
+
+
+def test_a_refresh_that_fails_changes_nothing_and_one_that_ends_is_not_repeated(spark, folder, received):
+    backfill(folder, received, [MONDAY])
+    update = archive_row(7, "101", zipped(COPY))
+    with mock.patch("feedloom.plans.editions.national_changes", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            refresh_national_stops(folder, MONDAY, stored(spark, "feed_archives", [update]))
     assert_rows(folder.read(outputs.NATIONAL_STOPS, MONDAY), NATIONAL)
-    assert progress_log(folder, MONDAY).batches() == [0, 1, 2]
+    assert folder.read(outputs.STATION_ROUTES, MONDAY).count() == 7
+
+    assert refresh_national_stops(folder, MONDAY, stored(spark, "feed_archives", [update])).count() == 4
+    # A known archive is not opened again, so other content under its id must change nothing.
+    swapped = stored(spark, "feed_archives", [update | {"content": zipped(TOWN)}])
+    assert refresh_national_stops(folder, MONDAY, swapped).count() == 0
 
 
 def test_legacy_rules(spark, folder):
@@ -214,9 +256,16 @@ def test_legacy_rules(spark, folder):
         "stop_times.txt": TOWN["stop_times.txt"].replace("09:00:00", "08:00:00"),
         "calendar_dates.txt": TOWN["calendar_dates.txt"].replace("exception_type", "exception_date"),
     }
-    received = stored(spark, "feed_archives", [archive_row(1, "1", zipped(files)), archive_row(2, "2", zipped(COPY))])
+    blank = {
+        "agency.txt": "agency_id,agency_name\n,Cars Bleus\n",
+        "routes.txt": "route_id,agency_id,route_short_name,route_long_name,route_type\nR,,,,3\n",
+    }
+    doubled = COPY | {"agency.txt": "agency_name,Agency Name\n"}
+    feeds = enumerate([files, COPY | blank, doubled], 1)
+    received = stored(spark, "feed_archives", [archive_row(no, str(no), zipped(feed)) for no, feed in feeds])
     documents = stored(spark, "catalog_docs", [document_row(1, document(1, 1))])
-    national = run_legacy(folder, MONDAY, catalog_docs=documents, received=received)
+    national = run_legacy(folder, MONDAY, catalog_docs=documents, received=received, batches=1)
+    own = DataFolder(spark, folder.root, SECTION)
 
     # The removed and added service runs; the other agency's bus survives, and beats the busier tram by its id.
     line_a = national.where("dataset_id = '1' AND route_short_name = 'A'")
@@ -228,5 +277,9 @@ def test_legacy_rules(spark, folder):
         ],
     )
     assert "ligne_ad" not in national.columns
-    assert_rows(folder.read("consolidated/trips", MONDAY).select("shape_id").dropna(), [("2_s",)])
-    assert_rows(folder.read(outputs.WIDE_REPORT, MONDAY).select("resources_id", "nb_stops_observed"), [(1, 5)])
+    nameless = national.where("dataset_id = '2'").select("route_short_name", "agency_id", "agency_name")
+    assert_rows(nameless, [(None, "2_NA", "Cars Bleus")])
+    assert ("3", "read error") in tuples(own.read(outputs.FEED_STATUS, MONDAY))
+    assert_rows(own.read("consolidated/trips", MONDAY).select("shape_id").dropna(), [("2_s",)])
+    assert_rows(own.read(outputs.WIDE_REPORT, MONDAY).select("resources_id", "nb_stops_observed"), [(1, 5)])
+    assert {path.name for path in local(folder.root).iterdir()} == {str(MONDAY), SECTION, "_drafts"}

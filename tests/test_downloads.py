@@ -64,7 +64,7 @@ def test_feed_names_cannot_leave_their_folder(spark, folder):
     archives = [archive_row(number, name, b"") for number, name in enumerate(names)]
     land_received(folder, MONDAY, stored(spark, "feed_archives", archives))
     assert all(name.count("/") == 2 and name.startswith(f"{MONDAY}/") for name in files_under(folder.root))
-    assert_rows(discover_archives(folder, MONDAY).drop("path"), [(name, 0) for name in names])
+    assert_rows(discover_archives(folder, MONDAY).select("dataset_id", "n_bytes"), [(name, 0) for name in names])
 
 
 def test_aggregates_are_named_after_their_title_inside_one_folder(spark, folder, publish):

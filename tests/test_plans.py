@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from feedloom.operators import calls, national, routes, validation
+from feedloom.operators import calls, national, routes, stops, validation
 from feedloom.operators.station_routes import COLUMNS, station_routes
 from feedloom.queries.inputs import stored_catalog, stored_day
 from feedloom.session import tune
@@ -37,7 +37,7 @@ def plan(capsys):
 def test_the_national_table_needs_no_python_broadcast_or_product(day, plan):
     frequency = calls.peak_frequency(day.platforms)
     lines = routes.running_lines(routes.describe_routes(day.feeds), calls.on_demand_routes(frequency))
-    rows = station_routes(frequency, routes.main_mode_lines(lines), day.feeds.stops, MONDAY)
+    rows = station_routes(frequency, routes.main_mode_lines(lines), stops.named_stops(day.feeds.stops), MONDAY)
     text = plan(national.national_stops(rows)) + plan(validation.feed_status(day.feeds, day.services, frequency))
     assert not re.search("Python|Arrow|Broadcast|Cartesian", text)
 

@@ -1,6 +1,7 @@
 """The task-side helpers, without Spark. All damaged archives here are made up for the tests."""
 
 import io
+import tracemalloc
 import zipfile
 from unittest import mock
 
@@ -25,11 +26,11 @@ def test_clean_header(name, cleaned):
 
 
 @settings(max_examples=2000, deadline=None, database=None)
-@given(st.text('aé,"\r\n ', max_size=30), st.integers(1, 9))
-def test_records_do_not_depend_on_where_reads_end(text, read_bytes):
-    with mock.patch.object(unzip, "READ_BYTES", read_bytes):
+@given(st.text('aé,"\r\n ', max_size=30), st.integers(1, 9), st.sampled_from([1, 4, 100]))
+def test_records_depend_neither_on_where_reads_end_nor_on_their_length(text, read_bytes, look_ahead_from):
+    with mock.patch.multiple(unzip, READ_BYTES=read_bytes, LOOK_AHEAD_FROM=look_ahead_from):
         try:
-            blocks = list(unzip.read_records(io.BytesIO(text.encode("utf-8-sig"))))
+            blocks = list(unzip.read_records(lambda: io.BytesIO(text.encode("utf-8-sig"))))
         except unzip.UnclosedQuote:
             assert split_csv(text) is None
         else:
@@ -61,15 +62,35 @@ def test_calendars_stands_in_for_an_absent_calendar(calendar, columns):
     assert found["headers"] == [("calendar", columns)]
 
 
-def test_wrong_checksum_fails_the_archive_and_gives_no_blocks():
+def test_wrong_checksum_fails_the_archive_and_disowns_its_blocks():
     damaged = zipped(TOWN, zipfile.ZIP_STORED).replace(b"31:00:00", b"32:00:00")
-    (row,) = unzip.unpack({"content": damaged}, FEED_TABLES, FEED_TABLES)
-    assert "CRC" in row["error"]
+    *blocks, row = unzip.unpack({"content": damaged}, FEED_TABLES, FEED_TABLES)
+    assert "CRC" in row["error"] and "members" not in row
+    assert {block["reading"] for block in blocks} <= set(row["readings"])
+
+
+def test_an_endless_quote_is_not_held_in_memory_and_its_checksum_still_counts():
+    content = zipped({"stops.txt": 'a\n"' + 'open,""\n' * 500_000 + "END"}, zipfile.ZIP_STORED)
+    with mock.patch.multiple(unzip, READ_BYTES=10_000, LOOK_AHEAD_FROM=20_000):
+        tracemalloc.start()
+        found = inventory(content)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert found["members"][0]["error"] == "unclosed quote" and peak < len(content) / 4
+        assert "CRC" in inventory(content.replace(b"END", b"FIN"))["error"]
+
+
+def test_each_member_is_inflated_once_and_hashed_only_on_request():
+    content = zipped(TOWN)
+    with mock.patch.object(zipfile.ZipFile, "open", autospec=True, side_effect=zipfile.ZipFile.open) as opened:
+        *blocks, row = unzip.unpack({"content": content}, FEED_TABLES, FEED_TABLES)
+    assert opened.call_count == len(blocks) == len(TOWN)
+    assert not any(member["digest"] for member in row["members"])
 
 
 def test_a_large_member_leaves_in_numbered_blocks():
     text = "n\n" + "".join(f"{number}\n" for number in range(1, 1202))
-    _, *blocks = unzip.unpack({"content": zipped({"stops.txt": text})}, FEED_TABLES, ["stops"])
+    *blocks, _ = unzip.unpack({"content": zipped({"stops.txt": text})}, FEED_TABLES, ["stops"])
     assert [(block["first_line"], block["records"][0]) for block in blocks] == [(1, "1"), (501, "501"), (1001, "1001")]
     assert sum(len(block["records"]) for block in blocks) == 1201
 
