@@ -6,7 +6,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-TOPICS = "national ingest catalog coverage editions quality service network streams models".split()
+TOPICS = "national ingest catalog coverage editions quality service network models".split()
 
 
 def queries_of(topic: str) -> dict[str, Callable[..., DataFrame]]:

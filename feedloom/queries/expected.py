@@ -3,25 +3,29 @@
 A statement reads the stored tables by name. It may build on others, named in a first line ``-- uses: a b``.
 """
 
+from collections.abc import Sequence
 from pathlib import Path
 
 _USES = "-- uses:"
 
 
-def _statement(name: str) -> tuple[list[str], str]:
-    (path,) = Path(__file__).parent.glob(f"*/{name}.sql")
+def _statement(name: str, folders: Sequence[Path]) -> tuple[list[str], str]:
+    (path,) = [*Path(__file__).parent.glob(f"*/{name}.sql"), *(p for f in folders for p in f.glob(f"{name}.sql"))]
     text = path.read_text(encoding="utf-8")
     first_line, _, rest = text.partition("\n")
     return (first_line.removeprefix(_USES).split(), rest) if text.startswith(_USES) else ([], text)
 
 
-def expected_sql(name: str) -> str:
-    """One self-contained statement for a query, with those that it builds on as common table expressions."""
+def expected_sql(name: str, *folders: Path) -> str:
+    """One self-contained statement for a query, with those that it builds on as common table expressions.
+
+    ``folders`` hold further statements, which may build on the library's.
+    """
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:
         if part not in parts:
-            uses, text = _statement(part)
+            uses, text = _statement(part, folders)
             for used in uses:
                 include(used)
             parts[part] = text

@@ -38,8 +38,11 @@ class CurrentResources(RunningTable):
     def partials(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self.keys).agg(F.expr("min(first_seen) AS first_seen"), F.expr("max(last) AS last"))
 
-    def totals(self, partials: DataFrame) -> DataFrame:
-        return self.partials(partials).selectExpr(
+    def merged(self, partials: DataFrame) -> DataFrame:
+        return self.partials(partials)
+
+    def totals(self, merged: DataFrame) -> DataFrame:
+        return merged.selectExpr(
             "resources_id",
             "last.doc_no",
             "last.title",

@@ -37,10 +37,14 @@ class DownloadWindows(RunningTable):
             F.expr("count_if(NOT is_zip) AS n_not_zip"),
         )
 
-    def totals(self, partials: DataFrame) -> DataFrame:
-        return partials.groupBy(self.keys).agg(
+    def merged(self, partials: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ["n_downloads", "n_bytes", "n_not_zip"]]
+        return partials.groupBy(*self.keys, FEED).agg(*sums)
+
+    def totals(self, merged: DataFrame) -> DataFrame:
+        return merged.groupBy(self.keys).agg(
             F.expr("sum(n_downloads) AS n_downloads"),
-            F.count_distinct(FEED).alias("n_feeds"),
+            F.count(FEED).alias("n_feeds"),
             F.expr("sum(n_bytes) AS n_bytes"),
             F.expr("sum(n_not_zip) AS n_not_zip"),
         )

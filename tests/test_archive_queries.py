@@ -12,7 +12,7 @@ from feedloom.schemas import FEED_COLUMNS, FEED_TABLES
 from tests.ahead import running
 from tests.compare import assert_rows, assert_same_table, expected, run_sql, tuples
 from tests.plain_network import metres
-from tests.plain_reader import as_tables, newest, read_archives
+from tests.plain_reader import as_tables, newest, read_archives, unreadable_members
 from tests.samples import MONDAY, write_tables
 
 
@@ -70,9 +70,15 @@ def test_archive_manifest(result, archives):
 
 
 def test_archive_read_errors(result, archives):
-    errors = result
-    unopened = errors.filter(errors["member_path"].is_null()).select(["archive_id"])
+    unopened = result.filter(result["member_path"].is_null()).select(["archive_id"])
     assert_rows(unopened, [(archive["archive_id"],) for archive in archives if archive["members"] is None])
+    wanted = [
+        (archive["archive_id"], archive["dataset_id"], path, reason)
+        for archive in archives
+        if archive["members"] is not None
+        for path, reason in unreadable_members(archive["content"])
+    ]
+    assert_rows(result.filter(result["member_path"].is_valid()), wanted)
 
 
 def test_ingest_feeds(result, landed, accepted):
@@ -194,17 +200,3 @@ def test_refresh_national_stops(spark, each_dir, upserted, tmp_path):
             wanted.append((*key, change, *types, *frequencies))
     assert_rows(editions.refresh_national_stops(spark, each_dir, data_dir=str(tmp_path / "data")), wanted)
     assert_same_table(spark.read.parquet(f"{tmp_path}/data/national_stops/run_date={MONDAY}"), rebuilt)
-
-
-def test_stream_archive_ingest(result, archives):
-    served = {
-        feed: (archive["archive_id"], *(len(archive["members"][table].rows) for table in ["stops", "stop_times"]))
-        for feed, archive in newest(archives, result="accepted").items()
-    }
-    received = Counter(archive["dataset_id"] for archive in archives)
-    rejected = Counter(archive["dataset_id"] for archive in archives if archive["result"] != "accepted")
-    wanted = [
-        (feed, received[feed], rejected[feed], latest["archive_id"], latest["result"], *served.get(feed, [None] * 3))
-        for feed, latest in newest(archives).items()
-    ]
-    assert_rows(result, wanted)

@@ -71,6 +71,15 @@ def test_calls_count_once_across_batches_and_restarts(spark, tmp_path, deliver,
     assert_same_table(frequency.read(), expected(tables_dir, "peak_frequency"))
 
 
+def test_saved_partials_follow_the_keys_and_not_the_batches(spark, tmp_path, deliver):
+    windows = DownloadWindows(spark, str(tmp_path / "saved"))
+    windows.restate_every = 2
+    for number in range(3):
+        deliver(windows.job, "feed_archives", [archive_row(number, "a", bytes([number]))])
+    assert windows.log.rows("partials").count() == 1
+    assert_rows(windows.read(), [("2026-06-01 02:00:00", 3, 1, 3, 3)])
+
+
 def test_late_downloads_correct_their_own_hour_in_any_time_zone(spark, tmp_path, deliver):
     # In Paris this hour does not exist: clocks go forward that night.
     skipped_hour = datetime(2026, 3, 29, 2, 59, 59, 999_999)
@@ -113,7 +122,8 @@ def test_only_a_newer_valid_archive_replaces_a_feed(spark, tmp_path, deliver):
     contents = [("1", table, "replaced", 1, size) for table, size in sizes.items()]
     assert_rows(store.contents(), contents)
 
-    store.compact()
+    store.most_batches = 1
+    store.merge(stored(spark, "feed_archives", []))
     assert len(store.log.batches()) == 1
     assert_rows(store.contents(), contents)
     assert_rows(store.status(), [("1", 3, 1, 3, "failed extract", 1, 1, 2)])
