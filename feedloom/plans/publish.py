@@ -1,23 +1,60 @@
-"""Publish the merged national feed."""
+"""Publish feeds: the merged national one, and one for each operator of an aggregate."""
 
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from feedloom.functions.ids import feed_of_resource
 from feedloom.operators.catalog import by_feed
+from feedloom.operators.extracts import OPERATOR, split_by_operator
 from feedloom.operators.merged_feed import merge_feeds, source_ranks
 from feedloom.plans import outputs
-from feedloom.schemas import FeedTables
+from feedloom.schemas import FEED, FeedTables
 from feedloom.session import together
+from feedloom.sources.csv_files import read_csv
 from feedloom.sources.folder import DataFolder
+from feedloom.sources.landing import escape_name
+from feedloom.sources.scratch import materialize, scratch_scope
 
 
 def export_merged_feed(
-    folder: DataFolder, run_date: date, feeds: FeedTables, catalog: DataFrame, n_days: int = 365
+    folder: DataFolder, run_date: date, feeds: FeedTables, catalog: DataFrame
 ) -> dict[str, DataFrame]:
-    """Write each file of the feed for ``n_days`` from the run date as a folder of CSV; return them as read back."""
+    """Write each file of the feed as a folder of CSV, and return them as read back.
+
+    Beside it are saved what became of every source trip, and the stop times that could not be published.
+    """
     listings = by_feed(catalog, "is_agregat", "resources_community_resource_publisher")
-    files = merge_feeds(feeds, source_ranks(feeds.feed_headers, listings), run_date, n_days)
-    writes = [partial(folder.write_csv, f"{outputs.MERGED_FEED}/{name}", run_date, files[name]) for name in files]
-    return dict(zip(files, together(folder.spark, *writes)))
+    with scratch_scope(folder.spark), folder.drafting() as drafts:
+        merged = merge_feeds(feeds, source_ranks(feeds.feed_headers, listings))
+        tables = {name: f"{outputs.MERGED_FEED}/{name}" for name in merged.files}
+        together(
+            folder.spark,
+            *(partial(drafts.write_csv, tables[name], run_date, rows) for name, rows in merged.files.items()),
+            partial(drafts.save, outputs.MERGED_TRIP_SOURCES, run_date, merged.trip_sources),
+            partial(drafts.save, outputs.MERGED_REJECTED_CALLS, run_date, merged.rejected_calls),
+        )
+    paths = {name: folder.path(table, run_date) for name, table in tables.items()}
+    return {name: read_csv(folder.spark, paths[name], rows.schema) for name, rows in merged.files.items()}
+
+
+def split_aggregates(folder: DataFolder, run_date: date, feeds: FeedTables, catalog: DataFrame) -> dict[str, DataFrame]:
+    """Save the tables of each operator of each aggregate, and return them as read back.
+
+    An extract lies in the folders ``feed=<aggregate>/agency=<operator>`` of the seven tables.
+    """
+    folders = {"feed": escape_name(FEED), "agency": escape_name(f"{OPERATOR}.agency_id")}
+
+    def save(drafts: DataFolder, name: str, rows: DataFrame) -> None:
+        gathered = rows.withColumns(folders).hint("rebalance", *folders)
+        drafts.save(f"{outputs.OPERATOR_FEEDS}/{name}", run_date, gathered, partition_by=list(folders))
+
+    with scratch_scope(folder.spark), folder.drafting() as drafts:
+        aggregates = materialize(catalog.where("is_agregat").select(feed_of_resource()).distinct(), "aggregates")
+        tables = split_by_operator(feeds.only(aggregates))
+        together(folder.spark, *(partial(save, drafts, name, rows) for name, rows in tables.items()))
+    return {
+        name: folder.read(f"{outputs.OPERATOR_FEEDS}/{name}", run_date, rows.schema).select(rows.columns)
+        for name, rows in tables.items()
+    }

@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.operators import aggregates, catalog, report, summary
+from feedloom.operators.extracts import extract_sizes
 from feedloom.plans.catalog import save_catalog
 from feedloom.plans.daily import save_network_summary
+from feedloom.plans.publish import split_aggregates
 from feedloom.plans.report import read_network_report_csv, run_network_report, run_wide_report
 from feedloom.queries.inputs import RUN_DATE, data_folder, stored_catalog, stored_day, stored_feeds, table
 from feedloom.schemas import CATALOG_ORDER, FEED
@@ -106,3 +108,11 @@ def preferred_sources(spark: SparkSession, tables_dir: str, run_date: date = RUN
     """The source to process for each catalogued feed, itself or its aggregate, so that data is used once."""
     observed = summary.network_summary(stored_feeds(spark, tables_dir), run_date)
     return aggregates.preferred_sources(aggregate_matches(spark, tables_dir, run_date), observed)
+
+
+def split_aggregate_feeds(
+    spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE, data_dir: str | None = None
+) -> DataFrame:
+    """Save one feed per operator of every regional aggregate, and count the rows of each."""
+    feeds, listings = stored_feeds(spark, tables_dir), stored_catalog(spark, tables_dir, run_date)
+    return extract_sizes(split_aggregates(data_folder(spark, data_dir), run_date, feeds, listings))

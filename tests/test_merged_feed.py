@@ -1,10 +1,23 @@
+"""The merged national feed. All feeds written out here are made up for the tests."""
+
+from collections import Counter
+from datetime import date, timedelta
+from random import Random
+
+import pytest
+
+from feedloom.functions.times import date_key, weekday_name
+from feedloom.operators import calendars
 from feedloom.operators.catalog import flat_catalog
+from feedloom.plans import outputs
 from feedloom.plans.publish import export_merged_feed
 from feedloom.queries.network import merged_feed_export
+from feedloom.schemas import WEEKDAYS
+from feedloom.sources.folder import DataFolder
 from feedloom.sources.tables import read_feeds
 from tests.compare import assert_rows, run_sql, tuples
 from tests.plain_reader import tables_of
-from tests.samples import MONDAY, document, document_row, stored, write_tables, zipped
+from tests.samples import MONDAY, document, document_row, frame, stored, write_tables, zipped
 
 OWN = {
     "agency.txt": "agency_name,agency_url\nVille Bus,https://example.org\n",
@@ -24,7 +37,7 @@ C,Gare,44,2
 D,St Remy,44.01,2
 """,
     "routes.txt": "route_id,route_short_name,route_type\nR,5,700\nFAR,5,3\n",
-    "trips.txt": "trip_id,route_id,service_id\nT1,R,S\nT2,R,S\nT3,FAR,S\n",
+    "trips.txt": "trip_id,route_id,service_id,direction_id,trip_headsign\nT1,R,S,1,St Remy\nT2,R,S,,\nT3,FAR,S,,\n",
     "calendar_dates.txt": "service_id,date,exception_type\nS,20261224,1\n",
     "stop_times.txt": """trip_id,stop_id,stop_sequence,arrival_time
 T1,A,1,07:00:00
@@ -37,41 +50,155 @@ T3,D,2,07:05:00
 }
 
 
-def test_copies_merge_under_the_publishers_own_ids(spark, folder, tmp_path):
-    tables = tables_of({"1": zipped(AGGREGATE), "2": zipped(OWN)})
-    feeds = read_feeds(spark, write_tables(tmp_path / "tables", tables))
+def town(longitude: int, **files: str | None) -> dict:
+    """A variant of the publisher's own feed, far from the others."""
+    stops = f"stop_id,stop_name,stop_lat,stop_lon\na,Gare,48,{longitude}\nb,Saint-Rémy,48.01,{longitude}\n"
+    return OWN | {"stops.txt": stops} | {f"{name}.txt": text for name, text in files.items()}
+
+
+def weekly(*rows: str) -> str:
+    return "\n".join([f"service_id,{','.join(WEEKDAYS)},start_date,end_date", *rows])
+
+
+def ending_at(terminus: str) -> dict:
+    return town(3, stops=f"{town(3)['stops.txt']}c,{terminus}\n", stop_times=OWN["stop_times.txt"] + "t,c,10,7:09:00\n")
+
+
+def alike(*trips: str) -> str:
+    calls = "".join(f"{trip},a,1,7:00:00\n{trip},b,2,7:05:00\n" for trip in trips)
+    return f"trip_id,stop_id,stop_sequence,arrival_time\n{calls}"
+
+
+DEPARTURES_ONLY = "trip_id,stop_id,stop_sequence,departure_time\nt,a,1,7:00:00\nt,b,2,7:05:00\n"
+ENDS = {"e1": "Mairie,,", "e2": "Mairie,48.02,3", "e3": "Mairie,3,48.02", "e4": "Marie,48.0201,3", "e5": "Port,48.03,3"}
+FEEDS = {
+    "1": AGGREGATE,
+    "2": OWN,
+    **{feed: ending_at(terminus) for feed, terminus in ENDS.items()},
+    "modes": town(
+        4,
+        routes="route_id,route_short_name,route_type\nbus,5,3\ntram,T1,0\n",
+        trips="trip_id,route_id,service_id\nb,bus,s\nb2,bus,s\nt,tram,s\nidle,bus,s\nx,gone,s\ny,bus,never\n,bus,s\n",
+        stop_times=alike("b", "b2", "t"),
+    ),
+    "d1": town(5, stop_times=DEPARTURES_ONLY),
+    "d2": town(5, stop_times=DEPARTURES_ONLY),
+    "unsequenced": town(6, stop_times="trip_id,stop_id,arrival_time\nt,a,7:05:00\nt,b,7:00:00\nt,a,\n"),
+    "y1": town(7, calendar=weekly("s,1,1,1,1,1,0,0,20270701,20991231"), calendar_dates=None),
+    "y2": town(7, calendar=weekly("s,1,1,1,1,1,1,0,20200101,20271231"), calendar_dates=None),
+}
+
+
+@pytest.fixture(scope="module")
+def published(spark, tmp_path_factory) -> DataFolder:
+    return DataFolder(spark, str(tmp_path_factory.mktemp("published")))
+
+
+@pytest.fixture(scope="module")
+def files(spark, published, tmp_path_factory):
+    tables = tables_of({feed: zipped(content) for feed, content in FEEDS.items()})
+    feeds = read_feeds(spark, write_tables(tmp_path_factory.mktemp("tables"), tables))
     documents = [document_row(1, document(1, tags=["agrégat_region"])), document_row(2, document(2))]
-    files = export_merged_feed(folder, MONDAY, feeds, flat_catalog(stored(spark, "catalog_docs", documents)))
+    return export_merged_feed(published, MONDAY, feeds, flat_catalog(stored(spark, "catalog_docs", documents)))
+
+
+def of_feeds(rows, key: str, pattern: str):
+    return rows.where(rows[key].rlike(f"^({pattern}):"))
 
-    assert_rows(files["stops"].select("stop_id"), [("2:a",), ("2:b",), ("1:C",), ("1:D",)])
-    operators = files["routes"].join(files["agency"], "agency_id").select("route_id", "agency_url")
-    assert_rows(operators, [("2:r", "https://example.org"), ("1:FAR", None)])
+
+def test_copies_merge_under_the_publishers_own_ids(files):
+    assert_rows(of_feeds(files["stops"], "stop_id", "1|2").select("stop_id"), [("2:a",), ("2:b",), ("1:C",), ("1:D",)])
+    operators = of_feeds(files["routes"], "route_id", "1|2").join(files["agency"], "agency_id")
+    assert_rows(operators.select("route_id", "agency_url"), [("2:r", "https://example.org"), ("1:FAR", None)])
+    trips = of_feeds(files["trips"], "trip_id", "1|2").join(files["calendar_dates"], "service_id")
     assert_rows(
-        files["trips"].join(files["calendar_dates"], "service_id").select("trip_id", "route_id", "date"),
+        trips.select("trip_id", "route_id", "date", "direction_id", "trip_headsign"),
         [
-            ("2:r:t", "2:r", "20260601"),
-            ("2:r:t", "2:r", "20261224"),
-            ("1:R:T2", "2:r", "20261224"),
-            ("1:FAR:T3", "1:FAR", "20261224"),
+            ("2:r:t", "2:r", "20260601", "1", "St Remy"),
+            ("2:r:t", "2:r", "20261224", "1", "St Remy"),
+            ("1:R:T2", "2:r", "20261224", None, None),
+            ("1:FAR:T3", "1:FAR", "20261224", None, None),
         ],
     )
     late = files["stop_times"].where("trip_id = '1:R:T2'").select("stop_sequence", "stop_id", "departure_time")
     assert_rows(late, [(1, "2:a", "25:00:00"), (2, "2:b", "25:05:00")])
 
 
-def test_a_trip_shows_that_misplaced_or_mistyped_stations_are_the_same(spark, folder, tmp_path):
-    def feed(terminus: str) -> bytes:
-        stops = f"{OWN['stops.txt']}c,{terminus}\n"
-        return zipped(OWN | {"stops.txt": stops, "stop_times.txt": OWN["stop_times.txt"] + "t,c,10,7:09:00\n"})
-
-    ends = {"1": "Mairie,,", "2": "Mairie,48.02,2", "3": "Mairie,2,48.02", "4": "Marie,48.0201,2", "5": "Port,48.03,2"}
-    feeds = read_feeds(spark, write_tables(tmp_path / "tables", tables_of({no: feed(ends[no]) for no in ends})))
-    files = export_merged_feed(folder, MONDAY, feeds, flat_catalog(stored(spark, "catalog_docs", [])))
+def test_a_trip_shows_that_misplaced_or_mistyped_stations_are_the_same(files):
     termini = files["stop_times"].where("stop_sequence = 3").select("trip_id", "stop_id")
-    assert_rows(termini, [("1:r:t", "2:c"), ("5:r:t", "5:c")])
+    assert_rows(termini, [("e1:r:t", "e2:c"), ("e5:r:t", "e5:c")])
+
+
+def test_trips_of_one_feed_all_stay_however_alike(files):
+    wanted = [("modes:bus:b", "modes:bus"), ("modes:bus:b2", "modes:bus"), ("modes:tram:t", "modes:tram")]
+    assert_rows(of_feeds(files["trips"], "trip_id", "modes").select("trip_id", "route_id"), wanted)
+
+
+def test_copies_with_departure_times_only_merge(files):
+    calls = of_feeds(files["stop_times"], "trip_id", "d1|d2").select("trip_id", "arrival_time")
+    assert_rows(calls, [("d1:r:t", "07:00:00"), ("d1:r:t", "07:05:00")])
+
+
+def test_calls_without_a_sequence_follow_their_times(files):
+    calls = of_feeds(files["stop_times"], "trip_id", "unsequenced").select("stop_sequence", "stop_id")
+    assert_rows(calls, [(1, "unsequenced:b"), (2, "unsequenced:a")])
+
 
+def test_past_and_distant_service_is_published_as_periods(files):
+    trips = of_feeds(files["trips"], "trip_id", "y1|y2").join(files["calendar"], "service_id")
+    wanted = [("y1:r:t", "1", "20200101", "20271231"), ("y1:r:t:2", "0", "20280101", "20991231")]
+    assert_rows(trips.select("trip_id", "saturday", "start_date", "end_date"), wanted)
 
-def test_every_id_of_the_export_is_defined_once_and_used(spark, tables_dir, tmp_path):
+
+@pytest.mark.usefixtures("files")
+def test_what_cannot_be_published_has_a_reason(published):
+    trips = published.read(outputs.MERGED_TRIP_SOURCES, MONDAY).where("merged_trip_id IS NULL")
+    reasons = [("idle", "no usable call"), ("x", "unknown route"), ("y", "no service day"), (None, "no trip id")]
+    assert_rows(trips.select("trip_id", "reason"), reasons)
+    calls = published.read(outputs.MERGED_REJECTED_CALLS, MONDAY).select("stop_id", "reason").distinct()
+    assert_rows(calls, [("nowhere", "unknown stop"), ("a", "neither sequence nor time")])
+
+
+def test_united_calendars_have_exactly_the_days_of_their_members(spark):
+    chance = Random(1)
+    days = [date(2025, 12, 20) + timedelta(offset) for offset in range(110)]
+    bounds = [*map(date_key, days[10:-10]), "20260230", "2026-02-01", "202602", "", "99999999", None]
+    services = [str(number) for number in range(25)]
+    patterns = [
+        {"dataset_id": "f", "service_id": chance.choice(services), "start_date": chance.choice(bounds)}
+        | {"end_date": chance.choice(bounds), **{name: chance.choice(["1", "1", "0", None]) for name in WEEKDAYS}}
+        for _ in range(70)
+    ]
+    exceptions = [
+        {"dataset_id": "f", "service_id": chance.choice(services), "date": chance.choice(bounds)}
+        | {"exception_type": kind}
+        for kind in "1223" * 100
+    ]
+
+    def runs(service: str, day: date) -> bool:
+        key = date_key(day)
+        stated = {row["exception_type"] for row in exceptions if (row["service_id"], row["date"]) == (service, key)}
+        bounded = [row for row in patterns if None not in (row["start_date"], row["end_date"])]
+        own = [row for row in bounded if row["service_id"] == service]
+        scheduled = any(row["start_date"] <= key <= row["end_date"] and row[weekday_name(day)] == "1" for row in own)
+        return (scheduled or "1" in stated) and "2" not in stated
+
+    schedules = {number: chance.sample(services, 1 + number % 4) for number in range(40)}
+    rows = [(number, "f", service) for number, members in schedules.items() for service in members]
+    periods = calendars.weekly_periods(stored(spark, "calendar", patterns))
+    changes = calendars.dated_changes(stored(spark, "calendar_dates", exceptions), periods)
+    members = frame(spark, "schedule int, dataset_id string, service_id string", rows)
+
+    found = Counter()
+    for schedule, _, first, weekdays, last, exception_type in tuples(calendars.united_days(members, periods, changes)):
+        for day, number in ((day, (day - date(1970, 1, 1)).days) for day in days):
+            found[schedule, day] += bool(weekdays and first <= number <= last and weekdays >> day.weekday() & 1)
+            found[schedule, day] += (number == first) * {"1": 1, "2": -1, None: 0}[exception_type]
+    wanted = [(no, day) for no, own in schedules.items() for day in days if any(runs(one, day) for one in own)]
+    assert found == Counter(wanted)
+
+
+def test_every_id_is_defined_once_and_used_and_every_trip_is_traced(spark, tables_dir, tmp_path):
     n_calls = merged_feed_export(spark, tables_dir, data_dir=str(tmp_path)).count()
 
     def column(table: str, *names: str) -> list[tuple]:
@@ -85,5 +212,13 @@ def test_every_id_of_the_export_is_defined_once_and_used(spark, tables_dir, tmp_
         ("routes", "agency_id", "agency"),
     ]:
         assert sorted(set(column(user, key))) == sorted(column(table, key))
-    assert set(column("trips", "service_id")) == set(column("calendar_dates", "service_id"))
+    weekly_services = column("calendar", "service_id")
+    assert len(set(weekly_services)) == len(weekly_services)
+    assert set(column("trips", "service_id")) == {*weekly_services, *column("calendar_dates", "service_id")}
     assert len(set(column("stop_times", "trip_id", "stop_sequence"))) == n_calls > 0
+
+    traced = tuples(spark.read.parquet(f"{tmp_path}/{outputs.MERGED_TRIP_SOURCES}/run_date={MONDAY}"))
+    sources = run_sql(tables_dir, "SELECT dataset_id, route_id, trip_id, service_id FROM trips")
+    assert {row[:4] for row in traced} == set(tuples(sources))
+    trip_ids = set(column("trips", "trip_id"))
+    assert all(((merged,) in trip_ids) != bool(reason) for *_, merged, reason in traced)
