@@ -1,22 +1,20 @@
 """All feeds as one network: nearby stations, connections and journeys."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.operators import connectivity, journeys, station_map
+from feedloom.operators import connectivity, journeys, station_map, travel_times
+from feedloom.operators.accessibility import accessibility
 from feedloom.operators.service_day import ServiceDay
 from feedloom.operators.station_map import StationMap, served_stations
+from feedloom.plans import outputs
 from feedloom.plans.publish import export_merged_feed
 from feedloom.queries.inputs import RUN_DATE, data_folder, stored_catalog, stored_day, stored_feeds
 from feedloom.session import together
 from feedloom.sources.scratch import materialize
 
-# When the traveller of the travel time matrix sets out: 07:00, 07:40 and 08:20. The interval is no multiple of
-# the usual headways, so the attempts do not all meet the same wait.
-MORNING_DEPARTURES = (25_200, 27_600, 30_000)
-
 
 def _map(spark: SparkSession, tables_dir: str, run_date: date) -> StationMap:
     return StationMap.of(served_stations(stored_day(spark, tables_dir, run_date)))
@@ -31,6 +29,13 @@ def _map_and(day: ServiceDay, digest: Callable[[DataFrame], DataFrame]) -> list:
     )
 
 
+def _morning(day: ServiceDay) -> travel_times.ProfileSearch:
+    """A search by those who set out in the morning peak, over all that can be ridden from then on."""
+    period = day.rules.peak_seconds
+    network, stretches = _map_and(day, lambda calls: journeys.timed_stretches(calls, period[0]))
+    return travel_times.ProfileSearch.of(network, stretches, period)
+
+
 def walking_links(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """All pairs of served stations within 300 m of each other, inside and across feeds."""
     return station_map.walking_links(_map(spark, tables_dir, run_date))
@@ -89,17 +94,18 @@ def earliest_arrival_from_rail(spark: SparkSession, tables_dir: str, run_date: d
 
 
 def travel_time_matrix(
-    spark: SparkSession,
-    tables_dir: str,
-    run_date: date = RUN_DATE,
-    departures: Sequence[int] = MORNING_DEPARTURES,
-    reach_seconds: int = 1800,
+    spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE, longest_seconds: int | None = None
 ) -> DataFrame:
-    """Morning travel times and changes between all stations within half an hour of each other."""
-    period = (min(departures), max(departures) + reach_seconds)
-    day = stored_day(spark, tables_dir, run_date)
-    network, stretches = _map_and(day, lambda calls: journeys.timed_stretches(calls, *period))
-    return journeys.travel_time_matrix(network, stretches, departures, reach_seconds)
+    """Travel times and changes to every station that can be reached that day, setting out from 07:00 to 09:00."""
+    return travel_times.travel_time_matrix(_morning(stored_day(spark, tables_dir, run_date)), longest_seconds)
+
+
+def accessibility_indicators(
+    spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE, data_dir: str | None = None
+) -> DataFrame:
+    """How many places one typically reaches from each place in the morning peak, and how soon a train station."""
+    indicators = accessibility(_morning(stored_day(spark, tables_dir, run_date)))
+    return data_folder(spark, data_dir).write(outputs.ACCESSIBILITY, run_date, indicators)
 
 
 def merged_feed_export(

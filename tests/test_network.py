@@ -2,12 +2,14 @@
 
 import math
 import random
+from collections import Counter
 from itertools import combinations, pairwise, permutations, product
 from unittest import mock
 
+import numpy as np
 import pytest
 
-from feedloom.operators import connectivity, journeys, spatial
+from feedloom.operators import connectivity, journeys, skew, spatial, travel_times
 from feedloom.operators.graph import connected_components
 from feedloom.operators.hierarchy import station_roots
 from feedloom.operators.similarity import similar_feeds
@@ -56,7 +58,7 @@ def test_radius_is_true_everywhere_also_in_sliced_cubes(spark):
     centres = [(48.8, 2.3), (0, 180), (90, 0), (-89.995, 40), (78, -179.99), (0, 0)]
     positions = [point for centre in centres for point in scattered(chance, 60, centre, 0.008)]
     points = numbered(spark, positions)
-    with mock.patch.object(spatial, "ROWS_PER_SLICE", 4):
+    with mock.patch.object(skew, "ROWS_PER_SLICE", 4):
         found = spatial.within_radius(points, spatial.as_targets(points), 300).select("node", "to_node", "metres")
     pairs = [(a, b, metres(here, there)) for (a, here), (b, there) in product(enumerate(positions), repeat=2)]
     assert_rows(found, [pair for pair in pairs if pair[2] <= 300])
@@ -72,6 +74,26 @@ def test_crowded_spots_are_connected_exactly(spark, crowd):
     assert dict(tuples(found)) == plain_network.components(ties)
 
 
+def test_near_any_is_exact_around_dense_spots(spark):
+    chance = random.Random(7)
+    centres = scattered(chance, 8, (45, 180), 0.02)
+    points = [point for centre in centres for point in scattered(chance, 40, centre, 0.001)]
+    targets = scattered(chance, 1500, (45, 180), 0.025)
+    with mock.patch.object(skew, "ROWS_PER_SLICE", 4):
+        found = spatial.near_any(spatial.as_targets(numbered(spark, targets)), numbered(spark, points), 300)
+    wanted = [(node,) for node, target in enumerate(targets) if any(metres(target, point) <= 300 for point in points)]
+    assert_rows(found.select("to_node"), wanted)
+
+
+def test_a_hot_key_of_a_sliced_join_is_spread_over_tasks(spark):
+    left, right = (spark.range(60).selectExpr("0 AS key", f"id AS {name}") for name in ["a", "b"])
+    with mock.patch.object(skew, "ROWS_PER_SLICE", 5):
+        joined = skew.sliced_join(left, right.union(spark.range(9).selectExpr("1", "id")), ["key"])
+    found = tuples(joined.selectExpr("a", "b", "spark_partition_id()"))
+    assert sorted(row[:2] for row in found) == list(product(range(60), repeat=2))
+    assert max(Counter(row[2] for row in found).values()) < len(found) / 4
+
+
 def test_grid_wraps_around_the_globe(spark):
     positions = [(0.2, 179.9), (89.8, 10.0), (-71.3, -179.5), (0.0, 0.0), (95.0, 0.0)]
     rows = numbered(spark, positions).selectExpr("*", "'f' AS dataset_id", "node AS stop_id", "2L AS freq_ppm_max")
@@ -162,6 +184,10 @@ def test_travel_time_matrix(spark):
     positions = scattered(chance, 22, (48, 2), 0.008)
     positions += [positions[0], (None, None)]
     runs = random_runs(chance, len(positions), [5] * 30)
+    # Lines that repeat, partly after the period, with rides that overtake each other.
+    for line, leaves in product([(0, 5, 9, 23), (23, 3, 14)], range(25_000, 33_000, 700)):
+        pace = chance.choice([100, 500])
+        runs.append([(station, leaves + place * pace) for place, station in enumerate(line)])
     walks = {(a, b): metres(positions[a], positions[b]) for a, b in product(range(23), repeat=2)} | {(23, 23): 0}
     walks = [(a, b, math.ceil(length / 1.2)) for (a, b), length in walks.items() if length <= 300]
     legs = []
@@ -171,26 +197,39 @@ def test_travel_time_matrix(spark):
             if None not in times and times == sorted(times):
                 legs.append((*run[first], *run[last]))
 
-    def search(origin: int, start: int) -> dict[int, tuple[int, int]]:
-        best, alighted = {}, [(origin, start)]
-        for rides in range(len(runs)):
-            for (station, seconds), (a, b, walk) in product(alighted, walks):
-                if a == station and seconds + walk < best.get(b, [start + 1801])[0]:
-                    best[b] = (seconds + walk, rides)
-            alighted = [(b, arrives) for a, leaves, b, arrives in legs if a in best and best[a][0] <= leaves]
-        return {station: (seconds - start, rides) for station, (seconds, rides) in best.items()}
+    starts = np.arange(25_200, 27_600)
 
-    departures, wanted = [25_200, 26_400], []
+    def scan(origin: int) -> tuple[np.ndarray, np.ndarray]:
+        """The earliest arrival at each station, and its number of rides, for every second of setting out."""
+        best, n_rides = (np.full((len(positions), len(starts)), np.inf) for _ in range(2))
+        alighted = best.copy()
+        alighted[origin] = starts
+        for rides in range(len(runs)):
+            for a, b, walk in walks:
+                sooner = alighted[a] + walk < best[b]
+                best[b, sooner], n_rides[b, sooner] = alighted[a, sooner] + walk, rides
+            for a, leaves, b, arrives in legs:
+                alighted[b] = np.minimum(alighted[b], np.where(best[a] <= leaves, arrives, np.inf))
+        return best - starts, n_rides
+
+    wanted = []
     for origin in range(len(positions)):
-        searches = [search(origin, start) for start in departures]
-        for station in set().union(*searches) - {origin}:
-            times, rides = zip(*(reached[station] for reached in searches if station in reached))
-            summary = (len(times), min(times), sum(times) / len(times), max(times), max(min(rides) - 1, 0))
-            wanted.append(("f", str(origin), "f", str(station), *summary))
-    assert max(row[-1] for row in wanted) > 1
-
-    stretches = journeys.timed_stretches(timetable(spark, runs), 25_200, 28_200)
-    assert_rows(journeys.travel_time_matrix(station_map(spark, positions), stretches, departures, 1800), wanted)
+        for station, (times, rides) in enumerate(zip(*scan(origin))):
+            served, median = times[times < np.inf], np.sort(times)[(len(times) - 1) // 2]
+            if station != origin and len(served):
+                median = None if median == np.inf else int(median)
+                typical = (int(served.min()), median, served.mean(), int(served.max()))
+                summary = (len(served) / len(times), *typical, max(int(rides.min()) - 1, 0))
+                wanted.append(("f", str(origin), "f", str(station), *summary))
+    assert max(row[-1] for row in wanted) > 1 and max(row[-2] for row in wanted) > 3600
+    assert {row[6] is None for row in wanted} == {True, False}
+
+    network, stretches = station_map(spark, positions), journeys.timed_stretches(timetable(spark, runs), 25_200)
+    search = travel_times.ProfileSearch.of(network, stretches, (25_200, 27_599))
+    assert_rows(travel_times.travel_time_matrix(search), wanted)
+    limited = travel_times.travel_time_matrix(search, longest_seconds=900).where("median_seconds <= 900")
+    soon = [(row[1], row[3], row[6]) for row in wanted if row[6] is not None and row[6] <= 900]
+    assert_rows(limited.select("from_station_id", "to_station_id", "median_seconds"), soon)
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5])
@@ -204,4 +243,5 @@ def test_similar_feeds_misses_no_pair(spark, threshold):
         for a, b in combinations(sorted(feeds), 2)
     ]
     places = frame(spark, "dataset_id string, name string, lat_cell double, lon_cell double", rows)
-    assert_rows(similar_feeds(places, threshold), [pair for pair in pairs if pair[-1] >= threshold])
+    with mock.patch.object(skew, "ROWS_PER_SLICE", 3):
+        assert_rows(similar_feeds(places, threshold), [pair for pair in pairs if pair[-1] >= threshold])
