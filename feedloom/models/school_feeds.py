@@ -28,7 +28,8 @@ YEAR_FEATURES = {
     "summer": "sum(if(month(service_date) IN (7, 8), n_trips, 0)) / sum(n_trips)",
 }
 
-SCORE_STEPS = 10_000
+# Scores are ranked within this many ranges, so that no task sorts them all. The number changes no result.
+_SCORE_RANGES = 10_000
 
 
 def feed_features(day: ServiceDay) -> DataFrame:
@@ -61,14 +62,18 @@ def predict_school_feeds(features: DataFrame, tags: DataFrame) -> DataFrame:
 def held_out_scores(predictions: DataFrame) -> DataFrame:
     """``auc``: how often a held-out school feed outscores another held-out feed, ties counting half.
 
-    It is read off a histogram of at most ``SCORE_STEPS`` + 1 rows, so no pairs are formed.
+    It is exact. The feeds below a score are counted by running totals, so no pairs are formed.
     """
     histogram = (
         predictions.where("held_out")
-        .groupBy(F.floor(F.col("score") * SCORE_STEPS).alias("step"))
+        .groupBy(F.floor(F.col("score") * _SCORE_RANGES).alias("range"), "score")
         .agg(F.expr("count_if(is_scolaire) AS school"), F.expr("count_if(NOT is_scolaire) AS other"))
     )
-    return histogram.withColumn("not_above", F.sum("other").over(Window.orderBy("step"))).selectExpr(
+    ranges = histogram.groupBy("range").agg(F.sum("other").alias("n"))
+    ranges = ranges.select("range", (F.sum("n").over(Window.orderBy("range")) - F.col("n")).alias("in_lower_ranges"))
+    not_above = F.col("in_lower_ranges") + F.sum("other").over(Window.partitionBy("range").orderBy("score"))
+    ranked = histogram.join(ranges, "range").withColumn("not_above", not_above)
+    return ranked.selectExpr(
         "sum(school) AS n_school_feeds",
         "sum(other) AS n_other_feeds",
         "try_divide(sum(school * (not_above - other / 2)), double(sum(school)) * sum(other)) AS auc",

@@ -112,7 +112,13 @@ def test_school_feeds_outscore_the_others(spark, large_dir, folder):
     assert all(0 <= score <= 1 for *_, score in feeds)
     assert wins >= 0.75
     reported = tuples(folder.read(outputs.SCHOOL_FEED_SCORES, MONDAY))
-    assert reported == [(len(school), len(other), pytest.approx(wins, abs=0.01))]
+    assert reported == [(len(school), len(other), pytest.approx(wins))]
+
+
+def test_the_area_under_the_curve_is_exact_for_close_scores(spark):
+    rows = [(True, 0.500002), (False, 0.500001), (False, 0.500002), (False, 0.1), (False, 0.9)]
+    predictions = frame(spark, "is_scolaire boolean, score double", rows).selectExpr("*", "true AS held_out")
+    assert_rows(school_feeds.held_out_scores(predictions), [(1, 4, 2.5 / 4)])
 
 
 def test_school_scores_are_equal_without_both_classes(spark):
