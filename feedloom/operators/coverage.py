@@ -1,4 +1,4 @@
-"""Which transport authorities are missing from their region's aggregate feed."""
+"""Which transport authorities are missing from their region's aggregate feed, and what each one publishes."""
 
 from collections.abc import Collection, Mapping
 
@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.catalog import is_aggregate_title, region_code, region_text
-from feedloom.rules import EXCLUDED_SIRENS, REGION_CODES
+from feedloom.functions.ids import feed_of_resource
+from feedloom.operators.national import best_copy, copy_keys
+from feedloom.operators.service_day import FeedResults
+from feedloom.operators.validation import SUCCESS
+from feedloom.rules import DEFAULT_RULES, EXCLUDED_SIRENS, REGION_CODES, Rules
+from feedloom.schemas import FEED
+from feedloom.sources.scratch import materialize
 
 
 def titled_aggregates(narrow_catalog: DataFrame) -> DataFrame:
@@ -40,3 +46,32 @@ def missing_by_region(missing: DataFrame) -> DataFrame:
     counts = [F.expr("count(*) AS n_missing"), F.expr("count(DISTINCT siren) AS n_sirens")]
     regions = missing.where("region IS NOT NULL").groupBy(F.expr("'region' AS scope"), "region").agg(*counts)
     return regions.unionByName(missing.select(F.expr("'total' AS scope"), *counts), allowMissingColumns=True)
+
+
+def authority_service(
+    registry: DataFrame, catalog: DataFrame, results: FeedResults, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """For each authority: its feeds and aggregates in the flat ``catalog``, and the service in its own feeds.
+
+    A feed with several owners counts for each. Copies among one authority's feeds count once, by grid cell.
+    """
+    listed = catalog.select(feed_of_resource(), "is_agregat", F.inline("legal_owners")).where(F.isnotnull(FEED))
+    owned = materialize(listed.where("type = 'aom'").select("siren", FEED, "is_agregat").distinct(), "owned")
+    feeds = owned.join(results.status, FEED, "left").groupBy("siren")
+    feeds = feeds.agg(
+        F.expr("count_if(NOT is_agregat) AS n_feeds"),
+        F.expr(f"count_if(NOT is_agregat AND result = '{SUCCESS}') AS n_working"),
+        F.expr("count_if(is_agregat) AS n_aggregates"),
+    )
+    served = owned.where("NOT is_agregat").join(results.station_routes.where("latitude IS NOT NULL"), FEED)
+    supply = best_copy(served, ["siren", *copy_keys(rules)["same cell"]]).groupBy("siren")
+    supply = supply.agg(
+        F.count_distinct(FEED, "stop_id").alias("n_stations"),
+        F.count_distinct(FEED, "route_id").alias("n_routes"),
+        F.sum("freq_ppm_max").alias("peak_calls"),
+    )
+    status = """CASE WHEN n_stations > 0 THEN 'served' WHEN n_aggregates > 0 THEN 'in aggregate'
+                     WHEN n_feeds > 0 THEN 'unusable' ELSE 'unpublished' END AS status"""
+    authorities = registry.where("siren IS NOT NULL").groupBy("siren").agg(F.min("aom_name").alias("aom_name"))
+    described = authorities.join(feeds, "siren", "left").join(supply, "siren", "left").fillna(0)
+    return described.selectExpr("siren", "aom_name", status, *feeds.columns[1:], *supply.columns[1:])

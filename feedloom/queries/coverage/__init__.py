@@ -1,4 +1,4 @@
-"""The legacy audit of regional aggregates against the registry of transport authorities."""
+"""The registry of transport authorities: the legacy audit of aggregates against it, and what each one publishes."""
 
 from collections.abc import Collection
 from datetime import date
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom.operators import coverage
 from feedloom.operators.catalog import narrow_catalog
 from feedloom.plans import coverage as coverage_jobs
-from feedloom.queries.inputs import RUN_DATE, data_folder, table
+from feedloom.plans import outputs
+from feedloom.queries.inputs import RUN_DATE, data_folder, stored_catalog, stored_day, table
 from feedloom.rules import EXCLUDED_SIRENS
 from feedloom.schemas import CATALOG_ORDER
 from feedloom.sources.transports import Mirror
@@ -66,3 +67,12 @@ def missing_authorities_by_region(
     registry = table(spark, tables_dir, "authorities")
     missing = coverage.missing_authorities(coverage.aggregate_regions(listings), registry, excluded_sirens)
     return coverage.missing_by_region(missing)
+
+
+def authority_service_report(
+    spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE, data_dir: str | None = None
+) -> DataFrame:
+    """Whether each transport authority publishes usable timetables, and how much service they hold."""
+    registry, catalog = table(spark, tables_dir, "authorities"), stored_catalog(spark, tables_dir, run_date)
+    report = coverage.authority_service(registry, catalog, stored_day(spark, tables_dir, run_date).results())
+    return data_folder(spark, data_dir).write(outputs.AUTHORITY_REPORT, run_date, report)
