@@ -61,7 +61,8 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping], turn
     """
 
     def block_of(turn: str) -> Column:
-        return F.struct("conv_id", F.floor(F.col(turn).cast("decimal(20)") / turns_per_part).cast("long").alias("turns"))
+        turns = F.floor(F.col(turn).cast("decimal(20)") / turns_per_part).cast("long")
+        return F.struct("conv_id", turns.alias("turns"))
 
     n_slots = F.ceil(F.count("*") / turns_per_part).alias("n_slots")
     crowded = messages.groupBy(block_of("turn").alias("block")).agg(n_slots).where("n_slots > 1")
@@ -117,7 +118,8 @@ def _topological_order(calls: Column) -> Column:
     def with_next_wave(state: Column, _: Column) -> Column:
         done = state["done"]
         ready = F.filter(positions, lambda i: F.size(F.array_except(state["needs"][i], done)) == 0)
-        return F.when(F.size(done) < F.size(calls), state.withField("done", F.array_union(done, ready))).otherwise(state)
+        advanced = state.withField("done", F.array_union(done, ready))
+        return F.when(F.size(done) < F.size(calls), advanced).otherwise(state)
 
     start = F.struct(F.transform(calls, needs).alias("needs"), F.array().cast("array<int>").alias("done"))
     return F.aggregate(positions, start, with_next_wave, lambda state: state["done"])

@@ -35,7 +35,8 @@ def predict(tree: Tree, features: np.ndarray) -> np.ndarray:
         return np.full(len(features), tree is True)
     goes_low = features[:, tree.feature] <= tree.threshold
     answers = np.empty(len(features), bool)
-    answers[goes_low], answers[~goes_low] = predict(tree.low, features[goes_low]), predict(tree.high, features[~goes_low])
+    answers[goes_low] = predict(tree.low, features[goes_low])
+    answers[~goes_low] = predict(tree.high, features[~goes_low])
     return answers
 
 

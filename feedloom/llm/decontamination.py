@@ -166,7 +166,7 @@ def _verify(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFra
 
 
 def within_radius(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """Every pair of one ``size`` whose ``window_print`` and ``item_print`` are within the radius, once, by an equi-join.
+    """Every pair of one ``size`` whose ``window_print`` and ``item_print`` are within the radius, once.
 
     Such a pair differs in at most radius // blocks bits of some block. Items are indexed under every value that
     close to each of their blocks, and a pair counts for the first block that brings it together.
@@ -190,5 +190,6 @@ def within_radius(windows: DataFrame, items: DataFrame, matching: Matching) -> D
     differing = F.expr("window_print ^ item_print")
     close = F.array(*(F.bit_count(differing.bitwiseAND(bit_pattern(mask))) <= flips for mask in masks))
     measured = met.withColumn("distance", distance("window_print", "item_print"))
-    once = measured.where((F.col("distance") <= matching.radius) & (F.array_position(close, True) == F.col("block") + 1))
+    is_first_block = F.array_position(close, True) == F.col("block") + 1
+    once = measured.where((F.col("distance") <= matching.radius) & is_first_block)
     return once.drop("block", "value")

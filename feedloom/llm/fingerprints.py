@@ -81,7 +81,7 @@ class BlockTables:
         totals = counts.groupBy("fingerprint").agg(F.sum("n_links").alias("n_links"))
         classes = first_ids(known, edges).selectExpr("fingerprint", "component_id AS class_id")
         joined = salted_join(rows, totals.join(classes, "fingerprint"), ["fingerprint"], F.col("row.doc_id"), "left")
-        kept = [F.col("row")[name].alias(name) for name in prints.columns if name.lower() not in ("n_links", "class_id")]
+        kept = [F.col("row")[c].alias(c) for c in prints.columns if c.lower() not in ("n_links", "class_id")]
         return joined.select(*kept, "n_links", "class_id")
 
     @property
@@ -100,7 +100,8 @@ class BlockTables:
         slices = materialize(slices.where("n_slices > 1 OR size(members) > 1"), "slices")
 
         split = slices.where("n_slices > 1")
-        earlier = split.where("slice < n_slices - 1").withColumn("later", F.expr("explode(sequence(slice + 1, n_slices - 1))"))
+        later = F.expr("explode(sequence(slice + 1, n_slices - 1))")
+        earlier = split.where("slice < n_slices - 1").withColumn("later", later)
         paired = earlier.join(split.selectExpr(*_BUCKET, "slice AS later", "members AS others"), [*_BUCKET, "later"])
         work = spread(paired, *_BUCKET, "slice", "later").select("table", "members", "others")
         work = work.union(slices.selectExpr("table", "members", "array()"))

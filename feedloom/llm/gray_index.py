@@ -65,7 +65,8 @@ class GrayIndex:
     def _pages(self, fingerprints: DataFrame) -> DataFrame:
         """Runs of at most ``page_size`` rotated fingerprints, consecutive in the Gray order of one tree."""
         rotations = F.array(*(_rotate_left(F.col("fingerprint"), shift) for shift in self.shifts))
-        entries = fingerprints.select("fingerprint").distinct().select(F.posexplode(rotations).alias("rotation", "code"))
+        distinct = fingerprints.select("fingerprint").distinct()
+        entries = distinct.select(F.posexplode(rotations).alias("rotation", "code"))
         head = F.col("code").bitwiseAND(bit_pattern(self.prefixes[0]))
         ranked = entries.withColumns({"head": head, "rank": gray_rank(F.col("code"))})
         ordered = ranked.repartitionByRange("rotation", "rank").sortWithinPartitions("rotation", "rank")
@@ -88,7 +89,7 @@ class GrayIndex:
         for level in reversed(levels):
             pairs = pairs.selectExpr(*_TREE, "left_node AS left_parent", "right_node AS right_parent")
             for side in ("left", "right"):
-                named = {"first_rank": side} | {name: f"{side}_{name}" for name in ("parent", "node", "mask", "pattern")}
+                named = {"first_rank": side} | {c: f"{side}_{c}" for c in ("parent", "node", "mask", "pattern")}
                 children = self._with_parent(level).select(*_TREE, *named).withColumnsRenamed(named)
                 pairs = pairs.join(children, [*_TREE, f"{side}_parent"])
             pairs = pairs.where(reduce(and_, allowed, F.expr("left_node <= right_node")))

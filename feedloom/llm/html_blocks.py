@@ -17,7 +17,9 @@ _BLOCK_TAGS = frozenset(
 )
 _EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never shown as running text.
-_HIDDEN_TAGS = "script style title textarea noscript template iframe svg select button object audio video canvas".split()
+_HIDDEN_TAGS = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # Elements that only gather others, and elements that an opening tag closes if they are innermost.
 _CONTAINER_TAGS = frozenset("article aside body div footer form header main nav section".split())
 _HEADINGS = {f"h{level}": 7 - level for level in range(1, 7)}

@@ -58,7 +58,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
         scores = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
         winners = pa.array(names, texts.type).take(bits.argmin(axis=1))
         unlettered = pc.invert(pc.match_substring_regex(texts, _LETTER))
-        return pa.StructArray.from_arrays([winners, scores, fewest], ["lang_pred", "score", "code_bits"], mask=unlettered)
+        found = {"lang_pred": winners, "score": scores, "code_bits": fewest}
+        return pa.StructArray.from_arrays(list(found.values()), list(found), mask=unlettered)
 
     best = map_texts("text", identify, fields) if models else F.lit(None).cast(fields)
     return docs.select("doc_id", best.alias("best")).select(

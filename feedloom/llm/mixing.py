@@ -148,7 +148,8 @@ def _last_draws(sizes: DataFrame, leaves: DataFrame, recipe: Recipe) -> DataFram
     unfinished = leaves.where("budget % supply > 0").selectExpr(
         "path", "full_epochs", "budget % supply AS wanted", "63 - cast(log2(n_docs) / 2 AS int) AS shift"
     )
-    drawn = lookup(sizes, unfinished, ["path"], spread_by=F.col("identity")).withColumn("draw", recipe.draw("full_epochs"))
+    drawn = lookup(sizes, unfinished, ["path"], spread_by=F.col("identity"))
+    drawn = drawn.withColumn("draw", recipe.draw("full_epochs"))
     drawn = drawn.withColumn("range", F.expr("shiftrightunsigned(draw, shift)"))
     in_last_range = drawn.drop("wanted").join(_where_budget_ends(drawn, "range"), ["path", "range"])
     return _where_budget_ends(in_last_range, "draw").selectExpr("path", "draw AS last_draw")

@@ -19,6 +19,9 @@ _PARTS = {
     "comments": ("section", ["comments", "comment-list"]),
     "footer": ("footer", ["footer", "site-footer"]),
 }
+# How often each kind of part occurs in an article, and the tag, least and most words of the plain ones.
+_ARTICLE_PARTS = {"long": 6, "short": 4, "heading": 1, "list": 1, "cited": 1, "furniture": 1}
+_TEXT_BLOCKS = {"long": ("p", 15, 150), "short": ("p", 1, 14), "heading": ("h2", 1, 8)}
 
 
 class _Page:
@@ -33,7 +36,8 @@ class _Page:
         top += self._maybe(self._part("notice", self._paragraph(8, 30, linked=True))) + self._maybe(self._advert())
         middle = self._part("article", self._article()) + self._maybe(self._comments()) + self._maybe(self._form())
         middle = self._part("main", middle) if self._random.random() < 0.5 else middle
-        side = self._part("sidebar", f"<h3>{self._words(1, 3)}</h3>{self._links()}{self._maybe(self._paragraph(8, 30))}")
+        side = f"<h3>{self._words(1, 3)}</h3>{self._links()}{self._maybe(self._paragraph(8, 30))}"
+        side = self._part("sidebar", side)
         bottom = self._part("footer", self._maybe(self._links()) + self._paragraph(3, 20))
         return f"<html><body>{top}{middle}{self._maybe(side)}{bottom}</body></html>", "\n".join(self._main_blocks)
 
@@ -42,7 +46,7 @@ class _Page:
         # Without any markup to tell it by, an article has to stand out by its length.
         parts += [self._kept("p", 40, 120) for _ in range(2 if self._style == "bare" else 0)]
         for _ in range(self._random.choice([1, 1, 2, 4, 8, 12])):
-            kind = self._random.choices(["long", "short", "heading", "list", "cited", "furniture"], [6, 4, 1, 1, 1, 1])[0]
+            (kind,) = self._random.choices(list(_ARTICLE_PARTS), list(_ARTICLE_PARTS.values()))
             if kind == "furniture":
                 parts.append(self._random.choice([self._advert, self._form, self._related])())
             elif kind == "list":
@@ -52,7 +56,7 @@ class _Page:
                 self._main_blocks.append(f"{link} {rest}")
                 parts.append(f'<p><a href="/source">{link}</a> {rest}</p>')
             else:
-                parts.append(self._kept(*{"long": ("p", 15, 150), "short": ("p", 1, 14), "heading": ("h2", 1, 8)}[kind]))
+                parts.append(self._kept(*_TEXT_BLOCKS[kind]))
         return "".join([*parts, self._kept("p", 1, 60)])
 
     def _part(self, name: str, inner: str) -> str:

@@ -15,7 +15,8 @@ def sample_per_label(examples: DataFrame, bytes_per_label: int) -> DataFrame:
     """
     sized = examples.select("label", plain_text("text").alias("text")).withColumn("size", F.octet_length("text") + 1)
     usable = sized.where(F.col("label").isNotNull() & (F.col("size") <= bytes_per_label))
-    rates = usable.groupBy("label").agg((2 * bytes_per_label / F.sum("size")).alias("rate"), F.min(_draw()).alias("least"))
+    rate = 2 * bytes_per_label / F.sum("size")
+    rates = usable.groupBy("label").agg(rate.alias("rate"), F.min(_draw()).alias("least"))
     rated = lookup(usable, rates, ["label"], spread_by=F.col("text"))
     thinned = rated.where(_draw() <= F.greatest("rate", "least")).select("label", "text", "size").distinct()
     used = F.sum("size").over(Window.partitionBy("label").orderBy(_draw(), "text"))

@@ -59,8 +59,11 @@ class Grammar(NamedTuple):
             if len(candidate) in lengths and candidate.startswith(prefix):
                 # An ordinary string would also have to pick the prefix's very characters from their classes.
                 bits = body.bits(shape[len(prefix) :]) - sum(_BITS_WITHIN_CLASS.get(c, 0) for c in prefix)
-                best, best_kind = min((best, best_kind), (bits, kind))
-        return (-best, ORDINARY) if best == float("inf") else (self.ordinary.bits(shape, _UNSEEN_BITS) - best, best_kind)
+                if bits < best:
+                    best, best_kind = bits, kind
+        if best_kind == ORDINARY:
+            return float("-inf"), ORDINARY
+        return self.ordinary.bits(shape, _UNSEEN_BITS) - best, best_kind
 
 
 def infer_grammar(examples: Mapping[str, list[str]], min_examples: int) -> Grammar:

@@ -16,7 +16,8 @@ from tests.samples import frame
 
 PLAIN = "conv_id bigint, turn bigint, role string, text string"
 MESSAGES = f"{PLAIN}, tool_calls string, tool_call_id string"
-PLACE = {"type": "object", "properties": {"name": {"type": "string", "minLength": 2, "maxLength": 5, "pattern": "^[A-Z]"}}}
+NAME = {"type": "string", "minLength": 2, "maxLength": 5, "pattern": "^[A-Z]"}
+PLACE = {"type": "object", "properties": {"name": NAME}}
 TOOLS = {
     "any": {},
     "trip": {
@@ -72,7 +73,12 @@ CONVERSATIONS = {
         answer(4, "nobody"),
         (5, "assistant", None, "[1, 2", None),
     ],
-    3: [said(None, None, None), said(0, ""), (1, "assistant", "none", " [] ", None), said(2**63 - 1, "long " * 200_000)],
+    3: [
+        said(None, None, None),
+        said(0, ""),
+        (1, "assistant", "none", " [] ", None),
+        said(2**63 - 1, "long " * 200_000),
+    ],
     4: [said(turn, str(turn)) for turn in range(100)] + [said(60, f"tied {n}") for n in range(300)],
     None: [calling(None, call("a")), answer(0, "a")],
     **{
@@ -102,7 +108,10 @@ def test_results_follow_their_calls_in_the_order_of_dependencies(parts):
     (part,) = parts[1]
     assert messages_of([part]) == [
         {"role": "user", "content": 'Où "aller"?\n'},
-        {"role": "assistant", "tool_calls": [call("a", name="trip", arguments={"days": 2, "mode": "bus"}), call("b", "a")]},
+        {
+            "role": "assistant",
+            "tool_calls": [call("a", name="trip", arguments={"days": 2, "mode": "bus"}), call("b", "a")],
+        },
         {"role": "tool", "content": "first", "tool_call_id": "a"},
         {"role": "tool", "content": "second", "tool_call_id": "b"},
         {"role": "assistant", "content": "Voilà."},
@@ -185,7 +194,8 @@ def test_schema_violations(spark):
         "[]": ["type:$"],
     }
     values = frame(spark, "text string", [(text,) for text in cases])
-    assert_rows(values.select("text", Schemas(TOOLS).violations(F.lit("trip"), F.parse_json("text"))), list(cases.items()))
+    violations = Schemas(TOOLS).violations(F.lit("trip"), F.parse_json("text"))
+    assert_rows(values.select("text", violations), list(cases.items()))
 
 
 def test_constraints_that_cannot_be_checked_are_refused():

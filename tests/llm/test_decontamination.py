@@ -43,7 +43,8 @@ def every_window(docs: list[tuple], items: list[tuple], matching: Matching) -> l
             for start in range(len(padded) - size):
                 window = Counter(padded[start : start + size])
                 similarity = sum(masses(window & item)) / sum(masses(window | item))
-                if similarity >= matching.threshold and (distance := sum(bits(window) != bits(item))) <= matching.radius:
+                distance = sum(bits(window) != bits(item)) if similarity >= matching.threshold else math.inf
+                if distance <= matching.radius:
                     matches.append((doc_id, item_id, start, size + 4, similarity, int(distance)))
             found += sorted(matches, key=lambda match: -match[4])[:1]
     return found
@@ -58,8 +59,9 @@ def corpus() -> tuple[list[tuple], list[tuple]]:
     items = [*enumerate(texts), (20, texts[1].upper()), (1, texts[1]), (None, texts[2]), (21, "too short"), (22, None)]
     passages = [edited(chance, text, n_edits) for text in texts for n_edits in (0, 1, 2, 4)]
     passages += [text.replace(" ", " inserted ", 1) for text in texts] + [text[: len(text) // 2] for text in texts]
-    docs = [f"{prose(chance, chance.randrange(30))} {passage} {prose(chance, chance.randrange(3))}" for passage in passages]
-    docs += [texts[2].rpartition(" ")[0], texts[3].upper().replace(" ", ",\n"), f"{texts[1]} {texts[0]} {texts[1]}", opening]
+    docs = [f"{prose(chance, chance.randrange(30))} {text} {prose(chance, chance.randrange(3))}" for text in passages]
+    docs += [texts[2].rpartition(" ")[0], texts[3].upper().replace(" ", ",\n")]
+    docs += [f"{texts[1]} {texts[0]} {texts[1]}", opening]
     return [*enumerate(docs), (0, docs[0]), (None, docs[4]), (90, None), (91, ""), (92, "too short")], items
 
 

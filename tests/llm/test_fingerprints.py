@@ -25,7 +25,8 @@ def plain_fingerprint(words: list[str]) -> int:
 
 def test_weighted_terms_vote(spark):
     long = prose(Random(1), 50_000, vocabulary=30)
-    cases = {None: [], "": [], " ,. ": [], "Mot": ["mot"], "ÉTÉ, chaud!\n été chaud": ["été", "chaud"] * 2, long: long.split()}
+    cases = {None: [], "": [], " ,. ": [], "Mot": ["mot"], long: long.split()}
+    cases["ÉTÉ, chaud!\n été chaud"] = ["été", "chaud"] * 2
     found = documents(spark, list(enumerate(cases))).select("doc_id", term_simhash("text"))
     assert_rows(found, list(enumerate(map(plain_fingerprint, cases.values()))))
 
@@ -33,7 +34,8 @@ def test_weighted_terms_vote(spark):
 def test_likeness_falls_with_the_share_that_is_edited(spark):
     chance = Random(2)
     texts = [prose(chance, 200) for _ in range(30)]
-    pairs = frame(spark, "n int, a string, b string", [(n, t, edited(chance, t, n)) for t in texts for n in (0, 5, 40, 200)])
+    rows = [(n_edits, text, edited(chance, text, n_edits)) for text in texts for n_edits in (0, 5, 40, 200)]
+    pairs = frame(spark, "n int, a string, b string", rows)
     found = tuples(pairs.select("n", likeness(term_simhash("a"), term_simhash("b"))))
     means = [mean(share for edits, share in found if edits == n) for n in (0, 5, 40, 200)]
     assert means == pytest.approx([1, 0.9, 0.72, 0.5], abs=0.04)

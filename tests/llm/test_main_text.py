@@ -20,6 +20,7 @@ from tests.samples import frame
 
 PAGES = "page_id bigint, url string, html string"
 LONG = " ".join(["The council met again on Tuesday to talk about the bridge."] * 6)
+MARKUP = [*"<>/=\"' a&;#", "<p", "</p>", "<li>", "<a href", "<!--", "<script", "<br>"]
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a><li><a href="/about">About us</a></ul>'
 
 
@@ -58,7 +59,7 @@ def test_a_block_sees_the_words_and_links_of_its_neighbours():
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/=\"' a&;#", "<p", "</p>", "<li>", "<a href", "<!--", "<script", "<br>"]), max_size=25))
+@given(st.lists(st.sampled_from(MARKUP), max_size=25))
 def test_any_markup_gives_clean_blocks(pieces):
     blocks = text_blocks("".join(pieces))
     assert all(block.text == " ".join(block.text.split()) != "" for block in blocks)
@@ -80,7 +81,8 @@ def test_articles_in_common_layouts(spark, tree):
         f'<section id="comments">{comments}</section></main><form><p>Get our letter</p></form><footer>{LONG}</footer>',
         f'<div class="cookieNotice">{LONG}</div><div class="page has-sidebar"><div class="entry-content">{body}'
         f'<div class="ad-slot">Buy shoes now</div></div><div class="comment-list">{comments}</div></div>',
-        f"<div>{MENU}</div><div>We use cookies on this site.</div><div>{body}</div><div>{comments}</div><div>(c) Daily</div>",
+        f"<div>{MENU}</div><div>We use cookies on this site.</div><div>{body}</div><div>{comments}</div>"
+        "<div>(c) Daily</div>",
     ]
     wanted = "\n".join(["Bridge", LONG, "Costs", f"See the report. {LONG}", "More soon."])
     assert extract(spark, tree, pages) == [wanted] * 3

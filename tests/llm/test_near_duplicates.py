@@ -3,7 +3,6 @@ from itertools import combinations
 from random import Random
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -53,7 +52,8 @@ def test_stored_documents(spark, tables_dir):
 def test_odd_rows(spark):
     chance = Random(1)
     text = prose(chance, 400)
-    rows = [(1, None), (2, ""), (3, " \t\n\x0b\x0c\r"), (4, "One"), (5, "oNE\n"), (6, "É b\xa0c\x1cd"), (7, "é b\xa0c\x1cd")]
+    rows = [(1, None), (2, ""), (3, " \t\n\x0b\x0c\r"), (4, "One"), (5, "oNE\n")]
+    rows += [(6, "É b\xa0c\x1cd"), (7, "é b\xa0c\x1cd")]
     rows += [(8, "a b c d e"), (9, text), (9, text), (9, "the same id"), (None, text.upper()), (None, "no id at all")]
     rows += [(-(2**63), prose(chance, 40_000)), *((10 + n, edited(chance, text, n)) for n in range(1, 9))]
     found = near_duplicate_classes(documents(spark, rows))
@@ -65,7 +65,8 @@ def test_exactly_one_row_of_each_class_stays(spark):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert_rows(kept.select("doc_id", "text", "key"), [(*row, "key") for row in [(2, "A  B"), (None, "c"), (2, "d"), (5, None)]])
+    wanted = [(2, "A  B"), (None, "c"), (2, "d"), (5, None)]
+    assert_rows(kept.select("doc_id", "text", "key"), [(*row, "key") for row in wanted])
 
 
 def test_empty_table(spark):
@@ -89,7 +90,8 @@ def test_some_rotation_finds_every_pair_within_the_radius(bits, flips, radius):
     index, pair = GrayIndex(radius), [bits, bits ^ sum(1 << bit for bit in flips)]
     pages = [[signed((one << shift | one >> 64 - shift) % 2**64) for one in pair] for shift in index.shifts]
     lists = pa.list_(pa.int64())
-    work = {"rotation": range(radius + 1), "members": pa.array(pages, lists), "others": pa.array([[]] * len(pages), lists)}
+    nothing = pa.array([[]] * len(pages), lists)
+    work = {"rotation": range(radius + 1), "members": pa.array(pages, lists), "others": nothing}
     (edges,) = search_pages([pa.record_batch(work)], index.shifts, index.prefixes)
     linked = {frozenset(row.values()) for row in edges.to_pylist()}
     assert linked == ({frozenset(map(signed, pair))} if len(flips) <= radius else set())

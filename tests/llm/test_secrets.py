@@ -21,7 +21,8 @@ from tests.samples import frame
 
 KINDS = ["assign", "access", "hex"]
 PIECES = ["ToKen", "api_key", "apikey", "paſſwd", "Key", "AKIA", "ABCD1234", "0123456789abcdef", *" =:\"'.é😀\n"]
-HARMLESS = """Donaudampfschifffahrtsgesellschaft AbstractSingletonProxyFactoryBean /usr/local/lib/python3.13/site-packages
+HARMLESS = """Donaudampfschifffahrtsgesellschaft AbstractSingletonProxyFactoryBean
+    /usr/local/lib/python3.13/site-packages
     www.example.org/news/2026/06/article-12345.html 123e4567-e89b-12d3-a456-426614174000 4111111111111111
     MAXIMUM_CONNECTION_TIMEOUT_SECONDS getElementsByTagNameNS 2026-06-01T07.30.00Z IMG_20260601_073000.jpg
     RINDFLEISCHETIKETTIERUNGSUEBERWACHUNG state-of-the-art-in-2026"""
