@@ -31,7 +31,7 @@ _MANIFEST = "file string, start bigint, n_docs bigint, n_tokens bigint, n_bytes
 _ENCODED = "part int, doc_id bigint, offset bigint, n_tokens bigint, ids binary"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 # The more text is encoded at once, the more of its words are repeats.
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE = 16 << 20
 
 
 def write_tokens(

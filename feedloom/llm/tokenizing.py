@@ -1,22 +1,33 @@
 """Token ids for slices of texts, from a ``tokenizers`` definition."""
 
-from itertools import chain
+import re
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from feedloom.llm.arrays import bounds, flat_bytes, ranges
 
 _PIECES_PER_CALL = 1 << 12
+# A piece that a byte-level splitter leaves whole: Latin or Cyrillic letters, perhaps after a space.
+_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ѿ]+$"
+# An added token that no cut goes through and no word holds, such as "<|endoftext|>".
+_SAFE_ADDED_TOKEN = r"[<\[][A-Za-z0-9_|/<>\[\]]+"
+
+# How byte-level vocabularies spell bytes: printable ones as themselves, the others in order from U+0100.
+_UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 0x20]
+_SPELLING = np.arange(256, dtype="<u2")
+_SPELLING[_UNPRINTABLE] = 256 + np.arange(len(_UNPRINTABLE))
 
 
 class TextEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    A byte-level BPE forms no token across a space that follows a visible character. For such a tokenizer, texts
-    are cut there and each distinct piece of a slice is encoded once, which is several times faster and needs little
-    memory for a very long text. Any other tokenizer gets whole texts.
+    A byte-level BPE forms no token across the end of a word. For such a tokenizer, texts are cut there and each
+    distinct piece of a slice is encoded once, which is several times faster and needs little memory for a very long
+    text. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -38,16 +49,29 @@ class TextEncoder:
         cuts = _piece_bounds(data, offsets)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         encoded = pieces.dictionary_encode()
-        ids, piece_bounds = self._encode_pieces(encoded.dictionary)
+        ids, starts, lengths = self._encode_pieces(encoded.dictionary)
         place = encoded.indices.to_numpy()
-        lengths = np.diff(piece_bounds).take(place)
-        return ids.take(ranges(piece_bounds.take(place), lengths)), bounds(lengths)[np.searchsorted(cuts, offsets)]
+        lengths = lengths.take(place)
+        return ids.take(ranges(starts.take(place), lengths)), bounds(lengths)[np.searchsorted(cuts, offsets)]
 
-    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        calls = [pieces[i : i + _PIECES_PER_CALL].to_pylist() for i in range(0, len(pieces), _PIECES_PER_CALL)]
-        ids, _ = self._ids(calls, is_pretokenized=True)
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all pieces, and where those of each start and how many they are."""
+        is_word = pc.match_substring_regex(pieces, _WORD).to_numpy(zero_copy_only=False)
+        order = np.argsort(~is_word, kind="stable")
+        ordered = pieces.take(order)
+        words, others = ordered[: is_word.sum()], ordered[is_word.sum() :]
+        calls = [others[i : i + _PIECES_PER_CALL].to_pylist() for i in range(0, len(others), _PIECES_PER_CALL)]
+        ids = np.concatenate([self._word_ids(words), self._ids(calls, is_pretokenized=True)[0]])
         # Every byte is in exactly one token, so a piece ends where its bytes are used up.
-        return ids, np.searchsorted(bounds(self._token_bytes.take(ids)), flat_bytes(pieces)[1])
+        ends = np.searchsorted(bounds(self._token_bytes.take(ids)), flat_bytes(ordered)[1])
+        place = np.argsort(order)
+        return ids, ends.take(place), np.diff(ends).take(place)
+
+    def _word_ids(self, words: pa.Array) -> np.ndarray:
+        """Words need no splitting, so they go straight to the tokenizer's model, at a third of the cost."""
+        data, offsets = flat_bytes(words)
+        spelt, tokenize = _SPELLING.take(data).tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        return np.array([token.id for a, b in pairwise(offsets.tolist()) for token in tokenize(spelt[a:b])], np.uint32)
 
     def _ids(self, inputs: list, is_pretokenized: bool) -> tuple[np.ndarray, np.ndarray]:
         # One input per call: a longer batch would run on the library's own threads, beside Spark's.
@@ -68,15 +92,22 @@ def _splits_at_spaces(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool:
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and vocabulary.keys() >= set(splitter.alphabet())
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-        and all("!" <= character <= "~" for token in added for character in token.content)
+        and all(re.fullmatch(_SAFE_ADDED_TOKEN, token.content) for token in added)
     )
 
 
 def _piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where texts begin or end, and where a space follows visible ASCII or a character of U+00C0 to U+07FF."""
-    visible = (data > 0x20) & (data < 0x7F)
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    """Places where the splitter is sure to cut too, whatever lies further away.
+
+    They are the ends of texts, a space or line feed after a visible character, a full stop or comma after a letter,
+    and the end of a single line feed between visible characters. Characters above U+07FF are not examined.
+    """
+    ascii_visible, line_feed = (data > 0x20) & (data < 0x7F), data == 0x0A
+    ends_visible, ends_letter = ascii_visible.copy(), ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = visible[:-1] & (data[1:] == 0x20)
+    cut[1:-1] = ends_visible[:-1] & ((data[1:] == 0x20) | line_feed[1:])
+    cut[1:-1] |= ends_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    cut[2:-1] |= ends_visible[:-2] & line_feed[1:-1] & ascii_visible[2:]
     cut[offsets] = True
     return np.flatnonzero(cut)

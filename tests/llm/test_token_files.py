@@ -64,7 +64,9 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(encoders, texts):
     assert [some.tolist() for some in np.split(ids, offsets[1:-1])] == wanted
 
 
-@pytest.mark.parametrize("damage", [lambda b: b[:10], lambda b: b[:-1], lambda b: b[:-1] + b"\xff", lambda b: b"X" + b[1:]])
+@pytest.mark.parametrize(
+    "damage", [lambda b: b[:10], lambda b: b[:-1], lambda b: b[:-1] + b"\xff", lambda b: b"X" + b[1:]]
+)
 def test_a_damaged_shard_is_refused(damage):
     content = pack_shard(Shard(0, np.array([(1, False, 2)], DOCUMENT), np.array([300, 0])))
     with pytest.raises(ValueError):
@@ -78,11 +80,13 @@ def test_stored_documents(spark, tables_dir, tokenizer_file):
 
 def test_odd_rows_round_trip_through_many_shards(spark, tokenizer_file, tmp_path):
     chance, folder = Random(1), str(tmp_path / "my tokens")
-    rows = [(None, "no id"), (-(2**63), "😀"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, prose(chance, 50_000))]
+    rows = [(None, "no id"), (-(2**63), "😀"), (1, None), (2, ""), (3, "twice"), (3, "twice")]
+    rows += [(4, prose(chance, 50_000))]
     rows += [(10 + n, prose(chance, n)) for n in range(60)]
     wanted = plain_rows(rows, tokenizer_file)
     with small_batches(spark, 7):
-        manifest = write_tokens(documents(spark, chance.sample(rows, len(rows))), folder, tokenizer_file, shard_tokens=500)
+        shuffled = documents(spark, chance.sample(rows, len(rows)))
+        manifest = write_tokens(shuffled, folder, tokenizer_file, shard_tokens=500)
     assert_rows(read_tokens(spark, folder), wanted)
 
     shards = manifest.collect()
