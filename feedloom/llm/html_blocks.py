@@ -5,6 +5,7 @@ tree is built: one pass over the tags keeps what is open, and tolerates end tags
 """
 
 import html
+import math
 import re
 from collections import Counter
 from typing import NamedTuple
@@ -56,10 +57,11 @@ class _Element(NamedTuple):
 
     tag: str = ""
     container: int = 0
+    outer_container: int = 0
     link: bool = False
     heading: int = 0
     content: int = 0
-    furniture: bool = False
+    n_furniture: int = 0
     hidden: bool = False
 
 
@@ -83,6 +85,7 @@ FEATURES = (
     "below_best_mark",
     "container_share",
     "next_container_share",
+    "with_title",
 )
 
 
@@ -144,13 +147,14 @@ class _Reader:
         words, hidden = _read_attributes(attributes) if attributes and tag not in ("html", "body") else ((), False)
         content = max([outer.content, _CONTENT_TAGS.get(tag, 0), *(_CONTENT_WORDS.get(word, 0) for word in words)])
         marks = _FURNITURE_WORDS.intersection(words) | _FURNITURE_TAGS & {tag}
-        # The header of an article holds its title. Some sites wrap the whole page, main part included, in a form.
-        furniture = bool(marks - {"header"} if content == 2 else marks) or (outer.furniture and tag != "main")
+        # The header of an article holds its title.
+        n_furniture = outer.n_furniture + bool(marks - {"header"} if content == 2 else marks)
         self._n_containers += 1
-        container = self._n_containers if tag in _CONTAINER_TAGS or (tag == "td" and not content) else outer.container
+        gathers = tag in _CONTAINER_TAGS or (tag == "td" and not content)
+        containers = (self._n_containers, outer.container) if gathers else (outer.container, outer.outer_container)
         link = outer.link or (tag == "a" and "href" in attributes.lower())
         heading = _HEADINGS.get(tag, 0 if tag in _BLOCK_TAGS else outer.heading)
-        return _Element(tag, container, link, heading, content, furniture, hidden or outer.hidden)
+        return _Element(tag, *containers, link, heading, content, n_furniture, hidden or outer.hidden)
 
 
 def _read_attributes(attributes: str) -> tuple[list[str], bool]:
@@ -185,19 +189,46 @@ def text_blocks(page: str) -> list[Block]:
     return reader.blocks
 
 
+def _in_furniture(blocks: list[Block]) -> list[bool]:
+    """Which blocks lie in furniture. What is around all marked content, title included, is a mere wrapper."""
+    marked = [block.element for block in blocks if block.element.content]
+    is_titled = any(element.heading == _HEADINGS["h1"] for element in marked)
+    n_wrappers = min((e.n_furniture for e in (marked if is_titled else [b.element for b in blocks])), default=0)
+    return [block.element.n_furniture > n_wrappers for block in blocks]
+
+
+def _containers(blocks: list[Block]) -> list[int]:
+    """Each block's container. Siblings that hold one block each, as if they were paragraphs, count as one."""
+    elements = [block.element for block in blocks]
+    sizes = Counter(container for e in elements for container in (e.container, e.outer_container))
+    return [e.container if sizes[e.container] > 1 else ~e.outer_container for e in elements]
+
+
 def block_features(blocks: list[Block]) -> list[tuple]:
     """The ``FEATURES`` of each block of one page.
 
     ``content_mark`` is 2 in an article and 1 in a main part; ``below_best_mark`` compares it with the page's highest.
-    ``container_share`` compares the unlinked words of the block's container with those of the fullest one.
+    ``container_share`` compares the unlinked words of the block's container with those of the fullest one,
+    and is -1 in furniture.
+    ``with_title`` is the share of the fullest container that has a top heading: positive inside it, else negative.
     """
-    candidates = [block for block in blocks if not block.element.furniture]
+    in_furniture, containers = _in_furniture(blocks), _containers(blocks)
+    candidates = [pair for pair, is_out in zip(zip(blocks, containers), in_furniture) if not is_out]
     masses = Counter()
-    for block in candidates:
-        masses[block.element.container] += block.n_words * (1 - block.link_density)
-    best_mark = max((block.element.content for block in candidates if block.link_density < 0.5), default=0)
+    for block, container in candidates:
+        masses[container] += block.n_words * (1 - block.link_density)
     fullest = max(masses.values(), default=0) or 1
+    # Rounded up, so that a title beside a very long text does not look like a container without words.
+    share_of = Counter({container: math.ceil(100 * mass / fullest) / 100 for container, mass in masses.items()})
+    best_mark = max((block.element.content for block, _ in candidates if block.link_density < 0.5), default=0)
+    titled = (container for block, container in candidates if block.element.heading == _HEADINGS["h1"])
+    title = max(titled, key=masses.get, default=None)
+
     counts = [(0, 0.0), *((block.n_words, block.link_density) for block in blocks), (0, 0.0)]
-    shares = [*(masses[block.element.container] / fullest for block in blocks), 0.0]
-    marks = [(e.heading, e.furniture, e.content, best_mark - e.content) for e in (block.element for block in blocks)]
-    return [(*counts[i + 1], *counts[i], *counts[i + 2], *marks[i], *shares[i : i + 2]) for i in range(len(blocks))]
+    shares = [*(-1.0 if is_out else share_of[own] for own, is_out in zip(containers, in_furniture)), 0.0]
+    rows = []
+    for i, element in enumerate(block.element for block in blocks):
+        marks = element.heading, in_furniture[i], element.content, best_mark - element.content
+        with_title = share_of[title] * (1 if containers[i] == title else -1)
+        rows.append((*counts[i + 1], *counts[i], *counts[i + 2], *marks, *shares[i : i + 2], with_title))
+    return rows

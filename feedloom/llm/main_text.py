@@ -19,7 +19,7 @@ def standard_labelled_pages(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(list(zip(*example_pages())), names=["html", "main_text"]))
 
 
-def fit_block_tree(labelled: DataFrame, max_pages: int = 1000, max_depth: int = 7, min_leaf: int = 8) -> Tree:
+def fit_block_tree(labelled: DataFrame, max_pages: int = 1000, max_depth: int = 8, min_leaf: int = 6) -> Tree:
     """Learn from pages (``html``) and their ``main_text``, which has one line for each block that belongs to it.
 
     The fit uses at most ``max_pages`` pages, chosen by a hash of their content. A null is an empty text.
@@ -61,7 +61,7 @@ def _among_lines(blocks: list[Block], main_text: str) -> list[bool]:
     """Which blocks the lines stand for. Of blocks with equal text, a line goes to one that is not a link first."""
     unclaimed = Counter(main_text.split("\n"))
     claimed = [False] * len(blocks)
-    for index in sorted(range(len(blocks)), key=lambda i: (blocks[i].link_density, blocks[i].element.furniture)):
+    for index in sorted(range(len(blocks)), key=lambda i: (blocks[i].link_density, blocks[i].element.n_furniture)):
         claimed[index] = unclaimed[blocks[index].text] > 0
         unclaimed[blocks[index].text] -= 1
     return claimed

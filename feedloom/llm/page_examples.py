@@ -20,7 +20,7 @@ _PARTS = {
     "footer": ("footer", ["footer", "site-footer"]),
 }
 # How often each kind of part occurs in an article, and the tag, least and most words of the plain ones.
-_ARTICLE_PARTS = {"long": 6, "short": 4, "heading": 1, "list": 1, "cited": 1, "furniture": 1}
+_ARTICLE_PARTS = {"long": 6, "short": 4, "heading": 1, "list": 1, "section": 1, "cited": 1, "furniture": 2}
 _TEXT_BLOCKS = {"long": ("p", 15, 150), "short": ("p", 1, 14), "heading": ("h2", 1, 8)}
 
 
@@ -28,11 +28,15 @@ class _Page:
     def __init__(self, seed: int):
         self._random = Random(seed)
         self._style = ("semantic", "named", "bare")[seed % 3]
+        self._paragraph_tag = "div" if self._random.random() < 0.15 else "p"
         self._main_blocks: list[str] = []
 
     def build(self) -> tuple[str, str]:
         """The page's HTML and its main text."""
-        top = self._part("header", self._paragraph(1, 6)) + self._part("menu", self._links())
+        name = f"<h1>{self._words(1, 4)}</h1>"
+        is_named = self._style != "bare" and self._random.random() < 0.5
+        top = f"<header>{name}</header>" if is_named else self._part("header", self._paragraph(1, 6))
+        top += self._part("menu", self._links())
         top += self._maybe(self._part("notice", self._paragraph(8, 30, linked=True))) + self._maybe(self._advert())
         middle = self._part("article", self._article()) + self._maybe(self._comments()) + self._maybe(self._form())
         middle = self._part("main", middle) if self._random.random() < 0.5 else middle
@@ -42,22 +46,27 @@ class _Page:
         return f"<html><body>{top}{middle}{self._maybe(side)}{bottom}</body></html>", "\n".join(self._main_blocks)
 
     def _article(self) -> str:
-        parts = [self._kept("h1", 1, 12)] if self._random.random() < 0.9 else []
-        # Without any markup to tell it by, an article has to stand out by its length.
-        parts += [self._kept("p", 40, 120) for _ in range(2 if self._style == "bare" else 0)]
+        title = self._kept("h1", 1, 12) if self._random.random() < 0.9 else ""
+        parts, is_boxed = [], self._random.random() < 0.25
+        # With no markup and no title beside it to tell it by, an article has to stand out by its length.
+        if self._style == "bare" and (is_boxed or not title or self._paragraph_tag != "p"):
+            parts += [self._kept("p", 50, 120) for _ in range(2)]
         for _ in range(self._random.choice([1, 1, 2, 4, 8, 12])):
             (kind,) = self._random.choices(list(_ARTICLE_PARTS), list(_ARTICLE_PARTS.values()))
             if kind == "furniture":
-                parts.append(self._random.choice([self._advert, self._form, self._related])())
-            elif kind == "list":
+                parts.append(self._random.choice([self._advert, self._form, self._related, self._aside])())
+            elif kind == "section" and self._style != "bare":
+                parts.append(f"<section>{self._kept('h2', 1, 8)}{self._kept('p', 1, 80)}</section>")
+            elif kind in ("list", "section"):
                 parts.append(f"<ul>{self._kept('li', 1, 15)}{self._kept('li', 1, 15)}</ul>")
             elif kind == "cited":
-                link, rest = self._words(1, 4), self._words(5, 40)
+                link, rest = self._words(1, 7), self._words(5, self._random.choice([8, 40]))
                 self._main_blocks.append(f"{link} {rest}")
                 parts.append(f'<p><a href="/source">{link}</a> {rest}</p>')
             else:
                 parts.append(self._kept(*_TEXT_BLOCKS[kind]))
-        return "".join([*parts, self._kept("p", 1, 60)])
+        body = "".join([*parts, self._kept("p", 1, 60)])
+        return f"{title}<div>{body}</div>" if is_boxed else title + body
 
     def _part(self, name: str, inner: str) -> str:
         tag, classes = _PARTS[name]
@@ -74,9 +83,14 @@ class _Page:
     def _related(self) -> str:
         return self._part("sidebar", self._links())
 
+    def _aside(self) -> str:
+        """Furniture among an article's own paragraphs, told by its class or by being all links."""
+        named = f'<p class="{self._random.choice(["byline", "ad", "notice"])}">{self._words(2, 30)}</p>'
+        return self._random.choice([named, self._links()])
+
     def _comments(self) -> str:
         n_comments = self._random.randint(1, 4)
-        comments = (self._paragraph(1, 3, linked=True) + self._paragraph(3, 45) for _ in range(n_comments))
+        comments = (self._paragraph(1, 3, linked=True) + self._paragraph(3, 70) for _ in range(n_comments))
         return self._part("comments", f"<h3>{self._words(1, 2)}</h3>" + "".join(f"<div>{c}</div>" for c in comments))
 
     def _form(self) -> str:
@@ -91,6 +105,7 @@ class _Page:
         return f"<p>{self._words(least, most)}{link}</p>"
 
     def _kept(self, tag: str, least: int, most: int) -> str:
+        tag = self._paragraph_tag if tag == "p" else tag
         self._main_blocks.append(self._words(least, most))
         return f"<{tag}>{self._main_blocks[-1]}</{tag}>"
 
@@ -101,6 +116,6 @@ class _Page:
         return part if self._random.random() < 0.6 else ""
 
 
-def example_pages(n_pages: int = 300, seed: int = 0) -> list[tuple[str, str]]:
+def example_pages(n_pages: int = 450, seed: int = 0) -> list[tuple[str, str]]:
     """(``html``, ``main_text``) of made-up pages. The same seed gives the same pages."""
     return [_Page(seed * n_pages + number).build() for number in range(n_pages)]

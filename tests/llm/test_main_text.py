@@ -83,9 +83,13 @@ def test_articles_in_common_layouts(spark, tree):
         f'<div class="ad-slot">Buy shoes now</div></div><div class="comment-list">{comments}</div></div>',
         f"<div>{MENU}</div><div>We use cookies on this site.</div><div>{body}</div><div>{comments}</div>"
         "<div>(c) Daily</div>",
+        f'<form><div class="x1">{MENU}</div><article>{body}</article><div class="footer">{LONG}</div></form>',
+        f"<table><tr><td>{MENU}<p>Our shop is open</td><td>{body}</td></tr><tr><td>All rights reserved</table>",
+        f"<div><div>{body.replace('p>', 'div>')}</div><div><h3>More</h3>{MENU}</div></div><div>Imprint and terms</div>",
+        f"<div>{body}</div><div><div><p>Ann</p><p>{LONG}</p></div><div><p>Bob</p><p>{LONG}</p></div></div>",
     ]
     wanted = "\n".join(["Bridge", LONG, "Costs", f"See the report. {LONG}", "More soon."])
-    assert extract(spark, tree, pages) == [wanted] * 3
+    assert extract(spark, tree, pages) == [wanted] * len(pages)
 
 
 def test_held_out_pages(spark, tree):
