@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.joins import salted_join
 from feedloom.operators.graph import connected_components, with_component
+from feedloom.operators.skew import salted_join
 
 
 def first_ids(prints: DataFrame, edges: DataFrame) -> DataFrame:

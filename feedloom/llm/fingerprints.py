@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from feedloom.llm.arrays import bounds, map_texts, ranges, spans
 from feedloom.llm.classes import first_ids
 from feedloom.llm.forests import unite
-from feedloom.llm.joins import lookup, salted_join
+from feedloom.llm.joins import lookup
 from feedloom.llm.simhash import BITS, bit_pattern, block_masks, distance, shingle_hashes, vote
+from feedloom.operators.skew import salted_join
 from feedloom.session import spread
 from feedloom.sources.scratch import materialize
 

@@ -5,15 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.operators.skew import salted_join
 from feedloom.sources.scratch import materialize_measured
 
 BROADCAST_BYTES = 16 << 20
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:
     """Each row as one struct ``doc`` beside ``columns``, so that working names cannot clash with the caller's."""
     return docs.select(F.struct("*").alias("doc"), *(column.alias(name) for name, column in columns.items()))
@@ -32,16 +29,6 @@ def join_side(table: DataFrame, label: str) -> DataFrame:
     return F.broadcast(saved) if small else saved
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column, how: str) -> DataFrame:
-    """An inner or left join in which the ``rows`` of one key are dealt over all tasks by ``spread_by``.
-
-    A row of ``table`` is copied only for the salts that its key really has, so rare keys cost nothing extra.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(4 * shuffle_partitions(rows))))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column, how: str = "inner") -> DataFrame:
     """Join ``table`` by a broadcast if it is measured to be small, and by ``salted_join`` otherwise."""
     saved, small = measured(table, "lookup")

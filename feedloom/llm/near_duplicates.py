@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from feedloom.llm.arrays import map_texts
 from feedloom.llm.classes import first_ids
 from feedloom.llm.gray_index import GrayIndex
-from feedloom.llm.joins import packed, salted_join
+from feedloom.llm.joins import packed
 from feedloom.llm.simhash import shingle_hashes, vote
+from feedloom.operators.skew import salted_join
 from feedloom.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
