@@ -5,6 +5,8 @@ tables ``documents``, ``labels`` and ``benchmark``. All stages but the last retu
 extra ones included, and an empty table gives an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.llm.decontamination import drop_contaminated
@@ -12,6 +14,7 @@ from feedloom.llm.mixing import mix
 from feedloom.llm.near_duplicates import drop_near_duplicates
 from feedloom.llm.quality import keep_good
 from feedloom.llm.queries import quality_model, standard_recipe, table, write_and_verify_tokens
+from feedloom.session import build_session
 from feedloom.sources.scratch import materialize
 
 
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     for name, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return materialize(last_stage(spark, docs, sf_dir, folder), last_name)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token files for training.")
+    parser.add_argument("--tables", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the token files")
+    options = parser.parse_args()
+    written = run(build_session(), options.tables, options.output)
+    written.selectExpr("count(*) AS n_documents", "sum(n_tokens) AS n_tokens").show()
+
+
+if __name__ == "__main__":
+    main()
