@@ -54,6 +54,20 @@ def infer_automaton(examples: Iterable[Sequence[str]], alpha: float = 0.001) ->
     )
 
 
+def last_symbols_automaton(examples: Iterable[Sequence[str]], memory: int) -> Automaton:
+    """The automaton in which all prefixes that end in the same ``memory`` symbols are merged."""
+    counts: dict[tuple, Counter] = {(): Counter()}
+    for example in examples:
+        for at, symbol in enumerate((*example, _END)):
+            counts.setdefault(tuple(example[max(at - memory, 0) : at]), Counter())[symbol] += 1
+    numbers = {state: number for number, state in enumerate(counts)}
+
+    def moves(state: tuple, seen: Counter) -> dict:
+        return {x: (log2(seen.total() / n), numbers.get((*state, x)[-memory:], 0)) for x, n in seen.items()}
+
+    return Automaton([moves(state, seen) for state, seen in counts.items()])
+
+
 def _prefix_tree(examples: Iterable[Sequence[str]]) -> _State:
     root = _State()
     for example in examples:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from feedloom.llm.automata import Automaton, infer_automaton
+from feedloom.llm.automata import Automaton, infer_automaton, last_symbols_automaton
 from feedloom.llm.credential_examples import ORDINARY
 
 # The fixed patterns, each with the least length of its secret, which is its last group.
@@ -48,8 +48,10 @@ class Format(NamedTuple):
 
 
 class Grammar(NamedTuple):
+    """The formats of secrets, and automata of ordinary strings, of which the one that fits a candidate best counts."""
+
     formats: list[Format]
-    ordinary: Automaton
+    ordinary: list[Automaton]
 
     def best_format(self, candidate: str) -> tuple[float, str]:
         """log2 of how much likelier the candidate is in its best format than as an ordinary string, and the kind."""
@@ -63,18 +65,23 @@ class Grammar(NamedTuple):
                     best, best_kind = bits, kind
         if best_kind == ORDINARY:
             return float("-inf"), ORDINARY
-        return self.ordinary.bits(shape, _UNSEEN_BITS) - best, best_kind
+        return min(automaton.bits(shape, _UNSEEN_BITS) for automaton in self.ordinary) - best, best_kind
 
 
 def infer_grammar(examples: Mapping[str, list[str]], min_examples: int) -> Grammar:
-    """A format for each kind that has ``min_examples`` values, and an automaton for the ordinary ones."""
+    """A format for each kind that has ``min_examples`` values, and two automata for the ordinary ones.
+
+    Ordinary strings are so varied that a new one can take a wrong turn in the inferred automaton and never recover.
+    The second automaton forgets all but the last two characters, so it cannot.
+    """
     formats = []
     for kind, values in sorted(examples.items()):
         if kind != ORDINARY and len(values) >= min_examples:
             prefix = os.path.commonprefix(values)
             body = infer_automaton(value[len(prefix) :].translate(_CLASS_OF) for value in values)
             formats.append(Format(kind, prefix, range(min(map(len, values)), max(map(len, values)) + 1), body))
-    return Grammar(formats, infer_automaton(value.translate(_CLASS_OF) for value in examples.get(ORDINARY, ())))
+    ordinary = [value.translate(_CLASS_OF) for value in examples.get(ORDINARY, ())]
+    return Grammar(formats, [infer_automaton(ordinary), last_symbols_automaton(ordinary, memory=2)])
 
 
 def read_texts(texts: pa.Array) -> Iterator[tuple[str, list[Span], list[Span]]]:
