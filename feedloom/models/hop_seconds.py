@@ -21,7 +21,8 @@ TRAITS = {
     "rush_hour": "coalesce(from_seconds div 3600 % 24 IN (7, 8, 16, 17, 18), false)",
 }
 
-# What comparable hops have in common, from the narrowest class to that of all hops.
+# What comparable hops have in common, from the narrowest class to that of all hops. Chosen among seven such
+# chains by four-fold cross-validation over the training feeds alone.
 CLASSES = ["band, mode, rush_hour", "band, mode", "band div 5, mode", "band div 5", "band div 15", "'any'"]
 
 
