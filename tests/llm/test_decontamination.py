@@ -12,8 +12,8 @@ from xxhash import xxh64_intdigest
 from feedloom.llm import joins
 from feedloom.llm.decontamination import Matching, drop_contaminated, find_contamination, within_radius
 from tests.compare import assert_rows
+from tests.llm.plain_simhash import flipped, signed
 from tests.llm.samples import documents, edited, prose
-from tests.llm.test_near_duplicates import flipped, signed
 from tests.samples import frame
 
 ITEMS = "item_id bigint, text string"
@@ -106,8 +106,10 @@ def test_hamming_blocks_find_each_pair_within_the_radius_once(spark):
     chance = Random(3)
     items = [chance.getrandbits(64) for _ in range(10)]
     windows = [flipped(chance, item, n_flips) for item in items for n_flips in (0, 1, 9, 16, 17, 17, 17, 18, 19)]
-    sides = (frame(spark, f"size int, {name}_print bigint", [(1, signed(bits)) for bits in prints])
-             for name, prints in {"window": windows, "item": items}.items())
+    sides = [
+        frame(spark, f"size int, {name}_print bigint", [(1, signed(bits)) for bits in prints])
+        for name, prints in {"window": windows, "item": items}.items()
+    ]
     pairs = [(signed(a), signed(b), (a ^ b).bit_count()) for a in windows for b in items]
     found = within_radius(*sides, Matching()).select("window_print", "item_print", "distance")
     assert_rows(found, [pair for pair in pairs if pair[2] <= 17])

@@ -9,8 +9,8 @@ from xxhash import xxh64_intdigest
 
 from feedloom.llm.fingerprints import BlockTables, likeness, term_simhash
 from tests.compare import assert_rows, tuples
+from tests.llm.plain_simhash import flipped, signed
 from tests.llm.samples import documents, edited, prose
-from tests.llm.test_near_duplicates import flipped, signed
 from tests.plain_network import components
 from tests.samples import frame
 

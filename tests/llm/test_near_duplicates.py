@@ -1,4 +1,3 @@
-import re
 from itertools import combinations
 from random import Random
 
@@ -6,7 +5,6 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from feedloom.llm.gray_index import GrayIndex, gray_rank
 from feedloom.llm.gray_pages import search_pages
@@ -14,36 +12,12 @@ from feedloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_cl
 from feedloom.llm.queries import near_duplicates
 from feedloom.llm.simhash import as_hex
 from tests.compare import assert_rows, tuples
+from tests.llm.plain_simhash import flipped, plain_classes, signed
 from tests.llm.samples import documents, edited, prose, stored_rows
 from tests.plain_network import components
 from tests.samples import frame
 
 
-def signed(bits: int) -> int:
-    return bits - (bits >> 63 << 64)
-
-
-def plain_fingerprint(text: str | None) -> int:
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    shingles = [" ".join(words[i : i + 4]) for i in range(max(len(words) - 3, 1))] if words else []
-    bits = [f"{xxh64_intdigest(shingle.encode(), 42):064b}" for shingle in shingles]
-    return int("0" + "".join("01"[2 * column.count("1") > len(bits)] for column in zip(*bits)), 2)
-
-
-def plain_classes(rows: list[tuple]) -> list[tuple]:
-    prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
-    distinct = {bits for _, bits in prints}
-    root = components([(a, b) for a in distinct for b in distinct if (a ^ b).bit_count() <= 4])
-    ids = {component: [] for component in root.values()}
-    for doc_id, bits in prints:
-        ids[root[bits]] += [doc_id] * (doc_id is not None)
-    return [(doc_id, f"{bits:016x}", min(ids[root[bits]], default=None)) for doc_id, bits in prints]
-
-
-def flipped(chance: Random, bits: int, n_flips: int, among=range(64)) -> int:
-    return bits ^ sum(1 << bit for bit in chance.sample(among, n_flips))
-
-
 def test_stored_documents(spark, tables_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(tables_dir, "documents")]
     assert_rows(near_duplicates(spark, tables_dir), plain_classes(rows))

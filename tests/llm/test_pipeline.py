@@ -9,8 +9,8 @@ import pytest
 import corpus_pipeline
 from feedloom.llm.token_files import read_tokens
 from tests.compare import assert_rows, tuples
+from tests.llm.plain_simhash import plain_classes
 from tests.llm.samples import stored_rows
-from tests.llm.test_near_duplicates import plain_classes
 
 
 @pytest.fixture(scope="module")
