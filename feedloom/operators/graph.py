@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.sources.scratch import materialize, materialize_counted, materialize_measured
+from feedloom.operators.skew import salted_join
+from feedloom.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
 
 def _local_roots(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
@@ -56,6 +57,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 2_000_000) ->
         # Rebalancing, unlike repartitioning, splits the partition of a node that has very many edges.
         neighbourhoods = both_ways.hint("rebalance", "node").sortWithinPartitions("node")
         roots = materialize(_local_roots(neighbourhoods, edges_per_chunk), "roots")
+        if levels:
+            release(edges)
         lowest = roots.groupBy("node").agg(F.min("root").alias("component"))
         ties = roots.join(lowest, "node").where("root != component").selectExpr("root AS node", "component AS to_node")
         edges, n_edges = materialize_counted(ties.distinct(), "ties")
@@ -63,7 +66,9 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 2_000_000) ->
 
     components = levels.pop()
     for level in reversed(levels):
-        components = with_component(level, "component", components).select("node", "component")
+        # Most nodes of a large component have the same root, so this key is hot by nature.
+        above = salted_join(level, components.toDF("component", "root"), ["component"], F.col("node"), "left")
+        components = above.select("node", F.coalesce("root", "component").alias("component"))
     return components
 
 
@@ -104,6 +109,7 @@ def page_rank(
         return scaled(ranks.hint("shuffle_hash").join(edges, "node"), f"{factor} * share", "to_node")
 
     ranks = nodes.selectExpr("node", "1D AS score", "1D AS gain")
+    saved = []
     for n_pass in count(1):
         before = ranks
         for _ in range(steps_per_pass):
@@ -113,6 +119,9 @@ def page_rank(
         scale_error = damping / (1 - damping) * F.sum(F.abs("gain")) / F.sum("score")
         error = F.zeroifnull(F.max(F.abs("gain")) + scale_error)
         ranks, measured = materialize_measured(ranks, "ranks", error=error, mean=F.avg("score"))
+        saved.append(ranks)
+        if len(saved) > 2:
+            release(saved.pop(0))
         if measured["error"] <= tolerance / (1 + tolerance):
             return ranks.select("node", (F.col("score") / measured["mean"]).alias("score"))
         if n_pass == 3:
