@@ -24,6 +24,8 @@ from feedloom.sources.scratch import materialize
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # The weight of a shingle that at most one item has. Weights are integers, so that votes and sums are exact.
 _FULL_WEIGHT = 1024
+# The filter of known shingles has at most 2^21 words of 64 bits. At ten million shingles, 1% of the others pass it.
+_FILTER_WORD_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -105,11 +107,24 @@ def _shingle_hashes(rows: DataFrame, matching: Matching, *carried: str) -> DataF
     return rows.select(*carried, "words", positions).select(*carried, "position", F.xxhash64(*shingle).alias("hash"))
 
 
+def _perhaps_among(shingles: DataFrame, known: DataFrame) -> DataFrame:
+    """All rows whose ``hash`` is ``known`` and a few others, by a blocked Bloom filter.
+
+    The filter is a table of bounded size, so it can be broadcast however large the benchmark is, and the corpus's
+    shingles are never shuffled.
+    """
+    word = F.expr(f"shiftrightunsigned(hash, {BITS - _FILTER_WORD_BITS}) AS word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (0, 6, 12)))
+    words = known.groupBy(word).agg(F.bit_or(bits).alias("bits"))
+    probed = shingles.select("*", word).join(F.broadcast(words), "word")
+    return probed.where(F.col("bits").bitwiseAND(bits) == bits).select(shingles.columns)
+
+
 def _promising_starts(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """For each document ``key`` and window ``size``, the ``starts`` of the windows that hold enough known shingles."""
     known = _shingle_hashes(items, matching, "size").select("hash", "size").distinct()
     shingles = _shingle_hashes(texts.select("key", _words("text").alias("words")), matching, "key")
-    hits = lookup(shingles, known, ["hash"], spread_by=F.col("key"))
+    hits = lookup(materialize(_perhaps_among(shingles, known), "hits"), known, ["hash"], spread_by=F.col("key"))
     gathered = hits.groupBy("key", "size").agg(F.sort_array(F.collect_set("position")).alias("hits"))
     needed = F.ceil(F.col("size") * matching.threshold - 1e-9).cast("int")
 
