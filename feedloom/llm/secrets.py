@@ -4,7 +4,7 @@ from collections import defaultdict
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.arrays import map_texts
@@ -42,10 +42,12 @@ def fit_grammar(labelled: DataFrame, max_examples: int = 1000, min_examples: int
     The fit uses a sample of at most ``max_examples`` distinct values of up to 1,000 characters per kind. Kinds with
     fewer than ``min_examples`` are not learned, and rows with a null are ignored.
     """
-    usable = labelled.select("kind", "value").dropna().where(F.length("value") <= _LONGEST_EXAMPLE).distinct()
-    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
+    usable = labelled.select("kind", "value").dropna().where(F.length("value") <= _LONGEST_EXAMPLE)
+    # One value wins each slot, and does so before the shuffle, so no task gathers a whole kind.
+    slots = usable.groupBy("kind", F.pmod(F.xxhash64("value"), F.lit(max_examples)))
+    sample = slots.agg(F.min_by("value", F.xxhash64("value")).alias("value")).select("kind", "value")
     examples = defaultdict(list)
-    for kind, value, _ in sorted(usable.withColumn("place", place).where(F.col("place") <= max_examples).collect()):
+    for kind, value in sorted(sample.collect()):
         examples[kind].append(value)
     return infer_grammar(examples, min_examples)
 
