@@ -26,7 +26,7 @@ def save_raw_tables(folder: DataFolder, run_date: date, unpacked: Unpacked) -> D
 
     def save(name: str) -> None:
         rows = raw_table(unpacked.tables[name], run_date).withColumn("feed", escape_name(FEED))
-        folder.save(f"{outputs.RAW}/{name}", run_date, rows.sortWithinPartitions("feed", LINE), partition_by=["feed"])
+        folder.save_by_feed(f"{outputs.RAW}/{name}", run_date, rows.sortWithinPartitions("feed", LINE))
 
     status, *_ = together(
         folder.spark,

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from feedloom.sources import filesystem
 from feedloom.sources.csv_files import export_csv, flatten_nested, read_csv
+from feedloom.sources.tasks import write_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +75,15 @@ class DataFolder:
         """Save one date of a table as Parquet."""
         self._put(table, run_date, rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet)
 
+    def save_by_feed(self, table: str, run_date: date, rows: DataFrame) -> None:
+        """``save`` rows that are sorted by ``feed`` within their partitions, with a folder for each feed."""
+
+        def write_to(path: str) -> None:
+            write_partitioned(rows, "feed", path)
+            filesystem.touch(self.spark, f"{path}/_SUCCESS")
+
+        self._put(table, run_date, write_to)
+
     def write(self, table: str, run_date: date, rows: DataFrame) -> DataFrame:
         """``save`` a table and return it as read back."""
         self.save(table, run_date, rows)

@@ -6,13 +6,19 @@ is a row with either the bytes of a file as ``content`` or its address as ``path
 
 import http.client
 import io
+import re
 import shutil
 import urllib.request
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import groupby, pairwise
 from typing import BinaryIO
 from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -62,24 +68,45 @@ def open_payload(row: dict) -> BinaryIO:
     return _Source(filesystem.open_input_file(path))
 
 
-def write_file(source: BinaryIO, destination: str) -> int:
-    """Copy a stream to a file and return its size.
-
-    The file appears whole or not at all, so a lost or repeated task does no harm.
-    """
+@contextmanager
+def _whole_file(destination: str) -> Iterator[BinaryIO]:
+    """A stream whose file appears whole or not at all, so that a lost or repeated task does no harm."""
     filesystem, path = locate(destination)
     folder = path.rpartition("/")[0]
     filesystem.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}.part"
     try:
         with filesystem.open_output_stream(draft, compression=None) as target:
-            shutil.copyfileobj(source, target, _COPY_BYTES)
-            size = target.tell()
+            yield target
     except ReadFailure:
         filesystem.delete_file(draft)
         raise
     filesystem.move(draft, path)
-    return size
+
+
+def write_file(source: BinaryIO, destination: str) -> int:
+    """Copy a stream to a file, which appears whole or not at all, and return its size."""
+    with _whole_file(destination) as target:
+        shutil.copyfileobj(source, target, _COPY_BYTES)
+        return target.tell()
+
+
+def write_partitions(batches: Iterable[pa.RecordBatch], column: str, root: str, file_name: str) -> None:
+    """Write rows that are sorted by a text ``column`` as Parquet, to ``<root>/<column>=<value>/<file_name>``."""
+
+    def runs() -> Iterator[tuple[str, pa.RecordBatch]]:
+        for batch in batches:
+            values, rows = pc.run_end_encode(batch[column]), batch.drop_columns(column)
+            yield from zip(values.values.to_pylist(), (rows[a:b] for a, b in pairwise([0, *values.run_ends.tolist()])))
+
+    for value, own in groupby(runs(), key=lambda run: run[0]):
+        escaped = re.sub(r"(?a)[^\w.\x80-\U0010ffff-]", lambda found: f"%{ord(found[0]):02X}", value)
+        _, first = next(own)
+        with _whole_file(f"{root}/{column}={escaped}/{file_name}") as target:
+            with pq.ParquetWriter(target, first.schema) as writer:
+                writer.write_batch(first)
+                for _, rows in own:
+                    writer.write_batch(rows)
 
 
 def land(row: dict, root: str) -> Iterator[dict]:
