@@ -1,7 +1,6 @@
 """Secret scans: fixed patterns find the usual credentials, and inferred grammars add those without any telltale."""
 
 from collections import defaultdict
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,12 +24,15 @@ def standard_credentials(spark: SparkSession) -> DataFrame:
 def labelled_by_patterns(docs: DataFrame) -> DataFrame:
     """A corpus's own (``kind``, ``value``) examples: what the fixed patterns find, and other candidates as ordinary.
 
-    A format that is often assigned to a password can then be recognised where it stands alone.
+    A format that is often assigned to a password can then be recognised where it stands alone, as ``like_assign``.
     """
 
+    def labelled(text: str, base: list[Span], others: list[Span]) -> list[tuple]:
+        named = [*(span._replace(kind=f"like_{span.kind}") for span in base), *others]
+        return [(span.kind, text[span.start : span.end]) for span in named]
+
     def examples(texts: pa.Array) -> pa.Array:
-        rows = ([(s.kind, text[s.start : s.end]) for s in chain(*spans)] for text, *spans in read_texts(texts))
-        return pa.array(rows, pa.list_(_EXAMPLE))
+        return pa.array([labelled(*found) for found in read_texts(texts)], pa.list_(_EXAMPLE))
 
     found = map_texts("text", examples, "array<struct<kind: string, value: string>>")
     return docs.select(found.alias("found")).select(F.inline("found"))
