@@ -58,6 +58,7 @@ def drop_near_duplicates(
     classes = near_duplicate_classes(docs, shingle_words, max_distance)
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.struct("doc_id", "text_hash").alias("key"))
     kept = classes.groupBy("component").agg(F.min(order)["key"].alias("key")).select("key")
-    rows = packed(docs, key=F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    # With the very type of the other side's key, the join needs no cast, and so no second shuffle of the texts.
+    rows = packed(docs, key=F.struct("doc_id", F.xxhash64("text")).cast(kept.schema["key"].dataType))
     unique = rows.groupBy("key").agg(F.min_by("doc", F.xxhash64(F.col("doc").cast("string"))).alias("doc"))
     return unique.join(kept, "key", "left_semi").select("doc.*")

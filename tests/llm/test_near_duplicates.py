@@ -1,5 +1,6 @@
 from itertools import combinations
 from random import Random
+from unittest import mock
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -43,6 +44,16 @@ def test_exactly_one_row_of_each_class_stays(spark):
     assert_rows(kept.select("doc_id", "text", "key"), [(*row, "key") for row in wanted])
 
 
+def test_texts_are_shuffled_once_and_thinned_out_before(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    classes = frame(session, "doc_id bigint, text_hash bigint, component bigint", [(1, 1, 1)] * 2)
+    with mock.patch("feedloom.llm.near_duplicates.near_duplicate_classes", return_value=classes):
+        drop_near_duplicates(frame(session, "doc_id bigint, text string", [(1, "a")] * 2)).explain()
+    text_side = [line for line in capsys.readouterr().out.splitlines() if line.lstrip().startswith(":")]
+    assert sum("Exchange" in line for line in text_side) == sum("partial_min_by" in line for line in text_side) == 1
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
