@@ -3,12 +3,17 @@
 After Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling" (2007). The bits are cut into radius + k
 blocks, so two fingerprints within the radius agree on at least k whole blocks. There is one table for each choice of
 k blocks, permuted to the front as its key, and only fingerprints that share a key are compared.
+
+A crowded bucket gets tables of its own: the bits outside its key are dealt into radius + 1 blocks, of which two
+neighbours share at least one. This is repeated as long as it halves the comparisons. A bucket where it does not is
+one dense cluster, and is compared in slices.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +28,7 @@ from feedloom.llm.joins import lookup
 from feedloom.llm.simhash import BITS, bit_pattern, block_masks, distance, shingle_hashes, vote
 from feedloom.operators.skew import salted_join
 from feedloom.session import spread
-from feedloom.sources.scratch import materialize
+from feedloom.sources.scratch import materialize, materialize_measured
 
 _BUCKET = ["table", "key"]
 _PUNCTUATION_AS_SPACE = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
@@ -54,12 +59,38 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return 1 - distance(left, right) / BITS
 
 
+class _TableTree(NamedTuple):
+    """The tables with the key masks ``top``, and the subtables below them, numbered level by level as in a heap."""
+
+    top: list[int]
+    radius: int
+
+    def below(self, table: int) -> range:
+        first = len(self.top) + table * (self.radius + 1)
+        return range(first, first + self.radius + 1)
+
+    def masks_up_to(self, table: int) -> list[int]:
+        """The key masks of the tables that have first claim on a link, and then the table's own."""
+        if table < len(self.top):
+            return self.top[: table + 1]
+        parent, block = divmod(table - len(self.top), self.radius + 1)
+        *earlier, fixed = self.masks_up_to(parent)
+        free = [1 << bit for bit in range(BITS) if not fixed >> bit & 1]
+        return earlier + [fixed | sum(free[i :: self.radius + 1]) for i in range(block + 1)]
+
+    def prior_masks(self, tables: list[int]) -> np.ndarray:
+        """A row per table with the key masks before its own, padded with one on which no link agrees."""
+        prior = [self.masks_up_to(table)[:-1] for table in tables]
+        width = max(map(len, prior), default=0)
+        return np.array([masks + [(1 << BITS) - 1] * (width - len(masks)) for masks in prior], np.uint64)
+
+
 @dataclass(frozen=True)
 class BlockTables:
     """``radius`` is the largest distance that links. The other two settings change the work, never the result.
 
-    A key has ``key_blocks`` blocks; more give smaller buckets but more tables. A bucket is compared in slices of
-    about ``slice_size`` fingerprints, each pair of slices in a task of its own.
+    A key has ``key_blocks`` blocks; more give smaller buckets but more tables. A bucket of more than ``slice_size``
+    distinct fingerprints is crowded, and no task compares more than two slices of about that size at a time.
     """
 
     radius: int = 3
@@ -86,16 +117,37 @@ class BlockTables:
         return joined.select(*kept, "n_links", "class_id")
 
     @property
-    def _key_masks(self) -> list[int]:
-        return [sum(blocks) for blocks in combinations(block_masks(self.radius + self.key_blocks), self.key_blocks)]
+    def _tree(self) -> _TableTree:
+        keys = combinations(block_masks(self.radius + self.key_blocks), self.key_blocks)
+        return _TableTree([sum(blocks) for blocks in keys], self.radius)
+
+    def _buckets_in(self, tables: Iterable[int]) -> Column:
+        """The (``table``, ``key``) of a ``fingerprint`` in each of these tables."""
+        keys = {n: F.col("fingerprint").bitwiseAND(bit_pattern(self._tree.masks_up_to(n)[-1])) for n in tables}
+        return F.array(*(F.struct(F.lit(n).cast("long").alias("table"), key.alias("key")) for n, key in keys.items()))
+
+    def _split_crowded(self, entries: DataFrame) -> DataFrame:
+        """Move the entries of crowded buckets down to subtables where that pays, and add each bucket's ``n_slices``."""
+        sizes = entries.groupBy(*_BUCKET).agg(F.count("*").alias("size")).where(F.col("size") > self.slice_size)
+        crowded, found = materialize_measured(sizes, "crowded", tables=F.collect_set("table"))
+        if not found["tables"]:
+            return entries.withColumn("n_slices", F.lit(1))
+        sized = lookup(entries, crowded, _BUCKET, F.col("fingerprint"), "left")
+        inside = materialize(sized.where("size IS NOT NULL"), "crowded-entries")
+        choices = (F.when(F.col("table") == n, self._buckets_in(self._tree.below(n))) for n in found["tables"])
+        below = F.coalesce(*choices)
+        finer = inside.withColumn("below", F.explode(below)).groupBy(*_BUCKET, "size", "below").count()
+        verdicts = finer.groupBy(*_BUCKET).agg(F.expr("sum(pow(count, 2)) <= pow(max(size), 2) / 2 AS pays"))
+        judged = lookup(inside, verdicts, _BUCKET, F.col("fingerprint"))
+
+        staying = sized.where("size IS NULL").unionByName(judged.where("NOT pays").drop("pays"))
+        staying = staying.withColumn("n_slices", F.ceil(F.coalesce("size", F.lit(1)) / self.slice_size)).drop("size")
+        moved = judged.where("pays").select("fingerprint", "n_rows", F.inline(below))
+        return staying.unionByName(self._split_crowded(moved))
 
     def _compare(self, distinct: DataFrame) -> DataFrame:
         """(``fingerprint``, ``n_links``, ``root``) for each pair of slices in which a fingerprint has a link."""
-        keys = F.array(*(F.col("fingerprint").bitwiseAND(bit_pattern(mask)) for mask in self._key_masks))
-        entries = distinct.select("*", F.posexplode(keys).alias(*_BUCKET))
-        n_slices = F.ceil(F.count("*") / self.slice_size).alias("n_slices")
-        crowded = entries.groupBy(*_BUCKET).agg(n_slices).where("n_slices > 1")
-        sized = lookup(entries, crowded, _BUCKET, F.col("fingerprint"), "left").fillna({"n_slices": 1})
+        sized = self._split_crowded(distinct.select("*", F.inline(self._buckets_in(range(len(self._tree.top))))))
         groups = sized.groupBy(*_BUCKET, "n_slices", F.pmod(F.xxhash64("fingerprint"), "n_slices").alias("slice"))
         slices = groups.agg(F.collect_list(F.struct("fingerprint", "n_rows")).alias("members"))
         slices = materialize(slices.where("n_slices > 1 OR size(members) > 1"), "slices")
@@ -106,16 +158,15 @@ class BlockTables:
         paired = earlier.join(split.selectExpr(*_BUCKET, "slice AS later", "members AS others"), [*_BUCKET, "later"])
         work = spread(paired, *_BUCKET, "slice", "later").select("table", "members", "others")
         work = work.union(slices.selectExpr("table", "members", "array()"))
-        compare = partial(_compare_slices, key_masks=self._key_masks, radius=self.radius)
+        compare = partial(_compare_slices, tree=self._tree)
         return work.mapInArrow(compare, "fingerprint bigint, n_links bigint, root bigint")
 
 
-def _compare_slices(batches: Iterator[pa.RecordBatch], key_masks: list[int], radius: int) -> Iterator[pa.RecordBatch]:
+def _compare_slices(batches: Iterator[pa.RecordBatch], tree: _TableTree) -> Iterator[pa.RecordBatch]:
     """Compare ``members`` with ``others``, or among themselves where there are none. Links are summed, not listed.
 
     A link counts in the first table whose key its fingerprints share, and so exactly once.
     """
-    masks = np.array(key_masks, np.uint64)
     for batch in batches:
         n_members, n_others = (batch[side].value_lengths().to_numpy() for side in ("members", "others"))
         entries = pa.concat_arrays([batch["members"].flatten(), batch["others"].flatten()])
@@ -125,15 +176,16 @@ def _compare_slices(batches: Iterator[pa.RecordBatch], key_masks: list[int], rad
         alone = (n_others == 0)[row]
         first_partner = np.where(alone, member + 1, len(row) + bounds(n_others)[row])
         n_partners = np.where(alone, bounds(n_members)[row + 1] - member - 1, n_others[row])
-        table = batch["table"].to_numpy()[row]
+        tables, table = np.unique(batch["table"].to_numpy(), return_inverse=True)
+        prior = tree.prior_masks(tables.tolist())
 
         n_links, roots = np.zeros(len(codes), np.int64), np.arange(len(codes))
         for first, end in spans(bounds(n_partners), _PAIRS_AT_ONCE):
             left = np.repeat(member[first:end], n_partners[first:end])
             right = ranges(first_partner[first:end], n_partners[first:end])
             differing = (codes[left] ^ codes[right]).view(np.uint64)
-            near = np.flatnonzero(np.bitwise_count(differing) <= radius)
-            near = near[(differing[near, None] & masks == 0).argmax(axis=1) == table[left[near]]]
+            near = np.flatnonzero(np.bitwise_count(differing) <= tree.radius)
+            near = near[(differing[near, None] & prior[table[row[left[near]]]]).all(axis=1)]
             np.add.at(n_links, left[near], n_rows[right[near]])
             np.add.at(n_links, right[near], n_rows[left[near]])
             unite(roots, left[near], right[near])

@@ -3,10 +3,12 @@ from collections import Counter
 from itertools import pairwise
 from random import Random
 from statistics import mean
+from unittest import mock
 
 import pytest
 from xxhash import xxh64_intdigest
 
+from feedloom.llm import fingerprints
 from feedloom.llm.fingerprints import BlockTables, likeness, term_simhash
 from tests.compare import assert_rows, tuples
 from tests.llm.plain_simhash import flipped, signed
@@ -56,5 +58,24 @@ def test_block_tables_count_every_link_once(spark, tables):
     assert_rows(tables.with_neighbours(frame(spark, PRINTS, given)), [*wanted, (7, None, None, None, None)])
 
 
+def test_a_hot_bucket_is_split_instead_of_compared_in_full(spark):
+    chance = Random(4)
+    # All share their lowest 26 bits, which are the key of the first table.
+    hot = [chance.getrandbits(38) << 26 for _ in range(2000)]
+    prints = hot + [flipped(chance, bits, chance.randrange(5)) for bits in hot[:500]]
+    wanted = [(doc_id, sum((a ^ b).bit_count() <= 3 for b in prints) - 1) for doc_id, a in enumerate(prints)]
+    saved, materialize = {}, fingerprints.materialize
+
+    def record(rows, label):
+        saved[label] = materialize(rows, label)
+        return saved[label]
+
+    given = frame(spark, "doc_id bigint, fingerprint bigint", list(enumerate(map(signed, prints))))
+    with mock.patch.object(fingerprints, "materialize", record):
+        assert_rows(BlockTables(3, slice_size=100).with_neighbours(given).select("doc_id", "n_links"), wanted)
+    (n_comparisons,) = saved["slices"].selectExpr("sum(n_slices * pow(size(members), 2) / 2)").first()
+    assert n_comparisons < 20 * len(prints)
+
+
 def test_empty_table(spark):
     assert BlockTables().with_neighbours(frame(spark, PRINTS, [])).count() == 0
