@@ -115,7 +115,10 @@ def _encode_in_order(docs: DataFrame, definition: str, end_id: int, id_type: np.
 
     texts = docs.select(F.col("doc_id").cast("long"), plain_text("text").alias("text"))
     order = [F.col("doc_id"), F.xxhash64("text")]
-    ordered = texts.repartitionByRange(shuffle_partitions(docs), *order).sortWithinPartitions(*order)
+    # Equal rows may come in any order. Their partition of origin splits a crowd of them, alike in a repeated task.
+    traced = texts.withColumn("origin", F.spark_partition_id())
+    ranged = traced.repartitionByRange(shuffle_partitions(docs), *order, "origin")
+    ordered = ranged.drop("origin").sortWithinPartitions(*order)
     path = scratch_path(docs.sparkSession, "encoded")
     encoded = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(encode, _ENCODED)
     encoded.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")

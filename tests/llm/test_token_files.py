@@ -99,6 +99,13 @@ def test_odd_rows_round_trip_through_many_shards(spark, tokenizer_file, tmp_path
         write_tokens(documents(spark, rows), folder, tokenizer_file)
 
 
+def test_a_crowd_of_equal_rows_is_shared_between_tasks(spark, tokenizer_file, tmp_path):
+    crowd = spark.range(1200, numPartitions=12).selectExpr("7L AS doc_id", "'the same row' AS text")
+    manifest = write_tokens(crowd, f"{tmp_path}/tokens", tokenizer_file)
+    assert max(shard.n_docs for shard in manifest.collect()) < 1200
+    assert_rows(read_tokens(spark, f"{tmp_path}/tokens"), plain_rows([(7, "the same row")] * 1200, tokenizer_file))
+
+
 def test_empty_table(spark, tokenizer_file, tmp_path):
     assert write_tokens(documents(spark, []), f"{tmp_path}/tokens", tokenizer_file).count() == 0
     assert read_tokens(spark, f"{tmp_path}/tokens").count() == 0
