@@ -18,11 +18,14 @@ _LETTER = r"\p{L}"
 LanguageModels = dict[str, list[Level]]
 
 
-def fit_languages(examples: DataFrame, order: int = 4, bytes_per_language: int = 4 << 20) -> LanguageModels:
+def fit_languages(
+    examples: DataFrame, order: int = 4, bytes_per_language: int = 4 << 20, total_bytes: int = 64 << 20
+) -> LanguageModels:
     """A context tree of up to ``order`` bytes for each ``lang`` of the (``lang``, ``text``) rows.
 
-    Each is counted on a sample of distinct whole texts, of at most ``bytes_per_language``, which also bounds the
-    size of the tree. Rows without a language or without a letter are ignored.
+    Each is counted on a sample of distinct whole texts, of at most ``bytes_per_language`` and at most an equal share
+    of ``total_bytes``. So the models, which every task receives, have a bounded size however many languages there
+    are. Rows without a language or without a letter are ignored, and so are texts too long for their sample.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {MAX_ORDER}.")
@@ -35,7 +38,9 @@ def fit_languages(examples: DataFrame, order: int = 4, bytes_per_language: int =
                     yield pa.record_batch({"label": pa.repeat(label, len(n)), "gram": distinct, "n": n})
 
     labelled = examples.select(F.col("lang").alias("label"), "text").where(plain_text("text").rlike(_LETTER))
-    partial = sample_per_label(labelled, bytes_per_language).mapInArrow(count, "label string, gram bigint, n bigint")
+    n_languages = examples.select("lang").dropna().distinct().count()
+    sample = sample_per_label(labelled, min(bytes_per_language, total_bytes // max(n_languages, 1)))
+    partial = sample.mapInArrow(count, "label string, gram bigint, n bigint")
     counts = partial.groupBy("label", "gram").agg(F.sum("n").alias("n")).toArrow()
     tables = {name: counts.filter(pc.field("label") == name) for name in sorted(counts["label"].unique().to_pylist())}
     return {name: context_tree(own["gram"].to_numpy(), own["n"].to_numpy(), order) for name, own in tables.items()}

@@ -1,5 +1,6 @@
 from collections import Counter, defaultdict
 from math import log2
+from random import Random
 from unittest import mock
 
 import numpy as np
@@ -12,7 +13,7 @@ from feedloom.llm import ppm
 from feedloom.llm.language import fit_languages, identify_languages
 from feedloom.llm.queries import document_languages
 from tests.compare import assert_rows, tuples
-from tests.llm.samples import documents, stored_rows
+from tests.llm.samples import documents, prose, stored_rows
 
 LABELLED = "lang string, text string"
 # Both sentences are made up for the tests.
@@ -81,6 +82,14 @@ def test_odd_rows(spark):
     assert identify_languages(documents(spark, []), models).count() == 0
 
 
+def test_many_languages_share_one_bound_on_the_models(spark):
+    chance = Random(1)
+    examples = [(f"lang{n % 40}", prose(chance, 10)) for n in range(2000)]
+    models = fit_languages(documents(spark, examples, LABELLED), total_bytes=8000)
+    assert len(models) == 40
+    assert sum(len(tree[-1].grams) for tree in models.values()) <= 8000
+
+
 def test_without_examples_every_language_is_undetermined(spark):
     models = fit_languages(documents(spark, [], LABELLED))
     assert_rows(identify_languages(documents(spark, [(1, ENGLISH)]), models), [(1, "und", 0.0, None)])
