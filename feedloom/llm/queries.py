@@ -109,16 +109,20 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that fixed patterns find."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that fixed patterns find.
+
+    ``spans`` lists whole matches. ``value_spans`` leaves out the name of an assignment, and so is what to redact.
+    """
     docs = table(spark, tables_dir, "documents")
     scanned = scan_secrets(docs, fit_grammar(standard_credentials(spark).union(labelled_by_patterns(docs))))
     base = F.filter("spans", lambda span: span["bits"].isNull())
 
-    def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    def listed(spans: Column | str, start: str = "start") -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s[start], s["end"])), ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     digest = F.sha2(listed(base), 256).alias("base_sha256")
-    return scanned.select("doc_id", *map(count, BASE_PATTERNS), digest, listed("spans").alias("spans"))
+    places = listed("spans").alias("spans"), listed("spans", "value_start").alias("value_spans")
+    return scanned.select("doc_id", *map(count, BASE_PATTERNS), digest, *places)

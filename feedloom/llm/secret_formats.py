@@ -30,11 +30,15 @@ _UNSEEN_BITS = 4.0
 
 
 class Span(NamedTuple):
-    """A secret from code point ``start`` up to ``end``. ``bits`` is the evidence for a learned format."""
+    """A match from code point ``start`` up to ``end``. ``bits`` is the evidence for a learned format.
+
+    The secret itself begins at ``value_start``: after the name in ``password = ...``, and otherwise at ``start``.
+    """
 
     kind: str
     start: int
     end: int
+    value_start: int
     bits: float | None = None
 
 
@@ -92,13 +96,14 @@ def read_texts(texts: pa.Array) -> Iterator[tuple[str, list[Span], list[Span]]]:
     for row, text in enumerate(texts.to_pylist()):
         found = {pattern: re.finditer(pattern, text, re.ASCII) if occurs[pattern][row] else () for pattern in patterns}
         base = [
-            Span(kind, *match.span(1))
+            Span(kind, *match.span(), match.start(1))
             for kind, (pattern, least) in BASE_PATTERNS.items()
             for match in found[pattern]
             if match.end(1) - match.start(1) >= least
         ]
         base.sort(key=lambda span: span.start)
-        yield text, base, list(_uncovered((Span(ORDINARY, *match.span()) for match in found[_CANDIDATE]), base))
+        candidates = (Span(ORDINARY, *match.span(), match.start()) for match in found[_CANDIDATE])
+        yield text, base, list(_uncovered(candidates, base))
 
 
 def _uncovered(candidates: Iterable[Span], base: list[Span]) -> Iterator[Span]:

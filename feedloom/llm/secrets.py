@@ -12,7 +12,8 @@ from feedloom.llm.secret_formats import Grammar, Span, infer_grammar, read_texts
 
 MIN_BITS = 16.0
 _LONGEST_EXAMPLE = 1000
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "bits": pa.float64()})
+_SPAN = pa.struct(zip(Span._fields, [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64()]))
+_SPANS = "array<struct<kind: string, start: bigint, end: bigint, value_start: bigint, bits: double>>"
 _EXAMPLE = pa.struct({"kind": pa.string(), "value": pa.string()})
 
 
@@ -29,7 +30,7 @@ def labelled_by_patterns(docs: DataFrame) -> DataFrame:
 
     def labelled(text: str, base: list[Span], others: list[Span]) -> list[tuple]:
         named = [*(span._replace(kind=f"like_{span.kind}") for span in base), *others]
-        return [(span.kind, text[span.start : span.end]) for span in named]
+        return [(span.kind, text[span.value_start : span.end]) for span in named]
 
     def examples(texts: pa.Array) -> pa.Array:
         return pa.array([labelled(*found) for found in read_texts(texts)], pa.list_(_EXAMPLE))
@@ -55,7 +56,7 @@ def fit_grammar(labelled: DataFrame, max_examples: int = 1000, min_examples: int
 
 
 def secret_spans(text: Column | str, grammar: Grammar, min_bits: float = MIN_BITS) -> Column:
-    """The secrets of a whole text as (``kind``, ``start``, ``end``, ``bits``), in code points, ordered by start.
+    """The secrets of a whole text with the fields of ``Span``, in code points, ordered by start.
 
     The matches of the fixed patterns are always there, with null ``bits``. Every other run of 16 or more key
     characters is a candidate, and is added if some format makes it 2^``min_bits`` times likelier than an ordinary
@@ -70,7 +71,7 @@ def secret_spans(text: Column | str, grammar: Grammar, min_bits: float = MIN_BIT
     def scan_all(texts: pa.Array) -> pa.Array:
         return pa.array([scan(*found) for found in read_texts(texts)], pa.list_(_SPAN))
 
-    return map_texts(text, scan_all, "array<struct<kind: string, start: bigint, end: bigint, bits: double>>")
+    return map_texts(text, scan_all, _SPANS)
 
 
 def scan_secrets(docs: DataFrame, grammar: Grammar, min_bits: float = MIN_BITS) -> DataFrame:

@@ -30,15 +30,15 @@ HARMLESS = """Donaudampfschifffahrtsgesellschaft AbstractSingletonProxyFactoryBe
 
 def plain_spans(text: str) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 8]
-    spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
-    spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+    spans = [("assign", *m.span(), m.start(2)) for m in re.finditer(f"(?ai){assign}", text) if len(m[2]) >= 8]
+    spans += [("access", *m.span(), m.start()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+    spans += [("hex", *m.span(), m.start()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
 def kinds_and_values(spark, grammar, text: str) -> list[tuple]:
     ((_, spans),) = tuples(scan_secrets(documents(spark, [(1, text)]), grammar))
-    return [(span["kind"], text[span["start"] : span["end"]]) for span in spans]
+    return [(span["kind"], text[span["value_start"] : span["end"]]) for span in spans]
 
 
 @pytest.fixture(scope="module")
@@ -50,16 +50,17 @@ def grammar(spark):
 @given(st.lists(st.sampled_from(PIECES), max_size=20).map("".join))
 def test_fixed_patterns(text):
     ((_, base, _),) = read_texts(pa.array([text]))
-    assert [span[:3] for span in base] == plain_spans(text)
+    assert [span[:4] for span in base] == plain_spans(text)
 
 
 def test_stored_documents(spark, tables_dir):
     wanted = []
     for row in stored_rows(tables_dir, "documents"):
         spans = plain_spans(row["text"])
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in spans)
+        values = ",".join(f"{kind}:{start}:{end}" for kind, _, end, start in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in KINDS]
-        wanted.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        wanted.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, values))
     assert_rows(document_secrets(spark, tables_dir), wanted)
 
 
@@ -101,7 +102,7 @@ def test_a_format_that_the_corpus_assigns_is_found_where_it_stands_alone(spark):
 def test_odd_rows(spark, grammar):
     long = "word " * 500_000 + "passwd=" + "x" * 100_000
     found = scan_secrets(documents(spark, [(1, None), (1, None), (None, ""), (2, long)]), grammar)
-    span = {"kind": "assign", "start": len(long) - 100_000, "end": len(long), "bits": None}
+    span = {"kind": "assign", "start": 2_500_000, "end": len(long), "value_start": len(long) - 100_000, "bits": None}
     assert_rows(found, [(1, []), (1, []), (None, []), (2, [span])])
     assert scan_secrets(documents(spark, []), grammar).count() == 0
 
