@@ -2,6 +2,9 @@
 
 Spark survives the loss of executors by itself. This is for the loss of the whole application, in a run too
 long to start over.
+
+A batch takes two steps, and each is committed: its archives are parsed into tables, and those are processed into
+results. One batch is parsed while the one before it is processed, so the tail of either step leaves no core idle.
 """
 
 import hashlib
@@ -24,12 +27,13 @@ from feedloom.sources.folder import DataFolder
 from feedloom.sources.landing import discover_archives
 from feedloom.sources.scratch import materialize, materialize_counted, scratch_scope
 
-# A stop loses at most one of this many equal shares of the work.
+# A stop loses at most one of this many equal shares of the parsing, and one of the processing.
 BATCHES = 3
 
 # A landed file is the one that was processed if these are unchanged.
 _EDITION = [FEED, "n_bytes", "modified_ns"]
 _INVENTORY = "inventory"
+_PARSED_TABLES = [_INVENTORY, *FEED_TABLES]
 
 
 def process_archives(unpacked: Unpacked, run_date: date, rules: Rules = DEFAULT_RULES) -> FeedResults:
@@ -75,22 +79,29 @@ def finish_landed(
     if batches < 1:
         raise ValueError("A run has at least one batch.")
     log = progress_log(folder, run_date, rules)
+    parsed = BatchLog(folder.spark, f"{log.root}/parsed")
     pending, n_pending = materialize_counted(discover_archives(folder, run_date), "landed")
     reused, stale = pending.where("false").select(FEED), None
-    if log.batches():
-        done = log.rows(_INVENTORY).select(*_EDITION, "batch")
+    if parsed.batches():
+        done = parsed.rows(_INVENTORY).select(*_EDITION, "batch")
         valid = materialize(done.join(pending, _EDITION).groupBy(FEED).agg(F.max("batch").alias("batch")), "reused")
-        reused, stale = valid.select(FEED), materialize(done.join(valid, [FEED, "batch"], "left_anti"), "stale")
-        pending, n_pending = materialize_counted(pending.join(reused, FEED, "left_anti"), "pending")
+        reused = valid.where(F.col("batch") < log.next_batch()).select(FEED)
+        stale = materialize(done.join(valid, [FEED, "batch"], "left_anti"), "stale")
+        pending, n_pending = materialize_counted(pending.join(valid, FEED, "left_anti"), "pending")
+
+    def process_before(end: int) -> None:
+        for batch in range(log.next_batch(), end):
+            _process_batch(parsed, log, batch, run_date, rules)
 
-    n_batches = max(min(batches, n_pending), 0 if log.batches() else 1)
+    n_batches = max(min(batches, n_pending), 0 if parsed.batches() else 1)
     for number in range(n_batches):
-        share = pending.where(F.pmod(F.xxhash64(FEED), F.lit(n_batches)) == number)
-        with scratch_scope(folder.spark):
-            _commit_batch(log, open_archives(spread(share, FEED)), run_date, rules)
+        share = spread(pending.where(F.pmod(F.xxhash64(FEED), F.lit(n_batches)) == number), FEED)
+        parse = partial(_parse_batch, parsed, share, open_archives)
+        together(folder.spark, partial(process_before, parsed.next_batch()), parse)
+    process_before(parsed.next_batch())
 
     def saved(table: str) -> DataFrame:
-        rows = log.rows(table)
+        rows = (parsed if table in _PARSED_TABLES else log).rows(table)
         return (rows if stale is None else rows.join(stale, [FEED, "batch"], "left_anti")).drop("batch")
 
     names = [_INVENTORY, outputs.FEED_STATUS, outputs.STATION_ROUTES, *FEED_TABLES]
@@ -99,10 +110,18 @@ def finish_landed(
     return FinishedFeeds(unpacked, FeedResults(status, station_routes), reused)
 
 
-def _commit_batch(log: BatchLog, unpacked: Unpacked, run_date: date, rules: Rules) -> None:
+def _parse_batch(parsed: BatchLog, archives: DataFrame, open_archives: Callable[[DataFrame], Unpacked]) -> None:
     """Parse each file once, into the log. All later steps read just the columns that they need from there."""
-    batch = log.next_batch()
-    tables = log.stage_all({_INVENTORY: unpacked.inventory, **unpacked.tables}, batch)
-    results = process_archives(Unpacked(tables.pop(_INVENTORY), tables), run_date, rules)
-    log.stage_all({outputs.FEED_STATUS: results.status, outputs.STATION_ROUTES: results.station_routes}, batch)
+    batch = parsed.next_batch()
+    with scratch_scope(parsed.spark):
+        unpacked = open_archives(archives)
+        parsed.stage_all({_INVENTORY: unpacked.inventory, **unpacked.tables}, batch)
+    parsed.commit(batch)
+
+
+def _process_batch(parsed: BatchLog, log: BatchLog, batch: int, run_date: date, rules: Rules) -> None:
+    inventory, *tables = together(log.spark, *(partial(parsed.batch_rows, name, batch) for name in _PARSED_TABLES))
+    with scratch_scope(log.spark):
+        results = process_archives(Unpacked(inventory, dict(zip(FEED_TABLES, tables))), run_date, rules)
+        log.stage_all({outputs.FEED_STATUS: results.status, outputs.STATION_ROUTES: results.station_routes}, batch)
     log.commit(batch)

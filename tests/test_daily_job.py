@@ -233,6 +233,15 @@ def test_a_run_that_dies_before_a_commit_resumes_without_doubling(spark, folder,
     assert read_raw_table(folder, MONDAY, "stop_times", "101").count() == 2
 
 
+def test_archives_that_were_parsed_before_a_stop_are_not_opened_again(folder, received):
+    with mock.patch("feedloom.plans.progress.process_archives", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            run_daily(folder, MONDAY, received=received, batches=2)
+    resumed = run_daily(folder, MONDAY, open_archives=mock.Mock(side_effect=AssertionError))
+    assert_rows(resumed.feeds.state().select("dataset_id", "result", "reused"), [(*row, False) for row in STATUSES])
+    assert_rows(resumed.national, NATIONAL)
+
+
 def test_a_refresh_that_fails_changes_nothing_and_one_that_ends_is_not_repeated(spark, folder, received):
     backfill(folder, received, [MONDAY])
     update = archive_row(7, "101", zipped(COPY))
