@@ -25,6 +25,23 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets.astype(np.int64) - offsets[0]
 
 
+def flat(lists: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """The values of a column of lists, end to end. A null list has none."""
+    return (lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists).flatten()
+
+
+def one_row(values: np.ndarray | pa.Array) -> pa.Array:
+    """Values as a column that holds one list."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A bijection of unsigned 64-bit numbers in which every bit affects every other: the finaliser of SplitMix64."""
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31
+
+
 def bounds(lengths) -> np.ndarray:
     """The n + 1 offsets of runs of these lengths, laid end to end."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
