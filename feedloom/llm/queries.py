@@ -1,16 +1,20 @@
 """Ready-made ``(spark, tables_dir)`` calls that apply the corpus operators to whole stored tables."""
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.llm.collocations import Mining, mine_collocations
 from feedloom.llm.crf import ChainModel
 from feedloom.llm.decontamination import find_contamination
+from feedloom.llm.hard_negatives import Selection, mine_hard_negatives
 from feedloom.llm.language import fit_languages, identify_languages
 from feedloom.llm.main_text import extract_main_text, fit_block_tree, standard_labelled_pages
 from feedloom.llm.mixing import Level, Recipe, mix
 from feedloom.llm.near_duplicates import near_duplicate_classes
+from feedloom.llm.ngram_model import fit_ngram_model, score_texts
 from feedloom.llm.quality import fit_quality, score_quality
 from feedloom.llm.secret_formats import BASE_PATTERNS
 from feedloom.llm.secrets import fit_grammar, labelled_by_patterns, scan_secrets, standard_credentials
@@ -19,6 +23,9 @@ from feedloom.llm.token_files import read_tokens, write_tokens
 from feedloom.session import tune
 from feedloom.sources.scratch import scratch_path
 
+# Where the DuckDB statements lie that say what some of these queries return.
+SQL_FOLDER = Path(__file__).parent
+
 TOKENIZER = "byte_bpe_50k.json"
 
 # The standard mixture: which sources make up each domain (all others are web text), and the target weights.
@@ -126,3 +133,24 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     digest = F.sha2(listed(base), 256).alias("base_sha256")
     places = listed("spans").alias("spans"), listed("spans", "value_start").alias("value_spans")
     return scanned.select("doc_id", *map(count, BASE_PATTERNS), digest, *places)
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of the corpus, of which a seventh is held out."""
+    docs = table(spark, tables_dir, "documents")
+    model = fit_ngram_model(docs.where(~_in_fold(2, 7)))
+    held_out, train_tokens = _in_fold(2, 7).alias("held_out"), F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    counts, scores = ["n_tokens", "n_known", train_tokens], ["base_score", "score", "perplexity"]
+    return score_texts(docs, model).select("doc_id", held_out, *counts, *scores)
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to four words, among those that occur 30 times or more."""
+    mining = Mining(min_count=30, max_words=4, absorbed_percent=80, top=2000)
+    return mine_collocations(table(spark, tables_dir, "documents"), mining)
+
+
+def standard_hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth id: five positives, each with the ten best negatives at 30% to 90% of its score."""
+    selection = Selection(scale=256, n_positives=5, n_negatives=10, low_percent=30, high_percent=90)
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0, selection)

@@ -3,14 +3,20 @@
 from contextlib import contextmanager
 from random import Random
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.llm.queries import SQL_FOLDER
+from feedloom.queries.expected import expected_sql
 from tests.samples import frame
 
 # Names that the operators use for their own working columns.
-CLASHING = "doc key text_hash fingerprint component path identity n_tokens epoch score label words size _salt".split()
+CLASHING = """
+    doc key text_hash fingerprint component path identity n_tokens epoch score label words size _salt
+    tag block shard group phrase count vector is_anchor rank""".split()
 
 
 def prose(chance: Random, n_words: int, vocabulary: int = 5000) -> str:
@@ -26,14 +32,22 @@ def edited(chance: Random, text: str, n_edits: int) -> str:
 
 def documents(spark, rows: list[tuple], schema: str = "doc_id bigint, text string") -> DataFrame:
     """Rows as a table that also has extra columns with clashing and awkward names."""
-    extras = {name: F.lit(name) for name in CLASHING} | {"odd.name": F.create_map(F.lit("k"), F.lit(1))}
-    return frame(spark, schema, rows).withColumns(extras)
+    table = frame(spark, schema, rows)
+    extras = {name: F.lit(name) for name in CLASHING if name not in table.columns}
+    return table.withColumns(extras | {"odd.name": F.create_map(F.lit("k"), F.lit(1))})
 
 
 def stored_rows(tables_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{tables_dir}/{name}.parquet").to_pylist()
 
 
+def stated(tables_dir: str, name: str, table: str = "documents") -> pa.Table:
+    """What the DuckDB statement of that name gives for one stored table."""
+    with duckdb.connect(config={"temp_directory": ""}) as connection:
+        connection.register(table, pq.read_table(f"{tables_dir}/{table}.parquet"))
+        return connection.sql(expected_sql(name, SQL_FOLDER)).to_arrow_table()
+
+
 @contextmanager
 def small_batches(spark, n_rows: int):
     """Let tasks see their rows a few at a time."""
