@@ -25,14 +25,36 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets.astype(np.int64) - offsets[0]
 
 
+def numbers(dtype: str) -> str:
+    """The Spark type of a list of NumPy numbers. They are kept as bytes, which the JVM copies without reading each."""
+    return f"struct<{dtype}: binary>"
+
+
+def as_lists(values: np.ndarray | pa.Array, offsets) -> pa.Array:
+    """A column of the runs between ``offsets``: ``numbers`` of a NumPy array, and ordinary lists of an Arrow one."""
+    if isinstance(values, pa.Array):
+        return pa.ListArray.from_arrays(offsets, values)
+    buffers = [np.multiply(offsets, values.itemsize).astype(np.int32), np.ascontiguousarray(values)]
+    runs = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, buffers)])
+    return pa.StructArray.from_arrays([runs], [values.dtype.name])
+
+
+def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The values of such a column end to end, and its offsets. A null list has no values."""
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    if pa.types.is_list(lists.type):
+        return lists.flatten(), bounds(lists.value_lengths().fill_null(0).to_numpy())
+    (data, offsets), dtype = flat_bytes(lists.field(0)), np.dtype(lists.type[0].name)
+    return pa.array(data.view(dtype)), offsets // dtype.itemsize
+
+
 def flat(lists: pa.Array | pa.ChunkedArray) -> pa.Array:
-    """The values of a column of lists, end to end. A null list has none."""
-    return (lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists).flatten()
+    return from_lists(lists)[0]
 
 
 def one_row(values: np.ndarray | pa.Array) -> pa.Array:
     """Values as a column that holds one list."""
-    return pa.ListArray.from_arrays([0, len(values)], values)
+    return as_lists(values, [0, len(values)])
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ through but never loses a frequent one. A last scan spells out the phrases that
 import math
 from collections import deque
 from collections.abc import Iterator, Sequence
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedloom.llm.arrays import bounds, flat
+from feedloom.llm.arrays import bounds, flat, numbers
 from feedloom.llm.sharded_table import (
+    AskedKeys,
     Columns,
     Lookup,
     ShardedTable,
@@ -49,8 +50,9 @@ _LENGTH_MASK = MOST_WORDS = 15
 # The scan from which a key is known to be frequent, for one that is not.
 _NEVER = np.iinfo(np.int16).max
 
-_TALLY = "shard int, keys array<int>, counts array<int>"
-_FREQUENT = "shard int, frequent array<int>, since array<smallint>, n_bytes bigint"
+_SHORTS, _INTS = numbers("int16"), numbers("int32")
+_TALLY = f"shard int, keys {_INTS}, counts {_INTS}"
+_FREQUENT = f"shard int, frequent {_INTS}, since {_SHORTS}, n_bytes bigint"
 _PHRASES = "group string, phrase string, n_words int, count bigint"
 
 
@@ -66,7 +68,7 @@ def frequent_phrases(docs: DataFrame, group: Column, min_count: int, max_words:
         raise ValueError(f"Phrases need a count from 1, between 1 and {MOST_WORDS} words, and a few parts to scan.")
     parts = save_blocks(tagged_texts(docs, group), n_parts, BREAKS)
     corpus = reduce(DataFrame.union, parts)
-    n_tokens = corpus.select(F.explode("lengths").alias("n")).select(F.zeroifnull(F.sum("n"))).first()[0]
+    n_tokens = corpus.select(F.zeroifnull(F.sum("n_tokens"))).first()[0]
     n_shards = math.ceil(n_tokens / SHARD_TOKENS) or 1
     with shuffles_freed(docs.sparkSession):
         frequent = _count_in_cycles(parts, n_shards, min_count, max_words)
@@ -78,7 +80,7 @@ def frequent_phrases(docs: DataFrame, group: Column, min_count: int, max_words:
 
 def _count_in_cycles(parts: Sequence[DataFrame], n_shards: int, min_count: int, max_words: int) -> ShardedTable:
     """The keys that reach ``min_count``, each with the scan ``since`` which that is known."""
-    lookup = Lookup("keys array<int>", "keys array<smallint>", _frequent_since)
+    lookup = Lookup(f"keys {_INTS}", f"keys {_SHORTS}", _frequent_since)
     frequent = ShardedTable(parts[0].sparkSession.read.schema(_FREQUENT).parquet(), n_shards, 0, lookup)
     # A counter is the sum of its key's tallies in the last cycle, in which no part occurs twice.
     cycle: deque[DataFrame] = deque()
@@ -152,23 +154,20 @@ class _Phrases:
         for length in range(2, max(asked, default=0) + 2):
             self._hashes[length] = extend(self._hashes[length - 1][:-1], words[length - 1 :])
             self._unbroken[length] = self._unbroken[length - 1][:-1] & self._unbroken[length - 1][1:]
+        self._keys = AskedKeys(np.concatenate([np.empty(0, np.uint64), *map(self.keys, asked)]))
 
     def keys(self, length: int, chosen: np.ndarray | None = None) -> np.ndarray:
         """The keys of all phrases of a length, or of the ``chosen`` ones."""
         keys = as_keys(self._hashes[length][self._unbroken[length] if chosen is None else chosen], self._n_shards)
         return keys & ~np.uint64(_LENGTH_MASK) | np.uint64(length)
 
-    @cached_property
-    def _distinct(self) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(np.concatenate([np.empty(0, np.uint64), *map(self.keys, self.asked)]), return_inverse=True)
-
     def questions(self) -> pa.RecordBatch:
-        return by_shard(keys=split_keys(self._distinct[0]))
+        return by_shard(keys=self._keys.questions())
 
     def since(self, answers: Columns) -> dict[int, np.ndarray]:
         """For each asked length and each token, the scan since which the phrase there is known to be frequent."""
         sizes = [np.count_nonzero(self._unbroken[length]) for length in self.asked]
-        answered = np.split(answers["keys"].to_numpy()[self._distinct[1]], bounds(sizes)[1:-1])
+        answered = np.split(self._keys.answered(answers["keys"]), bounds(sizes)[1:-1])
         since = {length: np.full(len(self._unbroken[length]), _NEVER, np.int16) for length in self.asked}
         for length, scans in zip(self.asked, answered):
             since[length][self._unbroken[length]] = scans
@@ -187,7 +186,7 @@ class _Counting(_Phrases):
             counted.append(self.keys(length + 1, (activated >= self._oldest) & (activated != _NEVER)))
         keys, counts = np.unique(np.concatenate(counted), return_counts=True)
         shards, fingerprints = split_keys(keys)
-        return by_shard(keys=(shards, fingerprints), counts=(shards, counts))
+        return by_shard(keys=(shards, fingerprints), counts=(shards, counts.astype(np.int32)))
 
 
 class _Spelling(_Phrases):

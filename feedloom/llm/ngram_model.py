@@ -12,7 +12,7 @@ There s(h) is the number of different words seen after h. It is not stored, but
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from feedloom.llm import log_frequency_filter
-from feedloom.llm.arrays import flat
+from feedloom.llm.arrays import flat, numbers
 from feedloom.llm.sharded_table import (
+    AskedKeys,
     Columns,
     Lookup,
     ShardedTable,
@@ -31,6 +32,7 @@ from feedloom.llm.sharded_table import (
     as_keys,
     by_shard,
     extend,
+    in_shards,
     shard_row,
     split_keys,
 )
@@ -42,8 +44,9 @@ SHARD_TEXT_BYTES = 8 << 20
 # A model that is too large to broadcast scores the texts in this many parts, so that only one is in shuffle at a time.
 PARTS = 4
 
-_TALLY = "shard int, words array<string>, word_counts array<int>, ngrams array<int>, ngram_counts array<int>"
-_SHARD = "shard int, words array<string>, word_counts array<bigint>, filter array<bigint>, n_bytes bigint"
+_BYTES, _INTS, _LONGS = map(numbers, ["int8", "int32", "int64"])
+_TALLY = f"shard int, words array<string>, word_counts {_INTS}, ngrams {_INTS}, ngram_counts {_INTS}"
+_SHARD = f"shard int, words array<string>, word_counts array<bigint>, filter {_LONGS}, n_bytes bigint"
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -94,11 +97,11 @@ def fit_ngram_model(docs: DataFrame, design: Design = Design()) -> NgramModel:
     sizes = {"n_bytes": "n_bytes", "n_words": "size(words)", "n_tokens": "aggregate(word_counts, 0L, (a, b) -> a + b)"}
     with shuffles_freed(docs.sparkSession):
         shards, total = materialize_measured(
-            tallies.groupBy("shard").applyInArrow(build, _SHARD),
+            in_shards(tallies).applyInArrow(build, _SHARD),
             "ngram-model",
             **{name: F.zeroifnull(F.sum(F.expr(size))) for name, size in sizes.items()},
         )
-    lookup = Lookup("words array<string>, ngrams array<int>", "words array<bigint>, ngrams array<tinyint>", _answer)
+    lookup = Lookup(f"words array<string>, ngrams {_INTS}", f"words {_LONGS}, ngrams {_BYTES}", _answer)
     table = ShardedTable(shards, n_shards, total["n_bytes"], lookup)
     return NgramModel(table, total["n_tokens"], total["n_words"], design)
 
@@ -151,23 +154,19 @@ class _Ngrams:
         shards, fingerprints = split_keys(keys)
         return by_shard(
             words=(self.word_shards, self.words),
-            word_counts=(self.word_shards, np.bincount(self.block.tokens)[self.word_order]),
+            word_counts=(self.word_shards, np.bincount(self.block.tokens)[self.word_order].astype(np.int32)),
             ngrams=(shards, fingerprints),
-            ngram_counts=(shards, counts),
+            ngram_counts=(shards, counts.astype(np.int32)),
         )
 
 
 class _Scoring(_Ngrams):
     def __init__(self, block: Block, design: Design, n_shards: int, outcomes: int):
         super().__init__(block, design, n_shards)
-        self._outcomes = outcomes
-
-    @cached_property
-    def _distinct(self) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(self.keys.ravel(), return_inverse=True)
+        self._outcomes, self._asked = outcomes, AskedKeys(self.keys.ravel())
 
     def questions(self) -> pa.RecordBatch:
-        return by_shard(words=(self.word_shards, self.words), ngrams=split_keys(self._distinct[0]))
+        return by_shard(words=(self.word_shards, self.words), ngrams=self._asked.questions())
 
     def conclude(self, answers: Columns) -> pa.RecordBatch:
         block, design = self.block, self.design
@@ -176,7 +175,7 @@ class _Scoring(_Ngrams):
         counts = token_counts = word_counts[block.tokens]
         probabilities = base = (token_counts + 1) / self._outcomes
         n_texts = token_counts[-1]  # The count of the end token.
-        for levels in answers["ngrams"].to_numpy()[self._distinct[1]].reshape(self.keys.shape):
+        for levels in self._asked.answered(answers["ngrams"]).reshape(self.keys.shape):
             context = self.contexts(counts, at_start=n_texts)
             # No n-gram is more frequent than its parts, which corrects many false positives and roundings.
             counts = np.minimum(log_frequency_filter.expected_counts(levels, design.ratio), np.minimum(counts, context))
@@ -198,8 +197,8 @@ def _build_shard(shard: pa.Scalar, tallies: Iterator[pa.RecordBatch], design: De
     return shard_row(shard, words=words, word_counts=word_counts, filter=bits)
 
 
-def _answer(shard: Columns, asked: Columns) -> dict[str, np.ndarray | pa.Array]:
+def _answer(shard: Columns, asked: Columns) -> dict[str, np.ndarray]:
     """The count of each word, and the level of each n-gram."""
     counts = shard["word_counts"].take(pc.index_in(asked["words"], shard["words"])).fill_null(0)
     levels = log_frequency_filter.read(shard["filter"].to_numpy(), asked["ngrams"].to_numpy())
-    return {"words": counts, "ngrams": levels}
+    return {"words": counts.to_numpy(), "ngrams": levels}

@@ -14,14 +14,14 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedloom.llm.arrays import bounds, flat, one_row, scramble
+from feedloom.llm.arrays import as_lists, flat, from_lists, one_row, scramble
 from feedloom.llm.word_blocks import Block, blocks_in, map_blocks
+from feedloom.session import shuffle_partitions
 
 BROADCAST_BYTES = 64 << 20
 FINGERPRINT_BITS = 32
@@ -50,16 +50,38 @@ def split_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (keys >> FINGERPRINT_BITS).astype(np.int32), keys.astype(np.int32)
 
 
+class AskedKeys:
+    """Keys with repeats, of which each distinct one is asked about once."""
+
+    def __init__(self, keys: np.ndarray):
+        self._keys, self._sorted = keys, np.sort(keys)
+        self._firsts = np.flatnonzero(np.append(True, self._sorted[1:] != self._sorted[:-1])[: len(keys)])
+
+    def questions(self) -> tuple[np.ndarray, np.ndarray]:
+        return split_keys(self._sorted[self._firsts])
+
+    def answered(self, answers: pa.Array) -> np.ndarray:
+        """The answer for each of the keys."""
+        found = np.empty(len(self._keys), answers.type.to_pandas_dtype())
+        found[np.argsort(self._keys)] = np.repeat(answers.to_numpy(), np.diff(self._firsts, append=len(found)))
+        return found
+
+
 def by_shard(**columns: tuple[np.ndarray, np.ndarray | pa.Array]) -> pa.RecordBatch:
     """One row per ``shard`` with lists of its values, from columns of (ascending shards, values)."""
     present = np.unique(np.concatenate([shards[np.diff(shards, prepend=-1) > 0] for shards, _ in columns.values()]))
     lists = {
-        name: pa.ListArray.from_arrays(np.append(np.searchsorted(shards, present), len(shards)), values)
+        name: as_lists(values, np.append(np.searchsorted(shards, present), len(shards)))
         for name, (shards, values) in columns.items()
     }
     return pa.record_batch({"shard": present, **lists})
 
 
+def in_shards(rows: DataFrame) -> GroupedData:
+    """Rows grouped by ``shard``. Shards are all of a size, so they are dealt to the tasks in turn, not by a hash."""
+    return rows.repartitionById(shuffle_partitions(rows), "shard").groupBy("shard")
+
+
 def shard_row(shard: pa.Scalar, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     """A row of a sharded table, with the ``n_bytes`` that it takes in memory."""
     row = pa.record_batch({"shard": pa.array([shard]), **{name: one_row(values) for name, values in columns.items()}})
@@ -163,12 +185,12 @@ class ShardedTable:
 
 def _lists(rows: pa.Table | pa.RecordBatch) -> Columns:
     """The list columns of some rows, each with its lists end to end."""
-    return {field.name: flat(rows[field.name]) for field in rows.schema if pa.types.is_list(field.type)}
+    return {field.name: flat(rows[field.name]) for field in rows.schema if pa.types.is_nested(field.type)}
 
 
 def _reply(answer: Callable, shard: pa.Table, questions: pa.Table | pa.RecordBatch, schema: pa.Schema) -> pa.Table:
     """The rows of ``questions``, with the shard's answer in the place of each."""
     columns = {name: questions[name] for name in questions.column_names}
     for name, values in answer(_lists(shard), _lists(questions)).items():
-        columns[name] = pa.ListArray.from_arrays(bounds(pc.list_value_length(questions[name]).to_numpy()), values)
+        columns[name] = as_lists(values, from_lists(questions[name])[1])
     return pa.table(columns).select(schema.names).cast(schema)

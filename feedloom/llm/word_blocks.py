@@ -6,7 +6,7 @@ stands for each character that breaks a text into pieces.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from itertools import repeat
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 from xxhash import xxh64_intdigest
 
-from feedloom.llm.arrays import bounds, flat_bytes, one_row, plain_text, spans
+from feedloom.llm.arrays import bounds, flat, flat_bytes, numbers, one_row, plain_text, spans
 from feedloom.llm.simhash import HASH_SEED
 from feedloom.sources.scratch import materialize_split
 
@@ -27,6 +27,7 @@ BLOCK_BYTES = 4 << 20
 _WHITE_SPACE = b" \t\n\v\f\r"
 _END = b"\xff"  # No UTF-8 text has this byte.
 _LETTER, _SPACE, _BREAK = range(3)
+_SAVED = f"part int, n_tokens bigint, lengths {numbers('int64')}, vocabulary array<string>, tokens {numbers('int32')}"
 
 
 def text_hashes(texts: pa.Array) -> np.ndarray:
@@ -81,8 +82,8 @@ def blocks_in(batch: pa.RecordBatch | pa.Table, breaks: bytes = b"") -> Iterator
         for first, end in spans(flat_bytes(batch["text"])[1], BLOCK_BYTES):
             yield Block.split(batch["tag"][first:end], batch["text"][first:end], breaks)
     else:
-        for row in zip(*(batch[name] for name in ["tags", "lengths", "vocabulary", "tokens"])):
-            tags, lengths, vocabulary, tokens = (cell.values for cell in row)
+        for row in range(len(batch)):
+            tags, lengths, vocabulary, tokens = (flat(batch[field.name][row : row + 1]) for field in fields(Block))
             yield Block(tags, lengths.to_numpy(), vocabulary, tokens.to_numpy())
 
 
@@ -97,9 +98,8 @@ def map_blocks(rows: DataFrame, function: Callable[[Block], pa.RecordBatch], ret
 
 
 def save_blocks(texts: DataFrame, n_parts: int, breaks: bytes = b"") -> list[DataFrame]:
-    """Deal ``tagged_texts`` into so many parts that are alike, and save each as blocks with a ``block`` id."""
-    layout = StructType.fromDDL("part int, lengths array<bigint>, vocabulary array<string>, tokens array<int>")
-    layout.add("tags", ArrayType(texts.schema["tag"].dataType))
+    """Deal ``tagged_texts`` into parts that are alike, saved as blocks with a ``block`` id and ``n_tokens``."""
+    layout = StructType.fromDDL(_SAVED).add("tags", ArrayType(texts.schema["tag"].dataType))
     schema = to_arrow_schema(layout)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +107,8 @@ def save_blocks(texts: DataFrame, n_parts: int, breaks: bytes = b"") -> list[Dat
             for part in range(min(n_parts, len(batch))):
                 for block in blocks_in(batch.take(np.arange(part, len(batch), n_parts)), breaks):
                     columns = {name: one_row(values) for name, values in vars(block).items()}
-                    yield pa.record_batch({"part": [part], **columns}).select(schema.names).cast(schema)
+                    columns |= {"part": [part], "n_tokens": [len(block.tokens)]}
+                    yield pa.record_batch(columns).select(schema.names).cast(schema)
 
     blocks = texts.mapInArrow(deal, layout).withColumn("block", F.monotonically_increasing_id())
     return list(materialize_split(blocks, "blocks", "part", list(map(str, range(n_parts)))).values())

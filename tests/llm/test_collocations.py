@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.llm import frequent_phrases, sharded_table
+from feedloom.llm.arrays import flat
 from feedloom.llm.collocations import Mining, mine_collocations, rank_collocations
 from feedloom.llm.queries import collocations
 from tests.compare import assert_rows, assert_same_table
@@ -89,8 +90,8 @@ def test_lengths_are_interleaved_and_each_phrase_is_counted_for_one_cycle(spark)
 
     def record(*arguments, **options):
         tallies = tally(*arguments, **options)
-        counted = tallies.selectExpr("inline(arrays_zip(keys, counts))").groupBy(F.expr("keys & 15")).sum("counts")
-        scans.append(dict(counted.collect()))
+        keys, counts = (flat(column).to_numpy() for column in tallies.select("keys", "counts").toArrow().columns)
+        scans.append(Counter(np.repeat(keys & 15, counts).tolist()))
         return tallies
 
     with mock.patch.object(frequent_phrases, "_tally", record):
