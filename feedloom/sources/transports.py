@@ -25,21 +25,39 @@ class Transport(Protocol):
 
 @dataclass(frozen=True)
 class Web:
-    """Download in tasks, each distinct address once, into the shared scratch folder."""
+    """Download in tasks, each distinct address once, into the shared scratch folder.
+
+    A host's addresses are dealt into a few *lanes*. A lane lies in one task, which asks for one address at a time, so
+    the load on a host does not grow with the cluster, while different hosts are still asked side by side.
+    """
 
     timeout: float = 15.0
     #: Addresses come from a public catalogue, so by default they may not name local files.
     schemes: tuple[str, ...] = ("http", "https", "ftp")
     #: The most downloads under way at once; by default as many as the cluster runs tasks.
     connections: int | None = None
+    #: The most downloads under way at once from one host.
+    per_host: int = 4
+    #: How often an address is asked again while its host answers that it is overloaded.
+    retries: int = 2
+
+    def __post_init__(self):
+        if self.per_host < 1 or self.retries < 0:
+            raise ValueError("A host needs at least one connection, and retries start at 0.")
+
+    def lanes(self, requests: DataFrame) -> DataFrame:
+        """Each distinct ``url``, in the partition that downloads it."""
+        host = F.lower(F.regexp_extract("url", r"^[^:/?#]*://(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)", 1))
+        lane = F.pmod(F.xxhash64("url"), F.lit(self.per_host))
+        urls = requests.select("url").dropna().withColumns({"host": host, "lane": lane})
+        dealt = urls.repartition(self.connections, "host", "lane") if self.connections else spread(urls, "host", "lane")
+        return dealt.distinct().select("url")
 
     def ask(self, requests: DataFrame) -> DataFrame:
-        spark = requests.sparkSession
-        urls = requests.select("url").dropna().distinct()
-        urls = urls.repartition(self.connections) if self.connections else spread(urls, "url")
-        options = {"spool": scratch_path(spark, "spool"), "schemes": self.schemes, "timeout": self.timeout}
-        answers = materialize(flat_map_rows(urls, transfer.download, "answer string", **options), "answers")
-        return requests.join(answers, "url", "left")
+        spool = scratch_path(requests.sparkSession, "spool")
+        options = {"spool": spool, "schemes": self.schemes, "timeout": self.timeout, "retries": self.retries}
+        answers = flat_map_rows(self.lanes(requests), transfer.download, "answer string", **options)
+        return requests.join(materialize(answers, "answers"), "url", "left")
 
     def payloads(self, answered: DataFrame) -> DataFrame:
         return answered.withColumnRenamed("answer", "path")

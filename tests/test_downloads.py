@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql.functions import spark_partition_id
 
 from feedloom.operators.catalog import flat_catalog
 from feedloom.plans import outputs
@@ -12,7 +13,7 @@ from feedloom.plans.coverage import download_aggregates, export_catalogs
 from feedloom.plans.download import download_feeds, land_received
 from feedloom.sources.landing import discover_archives
 from feedloom.sources.transports import Web
-from tests.compare import assert_rows
+from tests.compare import assert_rows, tuples
 from tests.samples import MONDAY, archive_row, document, document_row, frame, stored
 
 LOCAL_WEB = Web(schemes=("file",))
@@ -59,6 +60,17 @@ def test_the_catalogue_cannot_name_local_files_by_default(spark, publish):
     assert_rows(Web().ask(requests).select("answer"), [(None,)])
 
 
+def test_a_host_is_asked_by_few_tasks_however_many_there_are(spark):
+    portal = ["https://portal.example/{}", "http://PORTAL.example:8080?id={}", "https://me@portal.example/a b/{}"]
+    urls = [(url.format(number),) for url in [*portal, "https://town{}.example/gtfs.zip"] for number in range(100)]
+    requests = frame(spark, "url string", [*urls, *urls, (None,)])
+    for web in [Web(connections=32), Web(per_host=1)]:
+        dealt = tuples(web.lanes(requests).select("url", spark_partition_id()))
+        assert sorted((url,) for url, _ in dealt) == sorted(urls)
+        assert len({task for url, task in dealt if "town" not in url}) <= web.per_host
+        assert len({task for url, task in dealt if "town" in url}) > 4
+
+
 def test_feed_names_cannot_leave_their_folder(spark, folder):
     names = ["..", ".", "", "../x", "a%2Fb", "_é :?#", "007", "%"]
     archives = [archive_row(number, name, b"") for number, name in enumerate(names)]
