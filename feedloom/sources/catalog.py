@@ -2,11 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.basic import evaluate_once
+from feedloom.operators.ranking import with_row_number
 from feedloom.session import spread
+from feedloom.sources import json_arrays
+from feedloom.sources.scratch import materialize
+from feedloom.sources.tasks import PAYLOAD_COLUMNS, flat_map_rows
 
 # ``is_available`` is a variant because a missing flag and a null one mean different things.
 DOCUMENT_SCHEMA = """struct<
@@ -33,15 +37,17 @@ def read_catalog_pages(spark: SparkSession, path: str, run_date: date) -> DataFr
 
     ``doc_no`` follows the pages in the natural order of their names (page-9 before page-10), then the place
     in the page: the catalogue's order decides which aggregate a feed belongs to.
+
+    A page may have any size: it is cut up as it streams by, and its documents are parsed by many tasks. A page that
+    is no array, or that breaks off, gives no documents.
     """
-    pages = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("page"), "value")
-    # Only file names are sorted here, never documents.
-    in_order = Window.orderBy(F.length("page"), "page")
-    numbers = pages.select("page").withColumn("page_no", F.row_number().over(in_order).cast("long"))
-    documents = pages.select("page", F.posexplode(F.from_json("value", "array<string>")).alias("place", "body"))
-    # A page is cut up by one task, but its documents are parsed by many.
-    return spread(documents, "page", "place").join(numbers, "page").select(
-        (F.shiftleft("page_no", 32) + F.col("place")).alias("doc_no"),
+    files = spark.read.format("binaryFile").load(path).selectExpr("path", "length(path) AS length")
+    pages = spread(with_row_number(files, [], ["length", "path"], "page_no").drop("length"), "page_no")
+    cut = flat_map_rows(pages, json_arrays.split_page, "place bigint, body string", PAYLOAD_COLUMNS)
+    documents = materialize(cut, "documents")
+    whole = documents.join(documents.where("body IS NULL").select("page_no"), "page_no", "left_anti")
+    return whole.select(
+        (F.shiftleft(F.col("page_no").cast("long"), 32) + F.col("place")).alias("doc_no"),
         F.lit(run_date).alias("date_extraction"),
         "body",
     )
