@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.basic import evaluate_once
 from feedloom.schemas import EXTRA, FEED, FEED_TABLES, LINE
+from feedloom.session import spread
 from feedloom.sources import unzip
 from feedloom.sources.tasks import PAYLOAD_COLUMNS, flat_map_rows
 
@@ -17,6 +18,30 @@ _SCAN_COLUMNS = """
     headers map<string, array<string>>, readings array<string>,
     table_name string, reading string, column_names array<string>, first_line bigint, records array<string>"""
 BLOCK_COLUMNS = ["table_name", "reading", "column_names", "first_line", "records"]
+_FOUND_COLUMNS = ["error", "members", "headers", "readings"]
+
+
+def split_archives(archives: DataFrame, wanted: Collection[str] | None = tuple(FEED_TABLES)) -> DataFrame:
+    """One row per ``split`` of each archive at a ``path``, spread over the cluster, for ``scan_archives``.
+
+    A large member is a split of its own, so it is inflated side by side with the others of its archive. Only paths
+    are shuffled: a task reads the directory and its own members from the file.
+    """
+    options = {"wanted": wanted, "split_bytes": unzip.SPLIT_BYTES}
+    splits = flat_map_rows(spread(archives, "path"), unzip.plan_splits, "split array<string>", **options)
+    return spread(splits, "path", "split")
+
+
+def merge_splits(inventory: DataFrame) -> DataFrame:
+    """One inventory row per archive, from those of its splits. An error in any split is the whole archive's."""
+    archive = [name for name in inventory.columns if name not in (*_FOUND_COLUMNS, "split")]
+    intact = F.isnull(F.min("error"))
+    return inventory.groupBy(archive).agg(
+        F.min("error").alias("error"),
+        F.when(intact, F.sort_array(F.flatten(F.collect_list("members")))).alias("members"),
+        F.when(intact, F.map_from_entries(F.flatten(F.collect_list(F.map_entries("headers"))))).alias("headers"),
+        F.flatten(F.collect_list("readings")).alias("readings"),
+    )
 
 
 def scan_archives(
@@ -41,7 +66,7 @@ def scan_archives(
 def parse_records(blocks: DataFrame, columns: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
     """One row per record of blocks that have their file's ``column_names``.
 
-    The result has the record's number, ``columns``, and a map of the file's other non-null values. A bare
+    The result has the record's number, ``columns``, and a map of the file's other columns, in its order. A bare
     empty field or a missing one is null, a quoted empty field is the empty string, surplus fields are cut,
     and no double quote is left in a value. ``also`` names further columns of the blocks to keep.
     """
@@ -58,11 +83,11 @@ def parse_records(blocks: DataFrame, columns: Sequence[str], also: Sequence[str]
         "*",
         f"cast(array({', '.join(map(place, known))}) AS array<int>) AS places",
         f"array_except(column_names, array({', '.join(known)})) AS others",
-    )
+    ).selectExpr("*", f"transform(others, name -> {place('name')}) AS other_places")
     record = F.col("record")
     quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({unzip.FIELD}),"))
     fields = F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ","))
-    others = f"map_from_arrays(others, transform(others, name -> {value(place('name'))}))"
+    others = f"map_from_arrays(others, transform(other_places, place -> {value('place')}))"
     return (
         located.select("*", F.posexplode("records").alias("offset", "record"))
         .withColumn("fields", evaluate_once(fields))
@@ -71,6 +96,6 @@ def parse_records(blocks: DataFrame, columns: Sequence[str], also: Sequence[str]
             *also,
             f"first_line + offset AS {LINE}",
             *(f"{value(f'places[{index}]')} AS `{name}`" for index, name in enumerate(columns)),
-            f"if(size(others) = 0, map(), map_filter({others}, (name, text) -> text IS NOT NULL)) AS {EXTRA}",
+            f"if(size(others) = 0, map(), {others}) AS {EXTRA}",
         )
     )

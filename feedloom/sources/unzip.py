@@ -1,7 +1,8 @@
 """Task-side helper that inflates an archive and cuts its CSV files into blocks of records.
 
-Inflating is the only sequential part of reading a feed. Fields are split, named and cleaned by Spark, from
-blocks that any task can take. Each member is streamed once, so memory does not grow with its size.
+Inflating one member is the only sequential part of reading a feed. The zip's directory says where each member lies,
+so different tasks can take different ones. Fields are split, named and cleaned by Spark, from blocks that any task
+can take. Each member is streamed once, so memory does not grow with its size.
 """
 
 import codecs
@@ -10,6 +11,7 @@ import re
 import unicodedata
 import uuid
 import zipfile
+from collections import Counter
 from collections.abc import Callable, Collection, Generator, Iterator
 from functools import partial
 from itertools import chain, islice
@@ -24,6 +26,8 @@ TABLE_ALIASES = {"calendars": "calendar"}
 
 REPEATED_COLUMN = "repeated column name"
 
+# Members share a split, and so a task, as long as they inflate to no more than this together.
+SPLIT_BYTES = 32 << 20
 RECORDS_PER_BLOCK = 500
 READ_BYTES = 1 << 22
 # Before more than this many characters of one record are held, a look ahead makes sure that it ever ends.
@@ -99,6 +103,42 @@ def read_records(open_file: Callable[[], BinaryIO], quoting: bool = True, digest
     yield records
 
 
+def _wanted_entries(archive: zipfile.ZipFile, wanted: Collection[str] | None) -> dict[str, zipfile.ZipInfo]:
+    """The first entry named ``<name>.txt``, at any depth, for each name that stands for a wanted table."""
+    entries = {}
+    for entry in archive.infolist():
+        name, _, extension = entry.filename.rpartition("/")[2].rpartition(".")
+        if (wanted is None or TABLE_ALIASES.get(name, name) in wanted) and extension == "txt":
+            entries.setdefault(name, entry)
+    if not entries:
+        raise zipfile.BadZipFile("no timetable file")
+    return entries
+
+
+def plan_splits(row: dict, wanted: Collection[str] | None, split_bytes: int) -> Iterator[dict]:
+    """Deal an archive's tables into splits for ``unpack``, by their sizes in its directory. Nothing is inflated.
+
+    A table stays with its aliases. An archive that does not open is one split, whose task then finds out why.
+    """
+    sizes = Counter()
+    with open_payload(row) as source:
+        try:
+            for name, entry in _wanted_entries(zipfile.ZipFile(source), wanted).items():
+                sizes[TABLE_ALIASES.get(name, name)] += entry.file_size
+        except (ReadFailure, MemoryError):
+            raise
+        except Exception:
+            yield {"split": None}
+    splits, room = [], -1
+    for table, size in sizes.most_common():
+        if size > room:
+            splits.append([])
+            room = split_bytes
+        splits[-1].append(table)
+        room -= size
+    yield from ({"split": split} for split in splits)
+
+
 class _Archive:
     """One pass over an archive. Its methods yield blocks of records as they go, and return what they found."""
 
@@ -108,14 +148,9 @@ class _Archive:
 
     def members(self, archive: zipfile.ZipFile, wanted: Collection[str] | None) -> Generator[dict, None, list[dict]]:
         members = {}
-        for entry in archive.infolist():
-            name, _, extension = entry.filename.rpartition("/")[2].rpartition(".")
-            table = TABLE_ALIASES.get(name, name)
-            if (wanted is None or table in wanted) and extension == "txt" and name not in members:
-                content = yield from self._member(partial(archive.open, entry), table)
-                members[name] = {"table_name": name, "member_path": entry.filename, **content}
-        if not members:
-            raise zipfile.BadZipFile("no timetable file")
+        for name, entry in _wanted_entries(archive, wanted).items():
+            content = yield from self._member(partial(archive.open, entry), TABLE_ALIASES.get(name, name))
+            members[name] = {"table_name": name, "member_path": entry.filename, **content}
         readable = {name for name, member in members.items() if "error" not in member}
         for alias in readable & TABLE_ALIASES.keys():
             table = TABLE_ALIASES[alias]
@@ -159,11 +194,12 @@ def unpack(
 
     A file may turn out to be damaged after some of its blocks have left. So each block names the ``reading`` that
     it comes from, and the inventory lists all ``readings`` and the one that counts for each readable member.
+    If the row has a ``split``, only the tables in it are looked at.
     """
     archive = _Archive(tables, retry_unquoted, digests)
     with open_payload(row) as source:
         try:
-            members = yield from archive.members(zipfile.ZipFile(source), wanted)
+            members = yield from archive.members(zipfile.ZipFile(source), row.get("split") or wanted)
         except (ReadFailure, MemoryError):
             raise
         except Exception as fault:  # Damaged bytes surface as almost any type, depending on the codec.

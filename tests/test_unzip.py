@@ -4,6 +4,7 @@ import io
 import tracemalloc
 import zipfile
 from unittest import mock
+from urllib.error import HTTPError
 
 import pytest
 from hypothesis import given, settings
@@ -95,6 +96,17 @@ def test_a_large_member_leaves_in_numbered_blocks():
     assert sum(len(block["records"]) for block in blocks) == 1201
 
 
+def test_splits_follow_the_sizes_in_the_directory_and_inflate_nothing():
+    sizes = {"agency": 10, "stop_times": 500, "calendars": 40, "stops": 70, "calendar": 40, "shapes": 900}
+    row = {"content": zipped({f"{name}.txt": "x" * size for name, size in sizes.items()})}
+    with mock.patch.object(zipfile.ZipFile, "open", side_effect=AssertionError):
+        splits = [found["split"] for found in unzip.plan_splits(row, FEED_TABLES, split_bytes=100)]
+    assert splits == [["stop_times"], ["calendar"], ["stops", "agency"]]
+    (calendars,) = unzip.unpack(row | {"split": ["calendar"]}, FEED_TABLES, [])
+    assert [member["member_path"] for member in calendars["members"]] == ["calendars.txt", "calendar.txt"]
+    assert list(unzip.plan_splits({"content": b"<html>"}, FEED_TABLES, 100)) == [{"split": None}]
+
+
 class BrokenStream(io.BytesIO):
     def read(self, size=None):
         raise OSError("connection reset")
@@ -116,3 +128,11 @@ def test_an_interrupted_download_fails_and_leaves_no_file(tmp_path, answer):
     with mock.patch("urllib.request.urlopen", return_value=answer(b"PK")):
         assert not list(transfer.download({"url": "https://example.org/a"}, f"file:{tmp_path}", ["https"], 1))
     assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("codes, pauses, n_files", [([429, 503], [7, 7], 1), ([429] * 3, [7, 7], 0), ([404], [], 0)])
+def test_an_overloaded_host_gets_the_pause_that_it_asks_for(tmp_path, codes, pauses, n_files):
+    answers = [*(HTTPError("", code, "", {"Retry-After": "7"}, None) for code in codes), io.BytesIO(b"PK")]
+    with mock.patch("urllib.request.urlopen", side_effect=answers), mock.patch("time.sleep") as sleep:
+        saved = list(transfer.download({"url": "https://example.org/a"}, f"file:{tmp_path}", ["https"], 1, retries=2))
+    assert ([call.args[0] for call in sleep.call_args_list], len(saved)) == (pauses, n_files)
