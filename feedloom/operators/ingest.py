@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.validation import ACCEPTED, schema_result
 from feedloom.schemas import FEED, FEED_COLUMNS, FEED_TABLES, LINE, ORDERED_TABLES, FeedTables
-from feedloom.sources.archives import BLOCK_COLUMNS, parse_records, scan_archives
-from feedloom.sources.scratch import materialize_split
+from feedloom.sources.archives import BLOCK_COLUMNS, merge_splits, parse_records, scan_archives, split_archives
+from feedloom.sources.scratch import materialize, materialize_split
 
 _INVENTORY = "inventory"
 
@@ -52,6 +52,12 @@ def ingest_status(inventory: DataFrame) -> DataFrame:
     return inventory.select(FEED, "result", *saved)
 
 
+def accepted_headers(inventory: DataFrame) -> DataFrame:
+    """The ``feed_headers`` of the accepted feeds."""
+    accepted = inventory.where(F.col("result") == ACCEPTED)
+    return accepted.select(FEED, F.explode("headers").alias("table_name", "column_names"))
+
+
 @dataclass(frozen=True)
 class Unpacked:
     """Opened archives: the ``inventory`` of all, and the accepted ones' ``tables`` as ``parse_records`` gives them.
@@ -67,12 +73,10 @@ class Unpacked:
         return Unpacked(choose(self.inventory), {name: choose(rows) for name, rows in self.tables.items()})
 
     def headers(self) -> DataFrame:
-        """The ``feed_headers`` of the accepted feeds."""
-        accepted = self.inventory.where(F.col("result") == ACCEPTED)
-        return accepted.select(FEED, F.explode("headers").alias("table_name", "column_names"))
+        return accepted_headers(self.inventory)
 
     def rejected(self) -> DataFrame:
-        """The status of the other feeds."""
+        """The status of the feeds that were not accepted."""
         return self.inventory.where(F.col("result") != ACCEPTED).select(FEED, "result")
 
     def feeds(self) -> FeedTables:
@@ -96,24 +100,26 @@ def unpack(
     archives: DataFrame,
     tables: Sequence[str] = tuple(FEED_TABLES),
     also: Sequence[str] = (),
-    partition_by: Sequence[str] = (),
     retry_unquoted: bool = False,
     result: Callable[[], Column] = schema_result,
 ) -> Unpacked:
     """Inflate each archive once, now, into a scratch table of blocks, and validate it by ``result``.
 
-    A zip cannot be split, but that table can: however large one feed is, its records are parsed by many tasks.
-    Rows keep the columns of their archive or block that are named in ``also`` or ``partition_by``; a filter on the
-    latter reads no other block.
+    The members of an archive at a ``path`` are shared out between tasks. A member cannot be split, but the table of
+    blocks can: however large one feed is, its records are parsed by many tasks.
+    Rows keep the columns of their archive or block that are named in ``also``.
     """
-    scanned = scan_archives(archives, tables, retry_unquoted=retry_unquoted).fillna({"table_name": _INVENTORY})
-    staged = materialize_split(scanned, "unpacked", "table_name", [_INVENTORY, *tables], partition_by)
-    inventory = staged.pop(_INVENTORY).drop(*BLOCK_COLUMNS).withColumn("result", result())
+    landed = "content" not in archives.columns
+    splits = split_archives(archives) if landed else archives
+    scanned = scan_archives(splits, tables, retry_unquoted=retry_unquoted).fillna({"table_name": _INVENTORY})
+    staged = materialize_split(scanned, "unpacked", "table_name", [_INVENTORY, *tables])
+    found = staged.pop(_INVENTORY).drop(*BLOCK_COLUMNS)
+    inventory = (materialize(merge_splits(found), _INVENTORY) if landed else found).withColumn("result", result())
     counting = F.expr(f"if(result = '{ACCEPTED}', filter(members, member -> member.error IS NULL).reading, array())")
     discarded = inventory.select(F.explode(F.array_except("readings", counting)).alias("reading"))
 
     def parsed(name: str) -> DataFrame:
         blocks = staged[name].join(discarded, "reading", "left_anti")
-        return parse_records(blocks, FEED_COLUMNS[name], [*also, *partition_by])
+        return parse_records(blocks, FEED_COLUMNS[name], also)
 
     return Unpacked(inventory, {name: parsed(name) for name in tables})

@@ -3,6 +3,7 @@
 The functions here read their input twice, once for the share of unknown modes. Give them a saved table.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -23,21 +24,26 @@ def normalize_lang(lang: Column | str) -> Column:
     return non_empty(F.regexp_replace(F.upper(lang), r"\AFR-FR\z", "FR"))
 
 
-def fold_rare_unknown(rows: DataFrame, share: float) -> DataFrame:
-    """Relabel the unknown mode as "other" if it is strictly under ``share`` of the rows.
+def fold_rare_unknown(rows: DataFrame, share: float, within: Sequence[str] = ()) -> DataFrame:
+    """Relabel the unknown mode as "other" if it is strictly under ``share`` of the rows, or of a group ``within`` them.
 
     Above that it stays visible, as a sign that the table of mode codes needs attention.
     """
     unknown = F.col("route_type") == UNKNOWN_MODE
-    is_rare = rows.select(F.try_divide(F.count_if(unknown), F.count("*")) < share).scalar()
+    is_rare = F.try_divide(F.count_if(unknown), F.count("*")) < share
+    if within:
+        groups = rows.groupBy(*within).agg(is_rare.alias("is_rare")).where("is_rare")
+        is_rare = F.array_contains(groups.select(F.collect_list(F.struct(*within))).scalar(), F.struct(*within))
+    else:
+        is_rare = rows.select(is_rare).scalar()
     return rows.withColumn("route_type", F.when(unknown & is_rare, OTHER_MODE).otherwise(F.col("route_type")))
 
 
-def candidates(station_routes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def candidates(station_routes: DataFrame, rules: Rules = DEFAULT_RULES, within: Sequence[str] = ()) -> DataFrame:
     """The rows that compete for the national table: those with a latitude, their labels harmonised."""
     placed = station_routes.where("latitude IS NOT NULL")
     harmonised = placed.withColumn("agency_lang", normalize_lang("agency_lang"))
-    return fold_rare_unknown(harmonised, rules.rare_unknown_share)
+    return fold_rare_unknown(harmonised, rules.rare_unknown_share, within)
 
 
 def copy_keys(rules: Rules = DEFAULT_RULES) -> dict[str, list[Column | str]]:
@@ -60,13 +66,13 @@ def best_copy(rows: DataFrame, keys: list[Column | str]) -> DataFrame:
     return first_per_key(rows, keys, [F.desc("freq_ppm_max"), *ROW_KEY])
 
 
-def deduplicate(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return reduce(best_copy, copy_keys(rules).values(), rows)
+def deduplicate(rows: DataFrame, rules: Rules = DEFAULT_RULES, within: Sequence[str] = ()) -> DataFrame:
+    return reduce(best_copy, ([*within, *keys] for keys in copy_keys(rules).values()), rows)
 
 
-def national_stops(station_routes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One national row per station and line."""
-    return deduplicate(candidates(station_routes, rules), rules)
+def national_stops(station_routes: DataFrame, rules: Rules = DEFAULT_RULES, within: Sequence[str] = ()) -> DataFrame:
+    """One national row per station and line. Columns with few values, such as a date, can part tables ``within``."""
+    return deduplicate(candidates(station_routes, rules, within), rules, within)
 
 
 def dedup_audit(station_routes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

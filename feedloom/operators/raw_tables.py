@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from feedloom.functions.ids import with_feed_prefix
 from feedloom.functions.text import non_empty
@@ -14,6 +15,8 @@ from feedloom.sources.scratch import materialize
 
 ID_COLUMNS = ("stop_id", "route_id", "trip_id", "service_id", "agency_id")
 LINEAGE = [FEED, "date_extraction"]
+# The places of a table's national columns in its groups of equal headers are broadcast if they are at most so many.
+BROADCAST_CELLS = 1 << 22
 
 
 def prefix_ids(table: DataFrame, id_columns: Sequence[str] = ID_COLUMNS) -> DataFrame:
@@ -24,6 +27,12 @@ def prefix_ids(table: DataFrame, id_columns: Sequence[str] = ID_COLUMNS) -> Data
     return table.withColumns(prefixed)
 
 
+def unprefix_ids(table: DataFrame) -> DataFrame:
+    """Undo ``prefix_ids``."""
+    ids = [name for name in (*ID_COLUMNS, "parent_station") if name in table.columns]
+    return table.withColumns({name: F.expr(f"substring({name}, length({FEED}) + 2)") for name in ids})
+
+
 def raw_table(table: DataFrame, run_date: date) -> DataFrame:
     """A feed table as it is saved: ids prefixed, and stamped with the date of the run."""
     return prefix_ids(table).withColumn("date_extraction", F.lit(run_date.isoformat()))
@@ -39,19 +48,54 @@ def column_usage(feed_headers: DataFrame) -> DataFrame:
     )
 
 
-def widen(raw: DataFrame, table: str, columns: Collection[str]) -> DataFrame:
-    """A raw table with exactly ``columns``, standard ones first."""
+def national_schema(table: str, columns: Collection[str]) -> StructType:
+    """The layout of a consolidated table with these columns: standard ones first, then the others, then lineage."""
     standard = [name for name in FEED_COLUMNS[table] if name in columns]
-    promoted = sorted(set(columns) - set(standard))
-    others = [F.try_element_at(EXTRA, F.lit(name)).alias(name) for name in promoted]
-    return raw.select(*standard, *others, *LINEAGE, LINE)
+    others = sorted(set(columns) - {*standard, *LINEAGE, LINE})
+    return StructType([StructField(name, StringType()) for name in [*standard, *others, *LINEAGE]]).add(LINE, "long")
+
+
+class NationalColumns:
+    """The ``names`` of the columns that some feed has, for each table that some feed has, and how rows get them."""
+
+    def __init__(self, feed_headers: DataFrame):
+        self._headers = feed_headers
+        self._n_groups: dict[tuple[str, str], int] = {}
+        self.names: dict[str, set[str]] = {}
+        # One row per column of the result, which is as much as its schema holds anyway.
+        used = feed_headers.select("table_name", "column_names", F.explode("column_names").alias("name"))
+        for table, name, n_groups in used.groupBy("table_name", "name").agg(F.count_distinct("column_names")).collect():
+            self.names.setdefault(table, set()).add(name)
+            self._n_groups[table, name] = n_groups
+
+    def widen(self, raw: DataFrame, table: str) -> DataFrame:
+        """A raw table in its ``national_schema``, with the map of non-standard values turned into columns.
+
+        Feeds with equal headers form a group. Where each national column lies among a group's own is worked out once
+        for the group, so a row only pays for finding its group, however many columns other feeds bring. If the groups
+        are too many to broadcast, rows search their map instead. Either way nothing is shuffled.
+        """
+        layout = national_schema(table, self.names.get(table, ())).names
+        others = [name for name in layout if name not in (*FEED_COLUMNS[table], *LINEAGE, LINE)]
+        n_cells = len(others) * sum(self._n_groups[table, name] for name in others)
+        if 0 < n_cells <= BROADCAST_CELLS:
+            own = F.array_except("column_names", F.lit(FEED_COLUMNS[table]))
+            groups = self._headers.where(F.col("table_name") == table).select(own.alias("_own")).distinct()
+            national = F.split(F.lit(",".join(others)), ",")
+            places = F.transform(national, lambda name: F.array_position("_own", name).cast("int") - 1)
+            groups = F.broadcast(groups.withColumn("_places", places))
+            raw = raw.join(groups, F.map_keys(EXTRA) == F.col("_own"), "left")
+            values = {name: f"get(map_values({EXTRA}), _places[{index}])" for index, name in enumerate(others)}
+        else:
+            values = {name: f"try_element_at({EXTRA}, '{name}')" for name in others}
+        return raw.selectExpr(*(f"{values.get(name, f'`{name}`')} AS `{name}`" for name in layout))
 
 
 def stops_with_extras(raw_stops: DataFrame) -> DataFrame:
     """Raw stops with six core columns, and all other values as a sorted list of "name=value"."""
     core = ["stop_id", "stop_name", "stop_lat", "stop_lon", "location_type", "parent_station"]
     standard = [F.concat(F.lit(f"{name}="), name) for name in FEED_COLUMNS["stops"] if name not in core]
-    others = F.transform(F.map_entries(EXTRA), lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
+    others = F.transform(F.map_entries(EXTRA), lambda entry: F.concat(entry["key"], F.lit("="), entry["value"]))
     extra = F.sort_array(F.array_compact(F.concat(F.array(*standard), others)))
     return raw_stops.select(FEED, F.col(LINE).alias("line_no"), "date_extraction", *core, extra.alias("extra"))
 

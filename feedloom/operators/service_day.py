@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from feedloom.operators import calls, routes, services, stops, timetable, validation
 from feedloom.operators.station_routes import station_routes
@@ -23,13 +23,13 @@ class FeedResults:
 
 @dataclass(frozen=True)
 class ServiceDay:
-    """The tables that derive from ``feeds`` on ``run_date``.
+    """The tables that derive from ``feeds`` on ``run_date``, which for ``results`` may depend on ``dataset_id``.
 
     The properties are plans and run nothing. The methods may run jobs, to save what several steps read.
     """
 
     feeds: FeedTables
-    run_date: date
+    run_date: date | Column
     rules: Rules = DEFAULT_RULES
 
     @cached_property

@@ -15,11 +15,14 @@ ADDED, REMOVED = "1", "2"
 DAYS_PER_MASK = 63
 
 
-def _claims(calendar: DataFrame, calendar_dates: DataFrame, day: date) -> DataFrame:
-    """What the two calendars say about each service that they mention for ``day``."""
-    key = F.lit(date_key(day))
+def _claims(calendar: DataFrame, calendar_dates: DataFrame, day: date | Column) -> DataFrame:
+    """What the two calendars say about each service that they mention for ``day``, which may differ by feed."""
+    if isinstance(day, date):
+        key, weekday = F.lit(date_key(day)), F.col(weekday_name(day))
+    else:
+        key, weekday = F.date_format(day, "yyyyMMdd"), F.elt(F.weekday(day) + 1, *WEEKDAYS)
     weekly = calendar.where(key.between(F.col("start_date"), F.col("end_date")))
-    weekly = weekly.where(f"{weekday_name(day)} = '1'").selectExpr(*SERVICE, "true AS scheduled")
+    weekly = weekly.where(weekday == "1").selectExpr(*SERVICE, "true AS scheduled")
     dated = calendar_dates.where(F.col("date") == key).select(*SERVICE, "exception_type")
     return (
         weekly.unionByName(dated, allowMissingColumns=True)
@@ -34,13 +37,13 @@ def _claims(calendar: DataFrame, calendar_dates: DataFrame, day: date) -> DataFr
     )
 
 
-def active_services(calendar: DataFrame, calendar_dates: DataFrame, day: date) -> DataFrame:
+def active_services(calendar: DataFrame, calendar_dates: DataFrame, day: date | Column) -> DataFrame:
     """The services that are ``scheduled`` or ``added`` on ``day`` and not removed. A removal beats both."""
     claims = _claims(calendar, calendar_dates, day)
     return claims.where("(scheduled OR added) AND NOT removed").select(*SERVICE, "scheduled", "added")
 
 
-def active_services_add_wins(calendar: DataFrame, calendar_dates: DataFrame, day: date) -> DataFrame:
+def active_services_add_wins(calendar: DataFrame, calendar_dates: DataFrame, day: date | Column) -> DataFrame:
     """The services of ``day`` under the legacy rule: an addition beats all, any other exception cancels.
 
     ``only_legacy`` marks those that ``active_services`` leaves out.

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.ids import short_id, with_feed_prefix
@@ -27,7 +27,11 @@ def collapse_variants(served: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 
 def station_routes(
-    frequency: DataFrame, lines: DataFrame, named_stops: DataFrame, run_date: date, rules: Rules = DEFAULT_RULES
+    frequency: DataFrame,
+    lines: DataFrame,
+    named_stops: DataFrame,
+    run_date: date | Column,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """One row per station and line name, from the ``peak_frequency`` of the given ``running_lines``.
 
@@ -38,7 +42,7 @@ def station_routes(
     national_forms = {
         "stop_id": with_feed_prefix("station_id"),
         "route_id": with_feed_prefix("route_id"),
-        "date_extraction": F.lit(run_date.isoformat()),
+        "date_extraction": F.lit(run_date).cast("string"),
     }
     short_ids = {
         "stop_id_red": short_id("stop_id", "stop_name_red"),

@@ -30,8 +30,9 @@ def fetch_catalog(folder: DataFolder, run_date: date, urls: Sequence[str], trans
 
 def save_catalog(folder: DataFolder, run_date: date, catalog_docs: DataFrame) -> DataFrame:
     """Save a date's flat catalogue, and beside it the identifiers that it repeats."""
-    catalog = folder.write(outputs.CATALOG, run_date, flat_catalog(catalog_docs, run_date))
-    folder.report(outputs.DUPLICATE_RESOURCES, run_date, duplicate_resources(catalog))
+    with folder.drafting() as drafts:
+        catalog = drafts.write(outputs.CATALOG, run_date, flat_catalog(catalog_docs, run_date))
+        drafts.report(outputs.DUPLICATE_RESOURCES, run_date, duplicate_resources(catalog))
     return catalog
 
 

@@ -14,7 +14,7 @@ from feedloom.plans import outputs
 from feedloom.rules import EXCLUDED_SIRENS
 from feedloom.schemas import CATALOG_ORDER
 from feedloom.session import together
-from feedloom.sources.csv_files import read_csv, read_registry
+from feedloom.sources.csv_files import read_registry
 from feedloom.sources.folder import DataFolder
 from feedloom.sources.landing import escape_name, land_files
 from feedloom.sources.scratch import materialize
@@ -41,7 +41,7 @@ def export_catalogs(folder: DataFolder, run_date: date, catalog_docs: DataFrame,
 
 
 def _exported_catalog(folder: DataFolder, run_date: date) -> DataFrame:
-    return read_csv(folder.spark, folder.path(outputs.NARROW_CATALOG_CSV, run_date), EXPORT_SCHEMA)
+    return folder.read_csv(outputs.NARROW_CATALOG_CSV, run_date, EXPORT_SCHEMA)
 
 
 def download_aggregates(folder: DataFolder, run_date: date, transport: Transport) -> DataFrame:
@@ -84,7 +84,7 @@ def run_coverage_audit(
     dataset = F.struct("dataset_id", "dataset_title").alias("dataset")
     regions = aggregate_regions(_exported_catalog(folder, run_date)).select(dataset, "region_code").distinct()
     listings = narrow_catalog(catalog_docs, run_date, "legal_owners").select(dataset, "dataset_title", "legal_owners")
-    registry = read_registry(folder.spark, folder.path(outputs.REGISTRY_CSV, run_date))
+    registry = read_registry(folder.spark, folder.current(run_date).paths(outputs.REGISTRY_CSV))
 
     missing = missing_authorities(listings.join(regions, "dataset"), registry, excluded_sirens)
     saved = folder.write_csv(outputs.MISSING_AUTHORITIES_CSV, run_date, missing.withColumnRenamed("region", "région"))

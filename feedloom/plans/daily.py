@@ -1,41 +1,40 @@
 """The main job: a date's catalogue and archives become the national table and its side tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedloom.functions.ids import feed_of_resource
 from feedloom.operators.aggregates import aggregate_matches
-from feedloom.operators.ingest import Unpacked, last_tries, unpack
+from feedloom.operators.ingest import Unpacked, unpack
 from feedloom.operators.national import national_stops
-from feedloom.operators.raw_tables import raw_table
 from feedloom.operators.service_day import FeedResults
 from feedloom.operators.station_routes import SCHEMA
 from feedloom.operators.summary import feed_counts, network_summary, run_summary
 from feedloom.operators.validation import with_expected_feeds
-from feedloom.plans import outputs
+from feedloom.plans import ingest, outputs
 from feedloom.plans.catalog import save_catalog
 from feedloom.plans.download import download_feeds, land_received
-from feedloom.plans.ingest import save_consolidated, save_raw_tables
-from feedloom.plans.progress import BATCHES, FinishedFeeds, finish_landed, process_archives
+from feedloom.plans.progress import BATCHES, FinishedFeeds, finish_landed
 from feedloom.rules import DEFAULT_RULES, Rules
-from feedloom.schemas import FEED, FeedTables
+from feedloom.schemas import FeedTables
 from feedloom.session import together
 from feedloom.sources.folder import DataFolder
 from feedloom.sources.scratch import scratch_scope
 from feedloom.sources.transports import Transport
+from feedloom.sources.versions import Draft, Expiry
 
 
 @dataclass(frozen=True)
 class DailyRun:
-    """What a run saved: the ``national`` table, and the work on each of its ``feeds``."""
+    """What a run saved: the ``national`` table, the work on each of its ``feeds``, and what has ``expired``."""
 
     national: DataFrame
     feeds: FinishedFeeds
+    expired: Expiry | None
 
 
 def save_national_table(
@@ -45,22 +44,24 @@ def save_national_table(
 
     A feed that the date's saved catalogue lists, but that has no status, is saved as ``not found``.
     """
-    status = results.status
-    if (catalog := folder.read_if_saved(outputs.CATALOG, run_date)) is not None:
-        status = with_expected_feeds(status, catalog.select(feed_of_resource()))
     with folder.drafting() as drafts:
-        if (refreshed := folder.read_if_saved(outputs.REFRESHED_ARCHIVES, run_date)) is not None:
-            # What earlier refreshes brought in is replaced here, so the next one has to start over.
-            drafts.save(outputs.REFRESHED_ARCHIVES, run_date, refreshed.limit(0))
-        station_routes, _ = together(
-            folder.spark,
-            partial(drafts.write, outputs.STATION_ROUTES, run_date, results.station_routes),
-            partial(drafts.save, outputs.FEED_STATUS, run_date, status),
-        )
-        drafts.save(outputs.NATIONAL_STOPS, run_date, national_stops(station_routes, rules))
+        drafts.save(outputs.STATION_ROUTES, run_date, results.station_routes)
+        _save_status_and_national(drafts.current(run_date), results.status, rules)
     return folder.read(outputs.NATIONAL_STOPS, run_date, SCHEMA)
 
 
+def _save_status_and_national(draft: Draft, status: DataFrame, rules: Rules) -> None:
+    if draft.has(outputs.CATALOG):
+        status = with_expected_feeds(status, draft.read(outputs.CATALOG).select(feed_of_resource()))
+    # What earlier refreshes brought in is replaced here, so the next one has to start over.
+    draft.tables.pop(outputs.REFRESHED_ARCHIVES, None)
+    together(
+        draft.log.spark,
+        lambda: draft.save(outputs.NATIONAL_STOPS, national_stops(draft.read(outputs.STATION_ROUTES), rules)),
+        partial(draft.save, outputs.FEED_STATUS, status),
+    )
+
+
 def save_network_summary(folder: DataFolder, run_date: date, feeds: FeedTables) -> DataFrame:
     return folder.write(outputs.NETWORK_SUMMARY, run_date, network_summary(feeds, run_date))
 
@@ -99,21 +100,22 @@ def gather_inputs(
 
 
 def _publish(folder: DataFolder, run_date: date, feeds: FinishedFeeds, rules: Rules) -> None:
-    """Save everything that derives from the archives. The date's old tables stay until all new ones are complete."""
-    unpacked = feeds.unpacked
-    raw = {name: raw_table(rows, run_date) for name, rows in unpacked.tables.items()}
+    """Switch to everything that derives from the archives, in one version. Only what spans feeds is written here."""
+    unpacked = feeds.unpacked()
+    with scratch_scope(folder.spark), folder.drafting() as drafts:
+        draft = drafts.current(run_date)
+        ingest.publish(draft, [outputs.STATION_ROUTES])
 
-    def save_results(drafts: DataFolder) -> None:
-        save_national_table(drafts, run_date, feeds.results, rules)
-        close_run(drafts, run_date)
+        def save_results() -> None:
+            _save_status_and_national(draft, feeds.results().status, rules)
+            close_run(drafts, run_date)
 
-    with scratch_scope(folder.spark), folder.drafting() as drafts:
         together(
             folder.spark,
-            partial(save_results, drafts),
+            save_results,
             lambda: save_network_summary(drafts, run_date, unpacked.feeds()),
-            lambda: save_consolidated(drafts, run_date, raw.get, unpacked.headers()),
-            partial(save_raw_tables, drafts, run_date, unpacked),
+            lambda: ingest.publish_consolidated(draft, unpacked.headers()),
+            partial(ingest.publish_raw_tables, draft),
         )
 
 
@@ -128,38 +130,18 @@ def run_daily(
     rules: Rules = DEFAULT_RULES,
     batches: int = BATCHES,
     open_archives: Callable[[DataFrame], Unpacked] = unpack,
+    keep_versions: int | None = None,
 ) -> DailyRun:
     """Run one date from end to end. A rerun replaces that date only, and skips the feeds that are finished.
 
     The feeds are whatever lies in the date's folder after ``gather_inputs``, so the run goes on without a
     catalogue and includes archives placed by hand. A faulty feed gets a status and stops nothing. The work on the
-    feeds is committed in ``batches``, so a run that is stopped loses one of them at most.
+    feeds is committed in ``batches``, so a run that is stopped loses one of them at most. The date's tables then
+    change together. With ``keep_versions``, all but so many of the date's versions expire at the end.
     """
     with scratch_scope(folder.spark):
         gather_inputs(folder, run_date, catalog_docs, transport, received, redownload)
     feeds = finish_landed(folder, run_date, rules, batches, open_archives)
     _publish(folder, run_date, feeds, rules)
-    return DailyRun(folder.read(outputs.NATIONAL_STOPS, run_date, SCHEMA), feeds)
-
-
-def backfill(
-    folder: DataFolder, archives: DataFrame, dates: Sequence[date] | None = None, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Rebuild the national and status tables of ``dates``, by default all those of a ``feed_archives`` table.
-
-    All archives are opened by one job, and each date uses its own only. Returns the national rows of every date
-    that the folder then holds.
-    """
-    if dates is None:
-        dates = [day for (day,) in archives.select("date_extraction").distinct().collect()]  # One row per run.
-    chosen = last_tries(archives.where(F.col("date_extraction").isin(*dates)))
-
-    def rebuild(unpacked: Unpacked, day: date) -> None:
-        own = unpacked.narrowed(lambda rows: rows.where(F.col("date_extraction") == day))
-        with scratch_scope(folder.spark):
-            save_national_table(folder, day, process_archives(own, day, rules), rules)
-
-    with scratch_scope(folder.spark):
-        opened = unpack(chosen.select(FEED, "date_extraction", "content"), partition_by=["date_extraction"])
-        together(folder.spark, *(partial(rebuild, opened, day) for day in sorted(set(dates))))
-    return folder.read_all(outputs.NATIONAL_STOPS, SCHEMA)
+    expired = None if keep_versions is None else folder.versions(run_date).expire(keep_versions)
+    return DailyRun(folder.read(outputs.NATIONAL_STOPS, run_date, SCHEMA), feeds, expired)

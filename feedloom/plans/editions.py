@@ -23,10 +23,11 @@ from feedloom.sources.scratch import materialize, materialize_counted, scratch_s
 # An archive is newer than another by its date, then by its arrival. Late arrivals of old dates stay old.
 AGE = ["date_extraction", "archive_id"]
 
+CHECKED_SCHEMA = """dataset_id string, date_extraction date, archive_id bigint, result string, error string,
+                    n_stops bigint, n_stop_times bigint"""
 _SCHEMAS = {
     **STORED_SCHEMAS,
-    "checked": """dataset_id string, date_extraction date, archive_id bigint, result string, error string,
-                  n_stops bigint, n_stop_times bigint""",
+    "checked": CHECKED_SCHEMA,
     "editions": "dataset_id string, archive_id bigint, action string",
     "status": """dataset_id string, n_archives bigint, n_rejected bigint, latest_archive_id bigint,
                  latest_result string, served_archive_id bigint, n_stops bigint, n_stop_times bigint""",
@@ -53,6 +54,17 @@ def newest_accepted(checked: DataFrame) -> DataFrame:
     return first_per_key(checked.where(F.col("result") == ACCEPTED), [FEED], [F.desc(name) for name in AGE])
 
 
+def new_editions(archives: DataFrame, known: DataFrame) -> tuple[Unpacked, DataFrame, DataFrame]:
+    """Open the archives that have no ``known`` check, and choose those that are their feed's newest valid one.
+
+    Returns the chosen ones' content, their feeds with the ``archive_id``, and the checks of all that were opened.
+    """
+    unpacked, checked = _open_unseen(archives, known)
+    newest = newest_accepted(known.unionByName(checked)).select(FEED, "archive_id")
+    updates = materialize(newest.join(checked, "archive_id", "left_semi"), "updates")
+    return _only(unpacked, updates), updates, checked
+
+
 def archive_status(checked: DataFrame) -> DataFrame:
     """Per feed: how many archives came and failed, the newest of all, and the newest accepted one."""
     archive = F.struct(*AGE, "result", "n_stops", "n_stop_times")
@@ -167,12 +179,10 @@ def refresh_national_stops(
     back. The saved tables are replaced together at the end, so a refresh that fails leaves them as they were.
     """
     known = folder.read_if_saved(outputs.REFRESHED_ARCHIVES, run_date)
-    known = folder.spark.read.schema(_SCHEMAS["checked"]).parquet() if known is None else known
+    known = folder.spark.read.schema(CHECKED_SCHEMA).parquet() if known is None else known
     with scratch_scope(folder.spark), folder.drafting() as drafts:
-        unpacked, checked = _open_unseen(archives, known)
-        newest = newest_accepted(known.unionByName(checked)).select(FEED, "archive_id")
-        updates = materialize(newest.join(checked, "archive_id", "left_semi"), "updates")
-        fresh = process_archives(_only(unpacked, updates), run_date, rules)
+        unpacked, updates, checked = new_editions(archives, known)
+        fresh = process_archives(unpacked, run_date, rules)
 
         def replace_feeds(table: str, rows: DataFrame) -> DataFrame:
             kept = folder.read(table, run_date, rows.schema).join(updates, FEED, "left_anti")

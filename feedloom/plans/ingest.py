@@ -1,84 +1,189 @@
-"""Jobs that save the feeds' own tables: raw, per feed, and consolidated, nationally."""
+"""Jobs that save the feeds' own tables: raw, per feed, and consolidated, nationally.
 
-from collections.abc import Callable
+An archive is parsed once, into the raw tables, and not again while its file is unchanged. Each batch of archives adds
+one part to every table. Until a job publishes them, the parts are only listed under the tables' ``in_progress`` names.
+"""
+
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.operators.ingest import Unpacked, ingest_status, read_errors, unpack
-from feedloom.operators.raw_tables import column_usage, raw_table, widen
+from feedloom.operators.ingest import Unpacked, accepted_headers, ingest_status, read_errors, unpack
+from feedloom.operators.raw_tables import NationalColumns, national_schema, raw_table
 from feedloom.operators.validation import accepted_feeds
 from feedloom.plans import outputs
 from feedloom.schemas import EXTRA, FEED, FEED_COLUMNS, FEED_TABLES, LINE, FeedTables
 from feedloom.session import together
 from feedloom.sources.folder import DataFolder
 from feedloom.sources.landing import discover_archives, escape_name
-from feedloom.sources.scratch import materialize
+from feedloom.sources.scratch import materialize, materialize_counted, materialize_measured, scratch_scope
+from feedloom.sources.versions import Draft, Version, part_name
+
+# The archives of one batch, at most. This is what the loss of the whole application costs, in each step.
+BATCH_BYTES = 256 << 30
+
+RAW_TABLES = {name: f"{outputs.RAW}/{name}" for name in FEED_TABLES}
+CONSOLIDATED_TABLES = {name: f"{outputs.CONSOLIDATED}/{name}" for name in FEED_TABLES}
+
+PROGRESS = "@progress"
+# A landed file is the one that was parsed if these are unchanged.
+_EDITION = [FEED, "n_bytes", "modified_ns"]
 
 
-def save_raw_tables(folder: DataFolder, run_date: date, unpacked: Unpacked) -> DataFrame:
-    """Save the accepted feeds' tables and headers, every feed's status and all read errors; return the statuses.
+def in_progress(table: str) -> str:
+    """The name under which a table's committed batches are listed, whether or not they are published."""
+    return table + PROGRESS
 
-    Each table has a folder per feed. A feed's rows are still together as they left its archive, so nothing is shuffled.
+
+def pending_batches(folder: DataFolder, run_date: date, least_batches: int = 1) -> list[DataFrame]:
+    """The landed archives that are still to be parsed, in batches of like size.
+
+    The work on a feed whose file has changed, or is gone, is forgotten here. What is published stays as it is.
+    """
+    sizes = {"n_archives": F.count("*"), "n_bytes": F.zeroifnull(F.sum("n_bytes"))}
+    pending, size = materialize_measured(discover_archives(folder, run_date), "landed", **sizes)
+    parsed = folder.read_if_saved(in_progress(outputs.INVENTORY), run_date)
+    if parsed is not None:
+        stale, n_stale = materialize_counted(parsed.join(pending, _EDITION, "left_anti").select(FEED, "part"), "stale")
+        pending, size = materialize_measured(pending.join(parsed, _EDITION, "left_anti"), "pending", **sizes)
+        if n_stale:
+            with folder.versions(run_date).drafting() as draft:
+                _forget(draft, stale)
+    # A first run has a batch even without archives, so that all its tables exist.
+    most = max(size["n_archives"], parsed is None)
+    n_batches = min(max(least_batches, -(-size["n_bytes"] // BATCH_BYTES)), most)
+    return [pending.where(F.pmod(F.xxhash64(FEED), F.lit(int(n_batches))) == number) for number in range(n_batches)]
+
+
+def _forget(draft: Draft, stale: DataFrame) -> None:
+    """Take feeds out of the tables in progress. Raw parts are not rewritten: the feeds' folders in them are hidden."""
+    raw, hidden = list(map(in_progress, RAW_TABLES.values())), in_progress(outputs.RAW_SUPERSEDED)
+    others = [name for name in draft.tables if name.endswith(PROGRESS) and name not in (*raw, hidden)]
+    together(draft.log.spark, *(partial(draft.remove_rows, name, stale.select(FEED)) for name in others))
+    live = [part for (part,) in draft.read(in_progress(outputs.INVENTORY)).select("part").distinct().collect()]
+    for name in raw:
+        draft.assign(name, draft.tables[name].schema, [path for path in draft.paths(name) if part_name(path) in live])
+    superseded = stale.union(draft.read(hidden)) if draft.has(hidden) else stale
+    draft.save(hidden, superseded.where(F.col("part").isin(live)))
+
+
+def parse_batch(
+    folder: DataFolder, run_date: date, archives: DataFrame, open_archives: Callable[[DataFrame], Unpacked] = unpack
+) -> None:
+    """Commit the inventory of some archives, and the accepted ones' rows as one more part of each raw table.
+
+    A part has a folder per feed. A feed's rows are still together as they left its archive, so nothing is shuffled.
     """
+    with scratch_scope(folder.spark), folder.versions(run_date).drafting() as draft:
+        unpacked = open_archives(archives)
+
+        def save(name: str) -> None:
+            rows = raw_table(unpacked.tables[name], run_date).withColumn("feed", escape_name(FEED))
+            draft.save(in_progress(RAW_TABLES[name]), rows.sortWithinPartitions("feed", LINE), ["feed"], append=True)
+
+        inventory = unpacked.inventory.withColumn("part", F.lit(draft.name))
+        save_inventory = partial(draft.save, in_progress(outputs.INVENTORY), inventory, append=True)
+        together(folder.spark, *(partial(save, name) for name in FEED_TABLES), save_inventory)
+
+
+def parsed_parts(saved: Version) -> list[str]:
+    """The names of the batches that have been parsed, oldest first."""
+    table = saved.tables.get(in_progress(RAW_TABLES["stops"]))
+    return [part_name(part) for part in table.parts] if table else []
+
+
+def publish(draft: Draft, tables: Iterable[str]) -> None:
+    """Make tables what they are in progress. No row is read or written."""
+    draft.tables.update({name: draft.tables[in_progress(name)] for name in tables if draft.has(in_progress(name))})
 
-    def save(name: str) -> None:
-        rows = raw_table(unpacked.tables[name], run_date).withColumn("feed", escape_name(FEED))
-        folder.save_by_feed(f"{outputs.RAW}/{name}", run_date, rows.sortWithinPartitions("feed", LINE))
 
-    status, *_ = together(
-        folder.spark,
-        partial(folder.write, outputs.INGEST_STATUS, run_date, ingest_status(unpacked.inventory)),
-        partial(folder.save, outputs.READ_ERRORS, run_date, read_errors(unpacked.inventory, FEED)),
-        partial(folder.save, outputs.RAW_HEADERS, run_date, unpacked.headers()),
-        *(partial(save, name) for name in FEED_TABLES),
+def publish_raw_tables(draft: Draft) -> None:
+    """Publish all that has been parsed, with the accepted feeds' headers, every feed's status and all read errors."""
+    publish(draft, [*RAW_TABLES.values(), outputs.RAW_SUPERSEDED])
+    inventory = draft.read(in_progress(outputs.INVENTORY))
+    together(
+        draft.log.spark,
+        partial(draft.save, outputs.INGEST_STATUS, ingest_status(inventory)),
+        partial(draft.save, outputs.READ_ERRORS, read_errors(inventory, FEED)),
+        partial(draft.save, outputs.RAW_HEADERS, accepted_headers(inventory)),
     )
-    return status
 
 
 def ingest_feeds(folder: DataFolder, run_date: date) -> DataFrame:
-    """Turn a date's landed archives into raw tables, and return one status per feed."""
-    return save_raw_tables(folder, run_date, unpack(discover_archives(folder, run_date)))
+    """Bring a date's raw tables in line with its landed archives, and return one status per feed.
+
+    Only new and changed archives are opened and written. All tables are published together, at the end.
+    """
+    with scratch_scope(folder.spark):
+        for archives in pending_batches(folder, run_date):
+            parse_batch(folder, run_date, archives)
+    with folder.versions(run_date).drafting() as draft:
+        publish_raw_tables(draft)
+    return draft.read(outputs.INGEST_STATUS)
+
+
+def raw_rows(saved: Version, name: str, state: str = "", parts: Collection[str] | None = None) -> DataFrame:
+    """The rows of a raw table, published or in ``PROGRESS``, with their ``feed`` folder; of all parts or of some."""
+    table, hidden = RAW_TABLES[name] + state, outputs.RAW_SUPERSEDED + state
+    text = ", ".join(f"{column} string" for column in [FEED, *FEED_COLUMNS[name], "date_extraction", "part", "feed"])
+    reader = saved.log.spark.read.schema(f"{text}, {LINE} bigint, {EXTRA} map<string, string>")
+    paths = [path for path in saved.paths(table) if parts is None or part_name(path) in parts]
+    rows = reader.option("basePath", saved.log.folder(table)).parquet(*paths) if paths else reader.parquet()
+    return (rows.join(saved.read(hidden), [FEED, "part"], "left_anti") if saved.has(hidden) else rows).drop("part")
 
 
 def read_raw_table(folder: DataFolder, run_date: date, name: str, feed: str | None = None) -> DataFrame:
-    """A saved raw table, of all feeds or of one, whose folder alone is then read."""
-    text = ", ".join(f"{column} string" for column in [FEED, *FEED_COLUMNS[name], "date_extraction", "feed"])
-    rows = folder.read(f"{outputs.RAW}/{name}", run_date, f"{text}, {LINE} bigint, {EXTRA} map<string, string>")
+    """A published raw table, of all feeds or of one, whose folders alone are then read."""
+    rows = raw_rows(folder.current(run_date), name)
     return (rows if feed is None else rows.where(F.col("feed") == escape_name(F.lit(feed)))).drop("feed")
 
 
-def _national_columns(feed_headers: DataFrame) -> dict[str, set[str]]:
-    """Per table, every column that some feed has: the schema of the national table."""
-    columns = {name: set() for name in FEED_TABLES}
-    for table, column, _ in column_usage(feed_headers).collect():
-        columns[table].add(column)
-    return columns
+def consolidate_batch(draft: Draft, part: str, feed_headers: DataFrame) -> dict[str, list[str]]:
+    """Add one parsed batch to the consolidated tables in progress, and return the new folders of each.
 
+    The new files have the columns of the batch's own feeds. Parquet gives nulls for the others when they are read.
+    """
+    columns = NationalColumns(feed_headers)
 
-def save_consolidated(
-    folder: DataFolder, run_date: date, raw: Callable[[str], DataFrame], feed_headers: DataFrame
-) -> dict[str, DataFrame]:
-    """Save one national table per ``raw`` table, with the columns of all feeds' headers.
+    def save(name: str) -> list[str]:
+        if name not in columns.names:
+            return []
+        table = in_progress(CONSOLIDATED_TABLES[name])
+        known = draft.tables[table].schema.names if draft.has(table) else []
+        path = draft.save(table, columns.widen(raw_rows(draft, name, PROGRESS, [part]), name), append=True)
+        draft.assign(table, national_schema(name, {*known, *columns.names[name]}), draft.paths(table))
+        return [path]
 
-    A table that no feed has is skipped, or emptied if an earlier run of the date saved it.
-    """
-    columns = _national_columns(feed_headers)
-    tables = {name: f"{outputs.CONSOLIDATED}/{name}" for name in FEED_TABLES}
+    return dict(zip(FEED_TABLES, together(draft.log.spark, *(partial(save, name) for name in FEED_TABLES))))
 
-    def save(name: str) -> DataFrame:
-        return folder.write(tables[name], run_date, widen(raw(name), name, columns[name]))
 
-    due = [name for name in FEED_TABLES if columns[name] or folder.has(tables[name], run_date)]
-    return dict(zip(due, together(folder.spark, *(partial(save, name) for name in due))))
+def publish_consolidated(draft: Draft, feed_headers: DataFrame) -> None:
+    """Publish the consolidated batches with the columns that the feeds now have. A table that none has is left out."""
+    columns = NationalColumns(feed_headers).names
+    for name, table in CONSOLIDATED_TABLES.items():
+        if name in columns:
+            draft.assign(table, national_schema(name, columns[name]), draft.paths(in_progress(table)))
+        elif draft.has(table):
+            draft.assign(table, national_schema(name, ()), [])
 
 
 def consolidate(folder: DataFolder, run_date: date) -> dict[str, DataFrame]:
-    """Merge the raw tables that ``ingest_feeds`` saved into national ones, and return those by name."""
-    headers = folder.read(outputs.RAW_HEADERS, run_date)
-    return save_consolidated(folder, run_date, partial(read_raw_table, folder, run_date), headers)
+    """Merge the published raw tables into national ones with the columns of all feeds, and return those by name.
+
+    A table that no feed has is skipped, or emptied if an earlier run of the date saved it.
+    """
+    with folder.versions(run_date).drafting() as draft:
+        columns = NationalColumns(draft.read(outputs.RAW_HEADERS))
+        due = {name: table for name, table in CONSOLIDATED_TABLES.items() if name in columns.names or draft.has(table)}
+
+        def save(name: str) -> None:
+            draft.save(due[name], columns.widen(raw_rows(draft, name), name))
+
+        together(folder.spark, *(partial(save, name) for name in due))
+    return {name: draft.read(table) for name, table in due.items()}
 
 
 def snapshot_stored_feeds(folder: DataFolder, run_date: date, feeds: FeedTables) -> dict[str, DataFrame]:
@@ -88,8 +193,9 @@ def snapshot_stored_feeds(folder: DataFolder, run_date: date, feeds: FeedTables)
     """
     valid = feeds.only(materialize(accepted_feeds(feeds.feed_headers).select(FEED), "accepted"))
 
-    def save(name: str) -> DataFrame:
+    def save(drafts: DataFolder, name: str) -> DataFrame:
         rows = raw_table(getattr(valid, name), run_date).sortWithinPartitions(FEED)
-        return folder.write(f"{outputs.SNAPSHOT}/{name}", run_date, rows)
+        return drafts.write(f"{outputs.SNAPSHOT}/{name}", run_date, rows)
 
-    return dict(zip(FEED_TABLES, together(folder.spark, *(partial(save, name) for name in FEED_TABLES))))
+    with folder.drafting() as drafts:
+        return dict(zip(FEED_TABLES, together(folder.spark, *(partial(save, drafts, name) for name in FEED_TABLES))))

@@ -13,9 +13,14 @@ READ_ERRORS = "read_errors"
 ARCHIVE_ERRORS = "archive_errors"
 RAW = "raw"
 RAW_HEADERS = "raw/feed_headers"
+RAW_SUPERSEDED = "raw/superseded"
+INVENTORY = "raw/inventory"
 CONSOLIDATED = "consolidated"
 SNAPSHOT = "snapshot"
-PROGRESS = "progress"
+RELEASES = "releases"
+CLEAN = "clean"
+QUARANTINE = "quarantine"
+CLEANING_OUTCOMES = "cleaning_outcomes"
 
 FEED_STATUS = "feed_status"
 NETWORK_SUMMARY = "network_summary"
@@ -31,6 +36,7 @@ MERGED_TRIP_SOURCES = "merged_trip_sources"
 MERGED_REJECTED_CALLS = "merged_rejected_calls"
 OPERATOR_FEEDS = "operator_feeds"
 ACCESSIBILITY = "accessibility_indicators"
+CORRIDORS = "corridor_frequencies"
 
 NETWORK_REPORT = "network_report"
 NETWORK_REPORT_CSV = "network_report_csv"

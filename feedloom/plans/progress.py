@@ -1,10 +1,11 @@
 """The main job's per-feed work in durable batches, so that a stopped run picks up where it was.
 
 Spark survives the loss of executors by itself. This is for the loss of the whole application, in a run too
-long to start over.
+long to start over, and for reruns in which few feeds have changed.
 
-A batch takes two steps, and each is committed: its archives are parsed into tables, and those are processed into
-results. One batch is parsed while the one before it is processed, so the tail of either step leaves no core idle.
+A batch takes two steps, and each is committed: its archives are parsed into the raw tables, and those are consolidated
+and processed into results. One batch is parsed while the one before it is processed, so the tail of either step leaves
+no core idle. What the batches wrote is later published as it lies.
 """
 
 import hashlib
@@ -13,30 +14,30 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.operators.ingest import Unpacked, unpack
+from feedloom.operators.ingest import Unpacked, accepted_headers, unpack
+from feedloom.operators.raw_tables import national_schema, unprefix_ids
 from feedloom.operators.service_day import FeedResults, ServiceDay
-from feedloom.plans import outputs
+from feedloom.plans import ingest, outputs
+from feedloom.plans.ingest import CONSOLIDATED_TABLES, PROGRESS, in_progress
 from feedloom.rules import DEFAULT_RULES, Rules
-from feedloom.schemas import FEED, FEED_TABLES
-from feedloom.session import spread, together
-from feedloom.sources.batch_log import BatchLog
+from feedloom.schemas import FEED, FEED_COLUMNS
+from feedloom.session import together
 from feedloom.sources.folder import DataFolder
-from feedloom.sources.landing import discover_archives
-from feedloom.sources.scratch import materialize, materialize_counted, scratch_scope
+from feedloom.sources.scratch import scratch_scope
+from feedloom.sources.versions import Version, VersionLog
 
-# A stop loses at most one of this many equal shares of the parsing, and one of the processing.
-BATCHES = 3
+# The least number of batches. A large run has more, by ``ingest.BATCH_BYTES``.
+BATCHES = 2
 
-# A landed file is the one that was processed if these are unchanged.
-_EDITION = [FEED, "n_bytes", "modified_ns"]
-_INVENTORY = "inventory"
-_PARSED_TABLES = [_INVENTORY, *FEED_TABLES]
+_RESULT_TABLES = [outputs.FEED_STATUS, outputs.STATION_ROUTES]
+# Notes of a version: the batches that have been processed, and a digest of the rules under which they were.
+_PROCESSED, _RULES = "processed", "rules"
 
 
-def process_archives(unpacked: Unpacked, run_date: date, rules: Rules = DEFAULT_RULES) -> FeedResults:
+def process_archives(unpacked: Unpacked, run_date: date | Column, rules: Rules = DEFAULT_RULES) -> FeedResults:
     """A status for every opened archive, and the station-by-line rows of those that succeed."""
     results = ServiceDay(unpacked.feeds(), run_date, rules).results()
     return FeedResults(results.status.unionByName(unpacked.rejected()), results.station_routes)
@@ -44,25 +45,30 @@ def process_archives(unpacked: Unpacked, run_date: date, rules: Rules = DEFAULT_
 
 @dataclass(frozen=True)
 class FinishedFeeds:
-    """The saved work on all landed feeds, and the ids of those that an earlier attempt had finished."""
+    """The ``saved`` work on all landed feeds, and the batches that an earlier attempt had finished."""
 
-    unpacked: Unpacked
-    results: FeedResults
-    reused: DataFrame
+    saved: Version
+    reused: list[str]
+
+    def inventory(self) -> DataFrame:
+        return self.saved.read(in_progress(outputs.INVENTORY))
+
+    def unpacked(self) -> Unpacked:
+        """The feeds' tables, as their archives gave them."""
+        tables = {name: in_progress(table) for name, table in CONSOLIDATED_TABLES.items()}
+        paths = {name: self.saved.paths(table) if self.saved.has(table) else [] for name, table in tables.items()}
+        return Unpacked(self.inventory(), _own_tables(self.saved.log.spark, paths))
+
+    def results(self) -> FeedResults:
+        return FeedResults(*(self.saved.read(in_progress(table)) for table in _RESULT_TABLES))
 
     def state(self) -> DataFrame:
         """Each feed's ``result``, its saved ``n_stop_times`` and ``n_station_routes``, and if it was ``reused``."""
-        state = self.results.status
-        counted = {"n_stop_times": self.unpacked.tables["stop_times"], "n_station_routes": self.results.station_routes}
-        for name, rows in counted.items():
+        results, stop_times = self.results(), ingest.raw_rows(self.saved, "stop_times", PROGRESS)
+        state = results.status
+        for name, rows in {"n_stop_times": stop_times, "n_station_routes": results.station_routes}.items():
             state = state.join(rows.groupBy(FEED).agg(F.count("*").alias(name)), FEED, "left").fillna(0, [name])
-        return state.join(self.reused.withColumn("reused", F.lit(True)), FEED, "left").fillna(False, ["reused"])
-
-
-def progress_log(folder: DataFolder, run_date: date, rules: Rules = DEFAULT_RULES) -> BatchLog:
-    """Where the finished feeds of a date are kept. Work that was done under other rules is not found."""
-    digest = hashlib.sha256(repr(rules).encode()).hexdigest()[:16]
-    return BatchLog(folder.spark, f"{folder.path(outputs.PROGRESS, run_date)}/rules-{digest}")
+        return state.join(self.inventory().select(FEED, F.col("part").isin(self.reused).alias("reused")), FEED)
 
 
 def finish_landed(
@@ -72,56 +78,57 @@ def finish_landed(
     batches: int = BATCHES,
     open_archives: Callable[[DataFrame], Unpacked] = unpack,
 ) -> FinishedFeeds:
-    """Process the landed archives that no earlier attempt finished, committing them in so many ``batches``.
+    """Process the landed archives that no earlier attempt finished, committing them in so many ``batches`` or more.
 
-    A feed whose file has changed since is processed again, and one whose file is gone is forgotten.
+    A feed whose file has changed since is processed again, and one whose file is gone is forgotten. Under other
+    ``rules`` than before, all feeds are processed again, from their raw tables.
     """
     if batches < 1:
         raise ValueError("A run has at least one batch.")
-    log = progress_log(folder, run_date, rules)
-    parsed = BatchLog(folder.spark, f"{log.root}/parsed")
-    pending, n_pending = materialize_counted(discover_archives(folder, run_date), "landed")
-    reused, stale = pending.where("false").select(FEED), None
-    if parsed.batches():
-        done = parsed.rows(_INVENTORY).select(*_EDITION, "batch")
-        valid = materialize(done.join(pending, _EDITION).groupBy(FEED).agg(F.max("batch").alias("batch")), "reused")
-        reused = valid.where(F.col("batch") < log.next_batch()).select(FEED)
-        stale = materialize(done.join(valid, [FEED, "batch"], "left_anti"), "stale")
-        pending, n_pending = materialize_counted(pending.join(valid, FEED, "left_anti"), "pending")
-
-    def process_before(end: int) -> None:
-        for batch in range(log.next_batch(), end):
-            _process_batch(parsed, log, batch, run_date, rules)
-
-    n_batches = max(min(batches, n_pending), 0 if parsed.batches() else 1)
-    for number in range(n_batches):
-        share = spread(pending.where(F.pmod(F.xxhash64(FEED), F.lit(n_batches)) == number), FEED)
-        parse = partial(_parse_batch, parsed, share, open_archives)
-        together(folder.spark, partial(process_before, parsed.next_batch()), parse)
-    process_before(parsed.next_batch())
-
-    def saved(table: str) -> DataFrame:
-        rows = (parsed if table in _PARSED_TABLES else log).rows(table)
-        return (rows if stale is None else rows.join(stale, [FEED, "batch"], "left_anti")).drop("batch")
-
-    names = [_INVENTORY, outputs.FEED_STATUS, outputs.STATION_ROUTES, *FEED_TABLES]
-    inventory, status, station_routes, *tables = together(folder.spark, *(partial(saved, name) for name in names))
-    unpacked = Unpacked(inventory, dict(zip(FEED_TABLES, tables)))
-    return FinishedFeeds(unpacked, FeedResults(status, station_routes), reused)
-
-
-def _parse_batch(parsed: BatchLog, archives: DataFrame, open_archives: Callable[[DataFrame], Unpacked]) -> None:
-    """Parse each file once, into the log. All later steps read just the columns that they need from there."""
-    batch = parsed.next_batch()
-    with scratch_scope(parsed.spark):
-        unpacked = open_archives(archives)
-        parsed.stage_all({_INVENTORY: unpacked.inventory, **unpacked.tables}, batch)
-    parsed.commit(batch)
-
-
-def _process_batch(parsed: BatchLog, log: BatchLog, batch: int, run_date: date, rules: Rules) -> None:
-    inventory, *tables = together(log.spark, *(partial(parsed.batch_rows, name, batch) for name in _PARSED_TABLES))
-    with scratch_scope(log.spark):
-        results = process_archives(Unpacked(inventory, dict(zip(FEED_TABLES, tables))), run_date, rules)
-        log.stage_all({outputs.FEED_STATUS: results.status, outputs.STATION_ROUTES: results.station_routes}, batch)
-    log.commit(batch)
+    versions = folder.versions(run_date)
+    reused = _processed_under(versions, rules)
+
+    def process(saved: Version) -> None:
+        for part in ingest.parsed_parts(saved):
+            if part not in saved.notes.get(_PROCESSED, ()):
+                _process_batch(versions, part, run_date, rules)
+
+    with scratch_scope(folder.spark):
+        for archives in ingest.pending_batches(folder, run_date, batches):
+            parse = partial(ingest.parse_batch, folder, run_date, archives, open_archives)
+            together(folder.spark, partial(process, versions.version()), parse)
+    process(versions.version())
+    return FinishedFeeds(versions.version(), reused)
+
+
+def _digest(rules: Rules) -> str:
+    return hashlib.sha256(repr(rules).encode()).hexdigest()
+
+
+def _processed_under(versions: VersionLog, rules: Rules) -> list[str]:
+    """The batches that have been processed under these rules. Work that was done under others is forgotten."""
+    with versions.drafting() as draft:
+        if draft.notes.get(_PROCESSED) and draft.notes[_RULES] != _digest(rules):
+            del draft.notes[_PROCESSED]
+            for table in [*_RESULT_TABLES, *CONSOLIDATED_TABLES.values()]:
+                draft.tables.pop(in_progress(table), None)
+    return draft.notes.get(_PROCESSED, [])
+
+
+def _process_batch(versions: VersionLog, part: str, run_date: date, rules: Rules) -> None:
+    """The many small raw files are read once. All later steps read the few large ones that they become."""
+    with scratch_scope(versions.spark), versions.drafting() as draft:
+        inventory = draft.read(in_progress(outputs.INVENTORY)).where(F.col("part") == part)
+        tables = _own_tables(versions.spark, ingest.consolidate_batch(draft, part, accepted_headers(inventory)))
+        results = process_archives(Unpacked(inventory, tables), run_date, rules)
+        rows = zip(_RESULT_TABLES, [results.status, results.station_routes])
+        together(versions.spark, *(partial(draft.save, in_progress(name), some, append=True) for name, some in rows))
+        draft.notes.update({_PROCESSED: [*draft.notes.get(_PROCESSED, ()), part], _RULES: _digest(rules)})
+
+
+def _own_tables(spark: SparkSession, consolidated: dict[str, list[str]]) -> dict[str, DataFrame]:
+    """The standard columns of consolidated folders, with the ids that the feeds themselves use."""
+    return {
+        name: unprefix_ids(spark.read.schema(national_schema(name, FEED_COLUMNS[name])).parquet(*paths))
+        for name, paths in consolidated.items()
+    }

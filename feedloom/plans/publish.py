@@ -12,7 +12,6 @@ from feedloom.operators.merged_feed import merge_feeds, source_ranks
 from feedloom.plans import outputs
 from feedloom.schemas import FEED, FeedTables
 from feedloom.session import together
-from feedloom.sources.csv_files import read_csv
 from feedloom.sources.folder import DataFolder
 from feedloom.sources.landing import escape_name
 from feedloom.sources.scratch import materialize, scratch_scope
@@ -35,8 +34,7 @@ def export_merged_feed(
             partial(drafts.save, outputs.MERGED_TRIP_SOURCES, run_date, merged.trip_sources),
             partial(drafts.save, outputs.MERGED_REJECTED_CALLS, run_date, merged.rejected_calls),
         )
-    paths = {name: folder.path(table, run_date) for name, table in tables.items()}
-    return {name: read_csv(folder.spark, paths[name], rows.schema) for name, rows in merged.files.items()}
+    return {name: folder.read_csv(table, run_date) for name, table in tables.items()}
 
 
 def split_aggregates(folder: DataFolder, run_date: date, feeds: FeedTables, catalog: DataFrame) -> dict[str, DataFrame]:

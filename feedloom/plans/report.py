@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from feedloom.operators.catalog import wide_catalog
 from feedloom.operators.report import network_report, wide_network_info
 from feedloom.plans import outputs
-from feedloom.sources.csv_files import flatten_nested, read_csv
 from feedloom.sources.folder import DataFolder
 
 
@@ -20,17 +19,16 @@ def _saved_summary(folder: DataFolder, run_date: date) -> DataFrame:
 
 def run_network_report(folder: DataFolder, run_date: date) -> DataFrame:
     """Save a date's network report as Parquet and as CSV, and return the former."""
-    summary = _saved_summary(folder, run_date)
-    report = network_report(folder.read_if_saved(outputs.CATALOG, run_date), summary)
-    report = folder.write(outputs.NETWORK_REPORT, run_date, report)
-    folder.write_csv(outputs.NETWORK_REPORT_CSV, run_date, report)
+    with folder.drafting() as drafts:
+        report = network_report(drafts.read_if_saved(outputs.CATALOG, run_date), _saved_summary(drafts, run_date))
+        report = drafts.write(outputs.NETWORK_REPORT, run_date, report)
+        drafts.write_csv(outputs.NETWORK_REPORT_CSV, run_date, report)
     return report
 
 
 def read_network_report_csv(folder: DataFolder, run_date: date) -> DataFrame:
     """The CSV copy of a saved report, with the types of its scalar columns restored."""
-    schema = flatten_nested(folder.read(outputs.NETWORK_REPORT, run_date)).schema
-    return read_csv(folder.spark, folder.path(outputs.NETWORK_REPORT_CSV, run_date), schema)
+    return folder.read_csv(outputs.NETWORK_REPORT_CSV, run_date)
 
 
 def run_wide_report(folder: DataFolder, run_date: date, catalog_docs: DataFrame) -> DataFrame:

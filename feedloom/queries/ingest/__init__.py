@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from feedloom.operators import ingest, raw_tables
 from feedloom.plans import download, outputs
 from feedloom.plans import ingest as ingest_jobs
-from feedloom.plans.daily import backfill, run_daily
+from feedloom.plans.backfill import backfill
+from feedloom.plans.daily import run_daily
 from feedloom.plans.legacy import run_legacy
 from feedloom.queries.inputs import RUN_DATE, data_folder, stored_catalog, stored_feeds, table
 from feedloom.schemas import FEED, FEED_COLUMNS

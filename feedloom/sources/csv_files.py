@@ -37,7 +37,7 @@ def flatten_nested(rows: DataFrame) -> DataFrame:
     return rows.select([flatten_value(rows[f.name], f.dataType).alias(f.name) for f in rows.schema])
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read what ``export_csv`` wrote."""
     return spark.read.csv(path, schema, lineSep="\n", multiLine=True, nullValue=_NULL_MARK, **_DIALECT)
 
@@ -49,7 +49,7 @@ def export_csv(rows: DataFrame, path: str) -> DataFrame:
     return read_csv(rows.sparkSession, path, flat.schema)
 
 
-def read_registry(spark: SparkSession, path: str) -> DataFrame:
+def read_registry(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The authority registry from a CSV file with its published headers, or ours, in any order.
 
     All is text, since organisation numbers and region codes have leading zeros.

@@ -2,10 +2,18 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+# For Spark's writers. On a local disk Hadoop puts a checksum file beside every file, and without its native library it
+# starts a process for each. Parquet has checksums of its own.
+WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def _locate(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -29,6 +37,33 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
 
 
+def subfolder_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The folders in a folder of any size. HDFS and object stores send their listing page by page as it is consumed."""
+    fs, hadoop_path = _locate(spark, path)
+    entries = fs.listStatusIterator(hadoop_path) if fs.exists(hadoop_path) else None
+    while entries is not None and entries.hasNext():
+        if (entry := entries.next()).isDirectory():
+            yield entry.getPath().getName()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    fs, hadoop_path = _locate(spark, path)
+    with closing(fs.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all. It is an error if it exists already."""
+    fs, target = _locate(spark, path)
+    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft")
+    with closing(fs.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if fs.exists(target) or not fs.rename(draft, target):
+        fs.delete(draft, False)
+        raise FileExistsError(f"Could not create {path}.")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. It is an error if it exists already."""
     fs, hadoop_path = _locate(spark, path)
@@ -66,11 +101,3 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         yield path
     finally:
         remove(spark, path)
-
-
-def move(spark: SparkSession, path: str, destination: str) -> None:
-    fs, source = _locate(spark, path)
-    _, target = _locate(spark, destination)
-    fs.mkdirs(target.getParent())
-    if not fs.rename(source, target):
-        raise OSError(f"Could not move {path} to {destination}.")

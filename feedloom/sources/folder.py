@@ -2,92 +2,95 @@
 
 ::
 
-    <root>/<date>/<dataset_id>/gtfs.zip            landed archives
-    <root>/<table>/run_date=<date>/                one snapshot of a result, Parquet or CSV
-    <root>/raw/<table>/run_date=<date>/feed=<id>/  raw rows, by feed
-    <root>/_drafts/                                snapshots that are being written
-    <root>/_replaced/<time>/                       snapshots that a rerun replaced, for their owner to expire
+    <root>/<date>/<dataset_id>/gtfs.zip                        landed archives
+    <root>/<table>/run_date=<date>/part=<id>/                  rows of a result, Parquet or CSV
+    <root>/raw/<table>/run_date=<date>/part=<id>/feed=<id>/    raw rows, by feed
+    <root>/_versions/run_date=<date>/<n>.json                  the parts of every table in version n of the date
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from datetime import UTC, date, datetime
+import threading
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedloom.functions.basic import lookup
 from feedloom.sources import filesystem
 from feedloom.sources.csv_files import export_csv, flatten_nested, read_csv
-from feedloom.sources.tasks import write_partitioned
+from feedloom.sources.versions import Draft, Version, VersionLog, part_name
 
 log = logging.getLogger(__name__)
 
 LOGGED_ROWS = 20
 
-# Whatever the session says: mark a finished write.
-_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 
 class DataFolder:
-    """Dated snapshots under one root. Writing a date replaces that date and touches no other.
+    """Dated tables under one root. Writing a date replaces that date and touches no other.
 
-    A snapshot is written beside the one it replaces, and takes its place only when it is complete. So a failed
-    write leaves the old one readable. With a ``section``, tables lie in that subfolder but archives are shared.
+    Each date has its own ``versions``, and a write takes effect only when it is complete, as a new version. With a
+    ``section``, tables lie in that subfolder but archives are shared.
     """
 
     def __init__(self, spark: SparkSession, root: str, section: str | None = None):
         self.spark = spark
         self.root = filesystem.qualify(spark, str(root))
         self.section = section
+        self._tables_root = f"{self.root}/{section}" if section else self.root
+        self._logs: dict[date, VersionLog] = {}
+
+    def versions(self, run_date: date) -> VersionLog:
+        """The history of a date: to read an earlier version, or to expire it."""
+        if run_date not in self._logs:
+            self._logs[run_date] = VersionLog(self.spark, self._tables_root, f"run_date={run_date}")
+        return self._logs[run_date]
+
+    def current(self, run_date: date) -> Version:
+        """A date's tables as they are now. What is read from it belongs together, whatever is published meanwhile."""
+        return self.versions(run_date).version()
 
-    def path(self, table: str, run_date: date) -> str:
-        return f"{self.root}/{self._name(table, run_date)}"
+    def path(self, name: str, run_date: date) -> str:
+        """The folder that has a date's parts of a table, of all versions, or its downloaded files of one kind."""
+        return self.versions(run_date).folder(name)
 
     def has(self, table: str, run_date: date) -> bool:
-        """Whether a date of a table was written to the end, which Spark's ``_SUCCESS`` marker attests."""
-        return filesystem.exists(self.spark, f"{self.path(table, run_date)}/_SUCCESS")
+        return self.current(run_date).has(table)
 
-    def dates(self, table: str) -> list[date]:
-        """The dates for which a table is saved, oldest first."""
-        parent = self.path(table, date.min).rpartition("/")[0]
-        folders = [name.partition("=") for name in filesystem.child_names(self.spark, parent)]
+    def dates(self, table: str | None = None) -> list[date]:
+        """The dates for which a table is saved, or any table, oldest first."""
+        folders = [name.partition("=") for name in filesystem.child_names(self.spark, f"{self._tables_root}/_versions")]
         begun = [date.fromisoformat(value) for key, _, value in folders if key == "run_date"]
-        return sorted(day for day in begun if self.has(table, day))
+        return sorted(day for day in begun if table is None or self.has(table, day))
 
     @contextmanager
-    def drafting(self) -> Iterator["DataFolder"]:
-        """A view of this folder whose writes take effect together, in their order, if the block ends well.
-
-        The view reads its own writes. Tables read through it are only valid inside the block.
-        """
-        with filesystem.temporary_folder(self.spark, f"{self.root}/_drafts") as drafts:
-            view = _Drafts(self, drafts)
-            yield view
-            replaced = f"{self.root}/_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-            for name in view.written:
-                if filesystem.exists(self.spark, f"{self.root}/{name}"):
-                    filesystem.move(self.spark, f"{self.root}/{name}", f"{replaced}/{name}")
-                filesystem.move(self.spark, f"{drafts}/{name}", f"{self.root}/{name}")
-                log.info("Saved %s/%s", self.root, name)
+    def drafting(self) -> Iterator["Drafts"]:
+        """A view of this folder whose writes to a date take effect as one version, if the block ends well."""
+        with ExitStack() as commits:
+            yield Drafts(self, commits)
 
     def save(self, table: str, run_date: date, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Save one date of a table as Parquet."""
-        self._put(table, run_date, rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet)
-
-    def save_by_feed(self, table: str, run_date: date, rows: DataFrame) -> None:
-        """``save`` rows that are sorted by ``feed`` within their partitions, with a folder for each feed."""
-
-        def write_to(path: str) -> None:
-            write_partitioned(rows, "feed", path)
-            filesystem.touch(self.spark, f"{path}/_SUCCESS")
+        with self.drafting() as drafts:
+            drafts.current(run_date).save(table, rows, partition_by)
 
-        self._put(table, run_date, write_to)
+    def save_dates(self, table: str, dates: Collection[date], rows: DataFrame) -> None:
+        """``save`` several dates of a table in one job. Each row names one of them, as text, in ``run_date``."""
+        schema = rows.drop("run_date").schema
+        with self.drafting() as drafts:
+            paths = {day: drafts.current(day).new_part(table) for day in set(dates)}
+            part = lookup({str(day): part_name(path) for day, path in paths.items()}, F.col("run_date")).cast("string")
+            writer = rows.withColumn("part", part).write.options(**filesystem.WRITE_OPTIONS).mode("append")
+            writer.partitionBy("run_date", "part").parquet(f"{self._tables_root}/{table}")
+            for day, path in paths.items():
+                drafts.current(day).assign(table, schema, [path] if filesystem.exists(self.spark, path) else [])
 
     def write(self, table: str, run_date: date, rows: DataFrame) -> DataFrame:
         """``save`` a table and return it as read back."""
         self.save(table, run_date, rows)
-        return self.read(table, run_date, rows.schema)
+        return self.read(table, run_date)
 
     def report(self, table: str, run_date: date, rows: DataFrame) -> DataFrame:
         """``write`` a table that whoever runs the job should see, and log its first rows."""
@@ -99,45 +102,45 @@ class DataFolder:
 
     def write_csv(self, table: str, run_date: date, rows: DataFrame) -> DataFrame:
         """Save one date of a table as CSV, nested columns as text, and return it as read back."""
-        self._put(table, run_date, lambda path: export_csv(rows, path))
-        return read_csv(self.spark, self.path(table, run_date), flatten_nested(rows).schema)
+        with self.drafting() as drafts:
+            drafts.current(run_date).put(table, flatten_nested(rows).schema, lambda path: export_csv(rows, path))
+        return self.read_csv(table, run_date)
 
     def read(self, table: str, run_date: date, schema: StructType | str | None = None) -> DataFrame:
         """One date of a table. A write that was cut short counts as absent, not as empty."""
-        if not self.has(table, run_date):
-            raise FileNotFoundError(f"There is no complete table at {self.path(table, run_date)}.")
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(table, run_date))
+        return self.current(run_date).read(table, schema)
 
-    def read_if_saved(self, table: str, run_date: date) -> DataFrame | None:
-        return self.read(table, run_date) if self.has(table, run_date) else None
+    def read_csv(self, table: str, run_date: date, schema: StructType | str | None = None) -> DataFrame:
+        """One date of a table that ``write_csv`` saved, with the types of its scalar columns restored."""
+        saved = self.current(run_date)
+        return read_csv(self.spark, saved.paths(table), schema or saved.tables[table].schema)
 
-    def read_all(self, table: str, schema: StructType | str) -> DataFrame:
-        """The rows of every saved date of a table."""
-        return self.spark.read.schema(schema).parquet(*(self.path(table, day) for day in self.dates(table)))
+    def read_if_saved(self, table: str, run_date: date) -> DataFrame | None:
+        saved = self.current(run_date)
+        return saved.read(table) if saved.has(table) else None
 
-    def _name(self, table: str, run_date: date) -> str:
-        return "/".join(filter(None, [self.section, table, f"run_date={run_date}"]))
+    def read_all(self, table: str, schema: StructType | str, dates: Collection[date] | None = None) -> DataFrame:
+        """The rows of every saved date of a table, or of those among ``dates``."""
+        saved = map(self.current, self.dates() if dates is None else set(dates))
+        paths = (path for version in saved if version.has(table) for path in version.paths(table))
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _put(self, table: str, run_date: date, write_to: Callable[[str], object]) -> None:
-        with self.drafting() as drafts:
-            drafts._put(table, run_date, write_to)
 
+class Drafts(DataFolder):
+    """A data folder in which the current version of each date is a draft, so that it reads its own writes."""
 
-class _Drafts(DataFolder):
-    def __init__(self, folder: DataFolder, drafts: str):
-        super().__init__(folder.spark, folder.root, folder.section)
-        self._drafts = drafts
-        self.written: list[str] = []
+    def __init__(self, folder: DataFolder, commits: ExitStack):
+        vars(self).update(vars(folder))
+        self._commits = commits
+        self._drafts: dict[date, Draft] = {}
+        self._lock = threading.Lock()
 
-    def path(self, table: str, run_date: date) -> str:
-        name = self._name(table, run_date)
-        return f"{self._drafts if name in self.written else self.root}/{name}"
+    def current(self, run_date: date) -> Draft:
+        with self._lock:
+            if run_date not in self._drafts:
+                self._drafts[run_date] = self._commits.enter_context(self.versions(run_date).drafting())
+            return self._drafts[run_date]
 
     @contextmanager
-    def drafting(self) -> Iterator[DataFolder]:
+    def drafting(self) -> Iterator["Drafts"]:
         yield self
-
-    def _put(self, table: str, run_date: date, write_to: Callable[[str], object]) -> None:
-        write_to(f"{self._drafts}/{self._name(table, run_date)}")
-        self.written.append(self._name(table, run_date))

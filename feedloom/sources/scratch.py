@@ -90,7 +90,7 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
 
 def _write(rows: DataFrame, label: str, partition_by: Sequence[str]) -> str:
     path = scratch_path(rows.sparkSession, label)
-    rows.write.options(**_ROW_GROUPS).partitionBy(*partition_by).parquet(path)
+    rows.write.options(**_ROW_GROUPS, **filesystem.WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
     return path
 
 
@@ -114,11 +114,9 @@ def materialize_all(**tables: DataFrame) -> list[DataFrame]:
     return together(spark, *(partial(materialize, rows, label) for label, rows in tables.items()))
 
 
-def materialize_split(
-    rows: DataFrame, label: str, column: str, values: Sequence[str], partition_by: Sequence[str] = ()
-) -> dict[str, DataFrame]:
+def materialize_split(rows: DataFrame, label: str, column: str, values: Sequence[str]) -> dict[str, DataFrame]:
     """Compute ``rows`` once, into one scratch table per value of ``column``, each with its own true size."""
-    path = _write(rows, label, [column, *partition_by])
+    path = _write(rows, label, [column])
     reader = rows.sparkSession.read.schema(rows.drop(column).schema)
 
     def table(folder: str) -> DataFrame:

@@ -1,17 +1,18 @@
-"""The one place where rows enter Python: to run the file helpers of ``transfer`` and ``unzip`` in tasks."""
+"""The one place where rows enter Python: to run the helpers that move, inflate and cut up files, in tasks."""
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedloom.sources import transfer, unzip
+from feedloom.sources import json_arrays, transfer, unzip
 
 # The helpers travel with each task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(json_arrays)
 cloudpickle.register_pickle_by_value(transfer)
 cloudpickle.register_pickle_by_value(unzip)
 
@@ -38,18 +39,3 @@ def flat_map_rows(
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     return rows.mapInArrow(apply, schema)
-
-
-def write_partitioned(rows: DataFrame, column: str, path: str) -> None:
-    """Like ``rows.write.partitionBy(column).parquet(path)``, for a text column that has very many values and no null.
-
-    The rows must be sorted by it within their partitions. Spark's own writer creates each folder under a temporary
-    name and commits them one by one, and on a local disk it starts a process for every folder and file. Here a task
-    writes its files in place, under names that a repeated task reuses.
-    """
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transfer.write_partitions(batches, column, path, f"part-{TaskContext.get().partitionId():05d}.parquet")
-        return iter(())
-
-    rows.mapInArrow(write, "nothing int").write.format("noop").mode("append").save()

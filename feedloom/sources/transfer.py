@@ -6,24 +6,26 @@ is a row with either the bytes of a file as ``content`` or its address as ``path
 
 import http.client
 import io
-import re
+import os
 import shutil
+import time
+import urllib.error
 import urllib.request
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from itertools import groupby, pairwise
+from functools import partial
+from http import HTTPStatus
 from typing import BinaryIO
 from urllib.parse import quote
 
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyarrow import fs
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _COPY_BYTES = 1 << 20
 _URL_SAFE = "%/:=&?~#+!$,;'@()*[]"
+_OVERLOADED = (HTTPStatus.TOO_MANY_REQUESTS, HTTPStatus.SERVICE_UNAVAILABLE)
+_LONGEST_PAUSE = 60
 
 
 class ReadFailure(Exception):
@@ -91,36 +93,43 @@ def write_file(source: BinaryIO, destination: str) -> int:
         return target.tell()
 
 
-def write_partitions(batches: Iterable[pa.RecordBatch], column: str, root: str, file_name: str) -> None:
-    """Write rows that are sorted by a text ``column`` as Parquet, to ``<root>/<column>=<value>/<file_name>``."""
-
-    def runs() -> Iterator[tuple[str, pa.RecordBatch]]:
-        for batch in batches:
-            values, rows = pc.run_end_encode(batch[column]), batch.drop_columns(column)
-            yield from zip(values.values.to_pylist(), (rows[a:b] for a, b in pairwise([0, *values.run_ends.tolist()])))
-
-    for value, own in groupby(runs(), key=lambda run: run[0]):
-        escaped = re.sub(r"(?a)[^\w.\x80-\U0010ffff-]", lambda found: f"%{ord(found[0]):02X}", value)
-        _, first = next(own)
-        with _whole_file(f"{root}/{column}={escaped}/{file_name}") as target:
-            with pq.ParquetWriter(target, first.schema) as writer:
-                writer.write_batch(first)
-                for _, rows in own:
-                    writer.write_batch(rows)
+def _same_content(source: BinaryIO, path: str) -> bool:
+    filesystem, path = locate(path)
+    if filesystem.get_file_info(path).size != source.seek(0, io.SEEK_END):
+        return False
+    source.seek(0)
+    with filesystem.open_input_file(path) as landed:
+        return all(data == landed.read(len(data)) for data in iter(partial(source.read, _COPY_BYTES), b""))
 
 
 def land(row: dict, root: str) -> Iterator[dict]:
-    """Write a payload to its ``destfile`` under ``root``."""
+    """Write a payload to its ``destfile`` under ``root``. An equal file is left as it is, so that it counts as old."""
+    destination = f"{root}/{row['destfile']}"
     with open_payload(row) as source:
-        yield {"n_bytes": write_file(source, f"{root}/{row['destfile']}")}
+        if not _same_content(source, destination):
+            source.seek(0)
+            write_file(source, destination)
+        yield {"n_bytes": source.tell()}
+
+
+def _request(url: str, timeout: float, retries: int):
+    """Open an address. A host that says that it is overloaded is asked again, after the pause that it asks for."""
+    for attempt in range(retries + 1):
+        try:
+            return urllib.request.urlopen(quote(url, safe=_URL_SAFE), timeout=timeout)
+        except urllib.error.HTTPError as refusal:
+            if refusal.code not in _OVERLOADED or attempt == retries:
+                raise
+            asked = refusal.headers.get("Retry-After", "")
+            time.sleep(min(int(asked) if asked.isdecimal() else 2**attempt, _LONGEST_PAUSE))
 
 
-def download(row: dict, spool: str, schemes: Sequence[str], timeout: float) -> Iterator[dict]:
+def download(row: dict, spool: str, schemes: Sequence[str], timeout: float, retries: int = 0) -> Iterator[dict]:
     """Save what ``url`` answers in the ``spool`` folder. An address that fails gives no row."""
     if row["url"].partition(":")[0].lower() not in schemes:
         return
     try:
-        response = urllib.request.urlopen(quote(row["url"], safe=_URL_SAFE), timeout=timeout)
+        response = _request(row["url"], timeout, retries)
     except (OSError, ValueError, http.client.HTTPException):
         return
     answer = f"{spool}/{uuid.uuid4().hex}"
@@ -133,10 +142,10 @@ def download(row: dict, spool: str, schemes: Sequence[str], timeout: float) -> I
 
 
 def subfolders(row: dict) -> Iterator[dict]:
-    """The names of the folders in ``folder``; none if it does not exist."""
-    filesystem, path = locate(row["folder"])
-    entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    return ({"name": entry.base_name} for entry in entries if entry.type == fs.FileType.Directory)
+    """The names of the folders in a mounted ``folder``, one by one as the system reads them; none if it is absent."""
+    if os.path.isdir(path := locate(row["folder"])[1]):
+        with os.scandir(path) as entries:
+            yield from ({"name": entry.name} for entry in entries if entry.is_dir())
 
 
 def file_status(row: dict) -> Iterator[dict]:

@@ -93,9 +93,9 @@ def verdict(members: dict[str, Member] | None) -> str:
     return "accepted" if present.issuperset(keys.split()) else "invalid schema"
 
 
-def read_archives(tables_dir: str) -> list[dict]:
-    """The rows of ``feed_archives`` with their ``members`` and ``result``, oldest first."""
-    rows = pq.read_table(f"{tables_dir}/feed_archives.parquet").to_pylist()
+def read_archives(tables_dir: str, table: str = "feed_archives") -> list[dict]:
+    """The rows of a table of archives with their ``members`` and ``result``, oldest first."""
+    rows = pq.read_table(f"{tables_dir}/{table}.parquet").to_pylist()
     for row in rows:
         row["members"] = read_archive(row["content"])
         row["result"] = verdict(row["members"])
@@ -120,3 +120,19 @@ def as_tables(archives: dict[str, dict]) -> dict[str, list[dict]]:
             tables["feed_headers"].append({"dataset_id": feed, "table_name": table, "column_names": member.columns})
             tables[table] += [{**row, "dataset_id": feed, "row_no": no} for no, row in enumerate(member.rows, 1)]
     return tables
+
+
+def release_sizes(tables_dir: str, keep: int) -> list[tuple]:
+    """Version, table, date, state, rows and feeds, when each day's archives make a version and so many are kept."""
+    archives, sizes = read_archives(tables_dir), []
+    days = [None, *sorted({archive["date_extraction"] for archive in archives})]
+    for number, day in enumerate(days):
+        updates = newest([row for row in archives if day and row["date_extraction"] <= day], result="accepted")
+        new = as_tables(updates)
+        state = "expired" if number < len(days) - keep else "current" if day == days[-1] else "retained"
+        for name in FEED_TABLES:
+            stored = pq.read_table(f"{tables_dir}/{name}.parquet")["dataset_id"].to_pylist()
+            feeds = [feed for feed in stored if feed not in updates] + [row["dataset_id"] for row in new[name]]
+            counts = (None, None) if state == "expired" else (len(feeds), len(set(feeds)))
+            sizes.append((number, name, day and str(day), state, *counts))
+    return sizes

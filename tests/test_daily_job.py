@@ -1,5 +1,6 @@
 """The jobs from end to end, on two small feeds whose every result is known and on broken variants of them."""
 
+from dataclasses import replace
 from pathlib import Path
 from unittest import mock
 from zipfile import ZIP_STORED
@@ -8,17 +9,20 @@ import pytest
 
 from feedloom.operators.ingest import unpack
 from feedloom.plans import outputs
-from feedloom.plans.daily import backfill, run_daily
+from feedloom.plans.backfill import backfill
+from feedloom.plans.daily import run_daily
 from feedloom.plans.download import land_received
 from feedloom.plans.editions import refresh_national_stops
-from feedloom.plans.ingest import consolidate, ingest_feeds, read_raw_table
+from feedloom.plans.ingest import consolidate, in_progress, ingest_feeds, read_raw_table
 from feedloom.plans.legacy import SECTION, run_legacy
-from feedloom.plans.progress import process_archives, progress_log
+from feedloom.plans.progress import process_archives
 from feedloom.plans.report import run_network_report
-from feedloom.sources.batch_log import BatchLog
+from feedloom.rules import DEFAULT_RULES
 from feedloom.sources.folder import DataFolder
 from feedloom.sources.transports import Mirror
+from feedloom.sources.versions import Draft, VersionLog
 from tests.compare import assert_rows, tuples
+from tests.plain_reader import newest, read_archives
 from tests.samples import COPY, MONDAY, TOWN, WEDNESDAY, archive_row, document, document_row, stored, zipped
 
 
@@ -209,16 +213,19 @@ def test_rerunning_a_date_replaces_it_and_no_other(folder, received):
 
 
 def test_a_run_that_dies_before_a_commit_resumes_without_doubling(spark, folder, received):
-    commit = BatchLog.commit
+    commit = VersionLog._commit
 
-    def commit_only_the_first(log: BatchLog, batch: int) -> None:
-        if batch:
+    def commit_only_the_first(log: VersionLog, draft: Draft) -> None:
+        if any(len(table.parts) > 1 for table in draft.tables.values()):
             raise InterruptedError
-        commit(log, batch)
+        commit(log, draft)
 
-    with mock.patch.object(BatchLog, "commit", commit_only_the_first), pytest.raises(InterruptedError):
+    def feed_files() -> set[Path]:
+        return {file for table in ["*/stop_times", "station_routes"] for file in local(folder.root).glob(f"{table}/**")}
+
+    with mock.patch.object(VersionLog, "_commit", commit_only_the_first), pytest.raises(InterruptedError):
         run_daily(folder, MONDAY, received=received, batches=2)
-    finished = {feed for feed, *_ in tuples(progress_log(folder, MONDAY).rows(outputs.FEED_STATUS))}
+    finished = {feed for feed, *_ in tuples(folder.read(in_progress(outputs.FEED_STATUS), MONDAY))}
     assert 0 < len(finished) < len(STATUSES) and not folder.has(outputs.NATIONAL_STOPS, MONDAY)
 
     state = [(*status, *count) for status, count in zip(STATUSES, [(12, 6), (2, 1), (0, 0), (0, 0)])]
@@ -226,11 +233,24 @@ def test_a_run_that_dies_before_a_commit_resumes_without_doubling(spark, folder,
     assert_rows(resumed.feeds.state(), [(*row, row[0] in finished) for row in state])
     assert_rows(resumed.national, NATIONAL)
 
+    written = feed_files()
+    assert_rows(run_daily(folder, MONDAY, received=received, redownload=True).national, NATIONAL)
+    assert feed_files() == written
+
     # Only a feed whose archive has changed is done again, and its earlier rows no longer count.
     local(f"{folder.root}/{MONDAY}/101/gtfs.zip").write_bytes(zipped(COPY))
     again = [("101", "success", 2, 1, False), *((*row, True) for row in state[1:])]
-    assert_rows(run_daily(folder, MONDAY).feeds.state(), again)
+    with mock.patch("feedloom.plans.daily.close_run", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        run_daily(folder, MONDAY)
+    assert read_raw_table(folder, MONDAY, "stop_times", "101").count() == 12
+    assert folder.read("consolidated/stop_times", MONDAY).count() == 14
+
+    local(f"{folder.root}/{MONDAY}/101/gtfs.zip").write_bytes(zipped(COPY, ZIP_STORED))
+    last = run_daily(folder, MONDAY, keep_versions=1)
+    assert_rows(last.feeds.state(), again)
     assert read_raw_table(folder, MONDAY, "stop_times", "101").count() == 2
+    calls = folder.read("consolidated/stop_times", MONDAY)
+    assert calls.count() == 4 and "pickup_type" not in calls.columns and last.expired.removed
 
 
 def test_archives_that_were_parsed_before_a_stop_are_not_opened_again(folder, received):
@@ -241,6 +261,10 @@ def test_archives_that_were_parsed_before_a_stop_are_not_opened_again(folder, re
     assert_rows(resumed.feeds.state().select("dataset_id", "result", "reused"), [(*row, False) for row in STATUSES])
     assert_rows(resumed.national, NATIONAL)
 
+    evening = replace(DEFAULT_RULES, peak_hours=(17, 18))
+    reruled = run_daily(folder, MONDAY, rules=evening, open_archives=mock.Mock(side_effect=AssertionError))
+    assert_rows(reruled.national.select("freq_ppm_max"), [(0,)] * len(NATIONAL))
+
 
 def test_a_refresh_that_fails_changes_nothing_and_one_that_ends_is_not_repeated(spark, folder, received):
     backfill(folder, received, [MONDAY])
@@ -291,4 +315,21 @@ def test_legacy_rules(spark, folder):
     assert ("3", "read error") in tuples(own.read(outputs.FEED_STATUS, MONDAY))
     assert_rows(own.read("consolidated/trips", MONDAY).select("shape_id").dropna(), [("2_s",)])
     assert_rows(own.read(outputs.WIDE_REPORT, MONDAY).select("resources_id", "nb_stops_observed"), [(1, 5)])
-    assert {path.name for path in local(folder.root).iterdir()} == {str(MONDAY), SECTION, "_drafts"}
+    assert {path.name for path in local(folder.root).iterdir()} == {str(MONDAY), SECTION}
+
+
+def test_legacy_rules_on_archives_from_older_tools(spark, folder, tables_dir):
+    received = spark.read.parquet(f"{tables_dir}/legacy_archives.parquet")
+    national, own = run_legacy(folder, MONDAY, received=received, batches=1), DataFolder(spark, folder.root, SECTION)
+    landed = newest(read_archives(tables_dir, "legacy_archives"), date_extraction=MONDAY)
+    status = dict(tuples(own.read(outputs.FEED_STATUS, MONDAY)))
+    assert status.keys() == landed.keys()
+    accepted = {feed: archive["members"] for feed, archive in landed.items() if archive["result"] == "accepted"}
+    calls = read_raw_table(own, MONDAY, "stop_times").groupBy("dataset_id").count()
+    assert_rows(calls, [(feed, n) for feed, files in accepted.items() if (n := len(files["stop_times"].rows))])
+
+    # The current rules would fail the feeds that only have the misnamed column.
+    dated = {feed: files["calendar_dates"].columns for feed, files in accepted.items() if "calendar_dates" in files}
+    misnamed = {status[feed] for feed, columns in dated.items() if "exception_type" not in columns}
+    assert "success" in misnamed and "processing error" not in misnamed
+    assert {status[feed] for (feed,) in tuples(national.select("dataset_id"))} == {"success"}

@@ -15,6 +15,12 @@ def test_unknown_modes_are_folded_only_when_strictly_rare(spark, n_rows, label):
     assert_rows(fold_rare_unknown(rows, 0.001).distinct(), [(label,), ("non renseigné TAD",), ("bus",)])
 
 
+def test_each_date_has_its_own_share_of_unknown_modes(spark):
+    modes = [("1", "non renseigné"), ("1", "bus"), ("2", "non renseigné"), *[("2", "bus")] * 3000]
+    folded = fold_rare_unknown(frame(spark, "day string, route_type string", modes), 0.001, within=["day"])
+    assert_rows(folded.where("route_type != 'bus'"), [("1", "non renseigné"), ("2", "autres")])
+
+
 def test_each_step_removes_its_copies_and_a_second_pass_nothing(spark):
     kept = [("10", "a", 3, 48.0001, 2.0), ("2", "edge", 1, 48.0006, 2.0), ("2", "y", 2, 50.0, None)]
     removed = [
