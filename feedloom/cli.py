@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.operators.service_day import ServiceDay
 from feedloom.plans import coverage, legacy, outputs
+from feedloom.plans.backfill import backfill
 from feedloom.plans.catalog import fetch_catalog
-from feedloom.plans.daily import backfill, run_daily
+from feedloom.plans.daily import run_daily
 from feedloom.plans.editions import FeedStore
 from feedloom.plans.progress import BATCHES
+from feedloom.plans.releases import Releases
 from feedloom.plans.report import run_network_report
 from feedloom.queries.directory import TOPICS, all_queries, queries_of
 from feedloom.schemas import STORED_SCHEMAS
@@ -51,7 +53,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         folder,
         options.date,
         catalog_docs=_catalog(folder, options),
-        transport=None if options.offline else Web(),
+        transport=None if options.offline else Web(per_host=options.per_host),
         redownload=options.redownload,
         batches=options.batches,
     )
@@ -73,7 +75,7 @@ def audit(spark: SparkSession, options: argparse.Namespace) -> None:
         raise FileNotFoundError("The audit needs a catalogue: give --catalog-pages or a --catalog-url that answers.")
     coverage.export_catalogs(folder, options.date, documents, read_registry(spark, options.registry))
     if not options.offline:
-        coverage.download_aggregates(folder, options.date, Web())
+        coverage.download_aggregates(folder, options.date, Web(per_host=options.per_host))
     coverage.run_coverage_audit(folder, options.date, documents)
     folder.read(outputs.MISSING_BY_REGION, options.date).orderBy("scope", "region").show(50, truncate=False)
 
@@ -84,6 +86,23 @@ def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     national.groupBy("date_extraction").count().orderBy("date_extraction").show(truncate=False)
 
 
+def release(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the stored timetable tables, then one whole version of them for each new day of archives."""
+    releases = Releases(spark, f"{options.data_dir}/{outputs.RELEASES}")
+    releases.load(read_feeds(spark, options.tables))
+    releases.publish_all(read_table(spark, options.tables, "feed_archives"))
+    print(f"Version {releases.log.version().number} is current in {releases.log.root}")
+
+
+def expire(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Make old versions unreadable, and list the folders that can then be deleted, one per line."""
+    folders = [DataFolder(spark, options.data_dir, section) for section in (None, legacy.SECTION)]
+    logs = [folder.versions(day) for folder in folders for day in folder.dates()]
+    for log in [*logs, Releases(spark, f"{options.data_dir}/{outputs.RELEASES}").log]:
+        for path in log.expire(options.keep_versions).left:
+            print(path)
+
+
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a saved table current from Parquet files that arrive in a folder."""
     arriving = read_inbox(spark, options.inbox, STORED_SCHEMAS[STREAM_INPUTS[options.job]])
@@ -130,10 +149,10 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    on = {action: command(action) for action in [run, report, audit, rebuild, stream, query]}
+    on = {action: command(action) for action in [run, report, audit, rebuild, release, expire, stream, query]}
     command(list_queries, "queries")
 
-    for action in [run, report, audit, rebuild]:
+    for action in [run, report, audit, rebuild, release, expire]:
         on[action].add_argument("--data-dir", required=True, help="shared folder of archives and results")
     for action in [run, report, audit, stream]:
         on[action].add_argument("--date", type=date.fromisoformat, default=date.today(), help="default: today")
@@ -142,15 +161,18 @@ def build_parser() -> argparse.ArgumentParser:
         source.add_argument("--catalog-url", action="append", help="address of the catalogue; repeat per page")
         source.add_argument("--catalog-pages", help="file or folder of catalogue pages saved earlier")
         on[action].add_argument("--offline", action="store_true", help="download no archive")
-    for action in [rebuild, stream, query]:
+        on[action].add_argument("--per-host", type=int, default=Web.per_host, help="downloads at once from one host")
+    for action in [rebuild, release, stream, query]:
         on[action].add_argument("--tables", required=action is not stream, help="folder of stored Parquet tables")
 
     on[run].add_argument("--redownload", action="store_true", help="fetch archives that have landed already")
-    on[run].add_argument("--batches", type=int, default=BATCHES, help="commit the feeds in this many steps")
+    on[run].add_argument("--batches", type=int, default=BATCHES, help="commit the feeds in this many steps or more")
     on[run].add_argument("--legacy", action="store_true", help="apply the original rules, in the subfolder legacy")
 
     on[audit].add_argument("--registry", required=True, help="the registry of transport authorities, as CSV")
 
+    on[expire].add_argument("--keep-versions", type=int, default=2, help="of each date, and of the releases")
+
     on[stream].add_argument("job", choices=STREAM_INPUTS)
     on[stream].add_argument("--inbox", required=True, help="folder in which files arrive")
     on[stream].add_argument("--target", required=True, help="folder for the job's checkpoint and tables")

@@ -10,6 +10,7 @@ from feedloom.operators.ingest import last_tries, read_one_table
 from feedloom.plans import editions, outputs
 from feedloom.plans.catalog import merge_catalog_history
 from feedloom.plans.daily import save_national_table
+from feedloom.plans.releases import Releases
 from feedloom.queries.inputs import RUN_DATE, data_folder, stored_day, stored_feeds, table
 from feedloom.schemas import FEED, LINE
 from feedloom.sources.scratch import materialize
@@ -49,3 +50,12 @@ def refresh_national_stops(
     if not folder.has(outputs.NATIONAL_STOPS, run_date):
         save_national_table(folder, run_date, stored_day(spark, tables_dir, run_date).results())
     return editions.refresh_national_stops(folder, run_date, table(spark, tables_dir, "feed_archives"))
+
+
+def snapshot_retention(spark: SparkSession, tables_dir: str, keep: int = 2, data_dir: str | None = None) -> DataFrame:
+    """Publish the timetable tables as one whole version per day of archives, and expire all but the newest ones."""
+    releases = Releases(spark, f"{data_folder(spark, data_dir).root}/{outputs.RELEASES}")
+    releases.load(stored_feeds(spark, tables_dir))
+    releases.publish_all(table(spark, tables_dir, "feed_archives"))
+    releases.expire(keep)
+    return releases.contents()

@@ -12,7 +12,7 @@ from feedloom.schemas import FEED_COLUMNS, FEED_TABLES
 from tests.ahead import running
 from tests.compare import assert_rows, assert_same_table, expected, run_sql, tuples
 from tests.plain_network import metres
-from tests.plain_reader import as_tables, newest, read_archives, unreadable_members
+from tests.plain_reader import as_tables, newest, read_archives, release_sizes, unreadable_members
 from tests.samples import MONDAY, write_tables
 
 
@@ -122,6 +122,10 @@ def test_consolidate_feed_tables(result, accepted):
     assert_rows(result, wanted)
 
 
+def test_snapshot_retention(result, each_dir):
+    assert_rows(result, release_sizes(each_dir, keep=2))
+
+
 def test_daily_national_run(result, landed, tmp_path):
     wanted = expected(write_tables(tmp_path, as_tables(landed)), "national_stops")
     assert_same_table(result, wanted)

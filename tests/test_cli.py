@@ -1,11 +1,13 @@
 import json
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from feedloom.cli import main
+from feedloom.sources import versions
 from feedloom.streaming.catalog import CurrentResources
-from tests.samples import TOWN, arrow_table, document, document_row, zipped
+from tests.samples import MONDAY, TOWN, arrow_table, document, document_row, zipped
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -33,10 +35,20 @@ def test_run_on_an_archive_placed_by_hand_then_report(tmp_path, dated, offline_c
     assert pq.read_table(tmp_path / "consolidated/stop_times").num_rows == 12
 
 
+def test_expire_lists_the_folders_that_earlier_runs_no_longer_need(spark, folder, capsys):
+    with mock.patch.object(versions, "_made", set()):
+        for n_rows in (1, 2):
+            folder.save("numbers", MONDAY, spark.range(n_rows))
+    replaced = folder.versions(MONDAY).version(0).paths("numbers")
+    main(["expire", "--data-dir", folder.root, "--keep-versions", "1"])
+    assert capsys.readouterr().out.splitlines() == replaced
+    assert folder.versions(MONDAY).numbers() == range(1, 2)
+
+
 def test_audit(tmp_path, dated, offline_catalog):
     (tmp_path / "registry.csv").write_text("siren,aom_name,region_name,region_code\n001,Ville,Bretagne,53\n")
     main(["audit", *dated, *offline_catalog, "--registry", str(tmp_path / "registry.csv")])
-    parts = tmp_path.glob("missing_authorities_csv/*/*.csv")
+    parts = tmp_path.glob("missing_authorities_csv/*/*/*.csv")
     lines = {line for part in parts for line in part.read_text(encoding="utf-8").splitlines()}
     assert lines == {"aom_manquante,siren,région,agregat", "Ville,001,Bretagne,Agrégat de Bretagne"}
 
