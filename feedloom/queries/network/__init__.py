@@ -5,13 +5,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.operators import connectivity, journeys, station_map, travel_times
+from feedloom.operators import connectivity, corridors, journeys, station_map, travel_times
 from feedloom.operators.accessibility import accessibility
 from feedloom.operators.service_day import ServiceDay
 from feedloom.operators.station_map import StationMap, served_stations
 from feedloom.plans import outputs
 from feedloom.plans.publish import export_merged_feed
 from feedloom.queries.inputs import RUN_DATE, data_folder, stored_catalog, stored_day, stored_feeds
+from feedloom.schemas import STATION
 from feedloom.session import together
 from feedloom.sources.scratch import materialize
 
@@ -51,6 +52,16 @@ def station_clusters(spark: SparkSession, tables_dir: str, run_date: date = RUN_
     return station_map.station_clusters(_map(spark, tables_dir, run_date))
 
 
+def corridor_frequencies(
+    spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE, data_dir: str | None = None
+) -> DataFrame:
+    """How many vehicles run between each two neighbouring places, with republished trips counted once."""
+    clusters = station_clusters(spark, tables_dir, run_date)
+    links = corridors.corridor_frequencies(stored_day(spark, tables_dir, run_date), clusters)
+    saved = data_folder(spark, data_dir).write(outputs.CORRIDORS, run_date, links)
+    return saved.select(*(f"{end}_{name}" for end in ["from", "to"] for name in STATION), "mode", *corridors.FIGURES)
+
+
 def nearest_rail_station(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """For each served station, the nearest one with train service within 10 km."""
     return station_map.nearest_rail_station(_map(spark, tables_dir, run_date))

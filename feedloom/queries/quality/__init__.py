@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.operators import hierarchy, quality, similarity
-from feedloom.queries.inputs import RUN_DATE, stored_day, stored_feeds, table
+from feedloom.plans.cleaning import clean_feeds
+from feedloom.queries.inputs import RUN_DATE, data_folder, stored_day, stored_feeds, table
 
 
 def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,6 +19,13 @@ def key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.key_conflicts(stored_feeds(spark, tables_dir))
 
 
+def clean_feed_tables(
+    spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE, data_dir: str | None = None
+) -> DataFrame:
+    """Save typed tables with unique keys and sound references, quarantine the other rows, and count each outcome."""
+    return clean_feeds(data_folder(spark, data_dir), run_date, stored_feeds(spark, tables_dir))
+
+
 def stop_coordinate_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stops whose coordinates are unusable or implausible, with the reason."""
     return quality.stop_coordinate_issues(table(spark, tables_dir, "stops"))
