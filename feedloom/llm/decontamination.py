@@ -1,25 +1,27 @@
 """Benchmark decontamination: passages that repeat a benchmark item. Everything here is a native Spark expression.
 
-A *window* is a run of a document's shingles that is as long as an item's. One starts at every word, for every length
-that items have. Windows and items get weighted SimHash fingerprints, a multi-index of Hamming blocks finds every item
-within the radius of a window (Norouzi, Punjani and Fleet, 2012), and the exact weighted Jaccard similarity of their
-shingles decides.
+A *window* is a run of a document's words that is as long as an item. One starts at every word, for every length that
+items have. Windows and items get SimHash fingerprints of their weighted words, a multi-index of Hamming blocks finds
+every item within the radius of a window (Norouzi, Punjani and Fleet, 2012), and an exact similarity decides.
 
-Most windows need no fingerprint. A shingle that no item has is as heavy as any, so a window cannot reach a similarity
-of t unless a share t of its shingles occur in items of its length. Skipping the others changes no result.
+That similarity is a weighted Jaccard index in which a word is shared only if it lies in a shingle that both sides
+have. So shared words must come in the same order, yet a changed word costs itself and not the five shingles around it.
+
+Most windows need no fingerprint. A window cannot reach a similarity of t unless a share t of its words lie in shingles
+that items of its length have. Skipping the others changes no result.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm.arrays import plain_text
 from feedloom.llm.joins import join_side, lookup, packed
 from feedloom.llm.simhash import BITS, bit_pattern, block_masks, distance
-from feedloom.sources.scratch import materialize
+from feedloom.sources.scratch import materialize, materialize_measured
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # The weight of a shingle that at most one item has. Weights are integers, so that votes and sums are exact.
@@ -30,21 +32,26 @@ _FILTER_WORD_BITS = 21
 
 @dataclass(frozen=True)
 class Matching:
-    """When a window repeats an item: within ``radius`` bits, and of weighted Jaccard similarity ``threshold`` or more.
+    """When a window repeats an item: within ``radius`` bits, and of similarity ``threshold`` or more.
 
-    A similarity of exactly 0.8 means 10 differing bits on average, and over 17 in under 1% of cases. The number of
-    ``blocks`` of the index changes no result.
+    A similarity of exactly 0.8 means at most 10 differing bits on average, and over 14 in about 5% of cases. The
+    number of ``blocks`` of the index changes no result.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 17
-    blocks: int = 6
+    radius: int = 14
+    blocks: int = 5
 
     def __post_init__(self):
         if self.shingle_words < 1 or self.radius < 0 or not 0 < self.threshold <= 1:
             raise ValueError("Matching needs a word per shingle, a radius from 0 and a threshold above 0 and up to 1.")
 
+    @property
+    def width(self) -> Column:
+        """The words of a shingle in a passage of ``size`` words. A short passage is one shingle."""
+        return F.least("size", F.lit(self.shingle_words))
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per document of (``doc_id``, ``text``) and item of (``item_id``, ``text``) that it repeats.
@@ -52,18 +59,24 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     The columns are ``doc_id``, ``item_id`` and those of the best window, the first of equals: ``first_word`` (from
     0), ``n_words``, ``similarity`` and ``distance``. Words are lower-cased runs of letters and digits, so case,
     punctuation and spacing do not matter. A shingle that n different items have weighs 1 / (1 + ln n), so their
-    common wording counts for less. Null texts and texts shorter than a shingle, of documents or of items, match
-    nothing. Repeated rows count once, and null ids are carried along.
+    common wording counts for less. A word weighs as much as the shingle that starts with it, or else the last one.
+
+    An item that is shorter than a shingle matches wherever it stands word for word, even if that is one word. Texts
+    without words, null ones too, match nothing. Long texts are searched whole, in pieces of bounded size. Repeated
+    rows count once, null ids are carried along, other columns are not read, and an empty table gives no rows.
     """
-    items = _items(benchmark, matching)
-    matches = _matches(docs, items, matching)
+    items, matches = _matches(docs, benchmark, matching)
     named = lookup(matches, items.select("item", "item_id").distinct(), ["item"], spread_by=F.col("key"))
     return named.select("key.doc_id", "item_id", "first_word", "n_words", "similarity", "distance")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows that ``find_contamination`` does not report, with all their columns and repeats."""
-    leaking = _matches(docs, _items(benchmark, matching), matching).select("key").distinct()
+    """The rows that ``find_contamination`` does not report, with all their columns and repeats.
+
+    A text of any length goes for one match. Null and empty texts stay, and so do all if the benchmark is empty. An
+    empty table stays empty.
+    """
+    leaking = _matches(docs, benchmark, matching)[1].select("key").distinct()
     return packed(docs, key=_document_key()).join(join_side(leaking, "leaking"), "key", "left_anti").select("doc.*")
 
 
@@ -75,36 +88,33 @@ def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(plain_text(text)), F.lit(_WORD), 0)
 
 
-def _digest(words: Column | str) -> Column:
-    """A name for a sequence of words. Places beyond the end of a text are null, and count."""
-    return F.unhex(F.md5(F.array_join(words, " ", null_replacement="")))
+def _digest() -> Column:
+    """A name for a passage. At the end of a text, it has fewer ``words`` than its ``size``."""
+    return F.unhex(F.md5(F.concat_ws(" ", F.col("size").cast("string"), "words")))
 
 
-def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Items with their ``words``, their number of shingles (``size``) and a name (``item``) that copies share."""
-    items = benchmark.select("item_id", _words("text").alias("words"))
-    sized = items.withColumns({"item": _digest("words"), "size": F.size("words") - matching.shingle_words + 1})
-    return materialize(sized, "items").where("size > 0")
+def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
+    """The items, with a name (``item``) that copies share, and the best window for each document ``key`` and item."""
+    items = benchmark.select("item_id", _words("text").alias("words")).withColumn("size", F.size("words"))
+    shapes = {"longest": F.greatest(F.max("size"), F.lit(1)), "widths": F.collect_set(matching.width)}
+    items, shape = materialize_measured(items.withColumn("item", _digest()), "items", **shapes)
+    distinct = items.where("size > 0").select("item", "size", "words").distinct()
 
-
-def _matches(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """The best verified window for each document ``key`` and distinct ``item``."""
-    items = items.select("item", "size", "words").distinct()
     texts = docs.select(_document_key().alias("key"), "text")
-    windows = materialize(_windows(texts, _promising_starts(texts, items, matching), matching), "windows")
-    verified = _verify(windows.select("window", "size", "words").distinct(), items, matching)
+    starts = _promising_starts(texts, distinct, sorted({*shape["widths"], matching.shingle_words} - {0}), matching)
+    windows = materialize(_windows(texts, materialize(starts, "starts"), shape["longest"]), "windows")
+    verified = _verify(windows.select("window", "size", "words").distinct(), distinct, matching)
     found = lookup(windows.drop("words"), verified, ["window"], spread_by=F.col("key"))
-    n_words = (F.col("size") + matching.shingle_words - 1).alias("n_words")
-    best = F.min(F.struct(-F.col("similarity"), "first_word", n_words, "similarity", "distance")).alias("best")
-    return found.groupBy("key", "item").agg(best).select("key", "item", "best.*")
+    best = F.min(F.struct(-F.col("similarity"), "first_word", F.col("size").alias("n_words"), "similarity", "distance"))
+    return items, found.groupBy("key", "item").agg(best.alias("best")).select("key", "item", "best.*")
 
 
-def _shingle_hashes(rows: DataFrame, matching: Matching, *carried: str) -> DataFrame:
+def _shingle_hashes(rows: DataFrame, width: Column, matching: Matching, carried: str) -> DataFrame:
     """The ``hash`` of the shingle at each ``position`` of ``words``, in generated code and without making strings."""
-    n_shingles = F.size("words") - matching.shingle_words + 1
-    positions = F.explode(F.when(n_shingles > 0, F.sequence(F.lit(0), n_shingles - 1))).alias("position")
-    shingle = [F.get("words", F.col("position") + i) for i in range(matching.shingle_words)]
-    return rows.select(*carried, "words", positions).select(*carried, "position", F.xxhash64(*shingle).alias("hash"))
+    last = F.size("words") - width
+    placed = rows.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    shingle = [F.when(width > i, F.get("words", F.col("position") + i)) for i in range(matching.shingle_words)]
+    return placed.select(carried, "position", F.xxhash64(*shingle).alias("hash"))
 
 
 def _perhaps_among(shingles: DataFrame, known: DataFrame) -> DataFrame:
@@ -120,45 +130,83 @@ def _perhaps_among(shingles: DataFrame, known: DataFrame) -> DataFrame:
     return probed.where(F.col("bits").bitwiseAND(bits) == bits).select(shingles.columns)
 
 
-def _promising_starts(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """For each document ``key`` and window ``size``, the ``starts`` of the windows that hold enough known shingles."""
-    known = _shingle_hashes(items, matching, "size").select("hash", "size").distinct()
-    shingles = _shingle_hashes(texts.select("key", _words("text").alias("words")), matching, "key")
-    hits = lookup(materialize(_perhaps_among(shingles, known), "hits"), known, ["hash"], spread_by=F.col("key"))
-    gathered = hits.groupBy("key", "size").agg(F.sort_array(F.collect_set("position")).alias("hits"))
-    needed = F.ceil(F.col("size") * matching.threshold - 1e-9).cast("int")
+def _covered(spans: Column) -> Column:
+    """The length of the union of (``start``, ``end``) spans, which are sorted by both."""
+
+    def state(length: Column, end: Column) -> Column:
+        return F.struct(length.cast("long").alias("length"), end.cast("long").alias("end"))
+
+    def add(so_far: Column, span: Column) -> Column:
+        return state(so_far["length"] + span["end"] - F.greatest(span["start"], so_far["end"]), span["end"])
+
+    return F.aggregate(spans, state(F.lit(0), F.lit(0)), add)["length"]
 
-    def starts_for(hit: Column, i: Column) -> Column:
-        """The windows whose first hit is this one."""
-        last_needed = F.get("hits", i + needed - 1)
-        earliest = F.greatest(F.lit(0), F.get("hits", i - 1) + 1, last_needed - F.col("size") + 1)
-        return F.when(last_needed.isNotNull() & (earliest <= hit), F.sequence(earliest, hit)).otherwise(F.array())
 
-    starts = F.flatten(F.transform("hits", starts_for)).alias("starts")
-    return gathered.where(F.size("hits") >= needed).select("key", "size", starts)
+def _word_span(matching: Matching) -> Column:
+    return F.struct(F.col("position").alias("start"), (F.col("position") + matching.width).alias("end"))
 
 
-def _windows(texts: DataFrame, starts: DataFrame, matching: Matching) -> DataFrame:
-    """The ``words`` of each window, and a name (``window``) by which a passage is examined once for all documents."""
-    suspects = texts.join(join_side(starts, "starts"), "key").withColumn("all_words", _words("text"))
-    placed = suspects.select("key", "size", "all_words", F.explode("starts").alias("first_word"))
-    places = F.sequence("first_word", F.col("first_word") + F.col("size") + matching.shingle_words - 2)
-    words = F.transform(places, lambda place: F.get("all_words", place)).alias("words")
-    return placed.select("key", "size", "first_word", words).withColumn("window", _digest("words"))
+def _promising_starts(texts: DataFrame, items: DataFrame, widths: list[int], matching: Matching) -> DataFrame:
+    """The document ``key``, ``size`` and ``first_word`` of the windows that known shingles cover well enough.
+
+    Windows are taken by *stretches* of as many starts as they have words, so no list grows with the document.
+    """
+    known = _shingle_hashes(items, matching.width, matching, "size").select("hash", "size").distinct()
+    each_width = texts.select("key", _words("text").alias("words")).withColumn("width", F.explode(F.lit(widths)))
+    shingles = _shingle_hashes(each_width, F.col("width"), matching, "key")
+    hits = lookup(materialize(_perhaps_among(shingles, known), "hits"), known, ["hash"], spread_by=F.col("key"))
+    stretches = (
+        hits.withColumn("stretch", F.expr("explode(sequence(greatest(position div size - 1, 0), position div size))"))
+        .groupBy("key", "size", F.expr("int(stretch * size) AS first"))
+        .agg(F.sort_array(F.collect_set(_word_span(matching))).alias("hits"))
+    )
+    needed = F.col("size") * matching.threshold - 1e-9
+    inside = F.expr("filter(hits, hit -> hit.start >= first_word AND hit.end <= first_word + size)")
+    return (
+        stretches.where(_covered(F.col("hits")) >= needed)
+        .withColumn("first_word", F.expr("explode(sequence(first, first + size - 1))"))
+        .where(_covered(inside) >= needed)
+        .select("key", "size", "first_word")
+    )
+
+
+def _windows(texts: DataFrame, starts: DataFrame, longest: int) -> DataFrame:
+    """The ``words`` of each window, and a name (``window``) by which a passage is examined once for all documents.
+
+    A text is first cut into overlapping pages of twice the ``longest`` item, so that no window carries all its words.
+    """
+    suspects = texts.join(join_side(starts.select("key").distinct(), "suspects"), "key", "left_semi")
+    pages = (
+        suspects.select("key", _words("text").alias("words"))
+        .withColumn("page", F.expr(f"explode(sequence(0, size(words), {longest}))"))
+        .select("key", "page", F.expr(f"slice(words, page + 1, {2 * longest}) AS words"))
+    )
+    placed = starts.withColumn("page", F.expr(f"first_word - first_word % {longest}")).join(pages, ["key", "page"])
+    windows = placed.selectExpr("key", "size", "first_word", "slice(words, first_word - page + 1, size) AS words")
+    return windows.withColumn("window", _digest())
 
 
 def _terms(passages: DataFrame, name: str, matching: Matching) -> DataFrame:
-    """Each distinct ``shingle`` of each passage, with its count ``n``."""
-    positions = passages.withColumn("position", F.explode(F.sequence(F.lit(1), "size")))
-    shingle = F.array_join(F.slice("words", "position", F.lit(matching.shingle_words)), " ").alias("shingle")
-    return positions.groupBy(name, "size", shingle).agg(F.count("*").alias("n"))
+    """For each ``position`` of each passage: the ``hash`` of its word, and the ``shingle`` that gives it its weight.
+
+    Where that shingle starts there, ``nth`` says how often the passage has had it by then.
+    """
+    last = F.col("size") - matching.width
+
+    def term(position: Column) -> Column:
+        shingle = F.array_join(F.slice("words", F.least(position, last) + 1, matching.width), " ")
+        word = F.coalesce(F.get("words", position), F.lit(""))
+        return F.struct(position.alias("position"), F.xxhash64(word).alias("hash"), shingle.alias("shingle"))
+
+    terms = passages.select(name, "size", F.inline(F.transform(F.expr("sequence(0, size - 1)"), term)))
+    nth = F.row_number().over(Window.partitionBy(name, "shingle").orderBy("position"))
+    return terms.withColumn("nth", F.when(F.col("position") <= last, nth))
 
 
 def _fingerprints(terms: DataFrame, name: str) -> DataFrame:
-    """The SimHash (``<name>_print``) and the total weight (``<name>_mass``) of each passage's weighted terms."""
-    voters = terms.selectExpr(name, "size", "n * weight AS mass", "xxhash64(shingle) AS hash")
-    votes = [F.expr(f"sum(mass * getbit(hash, {bit})) AS bit_{bit}") for bit in range(BITS)]
-    counted = voters.groupBy(name, "size").agg(F.sum("mass").alias("mass"), *votes)
+    """The SimHash (``<name>_print``) and the total weight (``<name>_mass``) of each passage's words."""
+    votes = [F.expr(f"sum(weight * getbit(hash, {bit})) AS bit_{bit}") for bit in range(BITS)]
+    counted = terms.groupBy(name, "size").agg(F.sum("weight").alias("mass"), *votes)
     bits = " | ".join(f"if(2 * bit_{bit} > mass, shiftleft(1L, {bit}), 0L)" for bit in range(BITS))
     return counted.selectExpr(name, "size", f"mass AS {name}_mass", f"{bits} AS {name}_print")
 
@@ -166,18 +214,30 @@ def _fingerprints(terms: DataFrame, name: str) -> DataFrame:
 def _verify(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """The (``window``, ``item``) pairs that match, with their ``distance`` and ``similarity``."""
     item_terms = materialize(_terms(items, "item", matching), "item-terms")
-    weights = item_terms.groupBy("shingle").agg(F.ceil(_FULL_WEIGHT / (1 + F.ln(F.count("*")))).alias("weight"))
+    weight = F.ceil(_FULL_WEIGHT / (1 + F.ln(F.count("*")))).alias("weight")
+    weights = item_terms.where("nth = 1").groupBy("shingle").agg(weight)
     item_terms = item_terms.join(weights, "shingle")
     window_terms = lookup(_terms(windows, "window", matching), weights, ["shingle"], F.col("window"), "left")
     window_terms = materialize(window_terms.fillna({"weight": _FULL_WEIGHT}), "window-terms")
-
     near = within_radius(_fingerprints(window_terms, "window"), _fingerprints(item_terms, "item"), matching)
+
+    # Along an item, the weights of its words add up to a scale on which each shingle is a span.
+    along, weighed = Window.partitionBy("item").orderBy("position"), F.sum("weight")
+    end = weighed.over(along.rowsBetween(Window.unboundedPreceding, matching.shingle_words - 1))
+    mass_span = F.struct((weighed.over(along) - F.col("weight")).alias("start"), end.alias("end"))
+    spans = item_terms.select("item", "shingle", "nth", mass_span.alias("mass_span")).where("nth IS NOT NULL")
     shared = near.join(window_terms.drop("size"), "window")
-    shared = lookup(shared, item_terms.selectExpr("item", "shingle", "n AS m"), ["item", "shingle"], F.col("window"))
-    pairs = shared.groupBy("window", "item", "distance", "window_mass", "item_mass")
-    overlaps = pairs.agg(F.expr("sum(weight * least(n, m)) AS common"))
-    scored = overlaps.withColumn("similarity", F.expr("common / (window_mass + item_mass - common)"))
-    return scored.where(F.col("similarity") >= matching.threshold).select("window", "item", "distance", "similarity")
+    pairs = (
+        lookup(shared, spans, ["item", "shingle", "nth"], F.col("window"))
+        .groupBy("window", "item", "size", "item_mass", "distance")
+        .agg(
+            _covered(F.sort_array(F.collect_list(_word_span(matching)))).alias("n_shared"),
+            _covered(F.sort_array(F.collect_list("mass_span"))).alias("mass"),
+        )
+    )
+    similarity = f"least(mass, {_FULL_WEIGHT} * n_shared) / (item_mass + {_FULL_WEIGHT} * (size - n_shared))"
+    scored = pairs.selectExpr("window", "item", "distance", f"{similarity} AS similarity")
+    return scored.where(F.col("similarity") >= matching.threshold)
 
 
 def within_radius(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:

@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from random import Random
 from unittest import mock
 
@@ -11,42 +12,59 @@ from xxhash import xxh64_intdigest
 
 from feedloom.llm import joins
 from feedloom.llm.decontamination import Matching, drop_contaminated, find_contamination, within_radius
-from tests.compare import assert_rows
+from feedloom.llm.queries import benchmark_leaks
+from tests.compare import assert_rows, tuples
 from tests.llm.plain_simhash import flipped, signed
-from tests.llm.samples import documents, edited, prose
+from tests.llm.samples import documents, edited, prose, stored_rows
 from tests.samples import frame
 
 ITEMS = "item_id bigint, text string"
 
 
-def shingles(text: str | None, padding: int = 0) -> list[str]:
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return [" ".join(words[i : i + 5]) for i in range(max(len(words) - 4, 0) + padding)]
+def words_of(text: str | None) -> tuple[str, ...]:
+    return tuple(re.findall(r"[^\W_]+", (text or "").lower()))
+
+
+def shingles(words: tuple) -> list[tuple]:
+    return [words[i : i + 5] for i in range(max(len(words) - 4, 1))]
+
+
+def shared_places(words: tuple, other: tuple) -> set[int]:
+    """The places of the words in shingles that the other passage has, as often as it has them."""
+    unclaimed, places = Counter(shingles(other)), set()
+    for start, shingle in enumerate(shingles(words)):
+        unclaimed[shingle] -= 1
+        places.update(range(start, start + len(shingle)) if unclaimed[shingle] >= 0 else ())
+    return places
 
 
 def every_window(docs: list[tuple], items: list[tuple], matching: Matching) -> list[tuple]:
-    """The matches, from the fingerprint and similarity of a window at every word, for every item."""
-    n_items = Counter(shingle for item in {tuple(shingles(text)) for _, text in items} for shingle in set(item))
-
-    def masses(terms: Counter) -> list[int]:
-        return [n * math.ceil(1024 / (1 + math.log(n_items[shingle] or 1))) for shingle, n in terms.items()]
-
-    def bits(terms: Counter) -> np.ndarray:
-        hashes = np.array([xxh64_intdigest(shingle.encode(), 42) for shingle in terms], np.uint64)
-        return 2 * (masses(terms) @ np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)) > sum(masses(terms))
-
-    found = []
-    for doc_id, text in set(docs):
-        for item_id, item in ((item_id, Counter(shingles(text))) for item_id, text in set(items) if shingles(text)):
-            size, matches = item.total(), []
-            padded = shingles(text, size)
-            for start in range(len(padded) - size):
-                window = Counter(padded[start : start + size])
-                similarity = sum(masses(window & item)) / sum(masses(window | item))
+    """The matches, from the fingerprint and similarity of a window at every word, for every item that shares any."""
+    n_items = Counter(shingle for item in {words_of(text) for _, text in items} for shingle in set(shingles(item)))
+
+    def weights(words: tuple) -> np.ndarray:
+        own = [math.ceil(1024 / (1 + math.log(n_items[shingle] or 1))) for shingle in shingles(words)]
+        return np.array(own + own[-1:] * (len(words) - len(own)))
+
+    def bits(words: tuple) -> np.ndarray:
+        hashes = np.array([xxh64_intdigest(word.encode(), 42) for word in words], np.uint64)
+        return 2 * (weights(words) @ np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)) > sum(weights(words))
+
+    def matches(words: tuple, item: tuple) -> Iterator[tuple]:
+        for start in range(len(words)):
+            window = (words[start : start + len(item)] + ("",) * len(item))[: len(item)]
+            if n_shared := len(shared_places(window, item)):
+                mass = min(weights(item)[list(shared_places(item, window))].sum(), 1024 * n_shared)
+                similarity = float(mass / (weights(item).sum() + 1024 * (len(item) - n_shared)))
                 distance = sum(bits(window) != bits(item)) if similarity >= matching.threshold else math.inf
                 if distance <= matching.radius:
-                    matches.append((doc_id, item_id, start, size + 4, similarity, int(distance)))
-            found += sorted(matches, key=lambda match: -match[4])[:1]
+                    yield start, len(item), similarity, int(distance)
+
+    found, items = [], [(item_id, words_of(text)) for item_id, text in set(items) if words_of(text)]
+    for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in set(docs)):
+        own = set(shingles(words))
+        for item_id, item in (row for row in items if len(row[1]) < 5 or own.intersection(shingles(row[1]))):
+            found += [(doc_id, item_id, *best) for best in sorted(matches(words, item), key=lambda m: -m[2])[:1]]
     return found
 
 
@@ -62,7 +80,7 @@ def corpus() -> tuple[list[tuple], list[tuple]]:
     docs = [f"{prose(chance, chance.randrange(30))} {text} {prose(chance, chance.randrange(3))}" for text in passages]
     docs += [texts[2].rpartition(" ")[0], texts[3].upper().replace(" ", ",\n")]
     docs += [f"{texts[1]} {texts[0]} {texts[1]}", opening]
-    return [*enumerate(docs), (0, docs[0]), (None, docs[4]), (90, None), (91, ""), (92, "too short")], items
+    return [*enumerate(docs), (0, docs[0]), (None, docs[4]), (90, None), (91, ""), (92, "Far too short!")], items
 
 
 @pytest.mark.parametrize(
@@ -73,11 +91,44 @@ def corpus() -> tuple[list[tuple], list[tuple]]:
 def test_skipping_windows_changes_no_result(spark, corpus, matching, broadcast_bytes):
     docs, items = corpus
     wanted = every_window(docs, items, matching)
-    assert sum(row[4] < 1 for row in wanted) > 5
+    assert sum(row[4] < 1 for row in wanted) > 5 and (92, 21, 1, 2, 1.0, 0) in wanted
     with mock.patch.object(joins, "BROADCAST_BYTES", broadcast_bytes):
         assert_rows(find_contamination(documents(spark, docs), documents(spark, items, ITEMS), matching), wanted)
 
 
+@pytest.fixture(scope="module")
+def stored_items(tables_dir) -> list[tuple]:
+    return [(row["item_id"], row["text"]) for row in stored_rows(tables_dir, "benchmark")]
+
+
+def test_the_stored_documents(spark, tables_dir, stored_items):
+    docs = [(row["doc_id"], row["text"]) for row in stored_rows(tables_dir, "documents")]
+    assert_rows(benchmark_leaks(spark, tables_dir), every_window(docs, stored_items, Matching()))
+
+
+def test_edited_items_are_found_and_the_radius_loses_few(spark, stored_items):
+    chance, kinds, docs = Random(4), ["changed", "inserted", "deleted", "changed thrice", "halved"], []
+    for words in (list(words_of(text)) for _, text in stored_items):
+        head, (middle, *tail) = words[: len(words) // 2], words[len(words) // 2 :]
+        variants = [*head, "other", *tail], [*head, "other", middle, *tail], head + tail
+        for passage in [*map(" ".join, variants), edited(chance, " ".join(words), 3), " ".join(head)]:
+            docs.append((len(docs), f"{prose(chance, 20)} {passage} {prose(chance, 20)}"))
+    found = find_contamination(documents(spark, docs), frame(spark, ITEMS, stored_items))
+    pairs = set(tuples(found.select("doc_id", "item_id")))
+    n_found = Counter(kinds[doc_id % len(kinds)] for doc_id, _ in pairs)
+    assert min(n_found[kind] for kind in kinds[:3]) >= 0.9 * len(stored_items) and not n_found["halved"]
+    similar = {row[:2] for row in every_window(docs, stored_items, Matching(radius=64))}
+    assert pairs <= similar and len(pairs) >= 0.95 * len(similar)
+
+
+def test_texts_that_are_full_of_items(spark, stored_items):
+    runs = [(1000 + n, "la " * (20 + n) + "fin") for n in range(3)]
+    docs = [(1, " ".join([text for _, text in stored_items] * 12)), (2, "la " * 13_000)]
+    found = find_contamination(documents(spark, docs), frame(spark, ITEMS, stored_items + runs))
+    wanted = [(1, item_id) for item_id, _ in stored_items] + [(2, item_id) for item_id, _ in runs]
+    assert_rows(found.select("doc_id", "item_id"), wanted)
+
+
 def test_clean_rows_stay_and_no_python_runs(spark, corpus, capsys):
     _, items = corpus
     chance, leak = Random(2), items[2][1]
@@ -102,14 +153,16 @@ def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [(1, "a b c d e")]), frame(spark, ITEMS, [])).count() == 1
 
 
-def test_hamming_blocks_find_each_pair_within_the_radius_once(spark):
+@pytest.mark.parametrize("matching", [Matching(), Matching(radius=17, blocks=6)])
+def test_hamming_blocks_find_each_pair_within_the_radius_once(spark, matching):
     chance = Random(3)
     items = [chance.getrandbits(64) for _ in range(10)]
-    windows = [flipped(chance, item, n_flips) for item in items for n_flips in (0, 1, 9, 16, 17, 17, 17, 18, 19)]
+    flips = [0, 1, 9, *(matching.radius + more for more in (-1, 0, 0, 0, 1, 2))]
+    windows = [flipped(chance, item, n_flips) for item in items for n_flips in flips]
     sides = [
         frame(spark, f"size int, {name}_print bigint", [(1, signed(bits)) for bits in prints])
         for name, prints in {"window": windows, "item": items}.items()
     ]
     pairs = [(signed(a), signed(b), (a ^ b).bit_count()) for a in windows for b in items]
-    found = within_radius(*sides, Matching()).select("window_print", "item_print", "distance")
-    assert_rows(found, [pair for pair in pairs if pair[2] <= 17])
+    found = within_radius(*sides, matching).select("window_print", "item_print", "distance")
+    assert_rows(found, [pair for pair in pairs if pair[2] <= matching.radius])
