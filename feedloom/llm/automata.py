@@ -6,11 +6,11 @@ that gives every string a probability.
 """
 
 from collections import Counter, deque
-from collections.abc import Iterable, Sequence
-from math import log, log2, sqrt
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from math import inf, log, log2, sqrt
 from typing import NamedTuple
 
-_END = ""
+END = ""
 
 
 class _State:
@@ -24,15 +24,33 @@ class Automaton(NamedTuple):
 
     moves: list[dict[str, tuple[float, int]]]
 
-    def bits(self, symbols: Iterable[str], unseen_bits: float = float("inf")) -> float:
-        """-log2 of the string's probability. A move that no example made costs ``unseen_bits`` and keeps the state."""
-        total, state = 0.0, 0
-        for symbol in (*symbols, _END):
-            cost, state = self.moves[state].get(symbol) or (unseen_bits, state)
-            total += cost
-            if total == float("inf"):
-                break
-        return total
+    def costs(self, symbols: Iterable[str]) -> Iterator[float]:
+        """The bits of each symbol and of the end, as far as there are moves. The first that has none costs infinity."""
+        state = 0
+        for symbol in (*symbols, END):
+            cost, state = self.moves[state].get(symbol, (inf, None))
+            yield cost
+            if state is None:
+                return
+
+    def bits(self, symbols: Iterable[str]) -> float:
+        """-log2 of the string's probability."""
+        return sum(self.costs(symbols))
+
+    def completed(self, alphabet: Iterable[str], unseen_bits: float) -> "Automaton":
+        """The automaton in which a move that no example made costs ``unseen_bits`` and keeps the state."""
+        symbols = (*alphabet, END)
+        return Automaton([dict.fromkeys(symbols, (unseen_bits, state)) | own for state, own in enumerate(self.moves)])
+
+    def spelled_out(self, members: Callable[[str], Sequence[str]]) -> "Automaton":
+        """The automaton over the ``members`` of its symbols, which share their symbol's probability equally."""
+
+        def shared(own: dict[str, tuple[float, int]]) -> Iterator[tuple[str, tuple[float, int]]]:
+            for symbol, (cost, state) in own.items():
+                spellings = [END] if symbol == END else members(symbol)
+                yield from ((spelling, (cost + log2(len(spellings)), state)) for spelling in spellings)
+
+        return Automaton([dict(shared(own)) for own in self.moves])
 
 
 def infer_automaton(examples: Iterable[Sequence[str]], alpha: float = 0.001) -> Automaton:
@@ -58,7 +76,7 @@ def last_symbols_automaton(examples: Iterable[Sequence[str]], memory: int) -> Au
     """The automaton in which all prefixes that end in the same ``memory`` symbols are merged."""
     counts: dict[tuple, Counter] = {(): Counter()}
     for example in examples:
-        for at, symbol in enumerate((*example, _END)):
+        for at, symbol in enumerate((*example, END)):
             counts.setdefault(tuple(example[max(at - memory, 0) : at]), Counter())[symbol] += 1
     numbers = {state: number for number, state in enumerate(counts)}
 
@@ -77,7 +95,7 @@ def _prefix_tree(examples: Iterable[Sequence[str]]) -> _State:
             if symbol not in state.next:
                 state.next[symbol] = _State()
             state = state.next[symbol]
-        state.counts[_END] += 1
+        state.counts[END] += 1
     return root
 
 

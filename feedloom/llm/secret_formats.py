@@ -4,13 +4,13 @@ import os.path
 import re
 import string
 from collections.abc import Iterable, Iterator, Mapping
+from math import inf
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from feedloom.llm.automata import Automaton, infer_automaton, last_symbols_automaton
+from feedloom.llm.automata import END, Automaton, infer_automaton, last_symbols_automaton
 from feedloom.llm.credential_examples import ORDINARY
 
 # The fixed patterns, each with the least length of its secret, which is its last group.
@@ -19,14 +19,19 @@ BASE_PATTERNS = {
     "access": (r"(AKIA[A-Z0-9]{12,})", 16),
     "hex": (r"([0-9a-f]{32,})", 32),
 }
-_CANDIDATE = r"[A-Za-z0-9][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]"
+# A candidate is a run of key characters, or any stretch of one from one of its separators to another.
+_SEPARATORS = "+/_.-"
+_SEPARATOR = re.compile(f"[{_SEPARATORS}]")
+MIN_LENGTH = 16
 
-# Formats are learned over these classes of characters; any other character is a class of its own.
+# Formats are learned over these classes of characters. Any other character is a symbol of its own, and so is one that
+# all examples of a kind start with.
 _CLASSES = (string.digits, "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ")
-_CLASS_OF = str.maketrans({character: members[0] for members in _CLASSES for character in members})
-_BITS_WITHIN_CLASS = {character: float(np.log2(len(members))) for members in _CLASSES for character in members}
+_CLASS_OF = {character: members for members in _CLASSES for character in members}
 # What a move costs that no ordinary example made. It is low, so that being unusual is not enough to be a secret.
 _UNSEEN_BITS = 4.0
+# What it costs to begin or end inside a run, so that a key with separators of its own is not trimmed.
+_CUT_BITS = 8.0
 
 
 class Span(NamedTuple):
@@ -42,34 +47,64 @@ class Span(NamedTuple):
     bits: float | None = None
 
 
-class Format(NamedTuple):
-    """The fixed ``prefix`` of a kind's examples, the range of their lengths, and an automaton for the rest."""
-
-    kind: str
-    prefix: str
-    lengths: range
-    body: Automaton
-
-
 class Grammar(NamedTuple):
-    """The formats of secrets, and automata of ordinary strings, of which the one that fits a candidate best counts."""
+    """An automaton for each kind of secret, and some for ordinary strings, of which the best fitting one counts.
 
-    formats: list[Format]
+    The automata are all there is to a format: its fixed prefix is a chain of states, and its length is a matter of
+    their probabilities of ending.
+    """
+
+    formats: dict[str, Automaton]
     ordinary: list[Automaton]
 
     def best_format(self, candidate: str) -> tuple[float, str]:
         """log2 of how much likelier the candidate is in its best format than as an ordinary string, and the kind."""
-        shape = candidate.translate(_CLASS_OF)
-        best, best_kind = float("inf"), ORDINARY
-        for kind, prefix, lengths, body in self.formats:
-            if len(candidate) in lengths and candidate.startswith(prefix):
-                # An ordinary string would also have to pick the prefix's very characters from their classes.
-                bits = body.bits(shape[len(prefix) :]) - sum(_BITS_WITHIN_CLASS.get(c, 0) for c in prefix)
-                if bits < best:
-                    best, best_kind = bits, kind
-        if best_kind == ORDINARY:
-            return float("-inf"), ORDINARY
-        return min(automaton.bits(shape, _UNSEEN_BITS) for automaton in self.ordinary) - best, best_kind
+        best, kind = min(((own.bits(candidate), kind) for kind, own in self.formats.items()), default=(inf, ORDINARY))
+        if best == inf:
+            return -inf, ORDINARY
+        return min(automaton.bits(candidate) for automaton in self.ordinary) - best, kind
+
+    def secrets_in(self, text: str, run: Span, min_bits: float, min_length: int = MIN_LENGTH) -> Iterator[Span]:
+        """The candidates of a run that score ``min_bits`` or more, best first, but for those that overlap a better.
+
+        If the whole run is a secret of the same kind as its best stretch, it is reported whole.
+        """
+        characters = text[run.start : run.end]
+        stretches = {(0, len(characters))}
+        if _SEPARATOR.search(characters):
+            usual = list(self.ordinary[-1].costs(characters))
+            stretches.update(*(_best_stretches(own, characters, usual) for own in self.formats.values()))
+        scored = []
+        for start, end in (stretch for stretch in stretches if stretch[1] - stretch[0] >= min_length):
+            bits, kind = self.best_format(characters[start:end])
+            scored.append((bits - _CUT_BITS * ((start > 0) + (end < len(characters))), start, end, kind))
+        scored = sorted((candidate for candidate in scored if candidate[0] >= min_bits), reverse=True)
+        whole = [candidate for candidate in scored if candidate[1:] == (0, len(characters), scored[0][3])]
+        taken = bytearray(len(characters))
+        for bits, start, end, kind in whole or scored:
+            if taken.find(1, start, end) < 0:
+                taken[start:end] = b"\1" * (end - start)
+                yield Span(kind, run.start + start, run.start + end, run.start + start, bits)
+
+
+def _best_stretches(automaton: Automaton, run: str, usual: list[float]) -> list[tuple[int, int]]:
+    """The (start, end) between separators on which a format saves most over the ``usual`` cost of each character.
+
+    This is Viterbi's algorithm. Of all starts that lead to one state only the best goes on, so all stretches of a run
+    are scored in time linear in its length.
+    """
+    threads, best = {0: (0.0, 0)}, {}
+    for at, character in enumerate((*run, END)):
+        advanced = {0: (-_CUT_BITS, at + 1)} if character in _SEPARATORS else {}
+        for state, (saved, start) in threads.items():
+            moves = automaton.moves[state]
+            if character in _SEPARATORS and END in moves:  # The end of the run is the empty string, and so counts.
+                best[start] = max((saved - moves[END][0] - _CUT_BITS * (at < len(run)), at), best.get(start, (0.0, 0)))
+            if character in moves:
+                cost, following = moves[character]
+                advanced[following] = max((saved + usual[at] - cost, start), advanced.get(following, (-inf, 0)))
+        threads = advanced
+    return [(start, end) for start, (saved, end) in best.items() if saved > 0]
 
 
 def infer_grammar(examples: Mapping[str, list[str]], min_examples: int) -> Grammar:
@@ -78,20 +113,28 @@ def infer_grammar(examples: Mapping[str, list[str]], min_examples: int) -> Gramm
     Ordinary strings are so varied that a new one can take a wrong turn in the inferred automaton and never recover.
     The second automaton forgets all but the last two characters, so it cannot.
     """
-    formats = []
-    for kind, values in sorted(examples.items()):
-        if kind != ORDINARY and len(values) >= min_examples:
-            prefix = os.path.commonprefix(values)
-            body = infer_automaton(value[len(prefix) :].translate(_CLASS_OF) for value in values)
-            formats.append(Format(kind, prefix, range(min(map(len, values)), max(map(len, values)) + 1), body))
-    ordinary = [value.translate(_CLASS_OF) for value in examples.get(ORDINARY, ())]
-    return Grammar(formats, [infer_automaton(ordinary), last_symbols_automaton(ordinary, memory=2)])
-
-
-def read_texts(texts: pa.Array) -> Iterator[tuple[str, list[Span], list[Span]]]:
-    """Each text with the spans of the fixed patterns, and the candidates that none of those covers."""
+
+    def symbols(values: list[str]) -> list[list[str]]:
+        """Each character as the text of all characters that it stands for."""
+        fixed = len(os.path.commonprefix(values)) if len(values) >= min_examples else 0
+        return [[*value[:fixed], *(_CLASS_OF.get(c, c) for c in value[fixed:])] for value in values]
+
+    formats = {
+        kind: infer_automaton(symbols(values)).spelled_out(list)
+        for kind, values in sorted(examples.items())
+        if kind != ORDINARY and len(values) >= min_examples
+    }
+    usual = symbols(examples.get(ORDINARY, []))
+    ordinary = [infer_automaton(usual), last_symbols_automaton(usual, memory=2)]
+    alphabet = [*_CLASSES, *_SEPARATORS]
+    return Grammar(formats, [own.completed(alphabet, _UNSEEN_BITS).spelled_out(list) for own in ordinary])
+
+
+def read_texts(texts: pa.Array, min_length: int = MIN_LENGTH) -> Iterator[tuple[str, list[Span], list[Span]]]:
+    """Each text with the spans of the fixed patterns, and the runs of key characters that none of those covers."""
+    run = rf"[A-Za-z0-9][A-Za-z0-9+/_.-]{{{max(min_length - 2, 0)},}}[A-Za-z0-9+/_-]"
     # Arrow's matcher cannot say where all matches are, but it is much faster at saying that there is none.
-    patterns = [pattern for pattern, _ in BASE_PATTERNS.values()] + [_CANDIDATE]
+    patterns = [pattern for pattern, _ in BASE_PATTERNS.values()] + [run]
     occurs = {pattern: pc.match_substring_regex(texts, pattern).to_pylist() for pattern in patterns}
     for row, text in enumerate(texts.to_pylist()):
         found = {pattern: re.finditer(pattern, text, re.ASCII) if occurs[pattern][row] else () for pattern in patterns}
@@ -102,11 +145,11 @@ def read_texts(texts: pa.Array) -> Iterator[tuple[str, list[Span], list[Span]]]:
             if match.end(1) - match.start(1) >= least
         ]
         base.sort(key=lambda span: span.start)
-        candidates = (Span(ORDINARY, *match.span(), match.start()) for match in found[_CANDIDATE])
-        yield text, base, list(_uncovered(candidates, base))
+        runs = (Span(ORDINARY, *match.span(), match.start()) for match in found[run])
+        yield text, base, list(uncovered(runs, base))
 
 
-def _uncovered(candidates: Iterable[Span], base: list[Span]) -> Iterator[Span]:
+def uncovered(candidates: Iterable[Span], base: list[Span]) -> Iterator[Span]:
     """The candidates that lie in no base span. Both are in order of their starts."""
     passed, covered_to = 0, 0
     for candidate in candidates:

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.arrays import map_texts
 from feedloom.llm.credential_examples import example_credentials
-from feedloom.llm.secret_formats import Grammar, Span, infer_grammar, read_texts
+from feedloom.llm.secret_formats import MIN_LENGTH, Grammar, Span, infer_grammar, read_texts, uncovered
 
 MIN_BITS = 16.0
-_LONGEST_EXAMPLE = 1000
 _SPAN = pa.struct(zip(Span._fields, [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64()]))
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, value_start: bigint, bits: double>>"
 _EXAMPLE = pa.struct({"kind": pa.string(), "value": pa.string()})
@@ -39,13 +38,13 @@ def labelled_by_patterns(docs: DataFrame) -> DataFrame:
     return docs.select(found.alias("found")).select(F.inline("found"))
 
 
-def fit_grammar(labelled: DataFrame, max_examples: int = 1000, min_examples: int = 20) -> Grammar:
+def fit_grammar(labelled: DataFrame, max_examples: int = 1000, min_examples: int = 20, longest: int = 1000) -> Grammar:
     """Infer an automaton for each ``kind`` of ``value``; the kind ``ordinary`` stands for all that is no secret.
 
-    The fit uses a sample of at most ``max_examples`` distinct values of up to 1,000 characters per kind. Kinds with
-    fewer than ``min_examples`` are not learned, and rows with a null are ignored.
+    The fit uses a sample of at most ``max_examples`` distinct values of up to ``longest`` characters per kind.
+    Kinds with fewer than ``min_examples`` are not learned, and rows with a null are ignored.
     """
-    usable = labelled.select("kind", "value").dropna().where(F.length("value") <= _LONGEST_EXAMPLE)
+    usable = labelled.select("kind", "value").dropna().where(F.length("value") <= longest)
     # One value wins each slot, and does so before the shuffle, so no task gathers a whole kind.
     slots = usable.groupBy("kind", F.pmod(F.xxhash64("value"), F.lit(max_examples)))
     sample = slots.agg(F.min_by("value", F.xxhash64("value")).alias("value")).select("kind", "value")
@@ -55,25 +54,35 @@ def fit_grammar(labelled: DataFrame, max_examples: int = 1000, min_examples: int
     return infer_grammar(examples, min_examples)
 
 
-def secret_spans(text: Column | str, grammar: Grammar, min_bits: float = MIN_BITS) -> Column:
+def secret_spans(
+    text: Column | str, grammar: Grammar, min_bits: float = MIN_BITS, min_length: int = MIN_LENGTH
+) -> Column:
     """The secrets of a whole text with the fields of ``Span``, in code points, ordered by start.
 
-    The matches of the fixed patterns are always there, with null ``bits``. Every other run of 16 or more key
-    characters is a candidate, and is added if some format makes it 2^``min_bits`` times likelier than an ordinary
-    string. At one start, fixed patterns come first, in their order. A null text is empty and has no secret.
+    The matches of the fixed patterns are always there, with null ``bits``. Every other run of ``min_length`` or more
+    key characters is a candidate, however long, and so is every such stretch between two of its separators, as in a
+    path. A candidate is added if some format makes it 2^``min_bits`` times likelier than an ordinary string. At one
+    start, fixed patterns come first, in their order. A null text is empty and has no secret.
     """
 
-    def scan(text: str, base: list[Span], candidates: list[Span]) -> list[Span]:
-        scored = ((span, *grammar.best_format(text[span.start : span.end])) for span in candidates)
-        added = [span._replace(kind=kind, bits=bits) for span, bits, kind in scored if bits >= min_bits]
-        return sorted(base + added, key=lambda span: span.start)
+    def scan(text: str, base: list[Span], runs: list[Span]) -> list[Span]:
+        added = (span for run in runs for span in grammar.secrets_in(text, run, min_bits, min_length))
+        return sorted([*base, *uncovered(sorted(added, key=by_start), base)], key=by_start)
+
+    def by_start(span: Span) -> int:
+        return span.start
 
     def scan_all(texts: pa.Array) -> pa.Array:
-        return pa.array([scan(*found) for found in read_texts(texts)], pa.list_(_SPAN))
+        return pa.array([scan(*found) for found in read_texts(texts, min_length)], pa.list_(_SPAN))
 
     return map_texts(text, scan_all, _SPANS)
 
 
-def scan_secrets(docs: DataFrame, grammar: Grammar, min_bits: float = MIN_BITS) -> DataFrame:
-    """``doc_id`` and the ``spans`` of ``secret_spans`` for every row, repeated or not. Nothing is shuffled."""
-    return docs.select("doc_id", secret_spans("text", grammar, min_bits).alias("spans"))
+def scan_secrets(
+    docs: DataFrame, grammar: Grammar, min_bits: float = MIN_BITS, min_length: int = MIN_LENGTH
+) -> DataFrame:
+    """``doc_id`` and the ``spans`` of ``secret_spans`` for every row, repeated or not. Nothing is shuffled.
+
+    Long texts are scanned whole, in time linear in their length, and an empty table gives no rows.
+    """
+    return docs.select("doc_id", secret_spans("text", grammar, min_bits, min_length).alias("spans"))

@@ -2,6 +2,8 @@
 
 import hashlib
 import re
+import string
+import time
 from itertools import product
 from random import Random
 
@@ -91,6 +93,55 @@ def test_learned_formats_add_to_the_fixed_ones_and_spare_ordinary_strings(spark,
     assert kinds_and_values(spark, grammar, text) == [("github_token", token), ("assign", token), ("hex", "ab12" * 8)]
 
 
+def added(grammar, text: str) -> list[str]:
+    ((_, _, runs),) = read_texts(pa.array([text]))
+    return [text[span.start : span.end] for run in runs for span in grammar.secrets_in(text, run, MIN_BITS)]
+
+
+def random_key(chance: Random, length: int, extra: str = "") -> str:
+    return "".join(chance.choices(string.ascii_letters + string.digits + extra, k=length))
+
+
+@pytest.mark.parametrize("length, least", [(20, 40), (89, 100), (128, 100), (5000, 100)])
+def test_keys_of_lengths_that_no_example_has(grammar, length, least):
+    keys = [random_key(Random(seed), length) for seed in range(100)]
+    assert sum(added(grammar, f"use {key} here") == [key] for key in keys) >= least
+
+
+def test_long_web_tokens(grammar):
+    for chance in map(Random, range(50)):
+        token = "eyJ{}.eyJ{}.{}".format(*(random_key(chance, length, "-_") for length in (33, 700, 342)))
+        assert added(grammar, f"Bearer {token}") == [token]
+
+
+@pytest.mark.parametrize("around", ["https://example.org/api/v2/{}/user/list", "Use {}.Then go on", "first/{0}/or/{0}"])
+def test_tokens_inside_longer_runs(grammar, around):
+    tokens = [f"ghp_{random_key(Random(seed), 36)}" for seed in range(100)]
+    assert sum(added(grammar, around.format(t)) == [t] * around.count("{") for t in tokens) >= 95
+
+
+def test_the_best_candidate_of_a_run_is_that_of_scoring_every_stretch(grammar):
+    examples, n_equal = [value for _, value in example_credentials(12, seed=3)], 0
+    runs = [f"data/{value}/index.json" for value in examples]
+    for run in runs:
+        cuts = [-1, *(at for at, character in enumerate(run) if character in "+/_.-"), len(run)]
+        stretches = [(a + 1, b) for a in cuts for b in cuts if b - a > 16]
+        scores = [(grammar.best_format(run[a:b])[0] - 8 * ((a > 0) + (b < len(run))), run[a:b]) for a, b in stretches]
+        n_equal += added(grammar, run)[:1] == [text for bits, text in [max(scores)] if bits >= MIN_BITS]
+    assert n_equal >= 0.95 * len(runs)
+
+
+def test_a_prefix_is_a_chain_of_states(grammar):
+    moves = grammar.formats["github_token"].moves
+    assert moves[:4] == [{character: (0, state)} for state, character in enumerate("ghp_", 1)]
+
+
+def test_a_run_with_very_many_separators_takes_linear_time(grammar):
+    blob, began = "A" + random_key(Random(1), 100_000, "+/") + "z", time.process_time()
+    assert added(grammar, f"{blob} {'a/' * 50_000}") == [blob]
+    assert time.process_time() - began < 10
+
+
 def test_a_format_that_the_corpus_assigns_is_found_where_it_stands_alone(spark):
     chance = Random(3)
     *known, unseen = (f"acme-{chance.randrange(10**6):06}-{chance.randrange(10**8):08}" for _ in range(61))
