@@ -4,7 +4,8 @@ Everything here is a native Spark expression. A message is a row of ``conv_id``,
 more columns are read if they exist and are strings:
 
 ``tool_calls``    a JSON array of ``{"id", "name", "arguments", "after"}``; ``after`` lists the ids of the calls whose
-                  results this one needs, and ``arguments`` is a JSON value or a string that holds one
+                  results this one needs, and ``arguments`` is a JSON value or a string that holds one. The name and
+                  the arguments may also lie in an object ``function``. Any other field is kept as it is.
 ``tool_call_id``  the id of the call that this message answers
 """
 
@@ -13,12 +14,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.joins import lookup, salted_join
+from feedloom.functions.basic import evaluate_once
 from feedloom.llm.json_schema import Schemas, json_type
+from feedloom.operators.ranking import with_row_number
+from feedloom.operators.skew import salted_join
 from feedloom.sources.scratch import materialize
 
 _LINK = ["conv", "id"]
-_CALLS = "array<struct<id: string, name: string, arguments: variant, after: array<string>>>"
+_OBJECT = "map<string, variant>"
+_STRING_OR_NUMBER = r'"(?:[^"\\]++|\\.)*+"|(-?\d[\d.eE+-]*+)'
 
 
 def format_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -32,6 +36,7 @@ def format_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     Nothing is dropped; what is wrong is named in ``errors``, as ``<call id>:<error>`` for calls and results:
 
     - ``malformed_calls``: ``tool_calls`` is no array of objects; it is kept as the text ``raw_tool_calls``.
+    - ``inexact_number``: a number has no exact form as a double or in 38 digits; ``raw_tool_calls`` is kept too.
     - ``missing_id``, ``duplicate_id``: a call has no id, or that of an earlier one, which keeps the result.
     - ``unknown_tool``, ``malformed_arguments``, or a broken schema keyword with its path, as in ``type:$.limit``.
     - ``unmet_dependency``: ``after`` names no call of this or an earlier message.
@@ -51,39 +56,21 @@ def format_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     return _serialised(linked.unionByName(plain, allowMissingColumns=True))
 
 
-def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping], turns_per_part: int = 512) -> DataFrame:
-    """Conversations as canonical JSON ``{"conv_id", "messages"}``, by the rules of ``format_messages``.
+def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    """Conversations as their messages in order, by the rules of ``format_messages``, with one verdict for each.
 
-    The columns are ``conv_id``, ``part``, ``json``, ``n_messages``, ``n_calls``, ``errors`` and ``valid``. A row holds
-    the turns of one multiple of ``turns_per_part``, so most conversations are one row and none needs one task. Where
-    tied turns crowd more messages than that into a part, it is cut further. Sorting by ``part`` restores the
-    order. Repeated rows count once, and an empty table gives no rows.
+    The columns are ``conv_id``, ``position`` (from 1), the message's ``json``, ``n_calls`` and ``errors``, and the
+    conversation's ``n_messages`` and ``valid``, which means that none of them has an error. Only the order of turns
+    matters, not their numbers. A row per message is the one shape that fits a conversation of any length, and no task
+    holds a whole one. Texts are kept whole, repeated rows count once, and an empty table gives no rows.
     """
-
-    def block_of(turn: str) -> Column:
-        turns = F.floor(F.col(turn).cast("decimal(20)") / turns_per_part).cast("long")
-        return F.struct("conv_id", turns.alias("turns"))
-
-    n_slots = F.ceil(F.count("*") / turns_per_part).alias("n_slots")
-    crowded = messages.groupBy(block_of("turn").alias("block")).agg(n_slots).where("n_slots > 1")
-    formatted = format_messages(messages, tools).withColumn("block", block_of("place.turn"))
-    sized = lookup(formatted, crowded, ["block"], F.col("place"), "left")
-    slot = F.floor((F.col("place.tie") / float(1 << 64) + 0.5) * F.col("n_slots"))
-    part = F.when(slot.isNull(), F.array("block.turns")).otherwise(F.array("block.turns", "place.turn", slot))
-
-    members = F.sort_array(F.collect_set(F.struct("place", "json", "n_calls", "errors"))).alias("members")
-    parts = sized.groupBy("conv_id", part.alias("part")).agg(members)
-    opening = F.to_json(F.struct("conv_id"), {"ignoreNullFields": "false"})
-    opening = F.substring(opening, 1, F.length(opening) - 1)
-    return parts.select(
-        "conv_id",
-        "part",
-        F.concat(opening, F.lit(',"messages":['), F.array_join("members.json", ","), F.lit("]}")).alias("json"),
-        F.size("members").alias("n_messages"),
-        F.aggregate("members.n_calls", F.lit(0), lambda total, n: total + n).alias("n_calls"),
-        F.flatten("members.errors").alias("errors"),
-        (F.size(F.flatten("members.errors")) == 0).alias("valid"),
-    )
+    formatted = materialize(format_messages(messages, tools).withColumn("conv", F.struct("conv_id")), "messages")
+    places = materialize(formatted.select("conv", "place", (F.size("errors") == 0).alias("sound")).distinct(), "places")
+    verdicts = places.groupBy("conv").agg(F.count("*").alias("n_messages"), F.bool_and("sound").alias("valid"))
+    numbered = with_row_number(places, ["conv"], ["place"], "position")
+    judged = salted_join(numbered, verdicts, ["conv"], F.col("position"), "inner")
+    whole = formatted.join(judged, ["conv", "place"]).dropDuplicates(["conv", "place"])
+    return whole.select("conv_id", "position", "json", "n_calls", "errors", "n_messages", "valid")
 
 
 def _read(messages: DataFrame) -> DataFrame:
@@ -104,6 +91,38 @@ def _read(messages: DataFrame) -> DataFrame:
     )
 
 
+def _unnested(call: Column) -> Column:
+    """A call's fields, with the name and the arguments taken out of its ``function`` unless it has its own."""
+
+    def moves(key: Column) -> Column:
+        return key.isin("name", "arguments") & ~F.array_contains(F.map_keys(call), key)
+
+    inner = _field(call, "function").try_cast(_OBJECT)
+    moved, rest = F.map_filter(inner, lambda key, _: moves(key)), F.map_filter(inner, lambda key, _: ~moves(key))
+    function = F.map_filter(F.create_map(F.lit("function"), F.to_variant_object(rest)), lambda _, __: F.size(rest) > 0)
+    flat = F.map_concat(F.map_filter(call, lambda key, _: key != "function"), moved, function)
+    return F.when(F.size(moved) > 0, flat).otherwise(call)
+
+
+def _known_fields(call: Column) -> Column:
+    types = {"id": "string", "name": "string", "arguments": "variant", "after": "array<string>"}
+    return F.struct(call.alias("fields"), *(_field(call, key).try_cast(kind).alias(key) for key, kind in types.items()))
+
+
+def _field(call: Column, key: str) -> Column:
+    return F.try_element_at(call, F.lit(key))
+
+
+def _has_inexact_number(text: Column) -> Column:
+    """Whether a number in a JSON text has other significant digits once it has been parsed and written."""
+
+    def digits(number: Column) -> Column:
+        return F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))
+
+    numbers = F.array_remove(F.regexp_extract_all(text, F.lit(_STRING_OR_NUMBER), 1), "")
+    return F.exists(numbers, lambda number: ~digits(number).eqNullSafe(digits(F.to_json(F.try_parse_json(number)))))
+
+
 def _topological_order(calls: Column) -> Column:
     """The positions of one message's calls in Kahn's order: wave after wave of those that wait for no other.
 
@@ -128,15 +147,15 @@ def _topological_order(calls: Column) -> Column:
 def _ordered_calls(rows: DataFrame, schemas: Schemas) -> DataFrame:
     """One row per call, with its ``step`` in its message, its canonical ``json`` and the ``errors`` it has alone."""
     calling = rows.where("tool_calls IS NOT NULL").select("conv", "own", "tool_calls").distinct()
-    # Exploding one value computes it once, where a filter or a lambda on it would compute it again and again.
-    parsed = calling.withColumn("calls", F.explode(F.array(F.try_parse_json("tool_calls").try_cast(_CALLS))))
-    usable = parsed.where((F.size("calls") > 0) & F.forall("calls", lambda call: call.isNotNull()))
-    ordered = usable.withColumn("order", F.explode(F.array(_topological_order(F.col("calls")))))
+    objects = F.try_parse_json("tool_calls").try_cast(f"array<{_OBJECT}>")
+    parsed = calling.withColumn("calls", evaluate_once(F.transform(F.transform(objects, _unnested), _known_fields)))
+    usable = parsed.where((F.size("calls") > 0) & F.forall("calls", lambda call: call["fields"].isNotNull()))
+    ordered = usable.withColumn("order", evaluate_once(_topological_order(F.col("calls"))))
     calls = ordered.select("conv", "own", "order", F.posexplode("calls").alias("position", "call"))
 
     given = F.coalesce("call.arguments", F.parse_json(F.lit("{}")))
-    unwrapped = F.when(json_type(given) == "string", F.try_parse_json(given.cast("string"))).otherwise(given)
-    calls = calls.select("*", F.explode(F.array(unwrapped)).alias("arguments"))
+    calls = calls.withColumn("wrapped", evaluate_once(F.when(json_type(given) == "string", given.cast("string"))))
+    calls = calls.withColumn("arguments", evaluate_once(F.nvl2("wrapped", F.try_parse_json("wrapped"), given)))
     turn_taken = F.array_position("order", F.col("position"))
     name, arguments = F.col("call.name"), F.col("arguments")
     errors = _named(
@@ -147,14 +166,18 @@ def _ordered_calls(rows: DataFrame, schemas: Schemas) -> DataFrame:
     )
     violations = F.when(arguments.isNotNull(), schemas.violations(name, arguments)).otherwise(F.array())
     after = F.sort_array(F.array_distinct(F.array_compact("call.after")))
-    written = F.when(F.size(after) > 0, after).alias("after"), F.coalesce(arguments, given).alias("arguments")
+    no_needs = F.size(after).eqNullSafe(0)
+    canonical = F.create_map(F.lit("after"), after.cast("variant"), F.lit("arguments"), arguments)
+    fields = F.map_zip_with(canonical, "call.fields", lambda _, rewritten, own: F.coalesce(rewritten, own))
+    written = F.map_filter(fields, lambda key, value: (key != "after") | (json_type(value) != "null") & ~no_needs)
     return calls.select(
         "conv",
         "own",
         "call.id",
         after.alias("after"),
         F.when(turn_taken > 0, turn_taken).otherwise(F.size("order") + F.col("position") + 1).alias("step"),
-        F.to_json(F.struct(*written, "call.id", name)).alias("json"),
+        F.to_json(written).alias("json"),
+        F.when(arguments.isNotNull(), _has_inexact_number(F.col("wrapped"))).alias("inexact"),
         F.concat(errors, violations).alias("errors"),
     )
 
@@ -181,8 +204,9 @@ def _checked_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
         duplicate_id=~is_first, unmet_dependency=F.col("unmet"), missing_result=is_first & F.col("answer").isNull()
     )
     call = F.struct("step", "json", _about_id(F.concat("errors", found)).alias("errors"))
-    gathered = linked.groupBy("conv", "own").agg(F.sort_array(F.collect_list(call)).alias("calls"))
-    return gathered.selectExpr("conv", "own", "calls.json AS calls", "flatten(calls.errors) AS call_errors")
+    listed, inexact = F.sort_array(F.collect_list(call)).alias("calls"), F.bool_or("inexact").alias("inexact")
+    gathered = linked.groupBy("conv", "own").agg(listed, inexact)
+    return gathered.selectExpr("conv", "own", "inexact", "calls.json AS calls", "flatten(calls.errors) AS call_errors")
 
 
 def _serialised(rows: DataFrame) -> DataFrame:
@@ -192,10 +216,12 @@ def _serialised(rows: DataFrame) -> DataFrame:
     says_none = F.col("tool_calls").rlike(r"\A\s*(\[\s*\]|null)?\s*\z")
     malformed = F.col("calls").isNull() & ~says_none
     result_errors = _named(orphan_result=F.col("id").isNotNull() & F.col("call").isNull(), repeated_result=~answers)
-    errors = F.concat(_named(malformed_calls=malformed), F.coalesce("call_errors", F.array()), _about_id(result_errors))
+    inexact = F.col("calls").isNotNull() & (F.col("inexact") | _has_inexact_number(F.col("tool_calls")))
+    own_errors = _named(malformed_calls=malformed, inexact_number=inexact)
+    errors = F.concat(own_errors, F.coalesce("call_errors", F.array()), _about_id(result_errors))
     fields = {
         "content": F.col("text"),
-        "raw_tool_calls": F.when(malformed, F.col("tool_calls")),
+        "raw_tool_calls": F.when(malformed | inexact, F.col("tool_calls")),
         "role": F.col("role"),
         "tool_call_id": F.col("id"),
         "tool_calls": F.transform("calls", lambda call: F.parse_json(call)),

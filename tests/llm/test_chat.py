@@ -56,6 +56,16 @@ def random_plan(chance: Random) -> dict[str, list[str]]:
 
 
 PLANS = {conv_id: random_plan(Random(conv_id)) for conv_id in range(100, 110)}
+NUMBERINGS = {5: (0, 1, 2), 6: (511, 512, 513), 7: (1_780_000_000, 1_780_003_600, 1_780_090_000)}
+# Arguments, and whether their numbers can be written exactly.
+NUMBERS = {
+    "[0.10, -0, 12345678901234567890123456789012345678]": True,
+    '{"text": "1e999 \\" 1e999"}': True,
+    "[1e999]": False,
+    "[1e-999]": False,
+    f"[{'123456' * 7}]": False,
+    '"[1e999]"': False,
+}
 CONVERSATIONS = {
     1: [
         said(0, 'Où "aller"?\n'),
@@ -80,6 +90,16 @@ CONVERSATIONS = {
         said(2**63 - 1, "long " * 200_000),
     ],
     4: [said(turn, str(turn)) for turn in range(100)] + [said(60, f"tied {n}") for n in range(300)],
+    **{n: [said(a, "hi"), calling(b, call("a")), said(c, "bye")] for n, (a, b, c) in NUMBERINGS.items()},
+    8: [
+        calling(
+            0,
+            {"id": "a", "type": "function", "function": {"name": "trip", "arguments": '{"days": 2}'}, "after": []},
+            {"id": "b", "function": {"name": "any", "strict": True}, "trace": {"z": [1.5, None]}, "after": None},
+        ),
+        *(answer(1, call_id) for call_id in "ab"),
+    ],
+    9: [(n, None, None, f'[{{"id": "c{n}", "arguments": {given}}}]', None) for n, given in enumerate(NUMBERS)],
     None: [calling(None, call("a")), answer(0, "a")],
     **{
         conv_id: [calling(0, *(call(c, *after) for c, after in plan.items())), *(answer(1, c) for c in plan)]
@@ -91,22 +111,28 @@ CONVERSATIONS = {
 @pytest.fixture(scope="module")
 def formatted(spark):
     rows = [(conv_id, *row) for conv_id, rows in CONVERSATIONS.items() for row in rows]
-    return format_conversations(documents(spark, rows, MESSAGES), TOOLS, turns_per_part=50)
+    return format_conversations(documents(spark, rows, MESSAGES), TOOLS)
 
 
 @pytest.fixture(scope="module")
-def parts(formatted) -> dict:
-    rows = formatted.orderBy("part").toArrow().to_pylist()
+def transcripts(formatted) -> dict:
+    rows = formatted.toArrow().sort_by("position").to_pylist()
     return {conv_id: [row for row in rows if row["conv_id"] == conv_id] for conv_id in CONVERSATIONS}
 
 
-def messages_of(parts: list[dict]) -> list[dict]:
-    return [message for part in parts for message in json.loads(part["json"])["messages"]]
+def messages_of(rows: list[dict]) -> list[dict]:
+    return [json.loads(row["json"]) for row in rows]
+
 
+def summary(rows: list[dict]) -> tuple:
+    """A conversation's number of messages and of calls, its errors, and the verdict that all its rows share."""
+    ((n_messages, valid),) = {(row["n_messages"], row["valid"]) for row in rows}
+    assert [row["position"] for row in rows] == list(range(1, n_messages + 1))
+    return n_messages, sum(row["n_calls"] for row in rows), [error for row in rows for error in row["errors"]], valid
 
-def test_results_follow_their_calls_in_the_order_of_dependencies(parts):
-    (part,) = parts[1]
-    assert messages_of([part]) == [
+
+def test_results_follow_their_calls_in_the_order_of_dependencies(transcripts):
+    assert messages_of(transcripts[1]) == [
         {"role": "user", "content": 'Où "aller"?\n'},
         {
             "role": "assistant",
@@ -116,46 +142,65 @@ def test_results_follow_their_calls_in_the_order_of_dependencies(parts):
         {"role": "tool", "content": "second", "tool_call_id": "b"},
         {"role": "assistant", "content": "Voilà."},
     ]
-    assert (part["n_messages"], part["n_calls"], part["errors"], part["valid"]) == (5, 2, [], True)
+    assert summary(transcripts[1]) == (5, 2, [], True)
 
 
-def test_all_json_is_canonical(parts):
-    for text in (part["json"] for own in parts.values() for part in own):
+def test_all_json_is_canonical(transcripts):
+    for text in (row["json"] for rows in transcripts.values() for row in rows if "inexact_number" not in row["errors"]):
         assert text == json.dumps(json.loads(text), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
 @pytest.mark.parametrize("conv_id", PLANS)
-def test_calls_are_in_kahns_order(parts, conv_id):
+def test_calls_are_in_kahns_order(transcripts, conv_id):
     sorter, wanted = TopologicalSorter(PLANS[conv_id]), []
     sorter.prepare()
     while wave := sorted(sorter.get_ready(), key=list(PLANS[conv_id]).index):
         wanted += wave
         sorter.done(*wave)
-    calls, *results = messages_of(parts[conv_id])
+    calls, *results = messages_of(transcripts[conv_id])
     assert [one["id"] for one in calls["tool_calls"]] == [result["tool_call_id"] for result in results] == wanted
 
 
-def test_every_fault_is_named_and_nothing_is_dropped(parts):
-    (part,) = parts[2]
+def test_every_fault_is_named_and_nothing_is_dropped(transcripts):
     faults = """early:unmet_dependency missing_id behind:cyclic_dependency x:cyclic_dependency y:cyclic_dependency
         late:unknown_tool x:duplicate_id bad:malformed_arguments bad:missing_result late:repeated_result
         nobody:orphan_result malformed_calls"""
-    assert (part["errors"], part["valid"], part["n_calls"]) == (faults.split(), False, 8)
-    assert part["n_messages"] == len(CONVERSATIONS[2])
-    assert messages_of([part])[-1] == {"role": "assistant", "raw_tool_calls": "[1, 2"}
+    assert summary(transcripts[2]) == (len(CONVERSATIONS[2]), 8, faults.split(), False)
+    assert messages_of(transcripts[2])[-1] == {"role": "assistant", "raw_tool_calls": "[1, 2"}
+
+
+def test_only_the_order_of_turns_matters_and_the_verdict_covers_them_all(transcripts):
+    for conv_id in NUMBERINGS:
+        assert messages_of(transcripts[conv_id]) == messages_of(transcripts[5])
+        assert summary(transcripts[conv_id]) == (3, 1, ["a:missing_result"], False)
+
+
+def test_nested_calls_and_unknown_fields_survive(transcripts):
+    calls = messages_of(transcripts[8])[0]["tool_calls"]
+    assert calls == [
+        {"id": "a", "type": "function", "name": "trip", "arguments": {"days": 2}},
+        {"id": "b", "name": "any", "arguments": {}, "function": {"strict": True}, "trace": {"z": [1.5, None]}},
+    ]
+    assert summary(transcripts[8]) == (3, 2, [], True)
+
+
+def test_numbers_that_do_not_survive_are_flagged_and_kept_as_text(transcripts):
+    for row, (_, _, _, raw, _), exact in zip(transcripts[9], CONVERSATIONS[9], NUMBERS.values(), strict=True):
+        assert ("inexact_number" not in row["errors"]) == exact, raw
+        assert json.loads(row["json"]).get("raw_tool_calls") == (None if exact else raw)
 
 
-def test_odd_rows(parts):
-    assert [message.get("content") for message in messages_of(parts[3])] == [None, "", "none", "long " * 200_000]
-    assert [message["role"] for message in messages_of(parts[None])] == ["assistant", "tool"]
-    assert all(part["valid"] for part in parts[3] + parts[None])
+def test_odd_rows(transcripts):
+    assert [message.get("content") for message in messages_of(transcripts[3])] == [None, "", "none", "long " * 200_000]
+    assert [message["role"] for message in messages_of(transcripts[None])] == ["assistant", "tool"]
+    assert all(row["valid"] for row in transcripts[3] + transcripts[None])
 
 
-def test_a_long_conversation_is_cut_into_bounded_parts_even_where_turns_tie(parts):
-    texts = [message["content"] for message in messages_of(parts[4])]
+def test_a_long_conversation_keeps_its_order_even_where_turns_tie(transcripts):
+    texts = [message["content"] for message in messages_of(transcripts[4])]
     assert sorted(texts) == sorted(row[2] for row in CONVERSATIONS[4])
     assert texts[:60] + texts[-39:] == [str(turn) for turn in range(100) if turn != 60]
-    assert max(part["n_messages"] for part in parts[4]) < 100
+    assert summary(transcripts[4]) == (400, 0, [], True)
 
 
 def test_the_plan_is_native(formatted, capsys):
@@ -165,7 +210,7 @@ def test_the_plan_is_native(formatted, capsys):
 
 def test_conversations_without_tool_columns(spark):
     plain = frame(spark, PLAIN, [(1, 0, "user", "hi")]).withColumn("tool_calls", F.lit(7))
-    wanted = '{"conv_id":1,"messages":[{"content":"hi","role":"user"}]}'
+    wanted = '{"content":"hi","role":"user"}'
     assert tuples(format_conversations(plain, {}).select("json")) == [(wanted,)]
 
 
