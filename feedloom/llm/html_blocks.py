@@ -8,6 +8,7 @@ import html
 import math
 import re
 from collections import Counter
+from collections.abc import Iterable
 from typing import NamedTuple
 
 # Elements that end a block of text. All others, unknown ones too, are inline.
@@ -17,10 +18,11 @@ _BLOCK_TAGS = frozenset(
     "summary table tbody td tfoot th thead tr ul".split()
 )
 _EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is never shown as running text.
-_HIDDEN_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
+# Elements whose content is no markup, and so lasts until their end tag.
+_RAW_TAGS = frozenset("iframe noscript script style template textarea title".split())
+# Elements whose content is markup, but not running text. Left open, they end with their parent or where prose begins.
+_WIDGET_TAGS = frozenset("audio button canvas object select svg video".split())
+_PROSE_TAGS = frozenset("article h1 h2 main p section".split())
 # Elements that only gather others, and elements that an opening tag closes if they are innermost.
 _CONTAINER_TAGS = frozenset("article aside body div footer form header main nav section".split())
 _HEADINGS = {f"h{level}": 7 - level for level in range(1, 7)}
@@ -30,13 +32,23 @@ _CLOSED_BY["tr"] = {"td", "th", "tr"}
 # Tags, and words in the class, id or role of an element, that commonly mark content or the furniture around it.
 _CONTENT_TAGS = {"main": 1, "article": 2}
 _CONTENT_WORDS = {"main": 1, "content": 1, "article": 2, "post": 2, "entry": 2, "story": 2}
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs byline comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog discussion foot footer header legal login "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav search".split())
+_ADVERT_WORDS = frozenset("ad ads advert advertisement promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS.union(
+    "banner breadcrumb breadcrumbs byline comment comments complementary contentinfo cookie cookies footer header "
+    "login masthead menu modal nav navbar newsletter notice pager pagination popup related replies sidebar signup "
+    "subscribe toolbar widget".split()
+)
+# Words that as often name the topic of a section, and words that say nothing beside one of the others.
+_AMBIGUOUS_WORDS = frozenset(
+    "advertising alert consent copyright dialog discussion foot legal navigation reply share sharing side "
+    "social".split()
+)
+_FILLER_WORDS = frozenset(
+    "area article articles bar block body bottom box container entry inner item left links list page post posts "
+    "primary right section site slot stories text top unit".split()
 )
+NO_HINT, WEAK_HINT, STRONG_HINT = range(3)
 # A class such as "has-sidebar" describes what lies beside an element, not the element.
 _LAYOUT_CLASS = re.compile(r"(?<![\w-])(?:has|with|no|tag|category)[-_][\w-]*")
 
@@ -48,12 +60,13 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_END_OF = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in _HIDDEN_TAGS}
+_END_OF = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW_TAGS}
+_NEXT_OF = {tag: re.compile(rf"<(/?){tag}(?![^\s/>])|\Z", re.IGNORECASE) for tag in _WIDGET_TAGS}
 _HUGE_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
 class _Element(NamedTuple):
-    """An open element, with what it inherits from those around it."""
+    """An open element, with what it inherits from those around it. Elements are numbered in the order of opening."""
 
     tag: str = ""
     container: int = 0
@@ -61,7 +74,12 @@ class _Element(NamedTuple):
     link: bool = False
     heading: int = 0
     content: int = 0
+    #: How many of the open elements are furniture by their tag or by a strong hint.
     n_furniture: int = 0
+    #: The innermost weakly hinted element, or form if negative: it may be furniture, a section or a mere wrapper.
+    doubt: int = 0
+    #: The number of blocks before the outermost open article.
+    article_from: float = math.inf
     hidden: bool = False
 
 
@@ -80,7 +98,8 @@ FEATURES = (
     "next_words",
     "next_link_density",
     "heading",
-    "in_furniture",
+    "furniture_hint",
+    "in_titled_section",
     "content_mark",
     "below_best_mark",
     "container_share",
@@ -92,9 +111,11 @@ FEATURES = (
 class _Reader:
     def __init__(self):
         self.blocks: list[Block] = []
+        #: For each doubtful element, the doubtful one around it.
+        self.outer_doubts: dict[int, int] = {}
         self._open = [_Element()]
         self._n_open = Counter()
-        self._n_containers = 0
+        self._n_elements = 0
         self._pieces, self._linked, self._longest, self._owner = [], 0, 0, None
         self._after_break = False
 
@@ -117,9 +138,9 @@ class _Reader:
             self._pieces.append(" ")
             self._after_break = True
         if tag in _BLOCK_TAGS:
-            self._close("p")
+            self.close("p")
             while self._open[-1].tag in _CLOSED_BY.get(tag, ()):
-                self._close(self._open[-1].tag)
+                self.close(self._open[-1].tag)
         if tag not in _EMPTY_TAGS:
             self._open.append(self._element(tag, attributes))
             self._n_open[tag] += 1
@@ -127,7 +148,7 @@ class _Reader:
     def end(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self.end_block()
-        self._close(tag)
+        self.close(tag)
 
     def end_block(self) -> None:
         if self._longest:
@@ -136,33 +157,60 @@ class _Reader:
             self.blocks.append(Block(text, len(words), self._linked / len(text), self._owner))
         self._pieces, self._linked, self._longest = [], 0, 0
 
-    def _close(self, tag: str) -> None:
+    def open_widgets(self) -> list[str]:
+        return [tag for tag in _WIDGET_TAGS if self._n_open[tag]] if self._open[-1].hidden else []
+
+    def close(self, tag: str) -> None:
         """Close the innermost ``tag``, if one is open, and all that is open inside it."""
         n_before = self._n_open[tag]
         while n_before and self._n_open[tag] == n_before:
             self._n_open[self._open.pop().tag] -= 1
 
     def _element(self, tag: str, attributes: str) -> _Element:
-        outer = self._open[-1]
-        words, hidden = _read_attributes(attributes) if attributes and tag not in ("html", "body") else ((), False)
+        outer, is_block = self._open[-1], tag in _BLOCK_TAGS
+        self._n_elements = number = self._n_elements + 1
+        names, hidden = _read_attributes(attributes) if attributes and tag not in ("html", "body") else ([], False)
+        words = set().union(*names)
         content = max([outer.content, _CONTENT_TAGS.get(tag, 0), *(_CONTENT_WORDS.get(word, 0) for word in words)])
-        marks = _FURNITURE_WORDS.intersection(words) | _FURNITURE_TAGS & {tag}
-        # The header of an article holds its title.
-        n_furniture = outer.n_furniture + bool(marks - {"header"} if content == 2 else marks)
-        self._n_containers += 1
+        # The header of an article holds its title, and an article inside one is a comment or a teaser.
+        excused = {"header"} if content == 2 else set()
+        hint = max((_hint(name - excused) for name in names), default=NO_HINT)
+        is_furniture = tag in _FURNITURE_TAGS - excused or (tag == "article" and len(self.blocks) > outer.article_from)
+        doubt = -number if tag == "form" else number if is_block and hint == WEAK_HINT else outer.doubt
+        if doubt != outer.doubt:
+            self.outer_doubts[doubt] = outer.doubt
         gathers = tag in _CONTAINER_TAGS or (tag == "td" and not content)
-        containers = (self._n_containers, outer.container) if gathers else (outer.container, outer.outer_container)
-        link = outer.link or (tag == "a" and "href" in attributes.lower())
-        heading = _HEADINGS.get(tag, 0 if tag in _BLOCK_TAGS else outer.heading)
-        return _Element(tag, *containers, link, heading, content, n_furniture, hidden or outer.hidden)
-
-
-def _read_attributes(attributes: str) -> tuple[list[str], bool]:
-    """The words that name an element, and whether it is hidden."""
+        return _Element(
+            tag,
+            *((number, outer.container) if gathers else (outer.container, outer.outer_container)),
+            link=outer.link or (tag == "a" and "href" in attributes.lower()),
+            heading=_HEADINGS.get(tag, 0 if is_block else outer.heading),
+            content=content,
+            n_furniture=outer.n_furniture + (is_furniture or hint == STRONG_HINT),
+            doubt=doubt,
+            article_from=min(outer.article_from, len(self.blocks)) if tag == "article" else outer.article_from,
+            hidden=hidden or outer.hidden or tag in _WIDGET_TAGS or _is_inline_advert(tag, hint, words),
+        )
+
+
+def _read_attributes(attributes: str) -> tuple[list[set[str]], bool]:
+    """The words of each of an element's classes, id and role, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = _LAYOUT_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
-    return [word.lower() for word in _NAME_WORD.findall(names)], hidden
+    return [{word.lower() for word in _NAME_WORD.findall(name)} for name in names.split()], hidden
+
+
+def _hint(name: set[str]) -> int:
+    """How clearly a name marks furniture: "comment-list" does, and "related-work" or "discussion" may."""
+    if name & _FURNITURE_WORDS and not name - _FURNITURE_WORDS - _AMBIGUOUS_WORDS - _FILLER_WORDS:
+        return STRONG_HINT
+    return WEAK_HINT if name & _FURNITURE_WORDS or name & _AMBIGUOUS_WORDS else NO_HINT
+
+
+def _is_inline_advert(tag: str, hint: int, words: set[str]) -> bool:
+    """An advert in the middle of a paragraph has no block that could be classified, so it is left out at once."""
+    return hint == STRONG_HINT and tag not in _BLOCK_TAGS and not words.isdisjoint(_ADVERT_WORDS)
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -170,7 +218,7 @@ def text_blocks(page: str) -> list[Block]:
 
     One ``<br>`` is a space, and two in a row end a block.
     """
-    reader, position = _Reader(), 0
+    reader, position, unclosed = _Reader(), 0, {}
     while found := _MARKUP.search(page, position):
         if found.start() > position:
             reader.text(page[position : found.start()])
@@ -179,22 +227,49 @@ def text_blocks(page: str) -> list[Block]:
         tag = tag.lower()
         if closing:
             reader.end(tag)
-        elif tag in _END_OF:
-            if not attributes.endswith("/"):
+        elif tag in _RAW_TAGS or tag in _WIDGET_TAGS:
+            if tag in _RAW_TAGS and not attributes.endswith("/"):
                 position = _END_OF[tag].search(page, position).end()
+            elif not attributes.endswith("/"):
+                reader.close(tag)
+                reader.start(tag, attributes)
+                unclosed[tag] = not _NEXT_OF[tag].search(page, position)[1]
         elif tag:
+            for widget in filter(unclosed.get, reader.open_widgets() if tag in _PROSE_TAGS else ()):
+                reader.close(widget)
             reader.start(tag, attributes)
     reader.text(page[position:])
     reader.end_block()
-    return reader.blocks
+    return _without_wrappers(reader.blocks, reader.outer_doubts)
+
+
+def _mass(block: Block) -> float:
+    return block.n_words * (1 - block.link_density)
 
 
-def _in_furniture(blocks: list[Block]) -> list[bool]:
-    """Which blocks lie in furniture. What is around all marked content, title included, is a mere wrapper."""
+def _without_wrappers(blocks: list[Block], outer_doubts: dict[int, int]) -> list[Block]:
+    """Clear the marks of elements that merely wrap the content.
+
+    Furniture does if it is around all marked content, title included, or around the whole page. A doubtful element
+    does if it holds most of the page's prose, in three blocks or more. Any other form is furniture.
+    """
     marked = [block.element for block in blocks if block.element.content]
     is_titled = any(element.heading == _HEADINGS["h1"] for element in marked)
     n_wrappers = min((e.n_furniture for e in (marked if is_titled else [b.element for b in blocks])), default=0)
-    return [block.element.n_furniture > n_wrappers for block in blocks]
+    masses, sizes = Counter(), Counter()
+    for block in (block for block in blocks if block.element.n_furniture <= n_wrappers):
+        masses[block.element.doubt] += _mass(block)
+        sizes[block.element.doubt] += 1
+    for inner, outer in reversed(outer_doubts.items()):
+        masses[outer] += masses[inner]
+        sizes[outer] += sizes[inner]
+    wrappers = {doubt for doubt in outer_doubts if 2 * masses[doubt] > masses[0] and sizes[doubt] >= 3}
+
+    def settled(element: _Element) -> _Element:
+        doubt = 0 if element.doubt in wrappers else element.doubt
+        return element._replace(n_furniture=max(element.n_furniture - n_wrappers, 0) + (doubt < 0), doubt=doubt)
+
+    return [b._replace(element=settled(b.element)) for b in blocks] if outer_doubts or n_wrappers else blocks
 
 
 def _containers(blocks: list[Block]) -> list[int]:
@@ -204,31 +279,46 @@ def _containers(blocks: list[Block]) -> list[int]:
     return [e.container if sizes[e.container] > 1 else ~e.outer_container for e in elements]
 
 
+def _nearest_before(blocks: Iterable[Block], values: Iterable[tuple]) -> list[tuple]:
+    """For each block the value of the last one before it, passing over furniture. The first gets zeros."""
+    found, last = [], (0, 0.0, 0.0)
+    for block, value in zip(blocks, values):
+        found.append(last)
+        last = last if block.element.n_furniture else value
+    return found
+
+
 def block_features(blocks: list[Block]) -> list[tuple]:
-    """The ``FEATURES`` of each block of one page.
+    """The ``FEATURES`` of each block of one page. Tags and names are only features: the tree has the last word.
 
+    A block's neighbours are the nearest ones that are not furniture, so an advert does not part two paragraphs.
+    ``in_titled_section`` says that a doubtful element starts with a heading and holds the block itself, not in a box.
     ``content_mark`` is 2 in an article and 1 in a main part; ``below_best_mark`` compares it with the page's highest.
-    ``container_share`` compares the unlinked words of the block's container with those of the fullest one,
-    and is -1 in furniture.
+    ``container_share`` compares the unlinked words of the block's container with those of the fullest one.
     ``with_title`` is the share of the fullest container that has a top heading: positive inside it, else negative.
     """
-    in_furniture, containers = _in_furniture(blocks), _containers(blocks)
-    candidates = [pair for pair, is_out in zip(zip(blocks, containers), in_furniture) if not is_out]
-    masses = Counter()
+    containers, masses, openers = _containers(blocks), Counter(), {}
+    candidates = [(block, container) for block, container in zip(blocks, containers) if not block.element.n_furniture]
     for block, container in candidates:
-        masses[container] += block.n_words * (1 - block.link_density)
+        masses[container] += max(_mass(block), block.element.heading > _HEADINGS["h3"])
+        openers.setdefault(block.element.doubt, block.element)
     fullest = max(masses.values(), default=0) or 1
     # Rounded up, so that a title beside a very long text does not look like a container without words.
     share_of = Counter({container: math.ceil(100 * mass / fullest) / 100 for container, mass in masses.items()})
     best_mark = max((block.element.content for block, _ in candidates if block.link_density < 0.5), default=0)
-    titled = (container for block, container in candidates if block.element.heading == _HEADINGS["h1"])
+    top_heading = max([_HEADINGS["h2"], *(block.element.heading for block, _ in candidates)])
+    titled = (container for block, container in candidates if block.element.heading == top_heading)
     title = max(titled, key=masses.get, default=None)
 
-    counts = [(0, 0.0), *((block.n_words, block.link_density) for block in blocks), (0, 0.0)]
-    shares = [*(-1.0 if is_out else share_of[own] for own, is_out in zip(containers, in_furniture)), 0.0]
+    shares = [0.0 if block.element.n_furniture else share_of[own] for block, own in zip(blocks, containers)]
+    counts = [(block.n_words, block.link_density, share) for block, share in zip(blocks, shares)]
+    before, after = _nearest_before(blocks, counts), _nearest_before(blocks[::-1], counts[::-1])[::-1]
     rows = []
     for i, element in enumerate(block.element for block in blocks):
-        marks = element.heading, in_furniture[i], element.content, best_mark - element.content
+        hint = STRONG_HINT if element.n_furniture else WEAK_HINT if element.doubt else NO_HINT
+        opener = openers[element.doubt] if hint == WEAK_HINT else _Element()
+        in_section = bool(opener.heading) and opener.container in (element.container, ~containers[i])
+        marks = element.heading, hint, in_section, element.content, best_mark - element.content
         with_title = share_of[title] * (1 if containers[i] == title else -1)
-        rows.append((*counts[i + 1], *counts[i], *counts[i + 2], *marks, *shares[i : i + 2], with_title))
+        rows.append((*counts[i][:2], *before[i][:2], *after[i][:2], *marks, shares[i], after[i][2], with_title))
     return rows

@@ -19,7 +19,7 @@ def standard_labelled_pages(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(list(zip(*example_pages())), names=["html", "main_text"]))
 
 
-def fit_block_tree(labelled: DataFrame, max_pages: int = 1000, max_depth: int = 8, min_leaf: int = 6) -> Tree:
+def fit_block_tree(labelled: DataFrame, max_pages: int = 2000, max_depth: int = 14, min_leaf: int = 3) -> Tree:
     """Learn from pages (``html``) and their ``main_text``, which has one line for each block that belongs to it.
 
     The fit uses at most ``max_pages`` pages, chosen by a hash of their content. A null is an empty text.
@@ -48,6 +48,7 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` and its ``n_chars`` for every row with ``html``. Nothing is shuffled.
 
     A page without main text, a null one included, has an empty text. Repeated rows and null ids are carried along.
+    A page of any length is read whole, in time linear in it, and an empty table gives no rows.
     """
     extracted = pages.select("page_id", "url", main_text("html", tree).alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

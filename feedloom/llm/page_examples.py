@@ -2,6 +2,7 @@
 
 Each part of a page is written in one of three ways: with its semantic tag, as a named ``div``, or as a bare ``div``.
 So a classifier learns to use names where a page has them, and word counts and link density where it has none.
+Some pages have no structure at all, and some names mislead, so that only a block's neighbours can tell what it is.
 """
 
 from random import Random
@@ -13,15 +14,18 @@ _PARTS = {
     "menu": ("nav", ["nav", "main-menu", "breadcrumbs"]),
     "main": ("main", ["main", "content", "page-content"]),
     "article": ("article", ["article", "post", "entry-content", "story"]),
-    "sidebar": ("aside", ["sidebar", "widget", "related"]),
-    "advert": ("div", ["ad", "sponsored", "promo"]),
+    "sidebar": ("aside", ["sidebar", "widget", "related", "side", "social-icons"]),
+    "advert": ("div", ["ad", "sponsored", "promo", "ad-leaderboard"]),
     "notice": ("div", ["cookie-notice", "banner"]),
-    "comments": ("section", ["comments", "comment-list"]),
+    "comments": ("section", ["comments", "comment-list", "discussion"]),
     "footer": ("footer", ["footer", "site-footer"]),
 }
+# Names of an article's own sections, and of wrappers, that sound like furniture.
+_SECTION_NAMES = ["results", "legal-background", "cookie-dough", "navigation", "social-history"]
+_WRAPPERS = ["<form>{}</form>", '<div class="sidebar-layout">{}</div>']
 # How often each kind of part occurs in an article, and the tag, least and most words of the plain ones.
-_ARTICLE_PARTS = {"long": 6, "short": 4, "heading": 1, "list": 1, "section": 1, "cited": 1, "furniture": 2}
-_TEXT_BLOCKS = {"long": ("p", 15, 150), "short": ("p", 1, 14), "heading": ("h2", 1, 8)}
+_ARTICLE_PARTS = {"long": 6, "short": 4, "heading": 2, "list": 1, "section": 2, "cited": 1, "link": 1, "furniture": 2}
+_TEXT_BLOCKS = {"long": ("p", 15, 150), "short": ("p", 1, 14)}
 
 
 class _Page:
@@ -33,6 +37,8 @@ class _Page:
 
     def build(self) -> tuple[str, str]:
         """The page's HTML and its main text."""
+        if self._style == "bare" and self._random.random() < 0.3:
+            return self._flat(), "\n".join(self._main_blocks)
         name = f"<h1>{self._words(1, 4)}</h1>"
         is_named = self._style != "bare" and self._random.random() < 0.5
         top = f"<header>{name}</header>" if is_named else self._part("header", self._paragraph(1, 6))
@@ -43,10 +49,25 @@ class _Page:
         side = f"<h3>{self._words(1, 3)}</h3>{self._links()}{self._maybe(self._paragraph(8, 30))}"
         side = self._part("sidebar", side)
         bottom = self._part("footer", self._maybe(self._links()) + self._paragraph(3, 20))
-        return f"<html><body>{top}{middle}{self._maybe(side)}{bottom}</body></html>", "\n".join(self._main_blocks)
+        is_wrapped = len(self._main_blocks) > 2 and self._random.random() < 0.1
+        middle = (self._random.choice(_WRAPPERS) if is_wrapped else "{}").format(middle + self._maybe(side))
+        return f"<html><body>{top}{middle}{bottom}</body></html>", "\n".join(self._main_blocks)
+
+    def _flat(self) -> str:
+        """A page whose blocks are all siblings. A short one belongs to the article only among long ones."""
+        parts = [self._paragraph(1, 9), self._links(), self._maybe(self._paragraph(1, 9) + self._links())]
+        parts.append(self._title())
+        for _ in range(self._random.randint(1, 4)):
+            parts += [self._kept("p", 25, 120), self._kept(self._random.choice(["p", "h3"]), 1, 9)]
+        ending = f"<h3>{self._words(1, 4)}</h3>{self._links()}{self._maybe(self._paragraph(2, 12))}"
+        return "".join([*parts, self._kept("p", 25, 120), self._maybe(ending)])
+
+    def _title(self) -> str:
+        return self._kept(self._random.choice(["h1", "h1", "h2"]), 1, 12, linked=self._random.random() < 0.2)
 
     def _article(self) -> str:
-        title = self._kept("h1", 1, 12) if self._random.random() < 0.9 else ""
+        title = self._title() if self._random.random() < 0.9 else ""
+        title = f"<header>{title}</header>" if self._style == "semantic" and self._random.random() < 0.3 else title
         parts, is_boxed = [], self._random.random() < 0.25
         # With no markup and no title beside it to tell it by, an article has to stand out by its length.
         if self._style == "bare" and (is_boxed or not title or self._paragraph_tag != "p"):
@@ -56,7 +77,11 @@ class _Page:
             if kind == "furniture":
                 parts.append(self._random.choice([self._advert, self._form, self._related, self._aside])())
             elif kind == "section" and self._style != "bare":
-                parts.append(f"<section>{self._kept('h2', 1, 8)}{self._kept('p', 1, 80)}</section>")
+                parts.append(self._section())
+            elif kind == "heading":
+                parts += [self._kept(self._random.choice(["h2", "h3"]), 1, 8), self._kept("p", 5, 80)]
+            elif kind == "link":
+                parts += [self._kept("p", 20, 80), self._kept("p", 1, 7, linked=True), self._kept("p", 20, 80)]
             elif kind in ("list", "section"):
                 parts.append(f"<ul>{self._kept('li', 1, 15)}{self._kept('li', 1, 15)}</ul>")
             elif kind == "cited":
@@ -68,6 +93,11 @@ class _Page:
         body = "".join([*parts, self._kept("p", 1, 60)])
         return f"{title}<div>{body}</div>" if is_boxed else title + body
 
+    def _section(self) -> str:
+        blocks = [self._kept(self._random.choice(["h2", "h3"]), 1, 8)]
+        blocks += [self._kept("p", 1, self._random.choice([12, 80])) for _ in range(self._random.randint(1, 3))]
+        return f'<section id="{self._random.choice(_SECTION_NAMES)}">{"".join(blocks)}</section>'
+
     def _part(self, name: str, inner: str) -> str:
         tag, classes = _PARTS[name]
         # Even tidy sites leave some of their furniture unnamed.
@@ -104,10 +134,10 @@ class _Page:
         link = f' <a href="/more">{self._words(1, 3)}</a>' if linked else ""
         return f"<p>{self._words(least, most)}{link}</p>"
 
-    def _kept(self, tag: str, least: int, most: int) -> str:
+    def _kept(self, tag: str, least: int, most: int, linked: bool = False) -> str:
         tag = self._paragraph_tag if tag == "p" else tag
-        self._main_blocks.append(self._words(least, most))
-        return f"<{tag}>{self._main_blocks[-1]}</{tag}>"
+        self._main_blocks.append(text := self._words(least, most))
+        return f'<{tag}><a href="/here">{text}</a></{tag}>' if linked else f"<{tag}>{text}</{tag}>"
 
     def _words(self, least: int, most: int) -> str:
         return " ".join(self._random.choices(_WORDS, k=self._random.randint(least, most)))
@@ -116,6 +146,6 @@ class _Page:
         return part if self._random.random() < 0.6 else ""
 
 
-def example_pages(n_pages: int = 450, seed: int = 0) -> list[tuple[str, str]]:
+def example_pages(n_pages: int = 2000, seed: int = 0) -> list[tuple[str, str]]:
     """(``html``, ``main_text``) of made-up pages. The same seed gives the same pages."""
     return [_Page(seed * n_pages + number).build() for number in range(n_pages)]

@@ -92,6 +92,71 @@ def test_articles_in_common_layouts(spark, tree):
     assert extract(spark, tree, pages) == [wanted] * len(pages)
 
 
+BODY = f"<p>{LONG}</p><p>It will cost more.</p><p>{LONG}</p>"
+ARTICLE = ["Bridge", LONG, "It will cost more.", LONG]
+FOOT = "<footer>(c) Daily</footer>"
+AWKWARD_PAGES = {
+    **{
+        f"section named {name}": (
+            f'{MENU}<article><h1>Bridge</h1>{BODY}<section id="{name}"><h2>More</h2><p>{LONG}</p></section></article>',
+            [*ARTICLE, "More", LONG],
+        )
+        for name in ["discussion", "side-effects", "related-work"]
+    },
+    "heading with an anchor": (
+        f'<article><h1>Bridge</h1>{BODY}<h2 id="related-work">More</h2><p>{LONG}</p></article>{FOOT}',
+        [*ARTICLE, "More", LONG],
+    ),
+    **{
+        name: (page, ARTICLE)
+        for name, page in {
+            "button closed by its parent": f"<div><button>Menu</div><article><h1>Bridge</h1>{BODY}</article>",
+            "button never closed": f"<button>Menu<div><h1>Bridge</h1>{BODY}</div><button>Top</button>{FOOT}",
+            "drawing never closed": f"<svg><path d='M0'><text>Logo</text><article><h1>Bridge</h1>{BODY}</article>",
+            "fallback of a video": f"<article><h1>Bridge</h1><video><p>No video here.</p></video>{BODY}</article>",
+            "wrapper that names a sidebar": (
+                f'<p>Skip to content</p><div class="content-sidebar-wrap"><article><h2>Bridge</h2>{BODY}</article>'
+                f"<aside>{MENU}</aside></div>{FOOT}"
+            ),
+            "form around the page": f"<p>Welcome</p><form>{MENU}<div><h2>Bridge</h2>{BODY}</div>{FOOT}</form>",
+            "linked title": f'{MENU}<article><h1><a href="/bridge">Bridge</a></h1>{BODY}</article>{FOOT}',
+            "linked title in a header": f'<article><header><h2><a href="/b">Bridge</a></h2></header>{BODY}</article>',
+            "comments as articles": (
+                f"<article><h1>Bridge</h1>{BODY}<section><article><p>Ann</p><p>{LONG}</p></article>"
+                f"<article><p>First!</p></article></section></article>{FOOT}"
+            ),
+            "comments named discussion": (
+                f'<article><h1>Bridge</h1>{BODY}</article><div id="discussion"><h2>Replies</h2>'
+                f"<div><p>Ann</p><p>{LONG}</p></div></div>"
+            ),
+            "form with a heading": (
+                f"<article><h1>Bridge</h1>{BODY}<form><h3>Our letter</h3><p>Get the news every morning.</p></form>"
+            ),
+            "inline advert": (
+                f"<article><h1>Bridge</h1>{BODY}</article>".replace("cost", '<span class="ad">Buy shoes!</span> cost')
+            ),
+            "no structure": f"<p>Welcome</p>{MENU}<h1>Bridge</h1>{BODY}<h3>Read on</h3>{MENU}<p>It is all ours.</p>",
+        }.items()
+    },
+}
+
+
+def test_awkward_but_ordinary_pages(spark, tree):
+    found = extract(spark, tree, [page for page, _ in AWKWARD_PAGES.values()])
+    assert dict(zip(AWKWARD_PAGES, found)) == {name: "\n".join(lines) for name, (_, lines) in AWKWARD_PAGES.items()}
+
+
+def test_neighbours_decide_where_nothing_else_differs(tree):
+    link = '<p><a href="/plan">The plan</a></p>'
+    page = f"<h1>Bridge</h1><p>{LONG}</p>{link}{BODY}{MENU}{link}{MENU}<p>It will cost more.</p>{MENU}"
+    blocks = text_blocks(page)
+    features = np.array(block_features(blocks), float)
+    for text in ["The plan", "It will cost more."]:
+        twins = features[[block.text == text for block in blocks]]
+        assert all(re.match("previous_|next_", FEATURES[index]) for index in np.flatnonzero(twins[0] != twins[1]))
+        assert predict(tree, twins).tolist() == [True, False]
+
+
 def test_held_out_pages(spark, tree):
     pages, wanted = zip(*example_pages(seed=1))
     assert np.mean([a == b for a, b in zip(extract(spark, tree, pages), wanted)]) > 0.95
