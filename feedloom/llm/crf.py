@@ -4,11 +4,15 @@ A labelling scores the sum of ``features @ weights`` over its good items, less `
 With two labels, the forward and backward messages are single numbers: log-odds.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 
-from feedloom.llm.arrays import bounds
+from feedloom.llm.arrays import bounds, ranges
+
+# Chains are scanned in blocks of this many items, all blocks side by side.
+BLOCK_ITEMS = 512
 
 _NUDGE = 1e-4
 _LEAST_PROBABILITY = 1e-4
@@ -20,25 +24,11 @@ class Chains:
     def __init__(self, lengths: np.ndarray):
         self.lengths = lengths
         self.starts = bounds(lengths)[:-1]
-        longest_first = np.argsort(-lengths, kind="stable")
-        self._starts = self.starts[longest_first]
-        self._n_reaching = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
 
     def marginals(self, scores: np.ndarray, coupling: float) -> np.ndarray:
         """The probability that each item is good, over all labellings of its chain: the forward-backward pass."""
-
-        def message(log_odds: np.ndarray) -> np.ndarray:
-            return np.logaddexp(log_odds, -coupling) - np.logaddexp(log_odds - coupling, 0)
-
-        forward, backward = scores.copy(), np.zeros_like(scores)
-        steps = range(1, len(self._n_reaching))
-        for step in steps:
-            at = self._starts[: self._n_reaching[step]] + step
-            forward[at] += message(forward[at - 1])
-        for step in reversed(steps):
-            at = self._starts[: self._n_reaching[step]] + step
-            backward[at - 1] = message(scores[at] + backward[at])
-        return 0.5 + 0.5 * np.tanh((forward + backward) / 2)
+        backward = _forward_messages(scores[::-1], self.lengths[::-1], coupling)[::-1]
+        return 0.5 + 0.5 * np.tanh((_forward_messages(scores, self.lengths, coupling) + scores + backward) / 2)
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, self.starts)
@@ -48,14 +38,46 @@ class Chains:
         return sizes / np.repeat(self.totals(sizes), self.lengths)
 
 
+def _forward_messages(scores: np.ndarray, lengths: np.ndarray, coupling: float) -> np.ndarray:
+    """The log-odds that all the items before it in its chain lend to each item.
+
+    A block acts on the message that enters it like a 2 x 2 matrix. Those matrices are found first and carry the
+    messages from block to block, so a chain of a million items takes a few thousand steps.
+    """
+    n_blocks = -(-lengths // BLOCK_ITEMS)
+    depths = ranges(np.zeros_like(n_blocks), n_blocks)
+    starts = np.repeat(bounds(lengths)[:-1], n_blocks) + depths * BLOCK_ITEMS
+    sizes = np.minimum(np.repeat(lengths, n_blocks) - depths * BLOCK_ITEMS, BLOCK_ITEMS)
+    messages = np.zeros_like(scores)
+
+    entered, entered_depths = starts[depths > 0], depths[depths > 0]
+    # Log weights, by the label of a block's first item, the label of the item after its last, and the block.
+    through = np.where(np.eye(2, dtype=bool)[:, :, None], np.zeros(len(entered)), -np.inf)
+    for step in range(BLOCK_ITEMS if len(entered) else 0):
+        through[:, 1] += scores[entered - BLOCK_ITEMS + step]
+        through = np.logaddexp(through, through[:, ::-1] - coupling)
+    for depth in range(1, depths.max(initial=0) + 1):
+        at = np.flatnonzero(entered_depths == depth)
+        bad, good = np.logaddexp(through[0][:, at], through[1][:, at] + messages[entered[at] - BLOCK_ITEMS])
+        messages[entered[at]] = good - bad
+
+    for step in range(1, sizes.max(initial=0)):
+        starts, sizes = starts[sizes > step], sizes[sizes > step]
+        log_odds = messages[starts + step - 1] + scores[starts + step - 1]
+        messages[starts + step] = np.logaddexp(log_odds, -coupling) - np.logaddexp(log_odds - coupling, 0)
+    return messages
+
+
 @dataclass(frozen=True)
 class ChainModel:
     weights: np.ndarray
     bias: float
     coupling: float
 
-    def marginals(self, features: np.ndarray, chains: Chains) -> np.ndarray:
-        return chains.marginals(np.einsum("ij,j", features, self.weights) + self.bias, self.coupling)
+    def marginals(self, features: Iterable[np.ndarray], chains: Chains) -> np.ndarray:
+        """``features`` come in consecutive chunks, each of which is reduced to one score per item."""
+        scores = np.concatenate([np.einsum("ij,j", chunk, self.weights) for chunk in features])
+        return chains.marginals(scores + self.bias, self.coupling)
 
 
 def loss_and_gradient(

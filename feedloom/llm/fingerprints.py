@@ -102,7 +102,8 @@ class BlockTables:
 
         ``n_links`` counts the other rows within the radius, repeated rows too. ``class_id`` is the lowest id that a
         chain of links reaches; a null id names no class. Both replace columns of these names, and both are null
-        for a null fingerprint. ``prints`` is read several times, so it should be a stored table.
+        for a null fingerprint. An empty table gives no rows. Texts play no part here, however long they are.
+        ``prints`` is read several times, so it should be a stored table.
         """
         rows = prints.select(F.struct(*(prints[f"`{name}`"] for name in prints.columns)).alias("row"), "fingerprint")
         known = prints.select("doc_id", "fingerprint").where("fingerprint IS NOT NULL")

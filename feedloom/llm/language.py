@@ -51,7 +51,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     ``code_bits`` is the length of the whole text in the winner's code, and ``score`` the winner's probability when
     all languages are equally likely beforehand. A tie goes to the first name. A null text, a text without a letter,
-    and any text when there is no model, is ``und`` with score 0 and null ``code_bits``.
+    and any text when there is no model, is ``und`` with score 0 and null ``code_bits``. Long texts are coded whole,
+    stretch by stretch, and an empty table gives no rows.
     """
     names = sorted(models)
     trees = [models[name] for name in names]

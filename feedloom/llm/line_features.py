@@ -4,13 +4,13 @@ No feature depends on a vocabulary, so one model serves all languages that put s
 """
 
 import string
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from feedloom.llm.arrays import flat_bytes, run_sums
+from feedloom.llm.arrays import bounds, flat_bytes, run_sums, spans
 from feedloom.llm.crf import Chains
 
 # Kinds of bytes whose shares of a line are features: capitals, digits, marks of prose and other symbols.
@@ -24,36 +24,44 @@ _BYTE_KINDS = (
 _SENTENCE_ENDS = ".?"
 _N_OWN_FEATURES = len(_BYTE_KINDS) + 6
 N_FEATURES = 3 * _N_OWN_FEATURES + 2
-
-
-class Lines(NamedTuple):
-    """The lines of some texts, end to end. ``sizes`` are in bytes, with the line break."""
-
-    features: np.ndarray
-    sizes: np.ndarray
-    chains: Chains
-
-
-def describe_lines(texts: pa.Array) -> Lines:
-    """Cut texts at line feeds and describe every line. An empty text is one empty line."""
-    split = pc.split_pattern(texts, "\n")
-    chains = Chains(split.value_lengths().to_numpy().astype(np.int64))
-    lines = pc.ascii_trim_whitespace(split.flatten())
-    data, offsets = flat_bytes(lines)
-    sizes = np.diff(offsets) + 1
-    last_bytes = np.where(sizes > 1, np.append(np.uint8(0), data)[offsets[1:]], 0)
-    own = np.column_stack(
-        [
-            *(np.sqrt(run_sums(_among(kind)[data], offsets) / sizes) for kind in _BYTE_KINDS),
-            np.log(np.minimum(sizes, 1000)),
-            _among(_SENTENCE_ENDS)[last_bytes],
-            _seen_before(lines, np.repeat(np.arange(len(texts)), chains.lengths)) & (sizes > 1),
-            *_word_features(lines, sizes),
-        ]
-    )
-    index = np.arange(len(lines))
-    first, last = np.isin(index, chains.starts), np.isin(index, chains.starts + chains.lengths - 1)
-    return Lines(np.column_stack([own, own[index - ~first], own[index + ~last], first, last]), sizes, chains)
+# The text and the features of the lines that are described at once.
+CHUNK_BYTES = 4 << 20
+
+
+class Lines:
+    """The lines of some texts, end to end, cut at line feeds. An empty text is one empty line."""
+
+    def __init__(self, texts: pa.Array):
+        split = pc.split_pattern(texts, "\n")
+        self.chains = Chains(split.value_lengths().to_numpy().astype(np.int64))
+        self._lines = pc.ascii_trim_whitespace(split.flatten())
+        #: In bytes, with the line break.
+        self.sizes = np.diff(flat_bytes(self._lines)[1]) + 1
+        self._owners = np.repeat(np.arange(len(texts)), self.chains.lengths)
+        self._repeated = _seen_before(self._lines, self._owners) & (self.sizes > 1)
+
+    def features(self) -> Iterator[np.ndarray]:
+        """The features of all lines, in chunks of a bounded number of lines and bytes."""
+        for start, end in spans(bounds(self.sizes + 8 * N_FEATURES), CHUNK_BYTES):
+            around = slice(max(start - 1, 0), end + 1)
+            own, index = self._own_features(around), np.arange(start, end) - around.start
+            new_text = np.diff(self._owners[around], prepend=-1, append=-1) != 0
+            first, last = new_text[index], new_text[index + 1]
+            yield np.column_stack([own[index], own[index - ~first], own[index + ~last], first, last])
+
+    def _own_features(self, chosen: slice) -> np.ndarray:
+        lines, sizes = self._lines[chosen], self.sizes[chosen]
+        data, offsets = flat_bytes(lines)
+        last_bytes = np.where(sizes > 1, np.append(np.uint8(0), data)[offsets[1:]], 0)
+        return np.column_stack(
+            [
+                *(np.sqrt(run_sums(_among(kind)[data], offsets) / sizes) for kind in _BYTE_KINDS),
+                np.log(np.minimum(sizes, 1000)),
+                _among(_SENTENCE_ENDS)[last_bytes],
+                self._repeated[chosen],
+                *_word_features(lines, sizes),
+            ]
+        )
 
 
 def _among(characters: str) -> np.ndarray:

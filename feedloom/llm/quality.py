@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedloom.llm.arrays import map_texts
 from feedloom.llm.crf import ChainModel, fit_chains
 from feedloom.llm.joins import packed
-from feedloom.llm.line_features import N_FEATURES, describe_lines
+from feedloom.llm.line_features import N_FEATURES, Lines
 from feedloom.llm.sampling import sample_per_label
 from feedloom.sources.scratch import materialize
 
@@ -32,19 +32,20 @@ def fit_quality(
     if not len(sample):
         return ChainModel(np.zeros(N_FEATURES), bias=0.0, coupling=0.0)
     sample = sample.sort_by([("label", "ascending"), ("text", "ascending")])
-    lines = describe_lines(sample["text"].combine_chunks())
-    return fit_chains(lines.features, lines.chains, lines.sizes, sample["label"].to_numpy() == 1)
+    lines = Lines(sample["text"].combine_chunks())
+    return fit_chains(np.vstack(list(lines.features())), lines.chains, lines.sizes, sample["label"].to_numpy() == 1)
 
 
 def line_quality(text: Column | str, model: ChainModel) -> Column:
     """A struct of ``line_scores``, the probability that each line is good, and ``score``, their mean by length.
 
-    Lines end at line feeds. A null or blank text has nothing to learn from and scores 0.
+    Lines end at line feeds. A null or blank text has nothing to learn from and scores 0. A long text is scored
+    whole, with a few numbers in memory for each of its lines.
     """
 
     def assess(texts: pa.Array) -> pa.Array:
-        features, sizes, chains = describe_lines(texts)
-        marginals = model.marginals(features, chains)
+        lines = Lines(texts)
+        sizes, chains, marginals = lines.sizes, lines.chains, model.marginals(lines.features(), lines.chains)
         scores = np.where(chains.totals(sizes - 1) > 0, chains.totals(sizes * marginals) / chains.totals(sizes), 0)
         per_line = pa.ListArray.from_arrays(np.r_[chains.starts, len(sizes)].astype(np.int32), np.float32(marginals))
         return pa.StructArray.from_arrays([scores, per_line], ["score", "line_scores"])
@@ -53,12 +54,18 @@ def line_quality(text: Column | str, model: ChainModel) -> Column:
 
 
 def score_quality(docs: DataFrame, model: ChainModel, threshold: float = THRESHOLD) -> DataFrame:
-    """For each row, repeated or not: ``doc_id``, the fields of ``line_quality``, and ``predicted`` (1 is good)."""
+    """For each row, repeated or not: ``doc_id``, the fields of ``line_quality``, and ``predicted`` (1 is good).
+
+    Texts of any length are scored whole, null ids are carried along, and an empty table gives no rows.
+    """
     assessed = docs.select("doc_id", line_quality("text", model).alias("quality")).select("doc_id", "quality.*")
     return assessed.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def keep_good(docs: DataFrame, model: ChainModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows whose text scores ``threshold`` or more, with all their columns. Nothing is shuffled."""
+    """The rows whose text scores ``threshold`` or more, with all their columns and repeats. Nothing is shuffled.
+
+    Null and blank texts go, long ones are judged whole, and an empty table stays empty.
+    """
     scored = packed(docs, score=line_quality("text", model)["score"])
     return scored.where(F.col("score") >= threshold).select("doc.*")

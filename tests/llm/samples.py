@@ -1,6 +1,8 @@
 """Small corpora, all made up for the tests."""
 
+import zlib
 from contextlib import contextmanager
+from pathlib import Path
 from random import Random
 
 import duckdb
@@ -41,6 +43,19 @@ def stored_rows(tables_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{tables_dir}/{name}.parquet").to_pylist()
 
 
+def with_rows(tables_dir: str, folder: Path, **tables: list[dict]) -> str:
+    """A folder of the stored corpus tables, in which some have other rows."""
+    for name in ("documents", "labels", "benchmark"):
+        stored = pq.read_table(f"{tables_dir}/{name}.parquet")
+        rows = pa.Table.from_pylist(tables[name], stored.schema) if name in tables else stored
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def fold_of(doc_id: int, n_folds: int) -> int:
+    return zlib.crc32(str(doc_id).encode()) % n_folds
+
+
 def stated(tables_dir: str, name: str, table: str = "documents") -> pa.Table:
     """What the DuckDB statement of that name gives for one stored table."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:

@@ -13,7 +13,7 @@ from feedloom.llm import ppm
 from feedloom.llm.language import fit_languages, identify_languages
 from feedloom.llm.queries import document_languages
 from tests.compare import assert_rows, tuples
-from tests.llm.samples import documents, prose, stored_rows
+from tests.llm.samples import documents, fold_of, prose, stored_rows, with_rows
 
 LABELLED = "lang string, text string"
 # Both sentences are made up for the tests.
@@ -65,6 +65,18 @@ def test_probabilities_add_up_to_one(context):
     assert np.exp2(-bits).sum() == pytest.approx(1)
 
 
+def test_the_query_learns_from_the_training_fold_alone(spark, tables_dir, tmp_path):
+    docs = [row for row in stored_rows(tables_dir, "documents") if 100 < row["n_chars"] < 600 and row["text"][0] > "@"]
+    docs = [row | {"lang": "wrong"} if fold_of(row["doc_id"], 3) == 1 else row for row in docs[:40]]
+    languages = sorted({row["lang"] for row in docs} - {"wrong"})
+    training = {lang: list({row["text"] for row in docs if row["lang"] == lang}) for lang in languages}
+    found = document_languages(spark, with_rows(tables_dir, tmp_path, documents=docs))
+    for row, (doc_id, held_out, predicted, _, bits) in zip(docs, sorted(tuples(found)), strict=True):
+        fewest, lang = min((plain_bits(texts, row["text"], 4), lang) for lang, texts in training.items())
+        assert (doc_id, held_out, predicted) == (row["doc_id"], row["lang"] == "wrong", lang)
+        assert bits == pytest.approx(fewest, rel=1e-5)
+
+
 def test_held_out_accuracy(spark, tables_dir):
     languages = {row["doc_id"]: row["lang"] for row in stored_rows(tables_dir, "documents")}
     found = tuples(document_languages(spark, tables_dir))

@@ -1,5 +1,4 @@
 import math
-import zlib
 from collections import Counter
 from random import Random
 from unittest import mock
@@ -13,7 +12,7 @@ from feedloom.llm.ngram_model import Design, fit_ngram_model, score_texts
 from feedloom.llm.queries import document_likelihoods
 from feedloom.llm.word_blocks import Block
 from tests.compare import assert_rows, tuples
-from tests.llm.samples import documents, prose, small_batches, stored_rows
+from tests.llm.samples import documents, fold_of, prose, small_batches, stored_rows
 
 END = b""
 
@@ -91,7 +90,7 @@ def test_empty_tables(spark):
 
 def test_the_stored_documents(spark, tables_dir):
     docs = [(row["doc_id"], row["text"]) for row in stored_rows(tables_dir, "documents")]
-    held_out = {doc_id for doc_id, _ in docs if zlib.crc32(str(doc_id).encode()) % 7 == 2}
+    held_out = {doc_id for doc_id, _ in docs if fold_of(doc_id, 7) == 2}
     wanted = plain_scores([text for doc_id, text in docs if doc_id not in held_out], docs, Design())
     n_train = sum(row[1] for row in wanted if row[0] not in held_out)
     found = document_likelihoods(spark, tables_dir).toArrow().sort_by("doc_id")
