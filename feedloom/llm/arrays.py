@@ -97,11 +97,13 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     return (texts[first:end] for first, end in spans(flat_bytes(texts)[1], size))
 
 
-def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+def map_texts(
+    text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str, size: int = SLICE_BYTES
+) -> Column:
     """A column computed by ``function`` from slices of texts. Other columns never leave the JVM."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(some) for some in slices(texts)])
+        return pa.concat_arrays([function(some) for some in slices(texts, size)])
 
     # The mark only keeps the optimizer from copying the call into every filter and field that uses its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(plain_text(text))

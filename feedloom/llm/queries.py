@@ -10,6 +10,7 @@ from feedloom.llm.collocations import Mining, mine_collocations
 from feedloom.llm.crf import ChainModel
 from feedloom.llm.decontamination import find_contamination
 from feedloom.llm.hard_negatives import Selection, mine_hard_negatives
+from feedloom.llm.joins import packed
 from feedloom.llm.language import fit_languages, identify_languages
 from feedloom.llm.main_text import extract_main_text, fit_block_tree, standard_labelled_pages
 from feedloom.llm.mixing import Level, Recipe, mix
@@ -20,8 +21,9 @@ from feedloom.llm.secret_formats import BASE_PATTERNS
 from feedloom.llm.secrets import fit_grammar, labelled_by_patterns, scan_secrets, standard_credentials
 from feedloom.llm.simhash import as_hex
 from feedloom.llm.token_files import read_tokens, write_tokens
+from feedloom.llm.tokenizing import count_tokens
 from feedloom.session import tune
-from feedloom.sources.scratch import scratch_path
+from feedloom.sources.scratch import materialize, scratch_path
 
 # Where the DuckDB statements lie that say what some of these queries return.
 SQL_FOLDER = Path(__file__).parent
@@ -60,11 +62,23 @@ def standard_recipe() -> Recipe:
     return Recipe([domain, language, Level("source")], share=0.8, max_epochs=2, seed=1)
 
 
+def _tokenizer_file(tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def standard_mixture(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``mix`` by the standard recipe, counting what token files hold: the tokenizer's ids and an end id per text."""
+    # The mixer reads its input twice, and tokens are too costly to count twice.
+    counted = materialize(packed(docs, n_ids=count_tokens("text", _tokenizer_file(tokenizer_dir))), "counted")
+    rows = counted.where("n_ids > 0").select("doc.doc_id", "doc.text", "doc.lang", "doc.source", "n_ids", "doc")
+    return mix(rows, standard_recipe(), tokens=F.col("n_ids") + 1).withColumn("doc", F.col("doc.doc"))
+
+
 def write_and_verify_tokens(docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write token files, by default to a scratch folder, and return what decoding them gives for each document."""
     spark = docs.sparkSession
     folder = folder or scratch_path(spark, "tokens")
-    write_tokens(docs, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER), end_id=0)
+    write_tokens(docs, folder, _tokenizer_file(tokenizer_dir), end_id=0)
     return read_tokens(spark, folder, with_ids=False)
 
 
@@ -94,7 +108,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents of the standard mixture, once for each epoch in which they are drawn."""
-    drawn = mix(table(spark, tables_dir, "documents"), standard_recipe())
+    drawn = standard_mixture(table(spark, tables_dir, "documents"))
     return drawn.selectExpr("doc.doc_id", "path[0] AS domain", "doc.lang", "doc.source", "epoch", "draw", "n_tokens")
 
 

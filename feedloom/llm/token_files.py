@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.arrays import bounds, flat_bytes, plain_text, spans
 from feedloom.llm.token_shards import DOCUMENT, Shard, pack_shard, unpack_shard
-from feedloom.llm.tokenizing import TextEncoder
+from feedloom.llm.tokenizing import TEXT_BYTES_AT_ONCE, TextEncoder
 from feedloom.session import shuffle_partitions, spread
 from feedloom.sources import filesystem
 from feedloom.sources.scratch import scratch_path, scratch_scope
@@ -29,8 +29,6 @@ _RANKS = "token_id bigint, rank bigint, n bigint"
 _MANIFEST = "file string, start bigint, n_docs bigint, n_tokens bigint, n_bytes bigint"
 _ENCODED = "part int, doc_id bigint, offset bigint, n_tokens bigint, ids binary"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
-# The more text is encoded at once, the more of its words are repeats.
-_TEXT_BYTES_AT_ONCE = 16 << 20
 
 
 def write_tokens(
@@ -102,7 +100,7 @@ def _encode_in_order(docs: DataFrame, definition: str, end_id: int, id_type: np.
         encoder, written = None, 0
         for batch in batches:
             encoder = encoder or TextEncoder(definition)
-            for first, end in spans(flat_bytes(batch["text"])[1], _TEXT_BYTES_AT_ONCE):
+            for first, end in spans(flat_bytes(batch["text"])[1], TEXT_BYTES_AT_ONCE):
                 some = batch[first:end]
                 ids, offsets = encoder.encode(some["text"])
                 ids = np.insert(ids.astype(id_type), offsets[1:], end_id)

@@ -1,14 +1,20 @@
 """Token ids for slices of texts, from a ``tokenizers`` definition."""
 
 import re
+from functools import cached_property
 from itertools import chain, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from feedloom.llm.arrays import bounds, flat_bytes, ranges
+from feedloom.llm.arrays import bounds, flat_bytes, map_texts, ranges
+
+# The more text is encoded at once, the more of its words are repeats.
+TEXT_BYTES_AT_ONCE = 16 << 20
 
 _PIECES_PER_CALL = 1 << 12
 # A piece that a byte-level splitter leaves whole: Latin or Cyrillic letters, perhaps after a space.
@@ -80,6 +86,26 @@ class TextEncoder:
         return np.fromiter(chain.from_iterable(lists), np.uint32), bounds([len(ids) for ids in lists])
 
 
+def count_tokens(text: Column | str, tokenizer_file: str) -> Column:
+    """The number of ids that a tokenizer gives for a whole text. A null text has none."""
+    counter = _Counter(Path(tokenizer_file).read_text(encoding="utf-8"))
+    return map_texts(text, counter, "bigint", TEXT_BYTES_AT_ONCE)
+
+
+class _Counter:
+    """Travels as the tokenizer's definition, and builds the encoder in the task."""
+
+    def __init__(self, definition: str):
+        self._definition = definition
+
+    @cached_property
+    def _encoder(self) -> TextEncoder:
+        return TextEncoder(self._definition)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        return pa.array(np.diff(self._encoder.encode(texts)[1]))
+
+
 def _splits_at_spaces(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool:
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     added = tokenizer.get_added_tokens_decoder().values()

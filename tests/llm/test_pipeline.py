@@ -7,10 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from feedloom.llm.queries import standard_mixture
 from feedloom.llm.token_files import read_tokens
 from tests.compare import assert_rows, tuples
 from tests.llm.plain_simhash import plain_classes
-from tests.llm.samples import stored_rows
+from tests.llm.samples import stored_rows, with_rows
+
+# The id of a text that is made of all the others.
+LONG_ID = 10**9
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +23,8 @@ def given(tables_dir) -> list[dict]:
     docs = [row | {"key": "extra"} for row in stored_rows(tables_dir, "documents")]
     for row, column in zip(docs, ["doc_id", "text", "lang", "source", "n_chars"] * 4):
         row[column] = None
-    return [*docs, *docs[20:30], docs[30] | {"text": ""}, dict.fromkeys(docs[0])]
+    long = docs[31] | {"doc_id": LONG_ID, "text": "\n".join(dict.fromkeys(row["text"] for row in docs[20:]))}
+    return [*docs, *docs[20:30], docs[30] | {"text": ""}, dict.fromkeys(docs[0]), long]
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +79,17 @@ def test_only_documents_with_benchmark_items_go(tables_dir, outputs):
 def test_the_token_files_hold_every_drawn_row(spark, outputs):
     assert_rows(outputs["token_ids"].select(["doc_id"]), tuples(outputs["mixing"].select(["doc_id"])))
     assert_rows(read_tokens(spark, outputs["folder"], with_ids=False), tuples(outputs["token_ids"]))
+
+
+def test_the_token_files_hold_the_very_tokens_that_were_budgeted(spark, outputs):
+    drawn = standard_mixture(spark.createDataFrame(outputs["decontamination"])).select("doc.doc_id", "n_tokens")
+    assert_rows(drawn, tuples(outputs["token_ids"].select(["doc_id", "n_tokens"])))
+
+
+def test_a_very_long_text_is_searched_whole(outputs):
+    kept = [LONG_ID in outputs[name]["doc_id"].to_pylist() for name in ["near_duplicates", "decontamination"]]
+    assert kept == [True, False]
+
+
+def test_an_empty_table(spark, tables_dir, tmp_path):
+    assert corpus_pipeline.run(spark, with_rows(tables_dir, tmp_path, documents=[])).count() == 0
