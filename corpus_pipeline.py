@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. ``sf_dir`` is the folder of the
 tables ``documents``, ``labels`` and ``benchmark``. All stages but the last return the columns that they are given,
-extra ones included, and an empty table gives an empty table.
+extra ones included. Texts of any length are taken whole, and an empty table gives an empty table.
 """
 
 import argparse
@@ -10,10 +10,9 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.llm.decontamination import drop_contaminated
-from feedloom.llm.mixing import mix
 from feedloom.llm.near_duplicates import drop_near_duplicates
 from feedloom.llm.quality import keep_good
-from feedloom.llm.queries import quality_model, standard_recipe, table, write_and_verify_tokens
+from feedloom.llm.queries import quality_model, standard_mixture, table, write_and_verify_tokens
 from feedloom.session import build_session
 from feedloom.sources.scratch import materialize
 
@@ -29,13 +28,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat a benchmark item. Null and very short texts repeat none."""
+    """Drop the documents that repeat a benchmark item. Null and empty texts repeat none."""
     return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the standard mixture. A document that is drawn in two epochs is there twice; one without words goes."""
-    return mix(docs, standard_recipe()).select("doc.*")
+    """Draw the standard mixture, by real tokens. A document drawn in two epochs is there twice; an empty one goes."""
+    return standard_mixture(docs).select("doc.*")
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
