@@ -1,7 +1,7 @@
 """Jobs that save the feeds' own tables: raw, per feed, and consolidated, nationally.
 
-An archive is parsed once, into the raw tables, and not again while its file is unchanged. Each batch of archives adds
-one part to every table. Until a job publishes them, the parts are only listed under the tables' ``in_progress`` names.
+An archive is inflated once, and not again while its file is unchanged. Each batch of archives adds one part to every
+table. Until a job publishes them, the parts are only listed under the tables' ``in_progress`` names.
 """
 
 from collections.abc import Callable, Collection, Iterable
@@ -29,6 +29,8 @@ RAW_TABLES = {name: f"{outputs.RAW}/{name}" for name in FEED_TABLES}
 CONSOLIDATED_TABLES = {name: f"{outputs.CONSOLIDATED}/{name}" for name in FEED_TABLES}
 
 PROGRESS = "@progress"
+# The note of a version that lists the batches that are parsed but not consolidated.
+_ONLY_RAW = "only_raw"
 # A landed file is the one that was parsed if these are unchanged.
 _EDITION = [FEED, "n_bytes", "modified_ns"]
 
@@ -71,22 +73,53 @@ def _forget(draft: Draft, stale: DataFrame) -> None:
 
 
 def parse_batch(
-    folder: DataFolder, run_date: date, archives: DataFrame, open_archives: Callable[[DataFrame], Unpacked] = unpack
+    folder: DataFolder,
+    run_date: date,
+    archives: DataFrame,
+    open_archives: Callable[[DataFrame], Unpacked] = unpack,
+    consolidated: bool = False,
 ) -> None:
     """Commit the inventory of some archives, and the accepted ones' rows as one more part of each raw table.
 
     A part has a folder per feed. A feed's rows are still together as they left its archive, so nothing is shuffled.
+    The ``consolidated`` tables can get their part from the same records, which saves opening a file for every feed.
     """
     with scratch_scope(folder.spark), folder.versions(run_date).drafting() as draft:
         unpacked = open_archives(archives)
+        raw = {name: raw_table(rows, run_date) for name, rows in unpacked.tables.items()}
 
-        def save(name: str) -> None:
-            rows = raw_table(unpacked.tables[name], run_date).withColumn("feed", escape_name(FEED))
-            draft.save(in_progress(RAW_TABLES[name]), rows.sortWithinPartitions("feed", LINE), ["feed"], append=True)
+        def save_raw(name: str) -> None:
+            rows = raw[name].withColumn("feed", escape_name(FEED)).sortWithinPartitions("feed", LINE)
+            draft.save(in_progress(RAW_TABLES[name]), rows, partition_by=["feed"], append=True)
 
         inventory = unpacked.inventory.withColumn("part", F.lit(draft.name))
-        save_inventory = partial(draft.save, in_progress(outputs.INVENTORY), inventory, append=True)
-        together(folder.spark, *(partial(save, name) for name in FEED_TABLES), save_inventory)
+        writes = [partial(draft.save, in_progress(outputs.INVENTORY), inventory, append=True)]
+        if consolidated:
+            writes.append(lambda: _append_consolidated(draft, raw.get, unpacked.headers()))
+        else:
+            draft.notes[_ONLY_RAW] = [*draft.notes.get(_ONLY_RAW, ()), draft.name]
+        together(folder.spark, *writes, *(partial(save_raw, name) for name in FEED_TABLES))
+
+
+def consolidate_parsed(folder: DataFolder, run_date: date) -> None:
+    """Add the batches that are only in the raw tables to the consolidated tables in progress."""
+    with folder.versions(run_date).drafting() as draft:
+        if parts := draft.notes.pop(_ONLY_RAW, None):
+            headers = accepted_headers(draft.read(in_progress(outputs.INVENTORY)).where(F.col("part").isin(parts)))
+            _append_consolidated(draft, lambda name: raw_rows(draft, name, PROGRESS, parts), headers)
+
+
+def _append_consolidated(draft: Draft, raw: Callable[[str], DataFrame], feed_headers: DataFrame) -> None:
+    """The new parts have the columns of their own feeds. Parquet gives nulls for the others when they are read."""
+    columns = NationalColumns(feed_headers)
+
+    def save(name: str) -> None:
+        table = in_progress(CONSOLIDATED_TABLES[name])
+        known = draft.tables[table].schema.names if draft.has(table) else []
+        draft.save(table, columns.widen(raw(name), name), append=True)
+        draft.assign(table, national_schema(name, {*known, *columns.names[name]}), draft.paths(table))
+
+    together(draft.log.spark, *(partial(save, name) for name in columns.names))
 
 
 def parsed_parts(saved: Version) -> list[str]:
@@ -141,25 +174,6 @@ def read_raw_table(folder: DataFolder, run_date: date, name: str, feed: str | No
     return (rows if feed is None else rows.where(F.col("feed") == escape_name(F.lit(feed)))).drop("feed")
 
 
-def consolidate_batch(draft: Draft, part: str, feed_headers: DataFrame) -> dict[str, list[str]]:
-    """Add one parsed batch to the consolidated tables in progress, and return the new folders of each.
-
-    The new files have the columns of the batch's own feeds. Parquet gives nulls for the others when they are read.
-    """
-    columns = NationalColumns(feed_headers)
-
-    def save(name: str) -> list[str]:
-        if name not in columns.names:
-            return []
-        table = in_progress(CONSOLIDATED_TABLES[name])
-        known = draft.tables[table].schema.names if draft.has(table) else []
-        path = draft.save(table, columns.widen(raw_rows(draft, name, PROGRESS, [part]), name), append=True)
-        draft.assign(table, national_schema(name, {*known, *columns.names[name]}), draft.paths(table))
-        return [path]
-
-    return dict(zip(FEED_TABLES, together(draft.log.spark, *(partial(save, name) for name in FEED_TABLES))))
-
-
 def publish_consolidated(draft: Draft, feed_headers: DataFrame) -> None:
     """Publish the consolidated batches with the columns that the feeds now have. A table that none has is left out."""
     columns = NationalColumns(feed_headers).names

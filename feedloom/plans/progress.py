@@ -3,9 +3,9 @@
 Spark survives the loss of executors by itself. This is for the loss of the whole application, in a run too
 long to start over, and for reruns in which few feeds have changed.
 
-A batch takes two steps, and each is committed: its archives are parsed into the raw tables, and those are consolidated
-and processed into results. One batch is parsed while the one before it is processed, so the tail of either step leaves
-no core idle. What the batches wrote is later published as it lies.
+A batch takes two steps, and each is committed: its archives are parsed into the raw and consolidated tables, and the
+latter are processed into results. One batch is parsed while the one before it is processed, so the tail of either step
+leaves no core idle. What the batches wrote is later published as it lies.
 """
 
 import hashlib
@@ -14,10 +14,10 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.operators.ingest import Unpacked, accepted_headers, unpack
+from feedloom.operators.ingest import Unpacked, unpack
 from feedloom.operators.raw_tables import national_schema, unprefix_ids
 from feedloom.operators.service_day import FeedResults, ServiceDay
 from feedloom.plans import ingest, outputs
@@ -27,7 +27,7 @@ from feedloom.schemas import FEED, FEED_COLUMNS
 from feedloom.session import together
 from feedloom.sources.folder import DataFolder
 from feedloom.sources.scratch import scratch_scope
-from feedloom.sources.versions import Version, VersionLog
+from feedloom.sources.versions import Version, VersionLog, part_name
 
 # The least number of batches. A large run has more, by ``ingest.BATCH_BYTES``.
 BATCHES = 2
@@ -55,9 +55,7 @@ class FinishedFeeds:
 
     def unpacked(self) -> Unpacked:
         """The feeds' tables, as their archives gave them."""
-        tables = {name: in_progress(table) for name, table in CONSOLIDATED_TABLES.items()}
-        paths = {name: self.saved.paths(table) if self.saved.has(table) else [] for name, table in tables.items()}
-        return Unpacked(self.inventory(), _own_tables(self.saved.log.spark, paths))
+        return _parsed_feeds(self.saved)
 
     def results(self) -> FeedResults:
         return FeedResults(*(self.saved.read(in_progress(table)) for table in _RESULT_TABLES))
@@ -81,7 +79,7 @@ def finish_landed(
     """Process the landed archives that no earlier attempt finished, committing them in so many ``batches`` or more.
 
     A feed whose file has changed since is processed again, and one whose file is gone is forgotten. Under other
-    ``rules`` than before, all feeds are processed again, from their raw tables.
+    ``rules`` than before, all feeds are processed again, but no archive is opened.
     """
     if batches < 1:
         raise ValueError("A run has at least one batch.")
@@ -93,9 +91,10 @@ def finish_landed(
             if part not in saved.notes.get(_PROCESSED, ()):
                 _process_batch(versions, part, run_date, rules)
 
+    ingest.consolidate_parsed(folder, run_date)
     with scratch_scope(folder.spark):
         for archives in ingest.pending_batches(folder, run_date, batches):
-            parse = partial(ingest.parse_batch, folder, run_date, archives, open_archives)
+            parse = partial(ingest.parse_batch, folder, run_date, archives, open_archives, consolidated=True)
             together(folder.spark, partial(process, versions.version()), parse)
     process(versions.version())
     return FinishedFeeds(versions.version(), reused)
@@ -110,25 +109,31 @@ def _processed_under(versions: VersionLog, rules: Rules) -> list[str]:
     with versions.drafting() as draft:
         if draft.notes.get(_PROCESSED) and draft.notes[_RULES] != _digest(rules):
             del draft.notes[_PROCESSED]
-            for table in [*_RESULT_TABLES, *CONSOLIDATED_TABLES.values()]:
+            for table in _RESULT_TABLES:
                 draft.tables.pop(in_progress(table), None)
     return draft.notes.get(_PROCESSED, [])
 
 
 def _process_batch(versions: VersionLog, part: str, run_date: date, rules: Rules) -> None:
-    """The many small raw files are read once. All later steps read the few large ones that they become."""
     with scratch_scope(versions.spark), versions.drafting() as draft:
-        inventory = draft.read(in_progress(outputs.INVENTORY)).where(F.col("part") == part)
-        tables = _own_tables(versions.spark, ingest.consolidate_batch(draft, part, accepted_headers(inventory)))
-        results = process_archives(Unpacked(inventory, tables), run_date, rules)
+        results = process_archives(_parsed_feeds(draft, part), run_date, rules)
         rows = zip(_RESULT_TABLES, [results.status, results.station_routes])
         together(versions.spark, *(partial(draft.save, in_progress(name), some, append=True) for name, some in rows))
         draft.notes.update({_PROCESSED: [*draft.notes.get(_PROCESSED, ()), part], _RULES: _digest(rules)})
 
 
-def _own_tables(spark: SparkSession, consolidated: dict[str, list[str]]) -> dict[str, DataFrame]:
-    """The standard columns of consolidated folders, with the ids that the feeds themselves use."""
-    return {
-        name: unprefix_ids(spark.read.schema(national_schema(name, FEED_COLUMNS[name])).parquet(*paths))
-        for name, paths in consolidated.items()
-    }
+def _parsed_feeds(saved: Version, part: str | None = None) -> Unpacked:
+    """The feeds of one batch or of all, from the consolidated tables, with the ids that they use themselves."""
+    inventory, batches = saved.read(in_progress(outputs.INVENTORY)), ingest.parsed_parts(saved)
+    inventory = inventory if part is None else inventory.where(F.col("part") == part)
+
+    def rows(name: str) -> DataFrame:
+        table = in_progress(CONSOLIDATED_TABLES[name])
+        paths = {part_name(path): path for path in (saved.paths(table) if saved.has(table) else ())}
+        read = saved.log.spark.read.schema(national_schema(name, FEED_COLUMNS[name])).parquet
+        if part is None or part in paths:
+            return read(*(paths.values() if part is None else [paths[part]]))
+        # The batch has no part of its own, as when that was rewritten without some feeds that had changed.
+        return read(*(path for own, path in paths.items() if own not in batches)).join(inventory, FEED, "left_semi")
+
+    return Unpacked(inventory, {name: unprefix_ids(rows(name)) for name in CONSOLIDATED_TABLES})

@@ -1,5 +1,6 @@
 """Spark session settings, and running independent jobs side by side."""
 
+import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -32,6 +33,8 @@ TUNING = {
 
 MOST_JOBS_AT_ONCE = 12
 
+_QUICK_PROCESSES = "-Djdk.lang.Process.launchMechanism=VFORK"
+
 
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -59,6 +62,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # One run generates more classes than the default cache of 100 holds.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Without its native library, Hadoop starts a process for every local file and folder. This way is cheapest.
+        .config(map={"spark.driver.defaultJavaOptions": _QUICK_PROCESSES} if sys.platform == "linux" else {})
         .config(map=settings or {})
     )
     return tune((builder.master(master) if master else builder).getOrCreate())

@@ -266,6 +266,13 @@ def test_archives_that_were_parsed_before_a_stop_are_not_opened_again(folder, re
     assert_rows(reruled.national.select("freq_ppm_max"), [(0,)] * len(NATIONAL))
 
 
+def test_the_main_job_builds_on_what_the_ingest_job_parsed(folder, received):
+    land_received(folder, MONDAY, received)
+    ingest_feeds(folder, MONDAY)
+    assert_rows(run_daily(folder, MONDAY, open_archives=mock.Mock(side_effect=AssertionError)).national, NATIONAL)
+    assert folder.read("consolidated/stop_times", MONDAY).count() == 14
+
+
 def test_a_refresh_that_fails_changes_nothing_and_one_that_ends_is_not_repeated(spark, folder, received):
     backfill(folder, received, [MONDAY])
     update = archive_row(7, "101", zipped(COPY))
