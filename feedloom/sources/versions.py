@@ -28,6 +28,9 @@ from feedloom.sources import filesystem
 
 log = logging.getLogger(__name__)
 
+# Parquet allocates its buffers anew for every file, about 2 MB by default, and a partitioned table may have very many.
+_SMALL_BUFFERS = {"parquet.page.size": 128 << 10, "io.file.buffer.size": 4 << 10}
+
 _commit_lock = threading.Lock()
 # The parts that this run has made, under names of its own. No other folder is ever deleted.
 _made: set[str] = set()
@@ -118,7 +121,8 @@ class Draft(Version):
 
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), append: bool = False) -> str:
         """``put`` rows as Parquet."""
-        writer = rows.write.options(**filesystem.WRITE_OPTIONS).partitionBy(*partition_by)
+        options = filesystem.WRITE_OPTIONS | (_SMALL_BUFFERS if partition_by else {})
+        writer = rows.write.options(**options).partitionBy(*partition_by)
         return self.put(name, rows.schema, writer.parquet, append)
 
     def remove_rows(self, name: str, keys: DataFrame) -> None:
