@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from feedloom.operators.national import deduplicate, fold_rare_unknown
 from feedloom.operators.ranking import with_rank, with_row_number
+from feedloom.operators.screening import screen
 from tests.compare import assert_rows, tuples
 from tests.samples import frame
 
@@ -46,3 +48,10 @@ def test_rows_of_a_group_are_numbered_across_tasks(spark):
     rows = session.range(1000).selectExpr("if(id < 990, 'hot', 'cold') AS feed", "id")
     wanted = [("hot", no, no + 1) if no < 990 else ("cold", no, no - 989) for no in range(1000)]
     assert_rows(with_row_number(rows, ["feed"], ["id"], "place"), wanted)
+
+
+@pytest.mark.parametrize("n_known", [1000, None])
+def test_a_screen_passes_every_known_key_and_few_others(spark, n_known):
+    perhaps, never = map(tuples, screen(spark.range(20_000), spark.range(1000), F.xxhash64("id"), n_known))
+    assert sorted(perhaps + never) == tuples(spark.range(20_000))
+    assert min(never) >= (1000,) and len(perhaps) < 1300
