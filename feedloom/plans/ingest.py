@@ -54,10 +54,10 @@ def pending_batches(folder: DataFolder, run_date: date, least_batches: int = 1)
         if n_stale:
             with folder.versions(run_date).drafting() as draft:
                 _forget(draft, stale)
-    # A first run has a batch even without archives, so that all its tables exist.
-    most = max(size["n_archives"], parsed is None)
+    # A date has a batch even without archives, so that all its tables exist.
+    most = max(size["n_archives"], 0 if parsed_parts(folder.current(run_date)) else 1)
     n_batches = min(max(least_batches, -(-size["n_bytes"] // BATCH_BYTES)), most)
-    return [pending.where(F.pmod(F.xxhash64(FEED), F.lit(int(n_batches))) == number) for number in range(n_batches)]
+    return [pending.where(F.pmod(F.xxhash64(FEED), F.lit(n_batches)) == number) for number in range(n_batches)]
 
 
 def _forget(draft: Draft, stale: DataFrame) -> None:

@@ -13,6 +13,7 @@ parts that did not change. Threads may publish side by side, but only one applic
 
 import json
 import logging
+import re
 import threading
 import uuid
 from collections import Counter
@@ -194,19 +195,23 @@ class VersionLog:
         """
         if keep < 1:
             raise ValueError("At least the current version is kept.")
-        readable = self.numbers()
-        if len(readable) > keep:
-            filesystem.touch(self.spark, f"{self._records}/{readable[-keep - 1]}.expired")
-        needed, folders = set(_open), set()
-        for version in map(self._load, readable[-keep:]):
+        with _commit_lock:
+            readable = self.numbers()
+            if len(readable) > keep:
+                filesystem.touch(self.spark, f"{self._records}/{readable[-keep - 1]}.expired")
+            unneeded = self._unneeded_by(readable[-keep:]) - _open
+        expiry = Expiry(sorted(unneeded & _made), sorted(unneeded - _made))
+        self._remove(expiry.removed)
+        return expiry
+
+    def _unneeded_by(self, numbers: range) -> set[str]:
+        needed, folders = set(), set()
+        for version in map(self._load, numbers):
             folders.update(map(self.folder, version.history))
             needed.update(path for name in version.tables for path in version.paths(name))
         found = (f"{folder}/{name}" for folder in folders for name in filesystem.child_names(self.spark, folder))
         # A part that is numbered beyond the current version may belong to a publication that is under way.
-        unneeded = {path for path in found if _begun_for(path) in range(readable.stop)} - needed
-        expiry = Expiry(sorted(unneeded & _made), sorted(unneeded - _made))
-        self._remove(expiry.removed)
-        return expiry
+        return {path for path in found if _begun_for(path) in range(numbers.stop)} - needed
 
     def _load(self, number: int) -> Version:
         if (version := self._last).number != number:
@@ -241,8 +246,8 @@ class VersionLog:
 
 def _begun_for(path: str) -> int | None:
     """The number of the version for which a part was begun; None for any other folder."""
-    number = path.rpartition("/")[2].removeprefix("part=").partition("-")[0]
-    return int(number) if f"/part={number}-" in path and number.isdigit() else None
+    found = re.search(r"/part=(\d+)-[0-9a-f]{32}(-\d+)?\Z", path)
+    return int(found[1]) if found else None
 
 
 def _rebased(base: dict, changed: dict, current: dict) -> dict:

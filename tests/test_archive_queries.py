@@ -9,6 +9,7 @@ from feedloom.functions.times import date_key, weekday_name
 from feedloom.queries import editions
 from feedloom.queries.expected import expected_sql
 from feedloom.schemas import FEED_COLUMNS, FEED_TABLES
+from feedloom.sources.folder import DataFolder
 from tests.ahead import running
 from tests.compare import assert_rows, assert_same_table, expected, run_sql, tuples
 from tests.plain_network import metres
@@ -203,4 +204,4 @@ def test_refresh_national_stops(spark, each_dir, upserted, tmp_path):
             change = "added" if key not in old else "removed" if key not in new else "changed"
             wanted.append((*key, change, *types, *frequencies))
     assert_rows(editions.refresh_national_stops(spark, each_dir, data_dir=str(tmp_path / "data")), wanted)
-    assert_same_table(spark.read.parquet(f"{tmp_path}/data/national_stops/run_date={MONDAY}"), rebuilt)
+    assert_same_table(DataFolder(spark, str(tmp_path / "data")).read("national_stops", MONDAY), rebuilt)

@@ -102,7 +102,7 @@ def test_the_summary_counts_the_downloads_that_failed(finished):
 
 
 def test_raw_tables_can_be_read_by_feed(finished):
-    folders = local(finished.path("raw/stops", MONDAY)).glob("feed=*")
+    folders = local(finished.path("raw/stops", MONDAY)).glob("part=*/feed=*")
     assert {path.name for path in folders} == {"feed=101", "feed=0102"}
     assert read_raw_table(finished, MONDAY, "stop_times", "101").count() == 12
     assert read_raw_table(finished, MONDAY, "stops", "partial").count() == 0

@@ -200,9 +200,11 @@ def test_united_calendars_have_exactly_the_days_of_their_members(spark):
 
 def test_every_id_is_defined_once_and_used_and_every_trip_is_traced(spark, tables_dir, tmp_path):
     n_calls = merged_feed_export(spark, tables_dir, data_dir=str(tmp_path)).count()
+    saved = DataFolder(spark, str(tmp_path)).current(MONDAY)
 
     def column(table: str, *names: str) -> list[tuple]:
-        files = f"read_csv('{tmp_path}/merged_feed/{table}/*/*.csv', all_varchar = true, header = true, escape = '\"')"
+        (part,) = saved.paths(f"{outputs.MERGED_FEED}/{table}")
+        files = f"read_csv('{part.removeprefix('file:')}/*.csv', all_varchar = true, header = true, escape = '\"')"
         return tuples(run_sql(tables_dir, f"SELECT {', '.join(names)} FROM {files}"))
 
     for user, key, table in [
@@ -217,7 +219,7 @@ def test_every_id_is_defined_once_and_used_and_every_trip_is_traced(spark, table
     assert set(column("trips", "service_id")) == {*weekly_services, *column("calendar_dates", "service_id")}
     assert len(set(column("stop_times", "trip_id", "stop_sequence"))) == n_calls > 0
 
-    traced = tuples(spark.read.parquet(f"{tmp_path}/{outputs.MERGED_TRIP_SOURCES}/run_date={MONDAY}"))
+    traced = tuples(saved.read(outputs.MERGED_TRIP_SOURCES))
     sources = run_sql(tables_dir, "SELECT dataset_id, route_id, trip_id, service_id FROM trips")
     assert {row[:4] for row in traced} == set(tuples(sources))
     trip_ids = set(column("trips", "trip_id"))

@@ -118,7 +118,7 @@ def test_expiry_only_reports_the_parts_of_other_runs_and_spares_open_drafts(spar
     with mock.patch.object(versions, "_made", set()):
         publish(log, 0)
     earlier = parts(log.root)
-    strangers = [tmp_path / "first/scope" / name for name in ["notes", "0-mine", "part=99-being-written"]]
+    strangers = [tmp_path / "first/scope" / name for name in ["notes", "0-mine", "part=0-mine", f"part=99-{32 * 'a'}"]]
     for folder in strangers:
         folder.mkdir()
     with log.drafting() as draft:
