@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 from feedloom.llm.arrays import plain_text
 from feedloom.llm.joins import join_side, lookup, packed
 from feedloom.llm.simhash import BITS, bit_pattern, block_masks, distance
+from feedloom.operators.screening import screen
 from feedloom.sources.scratch import materialize, materialize_measured
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # The weight of a shingle that at most one item has. Weights are integers, so that votes and sums are exact.
 _FULL_WEIGHT = 1024
-# The filter of known shingles has at most 2^21 words of 64 bits. At ten million shingles, 1% of the others pass it.
-_FILTER_WORD_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -117,19 +116,6 @@ def _shingle_hashes(rows: DataFrame, width: Column, matching: Matching, carried:
     return placed.select(carried, "position", F.xxhash64(*shingle).alias("hash"))
 
 
-def _perhaps_among(shingles: DataFrame, known: DataFrame) -> DataFrame:
-    """All rows whose ``hash`` is ``known`` and a few others, by a blocked Bloom filter.
-
-    The filter is a table of bounded size, so it can be broadcast however large the benchmark is, and the corpus's
-    shingles are never shuffled.
-    """
-    word = F.expr(f"shiftrightunsigned(hash, {BITS - _FILTER_WORD_BITS}) AS word")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (0, 6, 12)))
-    words = known.groupBy(word).agg(F.bit_or(bits).alias("bits"))
-    probed = shingles.select("*", word).join(F.broadcast(words), "word")
-    return probed.where(F.col("bits").bitwiseAND(bits) == bits).select(shingles.columns)
-
-
 def _covered(spans: Column) -> Column:
     """The length of the union of (``start``, ``end``) spans, which are sorted by both."""
 
@@ -154,7 +140,8 @@ def _promising_starts(texts: DataFrame, items: DataFrame, widths: list[int], mat
     known = _shingle_hashes(items, matching.width, matching, "size").select("hash", "size").distinct()
     each_width = texts.select("key", _words("text").alias("words")).withColumn("width", F.explode(F.lit(widths)))
     shingles = _shingle_hashes(each_width, F.col("width"), matching, "key")
-    hits = lookup(materialize(_perhaps_among(shingles, known), "hits"), known, ["hash"], spread_by=F.col("key"))
+    screened, _ = screen(shingles, known, F.col("hash"))
+    hits = lookup(materialize(screened, "hits"), known, ["hash"], spread_by=F.col("key"))
     stretches = (
         hits.withColumn("stretch", F.expr("explode(sequence(greatest(position div size - 1, 0), position div size))"))
         .groupBy("key", "size", F.expr("int(stretch * size) AS first"))
