@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,27 +26,32 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets.astype(np.int64) - offsets[0]
 
 
-def numbers(dtype: str) -> str:
-    """The Spark type of a list of NumPy numbers. They are kept as bytes, which the JVM copies without reading each."""
-    return f"struct<{dtype}: binary>"
+def packed_type(kind: str) -> str:
+    """The Spark type of a list of "words" or of a NumPy type. It is kept as bytes, which the JVM copies unread."""
+    return f"struct<{kind}: binary>"
 
 
 def as_lists(values: np.ndarray | pa.Array, offsets) -> pa.Array:
-    """A column of the runs between ``offsets``: ``numbers`` of a NumPy array, and ordinary lists of an Arrow one."""
+    """A column of a ``packed_type`` with the runs between ``offsets``: of numbers, or of words without spaces."""
     if isinstance(values, pa.Array):
-        return pa.ListArray.from_arrays(offsets, values)
-    buffers = [np.multiply(offsets, values.itemsize).astype(np.int32), np.ascontiguousarray(values)]
-    runs = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, buffers)])
-    return pa.StructArray.from_arrays([runs], [values.dtype.name])
+        data, ends = flat_bytes(pc.binary_join_element_wise(values, "", " "))
+        kind, offsets = "words", ends[offsets]
+    else:
+        kind, data, offsets = values.dtype.name, np.ascontiguousarray(values), np.multiply(offsets, values.itemsize)
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.StructArray.from_arrays([pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)], [kind])
 
 
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The values of such a column end to end, and its offsets. A null list has no values."""
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    if pa.types.is_list(lists.type):
-        return lists.flatten(), bounds(lists.value_lengths().fill_null(0).to_numpy())
-    (data, offsets), dtype = flat_bytes(lists.field(0)), np.dtype(lists.type[0].name)
-    return pa.array(data.view(dtype)), offsets // dtype.itemsize
+    (data, offsets), kind = flat_bytes(lists.field(0)), lists.type[0].name
+    if kind != "words":
+        return pa.array(data.view(kind)), offsets // np.dtype(kind).itemsize
+    spaces = np.flatnonzero(data == ord(" "))
+    ends = np.append(0, spaces - np.arange(len(spaces))).astype(np.int32)
+    letters = pa.py_buffer(data.tobytes().translate(None, b" "))
+    return pa.StringArray.from_buffers(len(spaces), pa.py_buffer(ends), letters), np.searchsorted(spaces, offsets)
 
 
 def flat(lists: pa.Array | pa.ChunkedArray) -> pa.Array:
@@ -57,13 +63,6 @@ def one_row(values: np.ndarray | pa.Array) -> pa.Array:
     return as_lists(values, [0, len(values)])
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A bijection of unsigned 64-bit numbers in which every bit affects every other: the finaliser of SplitMix64."""
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> 31
-
-
 def bounds(lengths) -> np.ndarray:
     """The n + 1 offsets of runs of these lengths, laid end to end."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedloom.llm.arrays import bounds, flat, numbers
+from feedloom.llm.arrays import bounds, flat, packed_type
 from feedloom.llm.sharded_table import (
     AskedKeys,
     Columns,
@@ -50,7 +50,7 @@ _LENGTH_MASK = MOST_WORDS = 15
 # The scan from which a key is known to be frequent, for one that is not.
 _NEVER = np.iinfo(np.int16).max
 
-_SHORTS, _INTS = numbers("int16"), numbers("int32")
+_SHORTS, _INTS = packed_type("int16"), packed_type("int32")
 _TALLY = f"shard int, keys {_INTS}, counts {_INTS}"
 _FREQUENT = f"shard int, frequent {_INTS}, since {_SHORTS}, n_bytes bigint"
 _PHRASES = "group string, phrase string, n_words int, count bigint"
@@ -191,17 +191,20 @@ class _Counting(_Phrases):
 
 class _Spelling(_Phrases):
     def conclude(self, answers: Columns) -> pa.RecordBatch:
-        chosen = {0: self.block.is_word} | {length: since != _NEVER for length, since in self.since(answers).items()}
-        return pa.concat_batches([self._spell(length, np.flatnonzero(mask)) for length, mask in chosen.items()])
-
-    def _spell(self, length: int, starts: np.ndarray) -> pa.RecordBatch:
-        """The distinct phrases of a length at ``starts``, counted by their very words."""
-        words = {f"word_{i}": self.block.tokens[starts + i] for i in range(length)}
-        occurrences = pa.table({"group": self.groups[starts], **words})
-        counted = occurrences.group_by(["group", *words], use_threads=False).aggregate([([], "count_all")])
-        counted = {name: counted[name].combine_chunks() for name in counted.column_names}
-        spelled = [self.block.vocabulary.take(counted[name]) for name in words]
-        n_phrases = len(counted["group"])
-        phrases = pc.binary_join_element_wise(*spelled, " ") if length else pa.repeat("", n_phrases)
-        columns = [self.group_names.take(counted["group"]), phrases, pa.repeat(length, n_phrases), counted["count_all"]]
-        return pa.record_batch(columns, ["group", "phrase", "n_words", "count"])
+        """Count the phrases under frequent keys by their very words: each is a shorter one and one more word."""
+        block, n_words = self.block, len(self.block.vocabulary)
+        starts = np.flatnonzero(block.is_word)
+        # At each start, the number of the phrase so far. The phrase of no words has that of its group.
+        numbers, groups, phrases = self.groups[starts], self.group_names, pa.repeat("", len(self.group_names))
+        found = [(groups, phrases, pa.repeat(0, len(groups)), np.bincount(numbers, minlength=len(groups)))]
+        for length, since in self.since(answers).items():
+            goes_on = since[starts] != _NEVER
+            starts = starts[goes_on]
+            pairs = numbers[goes_on] * np.int64(n_words) + block.tokens[starts + length - 1]
+            coded = pa.array(pairs).dictionary_encode()
+            numbers, (shorter, last_words) = coded.indices.to_numpy(), np.divmod(coded.dictionary.to_numpy(), n_words)
+            parts = phrases.take(shorter), block.vocabulary.take(last_words)
+            groups, phrases = groups.take(shorter), pc.binary_join_element_wise(*parts, " " if length > 1 else "")
+            found.append((groups, phrases, pa.repeat(length, len(groups)), np.bincount(numbers)))
+        names = ["group", "phrase", "n_words", "count"]
+        return pa.concat_batches([pa.record_batch(list(columns), names) for columns in found])

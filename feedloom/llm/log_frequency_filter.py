@@ -9,8 +9,6 @@ import math
 
 import numpy as np
 
-from feedloom.llm.arrays import scramble
-
 # Levels are bytes. Counts of up to 63 bits need fewer than this many as long as levels are 1.5 or more apart.
 MOST_LEVELS = 127
 # An entry sets this many bits, all in one 64-bit word, so that a probe costs one access to memory.
@@ -59,8 +57,15 @@ def read(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def _entries(keys: np.ndarray, level: int, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The word, and the bits in it, that say of each key that it reaches a level."""
-    hashes = scramble(keys.view(np.uint32) | np.uint64(level << 32))
+    hashes = _scramble(keys.view(np.uint32) | np.uint64(level << 32))
     bits = np.zeros(len(keys), np.uint64)
     for shift in range(0, 6 * _BITS_SET, 6):
         bits |= np.uint64(1) << (hashes >> shift & 63)
     return ((hashes >> 32) * np.uint64(n_words) >> 32).view(np.int64), bits
+
+
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """A bijection of unsigned 64-bit numbers in which every bit affects every other: the finaliser of SplitMix64."""
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from feedloom.llm import log_frequency_filter
-from feedloom.llm.arrays import flat, numbers
+from feedloom.llm.arrays import flat, packed_type
 from feedloom.llm.sharded_table import (
     AskedKeys,
     Columns,
@@ -44,9 +44,10 @@ SHARD_TEXT_BYTES = 8 << 20
 # A model that is too large to broadcast scores the texts in this many parts, so that only one is in shuffle at a time.
 PARTS = 4
 
-_BYTES, _INTS, _LONGS = map(numbers, ["int8", "int32", "int64"])
-_TALLY = f"shard int, words array<string>, word_counts {_INTS}, ngrams {_INTS}, ngram_counts {_INTS}"
-_SHARD = f"shard int, words array<string>, word_counts array<bigint>, filter {_LONGS}, n_bytes bigint"
+_WORDS, _BYTES, _INTS, _LONGS = map(packed_type, ["words", "int8", "int32", "int64"])
+_TALLY = f"shard int, words {_WORDS}, word_counts {_INTS}, ngrams {_INTS}, ngram_counts {_INTS}"
+_SIZES = "n_bytes bigint, n_words bigint, n_tokens bigint"
+_SHARD = f"shard int, words {_WORDS}, word_counts {_LONGS}, filter {_LONGS}, {_SIZES}"
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -94,14 +95,10 @@ def fit_ngram_model(docs: DataFrame, design: Design = Design()) -> NgramModel:
         yield _build_shard(key[0], tallies, design)
 
     tallies = map_blocks(texts, lambda block: _Ngrams(block, design, n_shards).tally(), StructType.fromDDL(_TALLY))
-    sizes = {"n_bytes": "n_bytes", "n_words": "size(words)", "n_tokens": "aggregate(word_counts, 0L, (a, b) -> a + b)"}
+    sizes = {name: F.zeroifnull(F.sum(name)) for name in ["n_bytes", "n_words", "n_tokens"]}
     with shuffles_freed(docs.sparkSession):
-        shards, total = materialize_measured(
-            in_shards(tallies).applyInArrow(build, _SHARD),
-            "ngram-model",
-            **{name: F.zeroifnull(F.sum(F.expr(size))) for name, size in sizes.items()},
-        )
-    lookup = Lookup(f"words array<string>, ngrams {_INTS}", f"words {_LONGS}, ngrams {_BYTES}", _answer)
+        shards, total = materialize_measured(in_shards(tallies).applyInArrow(build, _SHARD), "ngram-model", **sizes)
+    lookup = Lookup(f"words {_WORDS}, ngrams {_INTS}", f"words {_LONGS}, ngrams {_BYTES}", _answer)
     table = ShardedTable(shards, n_shards, total["n_bytes"], lookup)
     return NgramModel(table, total["n_tokens"], total["n_words"], design)
 
@@ -134,13 +131,13 @@ class _Ngrams:
         self.block, self.design = block, design
         word_hashes = text_hashes(block.vocabulary)
         shards, _ = split_keys(as_keys(word_hashes, n_shards))
-        self.word_order = np.argsort(shards, kind="stable")
+        self.word_order = np.sort(shards.astype(np.int64) << 32 | np.arange(len(shards))).astype(np.int32)
         self.word_shards, self.words = shards[self.word_order], block.vocabulary.take(self.word_order)
 
         self.keys = np.empty((design.order - 1, len(block.tokens)), np.uint64)
         ngrams = tokens = word_hashes[block.tokens]
         for row, keys in enumerate(self.keys):
-            ngrams = extend(self.contexts(ngrams, at_start=row), tokens)
+            ngrams = extend(self.contexts(ngrams, at_start=row + 1), tokens)
             keys[:] = as_keys(ngrams, n_shards)
 
     def contexts(self, values: np.ndarray, at_start: float) -> np.ndarray:
@@ -194,7 +191,9 @@ def _build_shard(shard: pa.Scalar, tallies: Iterator[pa.RecordBatch], design: De
     (words, word_counts), (ngrams, counts) = word_totals.result(), ngram_totals.result()
     levels = log_frequency_filter.quantise(counts.to_numpy(), design.ratio)
     bits = log_frequency_filter.build(ngrams.to_numpy(), levels, design.bits_per_entry)
-    return shard_row(shard, words=words, word_counts=word_counts, filter=bits)
+    row = shard_row(shard, words=words, word_counts=word_counts.to_numpy(), filter=bits)
+    n_tokens = pc.sum(word_counts, min_count=0)
+    return row.append_column("n_words", pa.array([len(words)])).append_column("n_tokens", pa.array([n_tokens]))
 
 
 def _answer(shard: Columns, asked: Columns) -> dict[str, np.ndarray]:

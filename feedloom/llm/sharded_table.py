@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedloom.llm.arrays import as_lists, flat, from_lists, one_row, scramble
+from feedloom.llm.arrays import as_lists, flat, from_lists, one_row
 from feedloom.llm.word_blocks import Block, blocks_in, map_blocks
 from feedloom.session import shuffle_partitions
 
@@ -30,19 +30,23 @@ FINGERPRINT_BITS = 32
 _BLOCKS_PER_COPY, _BLOCKS_PER_SHARD = 1 << 18, 4
 # Counts wait to be added up until there are this many.
 _PENDING_COUNTS = 1 << 22
+# Any odd number with well-mixed bits would do. This is 2^64 divided by the golden ratio.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 Columns = dict[str, pa.Array]
 
 
 def extend(hashes: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
     """The hashes of word sequences that go on by one more word."""
-    return scramble(hashes * np.uint64(3) + word_hashes)
+    return hashes * _MULTIPLIER + word_hashes
 
 
 def as_keys(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     """Unsigned keys: the shard in the high half, the fingerprint in the low one."""
-    shards = (hashes >> FINGERPRINT_BITS) * np.uint64(n_shards) >> FINGERPRINT_BITS
-    return shards << FINGERPRINT_BITS | hashes & np.uint64((1 << FINGERPRINT_BITS) - 1)
+    keys = hashes >> FINGERPRINT_BITS
+    keys *= np.uint64(n_shards)
+    keys ^= hashes.astype(np.uint32)
+    return keys
 
 
 def split_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,19 +55,27 @@ def split_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class AskedKeys:
-    """Keys with repeats, of which each distinct one is asked about once."""
+    """Keys with repeats, of which equal ones are asked about together."""
 
     def __init__(self, keys: np.ndarray):
-        self._keys, self._sorted = keys, np.sort(keys)
-        self._firsts = np.flatnonzero(np.append(True, self._sorted[1:] != self._sorted[:-1])[: len(keys)])
+        # Sorting each key's place along with its top bits is several times faster than an indirect sort. That still
+        # orders the shards, and in the rare case that it parts equal keys, one is merely asked about twice.
+        place_bits = len(keys).bit_length()
+        self._order = keys >> max(int(keys.max(initial=0)).bit_length() + place_bits - 63, 0)
+        self._order = self._order.view(np.int64) << place_bits | np.arange(len(keys))
+        self._order.sort()
+        self._order &= (1 << place_bits) - 1
+        ordered = keys[self._order]
+        self._firsts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(keys)])
+        self._distinct = ordered[self._firsts]
 
     def questions(self) -> tuple[np.ndarray, np.ndarray]:
-        return split_keys(self._sorted[self._firsts])
+        return split_keys(self._distinct)
 
     def answered(self, answers: pa.Array) -> np.ndarray:
         """The answer for each of the keys."""
-        found = np.empty(len(self._keys), answers.type.to_pandas_dtype())
-        found[np.argsort(self._keys)] = np.repeat(answers.to_numpy(), np.diff(self._firsts, append=len(found)))
+        found = np.empty(len(self._order), answers.type.to_pandas_dtype())
+        found[self._order] = np.repeat(answers.to_numpy(), np.diff(self._firsts, append=len(found)))
         return found
 
 

@@ -6,8 +6,7 @@ stands for each character that breaks a text into pieces.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, fields
-from itertools import repeat
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
-from xxhash import xxh64_intdigest
+from xxhash import xxh3_64_digest
 
-from feedloom.llm.arrays import bounds, flat, flat_bytes, numbers, one_row, plain_text, spans
-from feedloom.llm.simhash import HASH_SEED
+from feedloom.llm.arrays import bounds, flat, flat_bytes, one_row, packed_type, plain_text, spans
 from feedloom.sources.scratch import materialize_split
 
 BLOCK_BYTES = 4 << 20
@@ -27,12 +25,13 @@ BLOCK_BYTES = 4 << 20
 _WHITE_SPACE = b" \t\n\v\f\r"
 _END = b"\xff"  # No UTF-8 text has this byte.
 _LETTER, _SPACE, _BREAK = range(3)
-_SAVED = f"part int, n_tokens bigint, lengths {numbers('int64')}, vocabulary array<string>, tokens {numbers('int32')}"
+_PACKED = {"lengths": "int64", "vocabulary": "words", "tokens": "int32"}
+_SAVED = ", ".join(["part int", "n_tokens bigint", *(f"{name} {packed_type(kind)}" for name, kind in _PACKED.items())])
 
 
 def text_hashes(texts: pa.Array) -> np.ndarray:
-    """The unsigned XXH64 of each text."""
-    return np.fromiter(map(xxh64_intdigest, texts.cast(pa.binary()).to_numpy(False), repeat(HASH_SEED)), np.uint64)
+    """An unsigned 64-bit hash of each text."""
+    return np.frombuffer(b"".join(map(xxh3_64_digest, texts.cast(pa.binary()).to_numpy(False).tolist())), "<u8")
 
 
 @dataclass(frozen=True)
@@ -53,7 +52,8 @@ class Block:
         kinds = np.frombuffer(text.translate(kind_of), np.uint8)
         in_word = kinds == _LETTER
         last_bytes = np.flatnonzero((kinds == _BREAK) | (in_word & ~np.append(in_word[1:], False)))
-        word_offsets = np.append(np.int32(0), np.cumsum(in_word, dtype=np.int32)[last_bytes])
+        first_bytes = np.flatnonzero((kinds == _BREAK) | (in_word & ~np.append(False, in_word[:-1])))
+        word_offsets = bounds(last_bytes - first_bytes + in_word[last_bytes]).astype(np.int32)
         letters = text.translate(None, breaks + _WHITE_SPACE)
         words = pa.StringArray.from_buffers(len(last_bytes), pa.py_buffer(word_offsets), pa.py_buffer(letters))
         coded = words.dictionary_encode()
@@ -83,8 +83,8 @@ def blocks_in(batch: pa.RecordBatch | pa.Table, breaks: bytes = b"") -> Iterator
             yield Block.split(batch["tag"][first:end], batch["text"][first:end], breaks)
     else:
         for row in range(len(batch)):
-            tags, lengths, vocabulary, tokens = (flat(batch[field.name][row : row + 1]) for field in fields(Block))
-            yield Block(tags, lengths.to_numpy(), vocabulary, tokens.to_numpy())
+            lengths, vocabulary, tokens = (flat(batch[name][row : row + 1]) for name in _PACKED)
+            yield Block(batch["tags"][row].values, lengths.to_numpy(), vocabulary, tokens.to_numpy())
 
 
 def map_blocks(rows: DataFrame, function: Callable[[Block], pa.RecordBatch], returns: StructType) -> DataFrame:
@@ -106,8 +106,9 @@ def save_blocks(texts: DataFrame, n_parts: int, breaks: bytes = b"") -> list[Dat
         for batch in batches:
             for part in range(min(n_parts, len(batch))):
                 for block in blocks_in(batch.take(np.arange(part, len(batch), n_parts)), breaks):
-                    columns = {name: one_row(values) for name, values in vars(block).items()}
-                    columns |= {"part": [part], "n_tokens": [len(block.tokens)]}
+                    columns = {name: one_row(getattr(block, name)) for name in _PACKED}
+                    tags = pa.ListArray.from_arrays([0, len(block.tags)], block.tags)
+                    columns |= {"part": [part], "n_tokens": [len(block.tokens)], "tags": tags}
                     yield pa.record_batch(columns).select(schema.names).cast(schema)
 
     blocks = texts.mapInArrow(deal, layout).withColumn("block", F.monotonically_increasing_id())
