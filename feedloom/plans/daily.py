@@ -100,10 +100,11 @@ def gather_inputs(
 
 
 def _publish(folder: DataFolder, run_date: date, feeds: FinishedFeeds, rules: Rules) -> None:
-    """Switch to everything that derives from the archives, in one version. Only what spans feeds is written here."""
+    """Switch to all the tables of the run, in one version. Only what spans feeds is written here."""
     unpacked = feeds.unpacked()
     with scratch_scope(folder.spark), folder.drafting() as drafts:
         draft = drafts.current(run_date)
+        draft.let_go()
         ingest.publish(draft, [outputs.STATION_ROUTES])
 
         def save_results() -> None:
@@ -139,8 +140,9 @@ def run_daily(
     feeds is committed in ``batches``, so a run that is stopped loses one of them at most. The date's tables then
     change together. With ``keep_versions``, all but so many of the date's versions expire at the end.
     """
-    with scratch_scope(folder.spark):
-        gather_inputs(folder, run_date, catalog_docs, transport, received, redownload)
+    with scratch_scope(folder.spark), folder.drafting() as drafts:
+        gather_inputs(drafts, run_date, catalog_docs, transport, received, redownload)
+        drafts.current(run_date).hold_back()
     feeds = finish_landed(folder, run_date, rules, batches, open_archives)
     _publish(folder, run_date, feeds, rules)
     expired = None if keep_versions is None else folder.versions(run_date).expire(keep_versions)

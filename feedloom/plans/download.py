@@ -44,8 +44,9 @@ def download_feeds(
         .join(fetched.unionByName(existing), FEED, "left")
         .selectExpr("resources_id", "slug", "source IS NOT NULL AS downloaded", "source", "destfile", "n_bytes")
     )
-    status = folder.write(outputs.DOWNLOAD_STATUS, run_date, status)
-    folder.report(outputs.FAILED_DOWNLOADS, run_date, status.where("NOT downloaded").select("resources_id", "slug"))
+    with folder.drafting() as drafts:
+        status = drafts.write(outputs.DOWNLOAD_STATUS, run_date, status)
+        drafts.report(outputs.FAILED_DOWNLOADS, run_date, status.where("NOT downloaded").select("resources_id", "slug"))
     return status
 
 

@@ -31,6 +31,7 @@ log = logging.getLogger(__name__)
 
 # Parquet allocates its buffers anew for every file, about 2 MB by default, and a partitioned table may have very many.
 _SMALL_BUFFERS = {"parquet.page.size": 128 << 10, "io.file.buffer.size": 4 << 10}
+_HELD = "@held"
 
 _commit_lock = threading.Lock()
 # The parts that this run has made, under names of its own. No other folder is ever deleted.
@@ -126,6 +127,15 @@ class Draft(Version):
         writer = rows.write.options(**options).partitionBy(*partition_by)
         return self.put(name, rows.schema, writer.parquet, append)
 
+    def hold_back(self) -> None:
+        """Have the tables that were changed so far committed, but not take effect before a draft calls ``let_go``."""
+        changed = {name + _HELD: table for name, table in self.tables.items() if table != self.base.tables.get(name)}
+        self.tables = self.base.tables | changed
+
+    def let_go(self) -> None:
+        for name in [name for name in self.tables if name.endswith(_HELD)]:
+            self.tables[name.removesuffix(_HELD)] = self.tables.pop(name)
+
     def remove_rows(self, name: str, keys: DataFrame) -> None:
         """Take out the rows that agree with a row of ``keys``. Only the parts that have any are rewritten."""
         held = self.read(name).select(*keys.columns, F.col("_metadata.file_path").alias("file"))

@@ -7,7 +7,7 @@ import pytest
 from feedloom.cli import main
 from feedloom.sources import versions
 from feedloom.streaming.catalog import CurrentResources
-from tests.samples import MONDAY, TOWN, arrow_table, document, document_row, zipped
+from tests.samples import MONDAY, TOWN, archive_row, arrow_table, document, document_row, write_tables, zipped
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -45,6 +45,13 @@ def test_expire_lists_the_folders_that_earlier_runs_no_longer_need(spark, folder
     assert folder.versions(MONDAY).numbers() == range(1, 2)
 
 
+def test_release(tmp_path, capsys):
+    tables_dir = write_tables(tmp_path / "tables", {"feed_archives": [archive_row(1, "101", zipped(TOWN))]})
+    main(["release", "--tables", tables_dir, "--data-dir", str(tmp_path)])
+    assert "Version 1 is current" in capsys.readouterr().out
+    assert pq.read_table(tmp_path / "releases/stop_times").num_rows == 12
+
+
 def test_audit(tmp_path, dated, offline_catalog):
     (tmp_path / "registry.csv").write_text("siren,aom_name,region_name,region_code\n001,Ville,Bretagne,53\n")
     main(["audit", *dated, *offline_catalog, "--registry", str(tmp_path / "registry.csv")])

@@ -220,6 +220,9 @@ def test_a_run_that_dies_before_a_commit_resumes_without_doubling(spark, folder,
             raise InterruptedError
         commit(log, draft)
 
+    def published() -> dict:
+        return {name: table for name, table in folder.current(MONDAY).tables.items() if "@" not in name}
+
     def feed_files() -> set[Path]:
         return {file for table in ["*/stop_times", "station_routes"] for file in local(folder.root).glob(f"{table}/**")}
 
@@ -236,13 +239,14 @@ def test_a_run_that_dies_before_a_commit_resumes_without_doubling(spark, folder,
     written = feed_files()
     assert_rows(run_daily(folder, MONDAY, received=received, redownload=True).national, NATIONAL)
     assert feed_files() == written
+    before = published()
 
     # Only a feed whose archive has changed is done again, and its earlier rows no longer count.
     local(f"{folder.root}/{MONDAY}/101/gtfs.zip").write_bytes(zipped(COPY))
     again = [("101", "success", 2, 1, False), *((*row, True) for row in state[1:])]
     with mock.patch("feedloom.plans.daily.close_run", side_effect=InterruptedError), pytest.raises(InterruptedError):
-        run_daily(folder, MONDAY)
-    assert read_raw_table(folder, MONDAY, "stop_times", "101").count() == 12
+        run_daily(folder, MONDAY, catalog_docs=stored(spark, "catalog_docs", [document_row(1, document(101))]))
+    assert published() == before and read_raw_table(folder, MONDAY, "stop_times", "101").count() == 12
     assert folder.read("consolidated/stop_times", MONDAY).count() == 14
 
     local(f"{folder.root}/{MONDAY}/101/gtfs.zip").write_bytes(zipped(COPY, ZIP_STORED))
@@ -250,7 +254,8 @@ def test_a_run_that_dies_before_a_commit_resumes_without_doubling(spark, folder,
     assert_rows(last.feeds.state(), again)
     assert read_raw_table(folder, MONDAY, "stop_times", "101").count() == 2
     calls = folder.read("consolidated/stop_times", MONDAY)
-    assert calls.count() == 4 and "pickup_type" not in calls.columns and last.expired.removed
+    assert calls.count() == 4 and "pickup_type" not in calls.columns
+    assert last.expired.removed and folder.read(outputs.CATALOG, MONDAY).count() == 1
 
 
 def test_archives_that_were_parsed_before_a_stop_are_not_opened_again(folder, received):
