@@ -132,12 +132,13 @@ class _Reader:
                 self._longest, self._owner = size, element
 
     def start(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCK_TAGS or (tag == "br" and self._after_break):
+        is_block = tag in _BLOCK_TAGS and not self.open_widgets()
+        if is_block or (tag == "br" and self._after_break):
             self.end_block()
         if tag == "br":
             self._pieces.append(" ")
             self._after_break = True
-        if tag in _BLOCK_TAGS:
+        if is_block:
             self.close("p")
             while self._open[-1].tag in _CLOSED_BY.get(tag, ()):
                 self.close(self._open[-1].tag)
@@ -146,9 +147,9 @@ class _Reader:
             self._n_open[tag] += 1
 
     def end(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS:
-            self.end_block()
         self.close(tag)
+        if tag in _BLOCK_TAGS and not self.open_widgets():
+            self.end_block()
 
     def end_block(self) -> None:
         if self._longest:
@@ -227,13 +228,14 @@ def text_blocks(page: str) -> list[Block]:
         tag = tag.lower()
         if closing:
             reader.end(tag)
-        elif tag in _RAW_TAGS or tag in _WIDGET_TAGS:
-            if tag in _RAW_TAGS and not attributes.endswith("/"):
-                position = _END_OF[tag].search(page, position).end()
-            elif not attributes.endswith("/"):
-                reader.close(tag)
-                reader.start(tag, attributes)
-                unclosed[tag] = not _NEXT_OF[tag].search(page, position)[1]
+        elif attributes.endswith("/") and (tag in _RAW_TAGS or tag in _WIDGET_TAGS):
+            continue
+        elif tag in _RAW_TAGS:
+            position = _END_OF[tag].search(page, position).end()
+        elif tag in _WIDGET_TAGS:
+            reader.close(tag)
+            reader.start(tag, attributes)
+            unclosed[tag] = not _NEXT_OF[tag].search(page, position)[1]
         elif tag:
             for widget in filter(unclosed.get, reader.open_widgets() if tag in _PROSE_TAGS else ()):
                 reader.close(widget)

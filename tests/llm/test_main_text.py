@@ -45,8 +45,9 @@ def extract(spark, tree, pages: list[str]) -> list[str]:
         ("<table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
         ("a<!-- never closed <p>b", ["a"]),
         ("a&#" + "9" * 5000 + ";", ["a�"]),
+        ("<p>a <button><div>b</div></button> c<p>d", ["a c", "d"]),
     ],
-    ids=["inline", "breaks", "scripts", "attributes", "hidden", "cells", "comment", "reference"],
+    ids=["inline", "breaks", "scripts", "attributes", "hidden", "cells", "comment", "reference", "button"],
 )
 def test_blocks(page, blocks):
     assert [block.text for block in text_blocks(page)] == blocks
