@@ -26,6 +26,8 @@ from feedloom.sources.scratch import materialize, materialize_measured
 STRIPE_COMPONENTS, GROUP_COMPONENTS = 1 << 22, 1 << 20
 # Within a task, so many rows meet so many anchors at once. Their tables and scores then stay in the processor's cache.
 PAGE_ROWS, PAGE_ANCHORS = 512, 256
+# Pages of long vectors are shorter, so that none has more components than this once its vectors are filled up.
+PAGE_COMPONENTS = 1 << 18
 
 # From here on, a double no longer tells neighbouring integers apart.
 _LARGEST_COMPONENT = 2.0**53
@@ -148,9 +150,9 @@ def _search_tile(anchors: pa.Table, rows: pa.Table, k: int, same_label: bool) ->
 
     pages = [
         (page["vec_id"].to_numpy(), codes(page["row_label"]), BitPlanes(as_matrix(page["row_vector"])))
-        for page in rows.sort_by("vec_id").combine_chunks().to_batches(PAGE_ROWS)
+        for page in _pages(rows.sort_by("vec_id"), "row_vector", PAGE_ROWS)
     ]
-    for some in anchors.combine_chunks().to_batches(PAGE_ANCHORS):
+    for some in _pages(anchors, "vector", PAGE_ANCHORS):
         anchor_ids, anchor_labels = some["anchor_id"].to_numpy(), codes(some["label"])
         tables, leaders = SubsetSums(as_matrix(some["vector"])), _Leaders(some["bands"], k)
         for ids, row_labels, planes in pages:
@@ -160,6 +162,15 @@ def _search_tile(anchors: pa.Table, rows: pa.Table, k: int, same_label: bool) ->
         yield leaders.result(anchor_ids)
 
 
+def _pages(table: pa.Table, vectors: str, most_rows: int) -> Iterator[pa.RecordBatch]:
+    (rest,) = table.combine_chunks().to_batches()
+    while len(rest):
+        widths = np.maximum.accumulate(pc.list_value_length(rest[vectors][:most_rows]).to_numpy())
+        n_rows = np.count_nonzero(widths * np.arange(1, len(widths) + 1) <= PAGE_COMPONENTS) or 1
+        yield rest[:n_rows]
+        rest = rest[n_rows:]
+
+
 class _Leaders:
     """The best ``k`` rows so far in each band of some anchors. Rows must be offered by ascending id.
 

@@ -44,7 +44,7 @@ def rows() -> list[tuple]:
     chance = Random(1)
     vectors = [[chance.randint(-3, 4) / 256 + 0.001 for _ in range(11)] for _ in range(300)]
     rows = [(i - 30, vectors[i * (i % 3 > 0)], chance.choice("abc")) for i in range(300)]
-    odd = [None, [], [0.0] * 11, [math.nan], [1.0, math.inf], [None, 1.0], [1e30], [-0.5], [0.01] * 70]
+    odd = [None, [], [0.0] * 11, [math.nan], [1.0, math.inf], [None, 1.0], [1e30], [-0.5], [0.01] * 70_000]
     rows += [(1000 + 5 * i, vector, "a") for i, vector in enumerate(odd)]
     rows += [(None, vectors[1], "a"), (2000, vectors[1], None), (2010, vectors[1], "alone"), rows[0], (10, [9.0], "b")]
     # Scores whose percentages pass 64 bits, one that itself does, and a positive that scores below zero.
