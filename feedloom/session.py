@@ -1,8 +1,9 @@
 """Spark session settings, and running independent jobs side by side."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -52,6 +53,19 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def tuned_for_now(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that the session does not set itself, to the jobs that run inside the block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A tuned session. Without ``master``, the one given to spark-submit applies."""
     builder = (
