@@ -35,8 +35,9 @@ from feedloom.llm.sharded_table import (
     shard_row,
     split_keys,
 )
-from feedloom.llm.word_blocks import Block, save_blocks, tagged_texts, text_hashes
-from feedloom.sources.scratch import materialize, materialize_measured, release, shuffles_freed
+from feedloom.llm.word_blocks import LARGE_ROWS, Block, save_blocks, tagged_texts, text_hashes
+from feedloom.session import tuned_for_now
+from feedloom.sources.scratch import materialize, materialize_measured, release
 
 # No phrase goes across one of these.
 BREAKS = b".,;:!?\n\v\f\r"
@@ -70,7 +71,7 @@ def frequent_phrases(docs: DataFrame, group: Column, min_count: int, max_words:
     corpus = reduce(DataFrame.union, parts)
     n_tokens = corpus.select(F.zeroifnull(F.sum("n_tokens"))).first()[0]
     n_shards = math.ceil(n_tokens / SHARD_TOKENS) or 1
-    with shuffles_freed(docs.sparkSession):
+    with tuned_for_now(docs.sparkSession, LARGE_ROWS):
         frequent = _count_in_cycles(parts, n_shards, min_count, max_words)
         spell = partial(_Spelling, n_shards=n_shards, asked=range(1, max_words + 1))
         spelled = frequent.consult(corpus, spell, StructType.fromDDL(_PHRASES))
@@ -116,8 +117,8 @@ def _promote(
             totals.add(flat(batch["keys"]), flat(batch["counts"]))
             known.append(flat(batch["frequent"]).to_numpy().copy())
             known_since.append(flat(batch["since"]).to_numpy().copy())
-        keys, counters = (column.to_numpy() for column in totals.result())
-        new = np.setdiff1d(keys[counters >= min_count], np.concatenate(known))
+        keys, counters = totals.result()
+        new = np.setdiff1d(keys.to_numpy()[counters >= min_count], np.concatenate(known))
         keys, scans = np.concatenate([*known, new]), np.concatenate([*known_since, np.full(len(new), since, np.int16)])
         order = np.argsort(keys)
         row = shard_row(key[0], frequent=keys[order], since=scans[order])
@@ -149,16 +150,16 @@ class _Phrases:
         self.block, self.asked, self._n_shards = block, asked, n_shards
         coded = block.tags.dictionary_encode()
         self.group_names, self.groups = coded.dictionary, np.repeat(coded.indices.to_numpy(), block.lengths)
-        words = extend(text_hashes(self.group_names)[self.groups], text_hashes(block.vocabulary)[block.tokens])
-        self._hashes, self._unbroken = {1: words}, {1: block.is_word}
-        for length in range(2, max(asked, default=0) + 2):
-            self._hashes[length] = extend(self._hashes[length - 1][:-1], words[length - 1 :])
+        self._words = extend(text_hashes(self.group_names)[self.groups], text_hashes(block.vocabulary)[block.tokens])
+        self._unbroken = {1: block.is_word}
+        for length in range(2, max(asked, default=0) + 1):
             self._unbroken[length] = self._unbroken[length - 1][:-1] & self._unbroken[length - 1][1:]
         self._keys = AskedKeys(np.concatenate([np.empty(0, np.uint64), *map(self.keys, asked)]))
 
     def keys(self, length: int, chosen: np.ndarray | None = None) -> np.ndarray:
         """The keys of all phrases of a length, or of the ``chosen`` ones."""
-        keys = as_keys(self._hashes[length][self._unbroken[length] if chosen is None else chosen], self._n_shards)
+        starts = np.flatnonzero(self._unbroken[length] if chosen is None else chosen)
+        keys = as_keys(reduce(extend, (self._words[offset:][starts] for offset in range(length))), self._n_shards)
         return keys & ~np.uint64(_LENGTH_MASK) | np.uint64(length)
 
     def questions(self) -> pa.RecordBatch:

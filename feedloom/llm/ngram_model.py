@@ -34,10 +34,20 @@ from feedloom.llm.sharded_table import (
     extend,
     in_shards,
     shard_row,
+    sorted_places,
     split_keys,
 )
-from feedloom.llm.word_blocks import Block, map_blocks, save_blocks, tagged_texts, text_hashes
-from feedloom.sources.scratch import materialize, materialize_measured, shuffles_freed
+from feedloom.llm.word_blocks import (
+    FREED_SHUFFLES,
+    LARGE_ROWS,
+    Block,
+    map_blocks,
+    save_blocks,
+    tagged_texts,
+    text_hashes,
+)
+from feedloom.session import tuned_for_now
+from feedloom.sources.scratch import materialize, materialize_measured
 
 # The model has one shard for this much training text, which bounds a shard's memory and its fingerprint collisions.
 SHARD_TEXT_BYTES = 8 << 20
@@ -96,7 +106,7 @@ def fit_ngram_model(docs: DataFrame, design: Design = Design()) -> NgramModel:
 
     tallies = map_blocks(texts, lambda block: _Ngrams(block, design, n_shards).tally(), StructType.fromDDL(_TALLY))
     sizes = {name: F.zeroifnull(F.sum(name)) for name in ["n_bytes", "n_words", "n_tokens"]}
-    with shuffles_freed(docs.sparkSession):
+    with tuned_for_now(docs.sparkSession, FREED_SHUFFLES):
         shards, total = materialize_measured(in_shards(tallies).applyInArrow(build, _SHARD), "ngram-model", **sizes)
     lookup = Lookup(f"words {_WORDS}, ngrams {_INTS}", f"words {_LONGS}, ngrams {_BYTES}", _answer)
     table = ShardedTable(shards, n_shards, total["n_bytes"], lookup)
@@ -118,8 +128,8 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     if model.table.is_small:
         scores = model.table.consult(texts, inquire, returns)
     else:
-        with shuffles_freed(docs.sparkSession):
-            parts = [model.table.consult(blocks, inquire, returns) for blocks in save_blocks(texts, PARTS)]
+        parts = [model.table.consult(blocks, inquire, returns) for blocks in save_blocks(texts, PARTS)]
+        with tuned_for_now(docs.sparkSession, LARGE_ROWS):
             scores = reduce(DataFrame.union, [materialize(part, "scores") for part in parts])
     return scores.withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))
 
@@ -131,7 +141,7 @@ class _Ngrams:
         self.block, self.design = block, design
         word_hashes = text_hashes(block.vocabulary)
         shards, _ = split_keys(as_keys(word_hashes, n_shards))
-        self.word_order = np.sort(shards.astype(np.int64) << 32 | np.arange(len(shards))).astype(np.int32)
+        self.word_order = sorted_places(shards)
         self.word_shards, self.words = shards[self.word_order], block.vocabulary.take(self.word_order)
 
         self.keys = np.empty((design.order - 1, len(block.tokens)), np.uint64)
@@ -189,11 +199,10 @@ def _build_shard(shard: pa.Scalar, tallies: Iterator[pa.RecordBatch], design: De
         word_totals.add(flat(some["words"]), flat(some["word_counts"]))
         ngram_totals.add(flat(some["ngrams"]), flat(some["ngram_counts"]))
     (words, word_counts), (ngrams, counts) = word_totals.result(), ngram_totals.result()
-    levels = log_frequency_filter.quantise(counts.to_numpy(), design.ratio)
+    levels = log_frequency_filter.quantise(counts, design.ratio)
     bits = log_frequency_filter.build(ngrams.to_numpy(), levels, design.bits_per_entry)
-    row = shard_row(shard, words=words, word_counts=word_counts.to_numpy(), filter=bits)
-    n_tokens = pc.sum(word_counts, min_count=0)
-    return row.append_column("n_words", pa.array([len(words)])).append_column("n_tokens", pa.array([n_tokens]))
+    row = shard_row(shard, words=words, word_counts=word_counts, filter=bits)
+    return row.append_column("n_words", pa.array([len(words)])).append_column("n_tokens", pa.array([word_counts.sum()]))
 
 
 def _answer(shard: Columns, asked: Columns) -> dict[str, np.ndarray]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedloom.llm.arrays import as_lists, flat, from_lists, one_row
+from feedloom.llm.arrays import as_lists, flat, from_lists, one_row, run_sums
 from feedloom.llm.word_blocks import Block, blocks_in, map_blocks
 from feedloom.session import shuffle_partitions
 
@@ -51,31 +51,44 @@ def as_keys(hashes: np.ndarray, n_shards: int) -> np.ndarray:
 
 def split_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The shards and the fingerprints of keys."""
-    return (keys >> FINGERPRINT_BITS).astype(np.int32), keys.astype(np.int32)
+    fingerprints, shards = keys.astype("<u8", copy=False).view("<i4").reshape(-1, 2).T.copy()
+    return shards, fingerprints
+
+
+def sorted_places(numbers: np.ndarray) -> np.ndarray:
+    """A stable indirect sort of 32-bit numbers. Sorting each along with its place is several times faster."""
+    placed = numbers.astype(np.int64) << 32
+    placed |= np.arange(len(numbers), dtype=np.uint32)
+    placed.sort()
+    return placed.astype(np.uint32)
+
+
+def _begins_run(values: np.ndarray) -> np.ndarray:
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
 
 
 class AskedKeys:
     """Keys with repeats, of which equal ones are asked about together."""
 
     def __init__(self, keys: np.ndarray):
-        # Sorting each key's place along with its top bits is several times faster than an indirect sort. That still
-        # orders the shards, and in the rare case that it parts equal keys, one is merely asked about twice.
+        # As in ``sorted_places``, with as many of a key's top bits as fit beside its place. That still orders the
+        # shards, and in the rare case that it parts equal keys, one is merely asked about twice.
         place_bits = len(keys).bit_length()
-        self._order = keys >> max(int(keys.max(initial=0)).bit_length() + place_bits - 63, 0)
-        self._order = self._order.view(np.int64) << place_bits | np.arange(len(keys))
-        self._order.sort()
-        self._order &= (1 << place_bits) - 1
-        ordered = keys[self._order]
-        self._firsts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(keys)])
-        self._distinct = ordered[self._firsts]
+        order = keys >> max(int(keys.max(initial=0)).bit_length() + place_bits - 64, 0) << place_bits
+        order |= np.arange(len(keys), dtype=np.uint32)
+        order.sort()
+        self._order = order.astype(np.uint32) & (1 << place_bits) - 1
+        ordered = keys.take(self._order, out=order, mode="clip")
+        self._is_first = _begins_run(ordered)
+        self._questions = split_keys(ordered[self._is_first])
 
     def questions(self) -> tuple[np.ndarray, np.ndarray]:
-        return split_keys(self._distinct)
+        return self._questions
 
     def answered(self, answers: pa.Array) -> np.ndarray:
         """The answer for each of the keys."""
         found = np.empty(len(self._order), answers.type.to_pandas_dtype())
-        found[self._order] = np.repeat(answers.to_numpy(), np.diff(self._firsts, append=len(found)))
+        found[self._order] = answers.to_numpy()[np.cumsum(self._is_first, dtype=np.uint32) - 1]
         return found
 
 
@@ -101,22 +114,28 @@ def shard_row(shard: pa.Scalar, **columns: np.ndarray | pa.Array) -> pa.RecordBa
 
 
 class Totals:
-    """Adds up counts by key as they arrive, in memory that follows the distinct keys."""
+    """Adds up counts by word or by fingerprint as they arrive, in memory that follows the distinct ones."""
 
     def __init__(self):
-        self._parts: list[pa.Table] = []
+        self._keys: list[pa.Array] = []
+        self._counts: list[np.ndarray] = []
         self._n_pending = 0
 
     def add(self, keys: pa.Array, counts: pa.Array) -> None:
-        self._parts.append(pa.table({"key": keys, "n": counts.cast(pa.int64())}))
+        self._keys.append(keys)
+        self._counts.append(counts.to_numpy())
         self._n_pending += len(keys)
         if self._n_pending > _PENDING_COUNTS:
-            self._parts, self._n_pending = [pa.table(self.result(), ["key", "n"])], 0
+            self._keys, self._counts = ([column] for column in self.result())
+            self._n_pending = 0
 
-    def result(self) -> list[pa.Array]:
+    def result(self) -> tuple[pa.Array, np.ndarray]:
         """The distinct keys, and their totals."""
-        totals = pa.concat_tables(self._parts).group_by("key", use_threads=False).aggregate([("n", "sum")])
-        return [totals["key"].combine_chunks(), totals["n_sum"].combine_chunks()]
+        keys, counts = pa.concat_arrays(self._keys), np.concatenate(self._counts)
+        numbers = (keys.dictionary_encode().indices if pa.types.is_string(keys.type) else keys).to_numpy()
+        order = sorted_places(numbers)
+        firsts = np.flatnonzero(_begins_run(numbers[order]))
+        return keys.take(order[firsts]), run_sums(counts[order], np.append(firsts, len(order)))
 
 
 class Inquiry(Protocol):

@@ -21,6 +21,10 @@ from feedloom.llm.arrays import bounds, flat, flat_bytes, one_row, packed_type,
 from feedloom.sources.scratch import materialize_split
 
 BLOCK_BYTES = 4 << 20
+# For chains of jobs that save their results: each one's shuffle files can go as soon as it ends.
+FREED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Rows as large as blocks should also reach Python one or two at a time, not by the dozen.
+LARGE_ROWS = FREED_SHUFFLES | {"spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES)}
 
 _WHITE_SPACE = b" \t\n\v\f\r"
 _END = b"\xff"  # No UTF-8 text has this byte.

@@ -128,4 +128,15 @@ def test_totals_are_added_up_as_they_arrive():
     with mock.patch.object(sharded_table, "_PENDING_COUNTS", 3):
         for _ in range(5):
             totals.add(pa.array(["a", "b"]), pa.array([2**31 - 1, 1], pa.int32()))
-    assert [column.to_pylist() for column in totals.result()] == [["a", "b"], [5 * (2**31 - 1), 5]]
+    assert [column.tolist() for column in totals.result()] == [["a", "b"], [5 * (2**31 - 1), 5]]
+
+
+@pytest.mark.parametrize("n_shards", [1, 100, 2**30])
+def test_every_key_gets_its_own_answer_however_many_shards_there_are(n_shards):
+    chance = np.random.default_rng(1)
+    hashes = chance.choice(chance.integers(0, 2**64, 3000, np.uint64), 10_000)
+    keys = sharded_table.as_keys(hashes ^ chance.integers(0, 2, len(hashes), np.uint64), n_shards)
+    asked = sharded_table.AskedKeys(keys)
+    shards, fingerprints = asked.questions()
+    assert np.all(np.diff(shards) >= 0) and shards.max() < n_shards and len(shards) < 0.7 * len(keys)
+    assert np.array_equal(asked.answered(pa.array(fingerprints)), keys.astype(np.int32))
