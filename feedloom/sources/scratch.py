@@ -22,7 +22,6 @@ from feedloom.session import is_local, together
 from feedloom.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Small row groups, so that what one task wrote can be read by many. Their size is watched from the first row on,
 # because a single row may be as large.
@@ -75,19 +74,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
-@contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop each job's shuffle files as soon as it ends. For a long chain of jobs that save their results."""
-    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
-
-
 def _write(rows: DataFrame, label: str, partition_by: Sequence[str]) -> str:
     path = scratch_path(rows.sparkSession, label)
     rows.write.options(**_ROW_GROUPS, **filesystem.WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
