@@ -9,6 +9,7 @@ from feedloom.llm.classes import first_ids
 from feedloom.llm.gray_index import GrayIndex
 from feedloom.llm.joins import packed
 from feedloom.llm.simhash import shingle_hashes, vote
+from feedloom.operators.screening import screen
 from feedloom.operators.skew import salted_join
 from feedloom.sources.scratch import materialize
 
@@ -53,12 +54,15 @@ def drop_near_duplicates(
     """Exactly one row of each class of ``near_duplicate_classes``, with all its columns: that of the lowest id.
 
     Null ids come last. Rows that share the lowest id are told apart by hashes of their content, so that every
-    run keeps the same one.
+    run keeps the same one. Texts that are alone in their class are not shuffled. An empty table stays empty.
     """
     classes = near_duplicate_classes(docs, shingle_words, max_distance)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.struct("doc_id", "text_hash").alias("key"))
-    kept = classes.groupBy("component").agg(F.min(order)["key"].alias("key")).select("key")
+    members = materialize(classes.select(F.struct("doc_id", "text_hash").alias("key"), "component"), "members")
+    order = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
+    kept = members.groupBy("component").agg(F.min(order)["key"].alias("key"), F.count("*").alias("n"))
+    kept = materialize(kept, "kept")
     # With the very type of the other side's key, the join needs no cast, and so no second shuffle of the texts.
     rows = packed(docs, key=F.struct("doc_id", F.xxhash64("text")).cast(kept.schema["key"].dataType))
-    unique = rows.groupBy("key").agg(F.min_by("doc", F.xxhash64(F.col("doc").cast("string"))).alias("doc"))
-    return unique.join(kept, "key", "left_semi").select("doc.*")
+    contested, alone = screen(rows, members.join(kept.where("n = 1"), "key", "left_anti"), F.xxhash64("key"))
+    unique = contested.groupBy("key").agg(F.min_by("doc", F.xxhash64(F.col("doc").cast("string"))).alias("doc"))
+    return unique.join(kept, "key", "left_semi").unionByName(alone).select("doc.*")

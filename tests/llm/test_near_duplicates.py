@@ -1,3 +1,4 @@
+import re
 from itertools import combinations
 from random import Random
 from unittest import mock
@@ -49,9 +50,10 @@ def test_texts_are_shuffled_once_and_thinned_out_before(spark, capsys):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     classes = frame(session, "doc_id bigint, text_hash bigint, component bigint", [(1, 1, 1)] * 2)
     with mock.patch("feedloom.llm.near_duplicates.near_duplicate_classes", return_value=classes):
-        drop_near_duplicates(frame(session, "doc_id bigint, text string", [(1, "a")] * 2)).explain()
-    text_side = [line for line in capsys.readouterr().out.splitlines() if line.lstrip().startswith(":")]
-    assert sum("Exchange" in line for line in text_side) == sum("partial_min_by" in line for line in text_side) == 1
+        drop_near_duplicates(frame(session, "doc_id bigint, text string", [(1, "a")] * 2)).explain("formatted")
+    plan = capsys.readouterr().out
+    moved = re.findall(r"\b(doc|text|valueWithExtremumOrdering)#", " ".join(re.findall(r"Exchange\nInput.*", plan)))
+    assert moved == ["valueWithExtremumOrdering"] and plan.count("partial_min_by") == 1
 
 
 def test_empty_table(spark):
