@@ -138,10 +138,10 @@ def _promising_starts(texts: DataFrame, items: DataFrame, widths: list[int], mat
     Windows are taken by *stretches* of as many starts as they have words, so no list grows with the document.
     """
     known = _shingle_hashes(items, matching.width, matching, "size").select("hash", "size").distinct()
-    each_width = texts.select("key", _words("text").alias("words")).withColumn("width", F.explode(F.lit(widths)))
-    shingles = _shingle_hashes(each_width, F.col("width"), matching, "key")
-    screened, _ = screen(shingles, known, F.col("hash"))
-    hits = lookup(materialize(screened, "hits"), known, ["hash"], spread_by=F.col("key"))
+    split = texts.select("key", _words("text").alias("words"))
+    # Items that are shorter than a shingle cost one more scan for each of their lengths.
+    scans = (screen(_shingle_hashes(split, F.lit(width), matching, "key"), known, F.col("hash"))[0] for width in widths)
+    hits = lookup(materialize(reduce(DataFrame.union, scans), "hits"), known, ["hash"], spread_by=F.col("key"))
     stretches = (
         hits.withColumn("stretch", F.expr("explode(sequence(greatest(position div size - 1, 0), position div size))"))
         .groupBy("key", "size", F.expr("int(stretch * size) AS first"))
