@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from feedloom.llm.arrays import bounds, flat_bytes, map_texts, ranges
+from feedloom.llm.arrays import bounds, flat_bytes, map_texts, ranges, slices
 
 # The more text is encoded at once, the more of its words are repeats.
 TEXT_BYTES_AT_ONCE = 16 << 20
@@ -51,14 +51,16 @@ class TextEncoder:
         """The ids of all texts end to end, and the n + 1 offsets that bound them."""
         if self._token_bytes is None:
             return self._ids(texts.to_pylist(), is_pretokenized=False)
-        data, offsets = flat_bytes(texts)
-        cuts = _piece_bounds(data, offsets)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        encoded = pieces.dictionary_encode()
-        ids, starts, lengths = self._encode_pieces(encoded.dictionary)
-        place = encoded.indices.to_numpy()
-        lengths = lengths.take(place)
-        return ids.take(ranges(starts.take(place), lengths)), bounds(lengths)[np.searchsorted(cuts, offsets)]
+        # Only the distinct pieces are gathered from all the texts. The rest is done a small slice at a time.
+        pieces, text_bounds = zip(*map(_pieces, [*slices(texts)] or [texts]))
+        encoded = pa.chunked_array(pieces).unify_dictionaries()
+        ids, starts, lengths = self._encode_pieces(encoded.chunk(0).dictionary)
+        found, counts = [], []
+        for some, own_bounds in zip(encoded.chunks, text_bounds):
+            place = some.indices.to_numpy()
+            found.append(ids.take(ranges(starts.take(place), lengths.take(place))))
+            counts.append(np.diff(bounds(lengths.take(place))[own_bounds]))
+        return np.concatenate(found), bounds(np.concatenate(counts))
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all pieces, and where those of each start and how many they are."""
@@ -122,6 +124,14 @@ def _splits_at_spaces(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool:
     )
 
 
+def _pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces of all texts end to end, and the n + 1 offsets that bound those of each."""
+    data, offsets = flat_bytes(texts)
+    cuts = _piece_bounds(data, offsets)
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pieces.dictionary_encode(), np.searchsorted(cuts, offsets)
+
+
 def _piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places where the splitter is sure to cut too, whatever lies further away.
 
