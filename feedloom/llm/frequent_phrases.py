@@ -52,7 +52,7 @@ _LENGTH_MASK = MOST_WORDS = 15
 _NEVER = np.iinfo(np.int16).max
 
 _SHORTS, _INTS = packed_type("int16"), packed_type("int32")
-_TALLY = f"shard int, keys {_INTS}, counts {_INTS}"
+_TALLY = f"shard int, keys {_INTS}, counts {_INTS}, activated int"
 _FREQUENT = f"shard int, frequent {_INTS}, since {_SHORTS}, n_bytes bigint"
 _PHRASES = "group string, phrase string, n_words int, count bigint"
 
@@ -90,25 +90,25 @@ def _count_in_cycles(parts: Sequence[DataFrame], n_shards: int, min_count: int,
     for scan in count():
         if not (active := sorted(length for length, end in ends.items() if scan < end)):
             break
-        cycle.append(_tally(parts[scan % len(parts)], frequent, active, oldest=scan - len(parts) + 1))
+        oldest = max(scan - len(parts) + 1, 0)
+        cycle.append(_tally(parts[scan % len(parts)], frequent, active, activations=range(oldest, scan + 1)))
         if len(cycle) > len(parts):
             release(cycle.popleft())
-        frequent, new_lengths = _promote(frequent, cycle, min_count, since=scan + 1)
+        counting = reduce(DataFrame.union, cycle).where(F.col("activated") >= oldest).drop("activated")
+        frequent, new_lengths = _promote(frequent, counting, min_count, since=scan + 1)
         ends |= {length + 1: scan + 1 + len(parts) for length in new_lengths if length < max_words}
     for tallies in cycle:
         release(tallies)
     return frequent
 
 
-def _tally(blocks: DataFrame, frequent: ShardedTable, active: Sequence[int], oldest: int) -> DataFrame:
-    """One scan: each block's counts of the phrases of ``active`` lengths, activated in scan ``oldest`` or later."""
-    inquire = partial(_Counting, n_shards=frequent.n_shards, active=active, oldest=oldest)
-    return materialize(frequent.consult(blocks, inquire, StructType.fromDDL(_TALLY)), "tallies")
+def _tally(blocks: DataFrame, frequent: ShardedTable, active: Sequence[int], activations: range) -> DataFrame:
+    """One scan: each block's counts of the phrases of ``active`` lengths, by the scan that ``activated`` them."""
+    inquire = partial(_Counting, n_shards=frequent.n_shards, active=active, activations=activations)
+    return materialize(frequent.consult(blocks, inquire, StructType.fromDDL(_TALLY)), "tallies", ["activated"])
 
 
-def _promote(
-    frequent: ShardedTable, cycle: Sequence[DataFrame], min_count: int, since: int
-) -> tuple[ShardedTable, list[int]]:
+def _promote(frequent: ShardedTable, tallies: DataFrame, min_count: int, since: int) -> tuple[ShardedTable, list[int]]:
     """Add the keys whose counters have reached the threshold. Also tell the lengths of their phrases."""
 
     def promote(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +124,7 @@ def _promote(
         row = shard_row(key[0], frequent=keys[order], since=scans[order])
         yield row.append_column("new_lengths", pa.array([np.bitwise_or.reduce(1 << (new & _LENGTH_MASK))], pa.int32()))
 
-    rows = reduce(DataFrame.union, cycle).unionByName(frequent.rows.select("shard", "frequent", "since"), True)
+    rows = tallies.unionByName(frequent.rows.select("shard", "frequent", "since"), allowMissingColumns=True)
     shards, found = materialize_measured(
         rows.groupBy("shard").applyInArrow(promote, f"{_FREQUENT}, new_lengths int"),
         "frequent",
@@ -158,8 +158,9 @@ class _Phrases:
 
     def keys(self, length: int, chosen: np.ndarray | None = None) -> np.ndarray:
         """The keys of all phrases of a length, or of the ``chosen`` ones."""
-        starts = np.flatnonzero(self._unbroken[length] if chosen is None else chosen)
-        keys = as_keys(reduce(extend, (self._words[offset:][starts] for offset in range(length))), self._n_shards)
+        starts = slice(len(self._unbroken[length])) if chosen is None else np.flatnonzero(chosen)
+        hashes = reduce(extend, (self._words[offset:][starts] for offset in range(length)))
+        keys = as_keys(hashes[self._unbroken[length]] if chosen is None else hashes, self._n_shards)
         return keys & ~np.uint64(_LENGTH_MASK) | np.uint64(length)
 
     def questions(self) -> pa.RecordBatch:
@@ -176,18 +177,20 @@ class _Phrases:
 
 
 class _Counting(_Phrases):
-    def __init__(self, block: Block, n_shards: int, active: Sequence[int], oldest: int):
+    def __init__(self, block: Block, n_shards: int, active: Sequence[int], activations: range):
         super().__init__(block, n_shards, asked=[length - 1 for length in active if length > 1])
-        self._active, self._oldest = active, oldest
+        self._activations = activations
 
     def conclude(self, answers: Columns) -> pa.RecordBatch:
-        counted = [self.keys(1)] if 1 in self._active else []
-        for length, since in self.since(answers).items():
-            activated = np.maximum(since[:-1], since[1:])
-            counted.append(self.keys(length + 1, (activated >= self._oldest) & (activated != _NEVER)))
-        keys, counts = np.unique(np.concatenate(counted), return_counts=True)
-        shards, fingerprints = split_keys(keys)
-        return by_shard(keys=(shards, fingerprints), counts=(shards, counts.astype(np.int32)))
+        activated = {length + 1: np.maximum(since[:-1], since[1:]) for length, since in self.since(answers).items()}
+        tallies = []
+        for scan in self._activations:
+            chosen = [self.keys(length, own == scan) for length, own in activated.items()] if scan else [self.keys(1)]
+            keys, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *chosen]), return_counts=True)
+            shards, fingerprints = split_keys(keys)
+            rows = by_shard(keys=(shards, fingerprints), counts=(shards, counts.astype(np.int32)))
+            tallies.append(rows.append_column("activated", pa.repeat(scan, len(rows))))
+        return pa.concat_batches(tallies)
 
 
 class _Spelling(_Phrases):

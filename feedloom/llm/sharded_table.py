@@ -8,12 +8,15 @@ and the answers back to their blocks. Both ways run the same code on the same sh
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -154,7 +157,7 @@ class Lookup:
 
     questions: str
     answers: str
-    answer: Callable[[Columns, Columns], dict[str, np.ndarray | pa.Array]]
+    answer: Callable[[Columns, Columns], dict[str, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -175,15 +178,12 @@ class ShardedTable:
         return (self._by_broadcast if self.is_small else self._by_shuffle)(blocks, inquire, returns)
 
     def _by_broadcast(self, blocks: DataFrame, inquire: Callable[[Block], Inquiry], returns: StructType) -> DataFrame:
-        shared = blocks.sparkSession.sparkContext.broadcast(self.rows.toArrow().sort_by("shard").combine_chunks())
-        answer, schema = self.lookup.answer, to_arrow_schema(StructType.fromDDL(self.lookup.answers))
+        table = self.rows.toArrow().combine_chunks()
+        shards = _BroadcastShards(blocks.sparkSession.sparkContext.broadcast(table), self.lookup)
 
         def conclude(block: Block) -> pa.RecordBatch:
-            inquiry, table = inquire(block), shared.value
-            questions, shards = inquiry.questions(), table["shard"].to_numpy()
-            places = zip(*(np.searchsorted(shards, questions["shard"].to_numpy(), side) for side in ("left", "right")))
-            replies = [_reply(answer, table[a:b], questions[i : i + 1], schema) for i, (a, b) in enumerate(places)]
-            return inquiry.conclude(_lists(pa.concat_tables([schema.empty_table(), *replies])))
+            inquiry = inquire(block)
+            return inquiry.conclude(shards.answers(inquiry.questions()))
 
         return map_blocks(blocks, conclude, returns)
 
@@ -200,7 +200,10 @@ class ShardedTable:
                     yield questions.add_column(0, "block", pa.repeat(name, len(questions))).cast(asked_schema)
 
         def reply(shard: pa.Table, questions: pa.Table) -> pa.Table:
-            return _reply(answer, shard, questions, answered_schema)
+            columns = {name: questions[name] for name in ["block", "shard"]}
+            for name, values in answer(_lists(shard), _lists(questions)).items():
+                columns[name] = as_lists(values, from_lists(questions[name])[1])
+            return pa.table(columns).cast(answered_schema)
 
         def conclude(saved: pa.Table, replies: pa.Table) -> pa.Table:
             (block,) = blocks_in(saved)
@@ -214,14 +217,27 @@ class ShardedTable:
         return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(conclude, returns)
 
 
+class _BroadcastShards:
+    """A broadcast table, which each task unpacks once."""
+
+    def __init__(self, table: Broadcast, lookup: Lookup):
+        self._table, self._answer = table, lookup.answer
+
+    @cached_property
+    def _shards(self) -> dict[int, Columns]:
+        table = self._table.value
+        unpacked = {shard: _lists(table[row : row + 1]) for row, shard in enumerate(table["shard"].to_pylist())}
+        return defaultdict(lambda: _lists(table[:0]), unpacked)
+
+    def answers(self, questions: pa.RecordBatch) -> Columns:
+        asked = {name: from_lists(questions[name]) for name in questions.column_names if name != "shard"}
+        replies = [
+            self._answer(self._shards[shard], {name: own[at[row] : at[row + 1]] for name, (own, at) in asked.items()})
+            for row, shard in enumerate(questions["shard"].to_pylist())
+        ] or [self._answer(self._shards[0], _lists(questions))]
+        return {name: pa.array(np.concatenate([reply[name] for reply in replies])) for name in asked}
+
+
 def _lists(rows: pa.Table | pa.RecordBatch) -> Columns:
     """The list columns of some rows, each with its lists end to end."""
     return {field.name: flat(rows[field.name]) for field in rows.schema if pa.types.is_nested(field.type)}
-
-
-def _reply(answer: Callable, shard: pa.Table, questions: pa.Table | pa.RecordBatch, schema: pa.Schema) -> pa.Table:
-    """The rows of ``questions``, with the shard's answer in the place of each."""
-    columns = {name: questions[name] for name in questions.column_names}
-    for name, values in answer(_lists(shard), _lists(questions)).items():
-        columns[name] = as_lists(values, from_lists(questions[name])[1])
-    return pa.table(columns).select(schema.names).cast(schema)
