@@ -1,11 +1,15 @@
 """How much of a timetable crosses shuffles when nothing is small enough to broadcast. The feed is made up."""
 
+from collections import Counter
+
 import pytest
 
-from feedloom.operators import corridors, merged_trips, screening
+from feedloom.operators import connectivity, corridors, merged_trips, screening
 from feedloom.operators.stops import station_ids
+from feedloom.queries import network
 from feedloom.queries.inputs import stored_day
 from feedloom.session import tune
+from feedloom.sources import scratch
 from tests.compare import assert_rows, tuples
 from tests.samples import MONDAY, frame, write_tables
 
@@ -52,6 +56,20 @@ def day(large, line_dir):
     return stored_day(large, line_dir, MONDAY)
 
 
+@pytest.fixture
+def written(monkeypatch) -> Counter:
+    """The rows that go to scratch tables, by label."""
+    sizes, write = Counter(), scratch._write
+
+    def counting(rows, label, partition_by) -> str:
+        path = write(rows, label, partition_by)
+        sizes[label] += rows.sparkSession.read.schema(rows.schema).parquet(path).count()
+        return path
+
+    monkeypatch.setattr(scratch, "_write", counting)
+    return sizes
+
+
 def shuffled_rows(rows) -> int:
     """Run a plan, and count the rows that its shuffles write."""
 
@@ -100,3 +118,10 @@ def test_only_the_hops_of_copied_runs_are_compared(large):
     copies = frame(large, ", ".join(names), [("f", "r", trip, "f", "r", "0") for trip in "012"])
     counted = corridors._counted_once(hops, copies)
     assert counted.count() == 980 and shuffled_rows(counted) < 200
+
+
+def test_runs_that_differ_a_little_in_pace_are_one_ride(large, line_dir, written):
+    found = network.direct_destinations(large, line_dir)
+    onward = [(no, N_STOPS - 1 - no, no == 9) for no in range(N_STOPS)]
+    assert_rows(found, [("f", f"s{no}", bus + train, min(bus, 30) + train) for no, bus, train in onward])
+    assert written["rides"] == 2 * N_STOPS + 2
