@@ -5,7 +5,8 @@ from unittest import mock
 
 import pytest
 
-from feedloom.operators import connectivity, corridors, merged_trips, screening
+from feedloom.operators import connectivity, corridors, journeys, merged_trips, screening
+from feedloom.operators.station_map import StationMap
 from feedloom.operators.stops import station_ids
 from feedloom.queries import network
 from feedloom.queries.inputs import stored_day
@@ -13,6 +14,7 @@ from feedloom.session import tune
 from feedloom.sources import scratch
 from tests.compare import assert_rows, tuples
 from tests.samples import MONDAY, frame, write_tables
+from tests.test_network import station_map, timetable
 
 N_TRIPS, N_STOPS = 100, 70
 N_CALLS = N_TRIPS * N_STOPS
@@ -139,3 +141,18 @@ def test_centrality_counts_moves_after_one_shuffle_of_the_calls(large, line_dir,
     moves = digest_of(network.station_centrality, large, line_dir)
     assert shuffled_rows(moves) < 1.4 * N_CALLS
     assert_rows(moves, tuples(connectivity.station_moves(day.timetable)))
+
+
+def chain(spark, rail: int) -> tuple:
+    """Five stations in a row, with a change at each, and their timetable."""
+    stations = station_map(spark, [(40.0 + no, 2.0) for no in range(5)]).stations
+    runs = timetable(spark, [[(no, 10 * no), (no + 1, 10 * no + 5)] for no in range(4)])
+    return StationMap(stations.selectExpr("*", f"station_id = '{rail}' AS is_rail")), runs
+
+
+def test_earliest_arrivals_are_not_written_again_in_every_pass(spark, written, monkeypatch):
+    monkeypatch.setattr(journeys, "_PASSES_PER_TABLE", 2)
+    stations, runs = chain(spark, rail=0)
+    found = journeys.earliest_arrival_from_rail(stations, journeys.timed_stretches(runs, 0), 0, 100)
+    assert_rows(found, [("f", str(no), arrival) for no, arrival in enumerate([0, 5, 15, 25, 35])])
+    assert written["reached"] == 5 + 4  # Each once, and those of the first four passes once more when gathered.
