@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.geo import metres_between
+from feedloom.operators.screening import screen
 from feedloom.operators.stops import station_details, unique_stops, with_position, with_station_id
 from feedloom.operators.summary import union_all
 from feedloom.schemas import FEED, FEED_COLUMNS, RUN, STATION, STOP, FeedTables
+from feedloom.sources.scratch import materialize
 
 # Foreign keys, and the columns in which their values must occur.
 FOREIGN_KEYS = {
@@ -63,30 +65,46 @@ def orphan_references(feeds: FeedTables) -> DataFrame:
 
 
 def key_conflicts(feeds: FeedTables) -> DataFrame:
-    """Per feed and table: rows with a null key, exact repeats, and keys whose rows contradict each other."""
+    """Per feed and table: rows with a null key, exact repeats, and keys whose rows contradict each other.
+
+    Keys that differ only by a final number, such as those of a trip's calls, are counted as the bits of a ``word``.
+    Whole rows are compared only where a word has more rows than keys.
+    """
 
     def keyed(table: str) -> DataFrame:
-        key = PRIMARY_KEYS[table]
+        *first, last = key = PRIMARY_KEYS[table]
         rest = [column for column in FEED_COLUMNS[table] if column not in key]
-        named = F.lit(table).alias("table_name")
-        return getattr(feeds, table).select(FEED, named, F.array(*key).alias("key"), F.array(*rest).alias("rest"))
+        number = F.when(F.col(last).rlike(r"\A(?:0|[1-9][0-9]{0,8})\z"), F.col(last).cast("int"))
+        texts = F.array(*first, F.when(F.isnull("number"), F.col(last)))
+        word = F.struct(texts.alias("texts"), F.expr("number div 64 AS block"))
+        return getattr(feeds, table).withColumn("number", number).select(
+            FEED,
+            F.lit(table).alias("table_name"),
+            F.when(F.expr(" AND ".join(f"{column} IS NOT NULL" for column in key)), word).alias("word"),
+            F.expr("shiftleft(1L, zeroifnull(number) % 64) AS bit"),
+            F.array(*rest).alias("rest"),
+        )
 
-    return (
-        union_all(*map(keyed, PRIMARY_KEYS))
-        .groupBy(FEED, "table_name", "key", "rest")
+    rows, table = union_all(*map(keyed, PRIMARY_KEYS)), [FEED, "table_name"]
+    words = rows.groupBy(*table, "word").agg(F.expr("count(*) AS n_rows"), F.expr("bit_count(bit_or(bit)) AS n_keys"))
+    words = materialize(words, "key-words")
+    sizes = words.groupBy(table).agg(
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr("sum(if(word IS NULL, n_rows, 0)) AS n_null_keys"),
+        F.expr("sum(if(word IS NULL, 0, n_keys)) AS n_keys"),
+    )
+    # A word that passes by chance does so with all its rows, and adds nothing to either count.
+    doubtful, _ = screen(rows, words.where("n_rows > n_keys"), F.xxhash64(*table, "word"))
+    faults = (
+        doubtful.where("word IS NOT NULL")
+        .groupBy(*table, "word", "bit", "rest")
         .count()
-        .groupBy(FEED, "table_name", "key")
+        .groupBy(*table, "word", "bit")
         .agg(F.expr("sum(count) AS n_rows"), F.expr("count(*) AS n_versions"))
-        .withColumn("whole", F.expr("size(array_compact(key)) = size(key)"))
-        .groupBy(FEED, "table_name")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("sum(if(whole, 0, n_rows)) AS n_null_keys"),
-            F.expr("count_if(whole) AS n_keys"),
-            F.expr("sum(if(whole, n_rows - n_versions, 0)) AS n_repeats"),
-            F.expr("count_if(whole AND n_versions > 1) AS n_conflicts"),
-        )
+        .groupBy(table)
+        .agg(F.expr("sum(n_rows - n_versions) AS n_repeats"), F.expr("count_if(n_versions > 1) AS n_conflicts"))
     )
+    return sizes.join(faults, table, "left").fillna(0, ["n_repeats", "n_conflicts"])
 
 
 def stop_coordinate_issues(stops: DataFrame, far_metres: float = 500.0) -> DataFrame:

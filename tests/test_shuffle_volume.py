@@ -1,11 +1,12 @@
 """How much of a timetable crosses shuffles when nothing is small enough to broadcast. The feed is made up."""
 
 from collections import Counter
+from dataclasses import replace
 from unittest import mock
 
 import pytest
 
-from feedloom.operators import connectivity, corridors, journeys, merged_trips, screening
+from feedloom.operators import connectivity, corridors, journeys, merged_trips, quality, screening
 from feedloom.operators.station_map import StationMap
 from feedloom.operators.stops import station_ids
 from feedloom.queries import network
@@ -13,7 +14,7 @@ from feedloom.queries.inputs import stored_day
 from feedloom.session import tune
 from feedloom.sources import scratch
 from tests.compare import assert_rows, tuples
-from tests.samples import MONDAY, frame, write_tables
+from tests.samples import MONDAY, frame, stored, write_tables
 from tests.test_network import station_map, timetable
 
 N_TRIPS, N_STOPS = 100, 70
@@ -163,3 +164,12 @@ def test_a_site_is_written_once_however_many_rides_the_search_takes(spark, writt
     found = journeys.rides_to_rail(stations, journeys.stopping_patterns(runs))
     assert_rows(found, [("f", str(no), rides) for no, rides in enumerate([2, 1, 0, None, None])])
     assert written["reached"] == 3
+
+
+def test_whole_rows_are_compared_only_near_repeated_keys(large, day):
+    odd = [("1", "a"), ("1", "a"), ("1", "b"), ("01", "a"), ("65", "a"), ("x", None), ("x", ""), (None, "a")]
+    rows = [{"dataset_id": "f", "trip_id": "odd", "stop_sequence": number, "stop_id": stop} for number, stop in odd]
+    stop_times = day.feeds.stop_times.union(stored(large, "stop_times", rows))
+    found = quality.key_conflicts(replace(day.feeds, stop_times=stop_times))
+    assert shuffled_rows(found) < N_CALLS / 4
+    assert_rows(found.where("table_name = 'stop_times'"), [("f", "stop_times", N_CALLS + 11, 1, N_CALLS + 7, 1, 2)])
