@@ -10,6 +10,7 @@ from feedloom.operators.calls import at_stations, by_platform, run_calls, runnin
 from feedloom.operators.catalog import by_feed
 from feedloom.operators.ranking import with_rank, with_row_number
 from feedloom.operators.services import mask_columns, runs_on, service_masks
+from feedloom.operators.stops import to_stations
 from feedloom.operators.timetable import in_run_order, with_next_call
 from feedloom.rules import DEFAULT_RULES, UNKNOWN_MODE, Rules
 from feedloom.schemas import FEED, ROUTE, RUN, STATION, STATION_ROUTE, STOP, FeedTables
@@ -125,17 +126,24 @@ def mode_reach(calls: DataFrame, modes: DataFrame, precision: int = 15) -> DataF
     )
 
 
-def station_service_levels(timetable: DataFrame, modes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per station: calls, lines, best mode, span of service, and its rank by calls within its feed."""
+def station_service_levels(
+    timetable: DataFrame, modes: DataFrame, rules: Rules = DEFAULT_RULES, stops: DataFrame | None = None
+) -> DataFrame:
+    """Per station: calls, lines, best mode, span of service, and its rank by calls within its feed.
+
+    A ``stop_timetable`` needs the table of ``stops``.
+    """
     best_first = F.lit([*rules.mode_codes, UNKNOWN_MODE])
-    per_hour = timetable.groupBy(*STATION_ROUTE, F.expr("seconds div 3600 AS hour")).agg(
+    per_route = timetable.groupBy(STATION_ROUTE).agg(
         F.count("*").alias("n_calls"),
         F.count_if(F.col("seconds").between(*rules.peak_seconds)).alias("n_peak_calls"),
         F.expr("min(seconds) AS first_seconds"),
         F.expr("max(seconds) AS last_seconds"),
+        F.expr("collect_set(int(seconds div 3600)) AS hours"),  # A time has at most three hour digits.
     )
     levels = (
-        per_hour.join(modes, ROUTE)
+        (per_route if stops is None else to_stations(per_route, stops))
+        .join(modes, ROUTE)
         .groupBy(STATION)
         .agg(
             F.expr("sum(n_calls) AS n_calls"),
@@ -144,7 +152,7 @@ def station_service_levels(timetable: DataFrame, modes: DataFrame, rules: Rules
             F.min_by("mode", F.array_position(best_first, F.col("mode"))).alias("best_mode"),
             F.expr("min(first_seconds) AS first_seconds"),
             F.expr("max(last_seconds) AS last_seconds"),
-            F.expr("size(collect_set(hour)) AS n_hours"),  # A time has at most three hour digits.
+            F.expr("size(array_distinct(flatten(collect_set(hours)))) AS n_hours"),
         )
     )
     return with_rank(materialize(levels, "service-levels"), [FEED], "n_calls", "rank_in_feed")

@@ -73,7 +73,7 @@ def approx_mode_reach(spark: SparkSession, tables_dir: str, run_date: date = RUN
 def station_service_levels(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each station's calls, lines, best mode, first and last call, and rank in its network."""
     day = stored_day(spark, tables_dir, run_date)
-    return supply.station_service_levels(day.timetable, day.modes)
+    return supply.station_service_levels(day.stop_timetable, day.modes, stops=day.feeds.stops)
 
 
 def route_supply(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:

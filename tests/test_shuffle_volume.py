@@ -6,10 +6,10 @@ from unittest import mock
 
 import pytest
 
-from feedloom.operators import connectivity, corridors, journeys, merged_trips, quality, screening
+from feedloom.operators import connectivity, corridors, journeys, merged_trips, quality, screening, supply
 from feedloom.operators.station_map import StationMap
 from feedloom.operators.stops import station_ids
-from feedloom.queries import network
+from feedloom.queries import network, service
 from feedloom.queries.inputs import stored_day
 from feedloom.session import tune
 from feedloom.sources import scratch
@@ -179,3 +179,10 @@ def test_buses_far_from_rail_stay_out_of_the_joins_for_transfers(large, line_dir
     found = network.timed_transfers(large, line_dir)
     assert shuffled_rows(found) < N_CALLS / 4
     assert_rows(found, [("f", "rail", "train", 2, "s0", 24_600, N_TRIPS, 600)])
+
+
+def test_service_levels_shuffle_the_calls_once(large, line_dir):
+    with mock.patch.object(supply, "materialize", wraps=supply.materialize) as saved:
+        found = service.station_service_levels(large, line_dir)
+    assert shuffled_rows(saved.call_args.args[0]) < 1.4 * N_CALLS
+    assert_rows(found.where("station_id = 's0'").select("n_calls", "n_routes", "n_hours"), [(N_TRIPS + 1, 2, 2)])
