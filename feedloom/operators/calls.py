@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feedloom.functions.times import service_hour
+from feedloom.operators.screening import split_by_partner
 from feedloom.operators.stops import station_ids
 from feedloom.rules import DEFAULT_RULES, Rules
 from feedloom.schemas import FEED, ROUTE, RUN, SERVICE, STATION_ROUTE, STOP, TRIP
@@ -137,6 +138,16 @@ def peak_frequency(platforms: DataFrame) -> DataFrame:
     )
 
 
+def run_counts(stop_times: DataFrame, runs: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per run: its stop times at known stops and the on-demand ones. Repeats count, so these only serve for flags.
+
+    They are added up in the tasks that read them, and no call has to be shuffled.
+    """
+    counts = split_by_partner(stop_times, stops, STOP)[0].groupBy(TRIP)
+    counts = counts.agg(F.expr("count(*) AS n_calls"), F.expr("count_if(drop_off_type = '2') AS n_on_demand"))
+    return counts.join(runs, TRIP)
+
+
 def on_demand_routes(counts: DataFrame) -> DataFrame:
     """Whether all (``ligne_ad``) or only some (``ligne_ad_partiel``) of a route's calls must be booked."""
     totals = counts.groupBy(ROUTE).agg(

@@ -80,8 +80,9 @@ class ServiceDay:
 
     def lines(self) -> DataFrame:
         """The routes that run, described and flagged."""
-        _, lines = self._frequency_and_lines(self.runs, stops.station_ids(self.feeds.stops))
-        return lines
+        flags = calls.on_demand_routes(calls.run_counts(self.feeds.stop_times, self.runs, self.feeds.stops))
+        described, flags = materialize_all(routes=routes.describe_routes(self.feeds, self.rules), flags=flags)
+        return routes.running_lines(described, flags, self.rules)
 
     def results(self) -> FeedResults:
         """Statuses and station-by-line rows, from one pass over the calls and one choice among repeated stops."""
