@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.geo import grid_cell
 from feedloom.functions.text import non_empty
 from feedloom.operators.ranking import first_per_key
+from feedloom.operators.screening import screen
 from feedloom.rules import DEFAULT_RULES, OTHER_MODE, UNKNOWN_MODE, Rules
 from feedloom.schemas import FEED
 from feedloom.sources.scratch import materialize
@@ -84,6 +85,10 @@ def dedup_audit(station_routes: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     audit = station_routes.where("latitude IS NULL").selectExpr(*identity, "'no latitude' AS reason")
     rows = candidates(station_routes, rules).select(*identity, *compared)
     for step, keys in copy_keys(rules).items():
+        # Most rows have no copy at a given step, and only their hash is shuffled to find that out.
+        hashed = rows.withColumn("copy_hash", F.xxhash64(*keys))
+        contested = materialize(hashed.groupBy("copy_hash").count().where("count > 1"), "contested")
+        rows, alone = (part.drop("copy_hash") for part in screen(hashed, contested, F.col("copy_hash")))
         kept = materialize(best_copy(rows, keys), "kept-copies")
         group = F.struct(*keys).alias("copies")
         beaten = (
@@ -92,7 +97,7 @@ def dedup_audit(station_routes: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
             .where(" OR ".join(f"{key} != winner_{key}" for key in ROW_KEY))
             .select(*identity, F.lit(step).alias("reason"), *winner)
         )
-        audit, rows = audit.unionByName(beaten, allowMissingColumns=True), kept
+        audit, rows = audit.unionByName(beaten, allowMissingColumns=True), kept.unionByName(alone)
     return audit
 
 
