@@ -107,7 +107,8 @@ def page_rank(
         # The scores are partitioned by node already and the edges' shuffle is reused: one shuffle per step.
         if "previous" not in ranks.columns:
             return scaled(ranks.hint("shuffle_hash").join(edges, "node"), f"{factor} * share", "to_node")
-        sent_and_kept = f"stack(2, to_node, {factor} * share * score, NULL, node, 0D, previous)"
+        # A node that exists only between two transitions has no previous score, and must not stay.
+        sent_and_kept = f"stack(2, to_node, {factor} * share * score, NULL, nvl2(previous, node, NULL), 0D, previous)"
         sent = ranks.hint("shuffle_hash").join(edges, "node", "left").selectExpr(sent_and_kept)
         return sent.toDF("node", "score", "previous").where("node IS NOT NULL")
 
