@@ -44,7 +44,7 @@ def write_tokens(
     if filesystem.exists(spark, folder):
         raise FileExistsError(folder)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    n_ids = max(TextEncoder(definition).n_ids, end_id + 1)
+    n_ids = max(_count_ids(spark, definition), end_id + 1)
     id_type = np.dtype(np.min_scalar_type(n_ids - 1)).newbyteorder("<")
     with scratch_scope(spark):
         encoded = _encode_in_order(docs, definition, end_id, id_type)
@@ -61,6 +61,16 @@ def write_tokens(
     return read_manifest(spark, folder)
 
 
+def _count_ids(spark: SparkSession, definition: str) -> int:
+    """The tokenizer's ``n_ids``, asked of a task: a process that has loaded a tokenizer keeps most of its memory."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            yield pa.record_batch({"n_ids": [TextEncoder(definition).n_ids]})
+
+    return spark.range(1, numPartitions=1).mapInArrow(count, "n_ids bigint").collect()[0].n_ids
+
+
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
 

@@ -3,6 +3,7 @@ import zlib
 from collections import Counter
 from pathlib import Path
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -109,3 +110,11 @@ def test_a_crowd_of_equal_rows_is_shared_between_tasks(spark, tokenizer_file, tm
 def test_empty_table(spark, tokenizer_file, tmp_path):
     assert write_tokens(documents(spark, []), f"{tmp_path}/tokens", tokenizer_file).count() == 0
     assert read_tokens(spark, f"{tmp_path}/tokens").count() == 0
+
+
+def test_only_tasks_load_the_tokenizer(spark, tokenizer_file, tmp_path):
+    docs = spark.range(3).selectExpr("id AS doc_id", "'A short text.' AS text")
+    with mock.patch("feedloom.llm.tokenizing.Tokenizer", wraps=Tokenizer) as loaded_here:
+        manifest = write_tokens(docs, str(tmp_path / "tokens"), tokenizer_file)
+    assert not loaded_here.mock_calls
+    assert sum(n_docs for (n_docs,) in tuples(manifest.select("n_docs"))) == 3
