@@ -34,6 +34,10 @@ TUNING = {
 
 MOST_JOBS_AT_ONCE = 12
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# On a cluster, not all executors may have started when the session is tuned.
+_LEAST_LISTING_TASKS = 64
+
 _QUICK_PROCESSES = "-Djdk.lang.Process.launchMechanism=VFORK"
 
 
@@ -43,11 +47,13 @@ def is_local(spark: SparkSession) -> bool:
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the ``TUNING`` settings that the session does not set itself."""
-    # A stream keeps one state store per shuffle partition, and a listing has a task per folder. Both defaults are
-    # meant for a cluster.
-    per_core = ["spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism"]
-    local = dict.fromkeys(per_core, str(spark.sparkContext.defaultParallelism)) if is_local(spark) else {}
-    for key, value in (TUNING | local).items():
+    cores = spark.sparkContext.defaultParallelism
+    # A listing has a task per folder, up to 10,000, and starting one costs far more than listing a feed's folder.
+    sized = {_LISTING_TASKS: str(cores if is_local(spark) else max(cores, _LEAST_LISTING_TASKS))}
+    if is_local(spark):
+        # A stream keeps one state store per shuffle partition. The default is meant for a cluster.
+        sized["spark.sql.shuffle.partitions"] = str(cores)
+    for key, value in (TUNING | sized).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
