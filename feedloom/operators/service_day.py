@@ -1,12 +1,14 @@
 """One date of service: the operators wired together, from raw tables to station-by-line rows."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 
 from feedloom.operators import calls, routes, services, stops, timetable, validation
+from feedloom.operators.by_feed import Step, feed_by_feed
 from feedloom.operators.station_routes import station_routes
 from feedloom.rules import DEFAULT_RULES, Rules
 from feedloom.schemas import FEED, STOP, TRIP, FeedTables
@@ -62,6 +64,14 @@ class ServiceDay:
     def stop_timetable(self) -> DataFrame:
         return timetable.stop_timetable(self.feeds.stop_times, self.runs, self.feeds.stops)
 
+    def feed_by_feed(self, *steps: Callable[["ServiceDay"], dict[str, DataFrame]]) -> list[DataFrame]:
+        """``by_feed.feed_by_feed`` with a step on a day, and perhaps another one for the large feeds."""
+
+        def on_tables(step: Callable[[ServiceDay], dict[str, DataFrame]]) -> Step:
+            return lambda **tables: step(replace(self, feeds=FeedTables(**tables)))
+
+        return feed_by_feed(self.feeds.by_name(), *map(on_tables, steps))
+
     def timetable_with(self, stop_columns: DataFrame) -> DataFrame:
         """The timetable with the columns of a table that has one row per stop, ``station_id`` among them."""
         # Spark overestimates the size of a join, to the point of taking stop_times for the smaller side.

@@ -48,7 +48,8 @@ def route_agencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def day_calls(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Every call that a running trip makes at a known stop on the run date."""
-    return stored_day(spark, tables_dir, run_date).calls
+    (calls,) = stored_day(spark, tables_dir, run_date).feed_by_feed(lambda day: {"calls": day.calls})
+    return calls
 
 
 def on_demand_routes(spark: SparkSession, tables_dir: str, run_date: date = RUN_DATE) -> DataFrame:
