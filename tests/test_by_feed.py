@@ -5,7 +5,7 @@ import re
 import pytest
 
 from feedloom.operators import by_feed
-from feedloom.queries import national
+from feedloom.queries import national, network
 from feedloom.queries.inputs import stored_day
 from feedloom.session import tune
 from feedloom.sources import scratch
@@ -53,3 +53,10 @@ def test_a_large_feed_is_not_brought_into_one_task(large, shuffle_keys, monkeypa
     assert_rows(found, [("small", 0, 2, "together"), ("small", 1, 2, "together"), *apart])
     assert (shuffle_keys["together"], shuffle_keys["apart"]) == ({"dataset_id"}, {"dataset_id, key"})
     assert large.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+
+
+def test_components_find_stations_and_moves_feed_by_feed(large, dirty_dir, shuffle_keys, monkeypatch):
+    together = tuples(network.network_components(large, dirty_dir))
+    assert shuffle_keys["served"] == shuffle_keys["moves"] == {"dataset_id"}
+    monkeypatch.setattr(by_feed, "MOST_ROWS_TOGETHER", 0)
+    assert_rows(network.network_components(large, dirty_dir), together)
