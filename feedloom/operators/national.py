@@ -15,7 +15,7 @@ from feedloom.operators.ranking import first_per_key
 from feedloom.operators.screening import screen
 from feedloom.rules import DEFAULT_RULES, OTHER_MODE, UNKNOWN_MODE, Rules
 from feedloom.schemas import FEED
-from feedloom.sources.scratch import materialize
+from feedloom.sources.scratch import materialize, materialize_counted
 
 ROW_KEY = [FEED, "stop_id", "route_id"]
 
@@ -76,6 +76,26 @@ def national_stops(station_routes: DataFrame, rules: Rules = DEFAULT_RULES, with
     return deduplicate(candidates(station_routes, rules, within), rules, within)
 
 
+def screened_national_stops(station_routes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``national_stops``, after a job that finds the rows that may have a copy. Only those are shuffled whole.
+
+    A row that shares no step's key with any other neither beats one nor is beaten, so it stays where it is read.
+    """
+    hashes = [F.xxhash64(F.lit(step), *keys) for step, keys in copy_keys(rules).items()]
+    if not hashes:
+        return national_stops(station_routes, rules)
+    rows = candidates(station_routes, rules)
+    counted = rows.select(F.explode(F.array(*hashes)).alias("copy_hash")).groupBy("copy_hash").count()
+    shared, n_shared = materialize_counted(counted.where("count > 1"), "contested")
+    contested, alone = [], rows
+    for copy_hash in hashes:
+        # The filter has room to spare, since a row passes by any of its keys.
+        parts = screen(alone.withColumn("copy_hash", copy_hash), shared, F.col("copy_hash"), 4 * n_shared)
+        some, alone = (part.select(rows.columns) for part in parts)
+        contested.append(some)
+    return deduplicate(reduce(DataFrame.union, contested), rules).union(alone)
+
+
 def dedup_audit(station_routes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each row that ``national_stops`` drops, with the ``reason`` and the row that beat it at that step."""
     identity = [*ROW_KEY, "freq_ppm_max"]

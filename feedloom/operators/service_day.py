@@ -12,7 +12,8 @@ from feedloom.operators.by_feed import Step, feed_by_feed
 from feedloom.operators.station_routes import station_routes
 from feedloom.rules import DEFAULT_RULES, Rules
 from feedloom.schemas import FEED, STOP, TRIP, FeedTables
-from feedloom.sources.scratch import materialize_all
+from feedloom.session import together
+from feedloom.sources.scratch import materialize, materialize_all
 
 
 @dataclass(frozen=True)
@@ -107,9 +108,14 @@ class ServiceDay:
 
     def _frequency_and_lines(self, runs: DataFrame, station_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
         """``peak_frequency`` of ``condensed_calls``, whose numbers of calls are only good for on-demand flags."""
-        counts = calls.platform_counts(calls.condensed_calls(self.feeds.stop_times, runs, self.rules), self.rules)
-        frequency, described = materialize_all(
-            frequency=calls.peak_frequency(counts.join(station_ids, STOP)),
-            routes=routes.describe_routes(self.feeds, self.rules),
+
+        def step(stop_times: DataFrame, runs: DataFrame, station_ids: DataFrame) -> dict[str, DataFrame]:
+            counts = calls.platform_counts(calls.condensed_calls(stop_times, runs, self.rules), self.rules)
+            return {"frequency": calls.peak_frequency(counts.join(station_ids, STOP))}
+
+        (frequency,), described = together(
+            runs.sparkSession,
+            lambda: feed_by_feed({"stop_times": self.feeds.stop_times, "runs": runs, "station_ids": station_ids}, step),
+            lambda: materialize(routes.describe_routes(self.feeds, self.rules), "routes"),
         )
         return frequency, routes.running_lines(described, calls.on_demand_routes(frequency), self.rules)

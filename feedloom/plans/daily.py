@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from feedloom.functions.ids import feed_of_resource
 from feedloom.operators.aggregates import aggregate_matches
 from feedloom.operators.ingest import Unpacked, unpack
-from feedloom.operators.national import national_stops
+from feedloom.operators.national import screened_national_stops
 from feedloom.operators.service_day import FeedResults
 from feedloom.operators.station_routes import SCHEMA
 from feedloom.operators.summary import feed_counts, network_summary, run_summary
@@ -55,9 +55,10 @@ def _save_status_and_national(draft: Draft, status: DataFrame, rules: Rules) ->
         status = with_expected_feeds(status, draft.read(outputs.CATALOG).select(feed_of_resource()))
     # What earlier refreshes brought in is replaced here, so the next one has to start over.
     draft.tables.pop(outputs.REFRESHED_ARCHIVES, None)
+    rows = draft.read(outputs.STATION_ROUTES)
     together(
         draft.log.spark,
-        lambda: draft.save(outputs.NATIONAL_STOPS, national_stops(draft.read(outputs.STATION_ROUTES), rules)),
+        lambda: draft.save(outputs.NATIONAL_STOPS, screened_national_stops(rows, rules)),
         partial(draft.save, outputs.FEED_STATUS, status),
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.ingest import Unpacked, member_rows, unpack
-from feedloom.operators.national import national_changes, national_stops
+from feedloom.operators.national import national_changes, screened_national_stops
 from feedloom.operators.ranking import first_per_key
 from feedloom.operators.station_routes import SCHEMA
 from feedloom.operators.summary import table_sizes
@@ -193,7 +193,7 @@ def refresh_national_stops(
             lambda: replace_feeds(outputs.STATION_ROUTES, fresh.station_routes),
             lambda: replace_feeds(outputs.FEED_STATUS, fresh.status),
         )
-        new = drafts.write(outputs.NATIONAL_STOPS, run_date, national_stops(station_routes, rules))
+        new = drafts.write(outputs.NATIONAL_STOPS, run_date, screened_national_stops(station_routes, rules))
         changes = national_changes(folder.read(outputs.NATIONAL_STOPS, run_date, SCHEMA), new)
         drafts.save(outputs.NATIONAL_CHANGES, run_date, changes)
         drafts.save(outputs.REFRESHED_ARCHIVES, run_date, known.unionByName(checked))

@@ -60,3 +60,11 @@ def test_components_find_stations_and_moves_feed_by_feed(large, dirty_dir, shuff
     assert shuffle_keys["served"] == shuffle_keys["moves"] == {"dataset_id"}
     monkeypatch.setattr(by_feed, "MOST_ROWS_TOGETHER", 0)
     assert_rows(network.network_components(large, dirty_dir), together)
+
+
+def test_peak_frequencies_of_the_national_table_are_counted_feed_by_feed(large, dirty_dir, shuffle_keys, monkeypatch):
+    day = stored_day(large, dirty_dir, MONDAY)
+    together = tuples(day.results().station_routes)
+    assert shuffle_keys["frequency"] == {"dataset_id"}
+    monkeypatch.setattr(by_feed, "MOST_ROWS_TOGETHER", 0)
+    assert_rows(day.results().station_routes, together)

@@ -7,7 +7,7 @@ from unittest import mock
 import pytest
 
 from feedloom.operators import cleaning, connectivity, corridors, journeys, merged_trips, quality, screening, supply
-from feedloom.operators.national import dedup_audit
+from feedloom.operators.national import dedup_audit, national_stops, screened_national_stops
 from feedloom.operators.station_map import StationMap
 from feedloom.operators.stops import station_ids
 from feedloom.queries import network, service
@@ -210,3 +210,19 @@ def test_the_audit_leaves_rows_without_a_copy_where_they_are(large, written):
     audit = dedup_audit(large.range(1000).selectExpr(*own, *shared, *position, "id AS freq_ppm_max"))
     assert_rows(audit.select("stop_id", "reason", "winner_stop_id"), [("0", "same place", "999")])
     assert written["kept-copies"] < 10
+
+
+def test_the_national_table_shuffles_only_rows_that_may_have_a_copy(large):
+    def copying(row: int, name: str) -> str:
+        return f"string(if(id = {row}, {row - 990}, id)) AS {name}"
+
+    # Rows 0, 1 and 2 each have one copy: at the same place, with the same ids, and in the same cell.
+    ids = [copying(991, name) for name in ["stop_id", "route_id", "agency_id"]]
+    line = ["string(id % 990) AS stop_name_red", "'A' AS route_short_name", "'bus' AS route_type"]
+    position = ["48D + if(id = 992, 0.0001, int(id > 990)) AS latitude", "double(if(id = 0, '-0.0', '0')) AS longitude"]
+    others = ["string(id) AS dataset_id", "'fr' AS agency_lang", "id AS freq_ppm_max"]
+    rows = large.range(1000).selectExpr(*ids, *line, *position, *others)
+    found = screened_national_stops(rows)
+    assert_rows(found, tuples(national_stops(rows)))
+    assert {no for (no,) in tuples(found.select("freq_ppm_max"))} == set(range(3, 1000))
+    assert shuffled_rows(found) < 200
