@@ -1,5 +1,7 @@
 """How texts reach NumPy inside a task: as UTF-8 bytes, in slices of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -96,6 +98,13 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     return (texts[first:end] for first, end in spans(flat_bytes(texts)[1], size))
 
 
+def return_freed_memory() -> None:
+    """Arrow and the C library each keep freed pages for later use, so a long-lived process holds both their peaks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_texts(
     text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str, size: int = SLICE_BYTES
 ) -> Column:

@@ -1,14 +1,11 @@
 """Document quality from a conditional random field that labels every line good or bad."""
 
-import ctypes
-import sys
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.arrays import map_texts
+from feedloom.llm.arrays import map_texts, return_freed_memory
 from feedloom.llm.crf import ChainModel, fit_chains
 from feedloom.llm.joins import packed
 from feedloom.llm.line_features import N_FEATURES, Lines
@@ -32,17 +29,10 @@ def fit_quality(
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
     examples = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "examples")
     model = _fit_sample(sample_per_label(examples, bytes_per_label).toArrow())
-    _return_freed_memory()
+    return_freed_memory()
     return model
 
 
-def _return_freed_memory() -> None:
-    """Arrow and the C library keep freed pages for later use, which a driver that only fits once never has."""
-    pa.default_memory_pool().release_unused()
-    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
-        trim(0)
-
-
 def _fit_sample(sample: pa.Table) -> ChainModel:
     if not len(sample):
         return ChainModel(np.zeros(N_FEATURES), bias=0.0, coupling=0.0)

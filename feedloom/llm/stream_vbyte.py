@@ -6,6 +6,9 @@ up in a table of 256 rows and so learns where four numbers lie, without testing
 
 import numpy as np
 
+# Working arrays are about ten times as large as the values. A multiple of four, so that blocks share no control byte.
+_VALUES_AT_ONCE = 1 << 16
+
 _SLOTS = np.arange(4, dtype=np.uint8)
 _LENGTHS = (np.arange(256, dtype=np.uint8)[:, None] >> 2 * _SLOTS & 3) + 1
 _MASKS = ((1 << 8 * _LENGTHS.astype(np.int64)) - 1).astype(np.uint32)
@@ -20,21 +23,32 @@ def control_size(n_values: int) -> int:
 
 def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The control bytes and the little-endian data bytes of unsigned 32-bit values."""
-    values = np.ascontiguousarray(values, "<u4")
-    codes = np.zeros(4 * control_size(len(values)), np.uint8)
-    for n_bytes in (1, 2, 3):
-        codes[: len(values)] += values >= 1 << 8 * n_bytes
-    control = codes[0::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6
-    used = _USED.take(control, axis=0).ravel()[: 4 * len(values)]
-    return control, values.view(np.uint8).compress(used)
+    firsts = range(0, len(values) or 1, _VALUES_AT_ONCE)
+    control, data = zip(*(_encode_block(values[first : first + _VALUES_AT_ONCE]) for first in firsts))
+    return np.concatenate(control), np.concatenate(data)
 
 
 def decode(control: np.ndarray, data: np.ndarray, n_values: int) -> np.ndarray:
     """The values again. It is an error if the data is not as long as the control bytes say."""
-    totals = _TOTALS.take(control)
-    if len(control) != control_size(n_values) or totals.sum() - (-n_values % 4) != len(data):
+    if len(control) != control_size(n_values) or _TOTALS[control].sum() - (-n_values % 4) != len(data):
         raise ValueError("The control bytes do not match the data.")
-    places = (np.cumsum(totals) - totals)[:, None] + _OFFSETS.take(control, axis=0)
     padded = np.concatenate([data, np.zeros(7, np.uint8)])
     words_at_each_byte = np.ndarray(len(padded) - 3, "<u4", padded, strides=(1,))
-    return (words_at_each_byte[places] & _MASKS.take(control, axis=0)).ravel()[:n_values]
+    values, n_read = np.empty((len(control), 4), np.uint32), 0
+    for first in range(0, len(control), _VALUES_AT_ONCE // 4):
+        block = control[first : first + _VALUES_AT_ONCE // 4]
+        totals = _TOTALS.take(block)
+        places = (n_read + np.cumsum(totals) - totals)[:, None] + _OFFSETS.take(block, axis=0)
+        values[first : first + len(block)] = words_at_each_byte[places] & _MASKS.take(block, axis=0)
+        n_read += totals.sum()
+    return values.ravel()[:n_values]
+
+
+def _encode_block(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    values = np.ascontiguousarray(values, "<u4")
+    codes = np.zeros(4 * control_size(len(values)), np.uint8)
+    for n_bytes in (1, 2, 3):
+        codes[: len(values)] += values >= 1 << 8 * n_bytes
+    control = codes[0::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6
+    used = _USED.take(control, axis=0).ravel()[: 4 * len(values)]
+    return control, values.view(np.uint8).compress(used)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.llm.arrays import bounds, flat_bytes, plain_text, spans
+from feedloom.llm.arrays import bounds, flat_bytes, plain_text, return_freed_memory, spans
 from feedloom.llm.token_shards import DOCUMENT, Shard, pack_shard, unpack_shard
 from feedloom.llm.tokenizing import TEXT_BYTES_AT_ONCE, TextEncoder
 from feedloom.session import shuffle_partitions, spread
@@ -88,7 +88,7 @@ def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> Data
         for name in (name for batch in batches for name in batch["file"].to_pylist()):
             with open_payload({"path": f"{root}/{name}"}) as source:
                 start, documents, shard_ranks = unpack_shard(source.read())
-            ids, offsets = id_at.take(shard_ranks), bounds(documents["n_tokens"])
+            ids, offsets = id_at[shard_ranks], bounds(documents["n_tokens"])
             columns = {
                 "doc_id": pa.array(documents["doc_id"].copy(), mask=documents["unnamed"].copy()),
                 "start": start + offsets[:-1],
@@ -176,12 +176,13 @@ def _write_shards(
     batches: Iterator[pa.RecordBatch], folder: str, rank_of: np.ndarray, id_type: np.dtype, shard_tokens: int
 ) -> Iterator[pa.RecordBatch]:
     for rows in _shard_rows(batches, shard_tokens):
+        return_freed_memory()
         documents = np.empty(len(rows), DOCUMENT)
         documents["doc_id"], documents["unnamed"] = rows["doc_id"].fill_null(0), rows["doc_id"].is_null()
         documents["n_tokens"] = rows["n_tokens"]
         ids = flat_bytes(rows["ids"].combine_chunks())[0].view(id_type)
         start = rows["start"][0].as_py()
         name = f"shards/{start:016d}-{start + len(ids):016d}.tok"
-        n_bytes = write_file(io.BytesIO(pack_shard(Shard(start, documents, rank_of.take(ids)))), f"{folder}/{name}")
+        n_bytes = write_file(io.BytesIO(pack_shard(Shard(start, documents, rank_of[ids]))), f"{folder}/{name}")
         listed = {"file": name, "start": start, "n_docs": len(rows), "n_tokens": len(ids), "n_bytes": n_bytes}
         yield pa.RecordBatch.from_pylist([listed])

@@ -1,8 +1,9 @@
 """Token ids for slices of texts, from a ``tokenizers`` definition."""
 
 import re
+from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,12 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from feedloom.llm.arrays import bounds, flat_bytes, map_texts, ranges, slices
+from feedloom.llm.arrays import bounds, flat_bytes, map_texts, ranges, return_freed_memory, slices
 
 # The more text is encoded at once, the more of its words are repeats.
 TEXT_BYTES_AT_ONCE = 16 << 20
 
 _PIECES_PER_CALL = 1 << 12
+_NO_IDS = np.empty(0, np.uint32)
 # A piece that a byte-level splitter leaves whole: Latin or Cyrillic letters, perhaps after a space.
 _WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ѿ]+$"
 # An added token that no cut goes through and no word holds, such as "<|endoftext|>".
@@ -49,11 +51,20 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the n + 1 offsets that bound them."""
-        if self._token_bytes is None:
-            return self._ids(texts.to_pylist(), is_pretokenized=False)
+        encoded = self._encode_whole(texts) if self._token_bytes is None else self._encode_cut(texts)
+        return_freed_memory()
+        return encoded
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = [self._ids(text.as_py(), is_pretokenized=False) for text in texts]
+        return np.concatenate([_NO_IDS, *found]), bounds([len(ids) for ids in found])
+
+    def _encode_cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # Only the distinct pieces are gathered from all the texts. The rest is done a small slice at a time.
         pieces, text_bounds = zip(*map(_pieces, [*slices(texts)] or [texts]))
         encoded = pa.chunked_array(pieces).unify_dictionaries()
+        del pieces
+        return_freed_memory()
         ids, starts, lengths = self._encode_pieces(encoded.chunk(0).dictionary)
         found, counts = [], []
         for some, own_bounds in zip(encoded.chunks, text_bounds):
@@ -68,8 +79,8 @@ class TextEncoder:
         order = np.argsort(~is_word, kind="stable")
         ordered = pieces.take(order)
         words, others = ordered[: is_word.sum()], ordered[is_word.sum() :]
-        calls = [others[i : i + _PIECES_PER_CALL].to_pylist() for i in range(0, len(others), _PIECES_PER_CALL)]
-        ids = np.concatenate([self._word_ids(words), self._ids(calls, is_pretokenized=True)[0]])
+        other_ids = (self._ids(some.to_pylist(), is_pretokenized=True) for some in _calls(others))
+        ids = np.concatenate([_NO_IDS, *map(self._word_ids, _calls(words)), *other_ids])
         # Every byte is in exactly one token, so a piece ends where its bytes are used up.
         ends = np.searchsorted(bounds(self._token_bytes.take(ids)), flat_bytes(ordered)[1])
         place = np.argsort(order)
@@ -81,11 +92,10 @@ class TextEncoder:
         spelt, tokenize = _SPELLING.take(data).tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
         return np.array([token.id for a, b in pairwise(offsets.tolist()) for token in tokenize(spelt[a:b])], np.uint32)
 
-    def _ids(self, inputs: list, is_pretokenized: bool) -> tuple[np.ndarray, np.ndarray]:
+    def _ids(self, one: str | list[str], is_pretokenized: bool) -> np.ndarray:
         # One input per call: a longer batch would run on the library's own threads, beside Spark's.
         encode = self._tokenizer.encode_batch_fast
-        lists = [encode([one], is_pretokenized=is_pretokenized, add_special_tokens=False)[0].ids for one in inputs]
-        return np.fromiter(chain.from_iterable(lists), np.uint32), bounds([len(ids) for ids in lists])
+        return np.array(encode([one], is_pretokenized=is_pretokenized, add_special_tokens=False)[0].ids, np.uint32)
 
 
 def count_tokens(text: Column | str, tokenizer_file: str) -> Column:
@@ -124,6 +134,11 @@ def _splits_at_spaces(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool:
     )
 
 
+def _calls(pieces: pa.Array) -> Iterator[pa.Array]:
+    """A few pieces at a time. As Python objects, they and their ids take ten times the memory of arrays."""
+    return (pieces[first : first + _PIECES_PER_CALL] for first in range(0, len(pieces), _PIECES_PER_CALL))
+
+
 def _pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The pieces of all texts end to end, and the n + 1 offsets that bound those of each."""
     data, offsets = flat_bytes(texts)

@@ -1,6 +1,8 @@
 import os
+import tracemalloc
 import zlib
 from collections import Counter
+from itertools import product
 from pathlib import Path
 from random import Random
 from unittest import mock
@@ -65,6 +67,36 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(encoders, texts):
     assert [some.tolist() for some in np.split(ids, offsets[1:-1])] == wanted
 
 
+def with_peak(work, *arguments) -> tuple:
+    """The result of a call, and the most bytes that Python and NumPy held for it."""
+    tracemalloc.start()
+    try:
+        return work(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_large_shard_is_packed_and_unpacked_in_little_more_than_its_own_memory():
+    chance = np.random.default_rng(0)
+    ranks = chance.integers(2**32, size=2_000_003, dtype=np.uint32) >> chance.integers(32, size=2_000_003, dtype="u1")
+    content, packing = with_peak(pack_shard, Shard(0, np.array([(1, False, len(ranks))], DOCUMENT), ranks))
+    shard, unpacking = with_peak(unpack_shard, content)
+    assert np.array_equal(shard.ranks, ranks)
+    assert max(packing, unpacking) < 3 * ranks.nbytes
+
+
+def test_many_distinct_words_are_encoded_a_few_at_a_time_and_freed_memory_is_handed_back(tokenizer_file):
+    # The words are made up for the test, so that none repeats.
+    words = ["".join(letters) for letters in product("jkqvwxyz", repeat=6)]
+    texts = [" ".join(words[first : first + 512]) for first in range(0, len(words), 512)]
+    encoder, tokenizer = TextEncoder(Path(tokenizer_file).read_text("utf-8")), Tokenizer.from_file(tokenizer_file)
+    with mock.patch.object(pa, "default_memory_pool") as pool:
+        (ids, _), peak = with_peak(encoder.encode, pa.array(texts))
+    assert ids.tolist() == [one for text in texts for one in tokenizer.encode(text, add_special_tokens=False).ids]
+    assert peak < 8 * ids.nbytes
+    pool().release_unused.assert_called()
+
+
 @pytest.mark.parametrize(
     "damage", [lambda b: b[:10], lambda b: b[:-1], lambda b: b[:-1] + b"\xff", lambda b: b"X" + b[1:]]
 )
