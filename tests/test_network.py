@@ -232,6 +232,34 @@ def test_travel_time_matrix(spark):
     assert_rows(limited.select("from_station_id", "to_station_id", "median_seconds"), soon)
 
 
+def test_the_search_for_the_nearest_goal_is_exact_and_follows_no_journey_that_leads_elsewhere(spark):
+    chance = random.Random(7)
+    positions = scattered(chance, 14, (48, 2), 0.008) + [(49.0 + number, 2.0) for number in range(3)]
+    runs = random_runs(chance, 14, [4] * 18)
+    # A dead end that all pass by, a long wait, and a goal that only the early travellers reach.
+    runs += [[(station, 40_000), (14, 40_100)] for station in range(14)]
+    runs += [[(15, 35_000), (5, 35_100), (0, 36_000)], [(16, 25_300), (1, 25_400)]]
+    network, stretches = station_map(spark, positions), journeys.timed_stretches(timetable(spark, runs), 25_200)
+    search = travel_times.ProfileSearch.of(network, stretches, (25_200, 27_599))
+    site = {int(station): site for station, site in tuples(network.stations.select("station_id", "site"))}
+    wanted = {}
+    for origin, goal, median in tuples(search.between_sites().select("origin", "site", "median_seconds")):
+        if goal in (site[0], site[1]) and median is not None:
+            wanted[origin] = min(median, wanted.get(origin, median))
+    assert len(wanted) > 8 and wanted[site[15]] > 7200 and site[16] not in wanted
+
+    passed, unbeaten = set(), travel_times._unbeaten
+
+    def watched(reached, *rest):
+        passed.update(number for pair in tuples(reached.select("origin", "site")) for number in pair)
+        return unbeaten(reached, *rest)
+
+    goals = frame(spark, "site bigint", [(site[0],), (site[1],)])
+    with mock.patch.object(travel_times, "_unbeaten", watched):
+        assert_rows(search.to_nearest(goals, network.stations.select("site")), list(wanted.items()))
+    assert site[15] in passed and not passed & {site[14], site[16]}
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5])
 def test_similar_feeds_misses_no_pair(spark, threshold):
     chance = random.Random(6)
