@@ -89,8 +89,8 @@ def parse_batch(
         raw = {name: raw_table(rows, run_date) for name, rows in unpacked.tables.items()}
 
         def save_raw(name: str) -> None:
-            rows = raw[name].withColumn("feed", escape_name(FEED)).sortWithinPartitions("feed", LINE)
-            draft.save(in_progress(RAW_TABLES[name]), rows, partition_by=["feed"], append=True)
+            rows = raw[name].withColumn("feed", escape_name(FEED))
+            draft.append_folders(in_progress(RAW_TABLES[name]), rows, "feed", LINE)
 
         inventory = unpacked.inventory.withColumn("part", F.lit(draft.name))
         writes = [partial(draft.save, in_progress(outputs.INVENTORY), inventory, append=True)]

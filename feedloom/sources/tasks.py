@@ -1,4 +1,4 @@
-"""The one place where rows enter Python: to run the helpers that move, inflate and cut up files, in tasks."""
+"""Where single rows enter Python: to run the helpers that move, inflate and cut up files, in tasks."""
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
