@@ -24,6 +24,7 @@ from feedloom.sources.versions import Draft, VersionLog
 from tests.compare import assert_rows, tuples
 from tests.plain_reader import newest, read_archives
 from tests.samples import COPY, MONDAY, TOWN, WEDNESDAY, archive_row, document, document_row, stored, zipped
+from tests.test_small_files import raw_writers
 
 
 def national_row(feed, stop, route, names, line, agency, frequency, flags, position, short_stop_id=None):
@@ -345,3 +346,7 @@ def test_legacy_rules_on_archives_from_older_tools(spark, folder, tables_dir):
     misnamed = {status[feed] for feed, columns in dated.items() if "exception_type" not in columns}
     assert "success" in misnamed and "processing error" not in misnamed
     assert {status[feed] for (feed,) in tuples(national.select("dataset_id"))} == {"success"}
+
+
+def test_the_daily_job_spares_hadoop_a_file_per_feed_on_a_mounted_disk(finished):
+    assert raw_writers(finished.root) == {"parquet-cpp-arrow"}
