@@ -16,10 +16,11 @@ from feedloom.operators.raw_tables import NationalColumns, national_schema, raw_
 from feedloom.operators.validation import accepted_feeds
 from feedloom.plans import outputs
 from feedloom.schemas import EXTRA, FEED, FEED_COLUMNS, FEED_TABLES, LINE, FeedTables
-from feedloom.session import together
+from feedloom.session import spread, together
 from feedloom.sources.folder import DataFolder
 from feedloom.sources.landing import discover_archives, escape_name
 from feedloom.sources.scratch import materialize, materialize_counted, materialize_measured, scratch_scope
+from feedloom.sources.small_files import with_row_counts
 from feedloom.sources.versions import Draft, Version, part_name
 
 # The archives of one batch, at most. This is what the loss of the whole application costs, in each step.
@@ -168,6 +169,13 @@ def raw_rows(saved: Version, name: str, state: str = "", parts: Collection[str]
     return (rows.join(saved.read(hidden), [FEED, "part"], "left_anti") if saved.has(hidden) else rows).drop("part")
 
 
+def raw_sizes(saved: Version, name: str) -> DataFrame:
+    """Each parsed feed with its ``part``, and the ``n_rows`` that are saved for it there in a raw table."""
+    feeds = spread(saved.read(in_progress(outputs.INVENTORY)).select(FEED, "part"), FEED)
+    path = F.concat(F.lit(f"{saved.log.folder(RAW_TABLES[name])}/part="), "part")
+    return with_row_counts(feeds.withColumns({"path": path, "feed": escape_name(FEED)}), "feed")
+
+
 def read_raw_table(folder: DataFolder, run_date: date, name: str, feed: str | None = None) -> DataFrame:
     """A published raw table, of all feeds or of one, whose folders alone are then read."""
     rows = raw_rows(folder.current(run_date), name)

@@ -21,7 +21,7 @@ from feedloom.operators.ingest import Unpacked, unpack
 from feedloom.operators.raw_tables import national_schema, unprefix_ids
 from feedloom.operators.service_day import FeedResults, ServiceDay
 from feedloom.plans import ingest, outputs
-from feedloom.plans.ingest import CONSOLIDATED_TABLES, PROGRESS, in_progress
+from feedloom.plans.ingest import CONSOLIDATED_TABLES, in_progress
 from feedloom.rules import DEFAULT_RULES, Rules
 from feedloom.schemas import FEED, FEED_COLUMNS
 from feedloom.session import together
@@ -62,11 +62,11 @@ class FinishedFeeds:
 
     def state(self) -> DataFrame:
         """Each feed's ``result``, its saved ``n_stop_times`` and ``n_station_routes``, and if it was ``reused``."""
-        results, stop_times = self.results(), ingest.raw_rows(self.saved, "stop_times", PROGRESS)
-        state = results.status
-        for name, rows in {"n_stop_times": stop_times, "n_station_routes": results.station_routes}.items():
-            state = state.join(rows.groupBy(FEED).agg(F.count("*").alias(name)), FEED, "left").fillna(0, [name])
-        return state.join(self.inventory().select(FEED, F.col("part").isin(self.reused).alias("reused")), FEED)
+        results = self.results()
+        raw = ingest.raw_sizes(self.saved, "stop_times").withColumnRenamed("n_rows", "n_stop_times")
+        lines = results.station_routes.groupBy(FEED).agg(F.count("*").alias("n_station_routes"))
+        state = results.status.join(raw, FEED).join(lines, FEED, "left").fillna(0, ["n_stop_times", "n_station_routes"])
+        return state.withColumn("reused", F.col("part").isin(self.reused)).drop("part")
 
 
 def finish_landed(

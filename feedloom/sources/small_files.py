@@ -16,14 +16,15 @@ from operator import itemgetter
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 
 from feedloom.sources import transfer
+from feedloom.sources.tasks import flat_map_rows
 
 # The helpers travel with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-cloudpickle.register_pickle_by_value(transfer)
 
 # The characters that Spark expects as %XX in the name of a partition's folder.
 _RESERVED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
@@ -41,6 +42,21 @@ def write_folders(rows: DataFrame, path: str, key: str, order: str) -> None:
     transfer.write_file(io.BytesIO(), f"{path}/_SUCCESS")
 
 
+def with_row_counts(folders: DataFrame, key: str) -> DataFrame:
+    """Replace each ``path`` and value of ``key`` by the ``n_rows`` that are saved in that folder, in any store.
+
+    Tasks list the folders and read only the files' footers. A scan would gather the whole listing in the driver.
+    """
+    return flat_map_rows(folders, _count_rows, "n_rows bigint", ["path", key], key=key)
+
+
+def _count_rows(row: dict, key: str) -> Iterator[dict]:
+    filesystem, path = transfer.locate(_folder(row["path"], key, row[key]))
+    entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    files = [entry.path for entry in entries if not entry.base_name.startswith((".", "_"))]
+    yield {"n_rows": sum(pq.read_metadata(file, filesystem=filesystem).num_rows for file in files)}
+
+
 def _folder(path: str, key: str, value: str) -> str:
     escaped = _RESERVED.sub(lambda found: f"%{ord(found[0]):02X}", value)
     return f"{path}/{key}={escaped}"
