@@ -6,8 +6,10 @@ from unittest import mock
 import pyarrow.parquet as pq
 
 from feedloom.plans.download import land_received
-from feedloom.plans.ingest import ingest_feeds, read_raw_table
+from feedloom.plans.ingest import ingest_feeds, parse_batch, pending_batches, read_raw_table
+from feedloom.plans.legacy import SECTION, unpack_legacy
 from feedloom.sources import small_files
+from feedloom.sources.folder import DataFolder
 from feedloom.sources.landing import escape_name
 from feedloom.sources.versions import Draft
 from tests.compare import assert_rows, tuples
@@ -36,6 +38,14 @@ def test_ingest_spares_hadoop_a_file_per_feed_on_a_mounted_disk(spark, folder):
     assert [read_raw_table(folder, MONDAY, "stops", feed).count() for feed in ["town", "a:b"]] == [5, 1]
 
 
+def test_the_legacy_job_spares_hadoop_a_file_per_feed_on_a_mounted_disk(spark, folder):
+    own = DataFolder(spark, folder.root, SECTION)
+    land_received(own, MONDAY, two_feeds(spark))
+    (archives,) = pending_batches(own, MONDAY)
+    parse_batch(own, MONDAY, archives, unpack_legacy, consolidated=True)
+    assert raw_writers(f"{own.root}/{SECTION}") == {"parquet-cpp-arrow"}
+
+
 def test_folders_and_rows_are_those_of_sparks_writer(spark, folder):
     rows = [(number, name) for name in NAMES for number in range(25_000 if name == "7" else 2)]
     extra = "if(n % 2 = 0, map('z', string(n), 'a', NULL), map()) AS extra"
